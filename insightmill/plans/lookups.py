@@ -169,8 +169,8 @@ def answer_typed(workspace: Workspace, insight: str, requests: DataFrame) -> Dat
     return answers.selectExpr("request_id", "lookup_value", "_item IS NOT NULL AS found", "_item.*")
 
 
-def get_typed(workspace: Workspace, insight: str, value: str) -> dict[str, Any] | None:
-    """One item of a keyed insight in the types of the lookup API, or None."""
+def get_typed(workspace: Workspace, insight: str, value: str) -> Answer:
+    """One item of a keyed insight. The value of a hit is a dict in the types of the lookup API."""
     items, key = api_items(workspace, insight)
     found = filter_by_key(items.rows, key, value).first()
-    return None if found is None else found.asDict()
+    return Answer("miss") if found is None else Answer("hit", found.asDict())

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from insightmill.operators.settings import filter_active
 from insightmill.plans import api_schema, definitions
+from insightmill.plans.dry_run import dry_run
 from insightmill.reports import definition_history
-from insightmill.sources.datasets import read_table
+from insightmill.sources.datasets import read_table, workspace_over
 
 
 def scan_definition_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,12 @@ def render_api_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_schema.api_types(read_table(spark, data_dir, "definition_files"))
 
 
+def dry_run_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each definition would build, and if not, the first problem in its way."""
+    workspace = workspace_over(spark, data_dir, "site_visits")
+    return dry_run(workspace, read_table(spark, data_dir, "definition_files"), ["site_visits"], database="insights")
+
+
 def replay_hourly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each hourly detection pass found, reconstructed from the upload log."""
     tables = "definition_files", "definition_uploads"

@@ -67,6 +67,10 @@ UNION ALL SELECT 'top_products', false, count(*) FROM early_ranked WHERE place <
 RESUME_STOPPED_REFRESH = f"""
 SELECT insight_name, row_count, 1 AS completed_builds FROM ({REFRESH_ALL_DEFINITIONS}) WHERE outcome = 'built'"""
 
+RUN_HOURLY_CYCLE = f"""
+SELECT insight_name, outcome, row_count, outcome <> 'built' AS processing
+FROM ({REFRESH_ALL_DEFINITIONS}) WHERE outcome <> 'skipped'"""
+
 SERVE_TYPED_LOOKUPS = f"""WITH {_ALL_VISITS}, {REQUESTS}
 SELECT request_id, lookup_value, account_ref IS NOT NULL AS found, visits, active_days,
     CAST(CAST(revenue AS varchar) AS double) AS revenue

@@ -58,7 +58,7 @@ class Workspace:
         self._last_numbers: dict[str, int] = {}
         self._lock = threading.RLock()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_string(self.root)}")
-        for name in files.list_names(spark, f"{self.root}/tables"):
+        for name in self.table_names():
             if not self.in_catalog(name) and (version := self.version(name)):
                 self._register(version, None)
 
@@ -75,6 +75,10 @@ class Workspace:
         """The folder that holds a table's data folders and version records."""
         return f"{self.root}/tables/{checked_name(name)}"
 
+    def table_names(self) -> list[str]:
+        """The names under which something was ever written here."""
+        return files.list_names(self.spark, f"{self.root}/tables")
+
     def in_catalog(self, name: str) -> bool:
         """Whether the name is taken, by a stored table, an attached source or a view."""
         return is_valid_name(name) and self.spark.catalog.tableExists(self.qualified(name))
@@ -116,6 +120,18 @@ class Workspace:
         self.run_sql(f"DESCRIBE QUERY {text}")
         return self.run_sql(text)
 
+    def check_assignment(self, value_type: str, column_type: str) -> None:
+        """Raise `ValueError` unless INSERT accepts values of the one type for a column of the other."""
+        name = f"trial_{uuid.uuid4().hex}"
+        table = self.qualified(name)
+        self.spark.sql(PLAIN_ORC.create_statement(table, f"value {column_type}", f"{self.root}/{name}"))
+        try:
+            plan = self.spark.sql(f"EXPLAIN INSERT INTO {table} SELECT CAST(NULL AS {value_type})").first()[0]
+        finally:
+            self.spark.sql(f"DROP TABLE {table}")
+        if "INCOMPATIBLE_DATA_FOR_TABLE" in plan:
+            raise ValueError(f"{value_type} cannot be stored as {column_type}")
+
     def attach(self, name: str, path: str, format: str = "parquet", columns: str | None = None) -> None:
         """Make existing files a source table. The workspace never changes or removes them."""
         if self.version(name):

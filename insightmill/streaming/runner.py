@@ -1,6 +1,8 @@
 """Starting a stream so that it can be resumed, and feeding it from a log table."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,16 @@ from insightmill.functions.times import minute_number
 from insightmill.sources import files
 from insightmill.sources.workspace import Workspace, checked_name
 
+# On a mounted disk, Spark's default way of renaming a state file starts several processes each time,
+# and Hadoop already keeps a checksum beside every file.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+_starting = threading.Lock()
+
 
 def start(
     stream: DataFrame,
@@ -32,13 +44,29 @@ def start(
         nothing = workspace.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in batch.schema))
         apply_batch(nothing.limit(0).union(batch), batch_id)
 
-    return (
+    writer = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{workspace.root}/streams/{checked_name(name)}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(in_workspace_session)
-        .start()
     )
+    with _starting, _local_disk_defaults(workspace):
+        return writer.start()
+
+
+@contextmanager
+def _local_disk_defaults(workspace: Workspace) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, for as long as a query takes to copy them."""
+    conf = workspace.spark.conf
+    defaults = _LOCAL_DISK_SETTINGS if workspace.root.startswith("file:") else {}
+    unset = [name for name in defaults if conf.get(name, None) is None]
+    for name in unset:
+        conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            conf.unset(name)
 
 
 def replay(log: DataFrame, arrival: str, job: Callable[[DataFrame], StreamingQuery], batches: int = 3) -> None:

@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from insightmill.operators.joins import BROADCAST_LIMIT_SETTING
 from insightmill.session import build_session
 from insightmill.sources.workspace import Workspace
-from tests.support import settings
+from tests.odd_data import write_empty_tables, write_odd_tables
+from tests.support import NO_BROADCASTS, settings
 
 
 @pytest.fixture(scope="session")
@@ -16,6 +16,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -39,6 +40,21 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, data_dir, tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), data_dir)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, data_dir, tmp_path_factory) -> str:
+    return write_empty_tables(tmp_path_factory.mktemp("empty"), data_dir)
+
+
+@pytest.fixture(params=["data_dir", "odd_dir", "empty_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def workspace(spark) -> Workspace:
     return Workspace.scratch(spark)
@@ -46,8 +62,7 @@ def workspace(spark) -> Workspace:
 
 @pytest.fixture
 def no_broadcasts(spark):
-    """Treat every table as too large to broadcast, as on a cluster with real data."""
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_BROADCASTS):
         yield
 
 
