@@ -26,8 +26,11 @@ _PLAIN_SELECT = (
     rf"(?is)\A\s*+select\b({_LIST})(from{_TABLE}(?:{_JOIN}{_TABLE}on\b{_EXPRESSION})*+(?:where\b{_EXPRESSION})?+)"
     rf"((?:group\s++by\b{_LIST})?+)\z"
 )
-# A second SELECT, a quoted or spaced name, or a star that stands for columns.
-_NOT_PLAIN = r"""(?is)\bselect\b.*\b(?:select|table|values)\b|["`]|\s\.|\.\s|(?:\bselect|[,.]|(?<!count)\()\s*\*"""
+# A subquery, a quoted or spaced name, a star that stands for columns, or a function that gives several.
+_NOT_PLAIN = (
+    r"""(?is)\bselect\b.*\b(?:select|table|values)\b|["`]|\s\.|\.\s|(?:\bselect|[,.]|(?<!count)\()\s*\*"""
+    r"|(?:explode|inline|stack|json_tuple)\w*\s*\("
+)
 
 
 def code_only(query: Column) -> Column:

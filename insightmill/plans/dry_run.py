@@ -112,9 +112,11 @@ def _catalog(workspace: Workspace, sources: Sequence[str], declared: DataFrame)
 def _selected_types(active: DataFrame, catalog: Sized) -> DataFrame:
     """`(insight_name, unknown_table, query_error, types)`: the types of what each query selects."""
     any_word = r"transform(array_distinct(regexp_extract_all(lower(query), '\\w+', 0)), w -> (w AS name, w AS alias))"
-    mentions = active.selectExpr("insight_name", "parts IS NOT NULL AS sure", f"inline(coalesce(parts.tables, {any_word}))")
+    mentions = active.selectExpr("*", f"posexplode(coalesce(parts.tables, {any_word})) AS (place, table)").selectExpr(
+        "insight_name", "parts IS NOT NULL AS sure", "place", "table.*"
+    )
     scopes = join_many_to_one(mentions, catalog, ["name"], "left").groupBy("insight_name").agg(
-        F.expr("sort_array(collect_list(struct(alias, columns)) FILTER (WHERE columns IS NOT NULL)) AS scope"),
+        F.expr("sort_array(collect_list(struct(place, alias, columns)) FILTER (WHERE columns IS NOT NULL)) AS scope"),
         F.expr("min(name) FILTER (WHERE sure AND columns IS NULL) AS unknown_table"),
     )
     scoped = checkpointed(active.select("insight_name", "query", "parts").join(scopes, "insight_name", "left"))
@@ -152,15 +154,18 @@ def _plain_pieces(scoped: DataFrame) -> DataFrame:
         return F.when(by_name | F.array_contains(dotted_words(grouping), (index + 1).cast("string")), index + 1)
 
     # The items up to the last one that is used again, by number or by name, go into every question.
-    shared = F.coalesce(F.array_max(F.transform(items, place_if_reused)), F.lit(0))
-    pieces = with_column_once(scoped, "shared", shared).selectExpr(
-        *("insight_name", "unknown_table", "scope"),
+    # Without GROUP BY all of them do, because one aggregate among them constrains all the others.
+    reused = F.coalesce(F.array_max(F.transform(items, place_if_reused)), F.lit(0))
+    pieces = with_column_once(scoped, "shared", F.when(grouping == "", F.size(items)).otherwise(reused)).selectExpr(
+        "insight_name",
+        "unknown_table",
         """inline(
             transform(parts.items, (item, index) -> struct(
                 concat_ws(', ', slice(parts.items, 1, shared), IF(index >= shared, item, NULL)) AS selected,
-                parts.grouping AS rest, index + 1 AS place, least(index, shared) + 1 AS first, 1 AS count))
-            || transform(parts.conditions, condition -> struct(
-                '1' AS selected, 'WHERE ' || condition AS rest, 0 AS place, 1 AS first, 0 AS count)))""",
+                parts.grouping AS rest, scope, index + 1 AS place, least(index, shared) + 1 AS first, 1 AS count))
+            || transform(parts.conditions, (condition, index) -> struct(
+                '1' AS selected, 'WHERE ' || condition AS rest, slice(scope, 1, index + 2) AS scope,
+                0 AS place, 1 AS first, 0 AS count)))""",
     )
     words = F.format_string(" %s.", F.array_join(dotted_words(F.concat_ws(" ", "selected", "rest")), ". "))
     named = "contains(words, ' ' || c.name || '.') OR contains(words, ' ' || t.alias || '.' || c.name || '.')"

@@ -76,8 +76,10 @@ def hot_keys(requests: DataFrame, share: float = 0.002) -> DataFrame:
     per_lane = pairs.groupBy("lane").agg(
         F.expr(f"approx_top_k_accumulate(pair, {tracked}) AS sketch"), F.expr("count(*) AS total")
     )
+    # Grouping by a constant gives no row for no requests, where combining no sketches would be an error.
     return (
-        per_lane.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(total) AS total")
+        per_lane.groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(total) AS total"))
         .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {candidates}))")
         .where(F.col("count") >= F.floor(F.col("total") * share))
         .selectExpr("from_json(item, 'array<string>') AS pair", "count")

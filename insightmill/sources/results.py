@@ -16,6 +16,7 @@ _CSV_OPTIONS = {
     **JSON_TIME_FORMATS,
     "header": "true",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -25,10 +26,13 @@ _CSV_OPTIONS = {
 def export_results(rows: DataFrame, root: str, name: str, run_time: datetime) -> str:
     """Add a run's result to the folder of its hour, and return that folder.
 
-    Earlier results of the hour stay. Nested values are written as JSON text, and bytes as hex.
+    Earlier results of the hour stay. Nested values are written as JSON text, and bytes as hex. A lone
+    column gets an empty one beside it, or its nulls would be blank lines, which CSV readers skip.
     """
     folder = f"{root}/{checked_name(name)}/{run_time:%Y-%m-%d/%H}"
     cells = rows.select(*(_to_cell(column).alias(column.name) for column in rows.schema))
+    if len(cells.columns) == 1:
+        cells = cells.withColumn(f"after_{cells.columns[0]}", F.lit(None).cast("string"))
     cells.write.mode("append").options(**_CSV_OPTIONS).csv(folder)
     return folder
 
@@ -39,6 +43,8 @@ def read_results(spark: SparkSession, root: str, name: str, schema: T.StructType
     cells = T.StructType(
         [T.StructField(f.name, T.StringType() if isinstance(f.dataType, as_text) else f.dataType) for f in schema]
     )
+    if len(cells) == 1:
+        cells.add(f"after_{cells[0].name}", T.StringType())
     # The reader takes an empty field for the null marker, but would take "" for an empty marker too.
     reader = spark.read.schema(cells).options(
         **_CSV_OPTIONS, nullValue=uuid.uuid4().hex, multiLine=True, recursiveFileLookup=True, mode="FAILFAST"

@@ -129,7 +129,7 @@ class Workspace:
             plan = self.spark.sql(f"EXPLAIN INSERT INTO {table} SELECT CAST(NULL AS {value_type})").first()[0]
         finally:
             self.spark.sql(f"DROP TABLE {table}")
-        if "INCOMPATIBLE_DATA_FOR_TABLE" in plan:
+        if "== Physical Plan ==" not in plan:
             raise ValueError(f"{value_type} cannot be stored as {column_type}")
 
     def attach(self, name: str, path: str, format: str = "parquet", columns: str | None = None) -> None:
