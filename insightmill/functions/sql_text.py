@@ -15,10 +15,10 @@ _CLAUSE = rf"\b(?:{'|'.join(_CLAUSE_WORDS.split())})\b"
 
 
 def _brackets(depth: int) -> str:
-    return rf"\((?:{_STRING}|[^'()]{'|' + _brackets(depth - 1) if depth > 1 else ''})*+\)"
+    return rf"\((?:[^'()]++|{_STRING}{'|' + _brackets(depth - 1) if depth > 1 else ''})*+\)"
 
 
-_EXPRESSION = rf"(?:{_STRING}|{_brackets(6)}|(?!{_CLAUSE})\w++|[^\w'(),;])++"
+_EXPRESSION = rf"(?:[^\w'(),;]++|(?!{_CLAUSE})\w++|{_STRING}|{_brackets(6)})++"
 _LIST = rf"{_EXPRESSION}(?:,{_EXPRESSION})*+"
 _TABLE = rf"\s++\w++(?:\s++(?:as\s++)?+(?!{_CLAUSE})\w++)?+\s*+"
 _JOIN = r"(?:(?:left|right|full)\s++(?:outer\s++)?|inner\s++)?join"

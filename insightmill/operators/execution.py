@@ -1,8 +1,10 @@
 """Control over when, and how often, Spark computes something."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -51,14 +53,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def written(rows: DataFrame) -> DataFrame:
+def written(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Like `checkpointed`, but as Parquet.
 
     Later scans can then skip columns, and Spark's size estimate starts afresh. A checkpoint inherits
     its estimate, which a loop of joins multiplies until planning takes longer than the work.
     """
     spark = rows.sparkSession
-    path = files.scratch_path(spark, "rows")
+    path = path or files.scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -73,6 +75,16 @@ def sized(
     return Sized(stored, seen.pop("row_count"), seen.pop("byte_count"), seen)
 
 
+@contextmanager
+def staged(rows: DataFrame, *metrics: Column) -> Iterator[Sized]:
+    """`sized` for bulky rows: they are stored as Parquet, and only until the block ends."""
+    path = files.scratch_path(rows.sparkSession, "rows")
+    try:
+        yield sized(rows, *metrics, store=partial(written, path=path))
+    finally:
+        files.discard(rows.sparkSession, path)
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row, however often it is used afterwards.
 
@@ -82,8 +94,17 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """The same rows, to be computed under the settings of another session of the application."""
+    # A union belongs to the session of its left side, and Catalyst drops an empty side.
+    columns = ", ".join(f"NULL AS {quoted(name)}" for name in rows.columns)
+    return spark.sql(f"SELECT {columns} WHERE false").union(rows)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's stragglers leave no cores idle."""
+    if len(actions) < 2:
+        return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -1,7 +1,7 @@
 """Checksums of content that is spread over many rows."""
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -20,8 +20,8 @@ _DIGESTS_PER_BATCH = 10_000
 def fingerprint(parts: DataFrame, key: str, order: str, content: str) -> DataFrame:
     """Per key, the hex MD5 of its parts, joined in ascending `order` with no separator.
 
-    `order` is an integer position. Repeated rows count once, parts at one position go in byte
-    order, and null adds no bytes. Gives the key, `part_count`, `byte_count` and `csum`.
+    `order` is an integer that tells a key's parts apart, and `content` is text or bytes. Repeated
+    rows count once, and null adds no bytes. Gives the key, `part_count`, `byte_count` and `csum`.
 
     Dropping repeats, sorting and joining are done in blocks of neighbouring positions, so that work
     is spread even for one huge key. MD5 itself cannot be split: each key's blocks are then streamed
@@ -30,33 +30,38 @@ def fingerprint(parts: DataFrame, key: str, order: str, content: str) -> DataFra
     rows = parts.select(
         F.col(quoted(key)).cast("string").alias("key"),
         F.col(quoted(order)).alias("position"),
-        F.col(quoted(content)).cast("binary").alias("content"),
-    ).distinct()
-    blocks = rows.groupBy("key", F.expr(f"position DIV {POSITIONS_PER_BLOCK} AS block")).agg(
-        F.expr("count(*) AS part_count"),
-        F.expr("listagg(content) WITHIN GROUP (ORDER BY position, content) AS content"),
+        F.col(quoted(content)).cast("string").alias("content"),
+    )
+    blocks = (
+        rows.groupBy("key", F.expr(f"position DIV {POSITIONS_PER_BLOCK} AS block"))
+        .agg(F.expr("sort_array(collect_set(struct(position, content))).content AS parts"))
+        .selectExpr("key", "block", "size(parts) AS part_count", "CAST(concat_ws('', parts) AS binary) AS content")
     )
     in_order = blocks.repartition("key").sortWithinPartitions("key", "block").drop("block")
-    return in_order.mapInArrow(_hash_blocks, _DIGESTS).select(
+    return in_order.mapInArrow(_block_hasher(), _DIGESTS).select(
         F.col("key").cast(parts.schema[key].dataType).alias(key), "part_count", "byte_count", "csum"
     )
 
 
-def _hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = {"key": pa.string(), "part_count": pa.int64(), "byte_count": pa.int64(), "csum": pa.string()}
-    blocks = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
-    digests = (_digest(key, group) for key, group in groupby(blocks, itemgetter(0)))
-    for chunk in batched(digests, _DIGESTS_PER_BATCH):
-        yield pa.RecordBatch.from_pylist(list(chunk), pa.schema(types))
+def _block_hasher() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The task's code. As a closure it travels with the job, so executors need not have this package."""
+    schema = pa.schema({"key": pa.string(), "part_count": pa.int64(), "byte_count": pa.int64(), "csum": pa.string()})
+
+    def digest(key: str | None, blocks: Iterator[list]) -> dict:
+        running, part_count, byte_count = hashlib.md5(usedforsecurity=False), 0, 0
+        for _, parts, content in blocks:
+            running.update(content)
+            part_count += parts
+            byte_count += len(content)
+        return {"key": key, "part_count": part_count, "byte_count": byte_count, "csum": running.hexdigest()}
 
+    def hash_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blocks = ([cell.as_py() for cell in row] for batch in batches for row in zip(*batch.columns))
+        digests = (digest(key, group) for key, group in groupby(blocks, itemgetter(0)))
+        for chunk in batched(digests, _DIGESTS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(list(chunk), schema)
 
-def _digest(key: str | None, blocks: Iterator[list]) -> dict:
-    running, part_count, byte_count = hashlib.md5(usedforsecurity=False), 0, 0
-    for _, parts, content in blocks:
-        running.update(content or b"")
-        part_count += parts
-        byte_count += len(content or b"")
-    return {"key": key, "part_count": part_count, "byte_count": byte_count, "csum": running.hexdigest()}
+    return hash_blocks
 
 
 def set_fingerprint(rows: DataFrame, key: str) -> DataFrame:

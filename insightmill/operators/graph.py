@@ -6,18 +6,21 @@ Messages are combined before the shuffle, and a hub's edges are salted, so hubs
 loop runs until nothing changes; none has a depth limit.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections import deque
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.operators.execution import Sized, sized, written
+from insightmill.operators.execution import Sized, in_session, sized, written
 from insightmill.operators.joins import join_many_to_one
 
 STEPS_PER_CHECKPOINT = 6
+_LEAST_BYTES_PER_TASK = 2**17
+_MOST_BYTES_PER_TASK = 2**25
 
 
 @dataclass(frozen=True)
@@ -36,29 +39,41 @@ class _Step:
 
 def _links(edges: DataFrame) -> Sized:
     """Distinct edges, stored, and keyed so that only a fresh node finds its own."""
-    return sized(edges.selectExpr("src AS node", "true AS fresh", "dst").distinct(), store=written)
+    return sized(edges.selectExpr("src AS node", "true AS fresh", "* EXCEPT (src)").distinct(), store=written)
 
 
-def _advance(nodes: DataFrame, links: Sized, step: _Step) -> tuple[Sized, bool]:
-    """Take several steps in one plan, store the nodes, and say whether they have settled."""
+def _run(nodes: DataFrame, links: Sized, step: _Step) -> Iterator[Sized]:
+    """Take several steps at a time, in one plan, and yield the stored nodes until none is fresh."""
+    spark, loop = nodes.sparkSession, _loop_session(links)
     kept = F.struct("node", "state", F.lit(None).alias("message"))
     sent = F.struct(F.col("dst").alias("node"), F.lit(None).alias("state"), step.message.alias("message"))
-    both = F.inline(F.array(kept, sent))
+    mail = F.inline(F.slice(F.array(kept, sent), 1, F.expr("IF(dst IS NULL, 1, 2)")))
     gathered = [F.any_value("state", True).alias("state"), step.combine.alias("inbox")]
     updated = [step.state.alias("state"), F.coalesce(step.fresh, F.lit(False)).alias("fresh")]
-    for _ in range(STEPS_PER_CHECKPOINT):
-        mail = join_many_to_one(links, nodes, ["node", "fresh"], "right").select(both)
-        nodes = mail.where("node IS NOT NULL").groupBy("node").agg(*gathered).select("node", *updated)
-    stored = sized(nodes, F.expr("count_if(fresh) AS fresh"))
-    return stored, not stored.metrics["fresh"]
+    while True:
+        for _ in range(STEPS_PER_CHECKPOINT):
+            paired = join_many_to_one(links, nodes, ["node", "fresh"], "right")
+            nodes = paired.select(mail).groupBy("node").agg(*gathered).select("node", *updated)
+        stored = sized(in_session(loop, nodes), F.expr("count_if(fresh) AS fresh"))
+        yield replace(stored, rows=in_session(spark, stored.rows))
+        if not stored.metrics["fresh"]:
+            return
+        nodes = stored.rows
 
 
 def _settle(nodes: DataFrame, links: Sized, step: _Step) -> Sized:
-    while True:
-        stored, settled = _advance(nodes, links, step)
-        if settled:
-            return stored
-        nodes = stored.rows
+    return deque(_run(nodes, links, step), maxlen=1).pop()
+
+
+def _loop_session(links: Sized) -> SparkSession:
+    """A session whose shuffles are sized once, from the edges, instead of planned anew at every step."""
+    spark = links.rows.sparkSession
+    per_core = min(spark.sparkContext.defaultParallelism, links.byte_count // _LEAST_BYTES_PER_TASK)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", max(2, per_core, links.byte_count // _MOST_BYTES_PER_TASK))
+    return session
 
 
 def _keep_lowest(message: str = "state") -> _Step:
@@ -141,9 +156,9 @@ def _component_labels(edges: DataFrame, level: int) -> DataFrame:
     links = _links(edges.where("src <> dst").selectExpr(both_ways))
     if not links.row_count:
         return links.rows.selectExpr("node", "node AS label")
-    stored, settled = _advance(_shuffled_labels(links.rows, "node", level), links, _keep_lowest())
+    stored = next(_run(_shuffled_labels(links.rows, "node", level), links, _keep_lowest()))
     labels = stored.select("node", "state.name AS label")
-    if settled:
+    if not stored.metrics["fresh"]:
         return labels.rows
     merged = _label_ends(links.rows.where("node < dst").selectExpr("node AS src", "dst"), labels)
     parents = _component_labels(merged.selectExpr("src_label AS src", "dst_label AS dst"), level + 1)
@@ -151,18 +166,36 @@ def _component_labels(edges: DataFrame, level: int) -> DataFrame:
     return joined.selectExpr("node", "coalesce(parent, label) AS label")
 
 
+def _trim(edges: DataFrame) -> DataFrame:
+    """The edges that remain when nodes without a way in or a way out are peeled off, again and again."""
+    both_ways = "stack(2, src, dst, true, dst, src, false) AS (src, dst, outward)"
+    links = _links(edges.selectExpr(both_ways))
+    degrees = F.expr("struct(count_if(NOT outward) AS ins, count_if(outward) AS outs) AS state")
+    remains = "least(state.ins, state.outs) > 0"
+    step = _Step(
+        message=F.col("outward"),
+        combine=F.expr("struct(count_if(message) AS ins, count_if(NOT message) AS outs)"),
+        state=F.expr("struct(state.ins - inbox.ins AS ins, state.outs - inbox.outs AS outs)"),
+        fresh=F.expr(f"{remains} AND (state.ins = inbox.ins OR state.outs = inbox.outs)"),
+    )
+    start = links.rows.groupBy("node").agg(degrees).selectExpr("*", f"NOT {remains} AS fresh")
+    core = _settle(start, links, step).where(remains).select("node", "true AS label")
+    return _label_ends(links.rows.where("outward").selectExpr("node AS src", "dst"), core).select("src", "dst")
+
+
 def cycles(edges: DataFrame) -> DataFrame:
     """`(node, group_id, group_size)` for the nodes that reach themselves, grouped by mutual reach.
 
-    Each node learns the lowest label upstream and the lowest downstream. All nodes of a cycle agree
-    on both, so an edge whose ends disagree is on none. Where the two are the same label, its whole
-    group is found; the remaining edges are tried again with new labels.
+    Trimming leaves only the cycles and the paths between them. There, each node learns the lowest
+    label upstream and the lowest downstream. All nodes of a cycle agree on both, so an edge whose
+    ends disagree is on none. Where the two are the same label, its whole group is found; the
+    remaining edges are tried again with new labels.
     """
     upstream_and_downstream = """inline(array(
         struct(struct(src AS name, true AS up) AS src, struct(dst AS name, true AS up) AS dst),
         struct(struct(dst AS name, false AS up) AS src, struct(src AS name, false AS up) AS dst)))"""
     both_labels = "struct(max(IF(node.up, state.name, NULL)) AS up, max(IF(node.up, NULL, state.name)) AS down)"
-    edges = written(edges.select("src", "dst").distinct())
+    edges = written(_trim(edges))
     found = []
     for attempt in count():
         links = _links(edges.selectExpr(upstream_and_downstream))

@@ -2,13 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from insightmill.functions.text import quoted
 from insightmill.functions.times import minute_number
-from insightmill.operators.execution import Sized
+from insightmill.operators.execution import Sized, sized
 
 BROADCAST_LIMIT_SETTING = "spark.insightmill.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
@@ -33,7 +33,8 @@ def join_many_to_one(
     if how in ("inner", "right") and _fits_broadcast(many):
         return F.broadcast(left).join(right, keys, how)
 
-    salted = left.withColumn("_salt", _salt(left))
+    # Behind a generator, both uses of these rows have the same plan, so they share its shuffles.
+    salted = left.select(F.inline(F.array(F.struct("*", _salt(left).alias("_salt")))))
     in_use = salted.select(*map(quoted, keys), "_salt").distinct()
     copies = in_use.join(right, keys, "right" if how == "right" else "inner")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
@@ -67,6 +68,7 @@ def aggregate_as_of(
     *,
     strict: bool = False,
     forward: bool = False,
+    burst_rows: int = 100_000,
 ) -> DataFrame:
     """Give each probe an aggregate over the events of its key up to its own time.
 
@@ -75,37 +77,37 @@ def aggregate_as_of(
     as-of join. `strict` leaves out simultaneous events, and `forward` looks at later ones instead.
 
     No pairs are formed, and no task sorts a whole key. Each minute of a key is scanned on its own,
-    starting from one row that sums up all the minutes before it.
+    starting from one row that sums up all the minutes before it. If even a minute has more than
+    `burst_rows`, only its distinct instants are scanned, and the probes are joined to those.
     """
 
     def ordered(name: str) -> Column:
         return F.desc(name) if forward else F.asc(name)
 
-    carried_in, probe, event = 0, 2, (3 if strict else 1)
-    timeline = (
-        probes.withColumn("_turn", F.lit(probe))
-        .unionByName(
-            events.select(*keys, time, *measures, F.lit(event).alias("_turn")), allowMissingColumns=True
+    def running(window: WindowSpec) -> dict[str, Column]:
+        return {name: combine(name).over(window) for name, combine in measures.items()}
+
+    def timeline(probes: DataFrame, events: DataFrame) -> DataFrame:
+        asked = probes.withColumn("_turn", F.lit(probe_turn))
+        told = events.select(*keys, time, *measures, F.lit(event_turn).alias("_turn"))
+        return asked.unionByName(told, allowMissingColumns=True).withColumn("_minute", minute_number(F.col(time)))
+
+    def scan(rows: DataFrame) -> DataFrame:
+        minute = Window.partitionBy(*keys, "_minute").orderBy(F.isnotnull("_turn"), ordered(time), "_turn")
+        return (
+            rows.unionByName(openings.rows.drop("_rows"), allowMissingColumns=True)
+            .withColumns(running(minute.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .where(F.col("_turn") == probe_turn)
+            .drop("_turn", "_minute")
         )
-        .withColumn("_minute", minute_number(F.col(time)))
-    )
 
+    probe_turn, event_turn = (0, 1) if strict else (1, 0)
+    combined = [combine(name).alias(name) for name, combine in measures.items()]
     earlier = Window.partitionBy(*keys).orderBy(ordered("_minute")).rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        timeline.groupBy(*keys, "_minute")
-        .agg(*(combine(name).alias(name) for name, combine in measures.items()))
-        .withColumns({name: combine(name).over(earlier) for name, combine in measures.items()})
-        .withColumn("_turn", F.lit(carried_in))
-    )
-
-    so_far = (
-        Window.partitionBy(*keys, "_minute")
-        .orderBy(F.col("_turn") != carried_in, ordered(time), "_turn")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        timeline.unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: combine(name).over(so_far) for name, combine in measures.items()})
-        .where(F.col("_turn") == probe)
-        .drop("_turn", "_minute")
-    )
+    everything = timeline(probes, events)
+    minutes = everything.groupBy(*keys, "_minute").agg(*combined, F.count("*").alias("_rows"))
+    openings = sized(minutes.withColumns(running(earlier)), F.expr("coalesce(max(_rows), 0) AS busiest"))
+    if openings.metrics["busiest"] <= burst_rows:
+        return scan(everything)
+    instants = timeline(probes.select(*keys, time).distinct(), events.groupBy(*keys, time).agg(*combined))
+    return join_many_to_one(probes, scan(instants), [*keys, time], "left").select(*probes.columns, *measures)

@@ -59,24 +59,22 @@ def upsert_by_key(
     key: Keys,
     merge: Callable[[Column, Column], dict[str, Column]] | None = None,
 ) -> DataFrame:
-    """Insert the new keys, rewrite the matched ones and keep the rest. Keys are unique on each side.
+    """Insert the new keys, rewrite the matched ones and keep the rest.
 
-    Without `merge`, an update replaces the whole row. Otherwise `merge(old, new)` gets both rows as
-    structs, `old` being null for a new key, and returns the columns to set. Null is a key like any
-    other.
+    On each side, rows with the same key must be copies; null is a key like any other. Without
+    `merge`, an update replaces the whole row. Otherwise `merge(old, new)` gets both rows as structs,
+    `old` being null for a new key, and returns the columns to set.
     """
     keys = key_list(key)
-    old, new = F.col("_old"), F.col("_new")
-    same_key = [old[name].eqNullSafe(new[name]) for name in keys]
-    paired = base.select(F.struct("*").alias("_old")).join(
-        updates.select(F.struct("*").alias("_new")), same_key, "full_outer"
-    )
-    changes = {name: new[name] for name in (keys if merge else base.columns)}
-    changes |= merge(old, new) if merge else {}
-    untouched = F.isnull(new)
-    return paired.select(
-        *(
-            F.when(untouched, old[name]).otherwise(changes.get(name, old[name])).alias(name)
-            for name in base.columns
-        )
+    grouping = [quoted(name) for name in keys]
+    paired = (
+        base.selectExpr(*grouping, "struct(*) AS _old", "NULL AS _new")
+        .union(updates.selectExpr(*grouping, "NULL", "struct(*)"))
+        .groupBy(*grouping)
+        .agg(F.expr("any_value(_old, true) AS _old"), F.expr("any_value(_new, true) AS _new"))
     )
+    old, new = F.col("_old"), F.col("_new")
+    values = [name for name in base.columns if name not in keys]
+    changes = merge(old, new) if merge else {name: new[name] for name in values}
+    merged = {name: F.nvl2(new, changes[name], old[name]) if name in changes else old[name] for name in values}
+    return paired.withColumns(merged).select(*map(quoted, base.columns))

@@ -33,7 +33,7 @@ def changed_keys(
     if unique:
         return keyed.join(known, columns, "left_anti").select(*current.columns)
     matched = known.join(keyed.select(*columns).distinct(), columns, "left_semi").select(key).distinct()
-    return keyed.join(matched, key, "left_anti").select(*current.columns)
+    return join_many_to_one(keyed, sized(matched), [key], "left_anti").select(*current.columns)
 
 
 def expand_references(seed: DataFrame, rows: DataFrame, key: str, refs: str, flag: Column) -> DataFrame:

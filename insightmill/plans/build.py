@@ -4,7 +4,9 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from insightmill.functions import status as S
 from insightmill.operators.sizing import bucket_count
 from insightmill.plans import control, definitions
 from insightmill.plans.build_log import BUILT, CLEARED, FAILED, BuildLog
@@ -87,8 +89,12 @@ def build_insight(
 
 
 def run_workflow(workspace: Workspace, definition: Definition) -> None:
-    """Build one dispatched insight, and take it out of processing before its marker is written."""
-    build_insight(workspace, definition, before_marker=lambda name: control.mark_one(workspace, name, "processed"))
+    """Build one insight under a new workflow id. Its status says 'PROCESSING' until its tables are published."""
+    name, log = F.lit(definition.name), BuildLog(workspace)
+    this_one = workspace.spark.sql("SELECT :name", {"name": definition.name})
+    control.set_up(workspace, control.STATUS)
+    control.mark(workspace, this_one, lambda old: S.mark_triggered(old, S.new_workflow_id(name, F.lit(log.run_id))))
+    build_insight(workspace, definition, log, before_marker=lambda _: control.mark(workspace, this_one, S.mark_processed))
 
 
 def error_summary(error: Exception) -> str:

@@ -32,6 +32,7 @@ class BuildLog:
         self._lock = threading.Lock()
         self._last_time = 0
         self._last_events: dict[str, str] = {}
+        self._loose_files: dict[str, str] = {}
         files.make_folder(self.spark, self.folder)
 
     def record(self, insight: str, event: str, **details: str | int | None) -> None:
@@ -44,20 +45,26 @@ class BuildLog:
         names = [name for name in details if not event == self._last_events.get(name) == CLEARED]
         if not names:
             return
-        lines = (json.dumps({"insight_name": name, **stamp, **details[name]}) for name in names)
-        folder, file = f"{self.folder}/{self.run_id}", f"{stamp['logged_at']}.json"
-        files.write_new(self.spark, f"{folder}/_{file}", "\n".join(lines).encode())
-        files.rename(self.spark, f"{folder}/_{file}", f"{folder}/{file}")
+        lines = "".join(json.dumps({"insight_name": name, **stamp, **details[name]}) + "\n" for name in names)
+        self._loose_files[self._write(stamp["logged_at"], lines)] = lines
         self._last_events |= dict.fromkeys(names, event)
 
+    def merge_files(self) -> None:
+        """Gather this run's entries in one file, so that the log grows by files per run and not per build."""
+        loose, self._loose_files = self._loose_files, {}
+        if len(loose) > 1:
+            self._write(self._tick(), "".join(loose.values()))
+            for path in loose:
+                files.discard(self.spark, path)
+
     def clear_markers(self, insights: DataFrame) -> None:
         """Clear the completion marker of every `insight_name` in a table."""
         stamp = self._stamp(CLEARED)
         entries = insights.select("insight_name", *(F.lit(value).alias(name) for name, value in stamp.items()))
-        entries.write.json(f"{self.folder}/{self.run_id}/{stamp['logged_at']}")
+        entries.write.json(f"{self.folder}/{stamp['logged_at']}-{self.run_id}")
 
     def entries(self) -> DataFrame:
-        """The entries of all runs so far."""
+        """The entries of all runs so far. Those of a run that died while merging its files may come twice."""
         return self.spark.read.schema(_COLUMNS).json(self.folder, recursiveFileLookup=True)
 
     def summary(self) -> DataFrame:
@@ -65,7 +72,6 @@ class BuildLog:
 
         last: `event` and `csum` of its latest entry; 'cleared' means that a rebuild is owed.
         built: `csum`, `row_count`, `column_count` and `item_count` of its last successful build.
-        completed_builds: the number of its successful builds.
         this_run: `event` and `error` of its latest entry from this run, if any.
         """
         build = "struct(csum, row_count, column_count, item_count)"
@@ -75,16 +81,26 @@ class BuildLog:
             .agg(
                 F.expr("max_by(struct(event, csum), logged_at) AS last"),
                 F.expr(f"max_by({build}, IF(event = '{BUILT}', logged_at, NULL)) AS built"),
-                F.expr(f"CAST(count_if(event = '{BUILT}') AS int) AS completed_builds"),
                 F.expr(f"max_by(struct(event, error), IF(run_id = '{self.run_id}', logged_at, NULL)) AS this_run"),
             )
         )
 
     def completed(self) -> DataFrame:
-        """The summary of the insights that have a completion marker."""
-        return self.summary().where(f"last.event = '{BUILT}'")
+        """The summary of the insights that have a completion marker, with their `completed_builds` so far."""
+        builds = self.entries().where(f"event = '{BUILT}'").groupBy("insight_name")
+        counts = builds.agg(F.expr("CAST(count(DISTINCT run_id, logged_at) AS int) AS completed_builds"))
+        return self.summary().where(f"last.event = '{BUILT}'").join(counts, "insight_name")
+
+    def _write(self, moment: int, lines: str) -> str:
+        hidden, visible = (f"{self.folder}/{prefix}{moment}-{self.run_id}.json" for prefix in ("_", ""))
+        files.write_new(self.spark, hidden, lines.encode())
+        files.rename(self.spark, hidden, visible)
+        return visible
 
     def _stamp(self, event: str) -> dict[str, str | int]:
+        return {"event": event, "run_id": self.run_id, "logged_at": self._tick()}
+
+    def _tick(self) -> int:
         with self._lock:
             self._last_time = max(time.time_ns(), self._last_time + 1)
-            return {"event": event, "run_id": self.run_id, "logged_at": self._last_time}
+            return self._last_time

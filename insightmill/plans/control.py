@@ -30,10 +30,10 @@ STATUS_RULES: dict[str, Callable[[Column], Column]] = {
 }
 
 
-def set_up(workspace: Workspace) -> None:
-    """Create the control tables that are missing. Those that exist keep their rows."""
-    for name, (columns, layout) in CONTROL_TABLES.items():
-        workspace.create_table(name, columns, layout)
+def set_up(workspace: Workspace, *names: str) -> None:
+    """Create the named control tables, or all of them. Those that exist keep their rows."""
+    for name in names or CONTROL_TABLES:
+        workspace.create_table(name, *CONTROL_TABLES[name])
 
 
 def import_state(workspace: Workspace, vault: DataFrame | None = None, statuses: DataFrame | None = None) -> None:
@@ -60,17 +60,8 @@ def set_statuses(workspace: Workspace, statuses: DataFrame) -> None:
     store(workspace, STATUS, upsert_by_key(workspace.scan_table(STATUS), statuses, "insight"))
 
 
-def mark(workspace: Workspace, insights: DataFrame, kind: str) -> None:
-    """Apply one of `STATUS_RULES` once to each name in a one-column table, inserting absent rows."""
-    marked = upsert_by_key(
-        workspace.scan_table(STATUS),
-        insights.toDF("insight").distinct(),
-        "insight",
-        lambda old, _: {"status": STATUS_RULES[kind](old["status"])},
-    )
+def mark(workspace: Workspace, insights: DataFrame, rule: Callable[[Column], Column]) -> None:
+    """Make a new status from the old one, once for each name in a one-column table. Absent rows are inserted."""
+    statuses = workspace.scan_table(STATUS)
+    marked = upsert_by_key(statuses, insights.toDF("insight"), "insight", lambda old, _: {"status": rule(old["status"])})
     store(workspace, STATUS, marked)
-
-
-def mark_one(workspace: Workspace, insight: str, kind: str) -> None:
-    """`mark` for a single insight."""
-    mark(workspace, workspace.spark.range(0, 1, 1, 1).select(F.lit(insight)), kind)

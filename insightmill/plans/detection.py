@@ -23,13 +23,13 @@ def detect_changes(workspace: Workspace, listing: DataFrame) -> DataFrame:
     Gives `(insight_name, insight_version, csum, status)`. The vault is replaced last: if the pass
     dies earlier, the next one finds the same changes again instead of losing them.
     """
-    control.set_up(workspace)
+    control.set_up(workspace, VAULT, STATUS)
     control.store(workspace, CURRENT, definitions.snapshot(listing))
     current = workspace.scan_table(CURRENT)
 
     changed = changed_keys(current, workspace.scan_table(VAULT), "insight_name", ["version", "csum"], unique=True)
     if control.store(workspace, RUNNABLE, changed.select("insight_name")):
-        control.mark(workspace, workspace.scan_table(RUNNABLE), "changed")
+        control.mark(workspace, workspace.scan_table(RUNNABLE), S.mark_changed)
     control.store(workspace, VAULT, current)
 
     return (

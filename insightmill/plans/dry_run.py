@@ -8,7 +8,7 @@ declared columns.
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import batched
@@ -18,7 +18,6 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from insightmill.functions.column_lists import split_outside_brackets
 from insightmill.functions.sql_text import dotted_words, plain_select, without_comments
@@ -29,7 +28,8 @@ from insightmill.plans import definitions
 from insightmill.plans.build import error_summary
 from insightmill.sources.workspace import Workspace, parse_columns
 
-_ANSWER_DDL = "question string, columns array<struct<name: string, type: string>>, error string"
+_COLUMN_TYPE = pa.struct({"name": pa.string(), "type": pa.string()})
+_ANSWER_SCHEMA = pa.schema({"question": pa.string(), "columns": pa.list_(_COLUMN_TYPE), "error": pa.string()})
 _QUESTIONS_PER_BATCH = 10_000
 _ANALYSER_THREADS = 8
 
@@ -58,7 +58,7 @@ def dry_run(
     within `database`. Each is judged as if those had been built. With `split=False` every query is
     analysed whole, which gives the same outcomes more slowly.
     """
-    judged = definitions.with_settings(definitions.judge(definitions.bundles(listing)), "storage", "insight_key")
+    judged = definitions.with_settings(definitions.judge(_spread(definitions.bundles(listing))), "storage", "insight_key")
     own_prefix = rf"(?i)(?<![\w.]){re.escape(database or workspace.database)}\."
     query = F.regexp_replace(without_comments(utf8_text(F.col("query_bytes"))), own_prefix, "")
     folders = with_column_once(judged, "query", query).select(
@@ -85,6 +85,11 @@ def dry_run(
     )
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Definitions are few bytes but much work, and Spark would size their tasks by the bytes."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "insight_name")
+
+
 def _declared_columns(active: DataFrame) -> DataFrame:
     """`(insight_name, declared, list_error)`. A list with quotes or comments in it is not cut up."""
     ddl = F.col("ddl")
@@ -102,7 +107,8 @@ def _declared_columns(active: DataFrame) -> DataFrame:
 
 def _catalog(workspace: Workspace, sources: Sequence[str], declared: DataFrame) -> Sized:
     """`(name, columns)` of all that a query may read. A source hides an insight of its name."""
-    known = _answers(workspace.spark, [(name, _describe(workspace.scan_table(name).schema), None) for name in sources])
+    described = [(name, _describe(workspace.scan_table(name).schema), None) for name in sources]
+    known = workspace.spark.createDataFrame(_answer_table(described))
     tables = known.selectExpr("question AS name", "columns", "1 AS priority").union(
         declared.where("list_error IS NULL").selectExpr("insight_name", "declared", "0")
     )
@@ -119,7 +125,7 @@ def _selected_types(active: DataFrame, catalog: Sized) -> DataFrame:
         F.expr("sort_array(collect_list(struct(place, alias, columns)) FILTER (WHERE columns IS NOT NULL)) AS scope"),
         F.expr("min(name) FILTER (WHERE sure AND columns IS NULL) AS unknown_table"),
     )
-    scoped = checkpointed(active.select("insight_name", "query", "parts").join(scopes, "insight_name", "left"))
+    scoped = checkpointed(_spread(active.select("insight_name", "query", "parts").join(scopes, "insight_name", "left")))
     pieces = _whole_pieces(scoped.where("parts IS NULL")).unionByName(_plain_pieces(scoped.where("parts IS NOT NULL")))
     answered = _ask(pieces, lambda text: active.sparkSession.sql(text).schema)
     return answered.groupBy("insight_name", "unknown_table").agg(
@@ -204,16 +210,15 @@ def _ask(rows: DataFrame, analyse: Callable[[str], T.StructType]) -> DataFrame:
 
     distinct = rows.select("question").dropna().distinct().toLocalIterator()
     with ThreadPoolExecutor(_ANALYSER_THREADS) as pool:
-        batches = [_answers(spark, list(pool.map(answer, batch))) for batch in batched(distinct, _QUESTIONS_PER_BATCH)]
-    answers = reduce(DataFrame.union, batches or [_answers(spark, [])])
-    return join_many_to_one(rows, sized(answers), ["question"], "left")
+        batches = [_answer_table(pool.map(answer, batch)) for batch in batched(distinct, _QUESTIONS_PER_BATCH)]
+    answers = pa.concat_tables([_answer_table([]), *batches])
+    known = Sized(spark.createDataFrame(answers), answers.num_rows, 2 * answers.nbytes)
+    return join_many_to_one(rows, known, ["question"], "left")
 
 
 def _describe(schema: T.StructType) -> list[tuple[str, str]]:
     return [(column.name.lower(), column.dataType.simpleString()) for column in schema]
 
 
-def _answers(spark, rows: list[tuple]) -> DataFrame:
-    schema = parse_columns(_ANSWER_DDL)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+def _answer_table(rows: Iterable[tuple]) -> pa.Table:
+    return pa.Table.from_pylist([dict(zip(_ANSWER_SCHEMA.names, row)) for row in rows], _ANSWER_SCHEMA)

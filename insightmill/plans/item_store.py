@@ -1,17 +1,27 @@
 """Keyed stores for many insights at once. Items are schemaless: each is its line, unchanged."""
 
 import time
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.operators.execution import Sized, side_by_side, sized
+from insightmill.operators.execution import Sized, side_by_side, sized, staged
 from insightmill.operators.joins import join_many_to_one
 from insightmill.operators.keyed import latest_per_key
-from insightmill.plans.export_lines import EXPORT, ITEM, LINE, check_lines, lines_of, newest_exports, valid_lines
+from insightmill.plans.export_lines import (
+    EXPORT,
+    ITEM,
+    LINE,
+    check_lines,
+    lines_of,
+    newest_exports,
+    newest_lines,
+    valid_lines,
+)
 from insightmill.sources.layouts import Layout
 from insightmill.sources.shards import ShardedTable
-from insightmill.sources.workspace import Workspace
+from insightmill.sources.workspace import Change, Workspace
 
 _ITEM_DDL = """insight_name string, item_key string, item string, exported_at timestamp_ntz,
     input_file string, line_no bigint"""
@@ -33,9 +43,9 @@ class Quarantine:
         self.workspace, self.name = workspace, name
         workspace.create_table(name, _REJECT_DDL, _BY_LOAD)
 
-    def screen(self, lines: DataFrame, load_id: int | None = None) -> None:
-        """Store the bad ones among these lines. Using a `load_id` again replaces what it stored."""
-        bad = check_lines(lines).where("reason IS NOT NULL").select(*LINE, "insight_name", "line_text", "reason")
+    def keep(self, checked: DataFrame, load_id: int | None = None) -> None:
+        """Store the bad ones among lines from `check_lines`. Using a `load_id` again replaces its lines."""
+        bad = checked.where("reason IS NOT NULL").select(*LINE, "insight_name", "line_text", "reason")
         load = F.lit(time.time_ns() if load_id is None else load_id).cast("bigint")
         self.workspace.replace_partitions(self.name, bad.withColumn("load_id", load), _BY_LOAD)
 
@@ -74,40 +84,36 @@ class ItemStore:
 
     def load(self, lines: DataFrame, load_id: int | None = None) -> None:
         """Take in lines: newer exports replace older ones in full, and bad lines go to quarantine."""
-        side_by_side(
-            self.workspace.spark, lambda: self.load_items(lines), lambda: self.quarantine.screen(lines, load_id)
-        )
+        with self._checked_once(lines) as checked:
+            self._take(checked, load_id)
 
     def load_items(self, lines: DataFrame) -> None:
-        """`load` without the quarantine. Lines of replaced exports are not even parsed."""
-        newest = sized(newest_exports(lines), F.collect_set(self._table.shard_of()).alias("shards"))
-        if not (shards := newest.metrics["shards"]):
-            return
-        stored = self._table.read(shards)
-        if stored is not None:
-            newest = sized(newest_exports(stored.select(*EXPORT).union(newest.rows)))
-        candidates = _as_items(check_lines(lines_of(lines, newest)))
-        if stored is not None:
-            candidates = candidates.unionByName(lines_of(stored, newest))
-        self._table.rewrite(shards, latest_per_key(candidates, ITEM, LINE))
+        """`load` without the quarantine, for lines that are cheap to scan. Replaced exports are not parsed."""
+        newest = sized(newest_exports(lines), self._touched_shards())
+        self._merge(check_lines(lines_of(lines, newest)), newest.metrics["shards"], only_newest=True)
 
     def load_new_files(self, lines: DataFrame) -> int:
         """Load the files that no earlier run has finished, and return their number.
 
-        Files must be offered whole. They are recorded only after their items are stored, so a run
-        that dies in between is simply repeated.
+        Files must be offered whole. Their record is published only after their items are stored, so
+        a run that dies in between is simply repeated.
         """
         record = self.loaded_files()
         if record.row_count:
             lines = join_many_to_one(lines, record, ["input_file"], "left_anti")
-        once = check_lines(lines).selectExpr(*LINE, "reason IS NULL AS valid").distinct()
-        counts = F.expr("count(*) AS lines_read"), F.expr("count_if(valid) AS lines_valid")
-        tally = sized(once.groupBy("input_file").agg(*counts))
-        if tally.row_count:
-            self.load(lines)
-            run_no = len(self.workspace.version(self._files).partitions) + 1
-            self.workspace.replace_partitions(self._files, tally.rows.withColumn("run_no", F.lit(run_no)), _BY_RUN)
-        return tally.row_count
+        run_no = len(self.workspace.version(self._files).partitions) + 1
+        with self._checked_once(lines) as checked, Change(self.workspace) as change:
+            if not checked.row_count:
+                return 0
+            once = checked.rows.selectExpr(*LINE, "reason IS NULL AS valid").distinct()
+            counts = F.expr("count(*) AS lines_read"), F.expr("count_if(valid) AS lines_valid")
+            tally = once.groupBy("input_file").agg(*counts, F.lit(run_no).alias("run_no"))
+            file_count, _ = side_by_side(
+                self.workspace.spark,
+                lambda: change.write(self._files, tally, _BY_RUN, partitions=[run_no]),
+                lambda: self._take(checked),
+            )
+            return file_count
 
     def loaded_files(self) -> Sized:
         """`(input_file, lines_read, lines_valid, run_no)` for what `load_new_files` has finished."""
@@ -118,6 +124,30 @@ class ItemStore:
     def _files(self) -> str:
         return f"{self.name}__files"
 
+    def _touched_shards(self) -> Column:
+        return F.collect_set(self._table.shard_of()).alias("shards")
+
+    def _checked_once(self, lines: DataFrame) -> AbstractContextManager[Sized]:
+        """The lines are unzipped and parsed a single time, however many tables they go into."""
+        checked = check_lines(lines).select(*EXPORT, *LINE, "line_text", "item_key", "reason")
+        return staged(checked, self._touched_shards())
+
+    def _take(self, checked: Sized, load_id: int | None = None) -> None:
+        side_by_side(
+            self.workspace.spark,
+            lambda: self._merge(checked.rows, checked.metrics["shards"]),
+            lambda: self.quarantine.keep(checked.rows, load_id),
+        )
+
+    def _merge(self, checked: DataFrame, shards: list[int], *, only_newest: bool = False) -> None:
+        """Rewrite the shards of these lines. `only_newest` says that they are of one export per insight."""
+        candidates, stored = _as_items(checked), self._table.read(shards)
+        if stored is not None:
+            candidates = candidates.unionByName(stored)
+        if stored is not None or not only_newest:
+            candidates = newest_lines(candidates)
+        self._table.rewrite(shards, latest_per_key(candidates, ITEM, LINE))
+
 
 class MergedStore:
     """A store that exports are upserted into: a key that newer exports lack keeps its last item.

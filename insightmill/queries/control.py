@@ -122,8 +122,8 @@ def upsert_status_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     control.import_state(workspace, statuses=before)
     writes = read_table(spark, data_dir, "status_writes").where(F.col("write_kind").isin(*control.STATUS_RULES))
     batches = checkpointed(writes.select("insight", "write_kind").distinct())
-    for kind in control.STATUS_RULES:
-        control.mark(workspace, batches.where(F.col("write_kind") == kind).select("insight"), kind)
+    for kind, rule in control.STATUS_RULES.items():
+        control.mark(workspace, batches.where(F.col("write_kind") == kind).select("insight"), rule)
 
     origin = "CASE WHEN known IS NULL THEN 'inserted' WHEN written THEN 'updated' ELSE 'kept' END AS origin"
     return (

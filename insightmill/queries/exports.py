@@ -12,7 +12,7 @@ from insightmill.operators.joins import join_many_to_one
 from insightmill.operators.records import filter_valid_json, filter_valid_key, parse_json_decimal
 from insightmill.operators.sizing import bucket_plan
 from insightmill.plans import keyed_tables
-from insightmill.plans.export_lines import ITEM, LINE
+from insightmill.plans.export_lines import ITEM, LINE, check_lines
 from insightmill.plans.item_store import ItemStore, MergedStore, Quarantine
 from insightmill.sources.datasets import read_for_parsing, read_table, workspace_over
 from insightmill.sources.json_lines import bucket_of_file, read_json_lines, write_json_lines
@@ -104,7 +104,7 @@ def load_numeric_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table after all export lines were screened."""
     quarantine = Quarantine(Workspace.scratch(spark))
-    quarantine.screen(read_for_parsing(spark, data_dir, "export_lines"))
+    quarantine.keep(check_lines(read_for_parsing(spark, data_dir, "export_lines")))
     return quarantine.lines()
 
 

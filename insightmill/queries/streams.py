@@ -1,80 +1,79 @@
 """The streaming jobs, each backfilled from its log in batches, with a restart between any two."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from insightmill.plans import control
 from insightmill.plans.item_store import ItemStore
 from insightmill.sources.datasets import read_for_parsing, read_table
 from insightmill.sources.workspace import Workspace
-from insightmill.streaming.definitions import LiveSnapshot
+from insightmill.streaming import definitions, runs, serving
 from insightmill.streaming.insights import maintain_hourly_insight
 from insightmill.streaming.runner import replay
-from insightmill.streaming.runs import watch_runs
-from insightmill.streaming.serving import answer_lookups, count_traffic, load_exports
 from insightmill.streaming.statuses import maintain_statuses
 
 
 def stream_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed stores after the export files were loaded in the order in which they landed."""
-    store = ItemStore(Workspace.scratch(spark))
-    replay(read_for_parsing(spark, data_dir, "export_lines"), "landed_at", lambda lines: load_exports(lines, store))
-    return store.items().rows.select("insight_name", "item_key", "exported_at", "item")
+    lines = read_for_parsing(spark, data_dir, "export_lines")
+    workspace = replay(lines, "landed_at", Workspace.scratch(spark), serving.load_exports)
+    return ItemStore(workspace).items().rows.select("insight_name", "item_key", "exported_at", "item")
 
 
 def stream_definition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint snapshot after following all uploads."""
-    snapshot = LiveSnapshot(Workspace.scratch(spark), read_table(spark, data_dir, "definition_files"))
-    replay(read_table(spark, data_dir, "definition_uploads"), "received_at", snapshot.follow)
-    return snapshot.active()
+    workspace = Workspace.scratch(spark)
+    definitions.begin_snapshot(workspace, read_table(spark, data_dir, "definition_files"))
+    uploads = read_table(spark, data_dir, "definition_uploads")
+    return definitions.live_snapshot(replay(uploads, "received_at", workspace, definitions.follow_uploads))
 
 
 def stream_status_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status table after following all writes."""
     workspace = Workspace.scratch(spark)
     control.import_state(workspace, statuses=read_table(spark, data_dir, "insight_status"))
-    replay(read_table(spark, data_dir, "status_writes"), "received_at", lambda writes: maintain_statuses(writes, workspace))
-    return workspace.scan_table(control.STATUS)
+    writes = read_table(spark, data_dir, "status_writes")
+    return replay(writes, "received_at", workspace, maintain_statuses).scan_table(control.STATUS)
 
 
 def stream_stuck_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The state of every triggered run after following all writes."""
-    workspace = Workspace.scratch(spark)
-    replay(read_table(spark, data_dir, "status_writes"), "received_at", lambda writes: watch_runs(writes, workspace))
-    return workspace.scan_table("run_states").drop("day")
+    writes = read_table(spark, data_dir, "status_writes")
+    workspace = replay(writes, "received_at", Workspace.scratch(spark), runs.watch_runs)
+    return workspace.scan_table(runs.RUN_STATES).drop("day")
 
 
 def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored answers after following all requests."""
-    store = ItemStore(Workspace.scratch(spark))
-    store.load_items(read_for_parsing(spark, data_dir, "export_lines"))
-    replay(read_table(spark, data_dir, "lookup_requests"), "received_at", lambda requests: answer_lookups(requests, store))
-    return store.workspace.scan_table("lookup_answers").drop("batch_id")
+    workspace = Workspace.scratch(spark)
+    ItemStore(workspace).load_items(read_for_parsing(spark, data_dir, "export_lines"))
+    workspace = replay(read_table(spark, data_dir, "lookup_requests"), "received_at", workspace, serving.answer_lookups)
+    return workspace.scan_table(serving.ANSWERS).drop("batch_id")
 
 
 def stream_lookup_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests per hour and method after following them all."""
-    workspace = Workspace.scratch(spark)
-    log = read_table(spark, data_dir, "lookup_requests")
-    replay(log, "received_at", lambda requests: count_traffic(requests, workspace))
-    return workspace.scan_table("lookup_traffic").drop("day")
+    requests = read_table(spark, data_dir, "lookup_requests")
+    workspace = replay(requests, "received_at", Workspace.scratch(spark), serving.count_traffic)
+    return workspace.scan_table(serving.TRAFFIC).drop("batch_id", "day")
 
 
 def stream_insight_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, purchases and revenue per hour and site after following all visits."""
-    workspace = Workspace.scratch(spark)
-    measures = [
-        F.expr("count(*) AS visits"),
-        F.expr("count_if(amount > 0) AS purchases"),
-        F.expr("CAST(sum(amount) AS decimal(28,2)) AS revenue"),
-    ]
-
-    def job(visits: DataFrame) -> StreamingQuery:
-        return maintain_hourly_insight(
-            visits, workspace, "hourly_sites", event_id="visit_id", time="visited_at", group_by=["site_code"], measures=measures
-        )
-
-    log = read_table(spark, data_dir, "site_visits").select("visit_id", "site_code", "amount", "visited_at", "received_at")
-    replay(log, "received_at", job)
-    return workspace.scan_table("hourly_sites").drop("day")
+    job = partial(
+        maintain_hourly_insight,
+        name="hourly_sites",
+        time="visited_at",
+        group_by=["site_code"],
+        measures=[
+            F.expr("count(*) AS visits"),
+            F.expr("count_if(amount > 0) AS purchases"),
+            F.expr("CAST(sum(amount) AS decimal(28,2)) AS revenue"),
+        ],
+    )
+    used = "visit_id", "site_code", "amount", "visited_at", "received_at"
+    visits = read_table(spark, data_dir, "site_visits").select(*used)
+    workspace = replay(visits, "received_at", Workspace.scratch(spark), job)
+    return workspace.scan_table("hourly_sites").drop("batch_id", "day")

@@ -8,8 +8,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.functions import status as S
-from insightmill.plans import control
 from insightmill.plans.build import BuildFailed, Definition, build_insight, run_workflow
 from insightmill.plans.changed_days import refresh_days
 from insightmill.plans.keyed_tables import KEYED_SUFFIX, VIEW_SUFFIX
@@ -70,9 +68,6 @@ def materialize_insight(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_keyed_insight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account totals, taken by a workflow through table, export and load, and read from the keyed table."""
     workspace = workspace_over(spark, data_dir, "site_visits")
-    name = F.lit(ACCOUNT_TOTALS.name)
-    status = S.mark_triggered(S.mark_regenerate(), S.new_workflow_id(name, F.lit(workspace.database)))
-    control.import_state(workspace, statuses=spark.range(0, 1, 1, 1).select(name, status))
     run_workflow(workspace, ACCOUNT_TOTALS)
     return workspace.scan_table(ACCOUNT_TOTALS.name + KEYED_SUFFIX)
 

@@ -66,7 +66,7 @@ def with_source_gaps(workspace: Workspace, lineage: DataFrame) -> DataFrame:
         return counted.selectExpr(f"{sql_string(table)} AS source_table", "source_rows", "explode(nulls)")
 
     tables = [row[0] for row in lineage.select("source_table").dropna().distinct().collect()]
-    none = lineage.limit(0).selectExpr("source_table", "0L AS source_rows", "source_column", "0L AS source_nulls")
+    none = lineage.where("false").selectExpr("source_table", "0L AS source_rows", "source_column", "0L AS source_nulls")
     profile = reduce(DataFrame.union, map(gaps, filter(workspace.in_catalog, tables)), none)
     joined = join_many_to_one(lineage, sized(profile), ["source_table", "source_column"], "left")
     return joined.select(*lineage.columns, "source_rows", "source_nulls")

@@ -1,7 +1,10 @@
 """A data folder: one Parquet file or folder per table, named `<table>.parquet`."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from insightmill.operators.execution import side_by_side
 from insightmill.sources import files
 from insightmill.sources.workspace import Workspace
 
@@ -59,6 +62,6 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 def workspace_over(spark: SparkSession, data_dir: str, *tables: str) -> Workspace:
     """A new scratch workspace in which the named tables of the data folder are sources."""
     workspace = Workspace.scratch(spark)
-    for name in tables:
-        workspace.attach(name, table_path(data_dir, name), columns=COLUMNS.get(name))
+    attach = [partial(workspace.attach, name, table_path(data_dir, name), columns=COLUMNS.get(name)) for name in tables]
+    side_by_side(spark, *attach)
     return workspace

@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _made_here: set[str] = set()
+_scratch_roots: dict[str, str] = {}
 
 
 def _open(spark: SparkSession, path: str):
@@ -109,10 +110,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside a new folder of the shared one, which lasts until the application ends."""
-    folder = fresh_path(qualified(spark, shared_folder(spark)), "insightmill")
-    make_folder(spark, folder)
-    return f"{_remove_at_exit(spark, folder)}/{label}"
+    """An unused path in this application's part of the shared folder, which is removed when it ends."""
+    shared = shared_folder(spark)
+    if shared not in _scratch_roots:
+        root = fresh_path(qualified(spark, shared), "insightmill")
+        make_folder(spark, root)
+        _scratch_roots[shared] = _remove_at_exit(spark, root)
+    return fresh_path(_scratch_roots[shared], label)
 
 
 def _remove_at_exit(spark: SparkSession, new_folder: str) -> str:

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import replace
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
@@ -20,6 +21,7 @@ from insightmill.sources import files
 from insightmill.sources.layouts import PLAIN_ORC, Layout
 from insightmill.sources.versions import DataFolder, TableVersion, read_version
 
+_SOURCE_COMMENT = "attached source"
 # The current database belongs to the session, which threads share.
 _current_database_lock = threading.RLock()
 
@@ -58,6 +60,8 @@ class Workspace:
         self._last_numbers: dict[str, int] = {}
         self._lock = threading.RLock()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_string(self.root)}")
+        if (location := unquote(spark.catalog.getDatabase(database).locationUri)) != self.root:
+            raise ValueError(f"the database {database!r} already belongs to {location}")
         for name in self.table_names():
             if not self.in_catalog(name) and (version := self.version(name)):
                 self._register(version, None)
@@ -67,6 +71,10 @@ class Workspace:
         """An empty workspace in the shared folder, for work that need not outlast the application."""
         return cls(spark, files.scratch_path(spark, "workspace"), f"scratch_{uuid.uuid4().hex}")
 
+    def reopened(self) -> "Workspace":
+        """The same workspace, knowing only what is stored."""
+        return Workspace(self.spark, self.root, self.database)
+
     def qualified(self, name: str) -> str:
         """The name with its database, for use in SQL."""
         return f"{quoted(self.database)}.{quoted(checked_name(name))}"
@@ -134,13 +142,15 @@ class Workspace:
 
     def attach(self, name: str, path: str, format: str = "parquet", columns: str | None = None) -> None:
         """Make existing files a source table. The workspace never changes or removes them."""
-        if self.version(name):
-            raise ValueError(f"{name!r} is a stored table and cannot also be a source")
+        table = self.qualified(name)
+        if self.in_catalog(name):
+            if self.spark.catalog.getTable(table).description != _SOURCE_COMMENT:
+                raise ValueError(f"the name {name!r} is taken by a table or view that is no attached source")
+            self.spark.sql(f"DROP TABLE {table}")
         declared = f"({parse_columns(columns).toDDL()})" if columns else ""
         location = sql_string(files.qualified(self.spark, path))
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.spark.sql(
-            f"CREATE TABLE {self.qualified(name)} {declared} USING {checked_name(format)} LOCATION {location}"
+            f"CREATE TABLE {table} {declared} USING {checked_name(format)} COMMENT '{_SOURCE_COMMENT}' LOCATION {location}"
         )
 
     def create_table(self, name: str, ddl: str, layout: Layout = PLAIN_ORC) -> bool:

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,8 +18,7 @@ _BY_DAY = Layout(partition_by="day")
 class DailyTable:
     """A table with these columns, partitioned by the date of `time`, and created on first use."""
 
-    def __init__(self, workspace: Workspace, name: str, schema: T.StructType | str, time: str) -> None:
-        ddl = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+    def __init__(self, workspace: Workspace, name: str, ddl: str, time: str) -> None:
         workspace.create_table(name, f"{ddl}, day date", _BY_DAY)
         self.workspace, self.name = workspace, name
         self._day = F.col(time).cast("date")
@@ -45,6 +44,27 @@ class DailyTable:
             self.rewrite(days, batch.rows if untouched else combine(self.read(days), batch.rows))
         return days
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> list[date]:
-        """Insert or replace rows by key. Rows with one key must have the same day."""
-        return self.merge(rows, lambda stored, updates: upsert_by_key(stored, updates, key))
+
+def add_to_totals(
+    workspace: Workspace, name: str, schema: T.StructType, key: Sequence[str]
+) -> Callable[[DataFrame, int], None]:
+    """A function that adds one batch's counts and sums to a daily table whose key starts with a time.
+
+    Each row keeps the `batch_id` that last added to it, so adding a batch again changes nothing.
+    """
+    table = DailyTable(workspace, name, f"{schema.toNullable().toDDL()}, batch_id bigint", key[0])
+
+    def added(old: Column, new: Column) -> dict[str, Column]:
+        repeated = old["batch_id"] == new["batch_id"]
+
+        def total(column: T.StructField) -> Column:
+            before, more = old[column.name], new[column.name]
+            return F.when(repeated, before).otherwise(F.coalesce(before + more, before, more)).cast(column.dataType)
+
+        return {column.name: total(column) for column in schema if column.name not in key} | {"batch_id": new["batch_id"]}
+
+    def add(totals: DataFrame, batch_id: int) -> None:
+        stamped = totals.selectExpr("*", f"{batch_id:d}L AS batch_id")
+        table.merge(stamped, lambda stored, updates: upsert_by_key(stored, updates, key, added))
+
+    return add

@@ -1,57 +1,54 @@
-"""The fingerprint snapshot, kept current from a stream of uploads."""
+"""The fingerprint snapshot, kept current from a stream of uploads.
+
+Its table has a row per folder, with the last write to each of the three files and the fingerprint.
+A deletion is remembered like any write, so that a late upload cannot revive the file.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from insightmill.operators.execution import checkpointed
-from insightmill.plans import definitions
-from insightmill.plans.definitions import PARTS
+from insightmill.plans.definitions import PARTS, judge, latest_parts
 from insightmill.sources.layouts import Layout
 from insightmill.sources.workspace import Workspace
 from insightmill.streaming.runner import start
 
+LIVE_SNAPSHOT = "live_snapshot"
+
 _LAYOUT = Layout(key=("insight_name",))
 
 
-class LiveSnapshot:
-    """A table with a row per folder: the last write to each of its files, and its fingerprint.
+def begin_snapshot(workspace: Workspace, listing: DataFrame) -> None:
+    """Store the snapshot of the folder as it is before the first upload, unless there is one already."""
+    if not workspace.version(LIVE_SNAPSHOT):
+        undated = listing.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS uploaded_at", "bigint(NULL) AS upload_id")
+        workspace.replace_table(LIVE_SNAPSHOT, _fingerprinted(latest_parts(undated), first_csum="csum"), _LAYOUT)
+
 
-    `listing` is the folder before the first upload; it is read only if the table does not exist
-    yet. A deletion is remembered like any write, so that a late upload cannot revive the file.
-    """
+def follow_uploads(uploads: DataFrame, workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
+    """Apply a stream of uploads to the snapshot."""
+    return start(uploads, workspace, LIVE_SNAPSHOT, lambda batch, _: apply_uploads(workspace, batch), every=every)
 
-    def __init__(self, workspace: Workspace, listing: DataFrame, name: str = "live_snapshot") -> None:
-        self.workspace, self.name = workspace, name
-        if not workspace.version(name):
-            undated = listing.selectExpr(
-                "*", "CAST(NULL AS timestamp_ntz) AS uploaded_at", "CAST(NULL AS bigint) AS upload_id"
-            )
-            folders = _fingerprinted(definitions.latest_parts(undated), first_csum="csum")
-            workspace.replace_table(name, folders, _LAYOUT)
 
-    def follow(self, uploads: DataFrame, *, every: str | None = None) -> StreamingQuery:
-        """Apply a stream of uploads."""
-        return start(uploads, self.workspace, self.name, lambda batch, _: self.apply(batch), every=every)
+def apply_uploads(workspace: Workspace, uploads: DataFrame) -> None:
+    """Apply uploads, in any order and any number of times. Only their folders are hashed again."""
+    stored = workspace.scan_table(LIVE_SNAPSHOT)
+    arrived = checkpointed(latest_parts(uploads))
+    merged = arrived.alias("new").join(stored.alias("old"), "insight_name", "left")
+    touched = merged.selectExpr("insight_name", "first_csum", *(f"greatest(old.{p}, new.{p}) AS {p}" for p in PARTS))
+    untouched = stored.join(arrived, "insight_name", "left_anti")
+    workspace.replace_table(LIVE_SNAPSHOT, untouched.unionByName(_fingerprinted(touched)), _LAYOUT)
 
-    def apply(self, uploads: DataFrame) -> None:
-        """Apply uploads, in any order and any number of times. Only their folders are hashed again."""
-        stored = self.workspace.scan_table(self.name)
-        arrived = checkpointed(definitions.latest_parts(uploads))
-        merged = arrived.alias("new").join(stored.alias("old"), "insight_name", "left")
-        touched = merged.selectExpr("insight_name", "first_csum", *(f"greatest(old.{p}, new.{p}) AS {p}" for p in PARTS))
-        untouched = stored.join(arrived, "insight_name", "left_anti")
-        self.workspace.replace_table(self.name, untouched.unionByName(_fingerprinted(touched)), _LAYOUT)
 
-    def active(self) -> DataFrame:
-        """`(insight_name, insight_version, csum, change_kind)`: 'new', 'changed' or 'same' since the start."""
-        kind = "CASE WHEN first_csum IS NULL THEN 'new' WHEN first_csum <> csum THEN 'changed' ELSE 'same' END"
-        folders = self.workspace.scan_table(self.name).where("csum IS NOT NULL")
-        return folders.selectExpr("insight_name", "insight_version", "csum", f"{kind} AS change_kind")
+def live_snapshot(workspace: Workspace) -> DataFrame:
+    """The active definitions with their `change_kind` since the beginning: 'new', 'changed' or 'same'."""
+    kind = "CASE WHEN first_csum IS NULL THEN 'new' WHEN first_csum <> csum THEN 'changed' ELSE 'same' END"
+    active = workspace.scan_table(LIVE_SNAPSHOT).where("csum IS NOT NULL")
+    return active.selectExpr("insight_name", "insight_version", "csum", f"{kind} AS change_kind")
 
 
 def _fingerprinted(folders: DataFrame, first_csum: str = "first_csum") -> DataFrame:
-    contents = folders.withColumn("writes", F.struct(*PARTS)).withColumns({p: F.col(f"{p}.file_bytes") for p in PARTS})
-    return definitions.judge(contents).selectExpr(
-        "insight_name", "insight_version", "csum", f"{first_csum} AS first_csum", "writes.*"
-    )
+    contents = {part: F.col(f"{part}.file_bytes") for part in PARTS}
+    judged = judge(folders.withColumn("writes", F.struct(*PARTS)).withColumns(contents))
+    return judged.selectExpr("insight_name", "insight_version", "csum", f"{first_csum} AS first_csum", "writes.*")

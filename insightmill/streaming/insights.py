@@ -8,35 +8,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from insightmill.functions.times import hour_start
 from insightmill.sources.workspace import Workspace
-from insightmill.streaming.daily_tables import DailyTable
+from insightmill.streaming.daily_tables import add_to_totals
+from insightmill.streaming.deliveries import DEFAULT_DISORDER, first_deliveries
 from insightmill.streaming.runner import start
 
 
 def maintain_hourly_insight(
     events: DataFrame,
     workspace: Workspace,
-    name: str,
     *,
-    event_id: str,
+    name: str,
     time: str,
     group_by: Sequence[str],
     measures: Sequence[Column],
+    arrival: str = "received_at",
+    max_disorder: str | None = DEFAULT_DISORDER,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table `name` equal to the measures per `hour_start` and group, over distinct events.
+    """Keep the table `name` equal to the measures, counts or sums, per `hour_start` and group.
 
-    There is no watermark: an event counts however late it comes, and a repeat never does. The price
-    is that the state store remembers every id. Events without a time are left out.
+    An event counts once, however late or often it comes; see `first_deliveries`. Events without a
+    time are left out.
     """
-    totals = (
-        events.where(F.isnotnull(time))
-        .dropDuplicates([event_id])
-        .groupBy(hour_start(F.col(time)).alias("hour_start"), *group_by)
-        .agg(*measures)
-    )
-    table = DailyTable(workspace, name, totals.schema, "hour_start")
-
-    def apply_batch(changed: DataFrame, _: int) -> None:
-        table.upsert(changed, ["hour_start", *group_by])
-
-    return start(totals, workspace, name, apply_batch, every=every, output_mode="update")
+
+    def totals(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(hour_start(F.col(time)).alias("hour_start"), *group_by).agg(*measures)
+
+    add = add_to_totals(workspace, name, totals(events).schema, ["hour_start", *group_by])
+    once = first_deliveries(events.where(F.isnotnull(time)), arrival, max_disorder)
+    return start(once, workspace, name, lambda batch, batch_id: add(totals(batch), batch_id), every=every)

@@ -1,20 +1,23 @@
 """Starting a stream so that it can be resumed, and feeding it from a log table."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from insightmill.functions.times import minute_number
+from insightmill.operators.execution import in_session
 from insightmill.sources import files
 from insightmill.sources.workspace import Workspace, checked_name
 
+# No result here waits for a watermark, so a batch without data would have nothing to write.
+_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # On a mounted disk, Spark's default way of renaming a state file starts several processes each time,
 # and Hadoop already keeps a checksum beside every file.
-_LOCAL_DISK_SETTINGS = {
+_MOUNTED_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
@@ -22,6 +25,8 @@ _LOCAL_DISK_SETTINGS = {
 }
 _starting = threading.Lock()
 
+Job = Callable[[DataFrame, Workspace], StreamingQuery]
+
 
 def start(
     stream: DataFrame,
@@ -30,63 +35,58 @@ def start(
     apply_batch: Callable[[DataFrame, int], None],
     *,
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Run `apply_batch` on each micro-batch, keeping progress in the workspace under `name`.
 
     With `every`, such as '1 minute', the query runs until it is stopped; without, it ends when it
     has caught up. Spark repeats the last batch after a crash, so applying one twice must do no harm.
     """
-
-    def in_workspace_session(batch: DataFrame, batch_id: int) -> None:
-        # A batch belongs to the stream's copy of the session, which has adaptive execution switched
-        # off, and a union belongs to the session of its left side.
-        nothing = workspace.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in batch.schema))
-        apply_batch(nothing.limit(0).union(batch), batch_id)
-
+    # A batch comes in the stream's own copy of the session, in which adaptive execution is off.
     writer = (
-        stream.writeStream.outputMode(output_mode)
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{workspace.root}/streams/{checked_name(name)}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(in_workspace_session)
+        .foreachBatch(lambda batch, batch_id: apply_batch(in_session(workspace.spark, batch), batch_id))
     )
-    with _starting, _local_disk_defaults(workspace):
+    defaults = _SETTINGS | (_MOUNTED_DISK_SETTINGS if workspace.root.startswith("file:") else {})
+    with _starting, _with_defaults(stream.sparkSession, defaults):
         return writer.start()
 
 
 @contextmanager
-def _local_disk_defaults(workspace: Workspace) -> Iterator[None]:
+def _with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Fill in the settings that the session leaves open, for as long as a query takes to copy them."""
-    conf = workspace.spark.conf
-    defaults = _LOCAL_DISK_SETTINGS if workspace.root.startswith("file:") else {}
-    unset = [name for name in defaults if conf.get(name, None) is None]
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        conf.set(name, defaults[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
         for name in unset:
-            conf.unset(name)
+            spark.conf.unset(name)
 
 
-def replay(log: DataFrame, arrival: str, job: Callable[[DataFrame], StreamingQuery], batches: int = 3) -> None:
-    """Backfill a streaming job from a log table, in equal spans of the arrival time.
+def replay(log: DataFrame, arrival: str, workspace: Workspace, job: Job, batches: int = 3) -> Workspace:
+    """Backfill a streaming job from a log table, in similarly sized batches by the arrival time.
 
-    Each span's files are delivered to an inbox, and the job is started afresh to catch up with it.
-    So it stops between any two batches, and continues from nothing but its stored progress.
+    Each batch's files are delivered to an inbox, and the job is started on the reopened workspace to
+    catch up with it. So it stops between any two batches, and continues from nothing but what is
+    stored. Returns the workspace as the last run left it.
     """
-    spark = log.sparkSession
+    spark = workspace.spark
     folder = files.scratch_path(spark, "replay")
     minute = minute_number(F.col(arrival))
-    first, last = (bound or 0 for bound in log.select(F.min(minute), F.max(minute)).first())
-    span = F.floor((minute - first) * batches / (last - first + 1))
-    log.withColumn("span", span).write.partitionBy("span").parquet(f"{folder}/waiting")
+    ends = log.select(F.percentile_approx(minute, [(number + 1) / batches for number in range(batches)])).first()[0]
+    batch = sum(((minute > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
+    log.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/waiting")
 
     inbox = f"{folder}/inbox"
     files.make_folder(spark, inbox)
     stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", True).parquet(inbox)
-    waiting = set(files.list_names(spark, f"{folder}/waiting"))
+    waiting = files.list_names(spark, f"{folder}/waiting")
     for number in range(batches):
-        if f"span={number}" in waiting:
-            files.rename(spark, f"{folder}/waiting/span={number}", f"{inbox}/{number}")
-        job(stream).awaitTermination()
+        if f"batch={number}" in waiting:
+            files.rename(spark, f"{folder}/waiting/batch={number}", f"{inbox}/{number}")
+        workspace = workspace.reopened()
+        job(stream, workspace).awaitTermination()
+    return workspace

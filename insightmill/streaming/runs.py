@@ -12,6 +12,7 @@ from insightmill.sources.workspace import Workspace
 from insightmill.streaming.daily_tables import DailyTable
 from insightmill.streaming.runner import start
 
+RUN_STATES = "run_states"
 PATIENCE_HOURS = 24
 
 _WRITE_DDL = "write_id bigint, insight string, write_kind string, workflow_id string, written_at timestamp_ntz"
@@ -39,16 +40,14 @@ def run_states(writes: DataFrame, now: Column) -> DataFrame:
     )
 
 
-def watch_runs(
-    writes: DataFrame, workspace: Workspace, name: str = "run_states", *, every: str | None = None
-) -> StreamingQuery:
-    """Keep `run_states` of a stream of status writes in the table `name`; the latest write is now.
+def watch_runs(writes: DataFrame, workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
+    """Keep the `run_states` of a stream of status writes in a table; the latest write is now.
 
     A late completion still closes a run that looked stuck. A batch judges again only its own days,
     the days before them, and the last two days with runs, since no other day can have an open one.
     """
-    log = DailyTable(workspace, f"{name}__writes", _WRITE_DDL, "written_at")
-    runs = DailyTable(workspace, name, _RUN_DDL, "triggered_at")
+    log = DailyTable(workspace, f"{RUN_STATES}__writes", _WRITE_DDL, "written_at")
+    runs = DailyTable(workspace, RUN_STATES, _RUN_DDL, "triggered_at")
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         arrived = batch.select("write_id", "insight", "write_kind", "workflow_id", "written_at").distinct()
@@ -56,7 +55,7 @@ def watch_runs(
             return
         days = {*batch_days, *(day - _ONE_DAY for day in batch_days), *runs.days()[-2:]}
         now = log.read(log.days()[-1:]).select(F.max("written_at")).scalar()
-        judged = log.read(days).union(log.read({day + _ONE_DAY for day in days} - days).where("write_kind = 'processed'"))
-        runs.rewrite(days, run_states(judged, now))
+        later_completions = log.read({day + _ONE_DAY for day in days} - days).where("write_kind = 'processed'")
+        runs.rewrite(days, run_states(log.read(days).union(later_completions), now))
 
-    return start(writes, workspace, name, apply_batch, every=every)
+    return start(writes, workspace, RUN_STATES, apply_batch, every=every)

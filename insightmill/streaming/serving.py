@@ -10,9 +10,12 @@ from insightmill.plans.item_store import ItemStore
 from insightmill.plans.lookups import WANTED, parse_requests, with_items
 from insightmill.sources.layouts import Layout
 from insightmill.sources.workspace import Workspace
-from insightmill.streaming.daily_tables import DailyTable
+from insightmill.streaming.daily_tables import add_to_totals
+from insightmill.streaming.deliveries import DEFAULT_DISORDER, first_deliveries
 from insightmill.streaming.runner import start
 
+ANSWERS, TRAFFIC, LATE_REQUESTS = "lookup_answers", "lookup_traffic", "late_requests"
+
 # A repeated batch replaces its own partition, which makes an append happen exactly once.
 _BY_BATCH = Layout(partition_by="batch_id")
 
@@ -21,58 +24,57 @@ def _append(workspace: Workspace, name: str, rows: DataFrame, batch_id: int) ->
     workspace.replace_partitions(name, rows.selectExpr("*", f"{batch_id:d}L AS batch_id"), _BY_BATCH)
 
 
-def load_exports(lines: DataFrame, store: ItemStore, *, every: str | None = None) -> StreamingQuery:
+def load_exports(lines: DataFrame, workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
     """Load export lines as they land. An export may span batches, and may come after a newer one."""
-    return start(lines, store.workspace, store.name, store.load, every=every)
+    store = ItemStore(workspace)
+    return start(lines, workspace, store.name, store.load, every=every)
 
 
 def answer_lookups(
-    requests: DataFrame, store: ItemStore, name: str = "lookup_answers", *, every: str | None = None
+    requests: DataFrame, workspace: Workspace, *, max_disorder: str | None = DEFAULT_DISORDER, every: str | None = None
 ) -> StreamingQuery:
-    """Append `(request_id, method_name, lookup_value, item)` to the table `name`, once per request."""
-    workspace = store.workspace
+    """Append `(request_id, method_name, lookup_value, item)` to the answers, once per request."""
+    store = ItemStore(workspace)
     columns = "request_id bigint, method_name string, lookup_value string, item string, batch_id bigint"
-    workspace.create_table(name, columns, _BY_BATCH)
-    first_seen = parse_requests(requests.dropDuplicates(["request_id"])).select("request_id", "method_name", *WANTED)
+    workspace.create_table(ANSWERS, columns, _BY_BATCH)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        answers = with_items(store, checkpointed(batch))
-        _append(workspace, name, answers.select("request_id", "method_name", "lookup_value", "item"), batch_id)
+        answers = with_items(store, checkpointed(parse_requests(batch).select("request_id", "method_name", *WANTED)))
+        _append(workspace, ANSWERS, answers.select("request_id", "method_name", "lookup_value", "item"), batch_id)
 
-    return start(first_seen, workspace, name, apply_batch, every=every)
+    return start(first_deliveries(requests, "received_at", max_disorder), workspace, ANSWERS, apply_batch, every=every)
 
 
 def count_traffic(
     requests: DataFrame,
     workspace: Workspace,
-    name: str = "lookup_traffic",
     *,
     max_delay_hours: int = 24,
+    max_disorder: str | None = DEFAULT_DISORDER,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep `(hour_start, method_name, requests, malformed)` current in the table `name`.
+    """Keep `(hour_start, method_name, requests, malformed)` current in the traffic table.
 
-    A request that was received more than `max_delay_hours` after it was made goes to
-    `<name>__late` instead. That is decided by its own two times and not by a watermark, so the
-    counts do not depend on where batches begin and end.
+    A request that was received more than `max_delay_hours` after it was made is set aside among the
+    late requests. That is decided by its own two times and not by a watermark, so the counts do not
+    depend on where batches begin and end.
     """
     too_late = F.col("received_at") > F.col("requested_at") + hours(max_delay_hours)
-    once = requests.dropDuplicates(["request_id"])
-    # Each late request is a group of its own, so that a single query feeds both tables.
-    counts = (
-        parse_requests(once.withColumn("late", F.when(too_late, F.struct(*requests.columns))))
-        .groupBy(hour_start(F.col("requested_at")).alias("hour_start"), "method_name", "late")
-        .agg(F.expr("count(*) AS requests"), F.expr("count_if(insight_name IS NULL OR lookup_value IS NULL) AS malformed"))
-    )
-    table = DailyTable(workspace, name, counts.drop("late").schema, "hour_start")
-    workspace.create_table(f"{name}__late", f"{requests.schema.toNullable().toDDL()}, batch_id bigint", _BY_BATCH)
+
+    def totals(rows: DataFrame) -> DataFrame:
+        hour = hour_start(F.col("requested_at")).alias("hour_start")
+        malformed = F.expr("count_if(insight_name IS NULL OR lookup_value IS NULL) AS malformed")
+        return parse_requests(rows).groupBy(hour, "method_name").agg(F.expr("count(*) AS requests"), malformed)
+
+    add = add_to_totals(workspace, TRAFFIC, totals(requests).schema, ["hour_start", "method_name"])
+    workspace.create_table(LATE_REQUESTS, f"{requests.schema.toNullable().toDDL()}, batch_id bigint", _BY_BATCH)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        changed = checkpointed(batch)
+        new = checkpointed(batch)
         side_by_side(
             workspace.spark,
-            lambda: table.upsert(changed.where("late IS NULL").drop("late"), ["hour_start", "method_name"]),
-            lambda: _append(workspace, f"{name}__late", changed.where("late IS NOT NULL").select("late.*"), batch_id),
+            lambda: add(totals(new.where(~too_late)), batch_id),
+            lambda: _append(workspace, LATE_REQUESTS, new.where(too_late), batch_id),
         )
 
-    return start(counts, workspace, name, apply_batch, every=every, output_mode="update")
+    return start(first_deliveries(requests, "received_at", max_disorder), workspace, TRAFFIC, apply_batch, every=every)

@@ -2,6 +2,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.logger import PySparkLogger
 
 from insightmill.session import build_session
 from insightmill.sources.workspace import Workspace
@@ -26,6 +27,7 @@ def spark(tmp_path_factory):
         },
     )
     session.sparkContext.setLogLevel("OFF")
+    PySparkLogger.getLogger("SQLQueryContextLogger").disabled = True
     yield session
     session.stop()
 

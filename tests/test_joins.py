@@ -40,7 +40,8 @@ def test_broadcast_needs_a_measured_size_within_the_limit(spark, no_broadcasts):
 
 @pytest.mark.parametrize("strict", [False, True])
 @pytest.mark.parametrize("forward", [False, True])
-def test_as_of_equals_brute_force(spark, strict, forward):
+@pytest.mark.parametrize("burst_rows", [1000, 5])
+def test_as_of_equals_brute_force(spark, strict, forward, burst_rows):
     chance = random.Random(5)
 
     def rows(keys: str, count: int) -> list[tuple]:
@@ -64,6 +65,7 @@ def test_as_of_equals_brute_force(spark, strict, forward):
         {"total": F.sum, "top": F.max},
         strict=strict,
         forward=forward,
+        burst_rows=burst_rows,
     )
     assert_rows(found, expected)
-    assert "Join" not in plan_of(found)
+    assert ("Join" in plan_of(found)) == (burst_rows == 5)

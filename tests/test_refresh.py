@@ -1,10 +1,11 @@
+import re
+
 import pytest
 
 from insightmill.plans import control, detection
 from insightmill.plans.build import BuildFailed, Definition, build_insight, run_workflow
 from insightmill.plans.build_log import BuildLog
 from insightmill.plans.refresh import Refresh, RefreshStopped, run_cycle
-from insightmill.sources.workspace import Workspace
 from tests.support import assert_rows, data_files, definition, frame, listing
 
 
@@ -80,7 +81,7 @@ def test_a_stopped_run_exposes_nothing_and_repeats_nothing(spark, workspace):
     abandoned = data_files(workspace.home("top"))
     assert abandoned and not workspace.in_catalog("top") and completed(workspace) == {"base": 1}
 
-    reopened = Workspace(spark, workspace.root, workspace.database)
+    reopened = workspace.reopened()
     assert outcomes(Refresh(reopened, folder).changed()) == {"base": "unchanged", "top": "built"}
     assert completed(reopened) == {"base": 1, "top": 1} and abandoned.isdisjoint(data_files(workspace.root))
 
@@ -119,10 +120,12 @@ def test_a_failed_load_leaves_the_insights_table_as_it_was(workspace):
 
 
 def test_a_workflow_takes_its_insight_out_of_processing(spark, workspace):
-    rows = [("t", "PROCESSING,t_Wxyz"), ("other", "PROCESSING,x")]
+    rows = [("t", "PENDING,t_Wxyz"), ("other", "PROCESSING,x")]
     control.import_state(workspace, statuses=frame(spark, "a string, b string", rows))
     run_workflow(workspace, Definition("t", "SELECT 1", "n int"))
-    assert statuses(workspace) == {"t": "t_Wxyz", "other": "PROCESSING,x"} and completed(workspace) == {"t": 1}
+    after = statuses(workspace)
+    assert re.fullmatch("t_Wxyz,t_[A-Za-z]{4}", after.pop("t"))
+    assert after == {"other": "PROCESSING,x"} and completed(workspace) == {"t": 1}
 
 
 def test_a_second_detection_pass_marks_nothing(spark, workspace):

@@ -7,7 +7,7 @@ from insightmill.plans import lookups
 from insightmill.plans.build import Definition, build_insight
 from insightmill.plans.item_store import ItemStore, MergedStore
 from insightmill.sources.datasets import COLUMNS, read_table, workspace_over
-from insightmill.sources.workspace import Workspace
+from insightmill.sources.shards import ShardedTable
 from tests.support import assert_rows, data_files, frame
 
 
@@ -42,7 +42,7 @@ def test_an_export_without_items_still_replaces_and_stays_known(spark, workspace
 def test_a_load_rewrites_only_its_own_shards(spark, workspace):
     ItemStore(workspace, shards=64).load_items(export(spark, "a", 1, "x", '{"k":"x"}'))
     before = data_files(workspace.home("items"))
-    reopened = ItemStore(Workspace(spark, workspace.root, workspace.database))
+    reopened = ItemStore(workspace.reopened())
     reopened.load_items(export(spark, "b", 1, "x", '{"k":"x"}'))
     assert before < data_files(workspace.home("items"))
     assert lookups.get_item(reopened, "get_a", "x") == ("hit", '{"k":"x"}')
@@ -54,7 +54,7 @@ def test_files_are_recorded_only_once_they_are_loaded(spark, workspace, monkeypa
 
     store, lines = ItemStore(workspace), export(spark, "a", 1, "x", '{"k":"x"}', "{}")
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(store, "load_items", refuse)
+        patched.setattr(ShardedTable, "rewrite", refuse)
         store.load_new_files(lines)
     assert [store.load_new_files(lines.union(lines)) for _ in range(2)] == [1, 0]
     assert_rows(store.loaded_files().rows, [("a/1/x", 2, 1, 1)])

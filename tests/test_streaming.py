@@ -2,15 +2,17 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from insightmill.queries import streams
 from insightmill.queries.index import all_queries, duckdb_sql
+from insightmill.sources.datasets import read_table
 from insightmill.streaming import definitions, insights, runner, runs, serving, statuses
 from insightmill.streaming.runner import replay
-from insightmill.sources.datasets import read_table
 from tests.support import assert_matches_sql, assert_rows, frame
 
 
@@ -40,14 +42,29 @@ def test_a_batch_that_is_applied_again_after_a_crash_does_no_harm(spark, odd_dir
 
 
 def test_late_requests_are_set_aside_whatever_the_batches(spark, workspace, odd_dir):
-    log = read_table(spark, odd_dir, "lookup_requests")
-    replay(log, "requested_at", lambda requests: serving.count_traffic(requests, workspace), batches=2)
+    log, job = read_table(spark, odd_dir, "lookup_requests"), partial(serving.count_traffic, max_disorder=None)
+    workspace = replay(log, "requested_at", workspace, job, batches=2)
     too_late = "SELECT DISTINCT * FROM lookup_requests WHERE received_at > requested_at + INTERVAL 24 HOUR"
-    assert_matches_sql(workspace.scan_table("lookup_traffic__late").drop("batch_id"), odd_dir, too_late)
-    assert_matches_sql(workspace.scan_table("lookup_traffic").drop("day"), odd_dir, duckdb_sql(streams.stream_lookup_traffic))
+    assert_matches_sql(workspace.scan_table(serving.LATE_REQUESTS).drop("batch_id"), odd_dir, too_late)
+    traffic = workspace.scan_table(serving.TRAFFIC).drop("batch_id", "day")
+    assert_matches_sql(traffic, odd_dir, duckdb_sql(streams.stream_lookup_traffic))
     assert spark.conf.get("spark.sql.streaming.checkpointFileManagerClass", None) is None
 
 
+def test_copies_in_later_batches_never_count_and_old_state_is_dropped(spark, workspace, tmp_path):
+    ddl, made = "id int, made_at timestamp_ntz, received_at timestamp_ntz", datetime(1960, 1, 1)
+    arrivals = [made, datetime(2025, 3, 1), datetime(2025, 3, 20), datetime(2025, 3, 19), datetime(2025, 3, 21)]
+    stream = spark.readStream.schema(ddl).parquet(str(tmp_path))
+    for batch in ([0, 1, 1], [1, 2], [1, 2, 3], [0, 1, 2, 3, 4]):
+        frame(spark, ddl, [(number, made, arrivals[number]) for number in batch]).write.parquet(str(tmp_path), "append")
+        query = insights.maintain_hourly_insight(
+            stream, workspace, name="t", time="made_at", group_by=[], measures=[F.count("*").alias("events")]
+        )
+        query.awaitTermination()
+    assert_rows(workspace.scan_table("t").select("hour_start", "events"), [(made, 5)])
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+
+
 @pytest.mark.parametrize("writes_per_fold", [3, 1000])
 def test_a_history_longer_than_one_fold_is_applied_in_full(spark, either_join, writes_per_fold):
     kinds = ["changed", "triggered", "triggered", "processed", "changed", "triggered", "changed"]

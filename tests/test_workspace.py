@@ -81,6 +81,20 @@ def test_a_table_cannot_take_the_name_of_something_else(workspace, data_dir):
             workspace.refresh_table(name, "n int", "SELECT 1")
 
 
+def test_a_source_replaces_only_another_source(workspace, data_dir):
+    workspace.run_sql("CREATE TABLE managed USING orc AS SELECT 1 AS n")
+    with pytest.raises(ValueError, match="taken"):
+        workspace.attach("managed", f"{data_dir}/nation.parquet")
+    for table in ("nation", "region"):
+        workspace.attach("source", f"{data_dir}/{table}.parquet")
+    assert workspace.scan_table("source").columns[0] == "r_regionkey" and workspace.scan_table("managed").count() == 1
+
+
+def test_a_database_belongs_to_one_folder(spark, workspace, tmp_path):
+    with pytest.raises(ValueError, match="already belongs"):
+        Workspace(spark, str(tmp_path), workspace.database)
+
+
 def test_partitions_are_replaced_one_by_one(spark, workspace):
     layout = Layout(partition_by="p")
     workspace.replace_partitions("t", frame(spark, "v string, p int", [("a", 1), ("b", 2), ("c", 3)]), layout)
@@ -112,7 +126,7 @@ def test_a_switch_that_was_cut_off_is_undone(spark, workspace, monkeypatch):
         patched.setattr(files, "rename", die)
         workspace.refresh_table("t", "a string, b string", "SELECT 'a', 'b'")
 
-    reopened = Workspace(spark, workspace.root, workspace.database)
+    reopened = workspace.reopened()
     assert reopened.version("t").row_count == 1
     assert_rows(reopened.scan_table("t"), [(1,)])
     reopened.refresh_table("t", "n int", "SELECT 3")
