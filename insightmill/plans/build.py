@@ -94,7 +94,11 @@ def run_workflow(workspace: Workspace, definition: Definition) -> None:
     this_one = workspace.spark.sql("SELECT :name", {"name": definition.name})
     control.set_up(workspace, control.STATUS)
     control.mark(workspace, this_one, lambda old: S.mark_triggered(old, S.new_workflow_id(name, F.lit(log.run_id))))
-    build_insight(workspace, definition, log, before_marker=lambda _: control.mark(workspace, this_one, S.mark_processed))
+
+    def mark_processed(_: str) -> None:
+        control.mark(workspace, this_one, S.mark_processed)
+
+    build_insight(workspace, definition, log, before_marker=mark_processed)
 
 
 def error_summary(error: Exception) -> str:

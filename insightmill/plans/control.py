@@ -3,7 +3,6 @@
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from insightmill.functions import status as S
 from insightmill.operators.execution import side_by_side
@@ -63,5 +62,6 @@ def set_statuses(workspace: Workspace, statuses: DataFrame) -> None:
 def mark(workspace: Workspace, insights: DataFrame, rule: Callable[[Column], Column]) -> None:
     """Make a new status from the old one, once for each name in a one-column table. Absent rows are inserted."""
     statuses = workspace.scan_table(STATUS)
-    marked = upsert_by_key(statuses, insights.toDF("insight"), "insight", lambda old, _: {"status": rule(old["status"])})
+    named = insights.toDF("insight")
+    marked = upsert_by_key(statuses, named, "insight", lambda old, _: {"status": rule(old["status"])})
     store(workspace, STATUS, marked)

@@ -58,11 +58,16 @@ def dry_run(
     within `database`. Each is judged as if those had been built. With `split=False` every query is
     analysed whole, which gives the same outcomes more slowly.
     """
-    judged = definitions.with_settings(definitions.judge(_spread(definitions.bundles(listing))), "storage", "insight_key")
+    judged = definitions.judge(_spread(definitions.bundles(listing)))
+    judged = definitions.with_settings(judged, "storage", "insight_key")
     own_prefix = rf"(?i)(?<![\w.]){re.escape(database or workspace.database)}\."
     query = F.regexp_replace(without_comments(utf8_text(F.col("query_bytes"))), own_prefix, "")
     folders = with_column_once(judged, "query", query).select(
-        *("insight_name", "verdict", "storage", "insight_key", "query"),
+        "insight_name",
+        "verdict",
+        "storage",
+        "insight_key",
+        "query",
         utf8_text(F.col("ddl_bytes")).alias("ddl"),
         F.when(F.lit(split), plain_select(F.col("query"))).alias("parts"),
     )
@@ -78,7 +83,7 @@ def dry_run(
         .selectExpr("*", f"CASE WHEN verdict <> 'active' THEN array(verdict, NULL) {first} END AS found")
         .selectExpr(
             "insight_name",
-            "CASE WHEN verdict <> 'active' THEN 'skipped' WHEN found IS NULL THEN 'ok' ELSE 'would_fail' END AS outcome",
+            "IF(verdict <> 'active', 'skipped', IF(found IS NULL, 'ok', 'would_fail')) AS outcome",
             "found[0] AS problem",
             "found[1] AS detail",
         )
@@ -145,8 +150,12 @@ def _whole_pieces(scoped: DataFrame) -> DataFrame:
     tables = f"transform(scope, t -> '`' || t.alias || '` AS ' || {_stand_in('t.columns')})"
     preamble = f"IF(size(scope) > 0, 'WITH ' || array_join({tables}, ', '), '')"
     return scoped.selectExpr(
-        *("insight_name", "unknown_table", f"{preamble} || ' SELECT * FROM (' || query || ')' AS question"),
-        *("1 AS place", "1 AS first", "length(question) AS count"),
+        "insight_name",
+        "unknown_table",
+        f"{preamble} || ' SELECT * FROM (' || query || ')' AS question",
+        "1 AS place",
+        "1 AS first",
+        "length(question) AS count",
     )
 
 
@@ -179,7 +188,12 @@ def _plain_pieces(scoped: DataFrame) -> DataFrame:
     tables = f"transform({narrowed}, t -> IF(size(t.columns) > 0, {_stand_in('t.columns')} || ' ' || t.alias, NULL))"
     question = f"concat_ws(' ', 'SELECT', selected, 'FROM ' || nullif(concat_ws(', ', {tables}), ''), rest)"
     return with_column_once(pieces, "words", words).selectExpr(
-        "insight_name", "unknown_table", f"IF(unknown_table IS NULL, {question}, NULL) AS question", "place", "first", "count"
+        "insight_name",
+        "unknown_table",
+        f"IF(unknown_table IS NULL, {question}, NULL) AS question",
+        "place",
+        "first",
+        "count",
     )
 
 
@@ -193,7 +207,8 @@ def _type_errors(workspace: Workspace, definitions_so_far: DataFrame) -> DataFra
     pairs = definitions_so_far.where("size(types) = size(declared)").selectExpr(
         "insight_name", "types", "posexplode(declared) AS (place, target)"
     )
-    questions = pairs.selectExpr("insight_name", "place", "target.name", r"types[place] || '\n' || target.type AS question")
+    both_types = r"types[place] || '\n' || target.type AS question"
+    questions = pairs.selectExpr("insight_name", "place", "target.name", both_types)
     unfit = _ask(questions, check).where("error IS NOT NULL")
     return unfit.groupBy("insight_name").agg(F.expr("min_by(name || ': ' || error, place) AS type_error"))
 

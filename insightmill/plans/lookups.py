@@ -36,7 +36,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     """Replace `arguments` with `insight_name` and `lookup_value`; each is null if it is malformed."""
     value = J.string_value(J.member(J.parse_object(F.col("arguments")), F.col("key_name")))
     target = f"IF(startswith(method_name, '{METHOD_PREFIX}'), substring(method_name, {len(METHOD_PREFIX) + 1}), NULL)"
-    return with_column_once(requests, "lookup_value", value).withColumn("insight_name", F.expr(target)).drop("arguments")
+    parsed = with_column_once(requests, "lookup_value", value).drop("arguments")
+    return parsed.withColumn("insight_name", F.expr(target))
 
 
 def method_target(method: str | None) -> str | None:

@@ -87,7 +87,8 @@ def expand_regenerate_references(spark: SparkSession, data_dir: str) -> DataFram
     """Which pending insight pulls which dependency into the next rebuild."""
     settings = definitions.settings(read_table(spark, data_dir, "definition_files"), "depends_on", "regenerate_all")
     settings = settings.withColumnRenamed("insight_name", "insight")
-    return expand_references(pending_insights(spark, data_dir), settings, "insight", "depends_on", F.col("regenerate_all"))
+    pending = pending_insights(spark, data_dir)
+    return expand_references(pending, settings, "insight", "depends_on", F.col("regenerate_all"))
 
 
 def rebuild_queue(spark: SparkSession, data_dir: str) -> DataFrame:

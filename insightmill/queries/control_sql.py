@@ -52,7 +52,8 @@ SELECT * FROM fingerprint_vault WHERE insight_name IS NOT NULL AND insight_name
 PENDING_INSIGHTS = f"WITH {PENDING} SELECT insight FROM pending"
 
 EXPAND_REGENERATE_REFERENCES = f"""WITH {DEFINITIONS}, {PENDING}
-SELECT insight, dependency FROM pending JOIN configs ON insight = insight_name, unnest(depends_on) AS entries(dependency)
+SELECT insight, dependency
+FROM pending JOIN configs ON insight = insight_name, unnest(depends_on) AS entries(dependency)
 WHERE regenerate_all AND dependency NOT IN (SELECT insight FROM pending)"""
 
 REBUILD_QUEUE = f"({PENDING_INSIGHTS}) UNION SELECT dependency FROM ({EXPAND_REGENERATE_REFERENCES})"
@@ -63,7 +64,8 @@ FROM insight_status, unnest(string_split(status, ',')) WITH ORDINALITY AS tokens
 WHERE length(workflow_id) > 1 AND NOT regexp_matches(workflow_id, 'PENDING|PROCESSING')"""
 
 LATEST_STATUS_WRITES = """
-SELECT * FROM status_writes QUALIFY row_number() OVER (PARTITION BY insight ORDER BY written_at DESC, write_id DESC) = 1"""
+SELECT * FROM status_writes
+QUALIFY row_number() OVER (PARTITION BY insight ORDER BY written_at DESC, write_id DESC) = 1"""
 
 CURRENT_DEFINITION_FILES = f"WITH {CURRENT_FILES} SELECT * FROM current_files"
 
@@ -71,7 +73,8 @@ UPSERT_STATUS_BATCHES = """WITH named AS (
     SELECT insight, list(DISTINCT write_kind) AS kinds FROM status_writes
     WHERE write_kind IN ('changed', 'regenerate', 'processed') GROUP BY insight
 ), steps AS (
-    SELECT insight, CASE WHEN s.insight IS NULL THEN 'inserted' WHEN kinds IS NULL THEN 'kept' ELSE 'updated' END AS origin,
+    SELECT insight,
+        CASE WHEN s.insight IS NULL THEN 'inserted' WHEN kinds IS NULL THEN 'kept' ELSE 'updated' END AS origin,
         if(list_contains(kinds, 'changed'), 'PENDING,' || coalesce(status, ' '), status) AS prepended,
         if(list_contains(kinds, 'regenerate'), 'PENDING,', prepended) AS replaced,
         if(list_contains(kinds, 'processed'), replace(coalesce(replaced, ' '), 'PROCESSING,', ''), replaced) AS removed

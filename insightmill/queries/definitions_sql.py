@@ -15,7 +15,8 @@ WHERE config_bytes IS NOT NULL AND query_bytes IS NOT NULL AND ddl_bytes IS NOT
 
 VALIDATE_DEFINITIONS = f"WITH {DEFINITIONS} SELECT insight_name, verdict FROM folders"
 
-UNPARKED_INSIGHTS = f"WITH {DEFINITIONS} SELECT insight_name FROM configs WHERE verdict NOT IN ('no_run_code', 'parked')"
+UNPARKED_INSIGHTS = f"""WITH {DEFINITIONS}
+SELECT insight_name FROM configs WHERE verdict NOT IN ('no_run_code', 'parked')"""
 
 NORMALIZE_CONFIGS = f"""WITH {DEFINITIONS}, given AS (
     SELECT *, {string_member("config", "'type'")} AS engine,
@@ -60,7 +61,8 @@ SELECT insight_name,
 FROM gathered"""
 
 REPLAY_HOURLY_DETECTION = f"""WITH passes AS (
-    SELECT DISTINCT split_part(file_path, '/', 1) AS folder, date_trunc('hour', uploaded_at) + INTERVAL 1 HOUR AS pass_at
+    SELECT DISTINCT split_part(file_path, '/', 1) AS folder,
+        date_trunc('hour', uploaded_at) + INTERVAL 1 HOUR AS pass_at
     FROM definition_uploads
 ), moments AS (
     SELECT folder, pass_at AS moment FROM passes UNION SELECT folder, pass_at - INTERVAL 1 HOUR FROM passes

@@ -5,7 +5,8 @@ from insightmill.queries.shared_sql import DEFINITIONS, PENDING, json_object, st
 REGENERATE_CLOSURE = f"""WITH RECURSIVE {DEFINITIONS}, {PENDING}, reached(name, hops) USING KEY (name) AS (
     SELECT insight, 0 FROM pending
     UNION ALL
-    SELECT DISTINCT dependency, hops + 1 FROM reached JOIN edges ON insight_name = name JOIN configs USING (insight_name)
+    SELECT DISTINCT dependency, hops + 1
+    FROM reached JOIN edges ON insight_name = name JOIN configs USING (insight_name)
     WHERE regenerate_all AND dependency NOT IN (SELECT name FROM recurring.reached)
 )
 SELECT name AS insight_name, hops FROM reached"""
@@ -24,7 +25,8 @@ _REACHES = f"""{DEFINITIONS}, reaches(origin, target) AS (
 
 BUILD_WAVES = f"""WITH RECURSIVE {_REACHES}, stuck AS (
     SELECT origin FROM reaches
-    WHERE target NOT IN (SELECT insight_name FROM configs) OR target IN (SELECT origin FROM reaches WHERE origin = target)
+    WHERE target NOT IN (SELECT insight_name FROM configs)
+        OR target IN (SELECT origin FROM reaches WHERE origin = target)
 ), depths(name, depth) AS (
     SELECT insight_name, 0 FROM configs WHERE len(depends_on) = 0
     UNION
@@ -78,7 +80,9 @@ UNION ALL SELECT *, 'unused' FROM (FROM listed EXCEPT FROM used)"""
 _NOTICES = f"""notices AS (
     SELECT DISTINCT notice_id, subject, published_at, {string_member("body", "'insight_name'")} AS name
     FROM (SELECT *, {json_object("message_body")} AS body FROM run_notices)
-), successes AS (SELECT name, max(published_at) AS last_success FROM notices WHERE subject = 'SUCCEEDED' GROUP BY name)"""
+), successes AS (
+    SELECT name, max(published_at) AS last_success FROM notices WHERE subject = 'SUCCEEDED' GROUP BY name
+)"""
 
 OVERDUE_INSIGHTS = f"""WITH {DEFINITIONS}, {_NOTICES},
 periods(frequency, period) AS (VALUES ('hourly', 1), ('daily', 24), ('weekly', 168))

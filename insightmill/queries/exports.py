@@ -37,7 +37,9 @@ def export_json_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = read_table(spark, data_dir, "site_visits")
     for _ in range(2):
         with Change(workspace) as change:
-            buckets = keyed_tables.export_json_buckets(change, visits, "site_visits", "account_ref", split_buckets=False)
+            buckets = keyed_tables.export_json_buckets(
+                change, visits, "site_visits", "account_ref", split_buckets=False
+            )
     export = workspace.scan_table("site_visits" + keyed_tables.EXPORT_SUFFIX)
     return export.select("*", F.lit(buckets).alias("bucket_count"), bucket_of_file().alias("bucket_id"))
 
@@ -46,7 +48,8 @@ def export_query_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV archive of the purchases query after three runs, two of them in the same hour."""
     workspace = workspace_over(spark, data_dir, "site_visits")
     archive = f"{workspace.root}/results"
-    purchases = workspace.run_sql("SELECT visit_id, product, amount, tags, note FROM site_visits WHERE amount IS NOT NULL")
+    query = "SELECT visit_id, product, amount, tags, note FROM site_visits WHERE amount IS NOT NULL"
+    purchases = workspace.run_sql(query)
     for run_time in (datetime(2025, 3, 31, 9, 15), datetime(2025, 3, 31, 9, 45), datetime(2025, 4, 1, 0, 5)):
         export_results(purchases, archive, "purchases", run_time)
     return read_results(spark, archive, "purchases", purchases.schema)

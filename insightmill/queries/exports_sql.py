@@ -42,7 +42,8 @@ FROM lines WHERE item_key IS NULL"""
 WELL_FORMED_LINES = f"""
 SELECT input_file, line_no, line_text FROM export_lines WHERE length(line_text) >= 5 AND {strict_json("line_text")}"""
 
-LOADABLE_KEYS = f"WITH {LINES} SELECT input_file, line_no, insight_name, item_key FROM delivered WHERE item_key IS NOT NULL"
+LOADABLE_KEYS = f"""WITH {LINES}
+SELECT input_file, line_no, insight_name, item_key FROM delivered WHERE item_key IS NOT NULL"""
 
 FINGERPRINT_EXPORT_FILES = """
 SELECT input_file, count(*) AS line_count, CAST(sum(strlen(line_text)) AS bigint) AS byte_count,

@@ -12,12 +12,15 @@ def _insights(prefix: str, condition: str) -> str:
     FROM {prefix}clean GROUP BY ALL
 ), {prefix}sites AS (SELECT site_code, sum(amount) AS revenue FROM {prefix}clean GROUP BY ALL),
 {prefix}ranked AS (
-    SELECT site_code, product, sum(amount) AS revenue, rank() OVER (PARTITION BY site_code ORDER BY sum(amount) DESC) AS place
+    SELECT site_code, product, sum(amount) AS revenue,
+        rank() OVER (PARTITION BY site_code ORDER BY sum(amount) DESC) AS place
     FROM {prefix}clean WHERE amount IS NOT NULL GROUP BY site_code, product
 ), {prefix}gaps AS (
     SELECT site_code, product, CAST(s.revenue - r.revenue AS decimal(30,2)) AS other_revenue
     FROM {prefix}sites s JOIN {prefix}ranked r USING (site_code) WHERE place = 1 AND site_code <> chr(9)
-), {prefix}channels AS (SELECT channel, site_code FROM {prefix}source GROUP BY ROLLUP (channel, site_code) HAVING count(*) > 0),
+), {prefix}channels AS (
+    SELECT channel, site_code FROM {prefix}source GROUP BY ROLLUP (channel, site_code) HAVING count(*) > 0
+),
 {prefix}refunds AS (SELECT DISTINCT visit_day FROM {prefix}clean WHERE amount < 0),
 {prefix}margins AS (SELECT product, sum(amount - 1.25) AS margin FROM {prefix}clean GROUP BY ALL)"""
 
@@ -44,7 +47,8 @@ UNION ALL SELECT 'best_seller_gap', 'built', count(*), 3 FROM gaps
 UNION ALL SELECT 'channel_rollup', 'failed', count(*), 3 FROM channels
 UNION ALL SELECT 'clean_visits', 'unchanged', count(*), 7 FROM clean
 UNION ALL SELECT 'loyal_accounts', 'built', count(*), 2 FROM accounts WHERE active_days >= 7
-UNION ALL SELECT 'margin_alerts', 'built', count(*), 2 FROM margins WHERE margin * 20 < (SELECT max(margin) FROM margins)
+UNION ALL SELECT 'margin_alerts', 'built', count(*), 2 FROM margins
+    WHERE margin * 20 < (SELECT max(margin) FROM margins)
 UNION ALL SELECT 'mobile_mix', 'built', count(*), 3 FROM (SELECT DISTINCT site_code, is_mobile FROM source)
 UNION ALL SELECT 'product_margin', 'built', count(*), 2 FROM margins
 UNION ALL SELECT 'refund_days', 'removed', count(*), 2 FROM refunds

@@ -6,7 +6,8 @@ STREAM_KEYED_LOAD = f"WITH {LINES} SELECT insight_name, item_key, exported_at, i
 
 STREAM_DEFINITION_CHANGES = f"""WITH {DEFINITIONS}, {CURRENT_FILES}, {folders("latest", "current_files")}
 SELECT insight_name, latest.insight_version, latest.csum,
-    CASE WHEN active.csum IS NULL THEN 'new' WHEN active.csum = latest.csum THEN 'same' ELSE 'changed' END AS change_kind
+    CASE WHEN active.csum IS NULL THEN 'new'
+         WHEN active.csum = latest.csum THEN 'same' ELSE 'changed' END AS change_kind
 FROM latest LEFT JOIN active USING (insight_name) WHERE latest.verdict = 'active'"""
 
 STREAM_STATUS_TABLE = """WITH RECURSIVE writes AS (

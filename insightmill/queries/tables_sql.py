@@ -22,7 +22,8 @@ SELECT o_custkey AS customer_key, count(*) AS order_count, max(o_orderkey) AS la
 FROM orders GROUP BY o_custkey"""
 
 REFRESH_CHANGED_DAYS = f"""WITH {VISITS}
-SELECT CAST(visited_at AS date) AS visit_day, site_code, count(*) AS visits, CAST(sum(amount) AS decimal(28,2)) AS revenue,
+SELECT CAST(visited_at AS date) AS visit_day, site_code, count(*) AS visits,
+    CAST(sum(amount) AS decimal(28,2)) AS revenue,
     max(max(received_at)) OVER (PARTITION BY visit_day) >= TIMESTAMP '2025-03-24' AS rebuilt
 FROM visits WHERE visited_at IS NOT NULL GROUP BY visit_day, site_code"""
 

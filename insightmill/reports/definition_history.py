@@ -30,7 +30,8 @@ def hourly_detections(listing: DataFrame, uploads: DataFrame) -> DataFrame:
     )
     return (
         definitions.judge(states)
-        .select("insight_name", "pass_at", "insight_version", "csum", F.lag("csum").over(history).alias("previous_csum"))
+        .select("insight_name", "pass_at", "insight_version", "csum")
+        .withColumn("previous_csum", F.lag("csum").over(history))
         .where("pass_at IS NOT NULL AND csum IS NOT NULL AND NOT csum <=> previous_csum")
     )
 

@@ -115,8 +115,13 @@ def member_profile(lines: DataFrame) -> DataFrame:
     )
     totals = sized(counts.groupBy("insight_name").agg(F.expr("sum(objects) AS total")))
     return join_many_to_one(counts.where("member_name IS NOT NULL"), totals, ["insight_name"]).selectExpr(
-        *("insight_name", "member_name", "json_type", "line_count"),
-        *("line_count / total AS share", "first_exported_at", "last_exported_at"),
+        "insight_name",
+        "member_name",
+        "json_type",
+        "line_count",
+        "line_count / total AS share",
+        "first_exported_at",
+        "last_exported_at",
     )
 
 
@@ -129,7 +134,9 @@ def schema_drift(lines: DataFrame, listing: DataFrame) -> DataFrame:
     newest = newest_exports(lines)
     exported = listing.join(newest, folder_name() == newest["insight_name"], "left_semi")
     audited = sized(newest.join(definitions.declared_columns(exported), "insight_name"))
-    declared = audited.rows.selectExpr("insight_name", "explode(entries.column_name) AS column_name", "true AS declared")
+    declared = audited.rows.selectExpr(
+        "insight_name", "explode(entries.column_name) AS column_name", "true AS declared"
+    )
     held = _objects(lines_of(lines, audited)).selectExpr(
         "insight_name", "explode(array_distinct(transform(map_keys(members), name -> lower(name))))", "false"
     )
@@ -138,7 +145,8 @@ def schema_drift(lines: DataFrame, listing: DataFrame) -> DataFrame:
         .groupBy("insight_name", "column_name")
         .agg(F.expr("bool_or(declared) AS declared"), F.expr("count_if(NOT declared) AS record_count"))
         .where("NOT declared OR record_count = 0")
-        .selectExpr("insight_name", "column_name", "IF(declared, 'never_exported', 'undeclared') AS finding", "record_count")
+        .withColumn("finding", F.expr("IF(declared, 'never_exported', 'undeclared')"))
+        .select("insight_name", "column_name", "finding", "record_count")
     )
 
 

@@ -1,16 +1,19 @@
 """A forecast of daily lookups per method.
 
 Most methods have too little traffic to show a weekly rhythm of their own, so demand is modelled as
-the method's level times the rhythm of all traffic together. A method may depart from that on a
-weekday, or in the latest week. How far such departures are believed is learned from how much they
-exceed Poisson noise across all methods (gamma-Poisson empirical Bayes).
+the method's share of the traffic times the rhythm of all traffic together. A method may depart from
+that on a weekday, or in the latest week. How far such departures are believed is learned from how
+much they exceed Poisson noise across all methods (gamma-Poisson empirical Bayes).
+
+Days are counted backwards: the day before the forecast has age 1.
 """
 
-from datetime import date, timedelta
+from collections.abc import Mapping, Sequence
+from datetime import date
 from itertools import accumulate
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.operators.execution import checkpointed, sized
@@ -24,50 +27,51 @@ def forecast_demand(requests: DataFrame, first_day: date, days: int = 7, history
 
     Nothing from `first_day` on is used. A method that was silent for `history_days` is forecast at 0.
     """
-    before = requests.where(f"method_name IS NOT NULL AND requested_at < TIMESTAMP_NTZ '{first_day}'")
-    age = f"datediff(DATE '{first_day}', CAST(requested_at AS date)) AS age"
     daily = checkpointed(
-        before.selectExpr("request_id", "method_name", age)
-        .groupBy("method_name", "age")
+        requests.where(f"method_name IS NOT NULL AND requested_at < TIMESTAMP_NTZ '{first_day}'")
+        .groupBy("method_name", F.datediff(F.lit(first_day), F.col("requested_at").cast("date")).alias("age"))
         .agg(F.count_distinct("request_id").alias("demand"))
     )
-    totals = dict(daily.where(f"age <= {history_days:d}").groupBy("age").agg(F.sum("demand")).collect())
+    totals = dict(daily.where(F.col("age") <= history_days).groupBy("age").agg(F.sum("demand")).collect())
     ages = _observed_ages(totals)
-    rhythm = _weekly_rhythm(totals, ages)
-
-    def window(chosen: list[int]) -> str:
-        """A method's demand on some days, and what its level and the common rhythm predict for them."""
-        portion = sum(rhythm[-age % 7] for age in chosen) / (sum(rhythm[-age % 7] for age in ages) or 1)
-        return f"struct({demand_on(chosen)} AS seen, {demand_on(ages)} * {portion!r}D AS expected)"
-
-    def demand_on(chosen: list[int]) -> str:
-        return f"sum(IF(age IN ({', '.join(map(str, chosen or [0]))}), demand, 0))"
-
-    weekdays = ", ".join(window([age for age in ages if -age % 7 == slot]) for slot in range(7))
-    fitted = sized(
-        daily.groupBy("method_name").agg(
-            F.expr(f"array({weekdays}) AS weekdays"),
-            F.expr(f"array({window(ages[:7])}) AS last_week"),
-            F.expr(f"{demand_on(ages)} / {sum(rhythm[-age % 7] for age in ages) or 1.0!r}D AS level"),
-        ),
-        F.expr(f"{_excess_variance('weekdays')} AS weekdays"),
-        F.expr(f"{_excess_variance('last_week')} AS last_week"),
+    ages_by_weekday = [[age for age in ages if _weekday(age) == weekday] for weekday in range(7)]
+    rhythm = [fmean(totals.get(age, 0) for age in alike or ages) for alike in ages_by_weekday]
+
+    share = _demand_on(ages) / (sum(rhythm[_weekday(age)] for age in ages) or 1.0)
+
+    def period(chosen: Sequence[int]) -> Column:
+        expected = share * float(sum(rhythm[_weekday(age)] for age in chosen))
+        return F.struct(_demand_on(chosen).alias("seen"), expected.alias("expected"))
+
+    methods = daily.groupBy("method_name").agg(
+        share.alias("share"),
+        F.array(*map(period, ages_by_weekday)).alias("weekdays"),
+        F.array(period(ages[:7])).alias("last_week"),
     )
+    fitted = sized(methods, _excess_variance("weekdays"), _excess_variance("last_week"))
 
-    def departure(windows: str, place: str) -> str:
-        variance, own = f"{fitted.metrics[windows]!r}D", f"{windows}[{place}]"
-        return f"(1 + {variance} * {own}.seen) / (1 + {variance} * {own}.expected)"
+    def departure(periods: str, which: Column | int) -> Column:
+        variance, own = fitted.metrics[periods], F.col(periods)[which]
+        return (1 + variance * own["seen"]) / (1 + variance * own["expected"])
 
-    common = f"array({', '.join(f'{mean!r}D' for mean in rhythm)})[ahead % 7]"
-    return fitted.rows.selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS ahead").selectExpr(
-        "method_name",
-        f"date_add(DATE '{first_day}', ahead) AS forecast_day",
-        f"level * {common} * {departure('weekdays', 'ahead % 7')} * {departure('last_week', '0')} AS expected_requests",
+    weekday = F.col("ahead") % 7
+    expected = F.col("share") * F.lit(rhythm)[weekday] * departure("weekdays", weekday) * departure("last_week", 0)
+    return fitted.rows.withColumn("ahead", F.explode(F.lit(list(range(days))))).select(
+        "method_name", F.date_add(F.lit(first_day), "ahead").alias("forecast_day"), expected.alias("expected_requests")
     )
 
 
-def _observed_ages(totals: dict[int, int]) -> list[int]:
-    """The days since traffic began, as days before the forecast, latest first."""
+def _weekday(age: int) -> int:
+    """The day of the week, with 0 for that of the first forecast day."""
+    return -age % 7
+
+
+def _demand_on(ages: Sequence[int]) -> Column:
+    return F.sum(F.when(F.col("age").isin(*ages), F.col("demand")).otherwise(0))
+
+
+def _observed_ages(totals: Mapping[int, int]) -> list[int]:
+    """The days since traffic began, latest first."""
     oldest_first = sorted(totals, reverse=True)
     passed = accumulate(totals[age] for age in oldest_first)
     threshold = _LEAD_IN_SHARE * sum(totals.values())
@@ -75,17 +79,11 @@ def _observed_ages(totals: dict[int, int]) -> list[int]:
     return list(range(1, start + 1))
 
 
-def _weekly_rhythm(totals: dict[int, int], ages: list[int]) -> list[float]:
-    """Mean total demand on each weekday, starting with that of the first forecast day."""
-    same_weekday = ([age for age in ages if -age % 7 == slot] or ages for slot in range(7))
-    return [fmean(totals.get(age, 0) for age in chosen) for chosen in same_weekday]
-
-
-def _excess_variance(windows: str) -> str:
+def _excess_variance(periods: str) -> Column:
     """The relative variance that Poisson noise cannot explain, less two of its standard errors."""
 
-    def total(term: str) -> str:
-        return f"sum(aggregate({windows}, 0D, (so_far, w) -> so_far + {term}))"
+    def total(term: str) -> Column:
+        return F.expr(f"sum(aggregate({periods}, 0D, (so_far, p) -> so_far + {term}))")
 
-    excess, scale = total("pow(w.seen - w.expected, 2) - w.expected"), total("pow(w.expected, 2)")
-    return f"greatest(0D, try_divide({excess} - 2 * sqrt(2 * {scale}), {scale}))"
+    excess, scale = total("pow(p.seen - p.expected, 2) - p.expected"), total("pow(p.expected, 2)")
+    return F.greatest(F.lit(0.0), F.try_divide(excess - 2 * F.sqrt(2 * scale), scale)).alias(periods)

@@ -49,8 +49,10 @@ def trace_columns(workspace: Workspace, listing: DataFrame) -> DataFrame:
         .selectExpr("split(node, '[.]', 2) AS target", "explode_outer(value) AS source")
         .selectExpr("target", "split(source, '[.]', 2) AS source")
         .selectExpr(
-            *("target[0] AS insight_name", "target[1] AS column_name"),
-            *("source[0] AS source_table", "source[1] AS source_column"),
+            "target[0] AS insight_name",
+            "target[1] AS column_name",
+            "source[0] AS source_table",
+            "source[1] AS source_column",
         )
     )
 

@@ -62,7 +62,9 @@ def freshness(listing: DataFrame, notices: DataFrame) -> DataFrame:
         scheduled.join(successes.rows, "insight_name", "left")
         .join(failures, "insight_name", "left")
         .select(
-            *("insight_name", "frequency", "last_success"),
+            "insight_name",
+            "frequency",
+            "last_success",
             F.expr("coalesce(failures, 0) AS failures_since"),
             state.alias("freshness"),
         )
@@ -92,7 +94,9 @@ def failure_risks(notices: DataFrame, train_before: datetime) -> DataFrame:
     measures = {"previous": F.max, "failures": F.sum}
     situations = checkpointed(
         aggregate_as_of(known, history, ["insight_name"], "published_at", measures, strict=True).selectExpr(
-            *("notice_id", "insight_name", "failed"),
+            "notice_id",
+            "insight_name",
+            "failed",
             f"published_at < TIMESTAMP_NTZ '{train_before}' AS training",
             "CASE previous.failed WHEN true THEN 'failed' WHEN false THEN 'succeeded' ELSE 'first' END AS previous",
             "CASE WHEN failures > 2 THEN 'often' WHEN failures > 0 THEN 'seldom' ELSE 'never' END AS record",

@@ -57,8 +57,12 @@ def store_usage(requests: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS served"), F.expr("max(requested_at) AS last_requested_at"))
     )
     return cost.join(use, F.expr(f"method_name = '{METHOD_PREFIX}' || insight_name"), "left").selectExpr(
-        *("insight_name", "exports", "lines_exported", "coalesce(served, 0) AS requests"),
-        *("last_requested_at", "lines_exported / served AS lines_per_request"),
+        "insight_name",
+        "exports",
+        "lines_exported",
+        "coalesce(served, 0) AS requests",
+        "last_requested_at",
+        "lines_exported / served AS lines_per_request",
     )
 
 

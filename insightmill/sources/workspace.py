@@ -150,7 +150,8 @@ class Workspace:
         declared = f"({parse_columns(columns).toDDL()})" if columns else ""
         location = sql_string(files.qualified(self.spark, path))
         self.spark.sql(
-            f"CREATE TABLE {table} {declared} USING {checked_name(format)} COMMENT '{_SOURCE_COMMENT}' LOCATION {location}"
+            f"CREATE TABLE {table} {declared} USING {checked_name(format)} "
+            f"COMMENT '{_SOURCE_COMMENT}' LOCATION {location}"
         )
 
     def create_table(self, name: str, ddl: str, layout: Layout = PLAIN_ORC) -> bool:

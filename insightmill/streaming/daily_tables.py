@@ -61,7 +61,8 @@ def add_to_totals(
             before, more = old[column.name], new[column.name]
             return F.when(repeated, before).otherwise(F.coalesce(before + more, before, more)).cast(column.dataType)
 
-        return {column.name: total(column) for column in schema if column.name not in key} | {"batch_id": new["batch_id"]}
+        totals = {column.name: total(column) for column in schema if column.name not in key}
+        return totals | {"batch_id": new["batch_id"]}
 
     def add(totals: DataFrame, batch_id: int) -> None:
         stamped = totals.selectExpr("*", f"{batch_id:d}L AS batch_id")

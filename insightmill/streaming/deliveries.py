@@ -19,7 +19,8 @@ def first_deliveries(stream: DataFrame, arrival: str, max_disorder: str | None =
     This is an aggregate because `dropDuplicates` would send all copies of a row to one task.
     """
     # The watermark starts at 1970, and would take any earlier time for a late one.
-    stamped = stream.withColumn("_arrival", F.expr(f"greatest(CAST({quoted(arrival)} AS timestamp), timestamp_seconds(1))"))
+    arrived_at = F.greatest(F.col(quoted(arrival)).cast("timestamp"), F.timestamp_seconds(F.lit(1)))
+    stamped = stream.withColumn("_arrival", arrived_at)
     if max_disorder:
         stamped = stamped.withWatermark("_arrival", max_disorder)
     # In a stream, the current time is that of the batch, also when the batch is repeated.

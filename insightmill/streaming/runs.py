@@ -29,11 +29,14 @@ def run_states(writes: DataFrame, now: Column) -> DataFrame:
     """
     triggers = writes.where("write_kind = 'triggered'").drop("write_kind")
     completions = writes.where("write_kind = 'processed'").withColumn("next_completion", F.col("written_at"))
-    matched = aggregate_as_of(triggers, completions, ["insight"], "written_at", {"next_completion": F.min}, forward=True)
+    earliest = {"next_completion": F.min}
+    matched = aggregate_as_of(triggers, completions, ["insight"], "written_at", earliest, forward=True)
     deadline = F.col("written_at") + hours(PATIENCE_HOURS)
     done = F.col("next_completion") <= deadline
     return matched.select(
-        *("write_id", "insight", "workflow_id"),
+        "write_id",
+        "insight",
+        "workflow_id",
         F.col("written_at").alias("triggered_at"),
         F.when(done, F.col("next_completion")).alias("processed_at"),
         F.when(done, "done").when(now > deadline, "stuck").otherwise("open").alias("run_state"),

@@ -25,13 +25,22 @@ TABLES = {name: ddl for name, ddl in COLUMNS.items() if name != "release_files"}
 }
 
 NAMES = [f"n{number}" for number in range(34)] + ["Upper", "upper", "PENDING_x", "é b", "config", "😀", "￮", ""]
-KEYS = ["a", "A", " a", "a ", "", " \t", " ", "\x1f", "o'x", 'q"\\', "é", "😀", "￮", "7", "null", "guest"]
+KEYS = ["a", "A", " a", "a ", "", " \t", "\u00a0", "\x1f", "o'x", 'q"\\', "é", "😀", "￮", "7", "null", "guest"]
 KEY_NAMES = ["k", "k", "k", "K", "a.b", "it's \"x\"", "a/b~", "0", ""]
-TEXTS = [None, "", " ", "\\N", '""', "a,b", 'say "hi"', "back\\", "two\nlines", "cr\r\nlf\r", "﻿bom", "é😀", "#x"]
-STATUSES = [None, "", " ", "PENDING", "PENDING,", "PENDING, ", "PENPENDING,DING,x", "pending,ab", "PROCESSING,a_Wxyz",
-            "PENDING,PROCESSING,,😀,ab,ab", "x,PENDING_x_abcd", "PROPROCESSING,CESSING,"]
-COLUMN_LISTS = ["", " , ,", "k string", "K STRING,\r\n\tv decimal(18, 4),", "v array< int >,k  bigint, k string", "k",
-                "s struct<a:int, b:array<map<string,int>>>, k string", "t array<decimal(12,2)>,u array<decimal>, w date"]
+TEXTS = [None, "", " ", "\\N", '""', "a,b", 'say "hi"', "back\\", "two\nlines", "cr\r\nlf\r", "\ufeffbom", "é😀", "#x"]
+STATUSES = [None, "", " ", "PENDING", "PENDING,", "PENDING, ", "pending,ab", "PROCESSING,a_Wxyz", "x,PENDING_x_abcd"]
+STATUSES += ["PENPENDING,DING,x", "PROPROCESSING,CESSING,", "PENDING,PROCESSING,,😀,ab,ab"]
+COLUMN_LISTS = [
+    "",
+    " , ,",
+    "k",
+    "k string",
+    "K STRING,\r\n\tv decimal(18, 4),",
+    "v array< int >,k  bigint, k string",
+    "s struct<a:int, b:array<map<string,int>>>, k string",
+    "t array<decimal(12,2)>,u array<decimal>, w date",
+]
+ORDER_DATES = [None, datetime(1996, 1, 1), datetime(1999, 12, 31, 23, 59, 59, 999999), datetime(2000, 1, 1)]
 
 
 class _Maker(random.Random):
@@ -56,7 +65,7 @@ class _Maker(random.Random):
         return self.sample(rows, len(rows))
 
     def damaged(self, text: str) -> str:
-        faults = [text[:-1], text[:-1] + ",}", text.replace('"', "'"), "﻿" + text, f"[{text}]", "", "null", "{}"]
+        faults = [text[:-1], text[:-1] + ",}", text.replace('"', "'"), "\ufeff" + text, f"[{text}]", "", "null", "{}"]
         return self.choice(faults) if self.random() < 0.12 else self.choice([text, text, f" {text}\r"])
 
     def document(self, members: dict) -> str:
@@ -155,7 +164,7 @@ class _Maker(random.Random):
                     self.hot([1, -2, 3, 2**62, 99, None]),
                     self.choice(TEXTS),
                     self.choice([None, 1.005, -2.675, 10.0, 1e30, float("nan"), float("inf")]),
-                    self.choice([None, datetime(1996, 1, 1), datetime(1999, 12, 31, 23, 59, 59, 999999), datetime(2000, 1, 1)]),
+                    self.choice(ORDER_DATES),
                     self.choice(["1-URGENT", None]),
                 )
                 for number in range(120)
@@ -163,7 +172,7 @@ class _Maker(random.Random):
             "customer": [(1, 0, "BUILDING"), (-2, 1, "building"), (3, None, "BUILDING"), (2**62, 0, None)],
             "nation": [(0, "NATION_0"), (1, "NATION_1"), (2, "NATION_2")],
             "lineitem": self.with_copies(
-                [(1, n % 3 or None, n % 4 or None, self.choice(TEXTS), self.choice([None, self.moment()])) for n in range(40)]
+                [(1, n % 3 or None, n % 4 or None, self.choice(TEXTS), self.choice(ORDER_DATES)) for n in range(40)]
             ),
         }
 

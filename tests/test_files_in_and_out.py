@@ -20,7 +20,7 @@ from tests.support import assert_rows, data_files, frame, plan_of, settings
 
 ROW_DDL = """text string, money decimal(38,20), ratio double, at timestamp_ntz, raw binary, tags array<string>,
     device struct<os: string, seen: timestamp_ntz>"""
-TEXTS = st.none() | st.text(st.sampled_from(list("a \t\r\n\"',\\N#\x00﻿ é😀")), max_size=5)
+TEXTS = st.none() | st.text(st.sampled_from(list("a \t\r\n\"',\\N#\x00\ufeff\u2028é😀")), max_size=5)
 TIMES = st.none() | st.datetimes(datetime(1600, 1, 1))
 ROWS = st.lists(
     st.tuples(
@@ -30,13 +30,18 @@ ROWS = st.lists(
         TIMES,
         st.none() | st.binary(max_size=3),
         st.none() | st.lists(TEXTS, max_size=3),
-        st.none() | st.fixed_dictionaries({"os": TEXTS, "seen": TIMES}).map(lambda d: {"os": d["os"], "seen": d["seen"]}),
+        st.none() | st.tuples(TEXTS, TIMES),
     ),
     min_size=40,
     max_size=60,
 )
 few_examples = hypothesis_settings(
-    max_examples=5, deadline=None, derandomize=True, database=None, phases=["generate"], suppress_health_check=HealthCheck
+    max_examples=5,
+    deadline=None,
+    derandomize=True,
+    database=None,
+    phases=["generate"],
+    suppress_health_check=HealthCheck,
 )
 
 
@@ -103,7 +108,8 @@ def test_load_keeps_one_record_per_key_and_every_reject(spark, workspace, tmp_pa
     assert load(numeric_keys=True) == (3, 2)
     assert load() == (2, 3)
     assert_rows(workspace.scan_table("t__keyed"), [("ca", Decimal("0.2"), None), (" ca ", 1, None)])
-    assert_rows(workspace.scan_table("t__rejects").select("reason"), [("non_string_key",), ("bad_json",), ("short_line",)])
+    reasons = [row.reason for row in workspace.scan_table("t__rejects").collect()]
+    assert sorted(reasons) == ["bad_json", "non_string_key", "short_line"]
     plan = plan_of(filter_by_key(workspace.scan_table("t__keyed"), "k", "ca"), "formatted")
     assert "EqualTo(k,ca)" in plan and "SelectedBucketsCount: 1 out of 4" in plan
 
@@ -112,7 +118,8 @@ def test_lines_end_only_at_line_feeds_and_are_numbered_per_file(spark, tmp_path,
     (tmp_path / "deep").mkdir()
     for name, text in {"a.gz": "one\r\n\nt\rwo\n", "deep/b.gz": "é"}.items():
         (tmp_path / name).write_bytes(gzip.compress(text.encode()))
-    lines = number_lines(scan_json_lines(spark, str(tmp_path))).selectExpr("right(input_file, 4)", "line_no", "line_text")
+    numbered = number_lines(scan_json_lines(spark, str(tmp_path)))
+    lines = numbered.selectExpr("right(input_file, 4)", "line_no", "line_text")
     assert_rows(lines, [("a.gz", 1, "one\r"), ("a.gz", 2, ""), ("a.gz", 3, "t\rwo"), ("b.gz", 1, "é")])
 
 
@@ -129,4 +136,5 @@ def test_bundles_keep_empty_files_and_ignore_other_ones(spark, tmp_path):
     for path, content in contents.items():
         (root / path).parent.mkdir(parents=True, exist_ok=True)
         (root / path).write_bytes(content)
-    assert_rows(scan_bundles(spark, str(root), {"config": "config.json", "query": "{name}.hql"}), [("x y", b"\xff", b"")])
+    found = scan_bundles(spark, str(root), {"config": "config.json", "query": "{name}.hql"})
+    assert_rows(found, [("x y", b"\xff", b"")])

@@ -14,7 +14,8 @@ def _edges() -> list[tuple[str, str]]:
     chance = random.Random(3)
     chain = [(f"c{n:02}", f"c{n - 1:02}") for n in range(1, 30)]
     hub = [(f"h{n}", "c00") for n in range(40)]
-    rings = [(f"r{ring}_{n}", f"r{ring}_{(n + 1) % size}") for ring, size in enumerate((1, 2, 3, 9)) for n in range(size)]
+    sizes = enumerate((1, 2, 3, 9))
+    rings = [(f"r{ring}_{n}", f"r{ring}_{(n + 1) % size}") for ring, size in sizes for n in range(size)]
     bridges = [("r0_0", "r1_0"), ("r1_1", "between"), ("between", "r2_0"), ("r3_4", "r2_1"), ("into", "r3_0")]
     tangle = [(f"t{chance.randrange(25)}", f"t{chance.randrange(25)}") for _ in range(30)]
     return [*chain, *hub, *rings, *bridges, *tangle, ("c20", "c03"), ("c20", "c03")]
@@ -57,14 +58,17 @@ def test_evaluate_in_order(spark):
         return None if None in inputs else f"{node}({','.join(inputs)})"
 
     nodes = frame(spark, "node string, own string, needs array<string>", [(n, n, names) for n, names in needs.items()])
-    found = graph.evaluate_in_order(nodes, lambda own, inputs: F.format_string("%s(%s)", own, F.array_join(inputs, ",")))
+    found = graph.evaluate_in_order(
+        nodes, lambda own, inputs: F.format_string("%s(%s)", own, F.array_join(inputs, ","))
+    )
     assert_rows(found, [(node, node, len(set(names)), value(node)) for node, names in needs.items()])
 
 
 def test_cycles(edges):
     reach = {node: distances(node, EDGES) for node in NODES}
     groups = {node: {other for other in reach[node] if node in reach[other]} for node in NODES}
-    expected = [(node, min(group), len(group)) for node, group in groups.items() if len(group) > 1 or (node, node) in EDGES]
+    on_cycle = [node for node, group in groups.items() if len(group) > 1 or (node, node) in EDGES]
+    expected = [(node, min(groups[node]), len(groups[node])) for node in on_cycle]
     assert_rows(graph.cycles(edges), expected)
 
 

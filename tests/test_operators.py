@@ -23,7 +23,14 @@ def countries(spark):
 
 @pytest.mark.parametrize(
     ("value", "expected"),
-    [("ca", [("ca", "1")]), ("us", [("us", None)]), ("o'x", [("o'x", "3")]), ("CA", []), ("x' OR '1'='1", []), (None, [])],
+    [
+        ("ca", [("ca", "1")]),
+        ("us", [("us", None)]),
+        ("o'x", [("o'x", "3")]),
+        ("CA", []),
+        ("x' OR '1'='1", []),
+        (None, []),
+    ],
 )
 def test_first_match(countries, value, expected):
     assert_rows(first_match(countries, "the.key", value), expected)
@@ -68,7 +75,8 @@ def test_snapshot_comparison(spark):
 def test_expansion_goes_one_hop_and_the_union_lists_each_key_once(spark, either_join):
     rows = [("a", ["b", "c"], True), ("b", ["c"], True), ("c", ["d"], True), ("e", ["f"], False), ("g", None, True)]
     seed = frame(spark, "name string", "abeg")
-    found = expand_references(seed, frame(spark, "name string, needs array<string>, go boolean", rows), "name", "needs", F.col("go"))
+    table = frame(spark, "name string, needs array<string>, go boolean", rows)
+    found = expand_references(seed, table, "name", "needs", F.col("go"))
     assert_rows(found, [("a", "c"), ("b", "c")])
     assert_rows(union_keys(seed, found.selectExpr("dependency AS name")), map(tuple, "abceg"))
 
@@ -89,14 +97,16 @@ def test_status_rules(spark, status, changed, processed, triggered):
 
 
 def test_token_lists(spark):
-    rows = frame(spark, "k int, status string", [(1, "PENDING,PROCESSING, ,,a_Wxyz,😀,xPENDING"), (2, "pending"), (3, None)])
+    lists = [(1, "PENDING,PROCESSING, ,,a_Wxyz,😀,xPENDING"), (2, "pending"), (3, None)]
+    rows = frame(spark, "k int, status string", lists)
     assert_rows(filter_by_status(rows, "status", "PENDING").select("k"), [(1,)])
     assert_rows(extract_tokens(rows, "status", S.STATE_WORDS), [(1, 5, "a_Wxyz"), (2, 1, "pending")])
 
 
 def test_fingerprint_joins_parts_in_order_across_blocks_and_batches(spark):
     long_parts = [(3, position, f"{position}é") for position in range(-700, 1500, 3)]
-    parts = [(1, 2, "é"), (1, 1, "a"), (1, 1, "a"), (1, 3, "c"), (2, 5, "aé"), (2, 900, "c"), (None, 1, None), *long_parts]
+    parts = [(1, 2, "é"), (1, 1, "a"), (1, 1, "a"), (1, 3, "c"), (2, 5, "aé"), (2, 900, "c"), (None, 1, None)]
+    parts += long_parts
     whole = "".join(text for _, _, text in long_parts).encode()
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
         assert_rows(
@@ -114,7 +124,8 @@ def test_set_fingerprint_ignores_repeats_but_not_the_place_of_a_null(spark):
     def csum(rows) -> str:
         return set_fingerprint(frame(spark, "k int, a int, b int", rows), "k").first().csum
 
-    assert csum([(0, 1, None), (0, 2, 2)]) == csum([(0, 2, 2), (0, 1, None), (0, 2, 2)]) != csum([(0, None, 1), (0, 2, 2)])
+    assert csum([(0, 1, None), (0, 2, 2)]) == csum([(0, 2, 2), (0, 1, None), (0, 2, 2)])
+    assert csum([(0, 1, None), (0, 2, 2)]) != csum([(0, None, 1), (0, 2, 2)])
 
 
 @pytest.mark.parametrize(("rows", "buckets"), [(0, 1), (49_999, 1), (50_000, 2), (600_000, 13)])
@@ -147,5 +158,5 @@ def test_presence_filter_meets_its_error_rate_when_full(spark, no_broadcasts):
     words = presence.words_for(50_000)
     summary = presence.build_filter(spark.range(50_000), ["id"], words)
     probed = presence.probe_filter(spark.range(100_000), summary, ["id"], words)
-    stored, absent = probed.selectExpr("count_if(maybe_present AND id < 50000)", "count_if(maybe_present AND id >= 50000)").first()
+    stored, absent = probed.where("maybe_present").selectExpr("count_if(id < 50000)", "count_if(id >= 50000)").first()
     assert stored == 50_000 and absent < 500

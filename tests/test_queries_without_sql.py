@@ -176,6 +176,8 @@ def test_risk_ignores_its_own_and_simultaneous_outcomes(spark, odd_dir):
     opposite = "CASE subject WHEN 'FAILURE' THEN 'SUCCEEDED' WHEN 'SUCCEEDED' THEN 'FAILURE' END"
     flipped = notices.selectExpr("* EXCEPT (subject)", f"IF(published_at < {moment}, subject, {opposite}) AS subject")
     until_then = notices.where(f"published_at <= {moment}")
-    before, after = (failure_risks(log, TRAINING_END).join(until_then, "notice_id", "left_semi") for log in (notices, flipped))
+    before, after = (
+        failure_risks(log, TRAINING_END).join(until_then, "notice_id", "left_semi") for log in (notices, flipped)
+    )
     assert not notices.where(f"published_at = {moment}").isEmpty()
     assert_rows(after, before)

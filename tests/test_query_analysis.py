@@ -40,14 +40,16 @@ CASES = [
 
 
 def test_a_dry_run_foresees_what_a_real_run_does(spark, data_dir):
-    base = definition("base", "SELECT 'x', named_struct('a', 1), DATE '2025-03-09'", "k string, s struct<a: int>, d date")
+    base_query = "SELECT 'x', named_struct('a', 1), DATE '2025-03-09'"
+    base = definition("base", base_query, "k string, s struct<a: int>, d date")
     cases = [definition(f"case{n}", query, ddl, depends_on=["base"]) for n, (query, ddl, _) in enumerate(CASES)]
     others = definition("keyless", storage="dynamo", insight_key="absent"), definition("idle", run_code="PARK")
     folder, workspace = listing(spark, base, *cases, *others), workspace_over(spark, data_dir, "nation")
 
     foreseen = dry_run(workspace, folder, ["nation"]).collect()
     expected = {f"case{n}": problem for n, (_, _, problem) in enumerate(CASES)}
-    assert {row.insight_name: row.problem for row in foreseen} == expected | {"base": None, "keyless": "missing_key", "idle": "parked"}
+    expected |= {"base": None, "keyless": "missing_key", "idle": "parked"}
+    assert {row.insight_name: row.problem for row in foreseen} == expected
     assert not data_files(workspace.root)
 
     real = {"ok": "built", "would_fail": "failed", "skipped": "skipped"}

@@ -14,14 +14,14 @@ KEYS_OR_REASONS = {
     '{"k":"ca"}': ("ca", None),
     ' {"k":" ca "}\r': (" ca ", None),
     '{"\\u006b":"\\u00e9\\n"}': ("é\n", None),
-    '{"k":"\\u200b"}': ("​", None),
+    '{"k":"\\u200b"}': ("\u200b", None),
     "": (None, "short_line"),
     "😀😀😀😀": (None, "short_line"),
     '{"k":': (None, "bad_json"),
     "{'k':'a'}": (None, "bad_json"),
     '{"k":"a",}': (None, "bad_json"),
     '{"k":"a","n":01}': (None, "bad_json"),
-    '﻿{"k":"a"}': (None, "bad_json"),
+    '\ufeff{"k":"a"}': (None, "bad_json"),
     "      ": (None, "bad_json"),
     '{"K":"a"}': (None, "missing_key"),
     '{"k":null}': (None, "missing_key"),
@@ -88,7 +88,7 @@ def test_a_mistyped_part_leaves_its_neighbours_intact(spark):
     assert_rows(
         parse_json_decimal(lines_of(spark, [text, '{"n":-3,"list":{},"o":[]}', "[1]", "{"]), "line_text", schema),
         [
-            (None, [Decimal("0.1"), None, None, None, None], ({"a": Decimal("2.5"), "b": None}, True, date(2025, 3, 9), None)),
+            (None, [Decimal("0.1"), *[None] * 4], ({"a": Decimal("2.5"), "b": None}, True, date(2025, 3, 9), None)),
             (-3, None, None),
         ],
     )

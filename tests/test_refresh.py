@@ -39,7 +39,8 @@ def test_a_bad_definition_holds_up_only_what_depends_on_it(spark, workspace):
         definition("orphan", depends_on=["no/where"]),
     ]
     sound = [definition("base", "SELECT 20"), definition("top", "SELECT n + 1 FROM base", depends_on=["base", "base"])]
-    report = Refresh(workspace, listing(spark, *failing, *blocked, *sound, definition("idle", run_code="PARK"))).changed()
+    folder = listing(spark, *failing, *blocked, *sound, definition("idle", run_code="PARK"))
+    report = Refresh(workspace, folder).changed()
 
     groups = {"failed": failing, "blocked": blocked, "built": sound}
     expected = {next(iter(files)).split("/")[0]: outcome for outcome, group in groups.items() for files in group}
@@ -58,7 +59,7 @@ def test_only_edits_and_what_they_regenerate_are_rebuilt(spark, workspace):
             definition("edited", query, depends_on=["near"], regenerate="All"),
             definition("dependent", depends_on=["edited"]),
         )
-        return {name: outcome for name, outcome in outcomes(Refresh(workspace, folder).changed()).items() if outcome != "unchanged"}
+        return outcomes(Refresh(workspace, folder).changed().where("outcome <> 'unchanged'"))
 
     assert len(run("SELECT 1")) == 4
     assert run("SELECT 1") == {}
@@ -97,7 +98,8 @@ def test_a_chain_builds_each_dependency_once_and_nothing_else(spark, workspace):
 
 def test_a_due_insight_is_reloaded_from_fresh_rows(spark, workspace):
     keyed = {"storage": "dynamo", "insight_key": "N", "frequency": "daily"}
-    folder = listing(spark, definition("due", "TABLE source", **keyed), definition("later", "TABLE source", frequency="weekly"))
+    weekly = definition("later", "TABLE source", frequency="weekly")
+    folder = listing(spark, definition("due", "TABLE source", **keyed), weekly)
     workspace.publish_view("source", "SELECT 1 AS n")
     Refresh(workspace, folder).changed()
     workspace.publish_view("source", "SELECT 2 AS n")
@@ -158,6 +160,7 @@ def test_planning_clears_markers_and_dispatch_leaves_unknown_names_pending(spark
         [("top", "changed", "PENDING, "), ("base", "regenerate", "PENDING,"), ("unknown", "regenerate", "PENDING,")],
     )
     assert completed(workspace) == {"other": 1}
-    dispatched = {row.insight: row.status_prefix + row.workflow_id for row in detection.dispatch_pending(workspace, folder).collect()}
+    handed_over = detection.dispatch_pending(workspace, folder).collect()
+    dispatched = {row.insight: row.status_prefix + row.workflow_id for row in handed_over}
     assert statuses(workspace) == dispatched | {"unknown": "PENDING,", "other": settled}
     assert dispatched.keys() == {"top", "base"} and "PROCESSING" not in settled

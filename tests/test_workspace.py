@@ -24,7 +24,9 @@ def test_columns_bind_by_position(workspace):
     assert {path.suffix for path in data_files(workspace.home("t"))} == {".orc"}
 
 
-@pytest.mark.parametrize("query", ["SELECT 1, 2", "SELECT '1'", "SELECT 3000000000", "SELECT nothing", FAILS_WHILE_WRITING])
+@pytest.mark.parametrize(
+    "query", ["SELECT 1, 2", "SELECT '1'", "SELECT 3000000000", "SELECT nothing", FAILS_WHILE_WRITING]
+)
 def test_a_query_that_fails_or_does_not_fit_changes_nothing(workspace, query):
     workspace.refresh_table("t", "n int", "SELECT 5")
     before = data_files(workspace.root)
@@ -36,7 +38,9 @@ def test_a_query_that_fails_or_does_not_fit_changes_nothing(workspace, query):
     assert [row.tableName for row in workspace.run_sql("SHOW TABLES").collect()] == ["t"]
 
 
-@pytest.mark.parametrize("statement", ["DROP TABLE t", "INSERT INTO t SELECT 6", "WITH c AS (SELECT 6) INSERT INTO t TABLE c"])
+@pytest.mark.parametrize(
+    "statement", ["DROP TABLE t", "INSERT INTO t SELECT 6", "WITH c AS (SELECT 6) INSERT INTO t TABLE c"]
+)
 def test_only_queries_are_run_as_queries(workspace, statement):
     workspace.refresh_table("t", "n int", "SELECT 5")
     with pytest.raises(AnalysisException):
@@ -152,7 +156,8 @@ def test_only_changed_days_are_rewritten(spark, workspace):
 def test_a_given_path_is_never_removed_or_replaced(spark, tmp_path):
     precious = tmp_path / "precious"
     precious.write_text("keep")
-    assert not files.discard(spark, str(precious)) and not files.discard(spark, files.fresh_path(str(tmp_path), "x") + "/..")
+    assert not files.discard(spark, str(precious))
+    assert not files.discard(spark, files.fresh_path(str(tmp_path), "x") + "/..")
     with pytest.raises(Exception, match="already exists"):
         files.write_new(spark, str(precious), b"lost")
     assert precious.read_text() == "keep"
