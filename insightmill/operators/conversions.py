@@ -34,6 +34,9 @@ def _as_text(column: T.StructField) -> str:
         return f"to_json({name}, map({', '.join(sql_string(t) for pair in options.items() for t in pair)}))"
     if isinstance(column.dataType, T.BinaryType):
         return f"hex({name})"
+    if isinstance(column.dataType, (T.TimestampType, T.TimestampNTZType)):
+        seconds, fraction = (f"split_part(CAST({name} AS string), '.', {part})" for part in (1, 2))
+        return f"{seconds} || '.' || rpad({fraction}, 6, '0')"
     if isinstance(column.dataType, (T.FloatType, T.DoubleType)):
         # Negative zero equals zero, so it must read the same.
         return f"CAST(IF({name} = 0, abs({name}), {name}) AS string)"

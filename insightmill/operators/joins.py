@@ -11,7 +11,7 @@ from insightmill.functions.times import minute_number
 from insightmill.operators.execution import Sized, sized
 
 BROADCAST_LIMIT_SETTING = "spark.insightmill.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _SALTS_PER_CORE = 4
 
@@ -22,16 +22,19 @@ def join_many_to_one(
     """Join rows whose keys may be hot with rows whose keys are unique.
 
     `how` is 'inner', 'left', 'left_semi' or 'left_anti' with `many` on the left, or 'right' to keep
-    all of `one`. A side is broadcast only if its measured size is within the limit. Otherwise the
-    rows of each key are spread over many salts, and the key's partner is copied to just those salts
-    that occur, so cold keys are not replicated.
+    all of `one`. A side is broadcast only if its measured size is within the limit; the other side
+    is then scanned but not shuffled. Otherwise the rows of each key are spread over many salts, and
+    the key's partner is copied to just those salts that occur, so cold keys are not replicated.
     """
     keys = list(keys)
     left, right = (side.rows if isinstance(side, Sized) else side for side in (many, one))
-    if how != "right" and _fits_broadcast(one):
+    if how != "right" and fits_broadcast(one):
         return left.join(F.broadcast(right), keys, how)
-    if how in ("inner", "right") and _fits_broadcast(many):
-        return F.broadcast(left).join(right, keys, how)
+    if fits_broadcast(many):
+        if how in ("inner", "right"):
+            return F.broadcast(left).join(right, keys, how)
+        partners = right.join(F.broadcast(left.select(*map(quoted, keys))), keys, "left_semi")
+        return left.join(partners, keys, how)
 
     # Behind a generator, both uses of these rows have the same plan, so they share its shuffles.
     salted = left.select(F.inline(F.array(F.struct("*", _salt(left).alias("_salt")))))
@@ -40,11 +43,13 @@ def join_many_to_one(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _fits_broadcast(side: DataFrame | Sized) -> bool:
+def fits_broadcast(side: DataFrame | Sized) -> bool:
+    """Whether rows are known to be small. Nothing is, in a session that has broadcasts switched off."""
     if not isinstance(side, Sized):
         return False
-    limit = side.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return side.byte_count <= int(limit)
+    conf = side.rows.sparkSession.conf
+    allowed = not conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return allowed and side.byte_count <= int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def _salt(rows: DataFrame) -> Column:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from insightmill.functions.text import quoted
-from insightmill.operators.execution import Sized
-from insightmill.operators.joins import join_many_to_one
+from insightmill.operators.execution import Sized, sized
+from insightmill.operators.joins import fits_broadcast, join_many_to_one
 
 Keys = str | Sequence[str]
 
@@ -37,8 +37,11 @@ def first_match(rows: DataFrame, key: str, value: Any, order: Keys = ()) -> Data
 
 
 def lookup_keys(table: DataFrame | Sized, requests: DataFrame, key: Keys) -> DataFrame:
-    """Each request with the columns of its item in a table of unique keys; a miss gives nulls."""
-    return join_many_to_one(requests, table, key_list(key), "left")
+    """Each request with the columns of its item in a table of unique keys; a miss gives nulls.
+
+    Against a large table the requests are measured first, so that a few of them never shuffle it.
+    """
+    return join_many_to_one(requests if fits_broadcast(table) else sized(requests), table, key_list(key), "left")
 
 
 def latest_per_key(rows: DataFrame, key: Keys, order: Keys) -> DataFrame:

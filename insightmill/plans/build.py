@@ -1,5 +1,6 @@
 """The build of one insight, from its definition to its published tables."""
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -105,7 +106,7 @@ def error_summary(error: Exception) -> str:
     """The message of an error, without the query plan or stack trace that Spark appends."""
     cause = getattr(error, "java_exception", None)
     message = cause.toString() if cause else str(error)
-    return message.strip().partition("\n")[0] or type(error).__name__
+    return " ".join(re.split(r" SQLSTATE|\n\n|\n\tat ", message.strip())[0].split()) or type(error).__name__
 
 
 def _text(content: str | bytes) -> str:

@@ -32,6 +32,8 @@ def refresh_days(
         on_one_side = seen.groupBy(day, "csum").count().where("count = 1")
         days = sorted({row[0] for row in on_one_side.select(day).collect()})
         if days or not workspace.version(name):
-            rows = build(source.where(F.col(day).isin(days)))
+            # Unlike a list of days, a range reaches the scan even when the day is cut from a time.
+            in_range = F.col(day).between(days[0], days[-1]) if days else F.lit(False)
+            rows = build(source.where(in_range & F.col(day).isin(days)))
             workspace.replace_partitions(name, rows, Layout(partition_by=day), days)
     return days

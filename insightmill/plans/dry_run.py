@@ -221,7 +221,7 @@ def _ask(rows: DataFrame, analyse: Callable[[str], T.StructType]) -> DataFrame:
         try:
             return row.question, _describe(analyse(row.question)), None
         except (PySparkException, ValueError) as error:
-            return row.question, None, re.split(r" Did you mean| SQLSTATE", error_summary(error))[0]
+            return row.question, None, error_summary(error).partition(" Did you mean")[0]
 
     distinct = rows.select("question").dropna().distinct().toLocalIterator()
     with ThreadPoolExecutor(_ANALYSER_THREADS) as pool:

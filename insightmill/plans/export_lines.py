@@ -13,13 +13,22 @@ from insightmill.operators.execution import Sized, sized
 from insightmill.operators.joins import join_many_to_one
 from insightmill.operators.keyed import latest_per_key
 from insightmill.operators.records import check_json, check_key
-from insightmill.sources.json_lines import number_lines, scan_json_lines
+from insightmill.sources.json_lines import JSON_OPTIONS, number_lines, scan_json_lines, write_json_lines
 
 EXPORT = ("insight_name", "exported_at")
 ITEM = ("insight_name", "item_key")
 # What identifies a line, and decides between lines with the same key: the greatest wins.
 LINE = ("input_file", "line_no")
 
+_PACKED_COLUMNS = {
+    "input_file": "string",
+    "line_no": "bigint",
+    "insight_name": "string",
+    "key_name": "string",
+    "line_text": "string",
+    "exported_at": "timestamp_ntz",
+}
+
 
 def scan_export(spark: SparkSession, path: str, insight: str, key: str, exported_at: datetime) -> DataFrame:
     """The lines of one export, from its folder of gzip files."""
@@ -32,6 +41,25 @@ def scan_export(spark: SparkSession, path: str, insight: str, key: str, exported
     )
 
 
+def pack_lines(lines: DataFrame, path: str) -> str:
+    """Ship the lines of many exports in a few large gzip files under a new folder, and return it.
+
+    Most exports are tiny, and opening a file for each would cost more than loading it. So every
+    line travels, unchanged, in a JSON wrapper that says where it comes from.
+    """
+    return write_json_lines(lines.select(*_PACKED_COLUMNS), path)
+
+
+def scan_packed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that `pack_lines` wrote. A damaged wrapper comes out as a bad line of no export."""
+    schema = ", ".join(f"{name} {kind}" for name, kind in {**_PACKED_COLUMNS, "damaged": "string"}.items())
+    packed = spark.read.schema(schema).options(**JSON_OPTIONS, columnNameOfCorruptRecord="damaged").json(path)
+    if_damaged = {"input_file": "_metadata.file_path", "line_text": "damaged"}
+    return packed.selectExpr(
+        *(f"IF(damaged IS NULL, {name}, {if_damaged.get(name, 'NULL')}) AS {name}" for name in _PACKED_COLUMNS)
+    )
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add `item_key` to the valid lines and `reason` to the others."""
     return check_key(check_json(lines), F.col("key_name"))

@@ -101,10 +101,8 @@ class ItemStore:
         record = self.loaded_files()
         if record.row_count:
             lines = join_many_to_one(lines, record, ["input_file"], "left_anti")
-        run_no = len(self.workspace.version(self._files).partitions) + 1
+        run_no = self.workspace.version(self._files).number
         with self._checked_once(lines) as checked, Change(self.workspace) as change:
-            if not checked.row_count:
-                return 0
             once = checked.rows.selectExpr(*LINE, "reason IS NULL AS valid").distinct()
             counts = F.expr("count(*) AS lines_read"), F.expr("count_if(valid) AS lines_valid")
             tally = once.groupBy("input_file").agg(*counts, F.lit(run_no).alias("run_no"))
@@ -133,6 +131,8 @@ class ItemStore:
         return staged(checked, self._touched_shards())
 
     def _take(self, checked: Sized, load_id: int | None = None) -> None:
+        if not checked.row_count:
+            return
         side_by_side(
             self.workspace.spark,
             lambda: self._merge(checked.rows, checked.metrics["shards"]),

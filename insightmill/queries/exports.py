@@ -12,10 +12,10 @@ from insightmill.operators.joins import join_many_to_one
 from insightmill.operators.records import filter_valid_json, filter_valid_key, parse_json_decimal
 from insightmill.operators.sizing import bucket_plan
 from insightmill.plans import keyed_tables
-from insightmill.plans.export_lines import ITEM, LINE, check_lines
+from insightmill.plans.export_lines import ITEM, LINE, check_lines, pack_lines, scan_packed_lines
 from insightmill.plans.item_store import ItemStore, MergedStore, Quarantine
 from insightmill.sources.datasets import read_for_parsing, read_table, workspace_over
-from insightmill.sources.json_lines import bucket_of_file, read_json_lines, write_json_lines
+from insightmill.sources.json_lines import bucket_of_file, write_json_lines
 from insightmill.sources.results import export_results, read_results
 from insightmill.sources.workspace import Change, Workspace
 
@@ -56,16 +56,10 @@ def export_query_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_keyed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed stores after loading all exports from a folder of gzip files.
-
-    The exports are thousands of small files, so they are shipped packed into a few large ones, in
-    which each line keeps the name of its own file and its number there.
-    """
-    workspace = Workspace.scratch(spark)
-    lines = read_for_parsing(spark, data_dir, "export_lines").drop("landed_at")
-    folder = write_json_lines(lines, f"{workspace.root}/shipment")
-    store = ItemStore(workspace)
-    store.load(read_json_lines(spark, folder, lines.schema))
+    """The keyed stores after all exports were shipped as a folder of gzip files and loaded from it."""
+    store = ItemStore(Workspace.scratch(spark))
+    folder = pack_lines(read_for_parsing(spark, data_dir, "export_lines"), f"{store.workspace.root}/shipment")
+    store.load(scan_packed_lines(spark, folder))
     return store.items().rows.select(*ITEM, "item")
 
 

@@ -31,7 +31,7 @@ def answers_as_of(requests: DataFrame, lines: DataFrame) -> DataFrame:
         known, exports.selectExpr("*", "exported_at AS at"), ["insight_name"], "at", {"exported_at": F.max}
     )
     items = items_by_export(lines).withColumnRenamed("item_key", "lookup_value")
-    answers = lookup_keys(items, checkpointed(dated.drop("at")), [*WANTED, "exported_at"])
+    answers = lookup_keys(items, dated.drop("at"), [*WANTED, "exported_at"])
     return answers.select("request_id", *WANTED, "exported_at", "item")
 
 

@@ -93,6 +93,11 @@ def discard(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach: `spark.checkpoint.dir`.
 
@@ -101,7 +106,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = _remove_at_exit(spark, "file:" + tempfile.mkdtemp(prefix="insightmill-"))
     if context.getCheckpointDir() is None:

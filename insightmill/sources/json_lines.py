@@ -28,11 +28,6 @@ def write_json_lines(rows: DataFrame, path: str) -> str:
     return path
 
 
-def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read files that are known to be sound; a damaged line is an error."""
-    return spark.read.schema(schema).options(**JSON_OPTIONS, mode="FAILFAST").json(path)
-
-
 def parse_record(text: Column, schema: T.StructType) -> Column:
     """An exported line as the row that it was written from."""
     return F.from_json(text, schema, JSON_TIME_FORMATS)

@@ -4,10 +4,12 @@
 writes. Here a table keeps its old rows until the new ones are complete.
 """
 
+import atexit
 import re
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import replace
 from typing import Any
 from urllib.parse import unquote
@@ -46,6 +48,11 @@ def parse_columns(ddl: str) -> T.StructType:
     return schema
 
 
+def _drop_scratch_database(spark: SparkSession, database: str) -> None:
+    if SparkSession.getActiveSession():
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
+
+
 class Workspace:
     """The database `database`, with its files under `root`. Opening it again finds the same tables.
 
@@ -69,7 +76,10 @@ class Workspace:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
         """An empty workspace in the shared folder, for work that need not outlast the application."""
-        return cls(spark, files.scratch_path(spark, "workspace"), f"scratch_{uuid.uuid4().hex}")
+        workspace = cls(spark, files.scratch_path(spark, "workspace"), f"scratch_{uuid.uuid4().hex}")
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_drop_scratch_database, spark, workspace.database)
+        return workspace
 
     def reopened(self) -> "Workspace":
         """The same workspace, knowing only what is stored."""
@@ -130,16 +140,23 @@ class Workspace:
 
     def check_assignment(self, value_type: str, column_type: str) -> None:
         """Raise `ValueError` unless INSERT accepts values of the one type for a column of the other."""
-        name = f"trial_{uuid.uuid4().hex}"
-        table = self.qualified(name)
-        self.spark.sql(PLAIN_ORC.create_statement(table, f"value {column_type}", f"{self.root}/{name}"))
-        try:
+        folder = files.scratch_path(self.spark, "trial")
+        with self.temporary_table("trial", f"value {column_type}", PLAIN_ORC, folder) as table:
             plan = self.spark.sql(f"EXPLAIN INSERT INTO {table} SELECT CAST(NULL AS {value_type})").first()[0]
-        finally:
-            self.spark.sql(f"DROP TABLE {table}")
         if "== Physical Plan ==" not in plan:
             raise ValueError(f"{value_type} cannot be stored as {column_type}")
 
+    @contextmanager
+    def temporary_table(self, name: str, columns: str, layout: Layout, folder: str) -> Iterator[str]:
+        """A catalog entry for a new folder, for as long as it takes to insert into it."""
+        table = self.qualified(f"{name}__new_{uuid.uuid4().hex[:12]}")
+        files.make_folder(self.spark, folder)
+        self.spark.sql(layout.create_statement(table, columns, folder))
+        try:
+            yield table
+        finally:
+            self.spark.sql(f"DROP TABLE {table}")
+
     def attach(self, name: str, path: str, format: str = "parquet", columns: str | None = None) -> None:
         """Make existing files a source table. The workspace never changes or removes them."""
         table = self.qualified(name)
@@ -310,7 +327,9 @@ class Change:
         metrics = size_metrics(rows.schema if layout.key else T.StructType())
         observed = layout.distribute(rows).observe(observation, *metrics)
         if ddl is not None or layout.bucket_by:
-            schema = self._insert(observed, layout, columns, folder)
+            with workspace.temporary_table(name, columns, layout, folder) as table:
+                observed.write.insertInto(table)
+                schema = workspace.spark.table(table).schema
         else:
             layout.write(observed, folder)
         self._schemas[name] = schema
@@ -330,16 +349,6 @@ class Change:
         reader = self.workspace.spark.read.schema(self._schemas[name]).options(**layout.options)
         return reader.load(self.folder(name), layout.format)
 
-    def _insert(self, rows: DataFrame, layout: Layout, columns: str, folder: str) -> T.StructType:
-        spark = self.workspace.spark
-        table = self.workspace.qualified(f"unpublished_{uuid.uuid4().hex}")
-        spark.sql(layout.create_statement(table, columns, folder))
-        try:
-            rows.write.insertInto(table)
-            return spark.table(table).schema
-        finally:
-            spark.sql(f"DROP TABLE {table}")
-
     def _partition_folders(
         self, name: str, data: DataFolder, replaced: Iterable[object] | None
     ) -> list[DataFolder]:

@@ -49,6 +49,8 @@ def start(
         .foreachBatch(lambda batch, batch_id: apply_batch(in_session(workspace.spark, batch), batch_id))
     )
     defaults = _SETTINGS | (_MOUNTED_DISK_SETTINGS if workspace.root.startswith("file:") else {})
+    if files.is_local(workspace.spark):
+        defaults["spark.sql.shuffle.partitions"] = str(workspace.spark.sparkContext.defaultParallelism)
     with _starting, _with_defaults(stream.sparkSession, defaults):
         return writer.start()
 

@@ -39,7 +39,7 @@ def answer_lookups(
     workspace.create_table(ANSWERS, columns, _BY_BATCH)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        answers = with_items(store, checkpointed(parse_requests(batch).select("request_id", "method_name", *WANTED)))
+        answers = with_items(store, parse_requests(batch).select("request_id", "method_name", *WANTED))
         _append(workspace, ANSWERS, answers.select("request_id", "method_name", "lookup_value", "item"), batch_id)
 
     return start(first_deliveries(requests, "received_at", max_disorder), workspace, ANSWERS, apply_batch, every=every)

@@ -13,10 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from insightmill.operators.joins import BROADCAST_LIMIT_SETTING
-
 # Every table is too large to broadcast, as it may be on a cluster with real data.
-NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def arrow_table(ddl: str, rows) -> pa.Table:

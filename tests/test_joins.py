@@ -6,15 +6,18 @@ from pyspark.sql import functions as F
 
 from insightmill.operators.execution import sized
 from insightmill.operators.joins import BROADCAST_LIMIT_SETTING, aggregate_as_of, join_many_to_one
-from tests.support import assert_rows, frame, plan_of, settings
+from insightmill.operators.keyed import lookup_keys
+from tests.support import NO_BROADCASTS, assert_rows, frame, plan_of, settings
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
-def test_equals_a_plain_join(spark, either_join, how):
+@pytest.mark.parametrize("small_side", ["many", "one", "neither"])
+def test_equals_a_plain_join(spark, small_side, how):
     rows = [("hot", n % 40, {"n": n % 3}) for n in range(60)] + [("cold", 1, None), ("absent", 2, {}), (None, 3, {})]
     many = frame(spark, "k string, n int, tags map<string,int>", rows)
     one = frame(spark, "k string, v int", [("hot", 1), ("cold", None), ("unused", 3), (None, 4)])
-    assert_rows(join_many_to_one(sized(many), sized(one), ["k"], how), many.join(one, "k", how))
+    sides = (sized(side) if name == small_side else side for name, side in {"many": many, "one": one}.items())
+    assert_rows(join_many_to_one(*sides, ["k"], how), many.join(one, "k", how))
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, no_broadcasts):
@@ -25,17 +28,26 @@ def test_a_hot_key_is_spread_over_tasks(spark, no_broadcasts):
     assert max(row["count"] for row in per_task) < 3_000
 
 
-def test_broadcast_needs_a_measured_size_within_the_limit(spark, no_broadcasts):
+def test_broadcast_needs_a_measured_size_within_the_limit(spark):
     many, one = spark.range(10), sized(spark.range(3).selectExpr("id", "repeat('é', 500) AS text"))
     assert one.row_count == 3 and one.byte_count > 3_000
 
     def broadcasts(side, limit: int) -> bool:
         with settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
-            return "Broadcast" in plan_of(join_many_to_one(many, side, ["id"]))
+            return "strategy=broadcast" in plan_of(join_many_to_one(many, side, ["id"]), "extended")
 
     assert broadcasts(one, one.byte_count)
     assert not broadcasts(one, one.byte_count - 1)
     assert not broadcasts(one.rows, 10**12)
+    with settings(spark, NO_BROADCASTS):
+        assert not broadcasts(one, 10**12)
+
+
+def test_a_few_requests_do_not_shuffle_a_large_table(spark):
+    table = spark.range(10**10).selectExpr("id AS k", "id AS v")
+    plan = plan_of(lookup_keys(table, spark.range(3).toDF("k"), "k")).splitlines()
+    scan = next(number for number, line in enumerate(plan) if "Range (0, 10000000000" in line)
+    assert any("BroadcastHashJoin" in line and "LeftSemi" in line for line in plan[scan - 2 : scan])
 
 
 @pytest.mark.parametrize("strict", [False, True])

@@ -1,5 +1,5 @@
 import hashlib
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
@@ -149,9 +149,10 @@ def test_api_types_name_the_column_that_they_refuse(spark, kind):
 
 
 def test_text_form_of_rare_types(spark):
-    rows = frame(spark, "a decimal(38,20), b double, c binary, d date", [(Decimal(0), -0.0, b"\xff", date(2025, 3, 9))])
+    values = Decimal(0), -0.0, b"\xff", date(2025, 3, 9), datetime(2025, 3, 9, 2, 30)
+    rows = frame(spark, "a decimal(38,20), b double, c binary, d date, e timestamp_ntz", [values])
     with settings(spark, {"spark.sql.ansi.enabled": "false"}):
-        assert_rows(stringify_rows(rows), [("0." + "0" * 20, "0.0", "FF", "2025-03-09")])
+        assert_rows(stringify_rows(rows), [("0." + "0" * 20, "0.0", "FF", "2025-03-09", "2025-03-09 02:30:00.000000")])
 
 
 def test_presence_filter_meets_its_error_rate_when_full(spark, no_broadcasts):

@@ -1,3 +1,4 @@
+import gzip
 import json
 from datetime import datetime
 
@@ -5,6 +6,7 @@ import pytest
 
 from insightmill.plans import lookups
 from insightmill.plans.build import Definition, build_insight
+from insightmill.plans.export_lines import pack_lines, scan_packed_lines
 from insightmill.plans.item_store import ItemStore, MergedStore
 from insightmill.sources.datasets import COLUMNS, read_table, workspace_over
 from insightmill.sources.shards import ShardedTable
@@ -61,6 +63,21 @@ def test_files_are_recorded_only_once_they_are_loaded(spark, workspace, monkeypa
     assert store.quarantine.lines().count() == 1
 
 
+def test_a_run_without_files_still_counts_as_a_run(spark, workspace):
+    store, lines = ItemStore(workspace), export(spark, "a", 1, "x", '{"k":"x"}')
+    assert [store.load_new_files(offered) for offered in (lines.where("false"), lines)] == [0, 1]
+    assert store.loaded_files().rows.first().run_no == 2
+
+
+def test_a_damaged_line_of_a_shipment_is_set_aside(spark, workspace, tmp_path):
+    folder = pack_lines(export(spark, "a", 1, "x", '{"k":"x"}', '{"k":\n"y"}'), str(tmp_path / "shipment"))
+    (tmp_path / "shipment" / "cut.gz").write_bytes(gzip.compress(b'{"insight_name":"a","line_text":"made up, and cu'))
+    store = ItemStore(workspace)
+    store.load(scan_packed_lines(spark, folder))
+    assert items(store) == {("a", "x"): '{"k":"x"}', ("a", "y"): '{"k":\n"y"}'}
+    assert [(row.input_file[-6:], row.reason) for row in store.quarantine.lines().collect()] == [("cut.gz", "bad_json")]
+
+
 def test_merging_late_or_again_changes_no_newer_item(spark, workspace):
     store = MergedStore(workspace)
     newer, older = export(spark, "a", 2, "x", '{"k":"x","v":2}'), export(spark, "a", 1, "z", '{"k":"x"}', '{"k":"y"}')
