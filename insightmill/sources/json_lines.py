@@ -19,7 +19,7 @@ def export_layout(key: str, buckets: int, split_buckets: bool) -> Layout:
 
 def bucket_of_file() -> Column:
     """The bucket that a row of a bucketed table was read from, by the name of its file."""
-    return F.expr(r"CAST(regexp_extract(_metadata.file_name, r'_(\d+)\.', 1) AS int)")
+    return F.substring_index(F.substring_index("_metadata.file_name", "_", -1), ".", 1).cast("int")
 
 
 def write_json_lines(rows: DataFrame, path: str) -> str:

@@ -49,7 +49,7 @@ def read_results(spark: SparkSession, root: str, name: str, schema: T.StructType
     reader = spark.read.schema(cells).options(
         **_CSV_OPTIONS, nullValue=uuid.uuid4().hex, multiLine=True, recursiveFileLookup=True, mode="FAILFAST"
     )
-    folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+/[^/]+)/[^/]+$", 1)
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)
     return reader.csv(f"{root}/{checked_name(name)}").select(
         folder.alias("folder"), *(_from_cell(column).alias(column.name) for column in schema)
     )
