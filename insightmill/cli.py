@@ -13,7 +13,7 @@ from insightmill.operators.conversions import JSON_TIME_FORMATS
 from insightmill.plans import control, definitions, detection, lookups
 from insightmill.plans.dry_run import dry_run
 from insightmill.plans.export_lines import scan_export
-from insightmill.plans.item_store import ItemStore
+from insightmill.plans.item_store import ITEMS, ItemStore
 from insightmill.plans.keyed_tables import KEYED_SUFFIX
 from insightmill.plans.refresh import Refresh, run_cycle
 from insightmill.queries.index import all_queries
@@ -62,8 +62,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _dry_run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Report the definitions that would fail, without building anything."""
-    sources = [name for name, _ in options.source]
-    return _emit_outcomes(dry_run(_workspace(spark, options), scan_files(spark, options.definitions), sources), options)
+    workspace, sources = _workspace(spark, options, read_only=True), [name for name, _ in options.source]
+    return _emit_outcomes(dry_run(workspace, scan_files(spark, options.definitions), sources), options)
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -75,21 +75,23 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _get(spark: SparkSession, options: argparse.Namespace) -> int:
     """Look one key up: in a keyed insight, in a loaded store, or with --column in any table."""
-    workspace, name = _workspace(spark, options), options.insight
+    workspace, name = _workspace(spark, options, read_only=True), options.insight
     method = lookups.METHOD_PREFIX + name
     if column := options.column:
         answer = lookups.TableResolver(workspace, name, [column]).answer(method, column, {column: options.value})
     elif workspace.in_catalog(name + KEYED_SUFFIX):
         answer = lookups.get_typed(workspace, name, options.value)
-    else:
+    elif workspace.in_catalog(ITEMS):
         answer = lookups.get_item(ItemStore(workspace), method, options.value)
+    else:
+        answer = lookups.Answer("unknown_insight")
     print(json.dumps(answer._asdict()))
     return int(answer.outcome != "hit")
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a statement against the workspace's tables."""
-    workspace = _workspace(spark, options)
+    workspace = _workspace(spark, options, read_only=True)
     rows = workspace.run_sql(options.statement, dict(options.parameter))
     if not options.archive:
         return _emit(rows, options)
@@ -111,8 +113,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     return _emit(all_queries()[options.name](spark, options.data_dir), options)
 
 
-def _workspace(spark: SparkSession, options: argparse.Namespace) -> Workspace:
-    workspace = Workspace(spark, options.workspace, options.database)
+def _workspace(spark: SparkSession, options: argparse.Namespace, read_only: bool = False) -> Workspace:
+    workspace = Workspace(spark, options.workspace, options.database, read_only=read_only)
     for name, path in options.source:
         workspace.attach(name, path, options.source_format)
     return workspace

@@ -19,7 +19,7 @@ from insightmill.operators.execution import Sized, in_session, sized, written
 from insightmill.operators.joins import join_many_to_one
 
 STEPS_PER_CHECKPOINT = 6
-_LEAST_BYTES_PER_TASK = 2**17
+_LEAST_BYTES_PER_TASK = 2**18
 _MOST_BYTES_PER_TASK = 2**25
 
 
@@ -42,9 +42,14 @@ def _links(edges: DataFrame) -> Sized:
     return sized(edges.selectExpr("src AS node", "true AS fresh", "* EXCEPT (src)").distinct(), store=written)
 
 
-def _run(nodes: DataFrame, links: Sized, step: _Step) -> Iterator[Sized]:
-    """Take several steps at a time, in one plan, and yield the stored nodes until none is fresh."""
-    spark, loop = nodes.sparkSession, _loop_session(links)
+def _run(start: DataFrame | Sized, links: Sized, step: _Step) -> Iterator[Sized]:
+    """Take several steps at a time, in one plan, and yield the stored nodes until none is fresh.
+
+    The starting nodes need a size only if they can outnumber the ends of the edges.
+    """
+    nodes, node_bytes = (start.rows, start.byte_count) if isinstance(start, Sized) else (start, 0)
+    spark = nodes.sparkSession
+    loop = _loop_session(spark, links.byte_count + node_bytes)
     kept = F.struct("node", "state", F.lit(None).alias("message"))
     sent = F.struct(F.col("dst").alias("node"), F.lit(None).alias("state"), step.message.alias("message"))
     mail = F.inline(F.slice(F.array(kept, sent), 1, F.expr("IF(dst IS NULL, 1, 2)")))
@@ -61,18 +66,17 @@ def _run(nodes: DataFrame, links: Sized, step: _Step) -> Iterator[Sized]:
         nodes = stored.rows
 
 
-def _settle(nodes: DataFrame, links: Sized, step: _Step) -> Sized:
-    return deque(_run(nodes, links, step), maxlen=1).pop()
+def _settle(start: DataFrame | Sized, links: Sized, step: _Step) -> Sized:
+    return deque(_run(start, links, step), maxlen=1).pop()
 
 
-def _loop_session(links: Sized) -> SparkSession:
-    """A session whose shuffles are sized once, from the edges, instead of planned anew at every step."""
-    spark = links.rows.sparkSession
-    per_core = min(spark.sparkContext.defaultParallelism, links.byte_count // _LEAST_BYTES_PER_TASK)
+def _loop_session(spark: SparkSession, graph_bytes: int) -> SparkSession:
+    """A session whose shuffles are sized once, from the graph, instead of planned anew at every step."""
+    per_core = min(spark.sparkContext.defaultParallelism, graph_bytes // _LEAST_BYTES_PER_TASK)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", False)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.shuffle.partitions", max(2, per_core, links.byte_count // _MOST_BYTES_PER_TASK))
+    session.conf.set("spark.sql.shuffle.partitions", max(2, per_core, graph_bytes // _MOST_BYTES_PER_TASK))
     return session
 
 
@@ -89,7 +93,7 @@ def nearest_seeds(seeds: DataFrame, edges: DataFrame) -> DataFrame:
     """`(node, hops, seed)` for all that the seeds reach; of equally near seeds, the smallest."""
     start = seeds.selectExpr("node", "named_struct('hops', 0, 'seed', node) AS state", "true AS fresh")
     step = _keep_lowest("named_struct('hops', state.hops + 1, 'seed', state.seed)")
-    return _settle(start, _links(edges), step).rows.select("node", "state.*")
+    return _settle(sized(start), _links(edges), step).rows.select("node", "state.*")
 
 
 def evaluate_in_order(nodes: DataFrame, evaluate: Callable[[Column, Column], Column]) -> DataFrame:
@@ -101,25 +105,31 @@ def evaluate_in_order(nodes: DataFrame, evaluate: Callable[[Column, Column], Col
     because a cycle or an unknown name lies among its needs, however far down.
     """
     value_type, node_type = (nodes.schema[name].dataType.simpleString() for name in ("own", "node"))
-    no_inputs = f"CAST(array() AS array<struct<node: {node_type}, value: {value_type}>>)"
-    start = nodes.selectExpr(
-        "node",
-        f"named_struct('own', own, 'need_count', size(array_distinct(needs)), 'inputs', {no_inputs}) AS state",
-        "size(needs) = 0 AS fresh",
-    )
-    value = evaluate(F.col("state.own"), F.expr("sort_array(state.inputs).value"))
+    nothing = F.array().cast(f"array<struct<node: {node_type}, value: {value_type}>>")
+
+    def state(own: Column, need_count: Column, inputs: Column) -> Column:
+        """The inputs are kept only until the last of them has come."""
+        complete = F.size(inputs) == need_count
+        return F.struct(
+            own.alias("own"),
+            need_count.alias("need_count"),
+            F.when(complete, nothing).otherwise(inputs).alias("inputs"),
+            F.when(complete, evaluate(own, F.sort_array(inputs)["value"])).alias("value"),
+        )
+
+    received = state(F.col("state.own"), F.col("state.need_count"), F.concat("state.inputs", "inbox"))
     step = _Step(
-        message=F.when(F.isnotnull("dst"), F.struct("node", value.alias("value"))),
+        message=F.struct("node", "state.value"),
         # A node receives no more messages than its own `needs` has entries.
         combine=F.collect_list("message"),
-        state=F.col("state").withField("inputs", F.concat("state.inputs", "inbox")),
+        state=F.when(F.size("inbox") > 0, received).otherwise(F.col("state")),
         fresh=F.expr("size(inbox) > 0 AND size(inbox) + size(state.inputs) = state.need_count"),
     )
-    links = _links(nodes.selectExpr("explode(needs) AS src", "node AS dst"))
-    complete = F.expr("size(state.inputs) = state.need_count")
-    return _settle(start, links, step).rows.select(
-        "node", "state.own", "state.need_count", F.when(complete, value).alias("value")
-    )
+    given = sized(nodes.select("node", "own", F.array_distinct("needs").alias("needs")))
+    first_state = state(F.col("own"), F.size("needs"), nothing).alias("state")
+    start = replace(given, rows=given.rows.select("node", first_state, F.expr("size(needs) = 0 AS fresh")))
+    links = _links(given.rows.selectExpr("explode(needs) AS src", "node AS dst"))
+    return _settle(start, links, step).rows.select("node", "state.own", "state.need_count", "state.value")
 
 
 def _shuffled_labels(nodes: DataFrame, name: str, seed: int) -> DataFrame:

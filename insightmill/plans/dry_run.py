@@ -132,7 +132,8 @@ def _selected_types(active: DataFrame, catalog: Sized) -> DataFrame:
     )
     scoped = checkpointed(_spread(active.select("insight_name", "query", "parts").join(scopes, "insight_name", "left")))
     pieces = _whole_pieces(scoped.where("parts IS NULL")).unionByName(_plain_pieces(scoped.where("parts IS NOT NULL")))
-    answered = _ask(pieces, lambda text: active.sparkSession.sql(text).schema)
+    # Inside a subquery, no text can be a command that Spark would run.
+    answered = _ask(pieces, lambda text: active.sparkSession.sql(f"SELECT * FROM ({text})").schema)
     return answered.groupBy("insight_name", "unknown_table").agg(
         F.expr("min(error) AS query_error"),
         F.expr("flatten(sort_array(collect_list(struct(place, slice(columns.type, first, count) AS t))).t) AS types"),
@@ -141,7 +142,7 @@ def _selected_types(active: DataFrame, catalog: Sized) -> DataFrame:
 
 def _stand_in(columns: str) -> str:
     """An expression for the text of a subquery that has these columns."""
-    cells = f"transform({columns}, c -> 'CAST(NULL AS ' || c.type || ') AS `' || c.name || '`')"
+    cells = f"transform({columns}, c -> 'CAST(NULL AS ' || c.type || ') AS `' || replace(c.name, '`', '``') || '`')"
     return f"'(SELECT ' || array_join({cells}, ', ') || ')'"
 
 
@@ -232,7 +233,11 @@ def _ask(rows: DataFrame, analyse: Callable[[str], T.StructType]) -> DataFrame:
 
 
 def _describe(schema: T.StructType) -> list[tuple[str, str]]:
-    return [(column.name.lower(), column.dataType.simpleString()) for column in schema]
+    def as_sql(kind: T.DataType) -> str:
+        is_flat = "struct<" not in kind.simpleString()
+        return kind.simpleString() if is_flat else T.StructType().add("x", kind).toNullable().toDDL().removeprefix("x ")
+
+    return [(column.name.lower(), as_sql(column.dataType)) for column in schema]
 
 
 def _answer_table(rows: Iterable[tuple]) -> pa.Table:

@@ -23,6 +23,8 @@ from insightmill.sources.layouts import Layout
 from insightmill.sources.shards import ShardedTable
 from insightmill.sources.workspace import Change, Workspace
 
+ITEMS = "items"
+
 _ITEM_DDL = """insight_name string, item_key string, item string, exported_at timestamp_ntz,
     input_file string, line_no bigint"""
 _REJECT_DDL = "input_file string, line_no bigint, insight_name string, line_text string, reason string, load_id bigint"
@@ -39,7 +41,7 @@ def _as_items(checked: DataFrame) -> DataFrame:
 class Quarantine:
     """The table of lines that no store accepts, each with its reason."""
 
-    def __init__(self, workspace: Workspace, name: str = "items__rejects") -> None:
+    def __init__(self, workspace: Workspace, name: str = f"{ITEMS}__rejects") -> None:
         self.workspace, self.name = workspace, name
         workspace.create_table(name, _REJECT_DDL, _BY_LOAD)
 
@@ -61,7 +63,7 @@ class ItemStore:
     their repeats. Any load can therefore be retried, and a late file never revives an old export.
     """
 
-    def __init__(self, workspace: Workspace, name: str = "items", shards: int | None = None) -> None:
+    def __init__(self, workspace: Workspace, name: str = ITEMS, shards: int | None = None) -> None:
         self.workspace, self.name = workspace, name
         self.quarantine = Quarantine(workspace, f"{name}__rejects")
         # An export's bad lines leave one row with a null key, so that an export without a single

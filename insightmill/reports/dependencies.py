@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from insightmill.functions.sql_text import table_names
 from insightmill.operators import graph
-from insightmill.operators.execution import checkpointed, sized
+from insightmill.operators.execution import sized
 from insightmill.operators.joins import join_many_to_one
 from insightmill.plans import definitions
 from insightmill.sources.bundles import folder_name
@@ -70,7 +70,7 @@ def lineage_fingerprints(listing: DataFrame) -> DataFrame:
     active = sized(judged.select("insight_name", "csum", "depends_on"))
     listed = active.rows.selectExpr("insight_name AS node", "csum AS own", "explode_outer(depends_on) AS name")
     checked = join_many_to_one(listed, active.select("insight_name AS name", "insight_name AS need"), ["name"], "left")
-    nodes = checkpointed(checked.groupBy("node", "own").agg(F.collect_set("need").alias("needs")))
+    nodes = checked.groupBy("node", "own").agg(F.collect_set("need").alias("needs"))
     hashed = graph.evaluate_in_order(nodes, lambda own, inputs: F.md5(F.concat_ws("", own, inputs)))
     return hashed.drop("need_count").toDF("insight_name", "csum", "lineage_csum")
 

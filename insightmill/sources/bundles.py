@@ -1,10 +1,11 @@
 """Folders of small files as rows of `(file_path, file_bytes)`, and those rows as one per subfolder."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from insightmill.sources import files
@@ -49,8 +50,12 @@ def scan_bundles(spark: SparkSession, root: str, parts: Mapping[str, str], name:
 
 def check_out(listing: DataFrame, root: str) -> str:
     """Write a release, a hand-maintained set of a few files, to a new folder, and return `root`."""
-    for path, content in listing.select("file_path", "file_bytes").toLocalIterator():
-        if {"", ".", ".."} & set(path.split("/")):
-            raise ValueError(f"{path!r} is not a plain relative path")
-        files.write_new(listing.sparkSession, f"{root}/{path}", bytes(content))
+
+    def write(file: Row) -> None:
+        if {"", ".", ".."} & set(file.file_path.split("/")):
+            raise ValueError(f"{file.file_path!r} is not a plain relative path")
+        files.write_new(listing.sparkSession, f"{root}/{file.file_path}", bytes(file.file_bytes))
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(write, listing.select("file_path", "file_bytes").toLocalIterator()))
     return root

@@ -8,6 +8,7 @@ import atexit
 import re
 import threading
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
@@ -57,15 +58,17 @@ class Workspace:
     """The database `database`, with its files under `root`. Opening it again finds the same tables.
 
     Threads may work on different tables at once, but each table must have one writer at a time.
+    A writer that finds a switch of a table half done takes its author for dead and undoes it, so
+    applications that run beside the writer must open the workspace `read_only`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "insights") -> None:
+    def __init__(self, spark: SparkSession, root: str, database: str = "insights", *, read_only: bool = False) -> None:
         self.spark = spark
+        self.read_only = read_only
         self.root = files.qualified(spark, root)
         self.database = checked_name(database)
         self._versions: dict[str, TableVersion | None] = {}
-        self._last_numbers: dict[str, int] = {}
-        self._lock = threading.RLock()
+        self._locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_string(self.root)}")
         if (location := unquote(spark.catalog.getDatabase(database).locationUri)) != self.root:
             raise ValueError(f"the database {database!r} already belongs to {location}")
@@ -83,7 +86,7 @@ class Workspace:
 
     def reopened(self) -> "Workspace":
         """The same workspace, knowing only what is stored."""
-        return Workspace(self.spark, self.root, self.database)
+        return Workspace(self.spark, self.root, self.database, read_only=self.read_only)
 
     def qualified(self, name: str) -> str:
         """The name with its database, for use in SQL."""
@@ -102,14 +105,10 @@ class Workspace:
         return is_valid_name(name) and self.spark.catalog.tableExists(self.qualified(name))
 
     def version(self, name: str) -> TableVersion | None:
-        """The published state of a stored table, or None if there is none."""
-        with self._lock:
-            if name not in self._versions:
-                version, self._last_numbers[name] = read_version(self.spark, self.home(name))
-                self._versions[name] = version
-                if self._last_numbers[name] > (version.number if version else 0):
-                    self._undo_unfinished_switch(name, version)
-            return self._versions[name]
+        """The published state of a stored table, as last read or written here, or None if there is none."""
+        if name not in self._versions:
+            self._read_again(name)
+        return self._versions[name]
 
     def scan_table(self, name: str) -> DataFrame:
         """Every row and column of a table or view."""
@@ -173,6 +172,7 @@ class Workspace:
 
     def create_table(self, name: str, ddl: str, layout: Layout = PLAIN_ORC) -> bool:
         """Create an empty table from a column list, unless it exists. Says whether it was created."""
+        self._read_again(name)
         if self.version(name):
             return False
         number, columns, folders = self.next_number(name), parse_columns(ddl).toDDL(), []
@@ -228,28 +228,51 @@ class Workspace:
 
     def leftovers(self, name: str) -> list[str]:
         """What lies in a table's folder but is no part of it: replaced or never published files."""
-        in_use = version.paths if (version := self.version(name)) else set()
-        home = self.home(name)
-        return [f"{home}/{entry}" for entry in files.list_names(self.spark, home) if entry not in in_use]
+        self._read_again(name)
+        version, home = self.version(name), self.home(name)
+        found = files.list_names(self.spark, home)
+        for folder in version.folders if version and version.layout.partition_by else ():
+            inside = files.list_names(self.spark, f"{home}/{folder.name}")
+            found += [f"{folder.name}/{entry}" for entry in inside if "=" in entry]
+        in_use = version.paths if version else set()
+        return [f"{home}/{path}" for path in found if path not in in_use]
 
     def discard_leftovers(self, name: str) -> list[str]:
         """Remove the leftovers that this application wrote, and return those of other applications."""
         return [path for path in self.leftovers(name) if not files.discard(self.spark, path)]
 
     def next_number(self, name: str) -> int:
-        """Claim the next version number of a table. The name must not belong to anything else."""
-        with self._lock:
-            if not self.version(name) and self.in_catalog(name):
-                raise ValueError(f"the name {name!r} is taken by a source, a view or another table")
-            self._last_numbers[name] += 1
-            return self._last_numbers[name]
+        """The number of a table's next version. The name must not belong to anything else."""
+        if self.read_only:
+            raise PermissionError(f"cannot write {name!r}: the workspace was opened read-only")
+        last_number = self._read_again(name)
+        if not self.version(name) and self.in_catalog(name):
+            raise ValueError(f"the name {name!r} is taken by a source, a view or another table")
+        return last_number + 1
 
     def publish(self, versions: Iterable[TableVersion]) -> None:
         """Point the catalog at finished versions, then drop the files that they replace."""
         replaced = []
         for version in versions:
             home, before = self.home(version.name), self.version(version.name)
-            pending = f"{home}/{version.file_name(pending=True)}"
+            self._switch(version, before)
+            replaced += [f"{home}/{path}" for path in (before.paths - version.paths if before else ())]
+        for path in sorted(replaced):
+            files.discard(self.spark, path)
+
+    def _read_again(self, name: str) -> int:
+        """Learn a table's version from storage, and return the last number that was used for it."""
+        with self._locks[name]:
+            version, last_number = read_version(self.spark, self.home(name))
+            self._versions[name] = version
+            if last_number > (version.number if version else 0) and not self.read_only:
+                self._undo_unfinished_switch(name, version)
+            return last_number
+
+    def _switch(self, version: TableVersion, before: TableVersion | None) -> None:
+        home = self.home(version.name)
+        pending = f"{home}/{version.file_name(pending=True)}"
+        with self._locks[version.name]:
             files.write_new(self.spark, pending, version.to_bytes())
             try:
                 self._register(version, before)
@@ -258,9 +281,6 @@ class Workspace:
                 self._undo_unfinished_switch(version.name, before)
                 raise
             self._versions[version.name] = version
-            replaced += [f"{home}/{path}" for path in (before.paths - version.paths if before else ())]
-        for path in sorted(replaced):
-            files.discard(self.spark, path)
 
     def _register(self, version: TableVersion, before: TableVersion | None) -> None:
         for statement in version.statements(self.qualified(version.name), self.home(version.name), before):

@@ -20,6 +20,7 @@ CASES = [
     ("SELECT * FROM base, nation WHERE false", "k string, s struct<z: bigint>, d date, a int, b string, c int", None),
     ("WITH c AS (SELECT k FROM base) SELECT k FROM c UNION SELECT n_name FROM nation", "k string", None),
     ("SELECT posexplode(array(k)), 1 FROM base", "place int, k string, n int", None),
+    ("SELECT s FROM base", "`odd name` struct<`odd field`: int>", None),
     ("SELECT k FROM nowhere", "k string", "unknown_table"),
     ("SELECT k FROM (SELECT k FROM nowhere)", "k string", "bad_query"),
     ("SELECT n.k FROM nation n JOIN base b ON true", "k string", "bad_query"),

@@ -110,7 +110,7 @@ def test_partitions_are_replaced_one_by_one(spark, workspace):
 
 def test_another_application_finds_the_tables_and_removes_nothing(spark, workspace, tmp_path):
     workspace.refresh_table("t", "n int", "SELECT 1")
-    workspace.replace_partitions("parts", frame(spark, "v int, p int", [(1, 2)]), Layout(partition_by="p"))
+    workspace.replace_partitions("parts", frame(spark, "v int, p int", [(1, 2), (7, 3)]), Layout(partition_by="p"))
     shutil.copytree(local(workspace.root), tmp_path / "it's a copy")
 
     other = Workspace(spark, str(tmp_path / "it's a copy"), f"{workspace.database}_copy")
@@ -119,6 +119,8 @@ def test_another_application_finds_the_tables_and_removes_nothing(spark, workspa
     other.refresh_table("t", "n int", "SELECT 2")
     assert_rows(other.scan_table("t"), [(2,)])
     assert len(other.discard_leftovers("t")) == 2 and inherited < data_files(other.home("t"))
+    other.replace_partitions("parts", frame(spark, "v int, p int", [(9, 3)]), Layout(partition_by="p"))
+    assert [local(path).name for path in other.discard_leftovers("parts") if "=" in path] == ["p=3"]
 
 
 def test_a_switch_that_was_cut_off_is_undone(spark, workspace, monkeypatch):
@@ -130,6 +132,11 @@ def test_a_switch_that_was_cut_off_is_undone(spark, workspace, monkeypatch):
         patched.setattr(files, "rename", die)
         workspace.refresh_table("t", "a string, b string", "SELECT 'a', 'b'")
 
+    reader = Workspace(spark, workspace.root, workspace.database, read_only=True)
+    assert reader.version("t").row_count == 1 and reader.scan_table("t").columns == ["a", "b"]
+    with pytest.raises(PermissionError):
+        reader.refresh_table("t", "n int", "SELECT 2")
+
     reopened = workspace.reopened()
     assert reopened.version("t").row_count == 1
     assert_rows(reopened.scan_table("t"), [(1,)])
@@ -137,6 +144,16 @@ def test_a_switch_that_was_cut_off_is_undone(spark, workspace, monkeypatch):
     assert_rows(reopened.scan_table("t"), [(3,)])
 
 
+def test_an_outdated_handle_destroys_nothing(workspace):
+    assert workspace.version("t") is None
+    workspace.reopened().refresh_table("t", "n int", "SELECT 1")
+    assert not workspace.create_table("t", "n int")
+    workspace.reopened().refresh_table("t", "n int", "SELECT n + 1 FROM t")
+    assert workspace.discard_leftovers("t") == []
+    workspace.refresh_table("t", "n int", "SELECT n + 1 FROM t")
+    assert_rows(workspace.scan_table("t"), [(3,)])
+
+
 def test_only_changed_days_are_rewritten(spark, workspace):
     first, second, third, fourth = (date(2025, 3, day) for day in (1, 2, 3, 4))
 
