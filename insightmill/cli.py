@@ -11,24 +11,41 @@ from pyspark.sql import functions as F
 from insightmill.functions.dialect import register_presto_functions
 from insightmill.operators.conversions import JSON_TIME_FORMATS
 from insightmill.plans import control, definitions, detection, lookups
+from insightmill.plans.build_log import BuildLog
 from insightmill.plans.dry_run import dry_run
 from insightmill.plans.export_lines import scan_export
 from insightmill.plans.item_store import ITEMS, ItemStore
 from insightmill.plans.keyed_tables import KEYED_SUFFIX
 from insightmill.plans.refresh import Refresh, run_cycle
 from insightmill.queries.index import all_queries
+from insightmill.reports.runs import freshness, notices_from_log
 from insightmill.session import build_session
 from insightmill.sources.bundles import scan_files
+from insightmill.sources.datasets import COLUMNS
 from insightmill.sources.results import export_results
 from insightmill.sources.workspace import Workspace
+from insightmill.streaming.definitions import follow_uploads
+from insightmill.streaming.runs import watch_runs
+from insightmill.streaming.serving import answer_lookups, count_traffic, load_exports
+from insightmill.streaming.statuses import maintain_statuses
 
 _BAD_OUTCOMES = ("failed", "blocked", "would_fail")
 
+# Each streaming job, with the table whose columns its input has.
+_STREAMS = {
+    "uploads": ("definition_uploads", follow_uploads),
+    "statuses": ("status_writes", maintain_statuses),
+    "runs": ("status_writes", watch_runs),
+    "exports": ("export_lines", load_exports),
+    "answers": ("lookup_requests", answer_lookups),
+    "traffic": ("lookup_requests", count_traffic),
+}
+
 Command = Callable[[SparkSession, argparse.Namespace], int]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if an insight failed or a lookup found nothing."""
+    """Run one command. The exit status is 1 if an insight failed or is overdue, or a lookup found nothing."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(options.master)
     if options.presto_functions:
@@ -66,6 +83,22 @@ def _dry_run(spark: SparkSession, options: argparse.Namespace) -> int:
     return _emit_outcomes(dry_run(workspace, scan_files(spark, options.definitions), sources), options)
 
 
+def _health(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Report whether each scheduled insight is as fresh as its config asks."""
+    notices = notices_from_log(BuildLog(_workspace(spark, options, read_only=True)))
+    report = freshness(scan_files(spark, options.definitions), notices, _now())
+    _emit(report, options)
+    return int(not report.where("freshness <> 'fresh'").isEmpty())
+
+
+def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run a streaming job on the Parquet files that arrive in a folder."""
+    workspace, (table, job) = _workspace(spark, options), _STREAMS[options.job]
+    stream = spark.readStream.schema(COLUMNS[table]).option("recursiveFileLookup", True).parquet(options.inbox)
+    job(stream, workspace, every=options.every).awaitTermination()
+    return 0
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a folder of gzip JSON lines as an insight's keyed store."""
     lines = scan_export(spark, options.folder, options.insight, options.key, options.exported_at or _now())
@@ -172,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     add("plan", _plan, defined)
     add("cycle", _cycle, defined)
     add("dry-run", _dry_run, defined)
+    add("health", _health, defined)
     add("leftovers", _leftovers, stored)
 
     refresh = add("refresh", _refresh, defined)
@@ -180,6 +214,11 @@ def _parser() -> argparse.ArgumentParser:
     choice.add_argument("--due", nargs="+", choices=definitions.FREQUENCIES)
     choice.add_argument("--only", nargs="+", metavar="INSIGHT")
 
+    follow = add("follow", _follow, stored)
+    follow.add_argument("job", choices=_STREAMS)
+    follow.add_argument("inbox")
+    follow.add_argument("--every", help="keep running, with this time between batches, such as '1 minute'")
+
     load = add("load", _load, stored)
     load.add_argument("insight")
     load.add_argument("folder")

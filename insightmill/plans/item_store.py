@@ -19,20 +19,17 @@ from insightmill.plans.export_lines import (
     newest_lines,
     valid_lines,
 )
-from insightmill.sources.layouts import Layout
+from insightmill.sources.batches import BatchTable
 from insightmill.sources.shards import ShardedTable
-from insightmill.sources.workspace import Change, Workspace
+from insightmill.sources.workspace import Workspace
 
 ITEMS = "items"
 
 _ITEM_DDL = """insight_name string, item_key string, item string, exported_at timestamp_ntz,
     input_file string, line_no bigint"""
-_REJECT_DDL = "input_file string, line_no bigint, insight_name string, line_text string, reason string, load_id bigint"
+_REJECT_DDL = "input_file string, line_no bigint, insight_name string, line_text string, reason string"
 _FILE_DDL = "input_file string, lines_read bigint, lines_valid bigint, run_no int"
 
-_BY_LOAD = Layout(partition_by="load_id")
-_BY_RUN = Layout(key=("input_file",), partition_by="run_no")
-
 
 def _as_items(checked: DataFrame) -> DataFrame:
     return checked.selectExpr(*ITEM, "IF(item_key IS NULL, NULL, line_text) AS item", "exported_at", *LINE)
@@ -42,18 +39,16 @@ class Quarantine:
     """The table of lines that no store accepts, each with its reason."""
 
     def __init__(self, workspace: Workspace, name: str = f"{ITEMS}__rejects") -> None:
-        self.workspace, self.name = workspace, name
-        workspace.create_table(name, _REJECT_DDL, _BY_LOAD)
+        self._table = BatchTable(workspace, name, _REJECT_DDL)
 
     def keep(self, checked: DataFrame, load_id: int | None = None) -> None:
-        """Store the bad ones among lines from `check_lines`. Using a `load_id` again replaces its lines."""
+        """Store the bad ones among lines from `check_lines`. A retry with the same `load_id` adds nothing."""
         bad = checked.where("reason IS NOT NULL").select(*LINE, "insight_name", "line_text", "reason")
-        load = F.lit(time.time_ns() if load_id is None else load_id).cast("bigint")
-        self.workspace.replace_partitions(self.name, bad.withColumn("load_id", load), _BY_LOAD)
+        self._table.append(bad, time.time_ns() if load_id is None else load_id)
 
     def lines(self) -> DataFrame:
         """`(input_file, line_no, insight_name, line_text, reason)`, once however often it was delivered."""
-        return self.workspace.scan_table(self.name).drop("load_id").distinct()
+        return self._table.rows().distinct()
 
 
 class ItemStore:
@@ -100,29 +95,25 @@ class ItemStore:
         Files must be offered whole. Their record is published only after their items are stored, so
         a run that dies in between is simply repeated.
         """
-        record = self.loaded_files()
-        if record.row_count:
-            lines = join_many_to_one(lines, record, ["input_file"], "left_anti")
-        run_no = self.workspace.version(self._files).number
-        with self._checked_once(lines) as checked, Change(self.workspace) as change:
+        finished, record = self.loaded_files(), self._file_record()
+        if finished.row_count:
+            lines = join_many_to_one(lines, finished, ["input_file"], "left_anti")
+        run_no = self.workspace.version(record.name).number
+        with self._checked_once(lines) as checked:
             once = checked.rows.selectExpr(*LINE, "reason IS NULL AS valid").distinct()
             counts = F.expr("count(*) AS lines_read"), F.expr("count_if(valid) AS lines_valid")
-            tally = once.groupBy("input_file").agg(*counts, F.lit(run_no).alias("run_no"))
-            file_count, _ = side_by_side(
-                self.workspace.spark,
-                lambda: change.write(self._files, tally, _BY_RUN, partitions=[run_no]),
-                lambda: self._take(checked),
-            )
-            return file_count
+            per_file = once.groupBy("input_file").agg(*counts, F.lit(run_no).alias("run_no"))
+            tally, _ = side_by_side(self.workspace.spark, lambda: sized(per_file), lambda: self._take(checked))
+        record.append(tally.rows, run_no)
+        return tally.row_count
 
     def loaded_files(self) -> Sized:
-        """`(input_file, lines_read, lines_valid, run_no)` for what `load_new_files` has finished."""
-        self.workspace.create_table(self._files, _FILE_DDL, _BY_RUN)
-        return self.workspace.sized_table(self._files)
+        """`(input_file, run_no, lines_read, lines_valid)` of the finished files. Later runs have greater numbers."""
+        record = self.workspace.sized_table(self._file_record().name)
+        return record.select("input_file", "run_no", "lines_read", "lines_valid")
 
-    @property
-    def _files(self) -> str:
-        return f"{self.name}__files"
+    def _file_record(self) -> BatchTable:
+        return BatchTable(self.workspace, f"{self.name}__files", _FILE_DDL, key=["input_file"])
 
     def _touched_shards(self) -> Column:
         return F.collect_set(self._table.shard_of()).alias("shards")

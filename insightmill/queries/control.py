@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from insightmill.functions.status import STATE_WORDS
 from insightmill.operators.execution import checkpointed
-from insightmill.operators.keyed import latest_per_key, upsert_by_key
+from insightmill.operators.keyed import latest_per_key, lookup_keys, upsert_by_key
 from insightmill.operators.sizing import row_count
 from insightmill.operators.snapshots import changed_keys, expand_references, unchanged_keys, union_keys
 from insightmill.operators.token_lists import extract_tokens
@@ -108,6 +108,12 @@ def latest_status_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_per_key(read_table(spark, data_dir, "status_writes"), "insight", ["written_at", "write_id"])
 
 
+def starting_status_of_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each status write with the status that its insight had before the log began; null for a new insight."""
+    writes = read_table(spark, data_dir, "status_writes").select("insight", "write_id", "write_kind").distinct()
+    return lookup_keys(read_table(spark, data_dir, "insight_status"), writes, "insight")
+
+
 def current_definition_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The definitions folder after all uploads: new files inserted, edited ones replaced, deleted ones gone."""
     uploads = definitions.latest_uploads(read_table(spark, data_dir, "definition_uploads"))

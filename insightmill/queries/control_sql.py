@@ -67,6 +67,9 @@ LATEST_STATUS_WRITES = """
 SELECT * FROM status_writes
 QUALIFY row_number() OVER (PARTITION BY insight ORDER BY written_at DESC, write_id DESC) = 1"""
 
+STARTING_STATUS_OF_WRITES = """
+SELECT DISTINCT insight, write_id, write_kind, status FROM status_writes LEFT JOIN insight_status USING (insight)"""
+
 CURRENT_DEFINITION_FILES = f"WITH {CURRENT_FILES} SELECT * FROM current_files"
 
 UPSERT_STATUS_BATCHES = """WITH named AS (

@@ -14,8 +14,9 @@ from insightmill.operators.sizing import bucket_plan
 from insightmill.plans import keyed_tables
 from insightmill.plans.export_lines import ITEM, LINE, check_lines, pack_lines, scan_packed_lines
 from insightmill.plans.item_store import ItemStore, MergedStore, Quarantine
+from insightmill.sources import files
 from insightmill.sources.datasets import read_for_parsing, read_table, workspace_over
-from insightmill.sources.json_lines import bucket_of_file, write_json_lines
+from insightmill.sources.json_lines import bucket_of_file, parse_record, scan_json_lines, write_json_lines
 from insightmill.sources.results import export_results, read_results
 from insightmill.sources.workspace import Change, Workspace
 
@@ -55,6 +56,13 @@ def export_query_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_results(spark, archive, "purchases", purchases.schema)
 
 
+def exported_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run notices, whose bodies are JSON themselves, as parsed back from the lines of gzip files."""
+    notices = read_table(spark, data_dir, "run_notices")
+    lines = scan_json_lines(spark, write_json_lines(notices, files.scratch_path(spark, "notices")))
+    return lines.select(F.inline(F.array(parse_record(F.col("line_text"), notices.schema))))
+
+
 def load_keyed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed stores after all exports were shipped as a folder of gzip files and loaded from it."""
     store = ItemStore(Workspace.scratch(spark))

@@ -12,6 +12,8 @@ SELECT 'purchases/' || unnest(['2025-03-31/09', '2025-03-31/09', '2025-04-01/00'
     visit_id, product, amount, tags, note
 FROM site_visits WHERE amount IS NOT NULL"""
 
+EXPORTED_NOTICES = "SELECT * FROM run_notices"
+
 LOAD_KEYED_TABLES = f"WITH {LINES} SELECT insight_name, item_key, item FROM store"
 
 RESUME_KEYED_LOAD = f"""WITH {LINES}

@@ -123,6 +123,13 @@ def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return workspace.scan_table("daily_sites").select("visit_day", "site_code", "visits", "revenue", rebuilt)
 
 
+def stored_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row and column of the line items, as read back from an ORC table of the workspace."""
+    workspace = Workspace.scratch(spark)
+    workspace.replace_table("line_items", read_table(spark, data_dir, "lineitem"))
+    return workspace.scan_table("line_items")
+
+
 def run_parameterized_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """A market segment's orders by month and priority, from a statement with bound values."""
     values = {"segment": "BUILDING", "first_day": date(1996, 1, 1), "end_day": date(2000, 1, 1)}

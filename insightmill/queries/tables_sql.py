@@ -27,6 +27,8 @@ SELECT CAST(visited_at AS date) AS visit_day, site_code, count(*) AS visits,
     max(max(received_at)) OVER (PARTITION BY visit_day) >= TIMESTAMP '2025-03-24' AS rebuilt
 FROM visits WHERE visited_at IS NOT NULL GROUP BY visit_day, site_code"""
 
+STORED_LINE_ITEMS = "SELECT * FROM lineitem"
+
 RUN_PARAMETERIZED_SQL = """
 SELECT CAST(date_trunc('month', o_orderdate) AS date) AS order_month, o_orderpriority AS priority,
     count(*) AS order_count, count(DISTINCT o_custkey) AS customers

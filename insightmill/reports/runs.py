@@ -14,6 +14,7 @@ from insightmill.functions import json_values as J
 from insightmill.operators.execution import checkpointed, sized, with_column_once
 from insightmill.operators.joins import aggregate_as_of, join_many_to_one
 from insightmill.plans import definitions
+from insightmill.plans.build_log import BUILT, FAILED, BuildLog
 
 # The subjects of the notices, and the hours that each frequency allows between two builds.
 SUCCEEDED, FAILURE = "SUCCEEDED", "FAILURE"
@@ -23,6 +24,17 @@ PERIOD_HOURS = {"hourly": 1, "daily": 24, "weekly": 168}
 _PRIOR_WEIGHT = 25
 
 
+def notices_from_log(log: BuildLog) -> DataFrame:
+    """A workspace's finished builds as notices, so that these reports can be made of it. Times are UTC."""
+    ended = log.entries().where(F.col("event").isin(BUILT, FAILED))
+    return ended.selectExpr(
+        "logged_at AS notice_id",
+        f"IF(event = '{BUILT}', '{SUCCEEDED}', '{FAILURE}') AS subject",
+        "to_json(struct(insight_name, run_id AS execution_id, error)) AS message_body",
+        "TIMESTAMP_NTZ '1970-01-01' + (logged_at DIV 1000) * INTERVAL 1 MICROSECOND AS published_at",
+    )
+
+
 def outcomes(notices: DataFrame) -> DataFrame:
     """`(notice_id, insight_name, published_at, failed)` for the notices that tell an outcome."""
     name = J.string_value(J.member(J.parse_object(F.col("message_body")), "insight_name"))
@@ -37,11 +49,11 @@ def _last_successes(notices: DataFrame) -> DataFrame:
     return succeeded.groupBy("insight_name").agg(F.max("published_at").alias("last_success"))
 
 
-def freshness(listing: DataFrame, notices: DataFrame) -> DataFrame:
+def freshness(listing: DataFrame, notices: DataFrame, now: datetime | None = None) -> DataFrame:
     """Whether each scheduled, unparked insight is 'fresh', 'overdue' or was 'never' built.
 
-    Gives `(insight_name, frequency, last_success, failures_since, freshness)`. The present is the
-    time of the latest notice of any kind.
+    Gives `(insight_name, frequency, last_success, failures_since, freshness)`. By default, `now` is
+    the time of the latest notice of any kind.
     """
     parked = J.string_value(J.member(F.col("config"), "run_code")).eqNullSafe(definitions.PARKED)
     scheduled = definitions.with_settings(definitions.configs(listing).where(~parked), "frequency")
@@ -54,10 +66,10 @@ def freshness(listing: DataFrame, notices: DataFrame) -> DataFrame:
         .groupBy("insight_name")
         .agg(F.count_distinct("notice_id").alias("failures"))
     )
-    now = notices.select(F.max("published_at")).scalar()
+    present = F.expr(f"TIMESTAMP_NTZ '{now}'") if now else notices.select(F.max("published_at")).scalar()
     periods = ", ".join(f"'{name}', INTERVAL {hours} HOURS" for name, hours in PERIOD_HOURS.items())
     due_by = F.expr(f"last_success + map({periods})[frequency]")
-    state = F.when(F.isnull("last_success"), "never").when(now > due_by, "overdue").otherwise("fresh")
+    state = F.when(F.isnull("last_success"), "never").when(present > due_by, "overdue").otherwise("fresh")
     return (
         scheduled.join(successes.rows, "insight_name", "left")
         .join(failures, "insight_name", "left")

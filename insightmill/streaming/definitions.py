@@ -27,7 +27,8 @@ def begin_snapshot(workspace: Workspace, listing: DataFrame) -> None:
 
 
 def follow_uploads(uploads: DataFrame, workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
-    """Apply a stream of uploads to the snapshot."""
+    """Apply a stream of uploads to the snapshot, or to an empty folder if none was begun."""
+    begin_snapshot(workspace, workspace.spark.sql("SELECT '' AS file_path, X'' AS file_bytes WHERE false"))
     return start(uploads, workspace, LIVE_SNAPSHOT, lambda batch, _: apply_uploads(workspace, batch), every=every)
 
 

@@ -8,7 +8,7 @@ from insightmill.functions.times import hour_start, hours
 from insightmill.operators.execution import checkpointed, side_by_side
 from insightmill.plans.item_store import ItemStore
 from insightmill.plans.lookups import WANTED, parse_requests, with_items
-from insightmill.sources.layouts import Layout
+from insightmill.sources.batches import BatchTable
 from insightmill.sources.workspace import Workspace
 from insightmill.streaming.daily_tables import add_to_totals
 from insightmill.streaming.deliveries import DEFAULT_DISORDER, first_deliveries
@@ -16,13 +16,6 @@ from insightmill.streaming.runner import start
 
 ANSWERS, TRAFFIC, LATE_REQUESTS = "lookup_answers", "lookup_traffic", "late_requests"
 
-# A repeated batch replaces its own partition, which makes an append happen exactly once.
-_BY_BATCH = Layout(partition_by="batch_id")
-
-
-def _append(workspace: Workspace, name: str, rows: DataFrame, batch_id: int) -> None:
-    workspace.replace_partitions(name, rows.selectExpr("*", f"{batch_id:d}L AS batch_id"), _BY_BATCH)
-
 
 def load_exports(lines: DataFrame, workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
     """Load export lines as they land. An export may span batches, and may come after a newer one."""
@@ -35,12 +28,11 @@ def answer_lookups(
 ) -> StreamingQuery:
     """Append `(request_id, method_name, lookup_value, item)` to the answers, once per request."""
     store = ItemStore(workspace)
-    columns = "request_id bigint, method_name string, lookup_value string, item string, batch_id bigint"
-    workspace.create_table(ANSWERS, columns, _BY_BATCH)
+    table = BatchTable(workspace, ANSWERS, "request_id bigint, method_name string, lookup_value string, item string")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         answers = with_items(store, parse_requests(batch).select("request_id", "method_name", *WANTED))
-        _append(workspace, ANSWERS, answers.select("request_id", "method_name", "lookup_value", "item"), batch_id)
+        table.append(answers.select("request_id", "method_name", "lookup_value", "item"), batch_id)
 
     return start(first_deliveries(requests, "received_at", max_disorder), workspace, ANSWERS, apply_batch, every=every)
 
@@ -67,14 +59,14 @@ def count_traffic(
         return parse_requests(rows).groupBy(hour, "method_name").agg(F.expr("count(*) AS requests"), malformed)
 
     add = add_to_totals(workspace, TRAFFIC, totals(requests).schema, ["hour_start", "method_name"])
-    workspace.create_table(LATE_REQUESTS, f"{requests.schema.toNullable().toDDL()}, batch_id bigint", _BY_BATCH)
+    late = BatchTable(workspace, LATE_REQUESTS, requests.schema.toNullable().toDDL())
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         new = checkpointed(batch)
         side_by_side(
             workspace.spark,
             lambda: add(totals(new.where(~too_late)), batch_id),
-            lambda: _append(workspace, LATE_REQUESTS, new.where(too_late), batch_id),
+            lambda: late.append(new.where(too_late), batch_id),
         )
 
     return start(first_deliveries(requests, "received_at", max_disorder), workspace, TRAFFIC, apply_batch, every=every)

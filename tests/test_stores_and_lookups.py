@@ -59,7 +59,7 @@ def test_files_are_recorded_only_once_they_are_loaded(spark, workspace, monkeypa
         patched.setattr(ShardedTable, "rewrite", refuse)
         store.load_new_files(lines)
     assert [store.load_new_files(lines.union(lines)) for _ in range(2)] == [1, 0]
-    assert_rows(store.loaded_files().rows, [("a/1/x", 2, 1, 1)])
+    assert_rows(store.loaded_files().rows, [("a/1/x", 1, 2, 1)])
     assert store.quarantine.lines().count() == 1
 
 

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException, PySparkException
 
 from insightmill.plans.changed_days import refresh_days
 from insightmill.sources import files
+from insightmill.sources.batches import BatchTable
 from insightmill.sources.layouts import Layout
 from insightmill.sources.workspace import Change, Workspace
 from tests.support import assert_rows, data_files, frame, local
@@ -108,6 +109,14 @@ def test_partitions_are_replaced_one_by_one(spark, workspace):
     assert kept < data_files(workspace.home("t")) and len(data_files(workspace.home("t"))) == 3
 
 
+def test_batches_are_appended_once_and_merged_as_they_pile_up(spark, workspace):
+    table = BatchTable(workspace, "t", "id bigint", max_batches=3)
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 5, 5):
+        table.append(spark.range(10 * batch_id, 10 * batch_id + 10), batch_id)
+    assert_rows(table.rows(), spark.range(60))
+    assert len(workspace.version("t").folders) <= 3
+
+
 def test_another_application_finds_the_tables_and_removes_nothing(spark, workspace, tmp_path):
     workspace.refresh_table("t", "n int", "SELECT 1")
     workspace.replace_partitions("parts", frame(spark, "v int, p int", [(1, 2), (7, 3)]), Layout(partition_by="p"))
