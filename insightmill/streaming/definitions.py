@@ -1,6 +1,7 @@
 """The fingerprint snapshot, kept current from a stream of uploads.
 
-Its table has a row per folder, with the last write to each of the three files and the fingerprint.
+A row of its table is one revision of a folder: the last write to each of the three files, and the
+fingerprint. A batch appends a revision of just the folders that it touches, and the latest counts.
 A deletion is remembered like any write, so that a late upload cannot revive the file.
 """
 
@@ -8,48 +9,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from insightmill.operators.execution import checkpointed
+from insightmill.operators.execution import sized
+from insightmill.operators.joins import join_many_to_one
+from insightmill.operators.keyed import latest_per_key
 from insightmill.plans.definitions import PARTS, judge, latest_parts
-from insightmill.sources.layouts import Layout
+from insightmill.sources.batches import BatchTable
 from insightmill.sources.workspace import Workspace
-from insightmill.streaming.runner import start
+from insightmill.streaming.runner import BEFORE_FIRST_BATCH, start
 
 LIVE_SNAPSHOT = "live_snapshot"
 
-_LAYOUT = Layout(key=("insight_name",))
+_WRITE_TYPE = "struct<uploaded_at: timestamp_ntz, upload_id: bigint, file_bytes: binary>"
+_DDL = ", ".join(
+    [
+        "insight_name string, revision bigint, insight_version string, csum string, first_csum string",
+        *(f"{part} {_WRITE_TYPE}" for part in PARTS),
+    ]
+)
 
 
 def begin_snapshot(workspace: Workspace, listing: DataFrame) -> None:
-    """Store the snapshot of the folder as it is before the first upload, unless there is one already."""
-    if not workspace.version(LIVE_SNAPSHOT):
+    """Store the folder as it is before the first upload, unless the snapshot has rows already."""
+    table = _table(workspace)
+    if table.is_empty():
         undated = listing.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS uploaded_at", "bigint(NULL) AS upload_id")
-        workspace.replace_table(LIVE_SNAPSHOT, _fingerprinted(latest_parts(undated), first_csum="csum"), _LAYOUT)
+        table.append(_revised(latest_parts(undated), BEFORE_FIRST_BATCH, first_csum="csum"), BEFORE_FIRST_BATCH)
 
 
 def follow_uploads(uploads: DataFrame, workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
-    """Apply a stream of uploads to the snapshot, or to an empty folder if none was begun."""
-    begin_snapshot(workspace, workspace.spark.sql("SELECT '' AS file_path, X'' AS file_bytes WHERE false"))
-    return start(uploads, workspace, LIVE_SNAPSHOT, lambda batch, _: apply_uploads(workspace, batch), every=every)
+    """Apply a stream of uploads, which may come in any order and any number of times."""
+    table = _table(workspace)
 
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = sized(latest_parts(batch))
+        stored = join_many_to_one(table.rows(), arrived, ["insight_name"], "left_semi")
+        writes = stored.unionByName(arrived.rows, allowMissingColumns=True).groupBy("insight_name")
+        folders = writes.agg(*(F.max(name).alias(name) for name in ("first_csum", *PARTS)))
+        table.append(_revised(folders, batch_id), batch_id)
 
-def apply_uploads(workspace: Workspace, uploads: DataFrame) -> None:
-    """Apply uploads, in any order and any number of times. Only their folders are hashed again."""
-    stored = workspace.scan_table(LIVE_SNAPSHOT)
-    arrived = checkpointed(latest_parts(uploads))
-    merged = arrived.alias("new").join(stored.alias("old"), "insight_name", "left")
-    touched = merged.selectExpr("insight_name", "first_csum", *(f"greatest(old.{p}, new.{p}) AS {p}" for p in PARTS))
-    untouched = stored.join(arrived, "insight_name", "left_anti")
-    workspace.replace_table(LIVE_SNAPSHOT, untouched.unionByName(_fingerprinted(touched)), _LAYOUT)
+    return start(uploads, workspace, LIVE_SNAPSHOT, apply_batch, every=every)
 
 
 def live_snapshot(workspace: Workspace) -> DataFrame:
     """The active definitions with their `change_kind` since the beginning: 'new', 'changed' or 'same'."""
     kind = "CASE WHEN first_csum IS NULL THEN 'new' WHEN first_csum <> csum THEN 'changed' ELSE 'same' END"
-    active = workspace.scan_table(LIVE_SNAPSHOT).where("csum IS NOT NULL")
+    active = _latest(_table(workspace).rows().drop(*PARTS)).where("csum IS NOT NULL")
     return active.selectExpr("insight_name", "insight_version", "csum", f"{kind} AS change_kind")
 
 
-def _fingerprinted(folders: DataFrame, first_csum: str = "first_csum") -> DataFrame:
+def _table(workspace: Workspace) -> BatchTable:
+    return BatchTable(workspace, LIVE_SNAPSHOT, _DDL, condense=_latest)
+
+
+def _latest(revisions: DataFrame) -> DataFrame:
+    return latest_per_key(revisions, "insight_name", "revision")
+
+
+def _revised(folders: DataFrame, revision: int, first_csum: str = "first_csum") -> DataFrame:
     contents = {part: F.col(f"{part}.file_bytes") for part in PARTS}
-    judged = judge(folders.withColumn("writes", F.struct(*PARTS)).withColumns(contents))
-    return judged.selectExpr("insight_name", "insight_version", "csum", f"{first_csum} AS first_csum", "writes.*")
+    return judge(folders.withColumn("writes", F.struct(*PARTS)).withColumns(contents)).selectExpr(
+        "insight_name",
+        f"{revision:d}L AS revision",
+        "insight_version",
+        "csum",
+        f"{first_csum} AS first_csum",
+        "writes.*",
+    )

@@ -13,6 +13,9 @@ from insightmill.operators.execution import in_session
 from insightmill.sources import files
 from insightmill.sources.workspace import Workspace, checked_name
 
+# The batch id under which a job stores what it starts from.
+BEFORE_FIRST_BATCH = -1
+
 # No result here waits for a watermark, so a batch without data would have nothing to write.
 _SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # On a mounted disk, Spark's default way of renaming a state file starts several processes each time,

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from insightmill.functions import status as S
-from insightmill.operators.execution import sized, written
+from insightmill.operators.execution import side_by_side, sized, written
 from insightmill.operators.joins import join_many_to_one
 from insightmill.plans import control
+from insightmill.sources.batches import BatchTable
 from insightmill.sources.workspace import Workspace
-from insightmill.streaming.runner import start
+from insightmill.streaming.runner import BEFORE_FIRST_BATCH, start
 
 HISTORY = "status__history"
 WRITE_KINDS = (*control.STATUS_RULES, "triggered", "deleted")
@@ -21,14 +22,16 @@ WRITE_KINDS = (*control.STATUS_RULES, "triggered", "deleted")
 WRITES_PER_FOLD = 1000
 
 # In the history, a write of the kind 'set' stands for all that came before it: `value` is the status.
+_HISTORY_DDL = "insight string, written_at timestamp_ntz, write_id bigint, write_kind string, value string"
 _RESETS = ("set", "regenerate", "deleted")
 _POSITION = "struct(written_at, write_id)"
 
 
 def maintain_statuses(writes: DataFrame, workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
     """Apply a stream of writes to the workspace's status table, which nothing else may then write."""
-    if not workspace.version(HISTORY):
-        control.set_up(workspace, control.STATUS)
+    control.set_up(workspace, control.STATUS)
+    history = BatchTable(workspace, HISTORY, _HISTORY_DDL, condense=_since_last_reset)
+    if history.is_empty():
         starting_points = workspace.scan_table(control.STATUS).selectExpr(
             "insight",
             "CAST(NULL AS timestamp_ntz) AS written_at",
@@ -36,28 +39,29 @@ def maintain_statuses(writes: DataFrame, workspace: Workspace, *, every: str | N
             "'set' AS write_kind",
             "status AS value",
         )
-        workspace.replace_table(HISTORY, starting_points)
-    return start(writes, workspace, control.STATUS, lambda batch, _: _apply(workspace, batch), every=every)
-
-
-def _apply(workspace: Workspace, batch: DataFrame) -> None:
-    arrived = batch.where(F.col("write_kind").isin(*WRITE_KINDS)).selectExpr(
-        "insight", "written_at", "write_id", "write_kind", "workflow_id AS value", "true AS arrived"
-    )
-    known = workspace.scan_table(HISTORY).withColumn("arrived", F.lit(False)).unionByName(arrived)
-    insights = sized(
-        known.groupBy("insight").agg(
-            F.expr(f"max(IF(write_kind IN {_RESETS}, {_POSITION}, NULL)) AS last_reset"),
-            F.expr("bool_or(arrived) AS touched"),
+        history.append(starting_points, BEFORE_FIRST_BATCH)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.where(F.col("write_kind").isin(*WRITE_KINDS)).selectExpr(
+            "insight", "written_at", "write_id", "write_kind", "workflow_id AS value"
+        )
+        touched, _ = side_by_side(
+            workspace.spark,
+            lambda: sized(arrived.select("insight").distinct()),
+            lambda: history.append(arrived, batch_id),
         )
-    )
-    needed = join_many_to_one(known, insights, ["insight"]).where(f"last_reset IS NULL OR {_POSITION} >= last_reset")
-    workspace.replace_table(HISTORY, needed.drop("arrived", "last_reset", "touched").distinct())
-
-    touched = insights.where("touched")
-    replayed = fold_writes(join_many_to_one(workspace.scan_table(HISTORY), touched, ["insight"], "left_semi"))
-    others = workspace.scan_table(control.STATUS).join(touched.rows, "insight", "left_anti")
-    control.store(workspace, control.STATUS, others.union(replayed))
+        relevant = _since_last_reset(join_many_to_one(history.rows(), touched, ["insight"], "left_semi"))
+        others = join_many_to_one(workspace.scan_table(control.STATUS), touched, ["insight"], "left_anti")
+        control.store(workspace, control.STATUS, others.union(fold_writes(relevant)))
+
+    return start(writes, workspace, control.STATUS, apply_batch, every=every)
+
+
+def _since_last_reset(history: DataFrame) -> DataFrame:
+    """The distinct writes that can still matter."""
+    resets = history.where(F.col("write_kind").isin(*_RESETS)).groupBy("insight")
+    marked = join_many_to_one(history, sized(resets.agg(F.expr(f"max({_POSITION}) AS reset"))), ["insight"], "left")
+    return marked.where(f"reset IS NULL OR {_POSITION} >= reset").drop("reset").distinct()
 
 
 def fold_writes(history: DataFrame, writes_per_fold: int = WRITES_PER_FOLD) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from functools import partial
+from functools import partial, partialmethod
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from insightmill.queries import streams
 from insightmill.queries.index import all_queries, duckdb_sql
+from insightmill.sources.batches import BatchTable
 from insightmill.sources.datasets import read_table
 from insightmill.streaming import definitions, insights, runner, runs, serving, statuses
 from insightmill.streaming.runner import replay
 from tests.support import assert_matches_sql, assert_rows, frame
 
 
-def test_a_batch_that_is_applied_again_after_a_crash_does_no_harm(spark, odd_dir, monkeypatch):
+def test_a_batch_that_is_applied_again_after_a_crash_and_a_merge_does_no_harm(spark, odd_dir, monkeypatch):
     crashed = set()
 
     def start_and_crash_once(stream, workspace, name, apply_batch, **options):
@@ -35,6 +36,7 @@ def test_a_batch_that_is_applied_again_after_a_crash_does_no_harm(spark, odd_dir
 
     for module in (definitions, insights, runs, serving, statuses):
         monkeypatch.setattr(module, "start", start_and_crash_once)
+    monkeypatch.setattr(BatchTable, "__init__", partialmethod(BatchTable.__init__, max_batches=2))
     jobs = [query for query in all_queries().values() if query.__module__ == streams.__name__]
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(lambda job: assert_matches_sql(job(spark, odd_dir), odd_dir, duckdb_sql(job)), jobs))
