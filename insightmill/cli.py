@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from insightmill.functions.dialect import register_presto_functions
 from insightmill.operators.conversions import JSON_TIME_FORMATS
 from insightmill.plans import control, definitions, detection, lookups
+from insightmill.plans.build import KEYED, storage_of
 from insightmill.plans.build_log import BuildLog
 from insightmill.plans.dry_run import dry_run
 from insightmill.plans.export_lines import scan_export
 from insightmill.plans.item_store import ITEMS, ItemStore
-from insightmill.plans.keyed_tables import KEYED_SUFFIX
 from insightmill.plans.refresh import Refresh, run_cycle
 from insightmill.queries.index import all_queries
 from insightmill.reports.runs import freshness, notices_from_log
@@ -112,7 +112,7 @@ def _get(spark: SparkSession, options: argparse.Namespace) -> int:
     method = lookups.METHOD_PREFIX + name
     if column := options.column:
         answer = lookups.TableResolver(workspace, name, [column]).answer(method, column, {column: options.value})
-    elif workspace.in_catalog(name + KEYED_SUFFIX):
+    elif storage_of(workspace, name) == KEYED:
         answer = lookups.get_typed(workspace, name, options.value)
     elif workspace.in_catalog(ITEMS):
         answer = lookups.get_item(ItemStore(workspace), method, options.value)

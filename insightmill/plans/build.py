@@ -19,7 +19,11 @@ from insightmill.plans.keyed_tables import (
     export_json_buckets,
     load_keyed_table,
 )
-from insightmill.sources.workspace import Change, Workspace
+from insightmill.sources.layouts import Layout
+from insightmill.sources.workspace import Change, Workspace, is_valid_name
+
+KEYED, PLAIN = "keyed", "plain"
+_STORAGE_PROPERTY = "insight.storage"
 
 Hook = Callable[[str], None]
 
@@ -77,7 +81,8 @@ def build_insight(
     try:
         _prepare(workspace, definition)
         with Change(workspace, lambda: before_publish(name)) as change:
-            row_count = change.write(name, workspace.query(_text(definition.query)), ddl=_text(definition.ddl))
+            layout = Layout(properties={_STORAGE_PROPERTY: KEYED if definition.keyed else PLAIN})
+            row_count = change.write(name, workspace.query(_text(definition.query)), layout, ddl=_text(definition.ddl))
             rows = change.read(name)
             item_count = _export_and_load(change, definition, rows, row_count) if definition.keyed else None
         workspace.publish_view(name + VIEW_SUFFIX, f"SELECT * FROM {workspace.qualified(name)}")
@@ -102,6 +107,12 @@ def run_workflow(workspace: Workspace, definition: Definition) -> None:
     build_insight(workspace, definition, log, before_marker=mark_processed)
 
 
+def storage_of(workspace: Workspace, name: str) -> str | None:
+    """`KEYED` or `PLAIN`, as the insight was last built; None if no insight of that name has a table."""
+    version = workspace.version(name) if is_valid_name(name) else None
+    return version.layout.properties.get(_STORAGE_PROPERTY) if version else None
+
+
 def error_summary(error: Exception) -> str:
     """The message of an error, without the query plan or stack trace that Spark appends."""
     cause = getattr(error, "java_exception", None)
@@ -118,12 +129,11 @@ def _prepare(workspace: Workspace, definition: Definition) -> None:
     name = definition.name
     if name.lower() in control.CONTROL_TABLES or name.lower().endswith((KEYED_SUFFIX, REJECTS_SUFFIX, VIEW_SUFFIX)):
         raise ValueError(f"the name {name!r} is reserved")
-    formats = {"": "orc"}
-    if definition.keyed:
-        formats |= {EXPORT_SUFFIX: "json", KEYED_SUFFIX: "orc", REJECTS_SUFFIX: "orc"}
-    for suffix, expected in formats.items():
-        if (version := workspace.version(name + suffix)) and version.layout.format != expected:
-            raise ValueError(f"{name + suffix!r} would name both an insight and an export")
+    if workspace.version(name) and not storage_of(workspace, name):
+        raise ValueError(f"the name {name!r} is taken by a table that is no insight")
+    if definition.keyed and storage_of(workspace, name + EXPORT_SUFFIX):
+        raise ValueError(f"the export would replace the insight {name + EXPORT_SUFFIX!r}")
+    for suffix in ("", EXPORT_SUFFIX, KEYED_SUFFIX, REJECTS_SUFFIX) if definition.keyed else ("",):
         workspace.discard_leftovers(name + suffix)
 
 

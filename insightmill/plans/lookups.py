@@ -17,6 +17,7 @@ from insightmill.functions.text import quoted
 from insightmill.operators.conversions import project_api_types, stringify_rows
 from insightmill.operators.execution import Sized, sized, with_column_once
 from insightmill.operators.keyed import filter_by_key, first_match, lookup_keys, orderable_columns
+from insightmill.plans.build import PLAIN, storage_of
 from insightmill.plans.item_store import ItemStore
 from insightmill.plans.keyed_tables import KEYED_SUFFIX
 from insightmill.sources.workspace import Workspace
@@ -151,6 +152,8 @@ class TableResolver:
 
 def api_items(workspace: Workspace, insight: str) -> tuple[Sized, str]:
     """The keyed table of a built insight in the types of the lookup API, and the name of its key."""
+    if storage_of(workspace, insight) == PLAIN:
+        raise LookupError(f"{insight!r} was last built without keyed storage")
     table = workspace.sized_table(insight + KEYED_SUFFIX)
     (key,) = workspace.version(insight + KEYED_SUFFIX).layout.key
     return Sized(project_api_types(table.rows, key), table.row_count, table.byte_count), key

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from insightmill.operators import presence
-from insightmill.operators.execution import checkpointed, sized
-from insightmill.operators.joins import aggregate_as_of, join_many_to_one
+from insightmill.operators.execution import sized
+from insightmill.operators.joins import aggregate_as_of, fits_broadcast, join_many_to_one
 from insightmill.operators.keyed import lookup_keys
 from insightmill.plans.export_lines import EXPORT, ITEM, LINE, items_by_export, lines_of, newest_exports, valid_lines
 from insightmill.plans.lookups import METHOD_PREFIX, WANTED, parse_requests
 from insightmill.sources.layouts import Layout
 from insightmill.sources.workspace import Workspace
 
+# Up to this many exports of an insight, searching them all for each request beats sorting the requests.
+_SHORT_HISTORY = 200
 _SKETCH_MERGE_TASKS = 64
 
 
@@ -24,15 +26,24 @@ def answers_as_of(requests: DataFrame, lines: DataFrame) -> DataFrame:
 
     Gives `(request_id, insight_name, lookup_value, exported_at, item)`.
     """
-    exports = checkpointed(lines.select(*EXPORT).distinct())
     asked = _well_formed(requests).selectExpr("request_id", *WANTED, "requested_at AS at").distinct()
-    known = join_many_to_one(asked, sized(exports.select("insight_name").distinct()), ["insight_name"], "left_semi")
-    dated = aggregate_as_of(
-        known, exports.selectExpr("*", "exported_at AS at"), ["insight_name"], "at", {"exported_at": F.max}
-    )
+    dated = _with_current_export(asked, lines.select(*EXPORT).distinct()).select("request_id", *WANTED, "exported_at")
     items = items_by_export(lines).withColumnRenamed("item_key", "lookup_value")
-    answers = lookup_keys(items, dated.drop("at"), [*WANTED, "exported_at"])
-    return answers.select("request_id", *WANTED, "exported_at", "item")
+    return lookup_keys(items, dated, [*WANTED, "exported_at"]).select(*dated.columns, "item")
+
+
+def _with_current_export(asked: DataFrame, exports: DataFrame) -> DataFrame:
+    """Add `exported_at` to the requests for exported insights. Short histories need no shuffle for that."""
+    history = F.count("*").over(Window.partitionBy("insight_name"))
+    counted = sized(exports.withColumn("history", history), F.expr("coalesce(max(history), 0) AS longest"))
+    if fits_broadcast(counted) and counted.metrics["longest"] <= _SHORT_HISTORY:
+        times = counted.rows.groupBy("insight_name").agg(F.collect_list("exported_at").alias("times"))
+        current = F.expr("array_max(filter(times, time -> time <= at))")
+        return asked.join(F.broadcast(times), "insight_name").withColumn("exported_at", current)
+    exported = sized(counted.rows.select("insight_name").distinct())
+    known = join_many_to_one(asked, exported, ["insight_name"], "left_semi")
+    events = counted.rows.withColumn("at", F.col("exported_at"))
+    return aggregate_as_of(known, events, ["insight_name"], "at", {"exported_at": F.max})
 
 
 def most_missed(requests: DataFrame, lines: DataFrame, top: int = 10) -> DataFrame:

@@ -115,12 +115,18 @@ def test_a_failed_load_leaves_the_insights_table_as_it_was(workspace):
     before = data_files(workspace.root)
     with pytest.raises(BuildFailed, match="insight_key"):
         build_insight(workspace, Definition("t", "SELECT 'new'", "renamed string", keyed=True, key="k"))
-    with pytest.raises(BuildFailed, match="both an insight and an export"):
+    with pytest.raises(BuildFailed, match="taken by a table that is no insight"):
         build_insight(workspace, Definition("t_json", "SELECT 1", "n int"))
     assert_rows(workspace.run_sql("SELECT * FROM t JOIN t_json USING (k) JOIN t__keyed USING (k)"), [("old",)])
     assert data_files(workspace.root) == before and completed(workspace) == {}
 
 
+def test_an_export_never_replaces_an_insight(workspace):
+    build_insight(workspace, Definition("t_json", "SELECT 1", "n int"))
+    with pytest.raises(BuildFailed, match="would replace the insight"):
+        build_insight(workspace, Definition("t", "SELECT 'x'", "k string", keyed=True, key="k"))
+
+
 def test_a_workflow_takes_its_insight_out_of_processing(spark, workspace):
     rows = [("t", "PENDING,t_Wxyz"), ("other", "PROCESSING,x")]
     control.import_state(workspace, statuses=frame(spark, "a string, b string", rows))

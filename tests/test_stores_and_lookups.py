@@ -130,3 +130,10 @@ def test_a_typed_item(workspace):
     build_insight(workspace, Definition("t", "SELECT 'x', 7, 1.50", "k string, n int, d decimal(5,2)", True, "k"))
     assert lookups.get_typed(workspace, "t", "x") == ("hit", {"k": "x", "n": 7, "d": 1.5})
     assert lookups.get_typed(workspace, "t", "X") == ("miss", None)
+
+
+def test_items_are_not_served_once_their_insight_is_no_longer_keyed(workspace):
+    for keyed in (True, False):
+        build_insight(workspace, Definition("t", "SELECT 'x'", "k string", keyed, "k"))
+    with pytest.raises(LookupError, match="without keyed storage"):
+        lookups.get_typed(workspace, "t", "x")
