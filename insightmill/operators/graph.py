@@ -15,10 +15,11 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.operators.execution import Sized, in_session, sized, written
+from insightmill.operators.execution import Sized, checkpointed, in_session, sized, written
 from insightmill.operators.joins import join_many_to_one
 
 STEPS_PER_CHECKPOINT = 6
+_ORDERS_PER_ATTEMPT = 4
 _LEAST_BYTES_PER_TASK = 2**18
 _MOST_BYTES_PER_TASK = 2**25
 
@@ -132,7 +133,7 @@ def evaluate_in_order(nodes: DataFrame, evaluate: Callable[[Column, Column], Col
     return _settle(start, links, step).rows.select("node", "state.own", "state.need_count", "state.value")
 
 
-def _shuffled_labels(nodes: DataFrame, name: str, seed: int) -> DataFrame:
+def _shuffled_labels(nodes: DataFrame, name: str, seed: int | str) -> DataFrame:
     """Start each node with its name, behind a hash, so that no order of names is a worst case."""
     label = f"named_struct('rank', xxhash64({name}, {seed}), 'name', {name}) AS state"
     return nodes.select("node").distinct().selectExpr("node", label, "true AS fresh")
@@ -154,7 +155,7 @@ def _name_groups(members: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """`(node, group_id, group_size)` for each node, joining them along edges in either direction."""
     members = nodes.select("node").join(_component_labels(edges, 0), "node", "left")
-    return _name_groups(sized(members.selectExpr("node", "coalesce(label, node) AS label")).rows)
+    return _name_groups(checkpointed(members.selectExpr("node", "coalesce(label, node) AS label")))
 
 
 def _component_labels(edges: DataFrame, level: int) -> DataFrame:
@@ -201,23 +202,37 @@ def cycles(edges: DataFrame) -> DataFrame:
     ends disagree is on none. Where the two are the same label, its whole group is found; the
     remaining edges are tried again with new labels.
     """
-    upstream_and_downstream = """inline(array(
-        struct(struct(src AS name, true AS up) AS src, struct(dst AS name, true AS up) AS dst),
-        struct(struct(dst AS name, false AS up) AS src, struct(src AS name, false AS up) AS dst)))"""
-    both_labels = "struct(max(IF(node.up, state.name, NULL)) AS up, max(IF(node.up, NULL, state.name)) AS down)"
-    edges = written(_trim(edges))
-    found = []
+    # A node that only waits for itself needs no search, and would keep its whole chain from being trimmed.
+    found = [edges.where("src = dst").selectExpr("src AS node", "NULL AS label")]
+    edges = written(_trim(edges.where("src <> dst")))
     for attempt in count():
-        links = _links(edges.selectExpr(upstream_and_downstream))
-        nodes = links.rows.selectExpr("explode(array(node, dst)) AS node")
-        lowest = _settle(_shuffled_labels(nodes, "node.name", attempt), links, _keep_lowest()).rows
-        labels = lowest.groupBy("node.name").agg(F.expr(both_labels)).toDF("node", "label")
-        agreeing = sized(
-            _label_ends(edges, sized(labels)).where("src_label = dst_label").select("src", "dst", "src_label.*"),
-            F.expr("count_if(up <> down) AS open"),
-            store=written,
-        )
-        found.append(agreeing.rows.where("up = down").selectExpr("src AS node", "up AS label"))
-        if not agreeing.metrics["open"]:
-            return _name_groups(reduce(DataFrame.union, found).distinct())
-        edges = agreeing.rows.where("up <> down").select("src", "dst")
+        labelled = _label_ends(edges, sized(_lowest_both_ways(edges, attempt))).where("src_label = dst_label")
+        group = "get(filter(src_label, lowest -> lowest.up = lowest.down), 0).up AS label"
+        agreeing = sized(labelled.selectExpr("src", "dst", group), F.expr("count(label) AS grouped"), store=written)
+        found.append(agreeing.rows.where("label IS NOT NULL").select("src", "label"))
+        if agreeing.metrics["grouped"] == agreeing.row_count:
+            break
+        edges = agreeing.rows.where("label IS NULL").select("src", "dst")
+    members = reduce(DataFrame.union, found).groupBy("node").agg(F.expr("coalesce(max(label), node) AS label"))
+    return _name_groups(checkpointed(members))
+
+
+def _lowest_both_ways(edges: DataFrame, attempt: int) -> DataFrame:
+    """`(node, label)`: for each of a few orders of the nodes, the lowest one `up`stream and `down`stream.
+
+    Each order and direction works on its own copy of the graph, so all share the same steps.
+    """
+    orders = range(attempt * _ORDERS_PER_ATTEMPT, (attempt + 1) * _ORDERS_PER_ATTEMPT)
+    lanes = ", ".join(f"({order} AS order, {up} AS up)" for order in orders for up in ("true", "false"))
+    copies = edges.selectExpr("*", f"inline(array({lanes}))").selectExpr(
+        "struct(IF(up, src, dst) AS name, order, up) AS src", "struct(IF(up, dst, src) AS name, order, up) AS dst"
+    )
+    links = _links(copies)
+    nodes = links.rows.selectExpr("explode(array(node, dst)) AS node")
+    lowest = _settle(_shuffled_labels(nodes, "node.name", "node.order"), links, _keep_lowest()).rows
+
+    def lowest_in(order: int, up: str) -> str:
+        return f"max(IF(node.order = {order} AND node.up = {up}, state.name, NULL))"
+
+    pairs = ", ".join(f"({lowest_in(order, 'true')} AS up, {lowest_in(order, 'false')} AS down)" for order in orders)
+    return lowest.groupBy("node.name").agg(F.expr(f"array({pairs})")).toDF("node", "label")

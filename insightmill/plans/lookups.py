@@ -16,6 +16,7 @@ from insightmill.functions import json_values as J
 from insightmill.functions.text import quoted
 from insightmill.operators.conversions import project_api_types, stringify_rows
 from insightmill.operators.execution import Sized, sized, with_column_once
+from insightmill.operators.joins import fits_broadcast, join_many_to_one
 from insightmill.operators.keyed import filter_by_key, first_match, lookup_keys, orderable_columns
 from insightmill.plans.build import PLAIN, storage_of
 from insightmill.plans.item_store import ItemStore
@@ -25,6 +26,8 @@ from insightmill.sources.workspace import Workspace
 METHOD_PREFIX = "get_"
 WANTED = ("insight_name", "lookup_value")
 
+_COLUMN_AND_VALUE = ["key_name", "lookup_value"]
+
 
 class Answer(NamedTuple):
     """The answer to a single request. `value` is None unless the outcome is 'hit'."""
@@ -117,7 +120,8 @@ class TableResolver:
             & F.isnotnull("lookup_value")
         ).eqNullSafe(True)
         outcome = refused.when(~servable, "500").when(F.isnull("_first"), "miss").otherwise("hit")
-        answers = lookup_keys(self._first_rows(), parsed, ["key_name", "lookup_value"]).select(
+        asked = sized(parsed)
+        answers = join_many_to_one(asked, self._first_rows(asked), _COLUMN_AND_VALUE, "left").select(
             "request_id", outcome.alias("outcome"), F.when(servable, F.col("_first")).alias("_first")
         )
         return stringify_rows(answers.select("request_id", "outcome", "_first.*"), keep=["request_id"])
@@ -136,7 +140,8 @@ class TableResolver:
         found = stringify_rows(first.select(*map(quoted, self.columns or rows.columns))).first()
         return Answer("miss") if found is None else Answer("hit", found.asDict())
 
-    def _first_rows(self) -> Sized:
+    def _first_rows(self, asked: Sized) -> Sized:
+        """The first row for each value of each lookup column; of the asked values only, if those are few."""
         rows = self.workspace.scan_table(self.table)
         keys = [
             F.struct(F.lit(name).alias("key_name"), F.col(quoted(name)).cast("string").alias("lookup_value"))
@@ -147,7 +152,9 @@ class TableResolver:
             F.struct(*map(quoted, self.order or orderable_columns(rows))).alias("_order"),
             F.struct(*map(quoted, self.columns or rows.columns)).alias("_first"),
         ).where("lookup_value IS NOT NULL")
-        return sized(candidates.groupBy("key_name", "lookup_value").agg(F.expr("min_by(_first, _order) AS _first")))
+        if fits_broadcast(asked):
+            candidates = candidates.join(F.broadcast(asked.rows), _COLUMN_AND_VALUE, "left_semi")
+        return sized(candidates.groupBy(*_COLUMN_AND_VALUE).agg(F.expr("min_by(_first, _order) AS _first")))
 
 
 def api_items(workspace: Workspace, insight: str) -> tuple[Sized, str]:

@@ -122,7 +122,10 @@ class Workspace:
         return Sized(self.scan_table(name), version.row_count, sum(f.byte_count for f in version.folders))
 
     def run_sql(self, statement: str, args: Mapping[str, Any] | None = None) -> DataFrame:
-        """Run one statement, with bare table names resolved here. `args` fill its `:name` markers."""
+        """Run one statement. `args` fill its `:name` markers.
+
+        Bare table names are those of this database, unless, as always in Spark, a temporary view has them.
+        """
         catalog = self.spark.catalog
         with _current_database_lock:
             previous = catalog.currentDatabase()

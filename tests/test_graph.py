@@ -72,6 +72,12 @@ def test_cycles(edges):
     assert_rows(graph.cycles(edges), expected)
 
 
+def test_a_long_row_of_cycles_needs_several_attempts(spark):
+    pairs = spark.range(12).selectExpr("2 * id AS first", "2 * id + 1 AS second")
+    edges = pairs.selectExpr("stack(3, first, second, second, first, second, second + 1) AS (src, dst)")
+    assert_rows(graph.cycles(edges), [(node, node - node % 2, 2) for node in range(24)])
+
+
 def test_connected_components(spark, edges):
     undirected = EDGES + [(dst, src) for src, dst in EDGES]
     groups = {node: distances(node, undirected) for node in NODES}
