@@ -14,7 +14,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from insightmill.sources.datasets import COLUMNS
-from tests.support import arrow_table
+from tests.support import arrow_table, definition
 
 TABLES = {name: ddl for name, ddl in COLUMNS.items() if name != "release_files"} | {
     "orders": """o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,
@@ -40,6 +40,7 @@ COLUMN_LISTS = [
     "s struct<a:int, b:array<map<string,int>>>, k string",
     "t array<decimal(12,2)>,u array<decimal>, w date",
 ]
+LINKED_CYCLES = {"a": ["b"], "b": ["a", "b", "c"], "c": ["d"], "d": ["e"], "e": ["f"], "f": ["d", "g"], "g": ["g"]}
 ORDER_DATES = [None, datetime(1996, 1, 1), datetime(1999, 12, 31, 23, 59, 59, 999999), datetime(2000, 1, 1)]
 
 
@@ -138,6 +139,8 @@ class _Maker(random.Random):
     def tables(self) -> dict[str, list[tuple]]:
         files = dict(self.definition_file(n, part) for n in NAMES for part in range(3) if self.random() < 0.96)
         files |= {"top.txt": b"", "n1/old/config.json": b"{}", "extra/Config.json": b"{}", "n2/N2.hql": b"x"}
+        for name, needs in LINKED_CYCLES.items():
+            files |= definition(name, depends_on=needs, regenerate="all")
         kinds = ["changed", "processed", "triggered"] * 4 + ["regenerate", "deleted", "Changed", "set", None]
         visits = self.log(300, self.visit)
         return {

@@ -39,7 +39,10 @@ def test_dispatch_decides_as_stated_and_issues_well_formed_ids(spark, any_dir):
 def test_export_loses_nothing_and_keeps_each_key_in_one_bucket(spark, any_dir):
     exported = exports.export_json_buckets(spark, any_dir)
     assert_matches_sql(exported.drop("bucket_count", "bucket_id"), any_dir, "FROM site_visits")
-    assert exported.where("bucket_count <> 1 OR NOT bucket_id <=> 0").isEmpty()
+    placed = exported.select("account_ref", "bucket_id", "bucket_count").distinct().collect()
+    assert len(placed) == len({row.account_ref for row in placed})
+    buckets = exported.count() // 50_000 + 1
+    assert all(row.bucket_count == buckets and row.bucket_id in range(buckets) for row in placed)
 
 
 def test_larger_export_has_several_buckets(spark, data_root):
