@@ -95,7 +95,8 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     workspace, (table, job) = _workspace(spark, options), _STREAMS[options.job]
     stream = spark.readStream.schema(COLUMNS[table]).option("recursiveFileLookup", True).parquet(options.inbox)
-    job(stream, workspace, every=options.every).awaitTermination()
+    order = {"max_disorder": None} if options.any_order and job in (answer_lookups, count_traffic) else {}
+    job(stream, workspace, every=options.every, **order).awaitTermination()
     return 0
 
 
@@ -217,6 +218,7 @@ def _parser() -> argparse.ArgumentParser:
     follow = add("follow", _follow, stored)
     follow.add_argument("job", choices=_STREAMS)
     follow.add_argument("inbox")
+    follow.add_argument("--any-order", action="store_true", help="the files are not in the order of received_at")
     follow.add_argument("--every", help="keep running, with this time between batches, such as '1 minute'")
 
     load = add("load", _load, stored)
