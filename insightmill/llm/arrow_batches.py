@@ -29,3 +29,13 @@ def offsets_of(sizes: np.ndarray) -> np.ndarray:
 def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """The values, split into one list between each two offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def to_bytes(batch: pa.RecordBatch) -> bytes:
+    """Rows as one value, in Arrow's stream format."""
+    return batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()
+
+
+def from_bytes(value: bytes) -> pa.RecordBatch:
+    """The rows that `to_bytes` was given."""
+    return pa.ipc.open_stream(value).read_next_batch()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightmill.llm.buckets import BucketedFolder
-from insightmill.llm.documents import WHITE_SPACE, broadcast_if_small, id_and_text, shuffle_width, whole_text
+from insightmill.llm.documents import WHITE_SPACE, id_and_text, keep_rows, shuffle_width
 from insightmill.operators.execution import sized, written
 from insightmill.operators.joins import join_many_to_one
 from insightmill.sources import files
@@ -53,39 +53,24 @@ class DigestIndex:
         return self._by_bucket(firsts).join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, docs: DataFrame) -> DataFrame:
-        """Take in a batch, and return `(doc_id, digest, keep_id, kept)` for each of its rows.
+        """Take in a batch, and return `(doc_id, text_hash, digest, keep_id, kept)` for each of its rows.
 
         Of equal texts the one that the index already knows stays, or else the batch's smallest
         `doc_id`. A null id stays only where no other id has its text. Rows with the same id and text
-        get the same answer. Adding a batch again, also after a failure midway, adds only what is
-        missing and gives the same answers.
+        get the same answer, and `text_hash` tells different texts under one id apart. Adding a batch
+        again, also after a failure midway, adds only what is missing and gives the same answers.
         """
-        digests = written(id_and_text(docs).select("doc_id", text_digest(F.col("text")).alias("digest")))
+        hashes = F.xxhash64("text").alias("text_hash"), text_digest(F.col("text")).alias("digest")
+        digests = written(id_and_text(docs).select("doc_id", *hashes))
         self._folder.append(self.unseen(digests))
         in_batch = self._by_bucket(digests.select("digest").distinct())
         keepers = sized(self.entries().join(in_batch.hint("merge"), "digest", "left_semi"), store=written)
         decided = join_many_to_one(digests, keepers, ["digest"])
-        return decided.select("doc_id", "digest", "keep_id", F.expr("doc_id <=> keep_id AS kept"))
+        return decided.select("doc_id", "text_hash", "digest", "keep_id", F.expr("doc_id <=> keep_id AS kept"))
 
     def drop_copies(self, docs: DataFrame) -> DataFrame:
         """`add` a batch and return one whole row for each text of it that stays, also of repeated rows."""
-        by_id = self.add(docs).groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("any_kept"))
-        shared_id = F.expr("count_if(any_kept) AS shared")
-        special = sized(by_id.where("rows > 1 OR NOT any_kept"), shared_id, store=written)
-
-        def matching(ids: DataFrame, how: str) -> DataFrame:
-            return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
-
-        plain = matching(broadcast_if_small(special), "left_anti")
-        if not special.metrics["shared"]:
-            return plain
-        return plain.union(self._one_per_text(matching(broadcast_if_small(special.where("any_kept")), "left_semi")))
-
-    def _one_per_text(self, docs: DataFrame) -> DataFrame:
-        """Decide by digest among rows that their id does not tell apart."""
-        keyed = docs.select("doc_id", text_digest(whole_text()).alias("digest"), F.struct("*").alias("row"))
-        single = keyed.groupBy("doc_id", "digest").agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
-        return single.join(self.entries(), "digest").where("doc_id <=> keep_id").select("row.*")
+        return keep_rows(docs, self.add(docs))
 
     def _by_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.repartition(self._folder.buckets, "digest")

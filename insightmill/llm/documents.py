@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.operators.execution import Sized
+from insightmill.operators.execution import Sized, sized, written
 from insightmill.operators.joins import fits_broadcast
 
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -43,3 +43,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     one_each = known.groupBy("doc_id").agg(F.min("label").alias("label"))
     chosen = one_each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     return id_and_text(docs).join(F.broadcast(chosen), "doc_id")
+
+
+def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
+    """The whole rows of `docs` that stay, each once, given `(doc_id, text_hash, kept)` for every row.
+
+    `text_hash` is the `xxhash64` of `whole_text`. It matters only where an id is repeated, null included.
+    """
+    by_id = decisions.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("any_kept"))
+    special = sized(by_id.where("rows > 1 OR NOT any_kept"), F.expr("count_if(any_kept) AS repeated"), store=written)
+
+    def matching(ids: DataFrame, how: str) -> DataFrame:
+        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+
+    plain = matching(broadcast_if_small(special), "left_anti")
+    if not special.metrics["repeated"]:
+        return plain
+    keyed = matching(broadcast_if_small(special.where("any_kept")), "left_semi").select(
+        F.col("doc_id").alias("id"), F.xxhash64(whole_text()).alias("hash"), F.struct("*").alias("row")
+    )
+    single = keyed.groupBy("id", "hash").agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
+    chosen = single.join(decisions.where("kept"), F.expr("id <=> doc_id AND hash = text_hash"), "left_semi")
+    return plain.union(chosen.select("row.*"))

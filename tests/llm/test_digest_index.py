@@ -25,7 +25,7 @@ def test_digests_ignore_only_the_kind_and_length_of_white_space(spark, index):
         for number, text in enumerate(normalised)
     ]
     decided = index.add(documents(spark, enumerate(texts)))
-    assert_rows(decided, expected)
+    assert_rows(decided.drop("text_hash"), expected)
     assert_no_python(decided)
 
 
