@@ -10,12 +10,37 @@ from pyspark.sql import types as T
 
 # A whole string with its content in group 1, or else a number in group 2.
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
+# A whole string in group 1, or else the start of an over-long run of digits in group 2.
+_STRING_OR_LONG_DIGITS = r'("(?:[^"\\]++|\\.)*+")|(?<!\d)(\d{300})\d++'
+# The limits of Spark's JSON parser: characters in a number, levels of nesting, and characters in a name or string.
+_LONGEST_NUMBER, _DEEPEST_NESTING, _LONGEST_NAME, _LONGEST_STRING = 1_000, 1_000, 50_000, 20_000_000
 # Anything nearer to zero is zero in every decimal type.
 _BELOW_ANY_SCALE = 1e-40
 # How the name of a variant's type begins, for each JSON type other than number.
 _TYPE_PREFIXES = {"STR": "string", "BOO": "boolean", "ARR": "array", "OBJ": "object", "VOI": "null"}
 
 
+def parse(text: Column) -> Column:
+    """Strict JSON as a variant, else null. A number too long for the parser loses digits but stays a number."""
+    shortened = F.regexp_replace(text, _STRING_OR_LONG_DIGITS, "$1$2")
+    return F.coalesce(F.try_parse_json(text), F.when(F.length(text) > _LONGEST_NUMBER, F.try_parse_json(shortened)))
+
+
+def is_beyond_parser(text: Column) -> Column:
+    """Whether `parse` may refuse a text for its size alone: its depth, or the length of a name or string."""
+
+    def step(state: Column, bracket: Column) -> Column:
+        depth = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.array(depth, F.greatest(depth, state[1]))
+
+    brackets = F.regexp_extract_all(F.regexp_replace(text, _STRING_OR_NUMBER, ""), F.lit(r"[\[\]{}]"), 0)
+    return (F.length(text) > _DEEPEST_NESTING) & (
+        (F.length(text) > _LONGEST_STRING)
+        | text.rlike(rf'"[^"]{{{_LONGEST_NAME},}}+"\s*:')
+        | (F.aggregate(brackets, F.lit([0, 0]), step)[1] > _DEEPEST_NESTING)
+    )
+
+
 def members(value: Column) -> Column:
     """The members of a JSON object as `map<string,variant>`; null for any other value."""
     return value.try_cast("map<string,variant>")
@@ -28,7 +53,7 @@ def elements(value: Column) -> Column:
 
 def parse_object(text: Column) -> Column:
     """The members of a JSON text; null unless it is strict JSON and an object."""
-    return members(F.try_parse_json(text))
+    return members(parse(text))
 
 
 def member(object_members: Column, name: str | Column) -> Column:

@@ -22,9 +22,13 @@ class Screened(NamedTuple):
 
 
 def check_json(lines: DataFrame, column: str = "line_text") -> DataFrame:
-    """Add `record`, the parsed line, and `reason`: 'short_line', 'bad_json' or null."""
-    reason = F.when(F.length(column) < MIN_LINE_LENGTH, "short_line").when(F.isnull("record"), "bad_json")
-    return with_column_once(lines, "record", F.try_parse_json(column)).withColumn("reason", reason)
+    """Add `record`, the parsed line, and `reason`: 'short_line', 'bad_json' or null.
+
+    A line that may be JSON, but is nested too deeply or too long for the parser, is 'beyond_limits'.
+    """
+    unparsed = F.when(J.is_beyond_parser(F.col(column)), "beyond_limits").otherwise("bad_json")
+    reason = F.when(F.length(column) < MIN_LINE_LENGTH, "short_line").when(F.isnull("record"), unparsed)
+    return with_column_once(lines, "record", J.parse(F.col(column))).withColumn("reason", reason)
 
 
 def check_key(records: DataFrame, key: str | Column, *, numeric_keys: bool = False) -> DataFrame:

@@ -30,6 +30,11 @@ KEYS_OR_REASONS = {
     '"{\\"k\\":\\"a\\"}"': (None, "missing_key"),
     '{"k":7}': (None, "non_string_key"),
     '{"k":["a"]}': (None, "non_string_key"),
+    f'{{"k":"{"7" * 1200}","n":-{"1" * 1200}.{"2" * 1200}}}': ("7" * 1200, None),
+    f'{{"k":"a","n":0{"1" * 1200}}}': (None, "bad_json"),
+    f'{{"k":"a","n":{"[" * 900}{"]" * 900}}}': ("a", None),
+    f'{{"k":"a","n":{"[" * 1100}{"]" * 1100}}}': (None, "beyond_limits"),
+    f'{{"k":"{"[" * 1100}"': (None, "bad_json"),
     '{"k":""}': (None, "blank_key"),
     '{"k":" \\t\\n\\u00a0\\u001c\\u0085\\u3000"}': (None, "blank_key"),
 }
@@ -48,7 +53,7 @@ def test_accepted_and_rejected_lines_make_up_the_input(spark):
     records, unparsed = filter_valid_json(lines_of(spark, KEYS_OR_REASONS))
     keyed, unkeyed = filter_valid_key(records, "k")
     assert_rows([row.line_text for part in (keyed, unkeyed, unparsed) for row in part.collect()], KEYS_OR_REASONS)
-    assert {row.reason for row in unparsed.collect()} == {"short_line", "bad_json"}
+    assert {row.reason for row in unparsed.collect()} == {"short_line", "bad_json", "beyond_limits"}
 
 
 def test_numeric_keys_become_text_on_request(spark):
@@ -60,7 +65,7 @@ def test_numeric_keys_become_text_on_request(spark):
 def test_a_line_is_parsed_once_however_it_is_filtered(spark):
     lines = spark.range(1).selectExpr("CAST(id AS string) AS line_text")
     accepted = filter_valid_key(filter_valid_json(lines).accepted, "k").accepted
-    assert plan_of(accepted).count("parseJson") == 1
+    assert plan_of(accepted).count("parseJson(line_text") == 1
 
 
 def test_numbers_keep_their_digits(spark):
@@ -71,6 +76,8 @@ def test_numbers_keep_their_digits(spark):
         "999999999999999999.99999999999999999999": Decimal("999999999999999999.99999999999999999999"),
         "999999999999999999.999999999999999999995": None,
         "0." + "3" * 60: Decimal("0." + "3" * 20),
+        "0." + "6" * 1200: Decimal("0." + "6" * 19 + "7"),
+        "1" * 1200: None,
         "1e-999999999": 0,
         "0e50": 0,
         "1e999999999": None,
