@@ -8,6 +8,10 @@ from insightmill.operators.execution import with_column_once
 from insightmill.plans import definitions
 from insightmill.plans.lookups import METHOD_PREFIX
 
+# What GraphQL accepts as a name of one's own, and the type names that every schema has already.
+_NAME = r"r'\A(?!__)[A-Za-z_]\w*\z'"
+_TAKEN_TYPE_NAMES = ("Boolean", "Float", "ID", "Int", "Mutation", "Query", "String", "Subscription")
+
 
 def _api_fields(listing: DataFrame) -> DataFrame:
     """One row per column list; its `fields` are the entries with `api_type` added."""
@@ -33,14 +37,18 @@ def api_columns(listing: DataFrame) -> DataFrame:
 def api_types(listing: DataFrame) -> DataFrame:
     """The GraphQL text that publishes each insight: its `type_definition` and its `query_field`.
 
-    Both are null, and `obstacle` says why, if a column has an 'unsupported_type' or there is 'no_key'.
+    Both are null, and `obstacle` says why, if a column has an 'unsupported_type', there is 'no_key', or
+    GraphQL would refuse a 'bad_type_name', a 'bad_field_name' or a 'repeated_field'.
     """
     fields = _api_fields(listing).selectExpr(
         "insight_name",
         "transform(fields, f -> f.column_name || ': ' || f.api_type) AS lines",
         "try_element_at(filter(lines, line -> endswith(line, '!')), 1) AS key_line",
-        """CASE WHEN exists(fields, f -> f.api_type IS NULL) THEN 'unsupported_type'
-                WHEN key_line IS NULL THEN 'no_key' END AS obstacle""",
+        f"""CASE WHEN exists(fields, f -> f.api_type IS NULL) THEN 'unsupported_type'
+                 WHEN key_line IS NULL THEN 'no_key'
+                 WHEN insight_name NOT RLIKE {_NAME} OR insight_name IN {_TAKEN_TYPE_NAMES} THEN 'bad_type_name'
+                 WHEN exists(fields, f -> f.column_name NOT RLIKE {_NAME}) THEN 'bad_field_name'
+                 WHEN size(array_distinct(fields.column_name)) < size(fields) THEN 'repeated_field' END AS obstacle""",
     )
     type_definition = r"'type ' || insight_name || ' {\n' || array_join(lines, '\n') || '\n}\n'"
     query_field = f"'{METHOD_PREFIX}' || insight_name || '(' || key_line || '): ' || insight_name"

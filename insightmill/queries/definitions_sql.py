@@ -13,6 +13,8 @@ SCAN_DEFINITION_BUNDLES = f"""WITH {DEFINITIONS}
 SELECT insight_name, config_bytes, query_bytes, ddl_bytes FROM folders
 WHERE config_bytes IS NOT NULL AND query_bytes IS NOT NULL AND ddl_bytes IS NOT NULL"""
 
+SCAN_DEFINITION_FOLDER = f"{SCAN_DEFINITION_BUNDLES} AND insight_name NOT IN ('', '.', '..')"
+
 VALIDATE_DEFINITIONS = f"WITH {DEFINITIONS} SELECT insight_name, verdict FROM folders"
 
 UNPARKED_INSIGHTS = f"""WITH {DEFINITIONS}
@@ -51,7 +53,13 @@ RENDER_API_TYPES = f"""WITH {_API_COLUMNS}, gathered AS (
     SELECT insight_name, string_agg(column_name || ': ' || api_type, chr(10) ORDER BY column_no) AS body,
         first(column_name || ': ' || api_type ORDER BY column_no) FILTER (api_type LIKE '%!') AS argument,
         CASE WHEN count(api_type) < count(column_no) THEN 'unsupported_type'
-             WHEN argument IS NULL THEN 'no_key' END AS obstacle
+             WHEN argument IS NULL THEN 'no_key'
+             WHEN NOT regexp_full_match(insight_name, '[A-Za-z_][A-Za-z0-9_]*') OR starts_with(insight_name, '__')
+                 OR insight_name IN ('Boolean', 'Float', 'ID', 'Int', 'Mutation', 'Query', 'String', 'Subscription')
+                 THEN 'bad_type_name'
+             WHEN bool_or(NOT regexp_full_match(column_name, '[a-z_][a-z0-9_]*') OR starts_with(column_name, '__'))
+                 THEN 'bad_field_name'
+             WHEN count(DISTINCT column_name) < count(*) THEN 'repeated_field' END AS obstacle
     FROM column_lists LEFT JOIN api_columns USING (insight_name) GROUP BY insight_name
 )
 SELECT insight_name,
