@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 from insightmill.functions.dialect import register_presto_functions
 from insightmill.operators.conversions import JSON_TIME_FORMATS
 from insightmill.plans import control, definitions, detection, lookups
-from insightmill.plans.build import KEYED, storage_of
+from insightmill.plans.api_entries import KEYED_ROUTE, entry_of, stored_entries
 from insightmill.plans.build_log import BuildLog
 from insightmill.plans.dry_run import dry_run
+from insightmill.plans.export_folders import load_export_folders
 from insightmill.plans.export_lines import scan_export
-from insightmill.plans.item_store import ITEMS, ItemStore
+from insightmill.plans.item_store import ItemStore
 from insightmill.plans.refresh import Refresh, run_cycle
+from insightmill.plans.retirement import retire_deleted
+from insightmill.plans.routing import get_routed
 from insightmill.queries.index import all_queries
 from insightmill.reports.runs import freshness, notices_from_log
 from insightmill.session import build_session
@@ -95,8 +98,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     workspace, (table, job) = _workspace(spark, options), _STREAMS[options.job]
     stream = spark.readStream.schema(COLUMNS[table]).option("recursiveFileLookup", True).parquet(options.inbox)
-    order = {"max_disorder": None} if options.any_order and job in (answer_lookups, count_traffic) else {}
-    job(stream, workspace, every=options.every, **order).awaitTermination()
+    job(stream, workspace, every=options.every).awaitTermination()
     return 0
 
 
@@ -107,18 +109,40 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _load_all(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Load a tree of export files, with a folder per insight, keyed as the definitions say."""
+    store, listing = ItemStore(_workspace(spark, options)), scan_files(spark, options.definitions)
+    return _emit(load_export_folders(store, options.exports, listing), options)
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Rewrite the loaded stores as one part, without the items that were replaced or retired."""
+    ItemStore(_workspace(spark, options)).compact(0)
+    return 0
+
+
+def _retire(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Remove the loaded items, statuses and fingerprints of the insights that have no folder any more."""
+    return _emit(retire_deleted(_workspace(spark, options), scan_files(spark, options.definitions)), options)
+
+
+def _api(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List each built insight's route, key and fields, and the columns that the API cannot serve."""
+    return _emit(stored_entries(_workspace(spark, options, read_only=True)), options)
+
+
 def _get(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Look one key up: in a keyed insight, in a loaded store, or with --column in any table."""
+    """Look one key up: in a built insight, in a loaded store, or with --column in any table."""
     workspace, name = _workspace(spark, options, read_only=True), options.insight
-    method = lookups.METHOD_PREFIX + name
+    method, entry = lookups.METHOD_PREFIX + name, entry_of(workspace, name)
     if column := options.column:
         answer = lookups.TableResolver(workspace, name, [column]).answer(method, column, {column: options.value})
-    elif storage_of(workspace, name) == KEYED:
-        answer = lookups.get_typed(workspace, name, options.value)
-    elif workspace.in_catalog(ITEMS):
+    elif not entry:
         answer = lookups.get_item(ItemStore(workspace), method, options.value)
+    elif entry.route == KEYED_ROUTE and entry.servable:
+        answer = lookups.get_typed(workspace, name, options.value)
     else:
-        answer = lookups.Answer("unknown_insight")
+        answer = get_routed(workspace, method, options.value)
     print(json.dumps(answer._asdict()))
     return int(answer.outcome != "hit")
 
@@ -207,7 +231,11 @@ def _parser() -> argparse.ArgumentParser:
     add("cycle", _cycle, defined)
     add("dry-run", _dry_run, defined)
     add("health", _health, defined)
+    add("retire", _retire, defined)
+    add("api", _api, stored)
+    add("compact", _compact, stored)
     add("leftovers", _leftovers, stored)
+    add("load-all", _load_all, defined).add_argument("exports", help="folder with one subfolder per insight")
 
     refresh = add("refresh", _refresh, defined)
     refresh.add_argument("--parallel", type=int, default=6, help="insights to build at once")
@@ -218,7 +246,6 @@ def _parser() -> argparse.ArgumentParser:
     follow = add("follow", _follow, stored)
     follow.add_argument("job", choices=_STREAMS)
     follow.add_argument("inbox")
-    follow.add_argument("--any-order", action="store_true", help="the files are not in the order of received_at")
     follow.add_argument("--every", help="keep running, with this time between batches, such as '1 minute'")
 
     load = add("load", _load, stored)

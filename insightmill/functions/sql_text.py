@@ -8,30 +8,6 @@ _OTHER_QUOTES = r'"(?:[^"\\]++|\\.)*+"|`[^`]*+`'
 _COMMENT = r"--[^\n]*+|/\*.*?\*/"
 _TABLE_AFTER_KEYWORD = r"(?i)\b(?:from|join)\s+(?=([\w.]+))"
 
-# The words that begin a clause, and so end the expression before them.
-_CLAUSE_WORDS = """select distinct all from left right full inner cross natural semi anti join on using lateral
-    pivot unpivot where group having window order sort cluster distribute limit offset union except minus intersect"""
-_CLAUSE = rf"\b(?:{'|'.join(_CLAUSE_WORDS.split())})\b"
-
-
-def _brackets(depth: int) -> str:
-    return rf"\((?:[^'()]++|{_STRING}{'|' + _brackets(depth - 1) if depth > 1 else ''})*+\)"
-
-
-_EXPRESSION = rf"(?:[^\w'(),;]++|(?!{_CLAUSE})\w++|{_STRING}|{_brackets(6)})++"
-_LIST = rf"{_EXPRESSION}(?:,{_EXPRESSION})*+"
-_TABLE = rf"\s++\w++(?:\s++(?:as\s++)?+(?!{_CLAUSE})\w++)?+\s*+"
-_JOIN = r"(?:(?:left|right|full)\s++(?:outer\s++)?|inner\s++)?join"
-_PLAIN_SELECT = (
-    rf"(?is)\A\s*+select\b({_LIST})(from{_TABLE}(?:{_JOIN}{_TABLE}on\b{_EXPRESSION})*+(?:where\b{_EXPRESSION})?+)"
-    rf"((?:group\s++by\b{_LIST})?+)\z"
-)
-# A subquery, a quoted or spaced name, a star that stands for columns, or a function that gives several.
-_NOT_PLAIN = (
-    r"""(?is)\bselect\b.*\b(?:select|table|values)\b|["`]|\s\.|\.\s|(?:\bselect|[,.]|(?<!count)\()\s*\*"""
-    r"|(?:explode|inline|stack|json_tuple)\w*\s*\("
-)
-
 
 def code_only(query: Column) -> Column:
     """The query with a space in place of each comment and single-quoted string."""
@@ -48,33 +24,3 @@ def table_names(query: Column) -> Column:
     """The distinct names after FROM and JOIN, in lower case and without their database."""
     mentions = F.regexp_extract_all(code_only(query), F.lit(_TABLE_AFTER_KEYWORD), 1)
     return F.array_distinct(F.transform(mentions, lambda name: F.lower(F.substring_index(name, ".", -1))))
-
-
-def dotted_words(text: Column) -> Column:
-    """The distinct words outside strings, in lower case. Words joined by dots stay together."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(code_only(text)), F.lit(r"[\w.]+"), 0))
-
-
-def plain_select(query: Column) -> Column:
-    """The parts of a comment-free `SELECT … FROM … [JOIN … ON …] [WHERE …] [GROUP BY …]`, else null.
-
-    They are the select `items`, the `tables` as `(name, alias)`, the `conditions` and the `grouping`.
-    """
-
-    def table(mention: Column) -> Column:
-        name, alias = F.regexp_extract(mention, r"\w+", 0), F.regexp_extract(mention, r"(\w+)\s*\z", 1)
-        return F.struct(name.alias("name"), alias.alias("alias"))
-
-    items, sources, grouping = (F.regexp_extract(query, _PLAIN_SELECT, group) for group in (1, 2, 3))
-    mentions = F.regexp_extract_all(F.lower(code_only(sources)), F.lit(rf"(?:\Afrom|\bjoin)({_TABLE})"), 1)
-    parts = F.struct(
-        _trimmed(F.regexp_extract_all(items, F.lit(f"(?is){_EXPRESSION}"), 0)).alias("items"),
-        F.transform(mentions, table).alias("tables"),
-        _trimmed(F.regexp_extract_all(sources, F.lit(rf"(?is)\b(?:on|where)\b({_EXPRESSION})"), 1)).alias("conditions"),
-        F.btrim(grouping, F.lit(" \t\r\n")).alias("grouping"),
-    )
-    return F.when(query.rlike(_PLAIN_SELECT) & ~code_only(query).rlike(_NOT_PLAIN), parts)
-
-
-def _trimmed(texts: Column) -> Column:
-    return F.transform(texts, lambda text: F.btrim(text, F.lit(" \t\r\n")))

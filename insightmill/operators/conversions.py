@@ -1,5 +1,6 @@
 """The two shapes in which lookup clients get rows: all text, or the API's few types."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -23,11 +24,19 @@ class UnsupportedColumn(ValueError):
 def stringify_rows(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     """Every column outside `keep` as text. Null stays null, nested values become JSON, and bytes hex."""
     return rows.selectExpr(
-        *(quoted(f.name) if f.name in keep else f"{_as_text(f)} AS {quoted(f.name)}" for f in rows.schema)
+        *(quoted(f.name) if f.name in keep else f"{as_text(f)} AS {quoted(f.name)}" for f in rows.schema)
     )
 
 
-def _as_text(column: T.StructField) -> str:
+def sort_key(schema: T.StructType) -> str:
+    """SQL for a value that orders whole rows column by column, nulls first. Maps and variants count as text."""
+    unordered = re.compile(r"\b(map<|variant\b)")
+    columns = (as_text(f) if unordered.search(f.dataType.simpleString()) else quoted(f.name) for f in schema)
+    return f"struct({', '.join(f'{column} AS c{number}' for number, column in enumerate(columns))})"
+
+
+def as_text(column: T.StructField) -> str:
+    """SQL for the one spelling that a column's values have in answers and as keys."""
     name = quoted(column.name)
     if isinstance(column.dataType, NESTED_TYPES):
         options = {**JSON_TIME_FORMATS, "ignoreNullFields": "false"}

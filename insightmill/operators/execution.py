@@ -1,12 +1,13 @@
 """Control over when, and how often, Spark computes something."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from functools import partial
+from itertools import batched, chain
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,8 @@ from pyspark.sql import types as T
 from insightmill.functions.text import quoted
 from insightmill.sources import files
 
+ROWS_PER_SPOOL = 2_000
+
 _BYTES_PER_FIELD = 16
 
 
@@ -65,6 +68,19 @@ def written(rows: DataFrame, path: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def spooled(spark: SparkSession, rows: Iterable[tuple], schema: pa.Schema) -> DataFrame:
+    """Rows that can only be made outside the executors. Beyond one batch, they are written out as they come."""
+    folder = None
+    for batch in chain(batched(rows, ROWS_PER_SPOOL), [()]):
+        table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in batch], schema)
+        latest = spark.createDataFrame(table)
+        if len(batch) < ROWS_PER_SPOOL:
+            break
+        folder = folder or files.scratch_path(spark, "rows")
+        latest.write.parquet(folder, mode="append")
+    return latest.union(spark.read.schema(latest.schema).parquet(folder)) if folder else latest
+
+
 def sized(
     rows: DataFrame, *metrics: Column, store: Callable[[DataFrame], DataFrame] = checkpointed
 ) -> Sized:
@@ -76,11 +92,11 @@ def sized(
 
 
 @contextmanager
-def staged(rows: DataFrame, *metrics: Column) -> Iterator[Sized]:
-    """`sized` for bulky rows: they are stored as Parquet, and only until the block ends."""
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`written` for bulky rows: they are kept only until the block ends."""
     path = files.scratch_path(rows.sparkSession, "rows")
     try:
-        yield sized(rows, *metrics, store=partial(written, path=path))
+        yield written(rows, path)
     finally:
         files.discard(rows.sparkSession, path)
 

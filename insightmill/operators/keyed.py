@@ -1,17 +1,27 @@
 """Rows by key: look them up, keep the latest, and merge updates in."""
 
 from collections.abc import Callable, Sequence
-from typing import Any
+from dataclasses import replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from insightmill.functions.text import quoted
+from insightmill.operators.conversions import sort_key
 from insightmill.operators.execution import Sized, sized
 from insightmill.operators.joins import fits_broadcast, join_many_to_one
 
 Keys = str | Sequence[str]
+Merge = Callable[[Column, Column], dict[str, Column]]
+
+
+class Split(NamedTuple):
+    """The rows that have one of some keys, and those that do not."""
+
+    matched: DataFrame
+    others: DataFrame
 
 
 def key_list(key: Keys) -> list[str]:
@@ -49,26 +59,44 @@ def latest_per_key(rows: DataFrame, key: Keys, order: Keys) -> DataFrame:
 
     This is an aggregate and not a window, so a hot key is reduced before the shuffle.
     """
+    return _one_per_key(rows, key, lambda values: F.max_by(values, F.struct(*map(quoted, key_list(order)))))
+
+
+def smallest_per_key(rows: DataFrame, key: Keys) -> DataFrame:
+    """The smallest whole row for each key, compared column by column with nulls first."""
+    return _one_per_key(rows, key, lambda values: F.min_by(values, F.expr(sort_key(rows.schema))))
+
+
+def _one_per_key(rows: DataFrame, key: Keys, choose: Callable[[Column], Column]) -> DataFrame:
     keys = [quoted(name) for name in key_list(key)]
     names = [quoted(name) for name in rows.columns]
-    values = F.struct(*(name for name in names if name not in keys))
-    latest = F.max_by(values, F.struct(*map(quoted, key_list(order)))).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*(n if n in keys else f"_latest.{n}" for n in names))
+    chosen = choose(F.struct(*(name for name in names if name not in keys))).alias("_chosen")
+    return rows.groupBy(*keys).agg(chosen).select(*(n if n in keys else f"_chosen.{n}" for n in names))
+
+
+def split_by_keys(rows: DataFrame, named: Sized, key: Keys) -> Split:
+    """The rows whose key occurs in `named`, and the others. Null is a key like any other."""
+    whole_key = F.struct(*map(quoted, key_list(key))).alias("_key")
+    keyed, keys = rows.select("*", whole_key), replace(named, rows=named.rows.select(whole_key).distinct())
+    return Split(*(join_many_to_one(keyed, keys, ["_key"], how).drop("_key") for how in ("left_semi", "left_anti")))
 
 
-def upsert_by_key(
-    base: DataFrame,
-    updates: DataFrame,
-    key: Keys,
-    merge: Callable[[Column, Column], dict[str, Column]] | None = None,
-) -> DataFrame:
+def upsert_by_key(base: DataFrame, updates: DataFrame | Sized, key: Keys, merge: Merge | None = None) -> DataFrame:
     """Insert the new keys, rewrite the matched ones and keep the rest.
 
-    On each side, rows with the same key must be copies; null is a key like any other. Without
-    `merge`, an update replaces the whole row. Otherwise `merge(old, new)` gets both rows as structs,
-    `old` being null for a new key, and returns the columns to set.
+    `base` has each key once, and updates with the same key must be copies; null is a key like any
+    other. Without `merge`, an update replaces the whole row. Otherwise `merge(old, new)` gets both
+    rows as structs, `old` being null for a new key, and returns the columns to set. If the updates
+    are measured to be few, the rows that they leave alone are not shuffled.
     """
-    keys = key_list(key)
+    updates = updates if isinstance(updates, Sized) else sized(updates)
+    if not fits_broadcast(updates):
+        return _merged(base, updates.rows, key_list(key), merge)
+    matched, others = split_by_keys(base, updates, key)
+    return others.union(_merged(matched, updates.rows, key_list(key), merge))
+
+
+def _merged(base: DataFrame, updates: DataFrame, keys: list[str], merge: Merge | None) -> DataFrame:
     grouping = [quoted(name) for name in keys]
     paired = (
         base.selectExpr(*grouping, "struct(*) AS _old", "NULL AS _new")

@@ -1,7 +1,7 @@
 """The build of one insight, from its definition to its published tables."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from insightmill.functions import status as S
 from insightmill.operators.sizing import bucket_count
 from insightmill.plans import control, definitions
+from insightmill.plans.api_entries import derive_entry
 from insightmill.plans.build_log import BUILT, CLEARED, FAILED, BuildLog
 from insightmill.plans.keyed_tables import (
     EXPORT_SUFFIX,
@@ -20,7 +21,7 @@ from insightmill.plans.keyed_tables import (
     load_keyed_table,
 )
 from insightmill.sources.layouts import Layout
-from insightmill.sources.workspace import Change, Workspace, is_valid_name
+from insightmill.sources.workspace import Change, Workspace, is_valid_name, parse_columns
 
 KEYED, PLAIN = "keyed", "plain"
 _STORAGE_PROPERTY = "insight.storage"
@@ -49,7 +50,7 @@ class Definition:
     csum: str | None = None
 
 
-def fetch_definitions(chosen: DataFrame) -> list[Definition]:
+def fetch_definitions(chosen: DataFrame) -> Iterator[Definition]:
     """The given rows of `definitions.judge`, with settings, as builds. Each becomes its own Spark job."""
     fields = chosen.selectExpr(
         "insight_name",
@@ -60,7 +61,7 @@ def fetch_definitions(chosen: DataFrame) -> list[Definition]:
         "array_distinct(depends_on)",
         "csum",
     )
-    return [Definition(*row) for row in fields.toLocalIterator()]
+    return (Definition(*row) for row in fields.toLocalIterator())
 
 
 def build_insight(
@@ -71,7 +72,7 @@ def build_insight(
     before_publish: Hook = no_hook,
     before_marker: Hook = no_hook,
 ) -> None:
-    """Rebuild an insight in full: its ORC table, its saved view and, if keyed, its export and items.
+    """Rebuild an insight in full: its ORC table with its API entry, its saved view and, if keyed, its items.
 
     All of them are written before any is published. The completion marker is cleared first and
     written last. A failure is logged and raised as `BuildFailed`. The hooks get the insight's name.
@@ -81,17 +82,19 @@ def build_insight(
     try:
         _prepare(workspace, definition)
         with Change(workspace, lambda: before_publish(name)) as change:
-            layout = Layout(properties={_STORAGE_PROPERTY: KEYED if definition.keyed else PLAIN})
-            row_count = change.write(name, workspace.query(_text(definition.query)), layout, ddl=_text(definition.ddl))
+            selected, ddl = workspace.query(_text(definition.query)), _text(definition.ddl)
+            entry = derive_entry(parse_columns(ddl), definition.key, definition.keyed)
+            properties = {_STORAGE_PROPERTY: KEYED if definition.keyed else PLAIN, **entry.as_properties()}
+            row_count = change.write(name, selected, Layout(properties=properties), ddl=ddl)
             rows = change.read(name)
             item_count = _export_and_load(change, definition, rows, row_count) if definition.keyed else None
         workspace.publish_view(name + VIEW_SUFFIX, f"SELECT * FROM {workspace.qualified(name)}")
         before_marker(name)
     except Exception as error:
-        log.record(name, FAILED, error=error_summary(error))
+        log.record(name, FAILED, csum=definition.csum, error=error_summary(error))
         raise BuildFailed(f"{name}: {error_summary(error)}") from error
     counts = {"row_count": row_count, "column_count": len(rows.columns), "item_count": item_count}
-    log.record(name, BUILT, csum=definition.csum, **counts)
+    log.record(name, BUILT, csum=definition.csum, unservable_columns=entry.unservable_columns, **counts)
 
 
 def run_workflow(workspace: Workspace, definition: Definition) -> None:
@@ -134,7 +137,7 @@ def _prepare(workspace: Workspace, definition: Definition) -> None:
     if definition.keyed and storage_of(workspace, name + EXPORT_SUFFIX):
         raise ValueError(f"the export would replace the insight {name + EXPORT_SUFFIX!r}")
     for suffix in ("", EXPORT_SUFFIX, KEYED_SUFFIX, REJECTS_SUFFIX) if definition.keyed else ("",):
-        workspace.discard_leftovers(name + suffix)
+        workspace.discard_leftovers(name + suffix, grace=True)
 
 
 def _export_and_load(change: Change, definition: Definition, rows: DataFrame, row_count: int) -> int:

@@ -1,7 +1,7 @@
 """The log of builds, which also holds the completion markers.
 
-An insight is complete while its latest entry is 'built'. Clearing a marker is therefore an entry
-too, and markers can be set and cleared for any number of insights without removing a file.
+An insight is complete while its latest entry is 'built' or 'restored'. Clearing a marker is therefore
+an entry too, and markers can be set and cleared for any number of insights without removing a file.
 """
 
 import json
@@ -9,6 +9,7 @@ import threading
 import time
 import uuid
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +17,12 @@ from pyspark.sql import functions as F
 from insightmill.sources import files
 from insightmill.sources.workspace import Workspace
 
-CLEARED, BUILT, FAILED, BLOCKED = "cleared", "built", "failed", "blocked"
+CLEARED, BUILT, FAILED, BLOCKED, RESTORED = "cleared", "built", "failed", "blocked", "restored"
+# A run reads at most about this many files of the log, however long that is.
+FILES_PER_DIGEST = 24
 
 _COLUMNS = """insight_name string, event string, run_id string, logged_at bigint, csum string,
-    row_count bigint, column_count int, item_count bigint, error string"""
+    row_count bigint, column_count int, item_count bigint, unservable_columns array<string>, error string"""
 
 
 class BuildLog:
@@ -28,6 +31,7 @@ class BuildLog:
     def __init__(self, workspace: Workspace) -> None:
         self.spark = workspace.spark
         self.folder = f"{workspace.root}/build_log"
+        self._digests = f"{workspace.root}/build_log_digests"
         self.run_id = uuid.uuid4().hex
         self._lock = threading.Lock()
         self._last_time = 0
@@ -35,11 +39,11 @@ class BuildLog:
         self._loose_files: dict[str, str] = {}
         files.make_folder(self.spark, self.folder)
 
-    def record(self, insight: str, event: str, **details: str | int | None) -> None:
+    def record(self, insight: str, event: str, **details: Any) -> None:
         """Store one entry at once, without a Spark job. Readers never see it half written."""
         self.record_all(event, {insight: details})
 
-    def record_all(self, event: str, details: Mapping[str, Mapping[str, str | int | None]]) -> None:
+    def record_all(self, event: str, details: Mapping[str, Mapping[str, Any]]) -> None:
         """Store an entry for each insight in `details`. A marker is not cleared twice in a row."""
         stamp = self._stamp(event)
         names = [name for name in details if not event == self._last_events.get(name) == CLEARED]
@@ -59,24 +63,38 @@ class BuildLog:
 
     def clear_markers(self, insights: DataFrame) -> None:
         """Clear the completion marker of every `insight_name` in a table."""
-        stamp = self._stamp(CLEARED)
-        entries = insights.select("insight_name", *(F.lit(value).alias(name) for name, value in stamp.items()))
-        entries.write.json(f"{self.folder}/{stamp['logged_at']}-{self.run_id}")
+        self._record_rows(CLEARED, insights)
+
+    def restore_markers(self, insights: DataFrame) -> None:
+        """Give every `insight_name` in a table its marker back, because its last build is valid again."""
+        self._record_rows(RESTORED, insights)
+
+    def condense(self) -> None:
+        """Once enough files have piled up, store the entries that `summary` needs, so that it can skip those files."""
+        paths = self._recent_paths()
+        if len(paths) <= FILES_PER_DIGEST:
+            return
+        last_build = f"max_by(entry, IF(event = '{BUILT}', logged_at, NULL))"
+        needed = F.expr(f"array_compact(array(max_by(entry, logged_at), {last_build})) AS needed")
+        by_insight = self._read(paths).selectExpr("*", "struct(*) AS entry").groupBy("insight_name")
+        draft = files.fresh_path(self._digests, "_draft")
+        by_insight.agg(needed).select(F.inline("needed")).write.json(draft)
+        files.rename(self.spark, draft, f"{self._digests}/{paths[-1].rpartition('/')[2]}-{self.run_id}")
 
     def entries(self) -> DataFrame:
         """The entries of all runs so far. Those of a run that died while merging its files may come twice."""
-        return self.spark.read.schema(_COLUMNS).json(self.folder, recursiveFileLookup=True)
+        return self._read([self.folder])
 
     def summary(self) -> DataFrame:
         """One row per `insight_name` in the log.
 
         last: `event` and `csum` of its latest entry; 'cleared' means that a rebuild is owed.
-        built: `csum`, `row_count`, `column_count` and `item_count` of its last successful build.
+        built: `csum`, the counts of rows, columns and items, and the `unservable_columns` of its last successful build.
         this_run: `event` and `error` of its latest entry from this run, if any.
         """
-        build = "struct(csum, row_count, column_count, item_count)"
+        build = "struct(csum, row_count, column_count, item_count, unservable_columns)"
         return (
-            self.entries()
+            self._read(self._recent_paths() or [self.folder])
             .groupBy("insight_name")
             .agg(
                 F.expr("max_by(struct(event, csum), logged_at) AS last"),
@@ -89,7 +107,21 @@ class BuildLog:
         """The summary of the insights that have a completion marker, with their `completed_builds` so far."""
         builds = self.entries().where(f"event = '{BUILT}'").groupBy("insight_name")
         counts = builds.agg(F.expr("CAST(count(DISTINCT run_id, logged_at) AS int) AS completed_builds"))
-        return self.summary().where(f"last.event = '{BUILT}'").join(counts, "insight_name")
+        return self.summary().where(F.col("last.event").isin(BUILT, RESTORED)).join(counts, "insight_name")
+
+    def _recent_paths(self) -> list[str]:
+        """The latest digest, which is named after the last file in it, and the files since."""
+        latest = [name for name in files.list_names(self.spark, self._digests) if name[0].isdigit()][-1:]
+        later = [name for name in files.list_names(self.spark, self.folder) if name[0].isdigit() and [name] > latest]
+        return [*(f"{self._digests}/{name}" for name in latest), *(f"{self.folder}/{name}" for name in later)]
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(_COLUMNS).json(paths, recursiveFileLookup=True)
+
+    def _record_rows(self, event: str, insights: DataFrame) -> None:
+        stamp = self._stamp(event)
+        entries = insights.select("insight_name", *(F.lit(value).alias(name) for name, value in stamp.items()))
+        entries.write.json(f"{self.folder}/{stamp['logged_at']}-{self.run_id}")
 
     def _write(self, moment: int, lines: str) -> str:
         hidden, visible = (f"{self.folder}/{prefix}{moment}-{self.run_id}.json" for prefix in ("_", ""))

@@ -5,20 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 
 from insightmill.functions import status as S
-from insightmill.operators.execution import side_by_side
-from insightmill.operators.keyed import upsert_by_key
+from insightmill.operators.execution import Sized, side_by_side
+from insightmill.operators.keyed import split_by_keys, upsert_by_key
 from insightmill.operators.token_lists import filter_by_status
-from insightmill.sources.layouts import PLAIN_ORC, Layout
+from insightmill.sources.shards import ShardedTable
 from insightmill.sources.workspace import Workspace
 
 CURRENT, VAULT, RUNNABLE, STATUS = "csum_current", "csum_vault", "runnable_insights", "status"
 
-STATUS_LAYOUT = Layout(key=("insight",))
 CONTROL_TABLES = {
-    CURRENT: ("insight_name string, version string, csum string", PLAIN_ORC),
-    VAULT: ("insight_name string, version string, csum string", PLAIN_ORC),
-    RUNNABLE: ("insight_name string", PLAIN_ORC),
-    STATUS: ("insight string, status string", STATUS_LAYOUT),
+    CURRENT: "insight_name string, version string, csum string",
+    VAULT: "insight_name string, version string, csum string",
+    RUNNABLE: "insight_name string",
+    STATUS: "insight string, status string",
 }
 
 # How each kind of write makes a new status from the old one.
@@ -32,7 +31,15 @@ STATUS_RULES: dict[str, Callable[[Column], Column]] = {
 def set_up(workspace: Workspace, *names: str) -> None:
     """Create the named control tables, or all of them. Those that exist keep their rows."""
     for name in names or CONTROL_TABLES:
-        workspace.create_table(name, *CONTROL_TABLES[name])
+        if name == STATUS:
+            status_table(workspace)
+        else:
+            workspace.create_table(name, CONTROL_TABLES[name])
+
+
+def status_table(workspace: Workspace) -> ShardedTable:
+    """The statuses. Changing some rewrites only their shards."""
+    return ShardedTable(workspace, STATUS, CONTROL_TABLES[STATUS], ["insight"])
 
 
 def import_state(workspace: Workspace, vault: DataFrame | None = None, statuses: DataFrame | None = None) -> None:
@@ -43,10 +50,9 @@ def import_state(workspace: Workspace, vault: DataFrame | None = None, statuses:
 
 def store(workspace: Workspace, name: str, rows: DataFrame) -> int:
     """Replace the rows of a control table, binding columns by position, and return their number."""
-    columns, layout = CONTROL_TABLES[name]
-    names = [entry.split()[0] for entry in columns.split(",")]
+    names = [entry.split()[0] for entry in CONTROL_TABLES[name].split(",")]
     strings = rows.toDF(*names).selectExpr(*(f"CAST({column} AS string) AS {column}" for column in names))
-    return workspace.replace_table(name, strings, layout)
+    return status_table(workspace).replace(strings) if name == STATUS else workspace.replace_table(name, strings)
 
 
 def pending(statuses: DataFrame) -> DataFrame:
@@ -56,12 +62,19 @@ def pending(statuses: DataFrame) -> DataFrame:
 
 def set_statuses(workspace: Workspace, statuses: DataFrame) -> None:
     """Upsert rows of `(insight, status)`, each insight once. All other statuses stay."""
-    store(workspace, STATUS, upsert_by_key(workspace.scan_table(STATUS), statuses, "insight"))
+    status_table(workspace).update(statuses, lambda stored, new: upsert_by_key(stored, new, "insight"))
+
+
+def remove_statuses(workspace: Workspace, insights: DataFrame) -> None:
+    """Remove the row of each name in a one-column table."""
+    names = insights.toDF("insight")
+    status_table(workspace).update(names, lambda stored, named: split_by_keys(stored, named, "insight").others)
 
 
 def mark(workspace: Workspace, insights: DataFrame, rule: Callable[[Column], Column]) -> None:
     """Make a new status from the old one, once for each name in a one-column table. Absent rows are inserted."""
-    statuses = workspace.scan_table(STATUS)
-    named = insights.toDF("insight")
-    marked = upsert_by_key(statuses, named, "insight", lambda old, _: {"status": rule(old["status"])})
-    store(workspace, STATUS, marked)
+
+    def marked(stored: DataFrame, named: Sized) -> DataFrame:
+        return upsert_by_key(stored, named, "insight", lambda old, _: {"status": rule(old["status"])})
+
+    status_table(workspace).update(insights.toDF("insight"), marked)

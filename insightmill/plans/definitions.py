@@ -53,10 +53,15 @@ def with_settings(rows: DataFrame, *names: str) -> DataFrame:
     return normalize_fields(rows, {name: SETTINGS[name] for name in names or SETTINGS})
 
 
+def config_files(listing: DataFrame) -> DataFrame:
+    """`(insight_name, config)` for each folder with a config file; null unless that is a JSON object."""
+    found = listing.where(is_part(CONFIG_FILE)).select(folder_name().alias("insight_name"), "file_bytes")
+    return with_column_once(found, "config", J.parse_object(utf8_text(F.col("file_bytes")))).drop("file_bytes")
+
+
 def configs(listing: DataFrame) -> DataFrame:
     """`(insight_name, config)` for each folder whose config is a JSON object, parked or not."""
-    parsed = with_column_once(texts(listing, CONFIG_FILE), "config", J.parse_object(F.col("text")))
-    return parsed.where("config IS NOT NULL").drop("text")
+    return config_files(listing).where("config IS NOT NULL")
 
 
 def settings(listing: DataFrame, *names: str) -> DataFrame:

@@ -1,28 +1,26 @@
 """Find the definitions whose build would fail, without building anything or reading a source row.
 
-Only Spark's analyser can judge a query, and it cannot run inside tasks. But definitions repeat the
-same expressions, conditions and column types over and over. So Spark jobs cut them into such pieces,
-each distinct piece is put to the analyser once, and its answers are joined back. A query that is
-more than a plain SELECT is one piece. An insight that a query reads stands in as an empty row of its
-declared columns.
+Joins match each query with the tables that it may read, and its columns with the declared ones and the
+key. What a query means only Spark's analyser can say, and that cannot run inside tasks: the distinct
+queries and column lists are streamed to it in batches, and its answers are written out and joined
+back. An insight that a query reads stands in as an empty row of its declared columns.
 """
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from itertools import batched
 
 import pyarrow as pa
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from insightmill.functions.column_lists import split_outside_brackets
-from insightmill.functions.sql_text import dotted_words, plain_select, without_comments
+from insightmill.functions.sql_text import without_comments
 from insightmill.functions.text import utf8_text
-from insightmill.operators.execution import Sized, checkpointed, sized, with_column_once
+from insightmill.operators.execution import Sized, checkpointed, sized, spooled, with_column_once
 from insightmill.operators.joins import join_many_to_one
 from insightmill.plans import definitions
 from insightmill.plans.build import error_summary
@@ -30,13 +28,13 @@ from insightmill.sources.workspace import Workspace, parse_columns
 
 _COLUMN_TYPE = pa.struct({"name": pa.string(), "type": pa.string()})
 _ANSWER_SCHEMA = pa.schema({"question": pa.string(), "columns": pa.list_(_COLUMN_TYPE), "error": pa.string()})
-_QUESTIONS_PER_BATCH = 10_000
+_QUESTIONS_PER_BATCH = 1_000
 _ANALYSER_THREADS = 8
 
 # In the order in which a build would meet them: the problem, when it applies, and its detail.
 _PROBLEMS = (
     ("unreadable_text", "query IS NULL OR ddl IS NULL", "'the query or the column list is not UTF-8'"),
-    ("unknown_table", "unknown_table IS NOT NULL", "unknown_table"),
+    ("unknown_table", "startswith(query_error, '[TABLE_OR_VIEW_NOT_FOUND]')", r"regexp_substr(query_error, r'`\S*`')"),
     ("bad_query", "query_error IS NOT NULL", "query_error"),
     ("bad_column_list", "list_error IS NOT NULL", "list_error"),
     ("column_count", "size(types) <> size(declared)", "size(types) || ' selected, ' || size(declared) || ' declared'"),
@@ -50,13 +48,12 @@ _PROBLEMS = (
 
 
 def dry_run(
-    workspace: Workspace, listing: DataFrame, sources: Sequence[str], *, database: str | None = None, split: bool = True
+    workspace: Workspace, listing: DataFrame, sources: Sequence[str], *, database: str | None = None
 ) -> DataFrame:
     """`(insight_name, outcome, problem, detail)` for each folder: 'ok', 'would_fail' or 'skipped'.
 
     Queries may read the workspace's tables `sources` and all active insights, by their bare names or
-    within `database`. Each is judged as if those had been built. With `split=False` every query is
-    analysed whole, which gives the same outcomes more slowly.
+    within `database`. Each is judged as if those had been built.
     """
     judged = definitions.judge(_spread(definitions.bundles(listing)))
     judged = definitions.with_settings(judged, "storage", "insight_key")
@@ -69,7 +66,6 @@ def dry_run(
         "insight_key",
         "query",
         utf8_text(F.col("ddl_bytes")).alias("ddl"),
-        F.when(F.lit(split), plain_select(F.col("query"))).alias("parts"),
     )
     folders = checkpointed(folders)
     active = folders.where("verdict = 'active'")
@@ -96,16 +92,9 @@ def _spread(rows: DataFrame) -> DataFrame:
 
 
 def _declared_columns(active: DataFrame) -> DataFrame:
-    """`(insight_name, declared, list_error)`. A list with quotes or comments in it is not cut up."""
-    ddl = F.col("ddl")
-    entries = F.when(ddl.rlike(r"""['"`]|--|/\*"""), F.array(ddl)).otherwise(split_outside_brackets(ddl))
-    questions = active.select("insight_name", F.posexplode(entries).alias("place", "entry")).selectExpr(
-        "insight_name", "place", r"lower(btrim(entry, ' \t\r\n')) AS question"
-    )
-    lists = _ask(questions, parse_columns).groupBy("insight_name").agg(
-        F.expr("flatten(sort_array(collect_list(struct(place, columns))).columns) AS declared"),
-        F.expr("min(error) AS error"),
-    )
+    """`(insight_name, declared, list_error)`."""
+    questions = active.selectExpr("insight_name", "lower(ddl) AS question")
+    lists = _ask(questions, parse_columns).withColumnRenamed("columns", "declared")
     repeated = "IF(size(array_distinct(declared.name)) < size(declared), 'a column is declared twice', NULL)"
     return lists.selectExpr("insight_name", "declared", f"coalesce(error, {repeated}) AS list_error")
 
@@ -113,7 +102,7 @@ def _declared_columns(active: DataFrame) -> DataFrame:
 def _catalog(workspace: Workspace, sources: Sequence[str], declared: DataFrame) -> Sized:
     """`(name, columns)` of all that a query may read. A source hides an insight of its name."""
     described = [(name, _describe(workspace.scan_table(name).schema), None) for name in sources]
-    known = workspace.spark.createDataFrame(_answer_table(described))
+    known = spooled(workspace.spark, described, _ANSWER_SCHEMA)
     tables = known.selectExpr("question AS name", "columns", "1 AS priority").union(
         declared.where("list_error IS NULL").selectExpr("insight_name", "declared", "0")
     )
@@ -121,81 +110,17 @@ def _catalog(workspace: Workspace, sources: Sequence[str], declared: DataFrame)
 
 
 def _selected_types(active: DataFrame, catalog: Sized) -> DataFrame:
-    """`(insight_name, unknown_table, query_error, types)`: the types of what each query selects."""
-    any_word = r"transform(array_distinct(regexp_extract_all(lower(query), '\\w+', 0)), w -> (w AS name, w AS alias))"
-    mentions = active.selectExpr("*", f"posexplode(coalesce(parts.tables, {any_word})) AS (place, table)").selectExpr(
-        "insight_name", "parts IS NOT NULL AS sure", "place", "table.*"
-    )
-    scopes = join_many_to_one(mentions, catalog, ["name"], "left").groupBy("insight_name").agg(
-        F.expr("sort_array(collect_list(struct(place, alias, columns)) FILTER (WHERE columns IS NOT NULL)) AS scope"),
-        F.expr("min(name) FILTER (WHERE sure AND columns IS NULL) AS unknown_table"),
-    )
-    scoped = checkpointed(_spread(active.select("insight_name", "query", "parts").join(scopes, "insight_name", "left")))
-    pieces = _whole_pieces(scoped.where("parts IS NULL")).unionByName(_plain_pieces(scoped.where("parts IS NOT NULL")))
+    """`(insight_name, query_error, types)`: the types of what each query selects."""
+    words = active.selectExpr("insight_name", r"explode(array_distinct(split(lower(query), r'\W+'))) AS name")
+    cells = "transform(columns, c -> 'CAST(NULL AS ' || c.type || ') AS `' || replace(c.name, '`', '``') || '`')"
+    stand_in = f"'`' || name || '` AS (SELECT ' || array_join({cells}, ', ') || ')'"
+    preamble = F.expr(f"'WITH ' || array_join(sort_array(collect_list({stand_in})), ', ') AS preamble")
+    preambles = join_many_to_one(words.where("name <> ''"), catalog, ["name"]).groupBy("insight_name").agg(preamble)
     # Inside a subquery, no text can be a command that Spark would run.
-    answered = _ask(pieces, lambda text: active.sparkSession.sql(f"SELECT * FROM ({text})").schema)
-    return answered.groupBy("insight_name", "unknown_table").agg(
-        F.expr("min(error) AS query_error"),
-        F.expr("flatten(sort_array(collect_list(struct(place, slice(columns.type, first, count) AS t))).t) AS types"),
-    )
-
-
-def _stand_in(columns: str) -> str:
-    """An expression for the text of a subquery that has these columns."""
-    cells = f"transform({columns}, c -> 'CAST(NULL AS ' || c.type || ') AS `' || replace(c.name, '`', '``') || '`')"
-    return f"'(SELECT ' || array_join({cells}, ', ') || ')'"
-
-
-def _whole_pieces(scoped: DataFrame) -> DataFrame:
-    """Each query as one `question`, whose `count` columns from the `first` on are selected at `place`."""
-    tables = f"transform(scope, t -> '`' || t.alias || '` AS ' || {_stand_in('t.columns')})"
-    preamble = f"IF(size(scope) > 0, 'WITH ' || array_join({tables}, ', '), '')"
-    return scoped.selectExpr(
-        "insight_name",
-        "unknown_table",
-        f"{preamble} || ' SELECT * FROM (' || query || ')' AS question",
-        "1 AS place",
-        "1 AS first",
-        "length(question) AS count",
-    )
-
-
-def _plain_pieces(scoped: DataFrame) -> DataFrame:
-    """Like `_whole_pieces`, but a question per select item and condition, over just the columns it names."""
-    items, grouping = F.col("parts.items"), F.col("parts.grouping")
-
-    def place_if_reused(item: Column, index: Column) -> Column:
-        later = dotted_words(F.concat_ws(" ", F.slice(items, index + 2, F.size(items)), grouping))
-        by_name = F.array_contains(later, F.lower(F.regexp_extract(item, r"\b[A-Za-z_]\w*\z", 0)))
-        return F.when(by_name | F.array_contains(dotted_words(grouping), (index + 1).cast("string")), index + 1)
-
-    # The items up to the last one that is used again, by number or by name, go into every question.
-    # Without GROUP BY all of them do, because one aggregate among them constrains all the others.
-    reused = F.coalesce(F.array_max(F.transform(items, place_if_reused)), F.lit(0))
-    pieces = with_column_once(scoped, "shared", F.when(grouping == "", F.size(items)).otherwise(reused)).selectExpr(
-        "insight_name",
-        "unknown_table",
-        """inline(
-            transform(parts.items, (item, index) -> struct(
-                concat_ws(', ', slice(parts.items, 1, shared), IF(index >= shared, item, NULL)) AS selected,
-                parts.grouping AS rest, scope, index + 1 AS place, least(index, shared) + 1 AS first, 1 AS count))
-            || transform(parts.conditions, (condition, index) -> struct(
-                '1' AS selected, 'WHERE ' || condition AS rest, slice(scope, 1, index + 2) AS scope,
-                0 AS place, 1 AS first, 0 AS count)))""",
-    )
-    words = F.format_string(" %s.", F.array_join(dotted_words(F.concat_ws(" ", "selected", "rest")), ". "))
-    named = "contains(words, ' ' || c.name || '.') OR contains(words, ' ' || t.alias || '.' || c.name || '.')"
-    narrowed = f"transform(scope, t -> struct(t.alias AS alias, filter(t.columns, c -> {named}) AS columns))"
-    tables = f"transform({narrowed}, t -> IF(size(t.columns) > 0, {_stand_in('t.columns')} || ' ' || t.alias, NULL))"
-    question = f"concat_ws(' ', 'SELECT', selected, 'FROM ' || nullif(concat_ws(', ', {tables}), ''), rest)"
-    return with_column_once(pieces, "words", words).selectExpr(
-        "insight_name",
-        "unknown_table",
-        f"IF(unknown_table IS NULL, {question}, NULL) AS question",
-        "place",
-        "first",
-        "count",
-    )
+    question = "coalesce(preamble, '') || ' SELECT * FROM (' || query || ')' AS question"
+    questions = active.join(preambles, "insight_name", "left").selectExpr("insight_name", question)
+    answered = _ask(questions, lambda text: active.sparkSession.sql(text).schema)
+    return answered.selectExpr("insight_name", "error AS query_error", "columns.type AS types")
 
 
 def _type_errors(workspace: Workspace, definitions_so_far: DataFrame) -> DataFrame:
@@ -226,9 +151,8 @@ def _ask(rows: DataFrame, analyse: Callable[[str], T.StructType]) -> DataFrame:
 
     distinct = rows.select("question").dropna().distinct().toLocalIterator()
     with ThreadPoolExecutor(_ANALYSER_THREADS) as pool:
-        batches = [_answer_table(pool.map(answer, batch)) for batch in batched(distinct, _QUESTIONS_PER_BATCH)]
-    answers = pa.concat_tables([_answer_table([]), *batches])
-    known = Sized(spark.createDataFrame(answers), answers.num_rows, 2 * answers.nbytes)
+        answers = (found for batch in batched(distinct, _QUESTIONS_PER_BATCH) for found in pool.map(answer, batch))
+        known = sized(spooled(spark, answers, _ANSWER_SCHEMA))
     return join_many_to_one(rows, known, ["question"], "left")
 
 
@@ -238,7 +162,3 @@ def _describe(schema: T.StructType) -> list[tuple[str, str]]:
         return kind.simpleString() if is_flat else T.StructType().add("x", kind).toNullable().toDDL().removeprefix("x ")
 
     return [(column.name.lower(), as_sql(column.dataType)) for column in schema]
-
-
-def _answer_table(rows: Iterable[tuple]) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip(_ANSWER_SCHEMA.names, row)) for row in rows], _ANSWER_SCHEMA)

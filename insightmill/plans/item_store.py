@@ -2,29 +2,22 @@
 
 import time
 from contextlib import AbstractContextManager
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.operators.execution import Sized, side_by_side, sized, staged
 from insightmill.operators.joins import join_many_to_one
 from insightmill.operators.keyed import latest_per_key
-from insightmill.plans.export_lines import (
-    EXPORT,
-    ITEM,
-    LINE,
-    check_lines,
-    lines_of,
-    newest_exports,
-    newest_lines,
-    valid_lines,
-)
+from insightmill.plans.export_lines import EXPORT, ITEM, LINE, check_lines, lines_of, newest_exports, valid_lines
 from insightmill.sources.batches import BatchTable
-from insightmill.sources.shards import ShardedTable
+from insightmill.sources.groups import MAX_PARTS, PART, GroupedTable, Snapshot, with_parts
 from insightmill.sources.workspace import Workspace
 
 ITEMS = "items"
 
+_ITEM_COLUMNS = (*ITEM, "item", "exported_at", *LINE)
 _ITEM_DDL = """insight_name string, item_key string, item string, exported_at timestamp_ntz,
     input_file string, line_no bigint"""
 _REJECT_DDL = "input_file string, line_no bigint, insight_name string, line_text string, reason string"
@@ -32,7 +25,7 @@ _FILE_DDL = "input_file string, lines_read bigint, lines_valid bigint, run_no in
 
 
 def _as_items(checked: DataFrame) -> DataFrame:
-    return checked.selectExpr(*ITEM, "IF(item_key IS NULL, NULL, line_text) AS item", "exported_at", *LINE)
+    return checked.where("item_key IS NOT NULL").withColumnRenamed("line_text", "item").select(*_ITEM_COLUMNS)
 
 
 class Quarantine:
@@ -56,38 +49,39 @@ class ItemStore:
 
     The content depends only on which lines were ever loaded, not on their order, their batches or
     their repeats. Any load can therefore be retried, and a late file never revives an old export.
+    A load writes only the insights in its batch, and readers see it all at once.
     """
 
-    def __init__(self, workspace: Workspace, name: str = ITEMS, shards: int | None = None) -> None:
+    def __init__(self, workspace: Workspace, name: str = ITEMS) -> None:
         self.workspace, self.name = workspace, name
-        self.quarantine = Quarantine(workspace, f"{name}__rejects")
-        # An export's bad lines leave one row with a null key, so that an export without a single
-        # item still replaces its predecessor and keeps its insight known.
-        self._table = ShardedTable(workspace, name, _ITEM_DDL, ITEM, shards)
+        self._table = GroupedTable(workspace, name, _ITEM_DDL, ITEM, facts="exported_at timestamp_ntz")
+
+    @cached_property
+    def quarantine(self) -> Quarantine:
+        """Where this store's loads set bad lines aside."""
+        return Quarantine(self.workspace, f"{self.name}__rejects")
+
+    def snapshot(self) -> Snapshot:
+        """The stores as they are now. Its groups are the insights, even empty ones, with their `exported_at`."""
+        return self._table.snapshot()
 
     def items(self) -> Sized:
         """`insight_name`, `item_key` and `item`, with the `exported_at` and line that it came from."""
-        return self._table.whole().where("item_key IS NOT NULL").select(*ITEM, "item", "exported_at", *LINE)
+        return self.snapshot().rows().select(*_ITEM_COLUMNS)
 
-    def insights(self) -> DataFrame:
-        """Each `insight_name` that has a store, even an empty one, with its `exported_at`."""
-        return newest_exports(self._table.whole().rows)
+    def load(self, lines: DataFrame, load_id: int | None = None, *, exports: DataFrame | None = None) -> None:
+        """Take in lines: newer exports replace older ones in full, and bad lines go to quarantine.
 
-    def rows_of(self, insight: str) -> DataFrame:
-        """The rows of one insight, read from its shard alone; none if it has no store."""
-        name = F.lit(insight)
-        own = (F.col("shard") == self._table.shard_of(name)) & (F.col("insight_name") == name)
-        return self._table.whole().rows.where(own)
-
-    def load(self, lines: DataFrame, load_id: int | None = None) -> None:
-        """Take in lines: newer exports replace older ones in full, and bad lines go to quarantine."""
-        with self._checked_once(lines) as checked:
-            self._take(checked, load_id)
+        A caller that knows the `exports` of the batch saves a scan, and can name some without a line.
+        """
+        arriving = self._arriving(lines if exports is None else exports)
+        with self._checked_once(lines, arriving, "wanted OR reason IS NOT NULL") as checked:
+            self._take(checked, arriving, load_id)
 
     def load_items(self, lines: DataFrame) -> None:
         """`load` without the quarantine, for lines that are cheap to scan. Replaced exports are not parsed."""
-        newest = sized(newest_exports(lines), self._touched_shards())
-        self._merge(check_lines(lines_of(lines, newest)), newest.metrics["shards"], only_newest=True)
+        arriving = self._arriving(lines)
+        self._store(check_lines(lines_of(lines, arriving)), arriving)
 
     def load_new_files(self, lines: DataFrame) -> int:
         """Load the files that no earlier run has finished, and return their number.
@@ -98,12 +92,12 @@ class ItemStore:
         finished, record = self.loaded_files(), self._file_record()
         if finished.row_count:
             lines = join_many_to_one(lines, finished, ["input_file"], "left_anti")
-        run_no = self.workspace.version(record.name).number
-        with self._checked_once(lines) as checked:
-            once = checked.rows.selectExpr(*LINE, "reason IS NULL AS valid").distinct()
+        run_no, arriving = self.workspace.version(record.name).number, self._arriving(lines)
+        with self._checked_once(lines, arriving, "true") as checked:
+            once = checked.selectExpr(*LINE, "reason IS NULL AS valid").distinct()
             counts = F.expr("count(*) AS lines_read"), F.expr("count_if(valid) AS lines_valid")
             per_file = once.groupBy("input_file").agg(*counts, F.lit(run_no).alias("run_no"))
-            tally, _ = side_by_side(self.workspace.spark, lambda: sized(per_file), lambda: self._take(checked))
+            tally, _ = side_by_side(lines.sparkSession, lambda: sized(per_file), lambda: self._take(checked, arriving))
         record.append(tally.rows, run_no)
         return tally.row_count
 
@@ -112,59 +106,69 @@ class ItemStore:
         record = self.workspace.sized_table(self._file_record().name)
         return record.select("input_file", "run_no", "lines_read", "lines_valid")
 
-    def _file_record(self) -> BatchTable:
-        return BatchTable(self.workspace, f"{self.name}__files", _FILE_DDL, key=["input_file"])
+    def remove(self, insights: Sized) -> None:
+        """Remove the stores of these distinct `insight_name`s. No other insight's items are rewritten."""
+        self._table.remove(insights)
 
-    def _touched_shards(self) -> Column:
-        return F.collect_set(self._table.shard_of()).alias("shards")
+    def compact(self, max_parts: int = MAX_PARTS) -> None:
+        """Gather the items of many small loads. With 0, rewrite all, which also sheds every replaced item."""
+        self._table.compact(max_parts)
 
-    def _checked_once(self, lines: DataFrame) -> AbstractContextManager[Sized]:
-        """The lines are unzipped and parsed a single time, however many tables they go into."""
-        checked = check_lines(lines).select(*EXPORT, *LINE, "line_text", "item_key", "reason")
-        return staged(checked, self._touched_shards())
+    def _file_record(self) -> BatchTable:
+        return BatchTable(self.workspace, f"{self.name}__files", _FILE_DDL, key=["input_file"])
 
-    def _take(self, checked: Sized, load_id: int | None = None) -> None:
-        if not checked.row_count:
-            return
+    def _arriving(self, lines: DataFrame) -> Sized:
+        """The batch's exports that are not outdated. One that is partly stored already has that `part_no`."""
+        stored = self.snapshot().groups.rows.withColumnRenamed("exported_at", "stored_at")
+        current = newest_exports(lines).dropna().join(stored, "insight_name", "left")
+        continued = f"IF(exported_at = stored_at, {PART}, NULL) AS {PART}"
+        return with_parts(current.where("stored_at IS NULL OR exported_at >= stored_at").selectExpr(*EXPORT, continued))
+
+    def _checked_once(self, lines: DataFrame, arriving: Sized, needed: str) -> AbstractContextManager[DataFrame]:
+        """Parse the lines a single time. Only bad ones and those `wanted` for the store keep their text."""
+        marked = join_many_to_one(lines, arriving.select(*EXPORT, "true AS wanted"), EXPORT, "left")
+        text = "IF(wanted OR reason IS NOT NULL, line_text, NULL) AS line_text"
+        checked = check_lines(marked).where(needed).selectExpr(*EXPORT, *LINE, text, "item_key", "reason", "wanted")
+        return staged(checked)
+
+    def _take(self, checked: DataFrame, arriving: Sized, load_id: int | None = None) -> None:
         side_by_side(
             self.workspace.spark,
-            lambda: self._merge(checked.rows, checked.metrics["shards"]),
-            lambda: self.quarantine.keep(checked.rows, load_id),
+            lambda: self._store(checked.where("wanted"), arriving),
+            lambda: self.quarantine.keep(checked, load_id),
         )
 
-    def _merge(self, checked: DataFrame, shards: list[int], *, only_newest: bool = False) -> None:
-        """Rewrite the shards of these lines. `only_newest` says that they are of one export per insight."""
-        candidates, stored = _as_items(checked), self._table.read(shards)
-        if stored is not None:
-            candidates = candidates.unionByName(stored)
-        if stored is not None or not only_newest:
-            candidates = newest_lines(candidates)
-        self._table.rewrite(shards, latest_per_key(candidates, ITEM, LINE))
+    def _store(self, checked: DataFrame, arriving: Sized) -> None:
+        candidates = _as_items(checked)
+        if arriving.metrics["parts"]:
+            candidates = candidates.union(self.snapshot().rows(arriving).rows.select(*_ITEM_COLUMNS))
+        self._table.replace(arriving, latest_per_key(candidates, ITEM, LINE))
 
 
 class MergedStore:
     """A store that exports are upserted into: a key that newer exports lack keeps its last item.
 
-    As with `ItemStore`, neither the order of the merges nor repeating one affects the content.
+    As with `ItemStore`, neither the order of the merges nor repeating one affects the content, and
+    only the insights in a batch are read and written.
     """
 
-    def __init__(self, workspace: Workspace, name: str = "merged_items", shards: int | None = None) -> None:
-        self._table = ShardedTable(workspace, name, f"{_ITEM_DDL}, first_exported_at timestamp_ntz", ITEM, shards)
+    def __init__(self, workspace: Workspace, name: str = "merged_items") -> None:
+        self._table = GroupedTable(workspace, name, f"{_ITEM_DDL}, first_exported_at timestamp_ntz", ITEM)
 
     def items(self) -> DataFrame:
         """`(insight_name, item_key, item, exported_at, first_exported_at)`."""
-        return self._table.whole().rows.select(*ITEM, "item", "exported_at", "first_exported_at")
+        return self._table.snapshot().rows().rows.select(*ITEM, "item", "exported_at", "first_exported_at")
 
     def merge(self, lines: DataFrame) -> None:
         """Upsert the valid lines. For each key, the latest line of the latest export wins whole."""
-        if not (shards := lines.select(F.collect_set(self._table.shard_of())).first()[0]):
-            return
+        snapshot = self._table.snapshot()
+        touched = with_parts(lines.select("insight_name").distinct().join(snapshot.groups.rows, "insight_name", "left"))
         candidates = _as_items(valid_lines(lines)).withColumn("first_exported_at", F.col("exported_at"))
-        if (stored := self._table.read(shards)) is not None:
-            candidates = candidates.unionByName(stored)
+        if touched.metrics["parts"]:
+            candidates = candidates.unionByName(snapshot.rows(touched).rows.drop(PART))
         merged = candidates.groupBy(*ITEM).agg(
             F.expr("max(struct(exported_at, input_file, line_no, item)) AS latest"),
             F.expr("min(first_exported_at) AS first_exported_at"),
         )
-        latest = (f"latest.{name}" for name in ("item", "exported_at", *LINE))
-        self._table.rewrite(shards, merged.select(*ITEM, *latest, "first_exported_at"))
+        self._table.replace(touched, merged.select(*ITEM, "latest.*", "first_exported_at"))
+        self._table.compact()

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from insightmill.functions.text import quoted
-from insightmill.operators.execution import side_by_side, with_column_once
-from insightmill.operators.keyed import latest_per_key, orderable_columns
+from insightmill.operators.conversions import as_text
+from insightmill.operators.execution import side_by_side, staged, with_column_once
+from insightmill.operators.keyed import latest_per_key, smallest_per_key
 from insightmill.operators.records import check_json, check_key, split_by_reason
 from insightmill.operators.sizing import bucket_count
 from insightmill.sources.json_lines import export_layout, parse_record, scan_json_lines
@@ -54,24 +55,39 @@ def load_keyed_table(
 ) -> LoadCounts:
     """Replace `<name>__keyed` with the records in the gzip files under `path`, one per key.
 
-    The key is stored as text. Among records with one key, the greatest in the columns `order` wins
-    whole; by default all plain columns decide, so the winner does not depend on how the files were
-    cut. Lines that cannot be loaded replace `<name>__rejects`, each with its reason. The table has a
-    bucket per file, unless `buckets` is given.
+    The key is stored as text. `numeric_keys` also accepts keys that are no JSON strings, spelled as
+    their column in `schema` spells them. Among records with one key, the greatest in the columns
+    `order` wins whole, and by default the smallest record, so the winner does not depend on how the
+    files were cut. Lines that cannot be loaded replace `<name>__rejects`, each with its reason. The
+    table has a bucket per file, unless `buckets` is given. Each file is read once.
     """
     spark = change.workspace.spark
     lines = scan_json_lines(spark, path).drop("position")
-    accepted, rejected = split_by_reason(check_key(check_json(lines), key, numeric_keys=numeric_keys))
+    checked = check_key(check_json(lines), key, numeric_keys=numeric_keys)
+    checked = with_column_once(checked, "record", parse_record(F.col("line_text"), schema))
+    if numeric_keys and not isinstance(schema[key].dataType, T.StringType):
+        checked = _with_typed_key(checked, schema[key])
+    judged = checked.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
 
-    parsed = with_column_once(accepted, "record", parse_record(F.col("line_text"), schema))
-    records = parsed.selectExpr(
-        *(f"item_key AS {quoted(key)}" if column == key else f"record.{quoted(column)}" for column in schema.names)
-    )
-    items = latest_per_key(records, key, order or orderable_columns(records))
     layout = Layout(key=(key,), bucket_by=key, buckets=buckets or len(lines.inputFiles()) or 1)
-    counts = side_by_side(
-        spark,
-        lambda: change.write(name + KEYED_SUFFIX, items, layout),
-        lambda: change.write(name + REJECTS_SUFFIX, rejected),
-    )
+    with staged(judged) as stored:
+        accepted, rejected = split_by_reason(stored)
+        records = accepted.selectExpr(
+            *(f"item_key AS {quoted(key)}" if column == key else f"record.{quoted(column)}" for column in schema.names)
+        )
+        items = latest_per_key(records, key, order) if order else smallest_per_key(records, key)
+        counts = side_by_side(
+            spark,
+            lambda: change.write(name + KEYED_SUFFIX, items, layout),
+            lambda: change.write(name + REJECTS_SUFFIX, rejected),
+        )
     return LoadCounts(*counts)
+
+
+def _with_typed_key(checked: DataFrame, key: T.StructField) -> DataFrame:
+    """Where the record's key fits its column, that value decides: `true`, or `1.50` with all its places."""
+    readable = F.expr("reason IS NULL OR reason = 'non_string_key'")
+    typed = checked.withColumn("_typed", F.when(readable, F.col("record")[key.name]))
+    spelled = F.expr(as_text(T.StructField("_typed", key.dataType)))
+    changes = {"item_key": F.coalesce(spelled, "item_key"), "reason": F.when(F.isnull("_typed"), F.col("reason"))}
+    return typed.withColumns(changes).drop("_typed")

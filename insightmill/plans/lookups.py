@@ -21,6 +21,7 @@ from insightmill.operators.keyed import filter_by_key, first_match, lookup_keys,
 from insightmill.plans.build import PLAIN, storage_of
 from insightmill.plans.item_store import ItemStore
 from insightmill.plans.keyed_tables import KEYED_SUFFIX
+from insightmill.sources.groups import PART, with_parts
 from insightmill.sources.workspace import Workspace
 
 METHOD_PREFIX = "get_"
@@ -60,15 +61,19 @@ def find_rows(workspace: Workspace, method: str, key: str, value: Any) -> DataFr
 
 
 def with_items(store: ItemStore, parsed: DataFrame) -> DataFrame:
-    """Add the stored `item`, or null, to requests from `parse_requests`."""
-    return lookup_keys(store.items().select("insight_name", "item_key AS lookup_value", "item"), parsed, WANTED)
+    """Add the store's `exported_at` and the `item`, or nulls, to requests from `parse_requests`.
+
+    All are answered from one state of the store, and only the parts that hold their insights are read.
+    """
+    stored = store.snapshot()
+    placed = with_parts(join_many_to_one(parsed, stored.groups, ["insight_name"], "left"))
+    items = stored.parts_of(placed).select("insight_name", "item_key AS lookup_value", PART, "item")
+    return join_many_to_one(placed, items, [*WANTED, PART], "left").drop(PART)
 
 
 def answer_from_store(store: ItemStore, requests: DataFrame) -> DataFrame:
     """`(request_id, lookup_value, outcome, item)`: 'bad_request', 'unknown_insight', 'miss' or 'hit'."""
-    parsed = parse_requests(requests).select("request_id", *WANTED).distinct()
-    with_store = lookup_keys(sized(store.insights()), parsed, "insight_name")
-    return with_items(store, with_store).selectExpr(
+    return with_items(store, parse_requests(requests).select("request_id", *WANTED).distinct()).selectExpr(
         "request_id",
         "lookup_value",
         """CASE WHEN insight_name IS NULL OR lookup_value IS NULL THEN 'bad_request'
@@ -80,14 +85,16 @@ def answer_from_store(store: ItemStore, requests: DataFrame) -> DataFrame:
 
 
 def get_item(store: ItemStore, method: str | None, value: Any) -> Answer:
-    """What `answer_from_store` gives for one request, reading a single shard."""
+    """What `answer_from_store` gives for one request, reading a single part of the store."""
     insight = method_target(method)
     if insight is None or not isinstance(value, str):
         return Answer("bad_request")
-    rows = store.rows_of(insight)
-    if found := filter_by_key(rows, "item_key", value).select("item").first():
-        return Answer("hit", found.item)
-    return Answer("unknown_insight" if rows.isEmpty() else "miss")
+    stored = store.snapshot()
+    if not (group := filter_by_key(stored.groups.rows, "insight_name", insight).first()):
+        return Answer("unknown_insight")
+    own = filter_by_key(filter_by_key(stored.parts.rows, PART, group[PART]), "insight_name", insight)
+    found = filter_by_key(own, "item_key", value).select("item").first()
+    return Answer("miss") if found is None else Answer("hit", found.item)
 
 
 @dataclass(frozen=True)

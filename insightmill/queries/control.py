@@ -11,8 +11,9 @@ from insightmill.operators.keyed import latest_per_key, lookup_keys, upsert_by_k
 from insightmill.operators.sizing import row_count
 from insightmill.operators.snapshots import changed_keys, expand_references, unchanged_keys, union_keys
 from insightmill.operators.token_lists import extract_tokens
-from insightmill.plans import control, definitions, detection
-from insightmill.sources.datasets import read_table
+from insightmill.plans import control, definitions, detection, retirement
+from insightmill.plans.item_store import ItemStore
+from insightmill.sources.datasets import read_for_parsing, read_table
 from insightmill.sources.workspace import Workspace
 
 _FINGERPRINT = ("insight_version", "csum")
@@ -141,6 +142,17 @@ def upsert_status_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retire_deleted_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each name holds in the vault, the statuses and the keyed stores after the deleted ones were retired."""
+    workspace = _import_state(Workspace.scratch(spark), data_dir)
+    ItemStore(workspace).load_items(read_for_parsing(spark, data_dir, "export_lines"))
+    lost = retirement.retire_deleted(workspace, current_definition_files(spark, data_dir))
+    removed = lost.selectExpr("insight_name", f"{' + '.join(retirement.HOLDINGS)} AS removed_rows")
+    counts = (f"coalesce({name}, 0) AS {name}" for name in (*retirement.HOLDINGS, "removed_rows"))
+    both = retirement.holdings(workspace).join(removed, "insight_name", "full_outer")
+    return both.selectExpr("insight_name", "removed_rows IS NOT NULL AS retired", *counts)
+
+
 def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return definitions.snapshot(read_table(spark, data_dir, "definition_files"))
 

@@ -1,6 +1,6 @@
 """The results of `queries.control`, stated in DuckDB's SQL."""
 
-from insightmill.queries.shared_sql import CURRENT_FILES, DEFINITIONS, PENDING, string_member
+from insightmill.queries.shared_sql import CURRENT_FILES, DEFINITIONS, LINES, PENDING, string_member
 
 INIT_CONTROL_TABLES = """WITH stored(table_name, names, row_count) AS (
     SELECT 'csum_current', ['insight_name', 'version', 'csum'], 0
@@ -84,3 +84,19 @@ UPSERT_STATUS_BATCHES = """WITH named AS (
     FROM insight_status s FULL JOIN named USING (insight)
 )
 SELECT insight, removed AS status, origin FROM steps"""
+
+RETIRE_DELETED_INSIGHTS = f"""WITH {CURRENT_FILES}, {LINES}, names(name) AS (
+    SELECT insight_name FROM fingerprint_vault UNION SELECT insight FROM insight_status
+    UNION SELECT insight_name FROM export_lines
+), held AS (
+    SELECT name,
+        name NOT IN (SELECT split_part(file_path, '/', 1) FROM current_files WHERE contains(file_path, '/')) AS gone,
+        (SELECT count(*) FROM fingerprint_vault WHERE insight_name = name) AS in_vault,
+        (SELECT count(*) FROM insight_status WHERE insight = name) AS in_status,
+        (SELECT count(*) FROM store WHERE insight_name = name) AS in_store
+    FROM names WHERE name IS NOT NULL
+)
+SELECT name AS insight_name, gone AS retired, if(gone, 0, in_vault) AS vault_rows,
+    if(gone, 0, in_status) AS status_rows, if(gone, 0, in_store) AS items,
+    if(gone, in_vault + in_status + in_store, 0) AS removed_rows
+FROM held"""

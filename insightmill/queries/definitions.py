@@ -1,12 +1,16 @@
 """Reading, checking and auditing the definitions folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from insightmill.operators.settings import filter_active
 from insightmill.plans import api_schema, definitions
 from insightmill.plans.dry_run import dry_run
 from insightmill.reports import definition_history
+from insightmill.sources import files
+from insightmill.sources.bundles import scan_bundles
 from insightmill.sources.datasets import read_table, workspace_over
+from insightmill.sources.folders import is_plain_path, write_files
 
 
 def scan_definition_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +18,17 @@ def scan_definition_bundles(spark: SparkSession, data_dir: str) -> DataFrame:
     return definitions.bundles(read_table(spark, data_dir, "definition_files")).dropna()
 
 
+def scan_definition_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The complete definitions, as read back from a real folder that all their files were written to.
+
+    No real folder can have an empty name, `.` or `..`, so such a definition has no row.
+    """
+    listing = read_table(spark, data_dir, "definition_files").where(is_plain_path(F.col("file_path")))
+    pieces = listing.selectExpr("file_path", "0 AS place", "file_bytes AS content")
+    root = write_files(pieces, files.scratch_path(spark, "definitions"))
+    return scan_bundles(spark, root, definitions.PARTS, "insight_name")
+
+
 def validate_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each folder is active, or else the first reason why it is left out."""
     folders = definitions.bundles(read_table(spark, data_dir, "definition_files"))

@@ -11,8 +11,8 @@ from insightmill.operators.fingerprints import fingerprint
 from insightmill.operators.joins import join_many_to_one
 from insightmill.operators.records import filter_valid_json, filter_valid_key, parse_json_decimal
 from insightmill.operators.sizing import bucket_plan
-from insightmill.plans import keyed_tables
-from insightmill.plans.export_lines import ITEM, LINE, check_lines, pack_lines, scan_packed_lines
+from insightmill.plans import export_folders, keyed_tables
+from insightmill.plans.export_lines import ITEM, LINE, check_lines, newest_lines
 from insightmill.plans.item_store import ItemStore, MergedStore, Quarantine
 from insightmill.sources import files
 from insightmill.sources.datasets import read_for_parsing, read_table, workspace_over
@@ -41,6 +41,7 @@ def export_json_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
             buckets = keyed_tables.export_json_buckets(
                 change, visits, "site_visits", "account_ref", split_buckets=False
             )
+    workspace.discard_leftovers("site_visits" + keyed_tables.EXPORT_SUFFIX)
     export = workspace.scan_table("site_visits" + keyed_tables.EXPORT_SUFFIX)
     return export.select("*", F.lit(buckets).alias("bucket_count"), bucket_of_file().alias("bucket_id"))
 
@@ -64,13 +65,22 @@ def exported_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_keyed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed stores after all exports were shipped as a folder of gzip files and loaded from it."""
+    """The keyed stores after every export was written as gzip files of its lines, and loaded from those."""
     store = ItemStore(Workspace.scratch(spark))
-    folder = pack_lines(read_for_parsing(spark, data_dir, "export_lines"), f"{store.workspace.root}/shipment")
-    store.load(scan_packed_lines(spark, folder))
+    lines, root = read_for_parsing(spark, data_dir, "export_lines"), f"{store.workspace.root}/exports"
+    export_folders.load_export_folders(store, export_folders.write_export_folders(lines, root, labelled=True))
     return store.items().rows.select(*ITEM, "item")
 
 
+def load_export_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keyed stores after a tree of each insight's newest export was loaded, keyed as the configs say."""
+    store = ItemStore(Workspace.scratch(spark))
+    lines, root = newest_lines(read_table(spark, data_dir, "export_lines")), f"{store.workspace.root}/exports"
+    export_folders.write_export_folders(lines, root)
+    export_folders.load_export_folders(store, root, read_table(spark, data_dir, "definition_files"))
+    return store.items().rows.selectExpr(*ITEM, "item", "input_file", "line_no AS line_position")
+
+
 def resume_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file, which run loaded it and what came of it, when the first run saw only the early ones."""
     store = ItemStore(Workspace.scratch(spark))

@@ -10,7 +10,7 @@ def _insights(prefix: str, condition: str) -> str:
 {prefix}accounts AS (
     SELECT account_ref, count(*) AS visits, count(DISTINCT visit_day) AS active_days, sum(amount) AS revenue
     FROM {prefix}clean GROUP BY ALL
-), {prefix}sites AS (SELECT site_code, sum(amount) AS revenue FROM {prefix}clean GROUP BY ALL),
+), {prefix}sites AS (SELECT site_code, count(*) AS visits, sum(amount) AS revenue FROM {prefix}clean GROUP BY ALL),
 {prefix}ranked AS (
     SELECT site_code, product, sum(amount) AS revenue,
         rank() OVER (PARTITION BY site_code ORDER BY sum(amount) DESC) AS place
@@ -19,7 +19,8 @@ def _insights(prefix: str, condition: str) -> str:
     SELECT site_code, product, CAST(s.revenue - r.revenue AS decimal(30,2)) AS other_revenue
     FROM {prefix}sites s JOIN {prefix}ranked r USING (site_code) WHERE place = 1 AND site_code <> chr(9)
 ), {prefix}channels AS (
-    SELECT channel, site_code FROM {prefix}source GROUP BY ROLLUP (channel, site_code) HAVING count(*) > 0
+    SELECT channel, site_code, count(*) AS visits FROM {prefix}source
+    GROUP BY ROLLUP (channel, site_code) HAVING count(*) > 0
 ),
 {prefix}refunds AS (SELECT DISTINCT visit_day FROM {prefix}clean WHERE amount < 0),
 {prefix}margins AS (SELECT product, sum(amount - 1.25) AS margin FROM {prefix}clean GROUP BY ALL)"""
@@ -81,3 +82,50 @@ SELECT request_id, lookup_value, account_ref IS NOT NULL AS found, visits, activ
 FROM requests LEFT JOIN (SELECT * FROM accounts WHERE {not_blank("account_ref")})
     ON account_ref = if(key_name = 'account_ref', lookup_value, NULL)
 WHERE method_name = 'get_account_profile'"""
+
+BUILD_WITH_API_ENTRIES = f"""WITH entries(insight_name, route, fields, unservable_columns) AS (VALUES
+    ('account_profile', 'keyed', 'account_ref: String!, visits: Int, active_days: Int, revenue: Float', []),
+    ('best_seller_gap', 'table', 'site_code: String!, product: String, other_revenue: Float', []),
+    ('channel_rollup', 'table', 'channel: String!, site_code: String, visits: Int', []),
+    ('clean_visits', 'table',
+     'visit_id: Int, account_ref: String!, site_code: String, channel: String, product: String, amount: Float',
+     ['visit_day']),
+    ('loyal_accounts', 'table', 'account_ref: String!, revenue: Float', []),
+    ('margin_alerts', 'table', 'product: String!, margin: Float', []),
+    ('mobile_mix', 'table', 'site_code: String!, is_mobile: Boolean, visits: Int', []),
+    ('product_margin', 'table', 'product: String!, margin: Float', []),
+    ('refund_days', 'table', 'refunds: Int', ['visit_day']),
+    ('site_summary', 'keyed', 'site_code: String!, visits: Int, revenue: Float', []),
+    ('top_products', 'table', 'site_code: String!, product: String, revenue: Float, place: Int, purchases: Int', []))
+SELECT insight_name, route, string_split(fields, ', ') AS api_fields, unservable_columns,
+    len(unservable_columns) = 0 AS servable, row_count
+FROM entries JOIN ({REFRESH_CHANGED_DEFINITIONS}) USING (insight_name)"""
+
+# The insights of the first edition that have a key: the route, the key, the rows and their columns.
+_VISIT_COLUMNS = "visit_id, account_ref, site_code, channel, product, amount, visit_day"
+_SERVED = {
+    "account_profile": ("keyed", "account_ref", "accounts", "account_ref, visits, active_days, revenue"),
+    "best_seller_gap": ("table", "site_code", "gaps", "site_code, product, other_revenue"),
+    "channel_rollup": ("table", "channel", "channels", "channel, site_code, visits"),
+    "clean_visits": ("table", "account_ref", "clean", _VISIT_COLUMNS),
+    "site_summary": ("keyed", "site_code", "sites", "site_code, visits, revenue"),
+    "top_products": ("table", "site_code", "(FROM ranked WHERE place <= 3)", "site_code, product, revenue, place"),
+}
+_ROUTES = ", ".join(f"('{name}', '{route}', '{key}')" for name, (route, key, _, _) in _SERVED.items())
+_SMALLEST_ROWS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS target, {key} AS lookup_value, [{columns.replace(",", "::varchar,")}::varchar] AS cells
+    FROM {rows} WHERE {not_blank(key) if route == "keyed" else "true"}
+    QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY {columns.replace(",", " NULLS FIRST,")} NULLS FIRST) = 1"""
+    for name, (route, key, rows, columns) in _SERVED.items()
+)
+
+SERVE_ROUTED_LOOKUPS = f"""WITH {_ALL_VISITS}, {REQUESTS}, smallest AS ({_SMALLEST_ROWS}),
+routes(target, route, insight_key) AS (VALUES {_ROUTES}, ('refund_days', 'table', NULL)),
+asked AS (SELECT * REPLACE (if(target = 'site_visits', 'clean_visits', target) AS target) FROM requests)
+SELECT request_id,
+    CASE WHEN target IS NULL OR lookup_value IS NULL THEN 'bad_request'
+         WHEN route IS NULL THEN 'unknown_insight'
+         WHEN key_name IS DISTINCT FROM insight_key THEN 'wrong_key'
+         WHEN cells IS NULL THEN 'miss' ELSE 'hit' END AS outcome,
+    if(outcome IN ('miss', 'hit'), route, NULL) AS route, if(outcome = 'hit', cells, NULL) AS cells
+FROM asked LEFT JOIN routes USING (target) LEFT JOIN smallest USING (target, lookup_value)"""

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightmill.plans import control
@@ -11,9 +11,11 @@ from insightmill.sources.datasets import read_for_parsing, read_table
 from insightmill.sources.workspace import Workspace
 from insightmill.streaming import definitions, runs, serving
 from insightmill.streaming.insights import maintain_hourly_insight
-from insightmill.streaming.runner import replay
+from insightmill.streaming.runner import Inbox, replay
 from insightmill.streaming.statuses import maintain_statuses
 
+_LATER_WEEKS = ("2025-03-10", "2025-03-17", "2025-03-24")
+
 
 def stream_keyed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed stores after the export files were loaded in the order in which they landed."""
@@ -50,7 +52,22 @@ def stream_lookup_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.scratch(spark)
     ItemStore(workspace).load_items(read_for_parsing(spark, data_dir, "export_lines"))
     workspace = replay(read_table(spark, data_dir, "lookup_requests"), "received_at", workspace, serving.answer_lookups)
-    return workspace.scan_table(serving.ANSWERS).drop("batch_id")
+    return workspace.scan_table(serving.ANSWERS).select("request_id", "method_name", "lookup_value", "item")
+
+
+def serve_during_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers of a reader that stays open for four weeks, while a loader replaces the stores under it."""
+    loader, server = Workspace.scratch(spark), Workspace.scratch(spark)
+    store = ItemStore(loader.separate_reader())
+    lines = Inbox(read_for_parsing(spark, data_dir, "export_lines"), _week("landed_at"))
+    requests = Inbox(read_table(spark, data_dir, "lookup_requests"), _week("received_at"))
+    for week in range(1, len(_LATER_WEEKS) + 2):
+        lines.deliver(week)
+        serving.load_exports(lines.stream, loader).awaitTermination()
+        requests.deliver(week)
+        serving.answer_lookups(requests.stream, server, store=store).awaitTermination()
+    answers = server.scan_table(serving.ANSWERS)
+    return answers.select("request_id", _week("received_at").alias("round_no"), "exported_at", "item")
 
 
 def stream_lookup_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +94,7 @@ def stream_insight_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     visits = read_table(spark, data_dir, "site_visits").select(*used)
     workspace = replay(visits, "received_at", Workspace.scratch(spark), job)
     return workspace.scan_table("hourly_sites").drop("batch_id", "day")
+
+
+def _week(time: str) -> Column:
+    return F.expr("1 + " + " + ".join(f"int({time} >= TIMESTAMP_NTZ '{start}')" for start in _LATER_WEEKS))

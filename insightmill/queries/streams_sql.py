@@ -44,6 +44,18 @@ STREAM_LOOKUP_ANSWERS = f"""WITH {LINES}, {REQUESTS}
 SELECT request_id, method_name, lookup_value, item
 FROM requests LEFT JOIN store ON insight_name = target AND item_key = lookup_value"""
 
+SERVE_DURING_LOADS = f"""WITH {LINES}, {REQUESTS}, weeks(round_no, ends) AS (
+    VALUES (1, DATE '2025-03-10'), (2, DATE '2025-03-17'), (3, DATE '2025-03-24'), (4, DATE 'infinity')
+), loaded AS (
+    SELECT * FROM delivered JOIN weeks ON landed_at < ends
+    QUALIFY exported_at = max(exported_at) OVER (PARTITION BY round_no, insight_name)
+), stores AS (SELECT DISTINCT round_no, insight_name AS target, exported_at FROM loaded), served AS (
+    SELECT round_no, insight_name AS target, item_key AS lookup_value, line_text AS item FROM loaded
+    QUALIFY row_number() OVER (PARTITION BY round_no, insight_name, item_key ORDER BY input_file DESC, line_no DESC) = 1
+), asked AS (SELECT *, (SELECT min(round_no) FROM weeks WHERE received_at < ends) AS round_no FROM requests)
+SELECT request_id, round_no, exported_at, item
+FROM asked LEFT JOIN stores USING (round_no, target) LEFT JOIN served USING (round_no, target, lookup_value)"""
+
 STREAM_LOOKUP_TRAFFIC = f"""WITH {REQUESTS}
 SELECT date_trunc('hour', requested_at) AS hour_start, method_name, count(*) AS requests,
     count(*) FILTER (target IS NULL OR lookup_value IS NULL) AS malformed

@@ -83,6 +83,7 @@ def refresh_with_new_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     for query, ddl in editions.items():
         build_insight(workspace, Definition("shipments", query, ddl))
+    workspace.discard_leftovers("shipments")
     return workspace.scan_table("shipments" + VIEW_SUFFIX)
 
 

@@ -16,44 +16,39 @@ from pyspark.sql import functions as F
 
 from insightmill.functions.text import quoted, sql_string
 from insightmill.operators import graph
-from insightmill.operators.execution import checkpointed, sized
+from insightmill.operators.execution import checkpointed, sized, spooled
 from insightmill.operators.joins import join_many_to_one
 from insightmill.plans import definitions
-from insightmill.plans.build import Definition, fetch_definitions
-from insightmill.sources.workspace import Workspace
+from insightmill.plans.build import Definition, error_summary, fetch_definitions
+from insightmill.sources.workspace import Workspace, parse_columns
 
-_STEP_SCHEMA = pa.schema({"node": pa.string(), "own": pa.list_(pa.string()), "needs": pa.list_(pa.string())})
+_ORIGIN = pa.struct({"table": pa.string(), "column": pa.string(), "problem": pa.string()})
+_STEP_SCHEMA = pa.schema({"node": pa.string(), "own": pa.list_(_ORIGIN), "needs": pa.list_(pa.string())})
 
 
 def trace_columns(workspace: Workspace, listing: DataFrame) -> DataFrame:
-    """`(insight_name, column_name, source_table, source_column)` for the active definitions of a release.
+    """`(insight_name, column_name, source_table, source_column, problem)` for the active definitions of a release.
 
     Give it a workspace that holds only the sources: each insight is created there as an empty table.
-    A column without a source, because it is a count or a constant, has one row with nulls. Columns of
-    a definition that cannot be analysed are left out, as are those that are computed from them.
+    A column without a source, because it is a count or a constant, has one row with nulls. One that
+    cannot be traced, here or further down, has a row whose `problem` says where and why. If even the
+    column list is unreadable, that row has no `column_name`.
     """
-    chosen = fetch_definitions(definitions.with_settings(definitions.active_definitions(listing)))
-    for definition in chosen:
+    active = checkpointed(definitions.with_settings(definitions.active_definitions(listing)).drop("config"))
+    for definition in fetch_definitions(active):
+        # `_steps` meets the same error, and reports it.
         with suppress(PySparkException, ValueError):
             workspace.create_table(definition.name, definition.ddl.decode())
-    insights = {definition.name.lower() for definition in chosen}
-    steps = []
-    for definition in chosen:
-        with suppress(PySparkException, ValueError):
-            steps += list(_steps(workspace, definition, insights))
+    steps = (step for definition in fetch_definitions(active) for step in _steps(workspace, definition))
 
-    nodes = workspace.spark.createDataFrame(pa.Table.from_pylist(steps, _STEP_SCHEMA))
+    nodes = spooled(workspace.spark, steps, _STEP_SCHEMA)
     traced = graph.evaluate_in_order(nodes, lambda own, inputs: F.array_union(own, F.flatten(inputs)))
-    return (
-        traced.where("value IS NOT NULL")
-        .selectExpr("split(node, '[.]', 2) AS target", "explode_outer(value) AS source")
-        .selectExpr("target", "split(source, '[.]', 2) AS source")
-        .selectExpr(
-            "target[0] AS insight_name",
-            "target[1] AS column_name",
-            "source[0] AS source_table",
-            "source[1] AS source_column",
-        )
+    return traced.selectExpr("split(node, '[.]', 2) AS target", "value", "explode_outer(value) AS origin").selectExpr(
+        "target[0] AS insight_name",
+        "get(target, 1) AS column_name",
+        "origin.table AS source_table",
+        "origin.column AS source_column",
+        "IF(value IS NULL, 'it is computed from a cycle of insights', origin.problem) AS problem",
     )
 
 
@@ -74,12 +69,23 @@ def with_source_gaps(workspace: Workspace, lineage: DataFrame) -> DataFrame:
     return joined.select(*lineage.columns, "source_rows", "source_nulls")
 
 
-def _steps(workspace: Workspace, definition: Definition, insights: set[str]) -> Iterator[dict]:
-    """For each declared column, the `table.column` names that it is computed from directly."""
-    inputs = _table_columns_behind(workspace.query(definition.query.decode()))
-    for column, read in zip(workspace.scan_table(definition.name).columns, inputs, strict=True):
+def _steps(workspace: Workspace, definition: Definition) -> list[tuple]:
+    """For each declared column: its name, the source columns that it reads, and the insight columns that it needs."""
+    nodes = [definition.name.lower()]
+    try:
+        nodes = [f"{definition.name}.{column}".lower() for column in parse_columns(definition.ddl.decode()).names]
+        workspace.create_table(definition.name, definition.ddl.decode())
+        inputs = _table_columns_behind(workspace.query(definition.query.decode()))
+        if len(inputs) != len(nodes):
+            raise ValueError(f"{len(inputs)} columns are selected, but {len(nodes)} declared")
+    except (PySparkException, ValueError) as error:
+        return [(node, [(None, None, f"{definition.name}: {error_summary(error)}")], []) for node in nodes]
+    insights = set(filter(workspace.is_own, {name.partition(".")[0] for read in inputs for name in read}))
+    steps = []
+    for node, read in zip(nodes, inputs, strict=True):
         needs = {name for name in read if name.partition(".")[0] in insights}
-        yield {"node": f"{definition.name}.{column}".lower(), "own": sorted(read - needs), "needs": sorted(needs)}
+        steps.append((node, [(*name.split(".", 1), None) for name in sorted(read - needs)], sorted(needs)))
+    return steps
 
 
 def _table_columns_behind(query: DataFrame) -> list[set[str]]:

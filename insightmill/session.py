@@ -11,8 +11,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A lookup of one key opens only that key's bucket when bucketed scans are always on.
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
-    # Exports take a bucket per 50,000 rows, so Spark's own limit would end at five billion rows.
-    "spark.sql.sources.bucketing.maxBuckets": "10000000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh runs many short statements that share most of their generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",

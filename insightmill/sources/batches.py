@@ -1,6 +1,6 @@
 """A table that only grows, a batch at a time."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,32 +14,24 @@ class BatchTable:
 
     Appending the latest batch again replaces it, so a retried append happens exactly once. Beyond
     `max_batches` partitions, the smaller half of the earlier ones are merged into one, so a job that
-    runs for years leaves a table that is still quick to open. `condense` may then drop those of the
-    merged rows that others among them have made obsolete.
+    runs for years leaves a table that is still quick to open.
     """
 
     def __init__(
-        self,
-        workspace: Workspace,
-        name: str,
-        ddl: str,
-        *,
-        key: Sequence[str] = (),
-        max_batches: int = 64,
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        self, workspace: Workspace, name: str, ddl: str, *, key: Sequence[str] = (), max_batches: int = 32
     ) -> None:
         self.workspace, self.name = workspace, name
-        self._layout = Layout(key=key, partition_by="batch_id")
-        self._max_batches, self._condense = max_batches, condense
+        self._layout = Layout(key=key, partition_by="batch_id", gather_partitions=False)
+        self._max_batches = max_batches
         workspace.create_table(name, f"{ddl}, batch_id bigint", self._layout)
 
     def rows(self) -> DataFrame:
         """The rows of all batches."""
         return self.workspace.scan_table(self.name).drop("batch_id")
 
-    def is_empty(self) -> bool:
-        """Whether no batch has had a row yet."""
-        return not self.workspace.version(self.name).folders
+    def has(self, batch_id: int) -> bool:
+        """Whether the latest batch, or one that was not merged since, has rows under this id."""
+        return str(batch_id) in self.workspace.version(self.name).partitions
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch under an id that no batch before the latest has had."""
@@ -48,8 +40,7 @@ class BatchTable:
         if len(folders) > self._max_batches:
             earlier = sorted((f for f in folders if str(batch_id) not in f.partitions), key=lambda f: f.row_count)
             ids = [int(value) for folder in earlier[: len(earlier) // 2 + 1] for value in folder.partitions]
-            merged = self.workspace.scan_table(self.name).where(F.col("batch_id").isin(ids)).drop("batch_id")
-            self._write(self._condense(merged), max(ids), ids)
+            self._write(self.workspace.scan_table(self.name, ids).hint("rebalance"), max(ids), ids)
 
     def _write(self, rows: DataFrame, batch_id: int, replaced: Sequence[int]) -> None:
         labelled = rows.withColumn("batch_id", F.expr(f"{batch_id:d}L"))

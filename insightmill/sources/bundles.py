@@ -2,25 +2,42 @@
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from insightmill.operators.execution import spooled
 from insightmill.sources import files
+from insightmill.sources.folders import listed_files
+
+_LISTING = pa.schema({"file_path": pa.string(), "file_bytes": pa.binary()})
 
 
 def scan_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under `root`, by relative path. As always in Spark, `_x` and `.x` are hidden."""
+    """Every file under `root`, once each, by relative path. No content is shuffled.
+
+    Spark's readers skip names that begin with `_` or `.`. In and at the first-level folders, where
+    they can be part of a definition, such files are fetched one by one, and a subfolder among them is
+    an empty entry whose path ends in a slash.
+    """
     root = files.qualified(spark, root)
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
     read = scan.selectExpr(f"substring(path, {len(root) + 2}) AS file_path", "content AS file_bytes")
     # The scan gives no row for an empty file, but the listing that it was planned from has them all.
-    start = len(urlsplit(root, allow_fragments=False).path) + 1
-    paths = pa.array((unquote(urlsplit(uri).path)[start:] for uri in scan.inputFiles()), pa.string())
-    listed = spark.createDataFrame(pa.table({"file_path": paths})).selectExpr("*", "X'' AS file_bytes")
-    return read.union(listed).groupBy("file_path").agg(F.max("file_bytes").alias("file_bytes"))
+    empty = listed_files(scan, root).join(read, "file_path", "left_anti").selectExpr("*", "X'' AS file_bytes")
+    hidden = (
+        (path, files.read_bytes(spark, f"{root}/{path}")) if is_file else (f"{path}/", b"")
+        for path, is_file in files.glob(spark, root, "{[_.]*/*,[^_.]*/[_.]*}")
+        if any(map(_is_skipped, path.split("/")))
+    )
+    return read.union(empty).union(spooled(spark, hidden, _LISTING))
+
+
+def _is_skipped(name: str) -> bool:
+    """Spark's rule, which makes exceptions for partition folders and Parquet's summary files."""
+    looks_hidden = name.startswith(".") or (name.startswith("_") and "=" not in name)
+    return looks_hidden and not name.startswith(("_metadata", "_common_metadata"))
 
 
 def folder_name() -> Column:

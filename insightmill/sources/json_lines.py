@@ -33,13 +33,13 @@ def parse_record(text: Column, schema: T.StructType) -> Column:
     return F.from_json(text, schema, JSON_TIME_FORMATS)
 
 
-def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed lines of all files under a folder: `input_file`, `position` and `line_text`.
+def scan_json_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """The unparsed lines of all files under some folders: `input_file`, `position` and `line_text`.
 
     Only a line feed ends a line. A gzip file is always read whole, by one task, so `position` goes
     up by one from each of its lines to the next.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
     return lines.selectExpr(
         "_metadata.file_path AS input_file", "monotonically_increasing_id() AS position", "value AS line_text"
     )

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from insightmill.functions.text import quoted, sql_string
 
+# A partition column of this name is part of the layout only, and scans leave it out.
+SHARD = "_shard"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -17,6 +20,8 @@ class Layout:
     bucket_by, buckets: hash buckets. Each is one file, unless `split_buckets` lets adaptive
         execution share an oversized bucket between tasks.
     partition_by: a date or integer column, never null, whose partitions can be replaced one by one.
+    gather_partitions: whether a write brings each partition's rows together first. Writes that fill
+        a single partition have no need to.
     properties: facts that the table's owner wants kept with it.
     """
 
@@ -27,6 +32,7 @@ class Layout:
     buckets: int = 0
     split_buckets: bool = False
     partition_by: str | None = None
+    gather_partitions: bool = True
     properties: Mapping[str, str] = field(default_factory=dict)
 
     def distribute(self, rows: DataFrame) -> DataFrame:
@@ -36,7 +42,7 @@ class Layout:
             return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
         if self.bucket_by:
             return rows.repartition(self.buckets, quoted(self.bucket_by))
-        if self.partition_by:
+        if self.partition_by and self.gather_partitions:
             return rows.hint("rebalance", self.partition_by)
         return rows
 

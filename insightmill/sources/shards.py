@@ -1,49 +1,68 @@
-"""A large keyed table that is updated a part at a time."""
+"""A large table of small groups of rows, which is updated a few shards at a time."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.operators.execution import Sized
-from insightmill.sources.layouts import Layout
+from insightmill.operators.execution import Sized, sized
+from insightmill.sources.layouts import SHARD, Layout
 from insightmill.sources.workspace import Workspace
 
-_MOST_SHARDS_BY_DEFAULT = 1024
+FIRST_SHARDS = 8
+ROWS_PER_SHARD = 250_000
 
 
 class ShardedTable:
     """A table partitioned by a hash of the first column of its key, created on first use.
 
-    An update rewrites only the shards that it touches, and a lookup opens only one. A large shard
-    is many files, written by many tasks. The number of shards is fixed when the table is created;
-    by default it follows the size of the cluster.
+    An update reads and rewrites only the shards that it touches. Their number grows with the table,
+    so changing one row costs the same at any size.
     """
 
-    def __init__(
-        self, workspace: Workspace, name: str, ddl: str, key: Sequence[str], shards: int | None = None
-    ) -> None:
-        shards = shards or min(workspace.spark.sparkContext.defaultParallelism, _MOST_SHARDS_BY_DEFAULT)
-        layout = Layout(key=key, partition_by="shard", properties={"shards": str(shards)})
-        workspace.create_table(name, f"{ddl}, shard int", layout)
-        self.workspace, self.name = workspace, name
-        self._layout = workspace.version(name).layout
-
-    def shard_of(self, value: Column | None = None) -> Column:
-        """The shard of a value, by default of the row's own first key column."""
-        hashed = F.xxhash64(self._layout.key[0] if value is None else value)
-        return F.pmod(hashed, F.lit(int(self._layout.properties["shards"]))).cast("int")
-
-    def whole(self) -> Sized:
-        """All rows, with their `shard`."""
-        return self.workspace.sized_table(self.name)
-
-    def read(self, shards: Collection[int]) -> DataFrame | None:
-        """The rows of these shards, or None if they hold none."""
-        if self.workspace.version(self.name).partitions.keys().isdisjoint(map(str, shards)):
-            return None
-        return self.workspace.scan_table(self.name).where(F.col("shard").isin(*shards)).drop("shard")
-
-    def rewrite(self, shards: Collection[int], rows: DataFrame) -> None:
-        """Make `rows` the whole content of these shards."""
-        self.workspace.replace_partitions(self.name, rows.withColumn("shard", self.shard_of()), self._layout, shards)
+    def __init__(self, workspace: Workspace, name: str, ddl: str, key: Sequence[str]) -> None:
+        self.workspace, self.name, self._key = workspace, name, key
+        workspace.create_table(name, f"{ddl}, {SHARD} int", self._layout(FIRST_SHARDS))
+
+    def is_empty(self) -> bool:
+        """Whether the table has no row."""
+        return not self.workspace.version(self.name).folders
+
+    def read(self, shards: Collection[int] | None = None) -> DataFrame:
+        """The rows of these shards, or of all."""
+        return self.workspace.scan_table(self.name, shards)
+
+    def replace(self, rows: DataFrame, shards: int | None = None) -> int:
+        """Make `rows` the whole content, and return their number."""
+        shards = shards or self._shard_count()
+        placed = rows.withColumn(SHARD, self._shard(shards))
+        return self.workspace.replace_table(self.name, placed, self._layout(shards))
+
+    def update(self, changes: DataFrame, merge: Callable[[DataFrame, Sized], DataFrame]) -> Sized:
+        """Replace the shards that `changes` fall in with `merge(their rows, the changes)`.
+
+        Returns the stored changes, with those shards as the metric `shards`.
+        """
+        count = self._grown_shard_count()
+        batch = sized(changes, F.collect_set(self._shard(count)).alias("shards"))
+        if shards := batch.metrics["shards"]:
+            placed = merge(self.read(shards), batch).withColumn(SHARD, self._shard(count))
+            self.workspace.replace_partitions(self.name, placed, self._layout(count), shards)
+        return batch
+
+    def _layout(self, shards: int) -> Layout:
+        return Layout(key=self._key, partition_by=SHARD, properties={"shards": str(shards)})
+
+    def _shard(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self._key[0]), F.lit(count)).cast("int")
+
+    def _shard_count(self) -> int:
+        return int(self.workspace.version(self.name).layout.properties.get("shards", FIRST_SHARDS))
+
+    def _grown_shard_count(self) -> int:
+        """Deal the rows out anew if the shards are too full, or the table was stored without any."""
+        version, count = self.workspace.version(self.name), self._shard_count()
+        if version.row_count > count * ROWS_PER_SHARD or version.layout.partition_by != SHARD:
+            count = max(count, 4 * self.read().count() // ROWS_PER_SHARD)
+            self.replace(self.read(), count)
+        return count

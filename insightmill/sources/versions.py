@@ -8,7 +8,8 @@ import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from insightmill.functions.text import quoted, sql_string
 from insightmill.sources import files
@@ -96,13 +97,25 @@ class TableVersion:
         return clauses
 
 
-def read_version(spark: SparkSession, home: str) -> tuple[TableVersion | None, int]:
-    """The last committed version in a table's folder, and the last number that was handed out."""
+def read_version(spark: SparkSession, home: str, known: TableVersion | None = None) -> tuple[TableVersion | None, int]:
+    """The last committed version in a table's folder, which may be the `known` one, and the last number handed out."""
     records = [name for name in files.list_names(spark, home) if name.startswith(_PREFIX)]
     last_number = int(records[-1].removeprefix(_PREFIX).partition(".")[0]) if records else 0
     committed = [name for name in records if name.endswith(_COMMITTED)]
     if not committed:
         return None, last_number
+    if known and known.file_name() == committed[-1]:
+        return known, last_number
     stored = json.loads(files.read_bytes(spark, f"{home}/{committed[-1]}"))
     stored |= {"layout": Layout(**stored["layout"]), "folders": [DataFolder(**f) for f in stored["folders"]]}
     return TableVersion(**stored), last_number
+
+
+def scan_versions(spark: SparkSession, homes: str) -> DataFrame:
+    """`(name, row_count, properties)` from the last committed version of every table under a folder."""
+    fields = """name string, number bigint, layout struct<properties map<string,string>>,
+        folders array<struct<row_count bigint>>"""
+    records = spark.read.schema(fields).json(homes, recursiveFileLookup=True, pathGlobFilter=f"{_PREFIX}*{_COMMITTED}")
+    row_count = "aggregate(folders.row_count, 0L, (sum, rows) -> sum + rows)"
+    latest = F.expr(f"max_by(struct({row_count} AS row_count, layout.properties), number) AS latest")
+    return records.groupBy("name").agg(latest).select("name", "latest.*")

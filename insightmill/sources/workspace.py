@@ -7,9 +7,10 @@ writes. Here a table keeps its old rows until the new ones are complete.
 import atexit
 import re
 import threading
+import time
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections import defaultdict, deque
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import replace
 from typing import Any
@@ -21,10 +22,14 @@ from pyspark.sql import types as T
 from insightmill.functions.text import quoted, sql_string
 from insightmill.operators.execution import Sized, size_metrics
 from insightmill.sources import files
-from insightmill.sources.layouts import PLAIN_ORC, Layout
-from insightmill.sources.versions import DataFolder, TableVersion, read_version
+from insightmill.sources.layouts import PLAIN_ORC, SHARD, Layout
+from insightmill.sources.versions import DataFolder, TableVersion, read_version, scan_versions
+
+# How long the files of a replaced version stay, for the readers that began with it.
+GRACE_SECONDS = 15 * 60
 
 _SOURCE_COMMENT = "attached source"
+_MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 # The current database belongs to the session, which threads share.
 _current_database_lock = threading.RLock()
 
@@ -49,6 +54,13 @@ def parse_columns(ddl: str) -> T.StructType:
     return schema
 
 
+def _scratch_database(spark: SparkSession) -> str:
+    database = f"scratch_{uuid.uuid4().hex}"
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        atexit.register(_drop_scratch_database, spark, database)
+    return database
+
+
 def _drop_scratch_database(spark: SparkSession, database: str) -> None:
     if SparkSession.getActiveSession():
         spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")
@@ -58,8 +70,8 @@ class Workspace:
     """The database `database`, with its files under `root`. Opening it again finds the same tables.
 
     Threads may work on different tables at once, but each table must have one writer at a time.
-    A writer that finds a switch of a table half done takes its author for dead and undoes it, so
-    applications that run beside the writer must open the workspace `read_only`.
+    Any handle, in any application, may read meanwhile: a scan takes the version that is committed at
+    that moment, and its files outlast their replacement by `GRACE_SECONDS`.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "insights", *, read_only: bool = False) -> None:
@@ -68,21 +80,22 @@ class Workspace:
         self.root = files.qualified(spark, root)
         self.database = checked_name(database)
         self._versions: dict[str, TableVersion | None] = {}
-        self._locks: dict[str, threading.Lock] = defaultdict(threading.Lock)
+        self._locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
+        self._registered: dict[str, TableVersion] = {}
+        self._replaced: dict[str, deque[tuple[float, str]]] = defaultdict(deque)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_string(self.root)}")
         if (location := unquote(spark.catalog.getDatabase(database).locationUri)) != self.root:
             raise ValueError(f"the database {database!r} already belongs to {location}")
-        for name in self.table_names():
-            if not self.in_catalog(name) and (version := self.version(name)):
-                self._register(version, None)
+        self._follow_tables()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
         """An empty workspace in the shared folder, for work that need not outlast the application."""
-        workspace = cls(spark, files.scratch_path(spark, "workspace"), f"scratch_{uuid.uuid4().hex}")
-        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
-            atexit.register(_drop_scratch_database, spark, workspace.database)
-        return workspace
+        return cls(spark, files.scratch_path(spark, "workspace"), _scratch_database(spark))
+
+    def separate_reader(self) -> "Workspace":
+        """The workspace as another application sees it: read-only, and sharing nothing but the files."""
+        return Workspace(self.spark, self.root, _scratch_database(self.spark), read_only=True)
 
     def reopened(self) -> "Workspace":
         """The same workspace, knowing only what is stored."""
@@ -104,28 +117,44 @@ class Workspace:
         """Whether the name is taken, by a stored table, an attached source or a view."""
         return is_valid_name(name) and self.spark.catalog.tableExists(self.qualified(name))
 
+    def is_own(self, name: str) -> bool:
+        """Whether the catalog has something under this name, in any case, that is no attached source."""
+        catalog = self.spark.catalog
+        return self.in_catalog(name) and catalog.getTable(self.qualified(name)).description != _SOURCE_COMMENT
+
     def version(self, name: str) -> TableVersion | None:
-        """The published state of a stored table, as last read or written here, or None if there is none."""
-        if name not in self._versions:
-            self._read_again(name)
-        return self._versions[name]
+        """The state of a stored table that is committed now, or None if there is none."""
+        return self._read_again(name)[0]
+
+    def stored_tables(self) -> DataFrame:
+        """`(name, row_count, properties)` of every stored table."""
+        if "tables" not in files.list_names(self.spark, self.root):
+            return self.no_rows("name string, row_count bigint, properties map<string,string>")
+        return scan_versions(self.spark, f"{self.root}/tables")
 
-    def scan_table(self, name: str) -> DataFrame:
-        """Every row and column of a table or view."""
-        return self.spark.table(self.qualified(name))
+    def scan_table(self, name: str, partitions: Iterable[object] | None = None) -> DataFrame:
+        """Every column of a table or view, and every row, or those of some `partitions` of a stored table."""
+        version = self.version(name)
+        return self._scan(version, partitions) if version else self.spark.table(self.qualified(name))
 
     def sized_table(self, name: str) -> Sized:
         """A keyed table with the size measured when it was written, ready to be joined."""
         version = self.version(name)
         if not version or not version.layout.key:
             raise LookupError(f"there is no keyed table {name!r}")
-        return Sized(self.scan_table(name), version.row_count, sum(f.byte_count for f in version.folders))
+        return Sized(self._scan(version), version.row_count, sum(f.byte_count for f in version.folders))
+
+    def no_rows(self, ddl: str) -> DataFrame:
+        """An empty result with these columns."""
+        return self.spark.sql(f"SELECT none.* FROM (SELECT CAST(NULL AS struct<{ddl}>) AS none) WHERE false")
 
     def run_sql(self, statement: str, args: Mapping[str, Any] | None = None) -> DataFrame:
         """Run one statement. `args` fill its `:name` markers.
 
         Bare table names are those of this database, unless, as always in Spark, a temporary view has them.
         """
+        if self.read_only:
+            self._follow_tables()
         catalog = self.spark.catalog
         with _current_database_lock:
             previous = catalog.currentDatabase()
@@ -143,6 +172,7 @@ class Workspace:
     def check_assignment(self, value_type: str, column_type: str) -> None:
         """Raise `ValueError` unless INSERT accepts values of the one type for a column of the other."""
         folder = files.scratch_path(self.spark, "trial")
+        files.make_folder(self.spark, folder)
         with self.temporary_table("trial", f"value {column_type}", PLAIN_ORC, folder) as table:
             plan = self.spark.sql(f"EXPLAIN INSERT INTO {table} SELECT CAST(NULL AS {value_type})").first()[0]
         if "== Physical Plan ==" not in plan:
@@ -150,9 +180,9 @@ class Workspace:
 
     @contextmanager
     def temporary_table(self, name: str, columns: str, layout: Layout, folder: str) -> Iterator[str]:
-        """A catalog entry for a new folder, for as long as it takes to insert into it."""
+        """A catalog entry for a folder, for as long as it takes to insert into it or to plan its scan."""
         table = self.qualified(f"{name}__new_{uuid.uuid4().hex[:12]}")
-        files.make_folder(self.spark, folder)
+        self._allow_buckets(layout)
         self.spark.sql(layout.create_statement(table, columns, folder))
         try:
             yield table
@@ -163,7 +193,7 @@ class Workspace:
         """Make existing files a source table. The workspace never changes or removes them."""
         table = self.qualified(name)
         if self.in_catalog(name):
-            if self.spark.catalog.getTable(table).description != _SOURCE_COMMENT:
+            if self.is_own(name):
                 raise ValueError(f"the name {name!r} is taken by a table or view that is no attached source")
             self.spark.sql(f"DROP TABLE {table}")
         declared = f"({parse_columns(columns).toDDL()})" if columns else ""
@@ -175,7 +205,6 @@ class Workspace:
 
     def create_table(self, name: str, ddl: str, layout: Layout = PLAIN_ORC) -> bool:
         """Create an empty table from a column list, unless it exists. Says whether it was created."""
-        self._read_again(name)
         if self.version(name):
             return False
         number, columns, folders = self.next_number(name), parse_columns(ddl).toDDL(), []
@@ -194,12 +223,12 @@ class Workspace:
         version = self._existing(name)
         if version.layout.key or version.layout.partition_by:
             raise ValueError(f"{name!r} is keyed or partitioned, so rows cannot simply be appended")
-        observation = Observation()
+        number, observation = self.next_number(name), Observation()
         rows = self.query(query)
         rows.observe(observation, size_metrics(rows.schema)[0]).write.insertInto(self.qualified(name))
         added = observation.get["row_count"]
         folder = replace(version.folders[0], row_count=version.row_count + added)
-        self.publish([replace(version, number=self.next_number(name), folders=[folder])])
+        self.publish([replace(version, number=number, folders=[folder])])
         return added
 
     def refresh_table(self, name: str, ddl: str, query: str) -> int:
@@ -225,13 +254,18 @@ class Workspace:
         with Change(self) as change:
             return change.write(name, rows, layout, partitions=emptied)
 
+    def drop_partitions(self, name: str, partitions: Collection[object]) -> None:
+        """Remove these partitions, if any, from a table."""
+        if partitions:
+            number, version = self.next_number(name), self._existing(name)
+            self.publish([replace(version, number=number, folders=version.folders_without(map(str, partitions)))])
+
     def publish_view(self, name: str, query: str) -> None:
         """Save a named query, replacing one of the same name. It follows its tables' refreshes."""
         self.run_sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
 
     def leftovers(self, name: str) -> list[str]:
         """What lies in a table's folder but is no part of it: replaced or never published files."""
-        self._read_again(name)
         version, home = self.version(name), self.home(name)
         found = files.list_names(self.spark, home)
         for folder in version.folders if version and version.layout.partition_by else ():
@@ -240,37 +274,79 @@ class Workspace:
         in_use = version.paths if version else set()
         return [f"{home}/{path}" for path in found if path not in in_use]
 
-    def discard_leftovers(self, name: str) -> list[str]:
-        """Remove the leftovers that this application wrote, and return those of other applications."""
-        return [path for path in self.leftovers(name) if not files.discard(self.spark, path)]
+    def discard_leftovers(self, name: str, *, grace: bool = False) -> list[str]:
+        """Remove the leftovers that this application wrote, and return those that stay.
+
+        With `grace`, what this handle has replaced is left for the readers that may still use it.
+        """
+        spared = {path for _, path in self._replaced[name]} if grace else set()
+        return [path for path in self.leftovers(name) if path in spared or not files.discard(self.spark, path)]
 
     def next_number(self, name: str) -> int:
         """The number of a table's next version. The name must not belong to anything else."""
         if self.read_only:
             raise PermissionError(f"cannot write {name!r}: the workspace was opened read-only")
-        last_number = self._read_again(name)
-        if not self.version(name) and self.in_catalog(name):
+        version, last_number = self._read_again(name)
+        if last_number > (version.number if version else 0):
+            # The last writer died while switching, and may have left the catalog ahead of the record.
+            self._undo_unfinished_switch(name, version)
+        elif version:
+            self._follow(name, version)
+        if not version and self.in_catalog(name):
             raise ValueError(f"the name {name!r} is taken by a source, a view or another table")
         return last_number + 1
 
     def publish(self, versions: Iterable[TableVersion]) -> None:
-        """Point the catalog at finished versions, then drop the files that they replace."""
-        replaced = []
+        """Commit finished versions, and drop the files of these tables whose grace has run out."""
         for version in versions:
-            home, before = self.home(version.name), self.version(version.name)
+            home, before, replaced = self.home(version.name), self.version(version.name), self._replaced[version.name]
             self._switch(version, before)
-            replaced += [f"{home}/{path}" for path in (before.paths - version.paths if before else ())]
-        for path in sorted(replaced):
-            files.discard(self.spark, path)
+            while replaced and replaced[0][0] + GRACE_SECONDS <= time.monotonic():
+                files.discard(self.spark, replaced.popleft()[1])
+            gone = sorted(before.paths - version.paths) if before else ()
+            replaced.extend((time.monotonic(), f"{home}/{path}") for path in gone)
 
-    def _read_again(self, name: str) -> int:
-        """Learn a table's version from storage, and return the last number that was used for it."""
+    def _read_again(self, name: str) -> tuple[TableVersion | None, int]:
+        """A table's committed version, and the last number that was used for it."""
         with self._locks[name]:
-            version, last_number = read_version(self.spark, self.home(name))
-            self._versions[name] = version
-            if last_number > (version.number if version else 0) and not self.read_only:
-                self._undo_unfinished_switch(name, version)
-            return last_number
+            self._versions[name], last_number = read_version(self.spark, self.home(name), self._versions.get(name))
+            return self._versions[name], last_number
+
+    def _scan(self, version: TableVersion, partitions: Iterable[object] | None = None) -> DataFrame:
+        """Read the files that a version names. The table's catalog entry may be in the middle of a switch."""
+        home, layout = self.home(version.name), version.layout
+        if layout.bucket_by or "CHAR(" in version.columns:
+            # Spark takes buckets and the lengths of strings only from a catalog.
+            folder = f"{home}/{version.folders[0].name}"
+            with self.temporary_table(version.name, version.columns, layout, folder) as table:
+                return self.spark.table(table)
+        reader = self.spark.read.format(layout.format).schema(version.columns).options(**layout.options)
+        if not layout.partition_by:
+            return reader.load(f"{home}/{version.folders[0].name}")
+        places = version.partitions
+        chosen = places.keys() if partitions is None else places.keys() & set(map(str, partitions))
+        if not chosen:
+            return self.no_rows(version.columns).drop(SHARD)
+        # The partitions lie in the folders of several writes, which Spark accepts only when told to.
+        paths = [f"{home}/{places[value]}" for value in sorted(chosen)]
+        return reader.load(paths, basePath=home, ignoreInvalidPartitionPaths=True).drop(SHARD)
+
+    def _follow_tables(self) -> None:
+        for name in self.table_names():
+            if (name in self._registered or not self.in_catalog(name)) and (version := self.version(name)):
+                self._follow(name, version)
+
+    def _follow(self, name: str, committed: TableVersion) -> None:
+        """Without a shared metastore, tell this application's catalog what others have published."""
+        with self._locks[name]:
+            known = self._registered.get(name)
+            if known.number != committed.number if known else not self.in_catalog(name):
+                self._register(committed, None)
+
+    def _allow_buckets(self, layout: Layout) -> None:
+        """Exports take a bucket per 50,000 rows, so Spark's own limit would end at five billion rows."""
+        if layout.buckets and layout.buckets > int(self.spark.conf.get(_MAX_BUCKETS_SETTING)):
+            self.spark.conf.set(_MAX_BUCKETS_SETTING, layout.buckets)
 
     def _switch(self, version: TableVersion, before: TableVersion | None) -> None:
         home = self.home(version.name)
@@ -286,8 +362,10 @@ class Workspace:
             self._versions[version.name] = version
 
     def _register(self, version: TableVersion, before: TableVersion | None) -> None:
+        self._allow_buckets(version.layout)
         for statement in version.statements(self.qualified(version.name), self.home(version.name), before):
             self.spark.sql(statement)
+        self._registered[version.name] = version
 
     def _undo_unfinished_switch(self, name: str, committed: TableVersion | None) -> None:
         if committed:
@@ -305,7 +383,7 @@ class Change:
     """New contents for one or more tables, published only when the `with` block has written them all.
 
     An error in the block discards the new files. `before_publish` is called between the last write
-    and the first switch.
+    and the first switch. The table written first is switched last, so whoever sees it finds the others.
     """
 
     def __init__(self, workspace: Workspace, before_publish: Callable[[], None] = lambda: None) -> None:
@@ -321,7 +399,7 @@ class Change:
     def __exit__(self, kind, error, traceback) -> None:
         if error is None:
             self._before_publish()
-            self.workspace.publish(self._versions.values())
+            self.workspace.publish(reversed(self._versions.values()))
         else:
             for folder in self._folders.values():
                 files.discard(self.workspace.spark, folder)
@@ -350,6 +428,7 @@ class Change:
         metrics = size_metrics(rows.schema if layout.key else T.StructType())
         observed = layout.distribute(rows).observe(observation, *metrics)
         if ddl is not None or layout.bucket_by:
+            files.make_folder(workspace.spark, folder)
             with workspace.temporary_table(name, columns, layout, folder) as table:
                 observed.write.insertInto(table)
                 schema = workspace.spark.table(table).schema

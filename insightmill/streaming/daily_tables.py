@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from insightmill.operators.execution import sized
+from insightmill.operators.execution import Sized, sized
 from insightmill.operators.keyed import upsert_by_key
 from insightmill.sources.layouts import Layout
 from insightmill.sources.workspace import Workspace
@@ -29,19 +29,18 @@ class DailyTable:
 
     def read(self, days: Collection[date]) -> DataFrame:
         """The rows of these days."""
-        wanted = ", ".join(f"DATE '{day}'" for day in sorted(days)) or "NULL"
-        return self.workspace.scan_table(self.name).where(f"day IN ({wanted})").drop("day")
+        return self.workspace.scan_table(self.name, days).drop("day")
 
     def rewrite(self, days: Collection[date], rows: DataFrame) -> None:
         """Make `rows` the whole content of these days."""
         self.workspace.replace_partitions(self.name, rows.withColumn("day", self._day), _BY_DAY, days)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[date]:
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, Sized], DataFrame]) -> list[date]:
         """Replace the days of `rows` with `combine(their stored rows, rows)`, and return those days."""
         batch = sized(rows, F.collect_set(self._day).alias("days"))
         if days := batch.metrics["days"]:
             untouched = set(days).isdisjoint(self.days())
-            self.rewrite(days, batch.rows if untouched else combine(self.read(days), batch.rows))
+            self.rewrite(days, batch.rows if untouched else combine(self.read(days), batch))
         return days
 
 

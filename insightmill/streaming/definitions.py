@@ -1,7 +1,7 @@
 """The fingerprint snapshot, kept current from a stream of uploads.
 
-A row of its table is one revision of a folder: the last write to each of the three files, and the
-fingerprint. A batch appends a revision of just the folders that it touches, and the latest counts.
+A row of its table is a folder: the last write to each of the three files, and the fingerprint.
+A batch judges just the folders that it touches, and opens only their shards.
 A deletion is remembered like any write, so that a late upload cannot revive the file.
 """
 
@@ -9,20 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from insightmill.operators.execution import sized
-from insightmill.operators.joins import join_many_to_one
-from insightmill.operators.keyed import latest_per_key
+from insightmill.operators.execution import Sized
+from insightmill.operators.keyed import split_by_keys
 from insightmill.plans.definitions import PARTS, judge, latest_parts
-from insightmill.sources.batches import BatchTable
+from insightmill.sources.shards import ShardedTable
 from insightmill.sources.workspace import Workspace
-from insightmill.streaming.runner import BEFORE_FIRST_BATCH, start
+from insightmill.streaming.runner import start
 
 LIVE_SNAPSHOT = "live_snapshot"
 
 _WRITE_TYPE = "struct<uploaded_at: timestamp_ntz, upload_id: bigint, file_bytes: binary>"
 _DDL = ", ".join(
     [
-        "insight_name string, revision bigint, insight_version string, csum string, first_csum string",
+        "insight_name string, insight_version string, csum string, first_csum string",
         *(f"{part} {_WRITE_TYPE}" for part in PARTS),
     ]
 )
@@ -33,19 +32,20 @@ def begin_snapshot(workspace: Workspace, listing: DataFrame) -> None:
     table = _table(workspace)
     if table.is_empty():
         undated = listing.selectExpr("*", "CAST(NULL AS timestamp_ntz) AS uploaded_at", "bigint(NULL) AS upload_id")
-        table.append(_revised(latest_parts(undated), BEFORE_FIRST_BATCH, first_csum="csum"), BEFORE_FIRST_BATCH)
+        table.replace(_judged(latest_parts(undated), first_csum="csum"))
 
 
 def follow_uploads(uploads: DataFrame, workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
     """Apply a stream of uploads, which may come in any order and any number of times."""
     table = _table(workspace)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = sized(latest_parts(batch))
-        stored = join_many_to_one(table.rows(), arrived, ["insight_name"], "left_semi")
-        writes = stored.unionByName(arrived.rows, allowMissingColumns=True).groupBy("insight_name")
-        folders = writes.agg(*(F.max(name).alias(name) for name in ("first_csum", *PARTS)))
-        table.append(_revised(folders, batch_id), batch_id)
+    def overlaid(stored: DataFrame, arrived: Sized) -> DataFrame:
+        own, others = split_by_keys(stored, arrived, "insight_name")
+        writes = own.unionByName(arrived.rows, allowMissingColumns=True).groupBy("insight_name")
+        return others.union(_judged(writes.agg(*(F.max(name).alias(name) for name in ("first_csum", *PARTS)))))
+
+    def apply_batch(batch: DataFrame, _: int) -> None:
+        table.update(latest_parts(batch), overlaid)
 
     return start(uploads, workspace, LIVE_SNAPSHOT, apply_batch, every=every)
 
@@ -53,23 +53,18 @@ def follow_uploads(uploads: DataFrame, workspace: Workspace, *, every: str | Non
 def live_snapshot(workspace: Workspace) -> DataFrame:
     """The active definitions with their `change_kind` since the beginning: 'new', 'changed' or 'same'."""
     kind = "CASE WHEN first_csum IS NULL THEN 'new' WHEN first_csum <> csum THEN 'changed' ELSE 'same' END"
-    active = _latest(_table(workspace).rows().drop(*PARTS)).where("csum IS NOT NULL")
+    active = _table(workspace).read().where("csum IS NOT NULL")
     return active.selectExpr("insight_name", "insight_version", "csum", f"{kind} AS change_kind")
 
 
-def _table(workspace: Workspace) -> BatchTable:
-    return BatchTable(workspace, LIVE_SNAPSHOT, _DDL, condense=_latest)
-
-
-def _latest(revisions: DataFrame) -> DataFrame:
-    return latest_per_key(revisions, "insight_name", "revision")
+def _table(workspace: Workspace) -> ShardedTable:
+    return ShardedTable(workspace, LIVE_SNAPSHOT, _DDL, ["insight_name"])
 
 
-def _revised(folders: DataFrame, revision: int, first_csum: str = "first_csum") -> DataFrame:
+def _judged(folders: DataFrame, first_csum: str = "first_csum") -> DataFrame:
     contents = {part: F.col(f"{part}.file_bytes") for part in PARTS}
     return judge(folders.withColumn("writes", F.struct(*PARTS)).withColumns(contents)).selectExpr(
         "insight_name",
-        f"{revision:d}L AS revision",
         "insight_version",
         "csum",
         f"{first_csum} AS first_csum",

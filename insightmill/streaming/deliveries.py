@@ -1,28 +1,43 @@
-"""Exactly-once rows from a log that is delivered at least once."""
+"""Exactly-once rows from a log that is delivered at least once, in any order."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.functions.text import quoted
+from insightmill.functions.times import minute_number
+from insightmill.operators.conversions import JSON_TIME_FORMATS
+from insightmill.operators.execution import checkpointed, sized
+from insightmill.sources import files
+from insightmill.sources.workspace import Workspace, checked_name
 
-DEFAULT_DISORDER = "2 days"
 
+class SeenRows:
+    """A digest of every row that the stream `name` has delivered, partitioned by the day of `arrival`.
 
-def first_deliveries(stream: DataFrame, arrival: str, max_disorder: str | None = DEFAULT_DISORDER) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it. Needs update mode.
+    That is the time of a row's first arrival, which its copies repeat. So a batch is compared with its
+    own days only, however long the stream has run, and no row is ever too late to count.
+    """
 
-    `arrival` is the time of a row's first arrival, which its copies repeat, and the stream must be in
-    that order to within `max_disorder`. A row that is older than that can only be a copy, so the
-    state can forget it, and events may still be late and repeated without limit. For a stream in no
-    order, give None: nothing is then forgotten.
+    def __init__(self, workspace: Workspace, name: str, arrival: str = "received_at") -> None:
+        self._spark, self._arrival = workspace.spark, arrival
+        self.folder = f"{workspace.root}/seen/{checked_name(name)}"
 
-    This is an aggregate because `dropDuplicates` would send all copies of a row to one task.
-    """
-    # The watermark starts at 1970, and would take any earlier time for a late one.
-    arrived_at = F.greatest(F.col(quoted(arrival)).cast("timestamp"), F.timestamp_seconds(F.lit(1)))
-    stamped = stream.withColumn("_arrival", arrived_at)
-    if max_disorder:
-        stamped = stamped.withWatermark("_arrival", max_disorder)
-    # In a stream, the current time is that of the batch, also when the batch is repeated.
-    sightings = stamped.withColumn("_batch", F.current_timestamp()).groupBy(*map(quoted, stamped.columns))
-    return sightings.agg(F.expr("min(_batch) = max(_batch) AS _new")).where("_new").drop("_arrival", "_new")
+    def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The distinct rows of a batch that no earlier batch had. A repeated batch gets the same rows again."""
+        minute = F.coalesce(minute_number(F.col(quoted(self._arrival))), F.lit(0)).cast("bigint")
+        digest = F.unhex(F.md5(F.to_json(F.struct("*"), JSON_TIME_FORMATS)))
+        marks = digest.alias("_digest"), minute.alias("_minute"), F.floor(minute / (24 * 60)).alias("_day")
+        extent = F.expr("collect_set(_day) AS days"), F.expr("min(_minute) AS first"), F.expr("max(_minute) AS last")
+        arrived = sized(batch.distinct().select("*", *marks), *extent)
+
+        new = arrived.rows
+        own_days = {f"_day={day}" for day in arrived.metrics["days"]}
+        if known_days := own_days.intersection(files.list_names(self._spark, self.folder)):
+            reader = self._spark.read.schema("_digest binary, _minute bigint, _batch bigint")
+            seen = reader.parquet(*(f"{self.folder}/{day}" for day in known_days)).where(
+                f"_batch < {batch_id:d} AND _minute BETWEEN {arrived.metrics['first']} AND {arrived.metrics['last']}"
+            )
+            new = checkpointed(new.join(seen, "_digest", "left_anti"))
+        record = new.selectExpr("_digest", "_minute", f"{batch_id:d}L AS _batch", "_day")
+        record.write.partitionBy("_day").parquet(self.folder, mode="append")
+        return new.select(*map(quoted, batch.columns))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from insightmill.functions.times import hour_start
 from insightmill.sources.workspace import Workspace
 from insightmill.streaming.daily_tables import add_to_totals
-from insightmill.streaming.deliveries import DEFAULT_DISORDER, first_deliveries
+from insightmill.streaming.deliveries import SeenRows
 from insightmill.streaming.runner import start
 
 
@@ -22,18 +22,21 @@ def maintain_hourly_insight(
     group_by: Sequence[str],
     measures: Sequence[Column],
     arrival: str = "received_at",
-    max_disorder: str | None = DEFAULT_DISORDER,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the table `name` equal to the measures, counts or sums, per `hour_start` and group.
 
-    An event counts once, however late or often it comes; see `first_deliveries`. Events without a
-    time are left out.
+    An event counts once, however late or often it comes; see `SeenRows`. Events without a time
+    are left out.
     """
 
     def totals(rows: DataFrame) -> DataFrame:
         return rows.groupBy(hour_start(F.col(time)).alias("hour_start"), *group_by).agg(*measures)
 
     add = add_to_totals(workspace, name, totals(events).schema, ["hour_start", *group_by])
-    once = first_deliveries(events.where(F.isnotnull(time)), arrival, max_disorder)
-    return start(once, workspace, name, lambda batch, batch_id: add(totals(batch), batch_id), every=every)
+    seen = SeenRows(workspace, name, arrival)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        add(totals(seen.first_deliveries(batch.where(F.isnotnull(time)), batch_id)), batch_id)
+
+    return start(events, workspace, name, apply_batch, every=every)

@@ -1,10 +1,8 @@
 """Starting a stream so that it can be resumed, and feeding it from a log table."""
 
-import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,21 +11,6 @@ from insightmill.operators.execution import in_session
 from insightmill.sources import files
 from insightmill.sources.workspace import Workspace, checked_name
 
-# The batch id under which a job stores what it starts from.
-BEFORE_FIRST_BATCH = -1
-
-# No result here waits for a watermark, so a batch without data would have nothing to write.
-_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-# On a mounted disk, Spark's default way of renaming a state file starts several processes each time,
-# and Hadoop already keeps a checksum beside every file.
-_MOUNTED_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-    ),
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
-_starting = threading.Lock()
-
 Job = Callable[[DataFrame, Workspace], StreamingQuery]
 
 
@@ -45,30 +28,30 @@ def start(
     has caught up. Spark repeats the last batch after a crash, so applying one twice must do no harm.
     """
     # A batch comes in the stream's own copy of the session, in which adaptive execution is off.
-    writer = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{workspace.root}/streams/{checked_name(name)}")
+    return (
+        stream.writeStream.option("checkpointLocation", f"{workspace.root}/streams/{checked_name(name)}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(lambda batch, batch_id: apply_batch(in_session(workspace.spark, batch), batch_id))
+        .start()
     )
-    defaults = _SETTINGS | (_MOUNTED_DISK_SETTINGS if workspace.root.startswith("file:") else {})
-    if files.is_local(workspace.spark):
-        defaults["spark.sql.shuffle.partitions"] = str(workspace.spark.sparkContext.defaultParallelism)
-    with _starting, _with_defaults(stream.sparkSession, defaults):
-        return writer.start()
 
 
-@contextmanager
-def _with_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open, for as long as a query takes to copy them."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+class Inbox:
+    """A file `stream` that a log table is delivered to piece by piece; `batch` gives each row's number."""
+
+    def __init__(self, log: DataFrame, batch: Column) -> None:
+        self._spark = log.sparkSession
+        folder = files.scratch_path(self._spark, "replay")
+        self._waiting, self._delivered = f"{folder}/waiting", f"{folder}/inbox"
+        log.withColumn("batch", batch).write.partitionBy("batch").parquet(self._waiting)
+        files.make_folder(self._spark, self._delivered)
+        reader = self._spark.readStream.schema(log.schema).option("recursiveFileLookup", True)
+        self.stream = reader.parquet(self._delivered)
+
+    def deliver(self, number: int) -> None:
+        """Let the rows of one batch arrive."""
+        if f"batch={number}" in files.list_names(self._spark, self._waiting):
+            files.rename(self._spark, f"{self._waiting}/batch={number}", f"{self._delivered}/{number}")
 
 
 def replay(log: DataFrame, arrival: str, workspace: Workspace, job: Job, batches: int = 3) -> Workspace:
@@ -78,20 +61,11 @@ def replay(log: DataFrame, arrival: str, workspace: Workspace, job: Job, batches
     catch up with it. So it stops between any two batches, and continues from nothing but what is
     stored. Returns the workspace as the last run left it.
     """
-    spark = workspace.spark
-    folder = files.scratch_path(spark, "replay")
     minute = minute_number(F.col(arrival))
     ends = log.select(F.percentile_approx(minute, [(number + 1) / batches for number in range(batches)])).first()[0]
-    batch = sum(((minute > end).cast("int") for end in (ends or [])[:-1]), F.lit(0))
-    log.withColumn("batch", batch).write.partitionBy("batch").parquet(f"{folder}/waiting")
-
-    inbox = f"{folder}/inbox"
-    files.make_folder(spark, inbox)
-    stream = spark.readStream.schema(log.schema).option("recursiveFileLookup", True).parquet(inbox)
-    waiting = files.list_names(spark, f"{folder}/waiting")
+    inbox = Inbox(log, sum(((minute > end).cast("int") for end in (ends or [])[:-1]), F.lit(0)))
     for number in range(batches):
-        if f"batch={number}" in waiting:
-            files.rename(spark, f"{folder}/waiting/batch={number}", f"{inbox}/{number}")
+        inbox.deliver(number)
         workspace = workspace.reopened()
-        job(stream, workspace).awaitTermination()
+        job(inbox.stream, workspace).awaitTermination()
     return workspace

@@ -54,7 +54,7 @@ def watch_runs(writes: DataFrame, workspace: Workspace, *, every: str | None = N
 
     def apply_batch(batch: DataFrame, _: int) -> None:
         arrived = batch.select("write_id", "insight", "write_kind", "workflow_id", "written_at").distinct()
-        if not (batch_days := log.merge(arrived, lambda stored, new: stored.union(new).distinct())):
+        if not (batch_days := log.merge(arrived, lambda stored, new: stored.union(new.rows).distinct())):
             return
         days = {*batch_days, *(day - _ONE_DAY for day in batch_days), *runs.days()[-2:]}
         now = log.read(log.days()[-1:]).select(F.max("written_at")).scalar()

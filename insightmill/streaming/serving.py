@@ -5,45 +5,53 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from insightmill.functions.times import hour_start, hours
-from insightmill.operators.execution import checkpointed, side_by_side
+from insightmill.operators.execution import side_by_side
 from insightmill.plans.item_store import ItemStore
-from insightmill.plans.lookups import WANTED, parse_requests, with_items
+from insightmill.plans.lookups import parse_requests, with_items
 from insightmill.sources.batches import BatchTable
-from insightmill.sources.workspace import Workspace
+from insightmill.sources.workspace import Workspace, parse_columns
 from insightmill.streaming.daily_tables import add_to_totals
-from insightmill.streaming.deliveries import DEFAULT_DISORDER, first_deliveries
+from insightmill.streaming.deliveries import SeenRows
 from insightmill.streaming.runner import start
 
 ANSWERS, TRAFFIC, LATE_REQUESTS = "lookup_answers", "lookup_traffic", "late_requests"
 
+_ANSWER_DDL = """request_id bigint, method_name string, lookup_value string, item string,
+    received_at timestamp_ntz, exported_at timestamp_ntz"""
+
 
 def load_exports(lines: DataFrame, workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
     """Load export lines as they land. An export may span batches, and may come after a newer one."""
     store = ItemStore(workspace)
-    return start(lines, workspace, store.name, store.load, every=every)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        store.load(batch, batch_id)
+        store.compact()
+
+    return start(lines, workspace, store.name, apply_batch, every=every)
 
 
 def answer_lookups(
-    requests: DataFrame, workspace: Workspace, *, max_disorder: str | None = DEFAULT_DISORDER, every: str | None = None
+    requests: DataFrame, workspace: Workspace, *, store: ItemStore | None = None, every: str | None = None
 ) -> StreamingQuery:
-    """Append `(request_id, method_name, lookup_value, item)` to the answers, once per request."""
-    store = ItemStore(workspace)
-    table = BatchTable(workspace, ANSWERS, "request_id bigint, method_name string, lookup_value string, item string")
+    """Append each request's `item`, and the `exported_at` that it was looked up in, to the answers, once.
+
+    Every batch sees the latest loads into `store`, by default the workspace's own, whoever made them.
+    """
+    store, seen = store or ItemStore(workspace), SeenRows(workspace, ANSWERS)
+    table = BatchTable(workspace, ANSWERS, _ANSWER_DDL)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        answers = with_items(store, parse_requests(batch).select("request_id", "method_name", *WANTED))
-        table.append(answers.select("request_id", "method_name", "lookup_value", "item"), batch_id)
+        # Answering a repeated batch again could give other items than its clients have seen.
+        if not table.has(batch_id):
+            answers = with_items(store, parse_requests(seen.first_deliveries(batch, batch_id)))
+            table.append(answers.select(*parse_columns(_ANSWER_DDL).names), batch_id)
 
-    return start(first_deliveries(requests, "received_at", max_disorder), workspace, ANSWERS, apply_batch, every=every)
+    return start(requests, workspace, ANSWERS, apply_batch, every=every)
 
 
 def count_traffic(
-    requests: DataFrame,
-    workspace: Workspace,
-    *,
-    max_delay_hours: int = 24,
-    max_disorder: str | None = DEFAULT_DISORDER,
-    every: str | None = None,
+    requests: DataFrame, workspace: Workspace, *, max_delay_hours: int = 24, every: str | None = None
 ) -> StreamingQuery:
     """Keep `(hour_start, method_name, requests, malformed)` current in the traffic table.
 
@@ -60,13 +68,14 @@ def count_traffic(
 
     add = add_to_totals(workspace, TRAFFIC, totals(requests).schema, ["hour_start", "method_name"])
     late = BatchTable(workspace, LATE_REQUESTS, requests.schema.toNullable().toDDL())
+    seen = SeenRows(workspace, TRAFFIC)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        new = checkpointed(batch)
+        new = seen.first_deliveries(batch, batch_id)
         side_by_side(
             workspace.spark,
             lambda: add(totals(new.where(~too_late)), batch_id),
             lambda: late.append(new.where(too_late), batch_id),
         )
 
-    return start(first_deliveries(requests, "received_at", max_disorder), workspace, TRAFFIC, apply_batch, every=every)
+    return start(requests, workspace, TRAFFIC, apply_batch, every=every)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from insightmill.functions import status as S
-from insightmill.operators.execution import side_by_side, sized, written
+from insightmill.operators.execution import Sized, sized, written
 from insightmill.operators.joins import join_many_to_one
+from insightmill.operators.keyed import split_by_keys
 from insightmill.plans import control
-from insightmill.sources.batches import BatchTable
+from insightmill.sources.shards import ShardedTable
 from insightmill.sources.workspace import Workspace
-from insightmill.streaming.runner import BEFORE_FIRST_BATCH, start
+from insightmill.streaming.runner import start
 
 HISTORY = "status__history"
 WRITE_KINDS = (*control.STATUS_RULES, "triggered", "deleted")
@@ -28,35 +29,41 @@ _POSITION = "struct(written_at, write_id)"
 
 
 def maintain_statuses(writes: DataFrame, workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
-    """Apply a stream of writes to the workspace's status table, which nothing else may then write."""
-    control.set_up(workspace, control.STATUS)
-    history = BatchTable(workspace, HISTORY, _HISTORY_DDL, condense=_since_last_reset)
+    """Apply a stream of writes to the workspace's status table, which nothing else may then write.
+
+    The statuses and their history are both sharded by insight, and a batch opens only its own shards.
+    """
+    statuses, history = control.status_table(workspace), ShardedTable(workspace, HISTORY, _HISTORY_DDL, ["insight"])
     if history.is_empty():
-        starting_points = workspace.scan_table(control.STATUS).selectExpr(
+        starting_points = statuses.read().selectExpr(
             "insight",
             "CAST(NULL AS timestamp_ntz) AS written_at",
             "CAST(NULL AS bigint) AS write_id",
             "'set' AS write_kind",
             "status AS value",
         )
-        history.append(starting_points, BEFORE_FIRST_BATCH)
+        history.replace(starting_points)
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply_batch(batch: DataFrame, _: int) -> None:
         arrived = batch.where(F.col("write_kind").isin(*WRITE_KINDS)).selectExpr(
             "insight", "written_at", "write_id", "write_kind", "workflow_id AS value"
         )
-        touched, _ = side_by_side(
-            workspace.spark,
-            lambda: sized(arrived.select("insight").distinct()),
-            lambda: history.append(arrived, batch_id),
-        )
-        relevant = _since_last_reset(join_many_to_one(history.rows(), touched, ["insight"], "left_semi"))
-        others = join_many_to_one(workspace.scan_table(control.STATUS), touched, ["insight"], "left_anti")
-        control.store(workspace, control.STATUS, others.union(fold_writes(relevant)))
+        touched = history.update(arrived, _extended)
+        relevant = split_by_keys(history.read(touched.metrics["shards"]), touched, "insight").matched
+
+        def refolded(stored: DataFrame, names: Sized) -> DataFrame:
+            return split_by_keys(stored, names, "insight").others.union(fold_writes(relevant))
+
+        statuses.update(touched.rows.select("insight").distinct(), refolded)
 
     return start(writes, workspace, control.STATUS, apply_batch, every=every)
 
 
+def _extended(history: DataFrame, arrived: Sized) -> DataFrame:
+    own, others = split_by_keys(history, arrived, "insight")
+    return others.unionByName(_since_last_reset(own.union(arrived.rows)))
+
+
 def _since_last_reset(history: DataFrame) -> DataFrame:
     """The distinct writes that can still matter."""
     resets = history.where(F.col("write_kind").isin(*_RESETS)).groupBy("insight")

@@ -97,6 +97,13 @@ def listing(spark, *folders: dict[str, bytes]) -> DataFrame:
     return frame(spark, "file_path string, file_bytes binary", merged.items())
 
 
+def write_tree(root: Path, contents: dict[str, bytes]) -> str:
+    for path, content in contents.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(content)
+    return str(root)
+
+
 def local(path: str) -> Path:
     return Path(path.removeprefix("file:"))
 

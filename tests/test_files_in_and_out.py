@@ -5,18 +5,21 @@ import gzip
 from datetime import datetime
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from insightmill.operators.keyed import filter_by_key
 from insightmill.plans.keyed_tables import export_json_buckets, load_keyed_table
 from insightmill.sources import files
-from insightmill.sources.bundles import scan_bundles
+from insightmill.sources.bundles import scan_bundles, scan_files
+from insightmill.sources.folders import write_files
 from insightmill.sources.json_lines import bucket_of_file, number_lines, scan_json_lines
 from insightmill.sources.results import export_results, read_results
 from insightmill.sources.workspace import Change, Workspace, parse_columns
-from tests.support import assert_rows, data_files, frame, plan_of, settings
+from tests.support import assert_rows, data_files, frame, plan_of, settings, write_tree
 
 ROW_DDL = """text string, money decimal(38,20), ratio double, at timestamp_ntz, raw binary, tags array<string>,
     device struct<os: string, seen: timestamp_ntz>"""
@@ -83,6 +86,7 @@ def test_an_export_has_a_file_per_bucket_and_replaces_the_last(spark, workspace)
     for buckets in (5, 3):
         with Change(workspace) as change:
             export_json_buckets(change, spark.range(0, 100, 1, 4), "t", "id", buckets, split_buckets=False)
+    workspace.discard_leftovers("t_json")
     exported = data_files(workspace.home("t_json"))
     assert len(exported) == 3 and sum(len(gzip.decompress(file.read_bytes()).splitlines()) for file in exported) == 100
 
@@ -133,8 +137,21 @@ def test_bundles_keep_empty_files_and_ignore_other_ones(spark, tmp_path):
         "partial/config.json": b"{}",
         "top.txt": b"",
     }
-    for path, content in contents.items():
-        (root / path).parent.mkdir(parents=True, exist_ok=True)
-        (root / path).write_bytes(content)
-    found = scan_bundles(spark, str(root), {"config": "config.json", "query": "{name}.hql"})
-    assert_rows(found, [("x y", b"\xff", b"")])
+    hidden = [(name, name.encode(), b"") for name in ("_stage", ".draft", "_a=b", "_metadata_of")]
+    for name, config, query in hidden:
+        contents |= {f"{name}/config.json": config, f"{name}/{name}.hql": query, f"{name}/deep/_x": b"x"}
+    found = scan_bundles(spark, write_tree(root, contents), {"config": "config.json", "query": "{name}.hql"})
+    assert_rows(found, [("x y", b"\xff", b""), *hidden])
+    paths = [row.file_path for row in scan_files(spark, str(root)).collect()]
+    assert len(paths) == len(set(paths))
+
+
+def test_files_are_written_only_inside_a_new_folder(spark, tmp_path):
+    ddl = "file_path string, place int, content string"
+    pieces = frame(spark, ddl, [("a/b c", 2, "two"), ("a/b c", 1, "one"), ("empty", 1, "")])
+    write_files(pieces, str(tmp_path / "a b%20"))
+    assert [(tmp_path / "a b%20" / path).read_text() for path in ("a/b c", "empty")] == ["onetwo", ""]
+    with pytest.raises(FileExistsError):
+        write_files(frame(spark, ddl, []), str(tmp_path))
+    with pytest.raises(PySparkException, match="not a plain relative path"):
+        write_files(frame(spark, ddl, [("../outside", 1, "")]), str(tmp_path / "other"))

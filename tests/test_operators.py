@@ -2,10 +2,12 @@ import hashlib
 from datetime import date, datetime
 from decimal import Decimal
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from insightmill.functions import status as S
+from insightmill.operators import execution
 from insightmill.operators import presence
 from insightmill.operators.conversions import UnsupportedColumn, project_api_types, stringify_rows
 from insightmill.operators.fingerprints import fingerprint, set_fingerprint
@@ -54,7 +56,7 @@ def test_lookup_keys_answers_misses_with_null(spark):
     assert_rows(lookup_keys(table, requests, "k"), [("a", 1, 1), ("a", 2, 1), ("z", 3, None), (None, 4, None)])
 
 
-def test_upsert_replaces_whole_rows_or_merges_columns(spark):
+def test_upsert_replaces_whole_rows_or_merges_columns(spark, either_join):
     base = frame(spark, "k string, a int, b int", [("kept", 1, 1), ("hit", 2, 2), (None, 3, 3)])
     updates = frame(spark, "k string, a int, b int", [("hit", 10, None), ("new", 20, 20), (None, None, None)])
     assert_rows(upsert_by_key(base, updates, "k"), [("kept", 1, 1), *updates.collect()])
@@ -62,6 +64,19 @@ def test_upsert_replaces_whole_rows_or_merges_columns(spark):
     assert_rows(merged, [("kept", 1, 1), ("hit", 12, 2), ("new", 20, None), (None, None, 3)])
 
 
+def test_a_small_upsert_leaves_the_other_rows_where_they_are(spark):
+    base = spark.range(0, 90, 1, 3).withColumn("v", F.lit(0))
+    merged = upsert_by_key(base, frame(spark, "id long, v int", [(7, 1)]), "id")
+    untouched = merged.withColumn("task", F.spark_partition_id()).where("v = 0")
+    assert_rows(untouched, [(number, 0, number // 30) for number in range(90) if number != 7])
+
+
+@pytest.mark.parametrize("count", [0, 4, 7])
+def test_spooled_rows_all_arrive(spark, monkeypatch, count):
+    monkeypatch.setattr(execution, "ROWS_PER_SPOOL", 2)
+    assert_rows(execution.spooled(spark, zip(range(count)), pa.schema({"id": pa.int64()})), spark.range(count))
+
+
 def test_snapshot_comparison(spark):
     ddl, compare = "name string, version string, csum string", ["version", "csum"]
     both = [("same", "1", "a"), ("dup", "1", "e"), ("null", "1", None)]

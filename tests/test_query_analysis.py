@@ -22,7 +22,7 @@ CASES = [
     ("SELECT posexplode(array(k)), 1 FROM base", "place int, k string, n int", None),
     ("SELECT s FROM base", "`odd name` struct<`odd field`: int>", None),
     ("SELECT k FROM nowhere", "k string", "unknown_table"),
-    ("SELECT k FROM (SELECT k FROM nowhere)", "k string", "bad_query"),
+    ("SELECT k FROM (SELECT k FROM nowhere)", "k string", "unknown_table"),
     ("SELECT n.k FROM nation n JOIN base b ON true", "k string", "bad_query"),
     ("SELECT k FROM base a JOIN base b ON a.k = b.k", "k string", "bad_query"),
     ("SELECT n_name FROM nation n JOIN base b ON b.absent = n_name", "k string", "bad_query"),
@@ -58,13 +58,6 @@ def test_a_dry_run_foresees_what_a_real_run_does(spark, data_dir):
     assert_rows(report, [(row.insight_name, real[row.outcome]) for row in foreseen])
 
 
-def test_cutting_queries_into_pieces_changes_no_outcome(spark, data_dir):
-    workspace, folder = workspace_over(spark, data_dir, "site_visits"), read_table(spark, data_dir, "definition_files")
-    whole = dry_run(workspace, folder, ["site_visits"], database="insights", split=False)
-    in_pieces = dry_run_definitions(spark, data_dir).replace("unknown_table", "bad_query", "problem")
-    assert_rows(in_pieces.drop("detail"), whole.drop("detail"))
-
-
 def test_a_dry_run_judges_every_folder_however_odd(spark, odd_dir, empty_dir):
     folders = read_table(spark, odd_dir, "definition_files").where("contains(file_path, '/')")
     names = folders.selectExpr("substring_index(file_path, '/', 1)").distinct()
@@ -80,8 +73,11 @@ def test_lineage_follows_positions_through_every_kind_of_query(spark, data_dir):
         "exploded": "SELECT explode(split(a, '_')), count(*) OVER (ORDER BY b) FROM base",
         "broken": "SELECT nothing, 1 FROM base",
         "behind": "SELECT a, n_nationkey FROM broken JOIN nation",
+        "narrow": "SELECT 1",
+        "ring": "SELECT a, 1 FROM ring",
     }
-    folder = listing(spark, *(definition(name, query, "a string, b bigint") for name, query in queries.items()))
+    defined = [definition(name, query, "a string, b bigint") for name, query in queries.items()]
+    folder = listing(spark, *defined, definition("unlisted", ddl="n no_type"))
     sources = {
         ("base", "a"): ["nation.n_name"],
         ("base", "b"): ["nation.n_nationkey", "nation.n_regionkey"],
@@ -94,14 +90,23 @@ def test_lineage_follows_positions_through_every_kind_of_query(spark, data_dir):
     }
     expected = [(*column, *name.split(".")) for column, names in sources.items() for name in names]
     found = trace_columns(workspace_over(spark, data_dir, "nation", "region"), folder)
-    assert_rows(found, [*expected, ("united", "b", None, None)])
+    sourceless = [("united", "b", None, None), ("ring", "b", None, None)]
+    assert_rows(found.where("problem IS NULL").drop("problem"), expected + sourceless)
+    untraced = {row[:2]: row.problem for row in found.where("problem IS NOT NULL").collect()}
+    causes = dict.fromkeys([("broken", "a"), ("broken", "b"), ("behind", "a")], "broken: [UNRESOLVED_COLUMN")
+    causes |= dict.fromkeys([("narrow", "a"), ("narrow", "b")], "narrow: 1 columns are selected, but 2 declared")
+    causes |= {("ring", "a"): "cycle", ("unlisted", None): "unlisted: "}
+    assert untraced.keys() == causes.keys() and all(cause in untraced[column] for column, cause in causes.items())
 
 
 def test_lineage_of_the_release_reaches_the_visits(spark, data_dir):
     visits = read_table(spark, data_dir, "site_visits")
-    gap = column_lineage(spark, data_dir).where("insight_name = 'best_seller_gap' AND column_name = 'other_revenue'")
-    counts = visits.count(), visits.where("amount IS NULL").count()
-    assert_rows(gap, [("best_seller_gap", "other_revenue", "site_visits", "amount", *counts)])
+    traced = column_lineage(spark, data_dir)
+    gap = traced.where("insight_name = 'best_seller_gap' AND column_name = 'other_revenue'")
+    source = "site_visits", "amount", None, visits.count(), visits.where("amount IS NULL").count()
+    assert_rows(gap, [(edition, "best_seller_gap", "other_revenue", *source) for edition in (1, 2)])
+    untraced = traced.where("edition = 2 AND problem IS NOT NULL").select("insight_name").distinct()
+    assert_rows(untraced, [("channel_rollup",), ("page_depth",)])
 
 
 def test_presto_functions_work_in_a_build(spark, workspace):

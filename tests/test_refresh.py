@@ -1,12 +1,19 @@
+import json
+import os
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
-from insightmill.plans import control, detection
+import insightmill
+from insightmill.plans import build_log, control, detection
+from insightmill.plans import refresh as refreshes
 from insightmill.plans.build import BuildFailed, Definition, build_insight, run_workflow
 from insightmill.plans.build_log import BuildLog
 from insightmill.plans.refresh import Refresh, RefreshStopped, run_cycle
-from tests.support import assert_rows, data_files, definition, frame, listing
+from tests.support import assert_rows, data_files, definition, frame, listing, write_tree
 
 
 def outcomes(report) -> dict[str, str]:
@@ -68,6 +75,27 @@ def test_only_edits_and_what_they_regenerate_are_rebuilt(spark, workspace):
         assert run("SELECT nothing") == {"edited": "failed", "near": "built"}
     assert_rows(workspace.scan_table("edited"), [(1,)])
     assert "edited" not in completed(workspace)
+    assert run("SELECT 1 ") == {} and completed(workspace)["edited"] == 2
+
+
+def test_folders_that_spark_would_skip_are_built_a_few_definitions_at_a_time(workspace, tmp_path, monkeypatch):
+    monkeypatch.setattr(refreshes, "DEFINITIONS_PER_FETCH", 1)
+    stage = definition("_stage", "SELECT 1, DATE '2025-03-09'", "n int, day date")
+    folder = stage | definition("top", "SELECT n FROM _stage", depends_on=["_stage"]) | {".notes/old/x": b""}
+    report = Refresh(workspace, write_tree(tmp_path, folder)).changed()
+    expected = [("_stage", "built", ["day"]), ("top", "built", []), (".notes", "skipped", None)]
+    assert_rows(report.select("insight_name", "outcome", "unservable_columns"), expected)
+
+
+def test_a_long_log_is_summarised_from_its_digest(workspace, monkeypatch):
+    monkeypatch.setattr(build_log, "FILES_PER_DIGEST", 2)
+    for number in range(7):
+        log = BuildLog(workspace)
+        log.condense()
+        log.record("rare" if number == 0 else "often", "built" if number < 3 else "failed", csum=str(number))
+    summary = BuildLog(workspace).summary().select("insight_name", "last.*", "built.csum")
+    assert_rows(summary, [("rare", "built", "0", "0"), ("often", "failed", "6", "2")])
+    assert len(summary.inputFiles()) <= 3 and BuildLog(workspace).entries().count() == 7
 
 
 def test_a_stopped_run_exposes_nothing_and_repeats_nothing(spark, workspace):
@@ -87,6 +115,26 @@ def test_a_stopped_run_exposes_nothing_and_repeats_nothing(spark, workspace):
     assert completed(reopened) == {"base": 1, "top": 1} and abandoned.isdisjoint(data_files(workspace.root))
 
 
+def test_a_second_process_finishes_a_stopped_run_and_lists_what_that_left(spark, workspace, tmp_path):
+    folder = write_tree(tmp_path / "definitions", definition("base") | definition("top", depends_on=["base"]))
+
+    def stop(insight: str) -> None:
+        if insight == "top":
+            raise RefreshStopped
+
+    with pytest.raises(RefreshStopped):
+        Refresh(workspace, folder, before_publish=stop).changed()
+    abandoned = workspace.leftovers("top")
+
+    command = [sys.executable, "-m", "insightmill", "refresh", folder, "--workspace", workspace.root]
+    environment = os.environ | {"PYTHONPATH": str(Path(insightmill.__file__).parent.parent)}
+    printed = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, check=True, timeout=300)
+    report = {row["insight_name"]: row["outcome"] for row in map(json.loads, printed.stdout.splitlines())}
+    assert report == {"base": "unchanged", "top": "built"} and completed(workspace) == {"base": 1, "top": 1}
+    assert_rows(workspace.scan_table("top"), [(1,)])
+    assert abandoned and workspace.leftovers("top") == abandoned
+
+
 def test_a_chain_builds_each_dependency_once_and_nothing_else(spark, workspace):
     needs = {"top": ["left_side", "right_side"], "left_side": ["base"], "right_side": ["base"], "base": [], "other": []}
     refresh = Refresh(workspace, listing(spark, *(definition(name, depends_on=names) for name, names in needs.items())))
@@ -136,6 +184,15 @@ def test_a_workflow_takes_its_insight_out_of_processing(spark, workspace):
     assert after == {"other": "PROCESSING,x"} and completed(workspace) == {"t": 1}
 
 
+def test_marking_one_insight_rewrites_one_shard(spark, workspace):
+    control.import_state(workspace, statuses=spark.range(200).selectExpr("id", "'x'"))
+    before = data_files(workspace.home(control.STATUS))
+    control.mark(workspace, spark.sql("SELECT '7'"), control.STATUS_RULES["changed"])
+    workspace.discard_leftovers(control.STATUS)
+    assert len(before) > 4 and len(before - data_files(workspace.home(control.STATUS))) == 1
+    assert statuses(workspace) == {str(number): "x" for number in range(200)} | {"7": "PENDING,x"}
+
+
 def test_a_second_detection_pass_marks_nothing(spark, workspace):
     control.import_state(workspace, statuses=frame(spark, "a string, b string", [("a", "a_Wxyz"), ("other", None)]))
     folder = listing(spark, definition("a"), definition("b"), definition("unversioned", version=None))

@@ -1,16 +1,21 @@
 import gzip
 import json
+import re
 from datetime import datetime
 
 import pytest
 
-from insightmill.plans import lookups
+from insightmill.plans import control, lookups
+from insightmill.plans.api_entries import ApiEntry, derive_entry
 from insightmill.plans.build import Definition, build_insight
-from insightmill.plans.export_lines import pack_lines, scan_packed_lines
+from insightmill.plans.export_folders import load_export_folders, write_export_folders
 from insightmill.plans.item_store import ItemStore, MergedStore
+from insightmill.plans.retirement import retire_deleted
+from insightmill.plans.routing import answer_routed, get_routed
 from insightmill.sources.datasets import COLUMNS, read_table, workspace_over
-from insightmill.sources.shards import ShardedTable
-from tests.support import assert_rows, data_files, frame
+from insightmill.sources.groups import GroupedTable
+from insightmill.sources.workspace import parse_columns
+from tests.support import assert_rows, data_files, definition, frame, listing, plan_of, write_tree
 
 
 def export(spark, insight: str, day: int, file: str, *texts: str):
@@ -41,13 +46,62 @@ def test_an_export_without_items_still_replaces_and_stays_known(spark, workspace
     assert items(store) == {} and lookups.get_item(store, "get_a", "x").outcome == "miss"
 
 
-def test_a_load_rewrites_only_its_own_shards(spark, workspace):
-    ItemStore(workspace, shards=64).load_items(export(spark, "a", 1, "x", '{"k":"x"}'))
+def test_a_load_writes_only_its_own_insights_and_answers_read_only_theirs(spark, workspace):
+    store, many = ItemStore(workspace), [f'{{"k":"{number}"}}' for number in range(50)]
+    store.load(export(spark, "a", 1, "x", *many).union(export(spark, "b", 1, "x", *many)))
     before = data_files(workspace.home("items"))
-    reopened = ItemStore(workspace.reopened())
-    reopened.load_items(export(spark, "b", 1, "x", '{"k":"x"}'))
+    ItemStore(workspace.reopened()).load(export(spark, "b", 2, "x", '{"k":"new"}'))
+    workspace.discard_leftovers("items")
     assert before < data_files(workspace.home("items"))
-    assert lookups.get_item(reopened, "get_a", "x") == ("hit", '{"k":"x"}')
+    assert [folder.row_count for folder in workspace.version("items").folders] == [100, 1]
+    assert len(items(store)) == 51
+
+    asked = [(number, "get_b", "k", f'{{"k":"{key}"}}', None, None) for number, key in enumerate(["new", "7"])]
+    answers = lookups.answer_from_store(store, frame(spark, COLUMNS["lookup_requests"], asked))
+    assert re.search(r"PartitionFilters: \[.*\(part_no#\d+L = 2\)", plan_of(answers, "formatted"))
+    assert_rows(answers.select("request_id", "outcome"), [(0, "hit"), (1, "miss")])
+
+
+def test_a_lookup_at_any_moment_of_a_load_gets_the_old_item_or_the_new(spark, workspace, monkeypatch):
+    old, new, seen = '{"k":"x","v":1}', '{"k":"x","v":2}', []
+    reader, switch = ItemStore(workspace.separate_reader()), workspace._switch
+    assert lookups.get_item(reader, "get_a", "x").outcome == "unknown_insight"
+    ItemStore(workspace).load_items(export(spark, "a", 1, "x", old))
+    begun = reader.items().rows.select("item")
+
+    def switch_and_look(*versions):
+        switch(*versions)
+        seen.append(lookups.get_item(reader, "get_a", "x").value)
+
+    monkeypatch.setattr(workspace, "_switch", switch_and_look)
+    ItemStore(workspace).load_items(export(spark, "a", 2, "x", new))
+    assert seen == [old, new, new] and begun.collect() == [(old,)]
+
+
+def test_compaction_changes_no_item(spark, workspace):
+    store = ItemStore(workspace)
+    one, other = '{"k":"x"}', '{"k":"y"}'
+    for insight, texts in {"a": [one, other], "b": [one], "c": ["{}"], "d": [one]}.items():
+        store.load_items(export(spark, insight, 1, "x", *texts))
+    before = items(store)
+    store.compact(2)
+    assert items(store) == before and len(workspace.version("items").folders) == 2
+    assert lookups.get_item(store, "get_c", "x").outcome == "miss"
+
+
+def test_retiring_removes_the_deleted_insights_and_nothing_more(spark, workspace):
+    store = ItemStore(workspace)
+    store.load_items(export(spark, "parked", 1, "x", '{"k":"x"}').union(export(spark, "gone", 1, "x", '{"k":"x"}')))
+    vault = [("gone", "1", "a"), ("gone", "1", "a"), (None, "1", "b"), ("parked", "1", "c")]
+    statuses = frame(spark, "a string, b string", [("gone", None), ("parked", "PENDING,")])
+    control.import_state(workspace, frame(spark, "a string, b string, c string", vault), statuses)
+    folder = listing(spark, definition("parked", run_code="PARK"), {"gone": b"a file, not a folder"})
+    assert_rows(retire_deleted(workspace, folder), [("gone", 2, 1, 1)])
+    assert retire_deleted(workspace, folder).isEmpty()
+    assert lookups.get_item(store, "get_gone", "x").outcome == "unknown_insight"
+    assert lookups.get_item(store, "get_parked", "x").outcome == "hit"
+    assert_rows(workspace.scan_table(control.VAULT), vault[2:])
+    assert_rows(workspace.scan_table(control.STATUS), [("parked", "PENDING,")])
 
 
 def test_files_are_recorded_only_once_they_are_loaded(spark, workspace, monkeypatch):
@@ -56,7 +110,7 @@ def test_files_are_recorded_only_once_they_are_loaded(spark, workspace, monkeypa
 
     store, lines = ItemStore(workspace), export(spark, "a", 1, "x", '{"k":"x"}', "{}")
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(ShardedTable, "rewrite", refuse)
+        patched.setattr(GroupedTable, "replace", refuse)
         store.load_new_files(lines)
     assert [store.load_new_files(lines.union(lines)) for _ in range(2)] == [1, 0]
     assert_rows(store.loaded_files().rows, [("a/1/x", 1, 2, 1)])
@@ -69,13 +123,34 @@ def test_a_run_without_files_still_counts_as_a_run(spark, workspace):
     assert store.loaded_files().rows.first().run_no == 2
 
 
-def test_a_damaged_line_of_a_shipment_is_set_aside(spark, workspace, tmp_path):
-    folder = pack_lines(export(spark, "a", 1, "x", '{"k":"x"}', '{"k":\n"y"}'), str(tmp_path / "shipment"))
-    (tmp_path / "shipment" / "cut.gz").write_bytes(gzip.compress(b'{"insight_name":"a","line_text":"made up, and cu'))
+def test_export_files_hold_nothing_but_their_lines(spark, tmp_path):
+    lines = export(spark, "_a", 1, "x.gz", '{"k":"x"}\r', "", "é")
+    write_export_folders(lines.union(lines), str(tmp_path))
+    (file,) = tmp_path.glob("*/*")
+    assert str(file.relative_to(tmp_path)) == "%5Fa/%5Fa%2F1%2Fx.gz"
+    assert gzip.decompress(file.read_bytes()) == '{"k":"x"}\r\n\né\n'.encode()
+
+
+def test_a_tree_of_raw_files_is_loaded_as_the_configs_say(spark, workspace, tmp_path):
+    keyed = {"storage": "dynamo", "insight_key": "k"}
+    configs = [definition(name, **keyed) for name in ("a", "_b", "emptied")]
+    configs += [definition("plain"), definition("keyless", storage="dynamo"), {"cut/config.json": b'{"made up":'}]
+    names = "a", "_b", "plain", "keyless", "cut", "unknown"
+    contents = {f"{name}/1+1.gz": gzip.compress(b'{"k":"x","v":1}\nmade-up junk\n{"k":"x"}') for name in names}
+    root = write_tree(tmp_path, contents | {"emptied/none.gz": gzip.compress(b""), "loose.gz": gzip.compress(b"{}")})
+
     store = ItemStore(workspace)
-    store.load(scan_packed_lines(spark, folder))
-    assert items(store) == {("a", "x"): '{"k":"x"}', ("a", "y"): '{"k":\n"y"}'}
-    assert [(row.input_file[-6:], row.reason) for row in store.quarantine.lines().collect()] == [("cut.gz", "bad_json")]
+    for name in ("emptied", "plain"):
+        store.load_items(export(spark, name, 1, "x", '{"k":"old"}'))
+    report = load_export_folders(store, root, listing(spark, *configs))
+    outcomes = {"plain": "not_keyed", "keyless": "no_key", "cut": "bad_config", "unknown": "no_config"}
+    expected = [(name, outcomes.get(name, "loaded"), 1) for name in (*names, "emptied")]
+    assert_rows(report, [*expected, (None, "no_folder", 1)])
+    assert_rows(
+        store.items().rows.select("insight_name", "item_key", "input_file", "line_no"),
+        [("a", "x", "1+1.gz", 3), ("_b", "x", "1+1.gz", 3), ("plain", "old", "plain/1/x", 1)],
+    )
+    assert_rows(store.quarantine.lines(), [("1+1.gz", 2, name, "made-up junk", "bad_json") for name in ("a", "_b")])
 
 
 def test_merging_late_or_again_changes_no_newer_item(spark, workspace):
@@ -137,3 +212,55 @@ def test_items_are_not_served_once_their_insight_is_no_longer_keyed(workspace):
         build_insight(workspace, Definition("t", "SELECT 'x'", "k string", keyed, "k"))
     with pytest.raises(LookupError, match="without keyed storage"):
         lookups.get_typed(workspace, "t", "x")
+
+
+@pytest.mark.parametrize(
+    ("kind", "values", "spellings"),
+    [
+        ("boolean", "true, false", ["true", "false"]),
+        ("decimal(12,8)", "1.5, 0", ["1.50000000", "0.00000000"]),
+        ("timestamp_ntz", "TIMESTAMP_NTZ '2025-03-09 02:30:00'", ["2025-03-09 02:30:00.000000"]),
+    ],
+)
+def test_keys_are_spelled_as_their_column_spells_them(workspace, kind, values, spellings):
+    for name, keyed in (("items_of", True), ("rows_of", False)):
+        build_insight(workspace, Definition(name, f"SELECT explode(array({values}, NULL))", f"k {kind}", keyed, "k"))
+        assert all(get_routed(workspace, f"get_{name}", text) == ("hit", {"k": text}) for text in spellings)
+    assert workspace.version("items_of__keyed").row_count == len(spellings)
+
+
+def test_requests_are_routed_by_what_was_stored_with_each_build(spark, workspace):
+    query = "VALUES ('x', 2, 0.5, NULL), ('x', 10, 0.1, NULL), (' ', NULL, 1, DATE '2025-03-09')"
+    for name, keyed, key in (("fast", True, "K"), ("slow", False, "K"), ("keyless", False, None)):
+        build_insight(workspace, Definition(name, query, "k varchar(5), n int, d decimal(3,2), Day date", keyed, key))
+    smallest, blank = ["x", "2", "0.50", None], [" ", None, "1.00", "2025-03-09"]
+    cases = {
+        ("get_fast", "K", "x"): ("hit", "keyed", smallest),
+        ("get_slow", "K", "x"): ("hit", "table", smallest),
+        ("get_other", "K", " "): ("hit", "table", blank),
+        ("get_fast", "K", " "): ("miss", "keyed", None),
+        ("get_slow", "K", "X"): ("miss", "table", None),
+        ("get_fast", "k", "x"): ("wrong_key", None, None),
+        ("get_keyless", "k", "x"): ("wrong_key", None, None),
+        ("get_fast__keyed", "K", "x"): ("unknown_insight", None, None),
+        ("get_../x", "K", "x"): ("unknown_insight", None, None),
+        ("fast", "K", "x"): ("bad_request", None, None),
+        ("get_fast", "K", 7): ("bad_request", None, None),
+    }
+    rows = [(n, method, key, json.dumps({key: value}), None, None) for n, (method, key, value) in enumerate(cases)]
+    reader, aliases = workspace.separate_reader(), {"other": "slow"}
+    answers = answer_routed(reader, frame(spark, COLUMNS["lookup_requests"], rows * 2), aliases)
+    assert_rows(answers, [(number, *answer) for number, answer in enumerate(cases.values())])
+    for (method, key, value), (outcome, _, cells) in cases.items():
+        if key == "K":
+            single = get_routed(reader, method, value, aliases)
+            assert (single.outcome, single.value and list(single.value.values())) == (outcome, cells)
+
+
+def test_an_entry_names_the_fields_and_what_cannot_be_served():
+    servable = "K bigint, a array<decimal>, d decimal(5,1), b boolean"
+    fields = ["k: Int!", "a: [Float]", "d: Float", "b: Boolean"]
+    assert derive_entry(parse_columns(servable), "k", True) == ApiEntry("keyed", "k", fields, [], True)
+    assert not derive_entry(parse_columns(servable), "absent", False).servable
+    mixed = parse_columns(f"{servable}, T tinyint, s array<decimal(5,1)>, n array<array<int>>")
+    assert derive_entry(mixed, "K", False) == ApiEntry("table", "K", fields, ["t", "s", "n"], False)

@@ -2,19 +2,22 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
-from functools import partial, partialmethod
+from functools import partialmethod
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from insightmill.plans.item_store import ItemStore
 from insightmill.queries import streams
 from insightmill.queries.index import all_queries, duckdb_sql
 from insightmill.sources.batches import BatchTable
-from insightmill.sources.datasets import read_table
+from insightmill.sources.datasets import COLUMNS, read_table
+from insightmill.sources.workspace import Workspace
 from insightmill.streaming import definitions, insights, runner, runs, serving, statuses
+from insightmill.streaming.deliveries import SeenRows
 from insightmill.streaming.runner import replay
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, data_files, frame
 
 
 def test_a_batch_that_is_applied_again_after_a_crash_and_a_merge_does_no_harm(spark, odd_dir, monkeypatch):
@@ -23,8 +26,8 @@ def test_a_batch_that_is_applied_again_after_a_crash_and_a_merge_does_no_harm(sp
     def start_and_crash_once(stream, workspace, name, apply_batch, **options):
         def apply_then_crash(batch, batch_id):
             apply_batch(batch, batch_id)
-            if batch_id == 1 and name not in crashed:
-                crashed.add(name)
+            if batch_id == 1 and (workspace.root, name) not in crashed:
+                crashed.add((workspace.root, name))
                 raise OSError("power cut")
 
         try:
@@ -40,31 +43,57 @@ def test_a_batch_that_is_applied_again_after_a_crash_and_a_merge_does_no_harm(sp
     jobs = [query for query in all_queries().values() if query.__module__ == streams.__name__]
     with ThreadPoolExecutor(4) as pool:
         list(pool.map(lambda job: assert_matches_sql(job(spark, odd_dir), odd_dir, duckdb_sql(job)), jobs))
-    assert len(crashed) == len(jobs)
+    # One of the jobs runs two streams.
+    assert len(crashed) == len(jobs) + 1
 
 
 def test_late_requests_are_set_aside_whatever_the_batches(spark, workspace, odd_dir):
-    log, job = read_table(spark, odd_dir, "lookup_requests"), partial(serving.count_traffic, max_disorder=None)
-    workspace = replay(log, "requested_at", workspace, job, batches=2)
+    log = read_table(spark, odd_dir, "lookup_requests")
+    workspace = replay(log, "requested_at", workspace, serving.count_traffic, batches=2)
     too_late = "SELECT DISTINCT * FROM lookup_requests WHERE received_at > requested_at + INTERVAL 24 HOUR"
     assert_matches_sql(workspace.scan_table(serving.LATE_REQUESTS).drop("batch_id"), odd_dir, too_late)
     traffic = workspace.scan_table(serving.TRAFFIC).drop("batch_id", "day")
     assert_matches_sql(traffic, odd_dir, duckdb_sql(streams.stream_lookup_traffic))
-    assert spark.conf.get("spark.sql.streaming.checkpointFileManagerClass", None) is None
 
 
-def test_copies_in_later_batches_never_count_and_old_state_is_dropped(spark, workspace, tmp_path):
+def test_a_first_delivery_counts_however_late_and_a_copy_never(spark, workspace, tmp_path):
     ddl, made = "id int, made_at timestamp_ntz, received_at timestamp_ntz", datetime(1960, 1, 1)
-    arrivals = [made, datetime(2025, 3, 1), datetime(2025, 3, 20), datetime(2025, 3, 19), datetime(2025, 3, 21)]
+    arrivals = [made, datetime(2025, 3, 1), datetime(2025, 3, 20), datetime(2025, 3, 12), datetime(2025, 3, 1), None]
     stream = spark.readStream.schema(ddl).parquet(str(tmp_path))
-    for batch in ([0, 1, 1], [1, 2], [1, 2, 3], [0, 1, 2, 3, 4]):
+    for batch in ([0, 1, 1], [1, 2], [1, 2, 3, 5], [0, 1, 2, 3, 4, 5]):
         frame(spark, ddl, [(number, made, arrivals[number]) for number in batch]).write.parquet(str(tmp_path), "append")
         query = insights.maintain_hourly_insight(
             stream, workspace, name="t", time="made_at", group_by=[], measures=[F.count("*").alias("events")]
         )
         query.awaitTermination()
-    assert_rows(workspace.scan_table("t").select("hour_start", "events"), [(made, 5)])
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 3
+    assert_rows(workspace.scan_table("t").select("hour_start", "events"), [(made, 6)])
+
+
+def test_a_batch_is_compared_with_its_own_days_only(spark, workspace):
+    seen, ddl = SeenRows(workspace, "t"), "id int, received_at timestamp_ntz"
+    seen.first_deliveries(frame(spark, ddl, [(1, datetime(2025, 3, 1))]), 0)
+    for path in data_files(seen.folder):
+        path.write_bytes(b"made unreadable for this test")
+    later = [(2, datetime(2025, 3, 2))]
+    for batch_id, expected in ((1, later), (1, later), (2, [])):
+        assert_rows(seen.first_deliveries(frame(spark, ddl, later * 2), batch_id), expected)
+
+
+def test_a_running_answer_stream_picks_up_a_new_export(spark, workspace, tmp_path):
+    server, store = Workspace.scratch(spark), ItemStore(workspace.separate_reader())
+    requests = spark.readStream.schema(COLUMNS["lookup_requests"]).parquet(str(tmp_path))
+    query, expected = serving.answer_lookups(requests, server, store=store, every="50 milliseconds"), []
+    try:
+        for day in (1, 2):
+            moment, item = datetime(2025, 3, day), f'{{"k":"x","day":{day}}}'
+            ItemStore(workspace).load(frame(spark, COLUMNS["export_lines"], [("f", 1, "a", "k", item, moment, moment)]))
+            request = (day, "get_a", "k", '{"k":"x"}', moment, moment)
+            frame(spark, COLUMNS["lookup_requests"], [request]).write.parquet(str(tmp_path), "append")
+            query.processAllAvailable()
+            expected.append((day, item))
+    finally:
+        query.stop()
+    assert_rows(server.scan_table(serving.ANSWERS).select("request_id", "item"), expected)
 
 
 @pytest.mark.parametrize("writes_per_fold", [3, 1000])

@@ -7,11 +7,13 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from insightmill.plans.changed_days import refresh_days
-from insightmill.sources import files
+from insightmill.sources import files, shards
+from insightmill.sources import workspace as workspaces
 from insightmill.sources.batches import BatchTable
 from insightmill.sources.layouts import Layout
+from insightmill.sources.shards import ShardedTable
 from insightmill.sources.workspace import Change, Workspace
-from tests.support import assert_rows, data_files, frame, local
+from tests.support import assert_rows, data_files, frame, local, plan_of, settings
 
 FAILS_WHILE_WRITING = "SELECT IF(id = 7, raise_error('broken'), id) FROM range(0, 8, 1, 4)"
 
@@ -62,7 +64,32 @@ def test_old_rows_stay_readable_until_the_new_ones_are_published(spark, workspac
         change.write("t", workspace.query("SELECT n + 1 FROM t"), ddl="n int")
         assert_rows(workspace.scan_table("v"), [(11,)])
     assert_rows(workspace.scan_table("v"), [(12,)])
-    assert old_files.isdisjoint(data_files(workspace.home("t")))
+    assert workspace.discard_leftovers("t") == [] and old_files.isdisjoint(data_files(workspace.home("t")))
+
+
+@pytest.mark.parametrize("layout", [Layout(), Layout(partition_by="p"), Layout(bucket_by="p", buckets=2)])
+def test_a_reader_beside_a_writer_gets_the_old_rows_or_the_new(spark, workspace, layout, monkeypatch):
+    def publish(value: int) -> None:
+        workspace.replace_table("t", frame(spark, "n int, p int", [(value, 1)]), layout)
+
+    reader = workspace.separate_reader()
+    publish(1)
+    begun, first_files = reader.scan_table("t"), data_files(workspace.home("t"))
+    assert_rows(reader.run_sql("TABLE t"), [(1, 1)])
+    publish(2)
+    publish(3)
+    assert_rows(begun, [(1, 1)])
+    assert_rows(reader.scan_table("t"), [(3, 1)])
+    assert_rows(reader.run_sql("TABLE t"), [(3, 1)])
+
+    monkeypatch.setattr(workspaces, "GRACE_SECONDS", 0)
+    publish(4)
+    assert first_files.isdisjoint(data_files(workspace.home("t")))
+
+
+def test_an_export_may_have_more_buckets_than_the_session_allowed(spark, workspace):
+    with settings(spark, {"spark.sql.sources.bucketing.maxBuckets": "2"}):
+        assert workspace.replace_table("t", spark.range(9), Layout(bucket_by="id", buckets=3)) == 9
 
 
 def test_promotion_keeps_the_schema(spark, workspace):
@@ -106,6 +133,7 @@ def test_partitions_are_replaced_one_by_one(spark, workspace):
     kept = {path for path in data_files(workspace.home("t")) if path.parent.name == "p=1"}
     workspace.replace_partitions("t", frame(spark, "v string, p int", [("B", 2), ("d", -4)]), layout, emptied=[3])
     assert_rows(workspace.scan_table("t"), [("a", 1), ("B", 2), ("d", -4)])
+    workspace.discard_leftovers("t")
     assert kept < data_files(workspace.home("t")) and len(data_files(workspace.home("t"))) == 3
 
 
@@ -117,6 +145,26 @@ def test_batches_are_appended_once_and_merged_as_they_pile_up(spark, workspace):
     assert len(workspace.version("t").folders) <= 3
 
 
+def test_a_batch_is_appended_without_a_shuffle(spark, workspace):
+    BatchTable(workspace, "t", "id bigint").append(spark.range(0, 40, 1, 4), 0)
+    assert len(data_files(workspace.home("t"))) == 4
+    assert "Exchange" not in plan_of(workspace.version("t").layout.distribute(workspace.scan_table("t")))
+
+
+def test_an_update_touches_only_its_shard_and_shards_multiply_as_they_fill(spark, workspace, monkeypatch):
+    table = ShardedTable(workspace, "t", "id bigint", ["id"])
+    table.replace(spark.range(100))
+
+    def add(value: int) -> dict[str, str]:
+        table.update(spark.range(value, value + 1), lambda stored, new: stored.union(new.rows))
+        return workspace.version("t").partitions
+
+    assert len(workspace.version("t").partitions.items() - add(100).items()) == 1
+    monkeypatch.setattr(shards, "ROWS_PER_SHARD", 12)
+    assert len(add(101)) > 2 * shards.FIRST_SHARDS
+    assert_rows(table.read(), spark.range(102))
+
+
 def test_another_application_finds_the_tables_and_removes_nothing(spark, workspace, tmp_path):
     workspace.refresh_table("t", "n int", "SELECT 1")
     workspace.replace_partitions("parts", frame(spark, "v int, p int", [(1, 2), (7, 3)]), Layout(partition_by="p"))
@@ -142,7 +190,7 @@ def test_a_switch_that_was_cut_off_is_undone(spark, workspace, monkeypatch):
         workspace.refresh_table("t", "a string, b string", "SELECT 'a', 'b'")
 
     reader = Workspace(spark, workspace.root, workspace.database, read_only=True)
-    assert reader.version("t").row_count == 1 and reader.scan_table("t").columns == ["a", "b"]
+    assert reader.version("t").row_count == 1 and reader.scan_table("t").collect() == [(1,)]
     with pytest.raises(PermissionError):
         reader.refresh_table("t", "n int", "SELECT 2")
 
