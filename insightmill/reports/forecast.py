@@ -1,61 +1,72 @@
 """A forecast of daily lookups per method.
 
 Most methods have too little traffic to show a weekly rhythm of their own, so demand is modelled as
-the method's share of the traffic times the rhythm of all traffic together. A method may depart from
-that on a weekday, or in the latest week. How far such departures are believed is learned from how
-much they exceed Poisson noise across all methods (gamma-Poisson empirical Bayes).
+the method's level times the rhythm of all traffic together. A method may depart from that on a
+weekday, or in the latest week. How far such departures are believed is learned from how much they
+exceed Poisson noise across all methods (gamma-Poisson empirical Bayes).
 
-Days are counted backwards: the day before the forecast has age 1.
+Every day counts, from each method's own first request on, and older days weigh less. Days are counted
+backwards: the day before the forecast has age 1.
 """
 
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterator, Mapping
 from datetime import date
-from itertools import accumulate
-from statistics import fmean
+from statistics import median
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.operators.execution import checkpointed, sized
+from insightmill.operators.execution import Sized, checkpointed, sized, spooled
 
-# A trickle before this share of the traffic has passed is taken for noise, not for the start.
-_LEAD_IN_SHARE = 0.005
+# A week with this share of a typical week's traffic, as before a launch, weighs half as much.
+_TRICKLE_SHARE = 0.1
+_CALENDAR = pa.schema({"age": pa.int32(), "weight": pa.float64(), "exposure": pa.list_(pa.float64())})
 
 
-def forecast_demand(requests: DataFrame, first_day: date, days: int = 7, history_days: int = 56) -> DataFrame:
+def forecast_demand(requests: DataFrame, first_day: date, days: int = 7, half_weight_days: int = 28) -> DataFrame:
     """`(method_name, forecast_day, expected_requests)` for each method seen before `first_day`.
 
-    Nothing from `first_day` on is used. A method that was silent for `history_days` is forecast at 0.
+    Nothing from `first_day` on is used. A day that is `half_weight_days` old weighs half as much as the latest.
     """
     daily = checkpointed(
         requests.where(f"method_name IS NOT NULL AND requested_at < TIMESTAMP_NTZ '{first_day}'")
         .groupBy("method_name", F.datediff(F.lit(first_day), F.col("requested_at").cast("date")).alias("age"))
         .agg(F.count_distinct("request_id").alias("demand"))
     )
-    totals = dict(daily.where(F.col("age") <= history_days).groupBy("age").agg(F.sum("demand")).collect())
-    ages = _observed_ages(totals)
-    ages_by_weekday = [[age for age in ages if _weekday(age) == weekday] for weekday in range(7)]
-    rhythm = [fmean(totals.get(age, 0) for age in alike or ages) for alike in ages_by_weekday]
-
-    share = _demand_on(ages) / (sum(rhythm[_weekday(age)] for age in ages) or 1.0)
-
-    def period(chosen: Sequence[int]) -> Column:
-        expected = share * float(sum(rhythm[_weekday(age)] for age in chosen))
-        return F.struct(_demand_on(chosen).alias("seen"), expected.alias("expected"))
-
-    methods = daily.groupBy("method_name").agg(
-        share.alias("share"),
-        F.array(*map(period, ages_by_weekday)).alias("weekdays"),
-        F.array(period(ages[:7])).alias("last_week"),
+    # One row per calendar day, however many requests and methods there are.
+    totals = dict(daily.groupBy("age").agg(F.sum("demand")).collect())
+    weights = _weights(totals, half_weight_days)
+    rhythm = _rhythm(totals, weights)
+    calendar = F.broadcast(spooled(requests.sparkSession, _calendar(weights, rhythm), _CALENDAR))
+
+    by_weekday = ", ".join(f"sum(IF(pmod(-age, 7) = {weekday}, weight * demand, 0))" for weekday in range(7))
+    sums = daily.join(calendar, "age").groupBy("method_name").agg(
+        F.expr(f"array({by_weekday}) AS seen"),
+        F.expr("sum(IF(age <= 7, weight * demand, 0)) AS lately"),
+        F.expr("sum(weight * demand) AS total"),
+        F.expr("max_by(exposure, age) AS exposure"),
     )
-    fitted = sized(methods, _excess_variance("weekdays"), _excess_variance("last_week"))
+    methods = sums.selectExpr("*", "total / aggregate(exposure, 0D, (sum, part) -> sum + part) AS level").selectExpr(
+        "*", "zip_with(seen, exposure, (count, part) -> struct(count AS seen, level * part AS expected)) AS weekdays"
+    )
+    shaped = sized(methods, _excess_variance("weekdays"))
 
-    def departure(periods: str, which: Column | int) -> Column:
-        variance, own = fitted.metrics[periods], F.col(periods)[which]
+    def departure(measured: Sized, periods: str, which: Column | int) -> Column:
+        variance, own = measured.metrics[periods], F.col(periods)[which]
         return (1 + variance * own["seen"]) / (1 + variance * own["expected"])
 
-    weekday = F.col("ahead") % 7
-    expected = F.col("share") * F.lit(rhythm)[weekday] * departure("weekdays", weekday) * departure("last_week", 0)
+    def usual(weekday: Column | int) -> Column:
+        return F.col("level") * F.lit(rhythm)[weekday] * departure(shaped, "weekdays", weekday)
+
+    # The latest week is held against the method's own weekdays, from the day on which it began.
+    latest = ((_weekday(age), weights.get(age, 0.0)) for age in range(1, 8))
+    usual_week = sum(F.sign(F.col("exposure")[weekday]) * weight * usual(weekday) for weekday, weight in latest)
+    last_week = F.array(F.struct(F.col("lately").alias("seen"), usual_week.alias("expected")))
+    fitted = sized(shaped.rows.withColumn("last_week", last_week), _excess_variance("last_week"))
+
+    expected = usual(F.col("ahead") % 7) * departure(fitted, "last_week", 0)
     return fitted.rows.withColumn("ahead", F.explode(F.lit(list(range(days))))).select(
         "method_name", F.date_add(F.lit(first_day), "ahead").alias("forecast_day"), expected.alias("expected_requests")
     )
@@ -66,17 +77,34 @@ def _weekday(age: int) -> int:
     return -age % 7
 
 
-def _demand_on(ages: Sequence[int]) -> Column:
-    return F.sum(F.when(F.col("age").isin(*ages), F.col("demand")).otherwise(0))
+def _weights(totals: Mapping[int, int], half_weight_days: int) -> dict[int, float]:
+    """The weight of each age, latest first, in the weeks that had any traffic. It never falls to zero."""
+    weeks = Counter()
+    for age, total in totals.items():
+        weeks[(age - 1) // 7] += total
+    trickle, oldest = _TRICKLE_SHARE * median(weeks.values() or [0]), max(totals, default=0)
+    return {
+        age: traffic / (traffic + trickle) / (1 + (age / half_weight_days) ** 2)
+        for week, traffic in sorted(weeks.items())
+        for age in range(7 * week + 1, min(7 * week + 7, oldest) + 1)
+    }
+
+
+def _rhythm(totals: Mapping[int, int], weights: Mapping[int, float]) -> list[float]:
+    """The weighted mean of all traffic on each weekday; the overall mean for one that has not come up yet."""
+
+    def mean(ages: list[int]) -> float:
+        return sum(weights[age] * totals.get(age, 0) for age in ages) / (sum(map(weights.get, ages)) or 1.0)
+
+    return [mean([age for age in weights if _weekday(age) == weekday] or list(weights)) for weekday in range(7)]
 
 
-def _observed_ages(totals: Mapping[int, int]) -> list[int]:
-    """The days since traffic began, latest first."""
-    oldest_first = sorted(totals, reverse=True)
-    passed = accumulate(totals[age] for age in oldest_first)
-    threshold = _LEAD_IN_SHARE * sum(totals.values())
-    start = next((age for age, so_far in zip(oldest_first, passed) if so_far > threshold), 1)
-    return list(range(1, start + 1))
+def _calendar(weights: Mapping[int, float], rhythm: list[float]) -> Iterator[tuple]:
+    """Each age with its weight, and the weighted rhythm of each weekday since, for a method that began at that age."""
+    exposure = [0.0] * 7
+    for age, weight in weights.items():
+        exposure[_weekday(age)] += weight * rhythm[_weekday(age)]
+        yield age, weight, exposure.copy()
 
 
 def _excess_variance(periods: str) -> Column:

@@ -156,6 +156,16 @@ def test_forecast_learns_a_methods_own_rhythm_and_ignores_the_future(spark):
     assert_rows(forecast_demand(requests(25), FIRST_FORECAST_DAY), forecast)
 
 
+def test_every_training_day_reaches_the_forecast(spark):
+    days = [datetime(2025, 3, 23) - timedelta(age) for age in range(400)]
+    calls = [("busy", day) for day in days[:7] for _ in range(2_000)] + [("steady", day) for day in days[:21]] * 2
+    calls += [("paused", day) for day in days[7:21]] + [("ancient", days[-1])]
+    requests = frame(spark, COLUMNS["lookup_requests"], [(n, m, None, None, at, at) for n, (m, at) in enumerate(calls)])
+    weekly = dict(forecast_demand(requests, FIRST_FORECAST_DAY).groupBy("method_name").sum().collect())
+    assert weekly["busy"] == pytest.approx(14_000, rel=0.01) and weekly["steady"] == pytest.approx(14, rel=0.01)
+    assert 0 < weekly["ancient"] < 1 < weekly["paused"] < 7
+
+
 def test_every_later_statement_gets_a_risk(spark, any_dir):
     later = [row[:2] for row in duckdb_rows(any_dir, dependencies_sql.STATEMENT_OUTCOMES) if row[2] >= TRAINING_END]
     risks = dependencies.predict_run_failure(spark, any_dir).collect()
