@@ -84,14 +84,19 @@ def reconcile(lines: DataFrame) -> DataFrame:
 
 def conflicts(lines: DataFrame) -> DataFrame:
     """The keys with different records in one export, of which a load keeps only `kept_item`."""
-    once = valid_lines(lines).select(*EXPORT, "item_key", *LINE, "line_text").distinct()
-    per_key = once.groupBy(*EXPORT, "item_key").agg(
+    digests = valid_lines(lines).selectExpr(*EXPORT, "item_key", *LINE, "unhex(sha2(line_text, 256)) AS digest")
+    per_key = digests.distinct().groupBy(*EXPORT, "item_key")
+    counted = per_key.agg(
         F.expr("count(*) AS line_count"),
-        F.expr("count(DISTINCT line_text) AS variants"),
+        F.expr("count(DISTINCT digest) AS variants"),
         F.expr("count(DISTINCT input_file) AS file_count"),
-        F.expr("max_by(line_text, struct(input_file, line_no)) AS kept_item"),
+        F.expr("max(struct(input_file, line_no)) AS winner"),
     )
-    return per_key.where("variants > 1")
+    # Only digests are shuffled. The texts of the few winners are fetched afterwards.
+    conflicting = sized(counted.where("variants > 1").selectExpr("* EXCEPT (winner)", "winner.*"))
+    texts = lines.selectExpr(*LINE, "line_text AS kept_item")
+    columns = *EXPORT, "item_key", "line_count", "variants", "file_count", "kept_item"
+    return join_many_to_one(texts, conflicting, LINE).select(*columns).distinct()
 
 
 def _objects(lines: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from insightmill.operators import presence
 from insightmill.operators.execution import sized
 from insightmill.operators.joins import aggregate_as_of, fits_broadcast, join_many_to_one
-from insightmill.operators.keyed import lookup_keys
 from insightmill.plans.export_lines import EXPORT, ITEM, LINE, items_by_export, lines_of, newest_exports, valid_lines
 from insightmill.plans.lookups import METHOD_PREFIX, WANTED, parse_requests
 from insightmill.sources.layouts import Layout
@@ -28,8 +27,10 @@ def answers_as_of(requests: DataFrame, lines: DataFrame) -> DataFrame:
     """
     asked = _well_formed(requests).selectExpr("request_id", *WANTED, "requested_at AS at").distinct()
     dated = _with_current_export(asked, lines.select(*EXPORT).distinct()).select("request_id", *WANTED, "exported_at")
-    items = items_by_export(lines).withColumnRenamed("item_key", "lookup_value")
-    return lookup_keys(items, dated, [*WANTED, "exported_at"]).select(*dated.columns, "item")
+    placed = sized(dated)
+    needed = lines_of(lines, sized(placed.rows.select(*EXPORT).distinct()))
+    items = items_by_export(needed).withColumnRenamed("item_key", "lookup_value")
+    return join_many_to_one(placed, items, [*WANTED, "exported_at"], "left").select(*dated.columns, "item")
 
 
 def _with_current_export(asked: DataFrame, exports: DataFrame) -> DataFrame:
