@@ -14,7 +14,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -24,10 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from insightmill.llm.arrow_batches import bounded_slices, offsets_of
+from insightmill.llm.arrow_batches import bounded_slices
 from insightmill.llm.buckets import BucketedFolder
 from insightmill.llm.documents import shuffle_width
-from insightmill.llm.key_arrays import Dealt, distinct, pack, totals, unpack, values_of
+from insightmill.llm.key_arrays import Dealt, distinct, pack, pack_all, totals, unpack, unpack_all, values_of
 from insightmill.operators.execution import Sized, sized, written
 from insightmill.sources import files
 
@@ -86,6 +85,11 @@ def stored(rows: DataFrame, path: str, key: str = "block") -> DataFrame:
     return folder.read()
 
 
+def with_stored(blocks: DataFrame, more: DataFrame, folder: str) -> DataFrame:
+    """The blocks with the further columns of `more`, which are stored under a work folder. Neither is shuffled."""
+    return blocks.join(stored(more, files.fresh_path(folder, "columns")).hint("merge"), "block")
+
+
 def into_blocks(rows: DataFrame, bulk: str, columns: str, describe: Callable[[pa.RecordBatch], Block]) -> DataFrame:
     """Gather neighbouring rows by the size of the column `bulk`; `describe` gives each block its `columns`.
 
@@ -111,7 +115,9 @@ def map_blocks(blocks: DataFrame, columns: str, function: Callable[[Block], pa.R
     return blocks.mapInArrow(apply, columns)
 
 
-def sum_by_key(blocks: DataFrame, shards: int, keys_of: KeysOf, values: KeysOf | None = None, width: int = 1) -> DataFrame:
+def sum_by_key(
+    blocks: DataFrame, shards: int, keys_of: KeysOf, values: KeysOf | None = None, width: int = 1
+) -> DataFrame:
     """The rows of a `KeyTable` with the `width` sums of each key's `values`, or else with its count."""
 
     def send(block: Block) -> pa.RecordBatch:
@@ -176,21 +182,16 @@ def count_in_all_blocks(
 
 def _requests(block: Block, dealt: Dealt, *values: np.ndarray) -> pa.RecordBatch:
     senders, shards = pa.array([block["block"]] * len(dealt.shards), pa.int64()), pa.array(dealt.shards, pa.int64())
-    parcels = _parcels(np.vstack([dealt.keys, *values]), dealt.bounds)
+    parcels = pa.array(pack_all(np.vstack([dealt.keys, *values]), dealt.bounds), pa.binary())
     return pa.record_batch({"block": senders, "shard": shards, "parcel": parcels})
 
 
 def _replies(requests: pa.Table, values: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    return requests.set_column(2, "parcel", _parcels(values, bounds))
-
-
-def _parcels(fields: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    return pa.array([pack(fields[:, start:stop]) for start, stop in pairwise(bounds)], pa.binary())
+    return requests.set_column(2, "parcel", pa.array(pack_all(values, bounds)))
 
 
 def _opened(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    contents = [unpack(parcel) for parcel in parcels["parcel"].to_pylist()]
-    return np.hstack(contents), offsets_of(np.array([fields.shape[1] for fields in contents]))
+    return unpack_all(parcels["parcel"].to_pylist())
 
 
 def _deliver(blocks: DataFrame, replies: DataFrame, shards: int, keys_of: KeysOf, name: str) -> DataFrame:
@@ -198,10 +199,12 @@ def _deliver(blocks: DataFrame, replies: DataFrame, shards: int, keys_of: KeysOf
 
     def receive(own_row: pa.Table, parcels: pa.Table) -> pa.Table:
         dealt = Dealt(keys_of(own_row.to_pylist()[0]), shards)
-        received = dict(zip(parcels["shard"].to_pylist(), map(unpack, parcels["parcel"].to_pylist()), strict=True))
-        values = np.zeros((max(map(len, received.values()), default=1), dealt.keys.shape[1]), np.int64)
-        for shard, (start, stop) in zip(dealt.shards, pairwise(dealt.bounds), strict=True):
-            values[:, start:stop] = received.get(shard, 0)
+        # A shard that holds nothing sends no reply.
+        answered = np.repeat(np.isin(dealt.shards, parcels["shard"].to_numpy()), np.diff(dealt.bounds))
+        values = _opened(parcels.sort_by("shard"))[0] if parcels.num_rows else np.zeros((1, 0), np.int64)
+        if not answered.all():
+            received, values = values, np.zeros((len(values), len(answered)), np.int64)
+            values[:, answered] = received
         return pa.table({"block": own_row["block"], name: [pack(dealt.restored(values))]})
 
     # Under new names, these columns cannot be mistaken for those that the requests were made from.

@@ -19,7 +19,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightmill.llm.arrow_batches import offsets_of
@@ -34,10 +34,11 @@ from insightmill.llm.blocks import (
     shards_for,
     stored,
     sum_by_key,
+    with_stored,
     work_folder,
 )
 from insightmill.llm.buckets import BucketedFolder
-from insightmill.llm.documents import id_and_text, shuffle_width
+from insightmill.llm.documents import shuffle_width, whole_text
 from insightmill.llm.key_arrays import as_keys, pack, unpack
 from insightmill.llm.word_arrays import hashed_dictionary, runs_from, split_words
 from insightmill.operators.execution import written
@@ -51,7 +52,8 @@ RESERVE = 0.01
 _UNIT = 2**16
 _DESCRIPTION = "model.json"
 
-_TEXT_COLUMNS = "doc_ids array<bigint>, lengths binary, words binary, tokens binary, token_count bigint"
+_TEXT_COLUMNS = """doc_ids array<bigint>, texts binary, tokens binary, words binary, word_counts binary,
+    word_count bigint, train_tokens bigint"""
 _SCORE_COLUMNS = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -85,7 +87,8 @@ class KatzModel:
     vocabulary_size: int
     unknown_count: float
     losses: list[list[int]]
-    shards: int
+    word_shards: int
+    ngram_shards: int
     buckets: int
 
     @classmethod
@@ -94,38 +97,17 @@ class KatzModel:
 
         A null text is just its end token. Without any row, every token is unknown and has probability one.
         """
-        spark = docs.sparkSession
-        if order < 1 or files.list_names(spark, path):
-            raise ValueError("a model needs an order of at least 1 and a new folder")
-        with work_folder(spark) as work:
-            texts = stored(_text_blocks(docs), f"{work}/texts")
-            train_tokens = texts.agg(F.sum("token_count")).first()[0] or 0
-            shards = shards_for(spark, train_tokens)
-
-            def table(name: str, rows: DataFrame) -> KeyTable:
-                return KeyTable(stored(rows, f"{path}/{name}"), shards)
-
-            words = sum_by_key(texts, shards, _word_hashes, _word_counts)
-            vocabulary = table("vocabulary", map_blocks(words, SHARD_COLUMNS, partial(_number_words, shards)))
-            by_id = sum_by_key(vocabulary.rows, shards, lambda row: _sums(row)[:1], lambda row: _sums(row)[1:])
-            counts = [table("counts_1", by_id)]
-            texts = _with_looked_up(texts, ["words"], vocabulary, _word_hashes, "entries", work).drop("words", "doc_ids")
-            for size in range(2, order + 1):
-                counts.append(table(f"counts_{size}", sum_by_key(texts, shards, partial(_all_ngrams, size))))
-
-        spectra = [_counts_of_counts(counted) for counted in counts]
-        losses = [good_turing_losses(spectrum) for spectrum in spectra]
-        for size in range(1, order):
-            with work_folder(spark) as work:
-                longer = _with_looked_up(counts[size].rows, ["keys"], counts[size - 1], _suffixes, "shorter", work)
-                terms = partial(_weight_terms, losses[size], losses[size - 1])
-                table(f"weights_{size}", sum_by_key(longer, shards, _contexts, terms, width=2))
-
-        facts = {"train_tokens": train_tokens, "vocabulary_size": sum(spectra[0].values()), "losses": losses}
-        facts["unknown_count"] = sum(loss * spectra[0].get(count, 0) for count, loss in enumerate(losses[0])) / _UNIT
-        facts |= {"shards": shards, "buckets": shuffle_width(spark)}
-        files.write_new(spark, f"{path}/{_DESCRIPTION}", json.dumps(facts).encode())
-        return cls(path, **facts)
+        with work_folder(docs.sparkSession) as work:
+            return _fit(docs, F.lit(True), path, order, work)[0]
+
+    @classmethod
+    def fit_and_score(
+        cls, docs: DataFrame, training: Column, path: str, order: int = 3
+    ) -> tuple["KatzModel", DataFrame]:
+        """`fit` on the rows where `training` holds and `score` all rows, reading and splitting each text once."""
+        with work_folder(docs.sparkSession) as work:
+            model, texts = _fit(docs, training, path, order, work)
+            return model, model._score(texts, work)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "KatzModel":
@@ -138,21 +120,27 @@ class KatzModel:
         `score` is the text's log10 probability, and `base_score` that under unigrams with one half added
         to every count. Of its `n_tokens`, which include the end token, `n_known` were seen in training.
         """
-        spark, sizes = docs.sparkSession, range(2, len(self.losses) + 1)
+        spark = docs.sparkSession
         with work_folder(spark) as work:
-
-            def fetch(texts: DataFrame, needed: list[str], name: str, keys_of: KeysOf, column: str) -> DataFrame:
-                rows = BucketedFolder(spark, f"{self.path}/{name}", SHARD_COLUMNS, "block", self.buckets).read()
-                return _with_looked_up(texts, needed, KeyTable(rows, self.shards), keys_of, column, work)
-
-            texts = fetch(stored(_text_blocks(docs), f"{work}/texts"), ["words"], "vocabulary", _word_hashes, "entries")
-            known = ["lengths", "tokens", "entries"]
-            for size in sizes:
-                texts = fetch(texts, known, f"counts_{size}", partial(_possible_ngrams, size), f"counts_{size}")
-                known = [*known, f"counts_{size}"]
-            for size in sizes:
-                texts = fetch(texts, known, f"weights_{size - 1}", partial(_failed_contexts, size), f"terms_{size}")
-            return written(map_blocks(texts.drop("words"), _SCORE_COLUMNS, self._score_block))
+            with work_folder(spark) as hashed:
+                texts = stored(_text_blocks(docs, F.lit(False)), hashed)
+                texts = _with_ids(texts, self._table(spark, "vocabulary"), work)
+            return self._score(texts, work)
+
+    def _table(self, spark: SparkSession, kind: str, size: int = 1) -> KeyTable:
+        rows = BucketedFolder(spark, f"{self.path}/{kind}_{size}", SHARD_COLUMNS, "block", self.buckets).read()
+        return KeyTable(rows, self.word_shards if size == 1 else self.ngram_shards)
+
+    def _score(self, texts: DataFrame, work: str) -> DataFrame:
+        spark, sizes = texts.sparkSession, range(2, len(self.losses) + 1)
+        for size in sizes:
+            counts, ngrams = self._table(spark, "counts", size), partial(_possible_ngrams, size)
+            texts = with_stored(texts, look_up(texts, counts, ngrams, f"counts_{size}"), work)
+        counted = texts
+        for size in sizes:
+            weights, contexts = self._table(spark, "weights", size - 1), partial(_failed_contexts, size)
+            texts = with_stored(texts, look_up(counted, weights, contexts, f"terms_{size}"), work)
+        return written(map_blocks(texts, _SCORE_COLUMNS, self._score_block))
 
     def _score_block(self, block: Block) -> pa.RecordBatch:
         texts = _Texts(block)
@@ -192,6 +180,50 @@ class KatzModel:
         return np.roll(texts.counts(size - 1), 1) + RESERVE
 
 
+def _fit(docs: DataFrame, training: Column, path: str, order: int, work: str) -> tuple[KatzModel, DataFrame]:
+    """The model, and the blocks of all the texts with their word ids."""
+    spark = docs.sparkSession
+    if order < 1 or files.list_names(spark, path):
+        raise ValueError("a model needs an order of at least 1 and a new folder")
+
+    def summed(kind: str, size: int, blocks: DataFrame, keys_of: KeysOf, values: KeysOf | None = None) -> KeyTable:
+        shards = word_shards if size == 1 else ngram_shards
+        rows = sum_by_key(blocks, shards, keys_of, values, width=2 if kind == "weights" else 1)
+        return KeyTable(stored(rows, f"{path}/{kind}_{size}"), shards)
+
+    with work_folder(spark) as hashed:
+        texts = stored(_text_blocks(docs, training), f"{hashed}/texts")
+        train_tokens, word_count = (total or 0 for total in texts.groupBy().sum("train_tokens", "word_count").first())
+        word_shards, ngram_shards = shards_for(spark, word_count), shards_for(spark, train_tokens)
+        words = sum_by_key(texts.select("block", "words", "word_counts"), word_shards, _training_words, _word_counts)
+        numbered = map_blocks(stored(words, f"{hashed}/words"), SHARD_COLUMNS, partial(_number_words, word_shards))
+        vocabulary = KeyTable(stored(numbered, f"{path}/vocabulary_1"), word_shards)
+        texts = _with_ids(texts, vocabulary, work)
+
+    counts = [summed("counts", 1, vocabulary.rows, lambda shard: _sums(shard)[:1], lambda shard: _sums(shard)[1:])]
+    counts += [summed("counts", size, texts, partial(_training_ngrams, size)) for size in range(2, order + 1)]
+    spectra = [_counts_of_counts(counted) for counted in counts]
+    losses = [good_turing_losses(spectrum) for spectrum in spectra]
+    for size in range(1, order):
+        with work_folder(spark) as folder:
+            ngrams = counts[size].rows
+            shorter = look_up(ngrams.drop("sums"), counts[size - 1], _suffixes, "shorter")
+            terms = partial(_weight_terms, losses[size], losses[size - 1])
+            summed("weights", size, with_stored(ngrams, shorter, folder), _contexts, terms)
+
+    description = {
+        "train_tokens": train_tokens,
+        "vocabulary_size": sum(spectra[0].values()),
+        "unknown_count": sum(loss * spectra[0].get(count, 0) for count, loss in enumerate(losses[0])) / _UNIT,
+        "losses": losses,
+        "word_shards": word_shards,
+        "ngram_shards": ngram_shards,
+        "buckets": shuffle_width(spark),
+    }
+    files.write_new(spark, f"{path}/{_DESCRIPTION}", json.dumps(description).encode())
+    return KatzModel(path, **description), texts
+
+
 class _Texts:
     """A block's texts as one sequence, each between two boundary tokens, with what was looked up so far.
 
@@ -199,21 +231,21 @@ class _Texts:
     """
 
     def __init__(self, block: Block):
-        lengths = unpack(block["lengths"])[0]
-        self.block, self.offsets = block, offsets_of(lengths)
-        self.history = runs_from(np.zeros_like(lengths), lengths)
+        self.lengths, self.learned = unpack(block["texts"])
+        self.block, self.offsets = block, offsets_of(self.lengths)
+        self.history = runs_from(np.zeros_like(self.lengths), self.lengths)
         self._tokens, self._entries = unpack(block["tokens"])[0], unpack(block["entries"])
         self._counts: dict[int, np.ndarray] = {}
 
     def ngrams(self, size: int, ends: np.ndarray) -> np.ndarray:
         """The word ids of the n-grams that end at the marked tokens."""
-        ids, places = self._entries[0][self._tokens], np.flatnonzero(ends)
-        return np.stack([ids[places - back] for back in reversed(range(size))])
+        ids, marked = self._entries[0].take(self._tokens), ends[size - 1 :]
+        return np.stack([ids[offset : offset + len(marked)][marked] for offset in range(size)])
 
     def counts(self, size: int) -> np.ndarray:
         """The training count of the n-gram that ends at each token."""
         if size not in self._counts and size == 1:
-            self._counts[1] = self._entries[-1][self._tokens]
+            self._counts[1] = self._entries[-1].take(self._tokens)
         elif size not in self._counts:
             self._counts[size] = np.zeros_like(self.history)
             self._counts[size][self.possible(size)] = unpack(self.block[f"counts_{size}"])[0]
@@ -228,35 +260,42 @@ class _Texts:
         return self._has_context(size) & (self.counts(size) == 0)
 
     def _has_context(self, size: int) -> np.ndarray:
-        return (self.history >= size - 1) & (np.roll(self.counts(size - 1), 1) > 0)
+        return (self.history >= size - 1) & np.roll(self.counts(size - 1) > 0, 1)
 
 
-def _text_blocks(docs: DataFrame) -> DataFrame:
+def _text_blocks(docs: DataFrame, training: Column) -> DataFrame:
     """Blocks with the hashes of their distinct `words`, the boundary first, and their `tokens` as places in those."""
 
     def describe(rows: pa.RecordBatch) -> Block:
         words, offsets = split_words(pc.ascii_lower(rows["text"]))
         hashes, places = hashed_dictionary(words)
         by_frequency = np.argsort(-np.bincount(places), kind="stable")
-        lengths = np.diff(offsets) + 2
+        numbers = np.empty_like(by_frequency)
+        numbers[by_frequency] = np.arange(1, len(numbers) + 1)
+        lengths, learned = np.diff(offsets) + 2, rows["training"].to_numpy(zero_copy_only=False)
         tokens = np.zeros(lengths.sum(), np.int64)
-        tokens[runs_from(offsets_of(lengths)[:-1] + 1, lengths - 2)] = (np.argsort(by_frequency) + 1)[places]
+        tokens[runs_from(offsets_of(lengths)[:-1] + 1, lengths - 2)] = numbers[places]
+        word_counts = np.bincount(tokens[np.repeat(learned, lengths)], minlength=len(numbers) + 1)
+        word_counts[0] = learned.sum()
         return {
             "doc_ids": rows["doc_id"].to_pylist(),
-            "lengths": pack(lengths[None]),
-            "words": pack(as_keys(np.insert(hashes[0][by_frequency], 0, 0))),
+            "texts": pack(np.stack([lengths, learned])),
             "tokens": pack(tokens[None]),
-            "token_count": len(words) + rows.num_rows,
+            "words": pack(as_keys(np.insert(hashes[0][by_frequency], 0, 0))),
+            "word_counts": pack(word_counts[None]),
+            "word_count": len(word_counts),
+            "train_tokens": word_counts.sum(),
         }
 
-    return into_blocks(id_and_text(docs), "text", _TEXT_COLUMNS, describe)
+    marked = docs.select(F.col("doc_id").cast("long"), whole_text(), training.eqNullSafe(True))
+    return into_blocks(marked.toDF("doc_id", "text", "training"), "text", _TEXT_COLUMNS, describe)
 
 
-def _with_looked_up(
-    blocks: DataFrame, needed: list[str], table: KeyTable, keys_of: KeysOf, name: str, folder: str
-) -> DataFrame:
-    found = look_up(blocks.select("block", *needed), table, keys_of, name)
-    return blocks.join(stored(found, f"{folder}/{name}").hint("merge"), "block")
+def _with_ids(texts: DataFrame, vocabulary: KeyTable, work: str) -> DataFrame:
+    """The blocks anew, with the `entries` of the vocabulary, id and count, in place of the hashes of their words."""
+    entries = look_up(texts.select("block", "words"), vocabulary, lambda block: unpack(block["words"]), "entries")
+    joined = texts.select("block", "doc_ids", "texts", "tokens").join(entries.hint("merge"), "block")
+    return stored(joined, f"{work}/texts")
 
 
 def _counts_of_counts(table: KeyTable) -> dict[int, int]:
@@ -287,19 +326,18 @@ def _lost(counts: np.ndarray, losses: list[int]) -> np.ndarray:
     return np.take(losses, counts, mode="clip")
 
 
-def _word_hashes(block: Block) -> np.ndarray:
-    return unpack(block["words"])
+def _training_words(block: Block) -> np.ndarray:
+    return unpack(block["words"])[:, unpack(block["word_counts"])[0] > 0]
 
 
 def _word_counts(block: Block) -> np.ndarray:
-    counts = np.bincount(unpack(block["tokens"])[0])
-    counts[0] //= 2
-    return counts[None]
+    counts = unpack(block["word_counts"])
+    return counts[None, counts > 0]
 
 
-def _all_ngrams(size: int, block: Block) -> np.ndarray:
+def _training_ngrams(size: int, block: Block) -> np.ndarray:
     texts = _Texts(block)
-    return texts.ngrams(size, texts.history >= size - 1)
+    return texts.ngrams(size, (texts.history >= size - 1) & np.repeat(texts.learned > 0, texts.lengths))
 
 
 def _possible_ngrams(size: int, block: Block) -> np.ndarray:

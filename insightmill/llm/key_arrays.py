@@ -1,9 +1,12 @@
 """Arrays of keys inside tasks. They are int64 matrices without negative numbers: a row per field, a column per key."""
 
+from itertools import pairwise
+
 import numpy as np
 import zstandard
 
 _ODD_MULTIPLIERS = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
+_LEAST_HASH_BITS = 12
 
 
 def chain_hashes(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
@@ -21,76 +24,107 @@ def as_keys(*hashes: np.ndarray, bits: int = 63) -> np.ndarray:
     return (np.stack(hashes) >> (64 - bits)).view(np.int64)
 
 
-def pack(fields: np.ndarray) -> bytes:
-    """A matrix as few bytes: ascending fields as steps, and the bytes of equal weight compressed together."""
-    layout, planes = [], []
+def pack_all(fields: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """The columns between each two bounds as few bytes: ascending fields as steps, and like bytes together."""
+    layout, planes, firsts = [len(fields)], [], bounds[bounds < fields.shape[1]]
     for field in fields:
         steps = np.ediff1d(field, to_begin=field[:1])
-        ascending = steps.min(initial=0) >= 0
+        steps[firsts] = field[firsts]
+        ascending = bool(steps.min(initial=0) >= 0)
         numbers = np.ascontiguousarray(steps if ascending else field, "<i8")
         width = -(-_bits(numbers) // 8)
         layout += [ascending, width]
-        planes += [numbers.view(np.uint8)[weight::8].tobytes() for weight in range(width)]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(size=sum(map(len, planes)))
-    body = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-    header = fields.shape[1].to_bytes(4) + bytes([len(fields), *map(int, layout)])
-    return b"".join([header, *body, stream.flush()])
+        planes += [numbers.view(np.uint8)[weight::8].copy().data for weight in range(width)]
+
+    compressor, packed = zstandard.ZstdCompressor(compression_params=_entropy_coding()), []
+    for start, stop in pairwise(bounds.tolist()):
+        stream, pieces = compressor.compressobj(size=(stop - start) * len(planes)), []
+        for plane in planes:
+            pieces += [stream.compress(plane[start:stop]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        packed.append(b"".join([(stop - start).to_bytes(4), bytes(layout), *pieces, stream.flush()]))
+    return packed
+
+
+def unpack_all(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Packed matrices with equally many fields, side by side, and the bounds between them."""
+    bounds, count = np.cumsum([0, *(int.from_bytes(piece[:4]) for piece in packed)]), packed[0][4]
+    fields, decompressor = np.zeros((count, bounds[-1]), "<i8"), zstandard.ZstdDecompressor()
+    digits = fields.view(np.uint8).reshape(count, bounds[-1], 8)
+    for piece, (start, stop) in zip(packed, pairwise(bounds.tolist()), strict=True):
+        layout, body = piece[5 : 5 + 2 * count], decompressor.decompress(memoryview(piece)[5 + 2 * count :])
+        planes = iter(np.frombuffer(body, np.uint8).reshape(sum(layout[1::2]), stop - start))
+        for number, (ascending, width) in enumerate(zip(layout[::2], layout[1::2], strict=True)):
+            for weight in range(width):
+                digits[number, start:stop, weight] = next(planes)
+            if ascending:
+                fields[number, start:stop].cumsum(out=fields[number, start:stop])
+    return fields, bounds
+
+
+def pack(fields: np.ndarray) -> bytes:
+    """A whole matrix as few bytes."""
+    return pack_all(fields, np.array([0, fields.shape[1]]))[0]
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The matrix that `pack` was given."""
-    size, count = int.from_bytes(packed[:4]), packed[4]
-    layout, body = packed[5 : 5 + 2 * count], packed[5 + 2 * count :]
-    planes = iter(np.frombuffer(zstandard.decompress(body), np.uint8).reshape(sum(layout[1::2]), size))
-    fields = np.zeros((count, size), "<i8")
-    for field, ascending, width in zip(fields, layout[::2], layout[1::2], strict=True):
-        for weight in range(width):
-            field.view(np.uint8)[weight::8] = next(planes)
-        if ascending:
-            np.cumsum(field, out=field)
-    return fields
+    return unpack_all([packed])[0]
 
 
 class Dealt:
     """Keys with their repeats taken out, in order of the shard that each hashes to.
 
-    Shard `shards[i]` gets `keys[:, bounds[i]:bounds[i + 1]]`. For speed, repeats are found by a short
-    hash, and a rare one survives. The same input always gives the same order.
+    Shard `shards[i]` gets `keys[:, bounds[i]:bounds[i + 1]]`. For speed, repeats are brought together by
+    a short hash, and a rare one survives. The same input always gives the same order.
     """
 
     def __init__(self, keys: np.ndarray, shard_count: int):
-        hashes = np.ones(keys.shape[1], np.uint64)
-        for field in keys:
-            hashes = chain_hashes(hashes, field.view(np.uint64))
-        # One plain sort of the first field, some hash bits and the position is much faster than an argsort.
-        position_bits = keys.shape[1].bit_length()
-        lead_bits = min(_bits(keys[0]), 63 - position_bits - 16 * (len(keys) > 1))
-        hash_bits = 63 - position_bits - lead_bits
-        lead = keys[0] >> (_bits(keys[0]) - lead_bits) << hash_bits | hashes.view(np.int64) & (2**hash_bits - 1)
-        self._order = np.sort(lead << position_bits | np.arange(keys.shape[1])) & (2**position_bits - 1)
-        ordered = keys.take(self._order, axis=1)
-        self._starts = np.flatnonzero(_differs_from_previous(ordered))
-
-        shard_of = ((hashes[self._order[self._starts]] >> 32) * shard_count >> 32).astype(np.min_scalar_type(shard_count))
-        self._by_shard = np.argsort(shard_of, kind="stable")
-        firsts = np.flatnonzero(_differs_from_previous(shard_of[None, self._by_shard]))
-        self.keys = ordered.take(self._starts[self._by_shard], axis=1)
-        self.shards, self.bounds = shard_of[self._by_shard[firsts]].tolist(), np.append(firsts, len(shard_of))
+        hashes = keys[0].view(np.uint64) * _ODD_MULTIPLIERS[0]
+        for field in keys[1:]:
+            hashes += field.view(np.uint64)
+            hashes *= _ODD_MULTIPLIERS[0]
+        hashes ^= hashes >> 32
+        hashes *= _ODD_MULTIPLIERS[1]
+
+        # Sorting numbers made of shard, first field, hash bits and position is much faster than an argsort.
+        position_bits, field_bits = keys.shape[1].bit_length(), _bits(keys[0])
+        free_bits = 64 - position_bits - shard_count.bit_length()
+        lead_bits = min(field_bits, free_bits - _LEAST_HASH_BITS * (len(keys) > 1))
+        tagged = (hashes >> 32) * shard_count >> 32
+        tagged <<= lead_bits
+        tagged |= keys[0].view(np.uint64) >> (field_bits - lead_bits)
+        tagged <<= free_bits - lead_bits
+        tagged |= hashes & (2 ** (free_bits - lead_bits) - 1)
+        tagged <<= position_bits
+        tagged |= np.arange(len(tagged), dtype=np.uint64)
+        tagged.sort()
+
+        self._given, self._order = keys, tagged.view(np.int64) & (2**position_bits - 1)
+        self._is_first = _differs_from_previous(hashes.take(self._order))
+        self._starts = np.flatnonzero(self._is_first)
+        shard_of = tagged.take(self._starts) >> (free_bits + position_bits)
+        firsts = np.flatnonzero(_differs_from_previous(shard_of))
+        self.shards, self.bounds = shard_of[firsts].tolist(), np.append(firsts, len(shard_of))
+
+    @property
+    def keys(self) -> np.ndarray:
+        """The keys that remain, in their new order."""
+        return self._given.take(self._order.take(self._starts), axis=1)
 
     def counts(self) -> np.ndarray:
         """How many of the given keys each of `keys` stands for."""
-        return np.diff(self._starts, append=len(self._order))[None, self._by_shard]
+        return np.diff(self._starts, append=len(self._order))[None]
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """Values of the given keys, added up for each of `keys`."""
-        return np.add.reduceat(values.take(self._order, axis=1), self._starts, axis=1).take(self._by_shard, axis=1)
+        return np.add.reduceat(values.take(self._order, axis=1), self._starts, axis=1)
 
     def restored(self, values: np.ndarray) -> np.ndarray:
         """Values of `keys`, repeated for each of the given keys in their order."""
-        slots, places = np.empty_like(self._by_shard), np.empty_like(self._order)
-        slots[self._by_shard] = np.arange(len(slots))
-        places[self._order] = np.repeat(slots, np.diff(self._starts, append=len(places)))
-        return values.take(places, axis=1)
+        restored, slots = np.empty((len(values), len(self._order)), np.int64), self._is_first.cumsum() - 1
+        for field, dealt_field in zip(restored, values, strict=True):
+            field[self._order] = dealt_field.take(slots)
+        return restored
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,23 +152,31 @@ def totals(values: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
 
 def values_of(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The values of the wanted keys, or zeros, given at least one of `distinct` keys with its values."""
-    known, sought = keys[0], wanted[0]
+    known, sought, found = keys[0], wanted[0], True
     for known_field, sought_field in zip(keys[1:], wanted[1:], strict=True):
         shift = max(_bits(known_field), _bits(sought_field))
         if max(_bits(known), _bits(sought)) + shift > 63:
-            known, sought = np.searchsorted(known, known), np.searchsorted(known, sought)
+            # Go on with the place of the first key that begins alike, which takes fewer bits.
+            places = np.searchsorted(known, sought)
+            found &= known.take(places, mode="clip") == sought
+            known, sought = np.maximum.accumulate(np.arange(len(known)) * _differs_from_previous(known)), places
         if max(_bits(known), _bits(sought)) + shift > 63:
             raise OverflowError("only the first field of a key that is looked up may be a full hash")
         known, sought = known << shift | known_field, sought << shift | sought_field
-    places = np.minimum(np.searchsorted(known, sought), len(known) - 1)
-    return values.take(places, axis=1) * (keys.take(places, axis=1) == wanted).all(axis=0)
+    places = np.searchsorted(known, sought)
+    return values.take(places, axis=1, mode="clip") * (found & (known.take(places, mode="clip") == sought))
+
+
+def _entropy_coding() -> zstandard.ZstdCompressionParameters:
+    """Like bytes have skewed values but seldom repeat in runs, so little effort goes into finding those."""
+    return zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, window_log=17, hash_log=6, min_match=7)
 
 
 def _bits(numbers: np.ndarray) -> int:
     return int(numbers.max(initial=0)).bit_length()
 
 
-def _differs_from_previous(keys: np.ndarray) -> np.ndarray:
-    differs = np.ones(keys.shape[1], bool)
-    differs[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
+def _differs_from_previous(numbers: np.ndarray) -> np.ndarray:
+    differs = np.ones(len(numbers), bool)
+    np.not_equal(numbers[1:], numbers[:-1], out=differs[1:])
     return differs

@@ -54,7 +54,7 @@ def test_good_turing_frees_as_much_as_there_are_singletons():
     losses = [loss / 2**16 for loss in good_turing_losses(spectrum)]
     assert losses[1] == pytest.approx(1 - (0.6 - 0.246) / (1 - 0.246), abs=1e-4)
     assert sum(losses[count] * spectrum[count] for count in spectrum) == pytest.approx(1000, rel=1e-4)
-    assert not any(good_turing_losses({})) and not any(good_turing_losses({1: 5})) and not any(good_turing_losses({6: 9}))
+    assert not any(any(good_turing_losses(degenerate)) for degenerate in ({}, {1: 5}, {6: 9}))
 
 
 @pytest.mark.parametrize("order", [1, 3, 4])
@@ -92,5 +92,6 @@ def test_the_job_learns_from_four_folds_and_scores_all(spark, data_dir):
     for row in rows:
         own = [counts[token] for token in tokens[row.doc_id]]
         assert row[1:5] == (row.doc_id in held_out, len(own), sum(map(bool, own)), total)
-        assert row.base_score == pytest.approx(sum(math.log10((c + 0.5) / (total + 0.5 * (len(counts) + 1))) for c in own))
+        smoothed = [(count + 0.5) / (total + 0.5 * (len(counts) + 1)) for count in own]
+        assert row.base_score == pytest.approx(sum(map(math.log10, smoothed)))
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
