@@ -1,14 +1,16 @@
 """The main text of web pages, found by the distribution of text over line blocks.
 
-Stripping the markup leaves a line for each block of text, and blank lines where the page's structure
-was. Summed over a sliding window, line lengths surge where the article begins and dive to zero where
-it ends. Pages are independent, so the job is one pass without a shuffle, linear in each page.
+Stripping the markup leaves a line for each block of text, and blank lines where the page moves on to
+another of its parts. Summed over a sliding window, line lengths surge where the article begins and dive
+to zero where it ends. The job is one pass without a shuffle, and linear in each page.
 """
 
 import html
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -27,6 +29,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # Decimal references beyond every code point, which Python would refuse to read as numbers at some length.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
@@ -34,10 +37,10 @@ _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 # HTML elements by the part that they play in a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _PARAGRAPHS = frozenset(
-    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre summary td th tr ul".split()
+    "address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre summary th tr ul".split()
 )
 _CONTAINERS = frozenset(
-    "article aside body center details dialog div fieldset footer form header main menu nav section table".split()
+    "article aside center details dialog div fieldset footer form header main menu nav section table td".split()
 )
 _FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
 _CLOSED_BY_NEXT = frozenset("a dd dt li p td th tr".split())
@@ -45,36 +48,54 @@ _CLOSED_BY_NEXT = frozenset("a dd dt li p td th tr".split())
 # Words in a class, id or role that name page furniture, and whole names that say the opposite.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sidebar social sponsor sponsored
-    subscribe toolbar widget""".split()
+    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo rail recommended related replies reply share
+    sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
+)
+_CONTENT_NAMES = frozenset(
+    "article article-body content entry entry-content layout main page post post-content story wrapper".split()
 )
-_CONTENT_NAMES = frozenset("article article-body content entry entry-content main post post-content story".split())
 _MODIFIER_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
-# How much more a character counts inside <main>, and again inside <article>.
-_EMPHASIS = 8
+# How much more a character counts inside <main>, inside <article>, and in a stretch with a headline.
+_EMPHASIS = 6
+
+
+@dataclass(eq=False)
+class Box:
+    """A container, from one piece of markup to another. Those of one `kind` have the same tag and class."""
+
+    kind: str = ""
+    parent: "Box | None" = None
+    start: int = 0
+    stop: float = math.inf
 
 
 class _Element(NamedTuple):
     """An open element, with what it hands down. `furniture` is the tag of the element that hides its text."""
 
+    box: Box
     tag: str = ""
+    paragraph: str = ""
     furniture: str = ""
     link: bool = False
     in_main: bool = False
     in_article: bool = False
-    holder: int = 0
-    outer_holder: int = 0
 
 
 class Line(NamedTuple):
-    """A block of text, the weight of its characters outside links, and the two containers around it."""
+    """A block of text, the weight of its characters outside links, its container, and its own tag if it has one."""
 
     text: str = ""
     weight: int = 0
-    holder: int = 0
-    outer_holder: int = 0
+    box: Box | None = None
+    paragraph: str = ""
+
+    def is_beside(self, other: "Line") -> bool:
+        """Whether both are in one container, or in two of a row of like ones, such as an article's sections."""
+        alike = (self.box.kind, bool(self.paragraph)) == (other.box.kind, bool(other.paragraph))
+        telling = not self.paragraph or self.box.kind not in ("div", "td")
+        return self.box is other.box or (self.box.parent is other.box.parent and alike and telling)
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
@@ -95,16 +116,18 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 
 
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:
-    """The heaviest stretch of one page, and the others that continue it after an interruption."""
+    """The strongest stretch of one page that surges, and the others that continue it after an interruption."""
     stretches = list(surges(strip_markup(page, window), window))
     if not stretches:
         return ""
-    heaviest = max(stretches, key=lambda stretch: sum(line.weight for line in stretch[1]))[1]
-    core = max(heaviest, key=lambda line: line.weight)
+    level = min(surge, max(peak for peak, _ in stretches))
+    core = max((_strongest_line(lines) for peak, lines in stretches if peak >= level), key=lambda line: line.weight)
+    box = core.box
 
     def continues(peak: int, line: Line) -> bool:
-        beside = core.outer_holder and core.outer_holder == line.outer_holder
-        return line.holder == core.holder or bool(peak >= surge and beside)
+        inside = box.parent and box.start <= line.box.start < box.stop
+        around = line.box is box.parent and line.box.parent and line.paragraph
+        return bool(inside or line.box is box or (peak >= level and (around or line.is_beside(core))))
 
     kept = [lines for peak, lines in stretches if any(line.weight and continues(peak, line) for line in lines)]
     return "\n\n".join(line.text for lines in kept for line in lines if line.text)
@@ -127,59 +150,77 @@ def surges(lines: list[Line], window: int) -> Iterator[tuple[int, list[Line]]]:
 def strip_markup(page: str, gap: int) -> list[Line]:
     """A line for each block of text outside the page's furniture.
 
-    Outside articles, each tag of a container leaves a blank line. An article is set off by `gap` of them.
+    Between lines that are not beside each other come `gap` blank ones, unless the first is a headline.
     """
     lines: list[Line] = []
-    pieces: list[tuple[str, _Element]] = []
-    stack, open_tags = [_Element()], Counter()
+    for line in filter(None, map(_line, _blocks(page))):
+        if lines and not line.is_beside(lines[-1]) and (lines[-1].paragraph != "h1" or line.paragraph == "h1"):
+            lines += [Line()] * gap
+        lines.append(line)
+    return lines
+
 
-    def close(tag: str) -> None:
+def _strongest_line(stretch: list[Line]) -> Line:
+    """A line of the stretch's fullest container, with all that container's weight. A row of comments stays light."""
+    weights, examples = Counter(), {}
+    for line in filter(lambda line: line.weight, stretch):
+        holder = line.box if line.paragraph else (line.box.parent, line.box.kind)
+        weights[holder] += line.weight
+        examples[holder] = line
+    ((holder, weight),) = weights.most_common(1)
+    return examples[holder]._replace(weight=weight * _EMPHASIS ** any(line.paragraph == "h1" for line in stretch))
+
+
+def _blocks(page: str) -> Iterator[list[tuple[str, _Element]]]:
+    """The visible pieces of text between each two block boundaries. Two line breaks in a row are one too."""
+    stack, open_tags, pieces, after_break = [_Element(Box())], Counter(), [], False
+
+    def close(tag: str, number: int) -> None:
         while open_tags[tag]:
-            closed = stack.pop().tag
-            open_tags[closed] -= 1
-            if closed == tag:
+            closed = stack.pop()
+            open_tags[closed.tag] -= 1
+            if closed.box is not stack[-1].box:
+                closed.box.stop = number
+            if closed.tag == tag:
                 return
 
     for number, found in enumerate(_MARKUP.finditer(page), 1):
-        tag, before = (found["tag"] or "").lower(), stack[-1]
-        if (found["text"] or tag == "br") and not before.furniture:
-            pieces.append((found["text"] or " ", before))
-        if not tag:
-            continue
-        if found["end"] or (tag in _CLOSED_BY_NEXT and before.tag == tag):
-            close(tag)
-        if not found["end"] and tag not in _VOID and found["attributes"][-2:] not in ("/", " /", '"/', "'/"):
-            if tag in _PARAGRAPHS or tag in _CONTAINERS:
-                close("p")
+        tag, text = (found["tag"] or "").lower(), found["text"]
+        is_block = tag in _PARAGRAPHS or tag in _CONTAINERS
+        if (text or tag == "br") and not stack[-1].furniture:
+            pieces.append((text or " ", stack[-1]))
+        if pieces and (is_block or (tag == "br" and after_break)):
+            yield pieces
+            pieces = []
+        after_break = tag == "br" or (after_break and not (text or "").strip())
+        if found["end"] or (tag in _CLOSED_BY_NEXT and stack[-1].tag == tag):
+            close(tag, number)
+        if tag and not found["end"] and tag not in _VOID and found["attributes"][-2:] not in ("/", " /", '"/', "'/"):
+            if is_block:
+                close("p", number)
             stack.append(_open(tag, found["attributes"], stack[-1], number))
             open_tags[tag] += 1
-        if tag in _PARAGRAPHS or tag in _CONTAINERS:
-            lines += _line(pieces)
-            pieces = []
-        if before.in_article != stack[-1].in_article:
-            lines += [Line()] * gap
-        elif tag in _CONTAINERS and not before.in_article:
-            lines.append(Line())
-    return lines + _line(pieces)
+    yield pieces
 
 
 def _open(tag: str, attribute_text: str, parent: _Element, number: int) -> _Element:
-    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text.lower())}
+    lowered = _CAMEL_HUMP.sub("-", attribute_text).lower()
+    attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(lowered)}
     is_main = tag == "main" or attributes.get("role") == "main"
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
-    holds = tag in _CONTAINERS and tag != "body" and not parent.in_article
+    holds = tag in _CONTAINERS and not parent.in_article
     # Some sites put one form around the whole page, content and all.
     resurfaces = is_main or (parent.furniture == "form" and (tag == "article" or not _CONTENT_NAMES.isdisjoint(names)))
     inherited = "" if resurfaces else parent.furniture
     hides = not is_main and inherited in ("", "form") and _is_furniture(tag, attributes, names, parent)
     return _Element(
+        Box(f"{tag} {attributes.get('class', '')}".strip(), parent.box, number) if holds else parent.box,
         tag,
+        paragraph=tag if tag in _PARAGRAPHS else "" if holds else parent.paragraph,
         furniture=tag if hides else inherited,
         link=parent.link or (tag == "a" and "href" in attributes and parent.tag != "h1"),
         in_main=parent.in_main or is_main,
         in_article=parent.in_article or tag == "article",
-        holder=number if holds else parent.holder,
-        outer_holder=parent.holder if holds else parent.outer_holder,
     )
 
 
@@ -193,13 +234,13 @@ def _is_furniture(tag: str, attributes: dict[str, str], names: list[str], parent
     return page_header or (_CONTENT_NAMES.isdisjoint(names) and not _FURNITURE_WORDS.isdisjoint(words))
 
 
-def _line(pieces: list[tuple[str, _Element]]) -> list[Line]:
+def _line(pieces: list[tuple[str, _Element]]) -> Line | None:
     """The line that these pieces of text make, unless it is blank. One that is nearly all links weighs nothing."""
     decoded = [(html.unescape(_HUGE_REFERENCE.sub("\ufffd", text)), element) for text, element in pieces]
     text = " ".join("".join(text for text, _ in decoded).split())
     if not text:
-        return []
+        return None
     plain = sum(len(text.strip(" \t\r\n|")) for text, element in decoded if not element.link)
     element = pieces[0][1]
-    weight = plain * _EMPHASIS ** (element.in_main + 2 * element.in_article) if 5 * plain >= len(text) else 0
-    return [Line(text, weight, element.holder, element.outer_holder)]
+    weight = plain * _EMPHASIS ** (element.in_main + element.in_article) if 5 * plain >= len(text) else 0
+    return Line(text, weight, element.box, element.paragraph)

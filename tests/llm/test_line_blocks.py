@@ -34,6 +34,15 @@ LAYOUTS = {
     "a table layout": f"<table><tr><td><ul>{MENU}</ul></td><td>{BODY}</td></tr></table>",
     "hidden parts": f"""<title>Site</title><script>a = "<p>{CHATTER}</p>"</script><style>p > a {{}}</style>
         <!-- <p>{CHATTER}</p> --><P hidden>{CHATTER}</P>{BODY}<p style="display: none">{CHATTER}</p>""",
+    "meaningless names": f"""<div class="q1"><div class="q2">{CHATTER}</div><div class="q3">{BODY}</div><div class="q4">
+        {f'<div class="q5"><b>Name</b><p>{CHATTER}</p></div>' * 9}</div><div class="q6"><p>{CHATTER}</p></div></div>""",
+    "a division for each paragraph": f"""<div><div class="top"><h1>Flood</h1></div><div><div class="t">{FIRST}</div>
+        <div class="t">Yes.</div><div class="adSlot">Buy</div><div class="t">{SECOND}</div></div>
+        <div>Imprint</div></div>""",
+    "line breaks for paragraphs": f"""<table><tr><td>{MENU}</td><td><h1>Flood</h1>{FIRST}<br> <br/>Yes.<br><br>{SECOND}
+        </td><td><p>{CHATTER}</p></td></tr></table>""",
+    "sections and a table": f"""<div><h1>Flood</h1><section><p>{FIRST}</p><table><tr><td>Yes.</td></tr></table>
+        </section><section><p>{SECOND}</p></section></div><div><p>{CHATTER}</p></div>""",
     "a form around the page": f"<form id='all'><ul>{MENU}</ul><div class='content'>{BODY}</div></form>",
 }
 
