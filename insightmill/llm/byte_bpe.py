@@ -13,6 +13,7 @@ import os
 from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import accumulate
 
 import numpy as np
@@ -22,7 +23,6 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from insightmill.llm.arrow_batches import bounded_slices, list_array, offsets_of
 from insightmill.llm.documents import id_and_text, shuffle_width
@@ -107,23 +107,26 @@ class ByteBpe:
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self._vocabulary = spark.sparkContext.broadcast({"ranks": ranks})
 
-    def encode(self, docs: DataFrame, chunk_chars: int = 32_768, overlap_chars: int = 256) -> DataFrame:
+    def encode(
+        self, docs: DataFrame, chunk_chars: int = 32_768, overlap_chars: int = 256, *, then_decode: bool = False
+    ) -> DataFrame:
         """`(doc_id, ids)` for each input row, whatever its id. A null or empty text has no ids.
 
-        Chunks start `chunk_chars` apart and reach `overlap_chars` into the next. The ids depend on neither.
+        Chunks start `chunk_chars` apart and reach `overlap_chars` into the next. The ids depend on
+        neither. `then_decode` also applies `decode`, without a second Python process for each task.
         """
         if not _LOOKAHEAD < overlap_chars <= chunk_chars:
             raise ValueError(f"overlap_chars must be above {_LOOKAHEAD} and at most chunk_chars")
         rows, is_long = id_and_text(docs), F.length("text") > chunk_chars
-        whole = self._encode_spans(rows.where(~is_long).withColumn("following", F.lit("")))
+        whole = self._encode_spans(rows.where(~is_long).withColumn("following", F.lit("")), then_decode)
 
         # Once written, the numbers that tell the long rows apart are the same for every task attempt.
         numbered = rows.where(is_long).withColumn("row", F.monotonically_increasing_id())
         chunks = _spread(written(_cut(numbered, chunk_chars, overlap_chars)))
         spans = _stitch(_pre_tokenise(chunks, chunk_chars, overlap_chars), chunk_chars)
         in_order = F.flatten(F.sort_array(F.collect_list(F.struct("part", "ids")))["ids"])
-        joined = self._encode_spans(_spread(spans)).groupBy("row", "doc_id").agg(in_order.alias("ids"))
-        return whole.unionByName(joined.drop("row"))
+        joined = self._encode_spans(_spread(spans)).groupBy("row", "doc_id").agg(in_order.alias("ids")).drop("row")
+        return whole.unionByName(self.decode(joined) if then_decode else joined)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """Set the column `decoded` to the concatenated bytes of the tokens in `ids`.
@@ -131,21 +134,8 @@ class ByteBpe:
         It is null if `ids` is null or holds a null or unknown id. The bytes are UTF-8 whenever the ids
         are those of a whole text.
         """
-        vocabulary, given = self._vocabulary, encoded.drop("decoded")
-
-        def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            by_id = {rank: token for token, rank in vocabulary.value["ranks"].items()}
-            unknown = max(by_id) + 1
-            tokens = pa.array(map(by_id.get, range(unknown + 1)), pa.binary())
-            for batch in batches:
-                lists = batch["ids"]
-                ids = lists.flatten().fill_null(unknown).to_numpy()
-                parts = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-                offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-                decoded = pc.binary_join(list_array(offsets, parts), b"")
-                yield batch.append_column("decoded", pc.if_else(lists.is_valid(), decoded, None))
-
-        return given.mapInArrow(decode_batches, T.StructType([*given.schema, T.StructField("decoded", T.BinaryType())]))
+        given = encoded.drop("decoded")
+        return given.mapInArrow(partial(_decode_batches, self._vocabulary), f"{given.schema.toDDL()}, decoded binary")
 
     def count(self, text: Column) -> Column:
         """The number of ids that `encode` gives a text."""
@@ -158,20 +148,34 @@ class ByteBpe:
 
         return token_count(text)
 
-    def _encode_spans(self, spans: DataFrame) -> DataFrame:
-        """Replace `text` and the characters `following` it by `ids`."""
-        vocabulary = self._vocabulary
-
-        def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encode = _worker_encoder(vocabulary)
-            for batch in bounded_slices(batches, "text"):
-                encoded = list(map(encode, batch["text"].to_pylist(), batch["following"].to_pylist()))
-                offsets = offsets_of(np.array([len(ids) // _ID_BYTES for ids in encoded]))
-                ids = list_array(offsets, np.frombuffer(b"".join(encoded), np.int32))
-                yield batch.drop_columns(["text", "following"]).append_column("ids", ids)
-
-        others = spans.drop("text", "following").schema
-        return spans.mapInArrow(encode_batches, f"{others.toDDL()}, ids array<int>")
+    def _encode_spans(self, spans: DataFrame, then_decode: bool = False) -> DataFrame:
+        encode, decode = (partial(step, self._vocabulary) for step in (_encode_batches, _decode_batches))
+        columns = f"{spans.drop('text', 'following').schema.toDDL()}, ids array<int>"
+        if then_decode:
+            return spans.mapInArrow(lambda batches: decode(encode(batches)), f"{columns}, decoded binary")
+        return spans.mapInArrow(encode, columns)
+
+
+def _encode_batches(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace `text` and the characters `following` it by `ids`."""
+    encode = _worker_encoder(vocabulary)
+    for batch in bounded_slices(batches, "text"):
+        encoded = list(map(encode, batch["text"].to_pylist(), batch["following"].to_pylist()))
+        offsets = offsets_of(np.array([len(ids) // _ID_BYTES for ids in encoded]))
+        ids = list_array(offsets, np.frombuffer(b"".join(encoded), np.int32))
+        yield batch.drop_columns(["text", "following"]).append_column("ids", ids)
+
+
+def _decode_batches(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    by_id = {rank: token for token, rank in vocabulary.value["ranks"].items()}
+    unknown = max(by_id) + 1
+    tokens = pa.array(map(by_id.get, range(unknown + 1)), pa.binary())
+    for batch in batches:
+        lists = batch["ids"]
+        ids = lists.flatten().fill_null(unknown).to_numpy()
+        parts = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+        decoded = pc.binary_join(list_array(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), parts), b"")
+        yield batch.append_column("decoded", pc.if_else(lists.is_valid(), decoded, None))
 
 
 def _spread(parts: DataFrame) -> DataFrame:
