@@ -56,14 +56,14 @@ class MinMaxHasher:
         return docs.mapInArrow(sign_batches, columns)
 
     def shingle(self, docs: DataFrame) -> DataFrame:
-        """Replace `text` by the `digest` of its set and the set itself: `shingles`, as sorted 64-bit hashes."""
+        """Replace `text` by its set of `shingles`, as sorted 64-bit hashes."""
 
         def shingle_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in bounded_slices(batches, "text"):
                 sets = [shingles.tobytes() for shingles in self.shingle_sets(batch["text"])]
-                yield _instead_of_text(batch, digest=pa.array(map(xxhash.xxh3_128_digest, sets)), shingles=pa.array(sets))
+                yield _instead_of_text(batch, shingles=pa.array(sets))
 
-        return docs.mapInArrow(shingle_batches, f"{docs.drop('text').schema.toDDL()}, digest binary, shingles binary")
+        return docs.mapInArrow(shingle_batches, f"{docs.drop('text').schema.toDDL()}, shingles binary")
 
     def shingle_sets(self, texts: pa.Array) -> list[np.ndarray]:
         """The distinct shingles of each text, lower-cased from A to Z. Fewer words than a shingle make one."""

@@ -24,6 +24,8 @@ from insightmill.operators.joins import join_many_to_one
 
 DEFAULT_HASHER = MinMaxHasher()
 
+_ROW_KEY = "struct(doc_id, text_hash)"
+
 
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, hasher: MinMaxHasher = DEFAULT_HASHER) -> DataFrame:
     """`(doc_id, text_hash, n_shingles, component_id, kept)` for each input row.
@@ -35,11 +37,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, hasher: MinMaxHash
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be between 1 and 100")
-    texts = id_and_text(docs)
+    texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
     with work_folder(docs.sparkSession) as work:
-        signed = measured(hasher.sign(texts.withColumn("text_hash", F.xxhash64("text"))), work).rows
+        signed = measured(hasher.sign(texts), work).rows
         copies = signed.where("n_shingles > 0").groupBy("digest")
-        distinct_sets = copies.agg(F.min("doc_id").alias("first_id"), F.first("buckets").alias("buckets"))
+        example = F.expr(f"min({_ROW_KEY}) AS example")
+        distinct_sets = copies.agg(F.min("doc_id").alias("first_id"), example, F.first("buckets").alias("buckets"))
         nodes = measured(distinct_sets.withColumn("node", F.monotonically_increasing_id()), work).rows
         nodes = nodes.withColumn("component", F.col("node"))
 
@@ -68,10 +71,9 @@ def _find_merges(texts: DataFrame, nodes: DataFrame, percent: int, hasher: MinMa
     members = _in_mixed_buckets(nodes.selectExpr("explode(buckets) AS bucket", "node", "component"), work)
     if not members.row_count:
         return
-    sharing = nodes.join(members.rows, "node", "left_semi").selectExpr("node", "first_id", "digest AS wanted")
-    chosen = texts.join(broadcast_if_small(measured(sharing, work)), F.expr("doc_id <=> first_id"))
-    shingled = hasher.shingle(chosen.select("node", "wanted", "text")).where("digest = wanted")
-    sets = stored(shingled.select("node", "shingles").dropDuplicates(["node"]), f"{work}/sets", "node")
+    sharing = measured(nodes.join(members.rows, "node", "left_semi").select("node", "example"), work)
+    chosen = texts.join(broadcast_if_small(sharing), F.expr(f"{_ROW_KEY} = example")).select("node", "text")
+    sets = stored(hasher.shingle(chosen).dropDuplicates(["node"]), f"{work}/sets", "node")
 
     merges = _merges(_confirmed(_hub_pairs(members.rows, work), sets, percent), work)
     yield merges
