@@ -7,6 +7,10 @@ with its keys for that shard packed together. Spark groups those rows by shard a
 Shards are chosen by a hash of the whole key, and a block sends each key once, however often it has it.
 A hot key, a hot prefix or a huge group of copies therefore makes no shard large. The number of shards
 grows with the data, so a task holds a bounded number of keys at any size, and nothing is broadcast.
+
+If every block wrote to every shard, the rows would grow with the square of the corpus. Beyond
+`FAN_OUT` shards, keys therefore travel in hops: to a *relay*, which gathers a range of shards from many
+blocks and is a block itself, and from there to a narrower range. Three hops reach 16 million shards.
 """
 
 import math
@@ -14,7 +18,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +30,23 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from insightmill.llm.arrow_batches import bounded_slices
 from insightmill.llm.buckets import BucketedFolder
 from insightmill.llm.documents import shuffle_width
-from insightmill.llm.key_arrays import Dealt, distinct, pack, pack_all, totals, unpack, unpack_all, values_of
+from insightmill.llm.key_arrays import (
+    Dealt,
+    distinct,
+    pack,
+    pack_all,
+    packed_bounds,
+    totals,
+    unpack,
+    unpack_all,
+    values_of,
+)
 from insightmill.operators.execution import Sized, sized, written
 from insightmill.sources import files
 
 BLOCK_BYTES = 4 * 2**20
 SHARD_KEYS = 1_000_000
+FAN_OUT = 256
 _LEAST_SHARD_KEYS = 20_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -45,10 +60,22 @@ KeysOf = Callable[[Block], np.ndarray]
 
 @dataclass(frozen=True)
 class KeyTable:
-    """Keys with values, as rows of `SHARD_COLUMNS`. Each shard is one row, and so also a block."""
+    """Keys with values, as rows of `SHARD_COLUMNS`. Each shard is one row, and so also a block.
+
+    To answer many more keys than it holds, a table is given several `copies`, which share the requests.
+    """
 
     rows: DataFrame
     shards: int
+    copies: int = 1
+
+
+class _Hop(NamedTuple):
+    """Blocks that deal their keys to so many ranges of the key space. On the last hop those are the shards."""
+
+    blocks: DataFrame
+    ranges: int
+    keys_of: KeysOf
 
 
 def shards_for(spark: SparkSession, key_count: int) -> int:
@@ -85,11 +112,6 @@ def stored(rows: DataFrame, path: str, key: str = "block") -> DataFrame:
     return folder.read()
 
 
-def with_stored(blocks: DataFrame, more: DataFrame, folder: str) -> DataFrame:
-    """The blocks with the further columns of `more`, which are stored under a work folder. Neither is shuffled."""
-    return blocks.join(stored(more, files.fresh_path(folder, "columns")).hint("merge"), "block")
-
-
 def into_blocks(rows: DataFrame, bulk: str, columns: str, describe: Callable[[pa.RecordBatch], Block]) -> DataFrame:
     """Gather neighbouring rows by the size of the column `bulk`; `describe` gives each block its `columns`.
 
@@ -116,13 +138,9 @@ def map_blocks(blocks: DataFrame, columns: str, function: Callable[[Block], pa.R
 
 
 def sum_by_key(
-    blocks: DataFrame, shards: int, keys_of: KeysOf, values: KeysOf | None = None, width: int = 1
-) -> DataFrame:
-    """The rows of a `KeyTable` with the `width` sums of each key's `values`, or else with its count."""
-
-    def send(block: Block) -> pa.RecordBatch:
-        dealt = Dealt(keys_of(block), shards)
-        return _requests(block, dealt, dealt.sums(values(block)) if values else dealt.counts())
+    blocks: DataFrame, shards: int, keys_of: KeysOf, path: str, values: KeysOf | None = None, width: int = 1
+) -> KeyTable:
+    """A table, in the new folder `path`, of the `width` sums of each key's `values`, or else of its count."""
 
     def add_up(parcels: pa.Table) -> pa.Table:
         entries, _ = _opened(parcels)
@@ -130,24 +148,33 @@ def sum_by_key(
         sums = totals(entries[-width:], places, keys.shape[1])
         return pa.table({"block": parcels["shard"][:1], "keys": [pack(keys)], "sums": [pack(sums)]})
 
-    return map_blocks(blocks, _PARCEL_COLUMNS, send).groupBy("shard").applyInArrow(add_up, SHARD_COLUMNS)
+    with work_folder(blocks.sparkSession) as relays:
+        _, requests = _send(blocks, shards, keys_of, values, width, relays)
+        return KeyTable(stored(requests.groupBy("shard").applyInArrow(add_up, SHARD_COLUMNS), path), shards)
+
 
+def look_up(blocks: DataFrame, table: KeyTable, keys_of: KeysOf, name: str, folder: str) -> DataFrame:
+    """`(block, <name>)`: the table's values for each block's keys, packed in their order; zeros for a miss.
 
-def look_up(blocks: DataFrame, table: KeyTable, keys_of: KeysOf, name: str) -> DataFrame:
-    """`(block, <name>)`: the table's values for each block's keys, packed in their order; zeros for a miss."""
-    shards = table.shards
+    The result is stored under the work `folder`, and joins with stored blocks without a shuffle.
+    """
 
     def answer(parcels: pa.Table, shard: pa.Table) -> pa.Table:
         if not parcels.num_rows or not shard.num_rows:
-            return parcels.slice(0, 0)
+            return parcels.select(range(3)).slice(0, 0)
         wanted, bounds = _opened(parcels)
         keys, sums = (unpack(shard[column][0].as_py()) for column in ("keys", "sums"))
         return _replies(parcels, values_of(wanted, keys, sums), bounds)
 
-    requests = map_blocks(blocks, _PARCEL_COLUMNS, lambda block: _requests(block, Dealt(keys_of(block), shards)))
-    by_shard = table.rows.toDF("shard", "keys", "sums").groupBy("shard")
-    replies = requests.groupBy("shard").cogroup(by_shard).applyInArrow(answer, _PARCEL_COLUMNS)
-    return _deliver(blocks, replies, shards, keys_of, name)
+    with work_folder(blocks.sparkSession) as relays:
+        hops, requests = _send(blocks, table.shards, keys_of, None, 0, relays, table.copies)
+        shards, group = table.rows.toDF("shard", "keys", "sums"), ["shard"]
+        if table.copies > 1:
+            requests = requests.withColumn("copy", F.expr(f"pmod(hash(block), {table.copies})"))
+            shards = shards.withColumn("copy", F.expr(f"explode(sequence(0, {table.copies - 1}))"))
+            group.append("copy")
+        replies = requests.groupBy(*group).cogroup(shards.groupBy(*group)).applyInArrow(answer, _PARCEL_COLUMNS)
+        return _deliver(hops, replies, name, folder)
 
 
 def exact_counts(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -161,52 +188,103 @@ def count_in_all_blocks(
     shards: int,
     keys_of: KeysOf,
     name: str,
+    folder: str,
     count: Callable[[np.ndarray, np.ndarray], np.ndarray] = exact_counts,
 ) -> DataFrame:
-    """`(block, <name>)`: how often each of a block's keys occurs in all blocks, packed in their order.
+    """Like `look_up`, with how often each key occurs in all the blocks as its value.
 
     `count` works that out from the keys that a shard was sent and their counts in the sending blocks.
     """
 
-    def send(block: Block) -> pa.RecordBatch:
-        dealt = Dealt(keys_of(block), shards)
-        return _requests(block, dealt, dealt.counts())
-
     def answer(parcels: pa.Table) -> pa.Table:
         entries, bounds = _opened(parcels)
         return _replies(parcels, count(entries[:-1], entries[-1])[None], bounds)
 
-    replies = map_blocks(blocks, _PARCEL_COLUMNS, send).groupBy("shard").applyInArrow(answer, _PARCEL_COLUMNS)
-    return _deliver(blocks, replies, shards, keys_of, name)
-
-
-def _requests(block: Block, dealt: Dealt, *values: np.ndarray) -> pa.RecordBatch:
-    senders, shards = pa.array([block["block"]] * len(dealt.shards), pa.int64()), pa.array(dealt.shards, pa.int64())
-    parcels = pa.array(pack_all(np.vstack([dealt.keys, *values]), dealt.bounds), pa.binary())
-    return pa.record_batch({"block": senders, "shard": shards, "parcel": parcels})
-
-
-def _replies(requests: pa.Table, values: np.ndarray, bounds: np.ndarray) -> pa.Table:
-    return requests.set_column(2, "parcel", pa.array(pack_all(values, bounds)))
-
-
-def _opened(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return unpack_all(parcels["parcel"].to_pylist())
-
-
-def _deliver(blocks: DataFrame, replies: DataFrame, shards: int, keys_of: KeysOf, name: str) -> DataFrame:
+    with work_folder(blocks.sparkSession) as relays:
+        hops, requests = _send(blocks, shards, keys_of, None, 1, relays)
+        replies = requests.groupBy("shard").applyInArrow(answer, _PARCEL_COLUMNS)
+        return _deliver(hops, replies, name, folder)
+
+
+def _send(
+    blocks: DataFrame, shards: int, keys_of: KeysOf, values: KeysOf | None, width: int, folder: str, copies: int = 1
+) -> tuple[list[_Hop], DataFrame]:
+    """The hops that take the keys to their shards with `width` values each, and the parcels that arrive there."""
+    hop_count = math.ceil(math.log2(shards) / math.log2(FAN_OUT))
+    hops = []
+    for number in range(1, hop_count):
+        hops.append(_Hop(blocks, math.ceil(shards ** (number / hop_count)), keys_of))
+        relay = F.pmod(F.xxhash64("block"), F.lit(math.ceil(shards * copies / hops[-1].ranges)))
+        gathered = _parcels(hops[-1], values, width).groupBy("shard", relay)
+        relays = gathered.agg(F.expr("collect_list(struct(block, shard, parcel)) AS parcels"))
+        numbered = relays.select(F.monotonically_increasing_id().alias("block"), "parcels")
+        blocks = stored(numbered, files.fresh_path(folder, "relays"))
+        keys_of, values = partial(_relayed, slice(-width or None)), partial(_relayed, slice(-width, None))
+    hops.append(_Hop(blocks, shards, keys_of))
+    return hops, _parcels(hops[-1], values, width)
+
+
+def _parcels(hop: _Hop, values: KeysOf | None, width: int) -> DataFrame:
+    blocks, ranges, keys_of = hop
+
+    def deal(block: Block) -> pa.RecordBatch:
+        dealt = Dealt(keys_of(block), ranges)
+        fields = dealt.keys
+        if width:
+            fields = np.vstack([fields, dealt.sums(values(block)) if values else dealt.counts()])
+        return pa.record_batch(
+            {
+                "block": pa.array([block["block"]] * len(dealt.shards), pa.int64()),
+                "shard": pa.array(dealt.shards, pa.int64()),
+                "parcel": pa.array(pack_all(fields, dealt.bounds), pa.binary()),
+            }
+        )
+
+    return map_blocks(blocks, _PARCEL_COLUMNS, deal)
+
+
+def _deliver(hops: list[_Hop], replies: DataFrame, name: str, folder: str) -> DataFrame:
+    """Take the replies back along the hops, and store them."""
+
+    def pass_on(relay: Block, values: np.ndarray) -> pa.Table:
+        parcels = pa.Table.from_pylist(relay["parcels"])
+        return _replies(parcels, values, packed_bounds(parcels["parcel"].to_pylist()))
+
+    def keep(block: Block, values: np.ndarray) -> pa.Table:
+        return pa.table({"block": [block["block"]], name: [pack(values)]})
+
+    for hop in reversed(hops[1:]):
+        replies = _received(hop, replies, pass_on, _PARCEL_COLUMNS)
+    return stored(_received(hops[0], replies, keep, f"block bigint, {name} binary"), f"{folder}/{name}").hint("merge")
+
+
+def _received(hop: _Hop, replies: DataFrame, use: Callable[[Block, np.ndarray], pa.Table], columns: str) -> DataFrame:
     """Replies repeat no keys: each block deals its keys again and takes the values in that order."""
+    blocks, ranges, keys_of = hop
 
     def receive(own_row: pa.Table, parcels: pa.Table) -> pa.Table:
-        dealt = Dealt(keys_of(own_row.to_pylist()[0]), shards)
+        (block,) = own_row.to_pylist()
+        dealt = Dealt(keys_of(block), ranges)
         # A shard that holds nothing sends no reply.
         answered = np.repeat(np.isin(dealt.shards, parcels["shard"].to_numpy()), np.diff(dealt.bounds))
         values = _opened(parcels.sort_by("shard"))[0] if parcels.num_rows else np.zeros((1, 0), np.int64)
         if not answered.all():
             received, values = values, np.zeros((len(values), len(answered)), np.int64)
             values[:, answered] = received
-        return pa.table({"block": own_row["block"], name: [pack(dealt.restored(values))]})
+        return use(block, dealt.restored(values))
 
     # Under new names, these columns cannot be mistaken for those that the requests were made from.
     own = blocks.toDF(*blocks.columns).groupBy("block")
-    return own.cogroup(replies.groupBy("block")).applyInArrow(receive, f"block bigint, {name} binary")
+    return own.cogroup(replies.groupBy("block")).applyInArrow(receive, columns)
+
+
+def _relayed(fields: slice, relay: Block) -> np.ndarray:
+    return unpack_all([entry["parcel"] for entry in relay["parcels"]])[0][fields]
+
+
+def _replies(requests: pa.Table, values: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    return requests.select(["block", "shard"]).append_column("parcel", pa.array(pack_all(values, bounds)))
+
+
+def _opened(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return unpack_all(parcels["parcel"].to_pylist())

@@ -13,7 +13,7 @@ weight are tables of their own, partitioned by a hash of the key; none is collec
 """
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -34,7 +34,6 @@ from insightmill.llm.blocks import (
     shards_for,
     stored,
     sum_by_key,
-    with_stored,
     work_folder,
 )
 from insightmill.llm.buckets import BucketedFolder
@@ -53,7 +52,7 @@ _UNIT = 2**16
 _DESCRIPTION = "model.json"
 
 _TEXT_COLUMNS = """doc_ids array<bigint>, texts binary, tokens binary, words binary, word_counts binary,
-    word_count bigint, train_tokens bigint"""
+    word_count bigint, token_count bigint, train_tokens bigint"""
 _SCORE_COLUMNS = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -123,8 +122,8 @@ class KatzModel:
         spark = docs.sparkSession
         with work_folder(spark) as work:
             with work_folder(spark) as hashed:
-                texts = stored(_text_blocks(docs, F.lit(False)), hashed)
-                texts = _with_ids(texts, self._table(spark, "vocabulary"), work)
+                texts = stored(_text_blocks(docs, F.lit(False)), f"{hashed}/texts")
+                texts = _with_ids(texts, self._table(spark, "vocabulary"), hashed, work)
             return self._score(texts, work)
 
     def _table(self, spark: SparkSession, kind: str, size: int = 1) -> KeyTable:
@@ -132,14 +131,17 @@ class KatzModel:
         return KeyTable(rows, self.word_shards if size == 1 else self.ngram_shards)
 
     def _score(self, texts: DataFrame, work: str) -> DataFrame:
-        spark, sizes = texts.sparkSession, range(2, len(self.losses) + 1)
-        for size in sizes:
-            counts, ngrams = self._table(spark, "counts", size), partial(_possible_ngrams, size)
-            texts = with_stored(texts, look_up(texts, counts, ngrams, f"counts_{size}"), work)
-        counted = texts
+        word_count, token_count = _total(texts, "word_count"), _total(texts, "token_count")
+
+        def fetched(asking: DataFrame, kind: str, size: int, keys_of: KeysOf) -> DataFrame:
+            table = _sized_for(self._table(texts.sparkSession, kind, size), word_count if size == 1 else token_count)
+            return look_up(asking, table, keys_of, f"{kind}_{size}", work)
+
+        sizes = range(2, len(self.losses) + 1)
         for size in sizes:
-            weights, contexts = self._table(spark, "weights", size - 1), partial(_failed_contexts, size)
-            texts = with_stored(texts, look_up(counted, weights, contexts, f"terms_{size}"), work)
+            texts = texts.join(fetched(texts, "counts", size, partial(_possible_ngrams, size)), "block")
+        for weights in [fetched(texts, "weights", size - 1, partial(_failed_contexts, size)) for size in sizes]:
+            texts = texts.join(weights, "block")
         return written(map_blocks(texts, _SCORE_COLUMNS, self._score_block))
 
     def _score_block(self, block: Block) -> pa.RecordBatch:
@@ -168,7 +170,7 @@ class KatzModel:
             unseen = (self.unknown_count + RESERVE) / total
         else:
             fails = texts.backs_off(size)
-            freed, taken = np.broadcast_to(unpack(texts.block[f"terms_{size}"]), (2, fails.sum())) / _UNIT
+            freed, taken = np.broadcast_to(unpack(texts.block[f"weights_{size - 1}"]), (2, fails.sum())) / _UNIT
             shorter_total = self._context_counts(texts, size - 1)[fails]
             unseen = self._probabilities(texts, size - 1)
             unseen[fails] *= (freed + RESERVE) / total[fails] * shorter_total / (shorter_total - taken)
@@ -188,17 +190,16 @@ def _fit(docs: DataFrame, training: Column, path: str, order: int, work: str) ->
 
     def summed(kind: str, size: int, blocks: DataFrame, keys_of: KeysOf, values: KeysOf | None = None) -> KeyTable:
         shards = word_shards if size == 1 else ngram_shards
-        rows = sum_by_key(blocks, shards, keys_of, values, width=2 if kind == "weights" else 1)
-        return KeyTable(stored(rows, f"{path}/{kind}_{size}"), shards)
+        return sum_by_key(blocks, shards, keys_of, f"{path}/{kind}_{size}", values, 2 if kind == "weights" else 1)
 
     with work_folder(spark) as hashed:
         texts = stored(_text_blocks(docs, training), f"{hashed}/texts")
-        train_tokens, word_count = (total or 0 for total in texts.groupBy().sum("train_tokens", "word_count").first())
-        word_shards, ngram_shards = shards_for(spark, word_count), shards_for(spark, train_tokens)
-        words = sum_by_key(texts.select("block", "words", "word_counts"), word_shards, _training_words, _word_counts)
-        numbered = map_blocks(stored(words, f"{hashed}/words"), SHARD_COLUMNS, partial(_number_words, word_shards))
+        train_tokens = _total(texts, "train_tokens")
+        word_shards, ngram_shards = shards_for(spark, _total(texts, "word_count")), shards_for(spark, train_tokens)
+        words = sum_by_key(texts.drop("tokens"), word_shards, _training_words, f"{hashed}/words", _word_counts)
+        numbered = map_blocks(words.rows, SHARD_COLUMNS, partial(_number_words, word_shards))
         vocabulary = KeyTable(stored(numbered, f"{path}/vocabulary_1"), word_shards)
-        texts = _with_ids(texts, vocabulary, work)
+        texts = _with_ids(texts, vocabulary, hashed, work)
 
     counts = [summed("counts", 1, vocabulary.rows, lambda shard: _sums(shard)[:1], lambda shard: _sums(shard)[1:])]
     counts += [summed("counts", size, texts, partial(_training_ngrams, size)) for size in range(2, order + 1)]
@@ -207,9 +208,9 @@ def _fit(docs: DataFrame, training: Column, path: str, order: int, work: str) ->
     for size in range(1, order):
         with work_folder(spark) as folder:
             ngrams = counts[size].rows
-            shorter = look_up(ngrams.drop("sums"), counts[size - 1], _suffixes, "shorter")
+            shorter = look_up(ngrams.drop("sums"), counts[size - 1], _suffixes, "shorter", folder)
             terms = partial(_weight_terms, losses[size], losses[size - 1])
-            summed("weights", size, with_stored(ngrams, shorter, folder), _contexts, terms)
+            summed("weights", size, ngrams.join(shorter, "block"), _contexts, terms)
 
     description = {
         "train_tokens": train_tokens,
@@ -284,6 +285,7 @@ def _text_blocks(docs: DataFrame, training: Column) -> DataFrame:
             "words": pack(as_keys(np.insert(hashes[0][by_frequency], 0, 0))),
             "word_counts": pack(word_counts[None]),
             "word_count": len(word_counts),
+            "token_count": len(tokens),
             "train_tokens": word_counts.sum(),
         }
 
@@ -291,11 +293,20 @@ def _text_blocks(docs: DataFrame, training: Column) -> DataFrame:
     return into_blocks(marked.toDF("doc_id", "text", "training"), "text", _TEXT_COLUMNS, describe)
 
 
-def _with_ids(texts: DataFrame, vocabulary: KeyTable, work: str) -> DataFrame:
+def _with_ids(texts: DataFrame, vocabulary: KeyTable, old_folder: str, new_folder: str) -> DataFrame:
     """The blocks anew, with the `entries` of the vocabulary, id and count, in place of the hashes of their words."""
-    entries = look_up(texts.select("block", "words"), vocabulary, lambda block: unpack(block["words"]), "entries")
-    joined = texts.select("block", "doc_ids", "texts", "tokens").join(entries.hint("merge"), "block")
-    return stored(joined, f"{work}/texts")
+    vocabulary, words = _sized_for(vocabulary, _total(texts, "word_count")), texts.select("block", "words")
+    entries = look_up(words, vocabulary, lambda block: unpack(block["words"]), "entries", old_folder)
+    return stored(texts.drop("words", "word_counts").join(entries, "block"), f"{new_folder}/texts")
+
+
+def _sized_for(table: KeyTable, key_count: int) -> KeyTable:
+    """The table with enough copies that a small model can score a large corpus."""
+    return replace(table, copies=max(1, shards_for(table.rows.sparkSession, key_count) // table.shards))
+
+
+def _total(texts: DataFrame, column: str) -> int:
+    return texts.agg(F.sum(column)).first()[0] or 0
 
 
 def _counts_of_counts(table: KeyTable) -> dict[int, int]:

@@ -45,13 +45,18 @@ def pack_all(fields: np.ndarray, bounds: np.ndarray) -> list[bytes]:
     return packed
 
 
+def packed_bounds(packed: list[bytes]) -> np.ndarray:
+    """The bounds between packed matrices when they are put side by side."""
+    return np.cumsum([0, *(int.from_bytes(piece[:4]) for piece in packed)])
+
+
 def unpack_all(packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Packed matrices with equally many fields, side by side, and the bounds between them."""
-    bounds, count = np.cumsum([0, *(int.from_bytes(piece[:4]) for piece in packed)]), packed[0][4]
+    """Packed matrices side by side, with zeros for the fields that some lack, and their bounds."""
+    bounds, count = packed_bounds(packed), max(piece[4] for piece in packed)
     fields, decompressor = np.zeros((count, bounds[-1]), "<i8"), zstandard.ZstdDecompressor()
     digits = fields.view(np.uint8).reshape(count, bounds[-1], 8)
     for piece, (start, stop) in zip(packed, pairwise(bounds.tolist()), strict=True):
-        layout, body = piece[5 : 5 + 2 * count], decompressor.decompress(memoryview(piece)[5 + 2 * count :])
+        layout, body = piece[5 : 5 + 2 * piece[4]], decompressor.decompress(memoryview(piece)[5 + 2 * piece[4] :])
         planes = iter(np.frombuffer(body, np.uint8).reshape(sum(layout[1::2]), stop - start))
         for number, (ascending, width) in enumerate(zip(layout[::2], layout[1::2], strict=True)):
             for weight in range(width):

@@ -35,8 +35,8 @@ def possible_links(sets: DataFrame, percent: int, folder: str) -> DataFrame:
 
     blocks = stored(into_blocks(sets, "shingles", "sets binary, key_count bigint", describe), f"{folder}/undecided")
     shards = shards_for(sets.sparkSession, blocks.agg(F.sum("key_count")).first()[0] or 0)
-    counts = stored(count_in_all_blocks(blocks, shards, _shingle_keys, "counts"), f"{folder}/counts")
-    viable = map_blocks(blocks.join(counts.hint("merge"), "block"), _VIABLE, partial(_viable, percent))
+    counted = blocks.join(count_in_all_blocks(blocks, shards, _shingle_keys, "counts", folder), "block")
+    viable = map_blocks(counted, _VIABLE, partial(_viable, percent))
     return _meeting_pairs(measured(viable, folder).rows, percent, folder)
 
 

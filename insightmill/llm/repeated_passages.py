@@ -23,7 +23,8 @@ from insightmill.sources import files
 
 # Codes are this much longer than it takes to number the windows, so that few windows share one.
 _SPARE_CODE_BITS = 7
-_RESULT = "doc_id bigint, n_words bigint, n_removed bigint, text string, removed array<struct<start bigint, stop bigint>>"
+_RESULT = """doc_id bigint, n_words bigint, n_removed bigint, text string,
+    removed array<struct<start bigint, stop bigint>>"""
 
 
 def remove_repeated_passages(
@@ -44,7 +45,8 @@ def remove_repeated_passages(
     def describe(rows: pa.RecordBatch) -> Block:
         return {"docs": to_bytes(rows), "word_count": len(split_words(rows["text"])[0])}
 
-    blocks = stored(into_blocks(id_and_text(docs), "text", "docs binary, word_count bigint", describe), f"{folder}/blocks")
+    gathered = into_blocks(id_and_text(docs), "text", "docs binary, word_count bigint", describe)
+    blocks = stored(gathered, f"{folder}/blocks")
     word_count = blocks.agg(F.sum("word_count")).first()[0] or 0
     shards, code_bits = shards_for(spark, word_count), word_count.bit_length() + _SPARE_CODE_BITS
 
@@ -58,10 +60,9 @@ def remove_repeated_passages(
         return _Windows(block, window, "estimates", "counts").cut_out()
 
     sketch = partial(count_min_estimates, depth=sketch_depth, counters_per_code=counters_per_window)
-    estimates = count_in_all_blocks(blocks, shards, codes, "estimates", sketch)
-    blocks = blocks.join(stored(estimates, f"{folder}/estimates").hint("merge"), "block")
-    counts = count_in_all_blocks(blocks, shards, suspects, "counts")
-    return map_blocks(blocks.join(stored(counts, f"{folder}/counts").hint("merge"), "block"), _RESULT, cut)
+    blocks = blocks.join(count_in_all_blocks(blocks, shards, codes, "estimates", folder, sketch), "block")
+    blocks = blocks.join(count_in_all_blocks(blocks, shards, suspects, "counts", folder), "block")
+    return map_blocks(blocks, _RESULT, cut)
 
 
 def count_min_estimates(codes: np.ndarray, counts: np.ndarray, depth: int, counters_per_code: float) -> np.ndarray:
@@ -96,7 +97,7 @@ class _Windows:
         kept = np.ones(len(self.words), bool)
         kept[runs_from(starts, stops - starts)] = False
         kept_offsets = offsets_of(kept)[self.offsets]
-        spans = pa.StructArray.from_arrays([starts - self.offsets[owners], stops - self.offsets[owners]], ["start", "stop"])
+        spans = pa.StructArray.from_arrays([at - self.offsets[owners] for at in (starts, stops)], ["start", "stop"])
         return pa.record_batch(
             {
                 "doc_id": self.docs["doc_id"],
