@@ -65,7 +65,7 @@ class DomainClassifier:
             F.array(*(F.sum(F.col("likelihoods")[number]) for number in range(len(self.domains)))).alias("evidence"),
         )
         damping = F.sqrt(F.expr("n_rows * greatest(all_tokens, 1)"))
-        logits = [F.coalesce(F.col("evidence")[n], F.lit(0)) / damping + prior for n, prior in enumerate(self.log_priors)]
+        logits = [F.zeroifnull(F.col("evidence")[n]) / damping + prior for n, prior in enumerate(self.log_priors)]
         return (
             summed.withColumn("logits", F.array(*logits).cast("array<double>"))
             .withColumn("odds", F.expr("transform(logits, logit -> exp(logit - array_max(logits)))"))

@@ -50,7 +50,8 @@ class Mixture:
         changes = self.with_copies(seed).where("n_copies <> 1")
         changes = sized(changes.selectExpr("struct(doc_id, source, text_hash) AS key", "n_copies"), store=written)
         key = F.struct("doc_id", F.col("source").cast("string"), F.xxhash64(whole_text()).alias("text_hash"))
-        planned = docs.select(key.alias("key"), F.struct("*").alias("row")).join(broadcast_if_small(changes), "key", "left")
+        keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+        planned = keyed.join(broadcast_if_small(changes), "key", "left")
         return planned.select(F.inline(F.array_repeat("row", F.coalesce("n_copies", F.lit(1)))))
 
 
@@ -104,7 +105,8 @@ def fit_mixture(
     last_errors, last_loss, run_up = [], 0.0, 0
     for step in range(max_steps + 1):
         expected = token_totals(state, domains, F.col("rate"))
-        errors = [(got - wanted) / has for got, wanted, has in zip(*map(listed, (expected, targets, available)), strict=True)]
+        groups = zip(listed(expected), listed(targets), listed(available), strict=True)
+        errors = [(gets - wants) / has for gets, wants, has in groups]
         moves = [now - before for now, before in zip(errors, last_errors or errors, strict=True)]
         stalled = step and max(map(abs, moves)) < tolerance / 100
         if max(map(abs, errors), default=0) <= tolerance or stalled or step == max_steps:

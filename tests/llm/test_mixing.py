@@ -33,7 +33,7 @@ def soft_profiles(spark):
 
 
 def test_pure_texts_belong_to_one_domain_and_mixed_ones_to_both(spark, classifier):
-    rows = [(1, "ab ca bb " * 30), (2, "xy zx yy " * 30), (3, "ab ca xy zx"), (4, None), (3, "ab ca xy zx"), (5, "ab ca xy zx")]
+    rows = [(1, "ab ca bb " * 30), (2, "xy zx yy " * 30), (4, None), *((doc_id, "ab ca xy zx") for doc_id in (3, 3, 5))]
     profiles = classifier.profile(documents(spark, rows).withColumn("source", F.lit(None)))
     found = {row.doc_id: row for row in profiles.collect()}
     assert classifier.domains == ("early", "late")
@@ -85,7 +85,7 @@ def test_the_job_finds_the_languages_and_tempers_their_shares(spark, data_dir):
     result = queries.mixing_rates(spark, data_dir)
     assert_no_python(result)
     rows, given = result.collect(), {row[0]: row for row in table_rows(data_dir, "documents", "doc_id", "text", "lang")}
-    assert sorted((row.doc_id, row.n_tokens) for row in rows) == sorted((i, len(words(t))) for i, t, _ in given.values())
+    assert len(rows) == len(given) and all(row.n_tokens == len(words(given[row.doc_id][1])) for row in rows)
     assert np.mean([max(row.posteriors, key=row.posteriors.get) == given[row.doc_id][2] for row in rows]) > 0.93
     tokens = np.array([[row.n_tokens * share for _, share in sorted(row.posteriors.items())] for row in rows])
     roots = np.sqrt(tokens.sum(axis=0))

@@ -36,7 +36,7 @@ def awkward_texts() -> list[str]:
     generator = random.Random(1)
     line, original, passage = (prose(generator, length).split() for length in (300, 100, 60))
     chain = [" ".join(line[start : start + 70]) for start in range(0, 230, 9)]
-    cloud = [" ".join(word if generator.random() > 0.02 else prose(generator, 1) for word in original) for _ in range(60)]
+    cloud = [" ".join(w if generator.random() > 0.02 else prose(generator, 1) for w in original) for _ in range(60)]
     sharing = [" ".join(passage) + " " + prose(generator, generator.randint(6, 40)) for _ in range(60)]
     exactly_at_threshold = ["a b c d e f g", "A b c d e f g h", "p q r s t u", "p q r s t u v"]
     return [*chain, *cloud, *sharing, *exactly_at_threshold, "few words", "FEW\twords", "few words more", *ODD_TEXTS]

@@ -123,4 +123,5 @@ def test_the_scoring_job_is_accurate_on_held_out_labels(spark, data_dir):
     assert all(row.predicted == (row.score >= 0.7) for row in rows)
     labels = dict(table_rows(data_dir, "labels", "doc_id", "quality"))
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9

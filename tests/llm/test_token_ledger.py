@@ -30,7 +30,7 @@ def test_totals_follow_every_change_once(spark, tmp_path, fold_every):
     generator = random.Random(1)
 
     def some(texts):
-        return [(generator.choice(["web", "web", "books", None]), generator.choice(["en", None]), text) for text in texts]
+        return [(generator.choice(["web", "books", None]), generator.choice(["en", None]), text) for text in texts]
 
     first = some([*ODD_TEXTS, "word " * 100_000, *(prose(generator, size) for size in range(20))]) * 2
     edited, short_lived = some(prose(generator, size) for size in range(8)), [("gone", "fr", "soon deleted")]
