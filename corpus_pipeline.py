@@ -2,8 +2,12 @@
 
 Each stage takes the documents that the one before it kept. All but the last return whole rows of
 `documents`; mixing repeats some of them. The folder `sf_dir` supplies the labelled examples.
+
+    python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from insightmill.llm.decision_list import drop_rejected
@@ -11,6 +15,7 @@ from insightmill.llm.digest_index import DigestIndex
 from insightmill.llm.near_duplicates import drop_near_duplicates
 from insightmill.llm.queries import balanced_mixture, encoded_and_checked, learned_rules
 from insightmill.operators.execution import written
+from insightmill.session import build_session
 from insightmill.sources import files
 from insightmill.sources.datasets import read_table
 
@@ -59,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             files.discard(spark, previous)
         previous = path
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    options = parser.parse_args()
+    run(build_session(), options.data).write.parquet(options.output)
