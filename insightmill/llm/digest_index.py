@@ -47,9 +47,8 @@ class DigestIndex:
         """The index as it is now."""
         return self._folder.read()
 
-    def unseen(self, digests: DataFrame) -> DataFrame:
-        """`(digest, keep_id)` for those of `(doc_id, digest)` that the index lacks, partitioned by its buckets."""
-        firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
+    def unseen(self, firsts: DataFrame) -> DataFrame:
+        """Those rows of `(digest, keep_id)` whose digest the index lacks, partitioned like its buckets."""
         return self._by_bucket(firsts).join(self.entries().hint("merge"), "digest", "left_anti")
 
     def add(self, docs: DataFrame) -> DataFrame:
@@ -62,8 +61,10 @@ class DigestIndex:
         """
         hashes = F.xxhash64("text").alias("text_hash"), text_digest(F.col("text")).alias("digest")
         digests = written(id_and_text(docs).select("doc_id", *hashes))
-        self._folder.append(self.unseen(digests))
-        in_batch = self._by_bucket(digests.select("digest").distinct())
+        # Unless this is written, Catalyst may put the anti-join first, and send all copies of a text to one task.
+        firsts = written(digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
+        self._folder.append(self.unseen(firsts))
+        in_batch = self._by_bucket(firsts.select("digest"))
         keepers = sized(self.entries().join(in_batch.hint("merge"), "digest", "left_semi"), store=written)
         decided = join_many_to_one(digests, keepers, ["digest"])
         return decided.select("doc_id", "text_hash", "digest", "keep_id", F.expr("doc_id <=> keep_id AS kept"))

@@ -46,7 +46,7 @@ def test_the_index_is_sorted_and_joined_without_being_shuffled(spark, index, tmp
     stored = [pq.read_table(path)["digest"].to_pylist() for path in data_files(str(tmp_path))]
     assert len(stored) == 4 and all(digests == sorted(digests) for digests in stored)
 
-    plan = plan_of(index.unseen(frame(spark, "doc_id bigint, digest binary", [(1, b"x")])))
+    plan = plan_of(index.unseen(frame(spark, "digest binary, keep_id bigint", [(b"x", 1)])))
     assert re.search(r"SortMergeJoin .*LeftAnti", plan) and "Bucketed: true" in plan
     assert not re.search(r"(?m)^ *\+- Exchange", plan)
 
