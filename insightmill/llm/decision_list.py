@@ -21,6 +21,7 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
 _NAMES = list(FEATURES)
+_BASE_FAILED = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words"
 
 
 @dataclass(frozen=True)
@@ -59,10 +60,11 @@ class DecisionList:
 def learn_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", max_examples: int = 20_000) -> DecisionList:
     """Learn which documents to reject from `labels`, where `label` is 0 for a bad `doc_id`.
 
-    At most `max_examples` labelled documents are used. Null labels are ignored, and repeated rows
-    count once. Without examples of both kinds the list is empty and keeps everything.
+    At most `max_examples` labelled documents are used, less those that the base rules of `judge`
+    reject anyway. Null labels are ignored, and repeated rows count once. Without examples of both kinds
+    the list is empty and keeps everything.
     """
-    sample = with_statistics(labelled_sample(docs, labels, label, max_examples))
+    sample = with_statistics(labelled_sample(docs, labels, label, max_examples)).where(f"NOT ({_BASE_FAILED})")
     rows = sample.select("document.doc_id", "document.label", *_NAMES).distinct()
     fetched = rows.orderBy(F.xxhash64("doc_id"), *rows.columns).limit(max_examples).collect()
     table = np.array([row[1:] for row in fetched], dtype=float).reshape(-1, 1 + len(_NAMES))
@@ -75,8 +77,7 @@ def judge(docs: DataFrame, rules: DecisionList) -> DataFrame:
     `base_failed` marks texts that are too short, null and empty ones included, or mostly repetition.
     `rule` is the learned rule that rejects the text, and `kept` says that neither applies.
     """
-    failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
-    judged = with_statistics(docs).withColumns({"base_failed": failed, "rule": rules.rejecting_rule()})
+    judged = with_statistics(docs).withColumns({"base_failed": F.expr(_BASE_FAILED), "rule": rules.rejecting_rule()})
     return judged.withColumn("kept", F.expr("NOT base_failed AND rule IS NULL"))
 
 

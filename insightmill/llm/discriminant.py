@@ -63,7 +63,7 @@ def describe(docs: DataFrame) -> DataFrame:
 
 
 def fit_discriminant(
-    described: DataFrame, labels: DataFrame, label: str = "quality", pooling: float = 0.1, shrinkage: float = 0.1
+    described: DataFrame, labels: DataFrame, label: str = "quality", pooling: float = 0.5, shrinkage: float = 0.02
 ) -> Discriminant:
     """Fit on every row of `describe` whose `doc_id` has a `label` of 0 or 1.
 

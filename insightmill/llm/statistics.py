@@ -12,7 +12,7 @@ FEATURES = {
     "words_per_line": "n_words / greatest(n_lines, 1)",
     "symbol_share": "n_symbols / greatest(word_chars, 1)",
     "upper_case_share": "n_upper_case / greatest(word_chars, 1)",
-    "non_letter_share": "n_non_letters / greatest(word_chars, 1)",
+    "punctuation_share": "n_punctuation / greatest(word_chars, 1)",
     "duplicate_line_share": "n_dup_lines / greatest(n_lines, 1)",
     "repeated_word_share": "n_repeat_words / greatest(n_words, 1)",
     "distinct_word_share": "n_distinct_words / greatest(n_words, 1)",
@@ -23,7 +23,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
     """One row per input row: the row itself as the struct `document`, the `FEATURES`, and these counts.
 
     - `n_words`, `n_distinct_words`, and `word_chars`, the code points in words;
-    - `n_symbols` (of `#*$%&|<>`), `n_upper_case` and `n_non_letters`, which count characters of words;
+    - `n_symbols` (of `#*$%&|<>`), `n_upper_case` and `n_punctuation`, which is all but letters and digits;
     - `n_lines` that hold a word, and `n_dup_lines`, those of them that equal an earlier line;
     - `n_repeat_words`, the words in three-word windows that the text has twice or more.
 
@@ -42,7 +42,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": _length_without(text, "[^#*$%&|<>]+"),
         "n_upper_case": _length_without(text, r"\P{Lu}+"),
-        "n_non_letters": _length_without(text, rf"[\p{{L}}{WHITE_SPACE}\p{{M}}]+"),
+        "n_punctuation": _length_without(text, rf"[\p{{L}}{WHITE_SPACE}\p{{M}}\p{{N}}]+"),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _words_in_repeats(F.col("windows")),
