@@ -142,9 +142,20 @@ class KatzModel:
             texts = texts.join(fetched(texts, "counts", size, partial(_possible_ngrams, size)), "block")
         for weights in [fetched(texts, "weights", size - 1, partial(_failed_contexts, size)) for size in sizes]:
             texts = texts.join(weights, "block")
-        return written(map_blocks(texts, _SCORE_COLUMNS, self._score_block))
+        scorer = _Scorer(self.train_tokens, self.vocabulary_size, self.unknown_count, self.losses)
+        return written(map_blocks(texts, _SCORE_COLUMNS, scorer.score_block))
 
-    def _score_block(self, block: Block) -> pa.RecordBatch:
+
+@dataclass(frozen=True)
+class _Scorer:
+    """The few numbers of a model that tasks need, beside what they have looked up, to score their texts."""
+
+    train_tokens: int
+    vocabulary_size: int
+    unknown_count: float
+    losses: list[list[int]]
+
+    def score_block(self, block: Block) -> pa.RecordBatch:
         texts = _Texts(block)
         predicted, word_counts = texts.history > 0, texts.counts(1)
         base = (word_counts + 0.5) / (self.train_tokens + 0.5 * (self.vocabulary_size + 1))

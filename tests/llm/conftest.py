@@ -1,6 +1,13 @@
 import pytest
 
 from insightmill.llm import blocks
+from tests.support import settings
+
+
+@pytest.fixture(autouse=True)
+def few_partitions(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
 
 
 @pytest.fixture
