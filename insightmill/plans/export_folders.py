@@ -47,8 +47,8 @@ def load_export_folders(store: ItemStore, root: str, listing: DataFrame | None =
     """
     spark = store.workspace.spark
     root = files.qualified(spark, root)
-    # An insight's name may begin with an underscore, but Spark enters such a folder only if it is named.
-    skipped = [f"{root}/{name}" for name, is_file in files.glob(spark, root, "_*") if not is_file]
+    # Spark enters a folder that begins with an underscore or a dot only if it is named.
+    skipped = [f"{root}/{name}" for name, is_file in files.glob(spark, root, "[_.]*") if not is_file]
     scanned = scan_json_lines(spark, root, *skipped).withColumnRenamed("input_file", "uri")
     starts = scanned.groupBy("uri").agg(F.min("position").alias("start"))
     starts = starts.withColumn("file_path", relative_path(F.col("uri"), root))

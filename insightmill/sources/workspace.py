@@ -315,18 +315,19 @@ class Workspace:
     def _scan(self, version: TableVersion, partitions: Iterable[object] | None = None) -> DataFrame:
         """Read the files that a version names. The table's catalog entry may be in the middle of a switch."""
         home, layout = self.home(version.name), version.layout
-        if layout.bucket_by or "CHAR(" in version.columns:
-            # Spark takes buckets and the lengths of strings only from a catalog.
+        if layout.bucket_by:
+            # Spark knows buckets only from a catalog.
             folder = f"{home}/{version.folders[0].name}"
             with self.temporary_table(version.name, version.columns, layout, folder) as table:
                 return self.spark.table(table)
-        reader = self.spark.read.format(layout.format).schema(version.columns).options(**layout.options)
+        columns = re.sub(r"\b(VAR)?CHAR\(\d+\)", "STRING", version.columns)
+        reader = self.spark.read.format(layout.format).schema(columns).options(**layout.options)
         if not layout.partition_by:
             return reader.load(f"{home}/{version.folders[0].name}")
         places = version.partitions
         chosen = places.keys() if partitions is None else places.keys() & set(map(str, partitions))
         if not chosen:
-            return self.no_rows(version.columns).drop(SHARD)
+            return self.no_rows(columns).drop(SHARD)
         # The partitions lie in the folders of several writes, which Spark accepts only when told to.
         paths = [f"{home}/{places[value]}" for value in sorted(chosen)]
         return reader.load(paths, basePath=home, ignoreInvalidPartitionPaths=True).drop(SHARD)

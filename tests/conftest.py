@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            # Like executors on a cluster, tasks cannot import the library from the working directory.
+            "spark.executorEnv.PYTHONSAFEPATH": "1",
             # Clocks here skip an hour within the sample data, which exposes any use of the zone.
             "spark.sql.session.timeZone": "America/New_York",
         },
