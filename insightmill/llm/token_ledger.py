@@ -1,7 +1,7 @@
 """Token totals by source, language and tokenizer version, kept current from signed changes.
 
 The totals are additive, so an insert adds a document's counts, a delete subtracts them, and a revision
-does both. A batch costs as much as its own documents, and the corpus is never counted again.
+does both. A batch costs as much as its own documents, and no text is ever counted again.
 """
 
 import hashlib
@@ -29,32 +29,29 @@ def word_count(text: Column) -> Column:
     return F.size(words_of(text))
 
 
-def inserts(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
-    """The change that rows of `(source, lang, text)` make: a row of `KEY` and `MEASURES` for each, per tokenizer.
+def count_tokens(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
+    """`doc_id`, `KEY` and `MEASURES` for each row of `(doc_id, source, lang, text)` under each tokenizer.
 
-    Repeated rows count each time. A null text is a document without tokens, and a null source or
-    language is a group of its own.
+    Committed as they are, these counts insert the documents. Repeated rows count each time, a null text
+    is a document without tokens, and a null source or language is a group of its own.
     """
-    texts = docs.select(F.col("source").cast("string"), F.col("lang").cast("string"), whole_text().alias("text"))
-    counts = [count(F.col("text")).cast("long") for count in tokenizers.values()]
-    counted = texts.select(
-        "source",
-        "lang",
-        F.lit(1).cast("long").alias("n_docs"),
-        F.octet_length("text").cast("long").alias("n_bytes"),
-        F.map_from_arrays(F.lit(list(tokenizers)), F.array(*counts)).alias("counts"),
-    )
-    return counted.select("*", F.explode("counts").alias("tokenizer_version", "n_tokens")).select(*KEY, *MEASURES)
-
-
-def deletes(docs: DataFrame, tokenizers: Tokenizers) -> DataFrame:
-    """The change that undoes the `inserts` of these rows."""
-    return inserts(docs, tokenizers).withColumns({name: -F.col(name) for name in MEASURES})
-
-
-def revisions(before: DataFrame, after: DataFrame, tokenizers: Tokenizers) -> DataFrame:
-    """The change from one state of some documents to another, in text, source or language."""
-    return deletes(before, tokenizers).union(inserts(after, tokenizers))
+    texts = docs.select("doc_id", *(F.col(name).cast("string") for name in KEY[:2]), whole_text().alias("text"))
+    by_version = [
+        F.struct(F.lit(version).alias("tokenizer_version"), count(F.col("text")).cast("long").alias("n_tokens"))
+        for version, count in tokenizers.items()
+    ]
+    measured = texts.selectExpr("*", "1L AS n_docs", "bigint(octet_length(text)) AS n_bytes")
+    return measured.select("*", F.inline(F.array(*by_version))).select("doc_id", *KEY, *MEASURES)
+
+
+def deleted(counts: DataFrame) -> DataFrame:
+    """The change that takes these counts out again."""
+    return counts.withColumns({name: -F.col(name) for name in MEASURES})
+
+
+def revised(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The change from some documents' old counts to their new ones, also under another source or language."""
+    return deleted(before).unionByName(after)
 
 
 class _Commit(NamedTuple):

@@ -5,16 +5,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from insightmill.llm.token_ledger import TokenLedger, deletes, inserts, revisions, word_count
+from insightmill.llm.byte_bpe import ByteBpe
+from insightmill.llm.token_ledger import TokenLedger, count_tokens, deleted, revised, word_count
 from insightmill.sources import files
 from tests.llm.corpus import ODD_TEXTS, prose, words
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, plan_of
 
 TOKENIZERS = {"words": word_count, "characters": F.length}
 
 
-def table(spark, rows):
-    return frame(spark, "source string, lang string, text string", rows).withColumn("n_tokens", F.lit("clash"))
+def counts(spark, rows, tokenizers=TOKENIZERS):
+    docs = frame(spark, "source string, lang string, text string", rows)
+    return count_tokens(docs.withColumns({"doc_id": F.lit(None), "n_tokens": F.lit("clash")}), tokenizers)
 
 
 def counted_by_hand(rows) -> list[tuple]:
@@ -35,11 +37,11 @@ def test_totals_follow_every_change_once(spark, tmp_path, fold_every):
     first = some([*ODD_TEXTS, "word " * 100_000, *(prose(generator, size) for size in range(20))]) * 2
     edited, short_lived = some(prose(generator, size) for size in range(8)), [("gone", "fr", "soon deleted")]
     steps = [
-        (inserts(table(spark, first + short_lived), TOKENIZERS), first + short_lived),
-        (revisions(table(spark, first[:8]), table(spark, edited), TOKENIZERS), edited + first[8:] + short_lived),
-        (inserts(table(spark, []), TOKENIZERS), edited + first[8:] + short_lived),
-        (deletes(table(spark, first[8:20]), TOKENIZERS), edited + first[20:] + short_lived),
-        (deletes(table(spark, short_lived), TOKENIZERS), edited + first[20:]),
+        (counts(spark, first + short_lived), first + short_lived),
+        (revised(counts(spark, first[:8]), counts(spark, edited)), edited + first[8:] + short_lived),
+        (counts(spark, []), edited + first[8:] + short_lived),
+        (deleted(counts(spark, first[8:20])), edited + first[20:] + short_lived),
+        (deleted(counts(spark, short_lived)), edited + first[20:]),
     ]
     for number, (changes, corpus) in enumerate(steps):
         ledger = TokenLedger(spark, str(tmp_path), fold_every)
@@ -56,7 +58,12 @@ def test_a_commit_that_dies_before_its_marker_can_be_repeated(spark, tmp_path, m
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up"):
         patch.setattr(files, "write_new", lose_the_disk)
-        ledger.commit("only", inserts(table(spark, rows), TOKENIZERS))
+        ledger.commit("only", counts(spark, rows))
     assert ledger.totals().count() == 0
-    assert ledger.commit("only", inserts(table(spark, rows), TOKENIZERS))
+    assert ledger.commit("only", counts(spark, rows))
     assert_rows(ledger.totals(), counted_by_hand(rows))
+
+
+def test_each_text_is_tokenised_once(spark):
+    counted = counts(spark, [("web", "en", "two words")], {"bpe": ByteBpe(spark).count})
+    assert plan_of(counted).count("ArrowEvalPython") == 1 and counted.first().n_tokens == 2
