@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from insightmill.operators.execution import sized
 from insightmill.operators.joins import join_many_to_one
 from insightmill.plans import definitions
-from insightmill.plans.export_lines import EXPORT, LINE
 from insightmill.plans.item_store import ItemStore
 from insightmill.sources import files
 from insightmill.sources.folders import listed_files, relative_path, url_decoded, write_files
@@ -36,7 +35,7 @@ def write_export_folders(lines: DataFrame, root: str, *, labelled: bool = False)
     name = F.concat(_encoded("input_file"), F.expr("IF(endswith(input_file, '.gz'), '', '%.gz')"))
     path = F.concat_ws("/", _encoded("insight_name"), *label, name).alias("file_path")
     pieces = lines.select(path, F.col("line_no").alias("place"), F.concat("line_text", F.lit("\n")).alias("content"))
-    return write_files(pieces.distinct(), root, "gzip", text=True)
+    return write_files(pieces, root, "gzip", text=True)
 
 
 def load_export_folders(store: ItemStore, root: str, listing: DataFrame | None = None) -> DataFrame:
@@ -49,14 +48,12 @@ def load_export_folders(store: ItemStore, root: str, listing: DataFrame | None =
     root = files.qualified(spark, root)
     # Spark enters a folder that begins with an underscore or a dot only if it is named.
     skipped = [f"{root}/{name}" for name, is_file in files.glob(spark, root, "[_.]*") if not is_file]
-    scanned = scan_json_lines(spark, root, *skipped).withColumnRenamed("input_file", "uri")
-    starts = scanned.groupBy("uri").agg(F.min("position").alias("start"))
-    starts = starts.withColumn("file_path", relative_path(F.col("uri"), root))
-    found = sized(_judged(listed_files(scanned, root), listing).join(starts, "file_path", "left").drop("file_path"))
+    scanned = scan_json_lines(spark, root, *skipped)
+    found = sized(_judged(listed_files(scanned, root), listing))
 
     taken = found.where(F.col("outcome") == LOADED)
-    lines = join_many_to_one(scanned, taken, ["uri"]).withColumn("line_no", F.expr("position - start + 1"))
-    store.load(lines.select(*EXPORT, *LINE, "key_name", "line_text"), exports=taken.rows)
+    lines = scanned.select(relative_path(F.col("input_file"), root).alias("file_path"), "position", "line_text")
+    store.load_scanned(join_many_to_one(lines, taken, ["file_path"]), taken.rows)
     return found.rows.groupBy("insight_name", "outcome").agg(F.count("*").alias("file_count"))
 
 
@@ -91,10 +88,11 @@ def _judged(paths: DataFrame, listing: DataFrame | None) -> DataFrame:
 
 def _encoded(column: str) -> Column:
     """Any text as one name in a path, which is neither empty, nor a pattern, nor hidden from Spark."""
-    name = F.url_encode(column)
-    for pattern, escape in ((r"\+", "%20"), (r"\*", "%2A"), (r"\A_", "%5F"), (r"\A\.", "%2E"), (r"\A\z", "%")):
-        name = F.regexp_replace(name, pattern, escape)
-    return name
+    # Encoding leaves no slash, so slashes can mark the two ends.
+    name = f"'/' || url_encode({column}) || '/'"
+    for text, escape in (("+", "%20"), ("*", "%2A"), ("/_", "%5F"), ("/.", "%2E"), ("//", "%"), ("/", "")):
+        name = f"replace({name}, '{text}', '{escape}')"
+    return F.expr(name)
 
 
 def _decoded(name: Column) -> Column:

@@ -13,6 +13,7 @@ from insightmill.operators.keyed import latest_per_key
 from insightmill.plans.export_lines import EXPORT, ITEM, LINE, check_lines, lines_of, newest_exports, valid_lines
 from insightmill.sources.batches import BatchTable
 from insightmill.sources.groups import MAX_PARTS, PART, GroupedTable, Snapshot, with_parts
+from insightmill.sources.json_lines import number_lines
 from insightmill.sources.workspace import Workspace
 
 ITEMS = "items"
@@ -69,15 +70,22 @@ class ItemStore:
         """`insight_name`, `item_key` and `item`, with the `exported_at` and line that it came from."""
         return self.snapshot().rows().select(*_ITEM_COLUMNS)
 
-    def load(self, lines: DataFrame, load_id: int | None = None, *, exports: DataFrame | None = None) -> None:
-        """Take in lines: newer exports replace older ones in full, and bad lines go to quarantine.
-
-        A caller that knows the `exports` of the batch saves a scan, and can name some without a line.
-        """
-        arriving = self._arriving(lines if exports is None else exports)
+    def load(self, lines: DataFrame, load_id: int | None = None) -> None:
+        """Take in lines: newer exports replace older ones in full, and bad lines go to quarantine."""
+        arriving = self._arriving(lines)
         with self._checked_once(lines, arriving, "wanted OR reason IS NOT NULL") as checked:
             self._take(checked, arriving, load_id)
 
+    def load_scanned(self, lines: DataFrame, exports: DataFrame) -> None:
+        """`load` whole files, reading each once. Their lines have a `position`, as `scan_json_lines` gives it.
+
+        `exports` names the batch's exports, also those without a line.
+        """
+        arriving = self._arriving(exports)
+        with self._checked_once(lines.withColumnRenamed("position", "line_no"), arriving, "true") as checked:
+            numbered = number_lines(checked.withColumnRenamed("line_no", "position"), [*EXPORT, "input_file"])
+            self._take(numbered, arriving)
+
     def load_items(self, lines: DataFrame) -> None:
         """`load` without the quarantine, for lines that are cheap to scan. Replaced exports are not parsed."""
         arriving = self._arriving(lines)

@@ -41,7 +41,7 @@ def listed_files(scan: DataFrame, root: str) -> DataFrame:
 
 
 def write_files(pieces: DataFrame, root: str, compression: str | None = None, *, text: bool = False) -> str:
-    """Write rows of `(file_path, place, content)` to a new folder, each file's pieces in order; return `root`.
+    """Write the distinct `(file_path, place, content)` to a new folder, each file's in order; return `root`.
 
     Spark's own writers choose the file names, so the tasks write through Arrow. They stream each file
     under a hidden name and then rename it, which makes a repeated task harmless. Readers of `text` drop
@@ -71,7 +71,7 @@ def write_files(pieces: DataFrame, root: str, compression: str | None = None, *,
     path = F.col("file_path")
     checked = F.when(~is_plain_path(path), F.raise_error(F.concat(F.lit("not a plain relative path: "), path)))
     width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    in_order = pieces.repartition(width, "file_path").sortWithinPartitions("file_path", "place")
+    in_order = pieces.repartition(width, "file_path").distinct().sortWithinPartitions("file_path", "place")
     contents = in_order.select(checked.otherwise(path).alias("path"), F.col("content").cast("binary"))
     contents.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()
     return root

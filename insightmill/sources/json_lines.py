@@ -1,5 +1,7 @@
 """Gzip files with one JSON record per line: the format of exports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,8 +47,8 @@ def scan_json_lines(spark: SparkSession, *paths: str) -> DataFrame:
     )
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Turn `position` into `line_no`, counted from 1 in each file, at the cost of a second read."""
-    starts = sized(lines.groupBy("input_file").agg(F.min("position").alias("_start")))
-    numbered = join_many_to_one(lines, starts, ["input_file"], "left")
+def number_lines(lines: DataFrame, file: Sequence[str] = ("input_file",)) -> DataFrame:
+    """Turn `position` into `line_no`, counted from 1 in each `file`, at the cost of a second pass."""
+    starts = sized(lines.groupBy(*file).agg(F.min("position").alias("_start")))
+    numbered = join_many_to_one(lines, starts, file, "left")
     return numbered.withColumn("line_no", F.expr("position - _start + 1")).drop("position", "_start")
