@@ -5,18 +5,33 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2**19
+BATCH_BYTES = 4 * 2**20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, have it send texts to Python `BATCH_BYTES` at a time.
+
+    Both sides hold several copies of a batch outside the heap, and by default it has up to 64 MiB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def bounded_slices(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows, in slices that hold at most `limit` bytes of `column` besides their first row."""
+    """A task's rows, in slices that hold at most `limit` bytes of `column` besides their last row."""
+    # Workers are reused, and would hold on to the most that any earlier task had needed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     for batch in batches:
         if batch.num_rows:
-            ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
-            starts = np.flatnonzero(np.diff(ends // limit, prepend=-1))
+            offsets = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())
+            starts = np.flatnonzero(np.diff(offsets[:-1] // limit, prepend=-1))
             for start, stop in zip(starts, [*starts[1:], batch.num_rows], strict=True):
                 yield batch.slice(start, stop - start)
 

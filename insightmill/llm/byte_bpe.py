@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from insightmill.llm.arrow_batches import bounded_slices, list_array, offsets_of
+from insightmill.llm.arrow_batches import bounded_slices, list_array, offsets_of, prefer_small_batches
 from insightmill.llm.documents import id_and_text, shuffle_width
 from insightmill.operators.execution import written
 from insightmill.sources import files
@@ -106,6 +106,7 @@ class ByteBpe:
         entries = (line.split() for line in files.read_bytes(spark, path).splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self._vocabulary = spark.sparkContext.broadcast({"ranks": ranks})
+        prefer_small_batches(spark)
 
     def encode(
         self, docs: DataFrame, chunk_chars: int = 32_768, overlap_chars: int = 256, *, then_decode: bool = False

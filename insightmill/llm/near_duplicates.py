@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from insightmill.llm.arrow_batches import bounded_slices
+from insightmill.llm.arrow_batches import bounded_slices, prefer_small_batches
 from insightmill.llm.blocks import measured, stored, work_folder
 from insightmill.llm.documents import broadcast_if_small, id_and_text, keep_rows
 from insightmill.llm.min_max_hash import MinMaxHasher
@@ -37,6 +37,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, hasher: MinMaxHash
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be between 1 and 100")
+    prefer_small_batches(docs.sparkSession)
     texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
     with work_folder(docs.sparkSession) as work:
         signed = measured(hasher.sign(texts), work).rows
