@@ -10,6 +10,7 @@ ids of one pass. A text of a single chunk has nothing to stitch and is encoded w
 import base64
 import heapq
 import os
+import re
 from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
@@ -33,7 +34,20 @@ from insightmill.sources import files
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 
+# The letters and numbers that Unicode has gained since version 16, in hex. `regex` knows them, but
+# tiktoken follows version 16 and so splits at them as at any symbol.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128
+    1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"""
+_NEWER = "".join("-".join(chr(int(end, 16)) for end in span.split("-")) for span in _NEWER_CODE_POINTS.split())
+
 _SPLITTER = regex.compile(SPLIT_PATTERN)
+_UNICODE_16_SPLITTER = regex.compile(re.sub(r"\\p\{[LN]\}", rf"[\g<0>--[{_NEWER}]]", SPLIT_PATTERN), regex.VERSION1)
+# One wide range rules out most characters much faster than the whole list does.
+_NEWER_CHARACTER = re.compile(f"[{_NEWER[0]}-{_NEWER[-1]}](?<=[{_NEWER}])")
 # The pattern settles a boundary by at most this many characters after it.
 _LOOKAHEAD = 2
 # A start inside a pre-token can invent a boundary only this far in, by seeing a contraction.
@@ -43,6 +57,11 @@ _LONGEST_CACHED_PIECE = 40
 _ID_BYTES = 4
 
 
+def pre_tokens(text: str) -> list[str]:
+    """The matches of the split pattern, with the letters and numbers of Unicode 16."""
+    return (_UNICODE_16_SPLITTER if _NEWER_CHARACTER.search(text) else _SPLITTER).findall(text)
+
+
 def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The ids of one pre-token: the adjacent parts of lowest rank are merged, leftmost first, while any are ranked."""
     if piece in ranks:
@@ -83,7 +102,7 @@ class _PieceIds(dict):
 
     def encode(self, text: str, following: str = "") -> bytes:
         """The ids of a text that ends at a pre-token boundary, before the characters `following`."""
-        pieces = _SPLITTER.findall(text + following)
+        pieces = pre_tokens(text + following)
         if following:
             del pieces[bisect_right(list(accumulate(map(len, pieces))), len(text)) :]
         return b"".join(map(self.__getitem__, pieces))
@@ -197,7 +216,7 @@ def _pre_tokenise(chunks: DataFrame, chunk_chars: int, overlap_chars: int) -> Da
         for batch in bounded_slices(batches, "text"):
             heads, tails = [], []
             for text in batch["text"].to_pylist():
-                found = offsets_of(np.fromiter(map(len, _SPLITTER.findall(text)), np.int64))
+                found = offsets_of(np.fromiter(map(len, pre_tokens(text)), np.int64))
                 settled = found[found <= len(text) - _LOOKAHEAD].astype(np.int32)
                 heads.append(settled[settled < overlap_chars])
                 tails.append(settled[settled >= max(chunk_chars, _FALSE_START + 1)] - chunk_chars)

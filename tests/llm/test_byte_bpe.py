@@ -2,6 +2,8 @@ import base64
 import hashlib
 import os
 import random
+import sys
+from itertools import batched
 from pathlib import Path
 
 import pytest
@@ -38,6 +40,15 @@ def test_merging_agrees_with_tiktoken(ranks, expected_ids, piece):
     assert merge_bytes(piece.encode(), ranks) == expected_ids(piece)
 
 
+def test_every_code_point_is_split_as_by_tiktoken(ranks, expected_ids):
+    cache = byte_bpe._PieceIds(ranks)
+    characters = (chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    for some in batched(characters, 128):
+        # Only after a letter, a number or white space does the apostrophe start a contraction.
+        text = "".join(f"{character}'s " for character in some)
+        assert list(memoryview(cache.encode(text)).cast("i")) == expected_ids(text), f"from U+{ord(some[0]):04X}"
+
+
 def test_a_full_cache_changes_no_id(ranks, expected_ids, monkeypatch):
     monkeypatch.setattr(byte_bpe, "_CACHED_PIECES", 10)
     cache, text = byte_bpe._PieceIds(ranks), prose(random.Random(1), 200)
@@ -49,6 +60,7 @@ def test_a_full_cache_changes_no_id(ranks, expected_ids, monkeypatch):
 def test_any_chunking_gives_the_ids_of_one_pass(spark, tokenizer, expected_ids, chunk_chars, overlap_chars):
     generator = random.Random(chunk_chars)
     parts = [" ", " ", "  ", "\n", "\n\n", "'", "'ll", "'s", "l", "re", "ab", "é", "😀", "12", "!", " ", "z" * 30]
+    parts += ["\ua7ce", "\U00011de0"]
     texts = [*ODD_TEXTS, "<|endoftext|>", *("".join(generator.choices(parts, k=40)) for _ in range(300))]
     rows = [*enumerate(texts), (None, texts[-1]), (None, texts[-2]), (7, texts[-3]), (7, texts[-3])]
     result = tokenizer.decode(tokenizer.encode(documents(spark, rows), chunk_chars, overlap_chars))
