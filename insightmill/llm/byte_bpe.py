@@ -8,25 +8,23 @@ ids of one pass. A text of a single chunk has nothing to stitch and is encoded w
 """
 
 import base64
-import heapq
 import os
 import re
-from array import array
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from insightmill.llm.arrow_batches import bounded_slices, list_array, offsets_of, prefer_small_batches
+from insightmill.llm.arrow_batches import bounded_slices, offsets_of, prefer_small_batches
 from insightmill.llm.documents import id_and_text, shuffle_width
+from insightmill.llm.vocabulary import Vocabulary
 from insightmill.operators.execution import written
 from insightmill.sources import files
 
@@ -52,65 +50,24 @@ _NEWER_CHARACTER = re.compile(f"[{_NEWER[0]}-{_NEWER[-1]}](?<=[{_NEWER}])")
 _LOOKAHEAD = 2
 # A start inside a pre-token can invent a boundary only this far in, by seeing a contraction.
 _FALSE_START = 3
-_CACHED_PIECES = 300_000
-_LONGEST_CACHED_PIECE = 40
-_ID_BYTES = 4
-
-
-def pre_tokens(text: str) -> list[str]:
-    """The matches of the split pattern, with the letters and numbers of Unicode 16."""
-    return (_UNICODE_16_SPLITTER if _NEWER_CHARACTER.search(text) else _SPLITTER).findall(text)
-
-
-def merge_bytes(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one pre-token: the adjacent parts of lowest rank are merged, leftmost first, while any are ranked."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    after, before = list(range(1, size + 1)), list(range(-1, size))
-    queue = [(ranks[pair], at, at + 2) for at in range(size - 1) if (pair := piece[at : at + 2]) in ranks]
-    heapq.heapify(queue)
-    while queue:
-        _, start, stop = heapq.heappop(queue)
-        middle = after[start]
-        if middle >= stop or after[middle] != stop:
-            continue
-        after[start], after[middle], before[stop] = stop, size + 1, start
-        if start and (joined := piece[before[start] : stop]) in ranks:
-            heapq.heappush(queue, (ranks[joined], before[start], stop))
-        if stop < size and (joined := piece[start : after[stop]]) in ranks:
-            heapq.heappush(queue, (ranks[joined], start, after[stop]))
-    return [ranks[piece[start:stop]] for start, stop in enumerate(after) if stop <= size]
-
-
-class _PieceIds(dict):
-    """A bounded cache from pre-tokens to their ids, as the bytes of 32-bit integers."""
-
-    def __init__(self, ranks: dict[bytes, int]):
-        super().__init__()
-        self.ranks = ranks
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("i", merge_bytes(piece.encode(), self.ranks)).tobytes()
-        if len(self) >= _CACHED_PIECES:
-            # Common pieces turn up early, so the newer half is the one to forget.
-            for _ in range(_CACHED_PIECES // 2):
-                self.popitem()
-        if len(piece) <= _LONGEST_CACHED_PIECE:
-            self[piece] = ids
-        return ids
-
-    def encode(self, text: str, following: str = "") -> bytes:
-        """The ids of a text that ends at a pre-token boundary, before the characters `following`."""
-        pieces = pre_tokens(text + following)
-        if following:
-            del pieces[bisect_right(list(accumulate(map(len, pieces))), len(text)) :]
-        return b"".join(map(self.__getitem__, pieces))
-
-
-def _worker_encoder(vocabulary: Broadcast) -> Callable[..., bytes]:
-    """A worker keeps a broadcast value from task to task, and so also the cache that is put beside the ranks."""
-    return vocabulary.value.setdefault("pieces", _PieceIds(vocabulary.value["ranks"])).encode
+# The more text is encoded at once, the more of its pre-tokens are repeats.
+_ENCODED_AT_ONCE = 2 * 2**20
+
+
+def pre_tokens(text: str, following: str = "") -> list[str]:
+    """The matches of the split pattern in a text that ends at a boundary, before the characters `following`."""
+    whole = text + following
+    pieces = (_UNICODE_16_SPLITTER if _NEWER_CHARACTER.search(whole) else _SPLITTER).findall(whole, concurrent=False)
+    if following:
+        del pieces[bisect_right(list(accumulate(map(len, pieces))), len(text)) :]
+    return pieces
+
+
+def _in_worker(shared: Broadcast) -> Vocabulary:
+    """A worker keeps a broadcast value from task to task, and so also the tables that are put beside the ranks."""
+    if "tables" not in shared.value:
+        shared.value["tables"] = Vocabulary(shared.value["ranks"])
+    return shared.value["tables"]
 
 
 class ByteBpe:
@@ -163,8 +120,11 @@ class ByteBpe:
 
         @F.arrow_udf("long")
         def token_count(texts: pa.Array) -> pa.Array:
-            encode = _worker_encoder(vocabulary)
-            return pa.array([len(encode(text.as_py() or "")) // _ID_BYTES for text in texts], pa.int64())
+            counts = [pa.array([], pa.int32())]
+            for batch in bounded_slices([pa.record_batch({"text": texts.fill_null("")})], "text", _ENCODED_AT_ONCE):
+                pieces = list(map(pre_tokens, batch["text"].to_pylist()))
+                counts.append(_in_worker(vocabulary).encode(pieces).value_lengths())
+            return pa.concat_arrays(counts).cast(pa.int64())
 
         return token_count(text)
 
@@ -178,24 +138,15 @@ class ByteBpe:
 
 def _encode_batches(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace `text` and the characters `following` it by `ids`."""
-    encode = _worker_encoder(vocabulary)
-    for batch in bounded_slices(batches, "text"):
-        encoded = list(map(encode, batch["text"].to_pylist(), batch["following"].to_pylist()))
-        offsets = offsets_of(np.array([len(ids) // _ID_BYTES for ids in encoded]))
-        ids = list_array(offsets, np.frombuffer(b"".join(encoded), np.int32))
+    for batch in bounded_slices(batches, "text", _ENCODED_AT_ONCE):
+        texts, following = batch["text"].to_pylist(), batch["following"].to_pylist()
+        ids = _in_worker(vocabulary).encode(list(map(pre_tokens, texts, following)))
         yield batch.drop_columns(["text", "following"]).append_column("ids", ids)
 
 
 def _decode_batches(vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    by_id = {rank: token for token, rank in vocabulary.value["ranks"].items()}
-    unknown = max(by_id) + 1
-    tokens = pa.array(map(by_id.get, range(unknown + 1)), pa.binary())
     for batch in batches:
-        lists = batch["ids"]
-        ids = lists.flatten().fill_null(unknown).to_numpy()
-        parts = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-        decoded = pc.binary_join(list_array(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), parts), b"")
-        yield batch.append_column("decoded", pc.if_else(lists.is_valid(), decoded, None))
+        yield batch.append_column("decoded", _in_worker(vocabulary).decode(batch["ids"]))
 
 
 def _spread(parts: DataFrame) -> DataFrame:

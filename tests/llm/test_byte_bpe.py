@@ -11,8 +11,9 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from insightmill.llm import byte_bpe, queries
-from insightmill.llm.byte_bpe import DEFAULT_RANKS, SPLIT_PATTERN, ByteBpe, merge_bytes
+from insightmill.llm import queries
+from insightmill.llm.byte_bpe import DEFAULT_RANKS, SPLIT_PATTERN, ByteBpe, pre_tokens
+from insightmill.llm.vocabulary import Vocabulary, merge_bytes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows
 from tests.support import assert_rows, frame
 
@@ -29,31 +30,41 @@ def expected_ids(ranks):
     return lambda text: encoding.encode_ordinary(text or "")
 
 
+@pytest.fixture(scope="module")
+def vocabulary(ranks) -> Vocabulary:
+    return Vocabulary(ranks)
+
+
 @pytest.fixture(scope="module")
 def tokenizer(spark) -> ByteBpe:
     return ByteBpe(spark)
 
 
 @settings(deadline=None, max_examples=300)
-@given(piece=st.text("aehnrstéß日", min_size=1, max_size=60) | st.text("=-.!", min_size=1, max_size=200))
-def test_merging_agrees_with_tiktoken(ranks, expected_ids, piece):
-    assert merge_bytes(piece.encode(), ranks) == expected_ids(piece)
+@given(pieces=st.lists(st.text("aehnrstéß日", min_size=1, max_size=60) | st.text("=-.!", min_size=1, max_size=200)))
+def test_merging_alone_and_side_by_side_agrees_with_tiktoken(ranks, vocabulary, expected_ids, pieces):
+    expected = list(map(expected_ids, pieces))
+    assert [merge_bytes(piece.encode(), ranks) for piece in pieces] == expected
+    assert vocabulary.encode([[piece] for piece in pieces]).to_pylist() == expected
 
 
-def test_every_code_point_is_split_as_by_tiktoken(ranks, expected_ids):
-    cache = byte_bpe._PieceIds(ranks)
-    characters = (chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
-    for some in batched(characters, 128):
-        # Only after a letter, a number or white space does the apostrophe start a contraction.
-        text = "".join(f"{character}'s " for character in some)
-        assert list(memoryview(cache.encode(text)).cast("i")) == expected_ids(text), f"from U+{ord(some[0]):04X}"
+def test_equal_pairs_merge_from_the_left_at_every_length(vocabulary, expected_ids):
+    pieces = [(unit * 90)[:length] for unit in ("a", "ab", "0", "=", "é") for length in range(1, 90)]
+    assert vocabulary.encode([[piece] for piece in pieces]).to_pylist() == list(map(expected_ids, pieces))
 
 
-def test_a_full_cache_changes_no_id(ranks, expected_ids, monkeypatch):
-    monkeypatch.setattr(byte_bpe, "_CACHED_PIECES", 10)
-    cache, text = byte_bpe._PieceIds(ranks), prose(random.Random(1), 200)
-    assert list(memoryview(cache.encode(text)).cast("i")) == expected_ids(text)
-    assert len(cache) <= 10
+def test_a_piece_that_is_a_token_needs_no_merges_that_lead_to_it():
+    vocabulary = Vocabulary({bytes([byte]): byte for byte in range(256)} | {b"abc": 300})
+    assert vocabulary.encode([["abc", "abcd"], []]).to_pylist() == [[300, *b"abcd"], []]
+
+
+def test_every_code_point_is_split_as_by_tiktoken(vocabulary, expected_ids):
+    characters = (chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000)
+    # After a symbol, the apostrophe starts no contraction.
+    texts = ["".join(f"{character}'s " for character in some) for some in batched(characters, 128)]
+    for some in batched(texts, 500):
+        encoded = vocabulary.encode(list(map(pre_tokens, some))).to_pylist()
+        assert not [text for text, ids in zip(some, encoded, strict=True) if ids != expected_ids(text)]
 
 
 @pytest.mark.parametrize("chunk_chars, overlap_chars", [(3, 3), (7, 4), (16, 9), (32_768, 256)])
