@@ -1,5 +1,6 @@
 """Arrow batches inside tasks, cut down to pieces that keep a worker's memory bounded."""
 
+import gc
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -21,10 +22,17 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
+def spare_loaded_modules() -> None:
+    """Keep what a worker has imported out of the garbage collection that Spark runs after each of its tasks."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def bounded_slices(
     batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """A task's rows, in slices that hold at most `limit` bytes of `column` besides their last row."""
+    spare_loaded_modules()
     # Workers are reused, and would hold on to the most that any earlier task had needed.
     for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
         pool.release_unused()

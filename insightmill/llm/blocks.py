@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from insightmill.llm.arrow_batches import bounded_slices
+from insightmill.llm.arrow_batches import bounded_slices, spare_loaded_modules
 from insightmill.llm.buckets import BucketedFolder
 from insightmill.llm.documents import shuffle_width
 from insightmill.llm.key_arrays import (
@@ -130,6 +130,7 @@ def map_blocks(blocks: DataFrame, columns: str, function: Callable[[Block], pa.R
     """The rows that `function` makes of each block."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spare_loaded_modules()
         for batch in batches:
             for number in range(batch.num_rows):
                 yield function(batch.slice(number, 1).to_pylist()[0])

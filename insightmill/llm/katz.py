@@ -251,13 +251,16 @@ class _Texts:
 
     def ngrams(self, size: int, ends: np.ndarray) -> np.ndarray:
         """The word ids of the n-grams that end at the marked tokens."""
-        ids, marked = self._entries[0].take(self._tokens), ends[size - 1 :]
-        return np.stack([ids[offset : offset + len(marked)][marked] for offset in range(size)])
+        ids, starts = self._entries[0].take(self._tokens, mode="clip"), np.flatnonzero(ends[size - 1 :])
+        ngrams = np.empty((size, len(starts)), np.int64)
+        for offset, field in enumerate(ngrams):
+            ids[offset:].take(starts, out=field, mode="clip")
+        return ngrams
 
     def counts(self, size: int) -> np.ndarray:
         """The training count of the n-gram that ends at each token."""
         if size not in self._counts and size == 1:
-            self._counts[1] = self._entries[-1].take(self._tokens)
+            self._counts[1] = self._entries[-1].take(self._tokens, mode="clip")
         elif size not in self._counts:
             self._counts[size] = np.zeros_like(self.history)
             self._counts[size][self.possible(size)] = unpack(self.block[f"counts_{size}"])[0]

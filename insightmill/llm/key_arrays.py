@@ -105,16 +105,16 @@ class Dealt:
         tagged.sort()
 
         self._given, self._order = keys, tagged.view(np.int64) & (2**position_bits - 1)
-        self._is_first = _differs_from_previous(hashes.take(self._order))
+        self._is_first = _differs_from_previous(hashes.take(self._order, mode="clip"))
         self._starts = np.flatnonzero(self._is_first)
-        shard_of = tagged.take(self._starts) >> (free_bits + position_bits)
-        firsts = np.flatnonzero(_differs_from_previous(shard_of))
-        self.shards, self.bounds = shard_of[firsts].tolist(), np.append(firsts, len(shard_of))
+        least_tags = np.arange(shard_count + 1, dtype=np.uint64) << (free_bits + position_bits)
+        edges = np.searchsorted(self._starts, np.searchsorted(tagged, least_tags))
+        self.shards, self.bounds = np.flatnonzero(np.diff(edges)).tolist(), np.unique(edges)
 
     @property
     def keys(self) -> np.ndarray:
         """The keys that remain, in their new order."""
-        return self._given.take(self._order.take(self._starts), axis=1)
+        return self._given.take(self._order[self._is_first], axis=1, mode="clip")
 
     def counts(self) -> np.ndarray:
         """How many of the given keys each of `keys` stands for."""
@@ -134,17 +134,12 @@ class Dealt:
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different keys in ascending order, and the place of each given key among them."""
-    folded = keys[0]
-    for field in keys[1:]:
-        if _bits(folded) + _bits(field) > 63:
-            folded = np.unique(folded, return_inverse=True)[1]
-        if _bits(folded) + _bits(field) > 63:
-            field = np.unique(field, return_inverse=True)[1]
-        folded = folded << _bits(field) | field
-    different, places = np.unique(folded, return_inverse=True)
-    examples = np.empty(len(different), np.int64)
-    examples[places] = np.arange(len(places))
-    return keys.take(examples, axis=1), places
+    order = _sorting_order(keys)
+    ordered = keys.take(order, axis=1, mode="clip")
+    is_first = np.logical_or.reduce([_differs_from_previous(field) for field in ordered])
+    places = np.empty_like(order)
+    places[order] = is_first.cumsum() - 1
+    return ordered.compress(is_first, axis=1), places
 
 
 def totals(values: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
@@ -172,6 +167,26 @@ def values_of(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.nd
     return values.take(places, axis=1, mode="clip") * (found & (known.take(places, mode="clip") == sought))
 
 
+def _sorting_order(keys: np.ndarray) -> np.ndarray:
+    """A radix sort whose digits are as wide as fits beside a position, so that each pass is a plain sort of numbers."""
+    positions, position_bits = np.arange(keys.shape[1]), keys.shape[1].bit_length()
+    digits, digit_bits, placed = [], 63 - position_bits, 0
+    for field in keys[::-1]:
+        field_bits, taken = _bits(field), 0
+        while taken < field_bits:
+            shift = placed % digit_bits
+            step = min(field_bits - taken, digit_bits - shift)
+            part = field >> taken & (2**step - 1)
+            digits.append(digits.pop() | part << shift if shift else part)
+            taken, placed = taken + step, placed + step
+    order = positions
+    for digit in digits:
+        tagged = digit.take(order, mode="clip") << position_bits | positions
+        tagged.sort()
+        order = order.take(tagged & (2**position_bits - 1), mode="clip")
+    return order
+
+
 def _entropy_coding() -> zstandard.ZstdCompressionParameters:
     """Like bytes have skewed values but seldom repeat in runs, so little effort goes into finding those."""
     return zstandard.ZstdCompressionParameters(strategy=zstandard.STRATEGY_FAST, window_log=17, hash_log=6, min_match=7)
