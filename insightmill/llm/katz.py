@@ -139,7 +139,7 @@ class KatzModel:
 
         sizes = range(2, len(self.losses) + 1)
         for size in sizes:
-            texts = texts.join(fetched(texts, "counts", size, partial(_possible_ngrams, size)), "block")
+            texts = texts.join(fetched(texts, "counts", size, partial(_uncertain_ngrams, size)), "block")
         for weights in [fetched(texts, "weights", size - 1, partial(_failed_contexts, size)) for size in sizes]:
             texts = texts.join(weights, "block")
         scorer = _Scorer(self.train_tokens, self.vocabulary_size, self.unknown_count, self.losses)
@@ -262,20 +262,25 @@ class _Texts:
         if size not in self._counts and size == 1:
             self._counts[1] = self._entries[-1].take(self._tokens, mode="clip")
         elif size not in self._counts:
-            self._counts[size] = np.zeros_like(self.history)
-            self._counts[size][self.possible(size)] = unpack(self.block[f"counts_{size}"])[0]
+            least, most = self._bounds(size)
+            least[np.flatnonzero(least < most)] = unpack(self.block[f"counts_{size}"])[0]
+            self._counts[size] = least
         return self._counts[size]
 
-    def possible(self, size: int) -> np.ndarray:
-        """Where an n-gram ends that may have been seen, because both its shorter parts were."""
-        return self._has_context(size) & (self.counts(size - 1) > 0)
+    def uncertain(self, size: int) -> np.ndarray:
+        """Where an n-gram ends whose count has to be looked up."""
+        return np.less(*self._bounds(size))
 
     def backs_off(self, size: int) -> np.ndarray:
         """Where an unseen n-gram ends whose context was seen."""
-        return self._has_context(size) & (self.counts(size) == 0)
+        return (self.history >= size - 1) & np.roll(self.counts(size - 1) > 0, 1) & (self.counts(size) == 0)
 
-    def _has_context(self, size: int) -> np.ndarray:
-        return (self.history >= size - 1) & np.roll(self.counts(size - 1) > 0, 1)
+    def _bounds(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """An n-gram of a learned text was seen at least once, and none more often than either of its shorter parts."""
+        shorter = self.counts(size - 1)
+        most = np.minimum(shorter, np.roll(shorter, 1))
+        most[self.history < size - 1] = 0
+        return np.minimum(most, np.repeat(self.learned, self.lengths)), most
 
 
 def _text_blocks(docs: DataFrame, training: Column) -> DataFrame:
@@ -365,9 +370,9 @@ def _training_ngrams(size: int, block: Block) -> np.ndarray:
     return texts.ngrams(size, (texts.history >= size - 1) & np.repeat(texts.learned > 0, texts.lengths))
 
 
-def _possible_ngrams(size: int, block: Block) -> np.ndarray:
+def _uncertain_ngrams(size: int, block: Block) -> np.ndarray:
     texts = _Texts(block)
-    return texts.ngrams(size, texts.possible(size))
+    return texts.ngrams(size, texts.uncertain(size))
 
 
 def _failed_contexts(size: int, block: Block) -> np.ndarray:

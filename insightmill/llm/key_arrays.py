@@ -84,12 +84,7 @@ class Dealt:
     """
 
     def __init__(self, keys: np.ndarray, shard_count: int):
-        hashes = keys[0].view(np.uint64) * _ODD_MULTIPLIERS[0]
-        for field in keys[1:]:
-            hashes += field.view(np.uint64)
-            hashes *= _ODD_MULTIPLIERS[0]
-        hashes ^= hashes >> 32
-        hashes *= _ODD_MULTIPLIERS[1]
+        hashes = _hashes(keys, 0)
 
         # Sorting numbers made of shard, first field, hash bits and position is much faster than an argsort.
         position_bits, field_bits = keys.shape[1].bit_length(), _bits(keys[0])
@@ -150,21 +145,37 @@ def totals(values: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
     return sums
 
 
-def values_of(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The values of the wanted keys, or zeros, given at least one of `distinct` keys with its values."""
-    known, sought, found = keys[0], wanted[0], True
-    for known_field, sought_field in zip(keys[1:], wanted[1:], strict=True):
-        shift = max(_bits(known_field), _bits(sought_field))
-        if max(_bits(known), _bits(sought)) + shift > 63:
-            # Go on with the place of the first key that begins alike, which takes fewer bits.
-            places = np.searchsorted(known, sought)
-            found &= known.take(places, mode="clip") == sought
-            known, sought = np.maximum.accumulate(np.arange(len(known)) * _differs_from_previous(known)), places
-        if max(_bits(known), _bits(sought)) + shift > 63:
-            raise OverflowError("only the first field of a key that is looked up may be a full hash")
-        known, sought = known << shift | known_field, sought << shift | sought_field
-    places = np.searchsorted(known, sought)
-    return values.take(places, axis=1, mode="clip") * (found & (known.take(places, mode="clip") == sought))
+def values_of(wanted: np.ndarray, keys: np.ndarray, values: np.ndarray, seed: int = 1) -> np.ndarray:
+    """The values of the wanted keys, or zeros, given at least one of `distinct` keys with its values.
+
+    Keys are found in a hash table and then compared in full. Those that lost their slot to another
+    key meet the wanted ones that are still missing in a smaller table, under the next `seed`.
+    """
+    slot_bits, numbers = keys.shape[1].bit_length() + 1, np.arange(keys.shape[1], dtype=np.int32)
+    slots, wanted_slots = ((_hashes(side, seed) >> (64 - slot_bits)).view(np.int64) for side in (keys, wanted))
+    table = np.zeros(2**slot_bits, np.int32)
+    table[slots] = numbers
+    displaced = np.flatnonzero(table.take(slots, mode="clip") != numbers)
+    places = table.take(wanted_slots, mode="clip").astype(np.int64)
+    differs = [field.take(places, mode="clip") != sought for field, sought in zip(keys, wanted, strict=True)]
+    found, missing = values.take(places, axis=1, mode="clip"), np.flatnonzero(np.logical_or.reduce(differs))
+    if len(missing) and len(displaced):
+        rest = wanted.take(missing, axis=1), keys.take(displaced, axis=1), values.take(displaced, axis=1)
+        found[:, missing] = values_of(*rest, seed + 1)
+    else:
+        found[:, missing] = 0
+    return found
+
+
+def _hashes(keys: np.ndarray, seed: int) -> np.ndarray:
+    multiplier = _ODD_MULTIPLIERS[0] + np.uint64(2 * seed)
+    hashes = keys[0].view(np.uint64) * multiplier
+    for field in keys[1:]:
+        hashes += field.view(np.uint64)
+        hashes *= multiplier
+    hashes ^= hashes >> 32
+    hashes *= _ODD_MULTIPLIERS[1]
+    return hashes
 
 
 def _sorting_order(keys: np.ndarray) -> np.ndarray:

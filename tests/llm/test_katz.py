@@ -75,6 +75,15 @@ def test_scores_equal_the_textbook_recursion(spark, tmp_path, many_blocks, order
         assert sum(textbook.probability(context, word) for word in vocabulary) == pytest.approx(1)
 
 
+def test_scoring_while_fitting_gives_the_textbook_scores_too(spark, tmp_path, many_blocks):
+    texts = [*zipf_texts(150, 3), *ODD_TEXTS, *["seen only here"] * 2, *["always the same end"] * 9]
+    docs = documents(spark, enumerate(texts))
+    _, scored = KatzModel.fit_and_score(docs, docs["doc_id"] % 2 == 0, str(tmp_path))
+    textbook = TextbookKatz(texts[::2], 3)
+    expected = dict(enumerate(map(textbook.score, texts)))
+    assert {row.doc_id: row.score for row in scored.collect()} == pytest.approx(expected, rel=1e-9)
+
+
 def test_empty_tables(spark, tmp_path):
     model = KatzModel.fit(documents(spark, []), str(tmp_path), order=2)
     assert model.score(documents(spark, [(1, "a b")])).collect() == [(1, 3, 0, 0.0, 0.0)]

@@ -62,3 +62,9 @@ def test_values_are_found_or_zero(known, others):
     numbers = {key: number for number, key in enumerate(as_tuples(keys), 1)}
     found = values_of(wanted, keys, np.array([list(numbers.values())]))
     assert found[0].tolist() == [numbers.get(key, 0) for key in as_tuples(wanted)]
+
+
+def test_keys_that_share_a_slot_are_all_found():
+    keys = np.stack(np.divmod(np.arange(200_000), 1_000))
+    known, numbers = np.ascontiguousarray(keys[:, ::2]), np.arange(1, 200_001)
+    assert np.array_equal(values_of(keys, known, numbers[None, ::2])[0], numbers * (numbers % 2))
