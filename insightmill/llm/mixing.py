@@ -8,8 +8,11 @@ aggregation; only one total per domain and source is fetched. No Python runs on
 """
 
 import json
+import logging
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +20,8 @@ from pyspark.sql import functions as F
 from insightmill.llm.documents import broadcast_if_small, whole_text
 from insightmill.operators.execution import sized, written
 
+logger = logging.getLogger(__name__)
+
 MAX_SOURCES = 10_000
 _STEPS_PER_WRITE = 5
 
@@ -31,14 +36,27 @@ class TokenTotals:
     sources: Weights
 
 
+class Miss(NamedTuple):
+    """A 'domain' or 'source' whose expected tokens are further from its target than the fit tolerates."""
+
+    kind: str
+    name: str | None
+    expected: float
+    target: float
+
+    def __str__(self) -> str:
+        return f"{self.kind} {self.name!r} gets {self.expected:.6g} of {self.target:.6g} tokens"
+
+
 @dataclass(frozen=True)
 class Mixture:
-    """The profiles with their `rate`, and the totals that were wanted and that the rates give."""
+    """The profiles with their `rate`, the totals that were wanted and that the rates give, and where those differ."""
 
     rates: DataFrame
     targets: TokenTotals
     expected: TokenTotals
     steps: int
+    misses: tuple[Miss, ...]
 
     def with_copies(self, seed: int = 0) -> DataFrame:
         """Add `n_copies`: the rate, rounded up or down at random by a hash, so that it is right on average."""
@@ -78,7 +96,7 @@ def fit_mixture(
     source_weights: Weights | None = None,
     *,
     total_tokens: float | None = None,
-    max_rate: float = 4.0,
+    max_rate: float = math.inf,
     tolerance: float = 1e-3,
     max_steps: int = 100,
 ) -> Mixture:
@@ -86,8 +104,11 @@ def fit_mixture(
 
     The weights share out `total_tokens`, by default as many as there are. Weights of groups without
     tokens are ignored, and a group without a weight is to get none; without any weights, domains or
-    sources are left free. Targets that rates up to `max_rate` cannot meet are approached as closely as
-    possible, which `Mixture.expected` shows. A document without tokens gets the rate of its kind.
+    sources are left free. A document without tokens gets the rate of its kind.
+
+    Rates have no upper bound unless `max_rate` sets one. The fit can end away from its targets: they may
+    contradict each other or that bound, or need more than `max_steps`. Each group that is then off by more
+    than `tolerance` times the tokens it has is listed in `Mixture.misses` and logged as a warning.
     """
     supply, domains = sum(available.sources.values()), list(available.domains)
     budget = supply if total_tokens is None else total_tokens
@@ -123,7 +144,15 @@ def fit_mixture(
         if (step + 1) % _STEPS_PER_WRITE == 0:
             state = written(state)
         last_errors, last_loss = errors, loss
-    return Mixture(state.drop("last_rate"), targets, expected, step)
+
+    names = [*(("domain", name) for name in targets.domains), *(("source", name) for name in targets.sources)]
+    outcomes = zip(names, listed(expected), listed(targets), errors, strict=True)
+    misses = tuple(Miss(*name, gets, wants) for name, gets, wants, error in outcomes if abs(error) > tolerance)
+    if misses:
+        ending = "stalled" if stalled else "ran out of steps"
+        bound = f" with rates of at most {max_rate:g}" if max_rate < math.inf else ""
+        logger.warning("the mixture misses its targets, as the fit %s: %s", ending + bound, "; ".join(map(str, misses)))
+    return Mixture(state.drop("last_rate"), targets, expected, step, misses)
 
 
 def _shared_out(budget: float, weights: Weights | None, available: Weights) -> Weights:

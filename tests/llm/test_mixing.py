@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from insightmill.llm import queries
 from insightmill.llm.domains import DomainClassifier
 from insightmill.llm.mixing import fit_mixture, token_totals
@@ -64,6 +65,39 @@ def test_a_target_out_of_reach_is_approached(spark):
         fit_mixture(profiles, available, {"common": -1})
 
 
+def test_a_source_with_a_thousandth_of_the_tokens_gets_its_whole_share(spark, data_dir, caplog):
+    sizes = {"large": 334, "rare": 1} | {f"usual{number}": 35 for number in range(19)}
+    sources = [source for source, size in sizes.items() for _ in range(size)]
+    rows = [(doc_id, "ab ca xy zx", source) for doc_id, source in enumerate(sources)]
+    docs = frame(spark, "doc_id bigint, text string, source string", rows)
+    share = 1_000 / sum(size**0.5 for size in sizes.values())
+    copies = corpus_pipeline.mix_sources(spark, docs, data_dir).where("source = 'rare'").count()
+    assert share > 7 and abs(copies - share) < 1
+    # The texts are all alike, so no rates can shift the shares of the languages, and the stage has to say so.
+    assert "domain 'en' gets" in caplog.text and "source '" not in caplog.text
+
+
+def test_a_rare_domain_is_repeated_as_often_as_its_target_needs(spark):
+    profiles = frame(spark, PROFILE, [(1, "s", 1, 1, 999, [1.0, 0.0]), (2, "s", 2, 1, 1, [0.0, 1.0])])
+    mixture = fit_mixture(profiles, token_totals(profiles, ["common", "rare"]), {"common": 1, "rare": 1})
+    assert mixture.expected.domains == pytest.approx({"common": 500, "rare": 500}) and not mixture.misses
+
+
+@pytest.mark.parametrize(
+    "options, ending, gets",
+    [
+        ({"max_rate": 2}, "stalled with rates of at most 2", 200),
+        ({"max_steps": 0}, "ran out of steps", 100),
+        ({"source_weights": {"s": 9, "t": 1}}, "stalled", 300),
+    ],
+)
+def test_a_fit_that_ends_away_from_its_targets_says_so(spark, caplog, options, ending, gets):
+    profiles = frame(spark, PROFILE, [(1, "s", 1, 1, 900, [1.0, 0.0]), (2, "t", 2, 1, 100, [0.0, 1.0])])
+    mixture = fit_mixture(profiles, token_totals(profiles, ["common", "rare"]), {"common": 1, "rare": 1}, **options)
+    assert ending in caplog.text and f"domain 'rare' gets {gets} of 500 tokens" in caplog.text
+    assert ("domain", "rare", pytest.approx(gets), 500) in mixture.misses
+
+
 def test_resampling_repeats_and_drops_whole_rows(spark, classifier):
     rows = [*enumerate(ODD_TEXTS), (None, "ab ab"), (3, "one"), (20, "xy " * 50_000)]
     wanted = documents(spark, rows).withColumn("source", F.lit(None).cast("string"))
