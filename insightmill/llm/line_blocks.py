@@ -3,12 +3,16 @@
 Stripping the markup leaves a line for each block of text, and blank lines where the page moves on to
 another of its parts. Summed over a sliding window, line lengths surge where the article begins and dive
 to zero where it ends. The job is one pass without a shuffle, and linear in each page.
+
+Tags and roles that declare page furniture, and hidden elements, are stripped with the markup. A word in a
+class or id only makes an element suspect: its text stays if it surges, and then competes as any other does,
+though with less weight.
 """
 
 import html
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -43,9 +47,10 @@ _CONTAINERS = frozenset(
     "article aside center details dialog div fieldset footer form header main menu nav section table td".split()
 )
 _FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+_FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation toolbar".split())
 _CLOSED_BY_NEXT = frozenset("a dd dt li p td th tr".split())
 
-# Words in a class, id or role that name page furniture, and whole names that say the opposite.
+# Words in a class, id or role that hint at page furniture, and whole names that say the opposite.
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav
@@ -57,7 +62,8 @@ _CONTENT_NAMES = frozenset(
 )
 _MODIFIER_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
-# How much more a character counts inside <main>, inside <article>, and in a stretch with a headline.
+# How much more a character counts inside <main>, inside <article>, and in a stretch with a headline,
+# and how much less in the choice of the strongest stretch for each suspect element around it.
 _EMPHASIS = 6
 
 
@@ -71,6 +77,14 @@ class Box:
     stop: float = math.inf
 
 
+@dataclass(eq=False)
+class _Suspect:
+    """An element that has nothing but its name against it, and whether the text within it surges."""
+
+    parent: "_Suspect | None"
+    is_prose: bool = False
+
+
 class _Element(NamedTuple):
     """An open element, with what it hands down. `furniture` is the tag of the element that hides its text."""
 
@@ -81,15 +95,22 @@ class _Element(NamedTuple):
     link: bool = False
     in_main: bool = False
     in_article: bool = False
+    suspect: _Suspect | None = None
+    doubts: int = 0
 
 
 class Line(NamedTuple):
-    """A block of text, the weight of its characters outside links, its container, and its own tag if it has one."""
+    """A block of text, the weight of its characters outside links, its container, and its own tag if it has one.
+
+    `doubts` counts the suspect elements around it.
+    """
 
     text: str = ""
     weight: int = 0
     box: Box | None = None
     paragraph: str = ""
+    in_article: bool = False
+    doubts: int = 0
 
     def is_beside(self, other: "Line") -> bool:
         """Whether both are in one container, or in two of a row of like ones, such as an article's sections."""
@@ -117,11 +138,16 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:
     """The strongest stretch of one page that surges, and the others that continue it after an interruption."""
-    stretches = list(surges(strip_markup(page, window), window))
+    stretches = list(surges(strip_markup(page, window, surge), window))
     if not stretches:
         return ""
-    level = min(surge, max(peak for peak, _ in stretches))
-    core = max((_strongest_line(lines) for peak, lines in stretches if peak >= level), key=lambda line: line.weight)
+    leads = [(peak, _strongest_line(lines)) for peak, lines in stretches]
+    # Where a page marks its article, lying outside it is further evidence against a suspect.
+    article_doubts = min((line.doubts for _, line in leads if line.in_article), default=math.inf)
+    leads = [(peak, line) for peak, line in leads if line.in_article or line.doubts < max(article_doubts, 1)]
+    fewest_doubts = min(line.doubts for _, line in leads)
+    level = min(surge, max(peak for peak, line in leads if line.doubts == fewest_doubts))
+    core = max((line for peak, line in leads if peak >= level), key=lambda line: line.weight * _EMPHASIS**-line.doubts)
     box = core.box
 
     def continues(peak: int, line: Line) -> bool:
@@ -147,19 +173,41 @@ def surges(lines: list[Line], window: int) -> Iterator[tuple[int, list[Line]]]:
         peak = max(peak, total)
 
 
-def strip_markup(page: str, gap: int) -> list[Line]:
-    """A line for each block of text outside the page's furniture.
+def strip_markup(page: str, window: int, surge: int) -> list[Line]:
+    """A line for each block of text outside the page's furniture, which includes the suspects that never surge.
 
-    Between lines that are not beside each other come `gap` blank ones, unless the first is a headline.
+    Between lines that are not beside each other come `window` blank ones, unless the first is a headline.
     """
     lines: list[Line] = []
-    for line in filter(None, map(_line, _blocks(page))):
+    for line in filter(None, map(_line, _without_slight_suspects(list(_blocks(page)), window, surge))):
         if lines and not line.is_beside(lines[-1]) and (lines[-1].paragraph != "h1" or line.paragraph == "h1"):
-            lines += [Line()] * gap
+            lines += [Line()] * window
         lines.append(line)
     return lines
 
 
+def _without_slight_suspects(
+    blocks: list[list[tuple[str, _Element]]], window: int, surge: int
+) -> Iterator[list[tuple[str, _Element]]]:
+    """The blocks without the text of suspects in which no window reaches `surge` characters, each counted once."""
+    own_lines = defaultdict(list)
+    for block in blocks:
+        own_pieces = defaultdict(list)
+        for text, element in block:
+            if element.suspect:
+                own_pieces[element.suspect].append((text, element))
+        for suspect, pieces in own_pieces.items():
+            if line := _line(pieces, emphasis=1):
+                own_lines[suspect].append(line)
+    for suspect, lines in own_lines.items():
+        if any(peak >= surge for peak, _ in surges(lines, window)):
+            while suspect and not suspect.is_prose:
+                suspect.is_prose = True
+                suspect = suspect.parent
+    for block in blocks:
+        yield [(text, element) for text, element in block if not element.suspect or element.suspect.is_prose]
+
+
 def _strongest_line(stretch: list[Line]) -> Line:
     """A line of the stretch's fullest container, with all that container's weight. A row of comments stays light."""
     weights, examples = Counter(), {}
@@ -212,29 +260,45 @@ def _open(tag: str, attribute_text: str, parent: _Element, number: int) -> _Elem
     # Some sites put one form around the whole page, content and all.
     resurfaces = is_main or (parent.furniture == "form" and (tag == "article" or not _CONTENT_NAMES.isdisjoint(names)))
     inherited = "" if resurfaces else parent.furniture
-    hides = not is_main and inherited in ("", "form") and _is_furniture(tag, attributes, names, parent)
+    named = not is_main and _is_named_as_furniture(tag, names, parent)
+    hides = not is_main and inherited in ("", "form") and _is_furniture(tag, attributes, named, parent)
+    # A page's own article needs no surge to stay, whatever it or its wrappers are called.
+    is_content = is_main or (tag == "article" and not parent.in_article)
+    # The id of a section is its title, whereas that of a suspect division sets it apart from its neighbours.
+    label = " ".join(names) if named and tag != "section" else attributes.get("class", "")
     return _Element(
-        Box(f"{tag} {attributes.get('class', '')}".strip(), parent.box, number) if holds else parent.box,
+        Box(f"{tag} {label}".strip(), parent.box, number) if holds else parent.box,
         tag,
         paragraph=tag if tag in _PARAGRAPHS else "" if holds else parent.paragraph,
         furniture=tag if hides else inherited,
         link=parent.link or (tag == "a" and "href" in attributes and parent.tag != "h1"),
         in_main=parent.in_main or is_main,
         in_article=parent.in_article or tag == "article",
+        suspect=None if is_content else _Suspect(parent.suspect) if named else parent.suspect,
+        doubts=0 if is_main else parent.doubts + named,
     )
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], names: list[str], parent: _Element) -> bool:
+def _is_furniture(tag: str, attributes: dict[str, str], named: bool, parent: _Element) -> bool:
     if tag in ("html", "body"):
         return False
     if tag in _FURNITURE or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         return True
+    page_header = tag == "header" and not (parent.in_article or parent.in_main)
+    # An article within an article is how HTML marks a comment or a teaser, which bears out the name.
+    remark = tag == "article" and parent.in_article and bool(named or parent.suspect)
+    return page_header or remark or not _FURNITURE_ROLES.isdisjoint(attributes.get("role", "").split())
+
+
+def _is_named_as_furniture(tag: str, names: list[str], parent: _Element) -> bool:
+    if not names or tag in ("html", "body"):
+        return False
     words = {word for name in names if not name.startswith(_MODIFIER_PREFIXES) for word in re.findall("[a-z]+", name)}
-    page_header = (tag == "header" or "header" in words) and not (parent.in_article or parent.in_main)
+    page_header = "header" in words and not (parent.in_article or parent.in_main)
     return page_header or (_CONTENT_NAMES.isdisjoint(names) and not _FURNITURE_WORDS.isdisjoint(words))
 
 
-def _line(pieces: list[tuple[str, _Element]]) -> Line | None:
+def _line(pieces: list[tuple[str, _Element]], emphasis: int = _EMPHASIS) -> Line | None:
     """The line that these pieces of text make, unless it is blank. One that is nearly all links weighs nothing."""
     decoded = [(html.unescape(_HUGE_REFERENCE.sub("\ufffd", text)), element) for text, element in pieces]
     text = " ".join("".join(text for text, _ in decoded).split())
@@ -242,5 +306,5 @@ def _line(pieces: list[tuple[str, _Element]]) -> Line | None:
         return None
     plain = sum(len(text.strip(" \t\r\n|")) for text, element in decoded if not element.link)
     element = pieces[0][1]
-    weight = plain * _EMPHASIS ** (element.in_main + element.in_article) if 5 * plain >= len(text) else 0
-    return Line(text, weight, element.box, element.paragraph)
+    weight = plain * emphasis ** (element.in_main + element.in_article) if 5 * plain >= len(text) else 0
+    return Line(text, weight, element.box, element.paragraph, element.in_article, element.doubts)

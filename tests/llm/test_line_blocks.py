@@ -52,6 +52,37 @@ def test_only_the_article_remains(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+MISLEADING_NAMES = {
+    "a section of an article": f"""<article><h1>Flood</h1><p>{FIRST}<span class="share">Share</span></p>
+        <section id="related-work"><h2>Yes.</h2><div class="ad">Buy now</div><p>{SECOND}</p></section></article>""",
+    "one of a row of sections": f"""<div><h1>Flood</h1><section><p>{FIRST}</p></section>
+        <section id="social-effects"><p>Yes.</p><p>{SECOND}</p></section></div>""",
+    "a wrapper around an article": f"""<div class="content-sidebar-wrap"><article>{BODY}</article>
+        <div class="sidebar"><p>{CHATTER * 9}</p></div></div><div><p>{CHATTER}</p></div>""",
+    "a wrapper around a division": f"""<div id="cookie-bar">{CHATTER}</div><div class="content-sidebar-wrap">
+        <div>{BODY}</div><div class="sidebar"><p>{CHATTER}</p></div></div><div>Imprint</div>""",
+    "the article itself": f'<article class="sponsored">{BODY}</article><div id="comments">{CHATTER}</div>',
+    "a paragraph": f'<div><h1>Flood</h1><p class="notice">{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div>',
+}
+
+
+@pytest.mark.parametrize("layout", MISLEADING_NAMES)
+def test_a_name_alone_removes_no_prose(layout):
+    assert main_text(f"<html><body>{MISLEADING_NAMES[layout]}</body></html>") == ARTICLE
+
+
+def test_the_surge_decides_on_a_named_part_of_an_article():
+    page = f'<article><p>{FIRST}</p><section id="related-work">{"<p>Twenty letters long.</p>" * 3}</section></article>'
+    assert main_text(page, surge=60) == FIRST + "\n\nTwenty letters long." * 3
+    assert main_text(page, surge=61) == main_text(page, window=2, surge=60) == FIRST
+
+
+@pytest.mark.parametrize("wrapper", ["page", "content-sidebar-wrap"])
+def test_a_short_article_is_not_lost_to_long_furniture(wrapper):
+    page = f'<div class="{wrapper}"><article><p>Yes.</p></article></div><div id="comments"><p>{CHATTER * 9}</p></div>'
+    assert main_text(page) == "Yes."
+
+
 def test_stretches_run_from_a_rise_to_a_dive():
     lines = [Line(str(number), weight) for number, weight in enumerate([0, 5, 0, 0, 0, 9, 90, 0, 0, 70, 0, 0, 0, 0, 1])]
     found = [(peak, [int(line.text) for line in stretch]) for peak, stretch in surges(lines, 3)]
