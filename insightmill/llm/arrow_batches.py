@@ -54,6 +54,19 @@ def list_array(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts without nulls, one after the other, and the offsets at which each starts."""
+    _, offsets, data = (wide := texts.cast(pa.large_binary())).buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(wide) + 1, 8 * wide.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of an array of any type, split into one value between each two offsets into it."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 def to_bytes(batch: pa.RecordBatch) -> bytes:
     """Rows as one value, in Arrow's stream format."""
     return batch.schema.serialize().to_pybytes() + batch.serialize().to_pybytes()

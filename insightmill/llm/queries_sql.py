@@ -40,3 +40,33 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x
     len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
     coalesce(covered, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM texts LEFT JOIN covered USING (doc_id)"""
+
+SOURCE_DIVERGENCE = r"""
+WITH texts AS (
+    SELECT row_number() OVER () AS number, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents),
+uses AS (
+    SELECT number, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts),
+kept AS (SELECT lang, term, count(*) AS overall FROM uses GROUP BY ALL HAVING count(DISTINCT number) >= 30),
+groups AS (SELECT DISTINCT lang, source FROM texts),
+counts AS (
+    SELECT lang, source, term, overall::hugeint AS overall, count(number)::hugeint AS own
+    FROM groups JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL),
+shares AS (
+    SELECT *, 1 + 1000000000 * (own + 5) // sum(own + 5) OVER whole AS p,
+        1 + 1000000000 * (overall + 5) // sum(overall + 5) OVER whole AS q
+    FROM counts WINDOW whole AS (PARTITION BY lang, source)),
+distances AS (
+    SELECT lang, one.source, other.source AS item, sum(abs(one.p - other.p)) AS value
+    FROM shares one JOIN shares other USING (lang, term) GROUP BY ALL),
+pairs AS (
+    SELECT lang, one.source, other.source AS item FROM groups one JOIN groups other USING (lang)
+    WHERE one.source <> other.source),
+parts AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0)::bigint AS value
+    FROM pairs LEFT JOIN distances USING (lang, source, item)
+    UNION ALL SELECT lang, source, 'term', term, (p - q)::bigint FROM shares WHERE own > 0 AND p > q)
+SELECT *, (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::int AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 50"""

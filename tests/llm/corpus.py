@@ -1,11 +1,16 @@
 """Small corpora that the tests share. All texts are made up."""
 
+import base64
+import os
 import random
 import re
 import string
+from functools import cache
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import sentencepiece
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +22,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "  padded  words\n",
-    "no break em\x85next\x1cline",
+    "no\u00a0break\u2003em\x85next\x1cline",
     "ÉCOLE École école İ ß ǅ",
     "nul\x00inside \x00 nul\x00",
     "😀 a😀b😀c 日本語のテキスト",
@@ -55,3 +60,31 @@ def table_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
 
 def assert_no_python(rows: DataFrame) -> None:
     assert not re.search("Python|Pandas|InArrow", plan_of(rows))
+
+
+def tokenizer_file(name: str) -> bytes:
+    return (Path(os.environ["TOKENIZER_DIR"]) / name).read_bytes()
+
+
+@cache
+def _library(name: str):
+    if name.endswith(".model"):
+        return sentencepiece.SentencePieceProcessor(model_proto=tokenizer_file(name))
+    library = tokenizers.Tokenizer.from_buffer(tokenizer_file(name))
+    library.encode_special_tokens = True
+    return library
+
+
+def library_ids(name: str, text: str) -> list[int]:
+    """What the tokenizer's own library makes of a whole text."""
+    library = _library(name)
+    return library.encode(text) if name.endswith(".model") else library.encode(text, add_special_tokens=False).ids
+
+
+@cache
+def token_bytes(name: str) -> list[bytes]:
+    """The bytes of each id. Those of a byte-level tokenizer come from its rank file."""
+    if name.endswith(".json"):
+        return [base64.b64decode(line.split()[0]) for line in tokenizer_file(f"{name[:-5]}.tiktoken").splitlines()]
+    pieces = _library(name).id_to_piece(list(range(_library(name).get_piece_size())))
+    return [bytes.fromhex(p[3:5]) if re.fullmatch("<0x..>", p) else p.replace("▁", " ").encode() for p in pieces]
