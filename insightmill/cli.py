@@ -3,18 +3,19 @@
 import argparse
 import json
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from insightmill.functions.dialect import register_presto_functions
+from insightmill.functions.times import utc_now
 from insightmill.operators.conversions import JSON_TIME_FORMATS
 from insightmill.plans import control, definitions, detection, lookups
 from insightmill.plans.api_entries import KEYED_ROUTE, entry_of, stored_entries
 from insightmill.plans.build_log import BuildLog
 from insightmill.plans.dry_run import dry_run
-from insightmill.plans.export_folders import load_export_folders
+from insightmill.plans.export_folders import DAMAGED, configured_keys, load_export_folders
 from insightmill.plans.export_lines import scan_export
 from insightmill.plans.item_store import ItemStore
 from insightmill.plans.refresh import Refresh, run_cycle
@@ -32,7 +33,7 @@ from insightmill.streaming.runs import watch_runs
 from insightmill.streaming.serving import answer_lookups, count_traffic, load_exports
 from insightmill.streaming.statuses import maintain_statuses
 
-_BAD_OUTCOMES = ("failed", "blocked", "would_fail")
+_BAD_OUTCOMES = ("failed", "blocked", "would_fail", DAMAGED)
 
 # Each streaming job, with the table whose columns its input has.
 _STREAMS = {
@@ -48,7 +49,7 @@ Command = Callable[[SparkSession, argparse.Namespace], int]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if an insight failed or is overdue, or a lookup found nothing."""
+    """Run one command. The exit status is 1 for a failed, damaged or overdue insight, or a lookup without a hit."""
     options = _parser().parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session(options.master)
     if options.presto_functions:
@@ -89,7 +90,7 @@ def _dry_run(spark: SparkSession, options: argparse.Namespace) -> int:
 def _health(spark: SparkSession, options: argparse.Namespace) -> int:
     """Report whether each scheduled insight is as fresh as its config asks."""
     notices = notices_from_log(BuildLog(_workspace(spark, options, read_only=True)))
-    report = freshness(scan_files(spark, options.definitions), notices, _now())
+    report = freshness(scan_files(spark, options.definitions), notices, utc_now())
     _emit(report, options)
     return int(not report.where("freshness <> 'fresh'").isEmpty())
 
@@ -104,7 +105,7 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a folder of gzip JSON lines as an insight's keyed store."""
-    lines = scan_export(spark, options.folder, options.insight, options.key, options.exported_at or _now())
+    lines = scan_export(spark, options.folder, options.insight, options.key, options.exported_at or utc_now())
     ItemStore(_workspace(spark, options)).load(lines)
     return 0
 
@@ -112,17 +113,17 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 def _load_all(spark: SparkSession, options: argparse.Namespace) -> int:
     """Load a tree of export files, with a folder per insight, keyed as the definitions say."""
     store, listing = ItemStore(_workspace(spark, options)), scan_files(spark, options.definitions)
-    return _emit(load_export_folders(store, options.exports, listing), options)
+    return _emit_outcomes(load_export_folders(store, options.exports, configured_keys(listing)), options)
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Rewrite the loaded stores as one part, without the items that were replaced or retired."""
+    """Rewrite the keyed store as one part, without the items that were replaced."""
     ItemStore(_workspace(spark, options)).compact(0)
     return 0
 
 
 def _retire(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Remove the loaded items, statuses and fingerprints of the insights that have no folder any more."""
+    """Remove the items, tables, views, statuses and fingerprints of the insights that have no folder any more."""
     return _emit(retire_deleted(_workspace(spark, options), scan_files(spark, options.definitions)), options)
 
 
@@ -131,6 +132,18 @@ def _api(spark: SparkSession, options: argparse.Namespace) -> int:
     return _emit(stored_entries(_workspace(spark, options, read_only=True)), options)
 
 
+def _saved(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List the saved queries, or run the named one."""
+    workspace = _workspace(spark, options, read_only=True)
+    return _emit(workspace.scan_table(options.name) if options.name else workspace.saved_queries(), options)
+
+
+def _save(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Save a query under a name, replacing any of that name."""
+    _workspace(spark, options).publish_view(options.name, options.statement)
+    return 0
+
+
 def _get(spark: SparkSession, options: argparse.Namespace) -> int:
     """Look one key up: in a built insight, in a loaded store, or with --column in any table."""
     workspace, name = _workspace(spark, options, read_only=True), options.insight
@@ -153,7 +166,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     rows = workspace.run_sql(options.statement, dict(options.parameter))
     if not options.archive:
         return _emit(rows, options)
-    print(export_results(rows, f"{workspace.root}/results", options.archive, _now()))
+    print(export_results(rows, f"{workspace.root}/results", options.archive, utc_now()))
     return 0
 
 
@@ -192,10 +205,6 @@ def _emit_outcomes(report: DataFrame, options: argparse.Namespace) -> int:
     return int(not report.where(F.col("outcome").isin(*_BAD_OUTCOMES)).isEmpty())
 
 
-def _now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
-
-
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -236,6 +245,11 @@ def _parser() -> argparse.ArgumentParser:
     add("compact", _compact, stored)
     add("leftovers", _leftovers, stored)
     add("load-all", _load_all, defined).add_argument("exports", help="folder with one subfolder per insight")
+    add("saved", _saved, stored).add_argument("name", nargs="?")
+
+    save = add("save", _save, stored)
+    save.add_argument("name")
+    save.add_argument("statement")
 
     refresh = add("refresh", _refresh, defined)
     refresh.add_argument("--parallel", type=int, default=6, help="insights to build at once")

@@ -12,8 +12,12 @@ from pyspark.sql import types as T
 _STRING_OR_NUMBER = r'"((?:[^"\\]++|\\.)*+)"|(-?\d[\d.eE+-]*+)'
 # A whole string in group 1, or else the start of an over-long run of digits in group 2.
 _STRING_OR_LONG_DIGITS = r'("(?:[^"\\]++|\\.)*+")|(?<!\d)(\d{300})\d++'
-# The limits of Spark's JSON parser: characters in a number, levels of nesting, and characters in a name or string.
-_LONGEST_NUMBER, _DEEPEST_NESTING, _LONGEST_NAME, _LONGEST_STRING = 1_000, 1_000, 50_000, 20_000_000
+# Spark's JSON parser stops at numbers of 1,000 characters and at 1,000 levels. Half its other limits are safe
+# for any characters: those on the length of a member's name and of a string.
+_LONGEST_NUMBER, _LEVELS_PER_LAYER, _LONGEST_NAME, _LONGEST_STRING = 1_000, 500, 24_999, 9_999_999
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+# All that follows the last match, up to and including the next bracket outside a string.
+_UP_TO_BRACKET = r'(?s)\G(?:"(?:[^"\\]++|\\.)*+"|[^"\[\]{}]++)*+[\[\]{}]'
 # Anything nearer to zero is zero in every decimal type.
 _BELOW_ANY_SCALE = 1e-40
 # How the name of a variant's type begins, for each JSON type other than number.
@@ -26,19 +30,47 @@ def parse(text: Column) -> Column:
     return F.coalesce(F.try_parse_json(text), F.when(F.length(text) > _LONGEST_NUMBER, F.try_parse_json(shortened)))
 
 
-def is_beyond_parser(text: Column) -> Column:
-    """Whether `parse` may refuse a text for its size alone: its depth, or the length of a name or string."""
+def parse_record(text: Column) -> Column:
+    """`parse` for JSON of any depth and size. Only a long text that the parser has refused takes the slower way.
 
-    def step(state: Column, bracket: Column) -> Column:
-        depth = state[0] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
-        return F.array(depth, F.greatest(depth, state[1]))
+    All of it is checked, but the variant then has null for what lies over 500 levels deep and for a string
+    of ten million characters, and keeps the first 24,999 characters of a member's name.
+    """
+    short_name, short_string = (f'"{_CHARACTER}{{0,{most}}}+"' for most in (_LONGEST_NAME, _LONGEST_STRING))
+    no_long_name = rf'(?:[^"]++|{short_name}|"{_CHARACTER}*+"(?!\s*+:))*+'
+    up_to_long_name = rf'\G({no_long_name}"{_CHARACTER}{{{_LONGEST_NAME}}}+){_CHARACTER}++"'
+    shortened = F.regexp_replace(F.regexp_replace(text, _STRING_OR_LONG_DIGITS, "$1$2"), up_to_long_name, '$1"')
+    shortened = F.regexp_replace(shortened, rf'\G((?:[^"]++|{short_string})*+)"{_CHARACTER}++"', "$1 null ")
+    in_layers = F.transform(F.array(shortened), _parse_in_layers)[0]
+    return F.coalesce(F.try_parse_json(text), F.when(F.length(text) > _LONGEST_NUMBER, in_layers))
+
+
+def _parse_in_layers(text: Column) -> Column:
+    """Cut out each value that begins a new layer of levels, parse it alone, and leave null where it was valid."""
+
+    def step(state: Column, run: Column) -> Column:
+        layers, start, end = state["layers"], state["start"], state["end"] + F.length(run)
+        opens = run.endswith("[") | run.endswith("{")
+        depth = state["depth"] + F.when(opens, 1).otherwise(-1)
+        outside = F.least(depth, state["depth"])
+        crosses, next_start = (outside > 0) & (outside % _LEVELS_PER_LAYER == 0), end + (~opens).cast("int")
+        so_far = F.concat(layers[0], F.substr(text, start, next_start - start))
+        stand_in = F.nvl2(F.try_parse_json(so_far), F.lit(" null "), F.lit("?"))
+        deeper = F.concat(F.array(F.lit(""), so_far), F.slice(layers, 2, F.size(layers)))
+        higher = F.concat(F.array(F.concat(F.get(layers, 1), stand_in)), F.slice(layers, 3, F.size(layers)))
+        return F.struct(
+            F.when(crosses & opens, deeper).when(crosses, higher).otherwise(layers).alias("layers"),
+            F.when(crosses, next_start).otherwise(start).alias("start"),
+            end.alias("end"),
+            depth.alias("depth"),
+        )
+
+    def finish(state: Column) -> Column:
+        outermost = F.concat(state["layers"][0], F.substr(text, state["start"]))
+        return F.when(state["depth"] == 0, F.try_parse_json(outermost))
 
-    brackets = F.regexp_extract_all(F.regexp_replace(text, _STRING_OR_NUMBER, ""), F.lit(r"[\[\]{}]"), 0)
-    return (F.length(text) > _DEEPEST_NESTING) & (
-        (F.length(text) > _LONGEST_STRING)
-        | text.rlike(rf'"[^"]{{{_LONGEST_NAME},}}+"\s*:')
-        | (F.aggregate(brackets, F.lit([0, 0]), step)[1] > _DEEPEST_NESTING)
-    )
+    first = F.expr("named_struct('layers', array(''), 'start', 1, 'end', 0, 'depth', 0)")
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_UP_TO_BRACKET), 0), first, step, finish)
 
 
 def members(value: Column) -> Column:

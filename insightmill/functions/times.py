@@ -4,10 +4,17 @@
 saving gap. These expressions never leave `timestamp_ntz`.
 """
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def utc_now() -> datetime:
+    """The time in UTC, without a zone, as all stored times are."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def hours(count: int) -> Column:
     """An interval of whole hours."""
     return F.expr(f"INTERVAL {count:d} HOURS")

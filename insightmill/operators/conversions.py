@@ -21,6 +21,11 @@ class UnsupportedColumn(ValueError):
     """The lookup API has no type for a column."""
 
 
+def column_named(schema: T.StructType, name: str | None) -> T.StructField | None:
+    """The column with this name in any case, if there is one."""
+    return next((column for column in schema if name is not None and column.name.lower() == name.lower()), None)
+
+
 def stringify_rows(rows: DataFrame, keep: Collection[str] = ()) -> DataFrame:
     """Every column outside `keep` as text. Null stays null, nested values become JSON, and bytes hex."""
     return rows.selectExpr(

@@ -92,11 +92,11 @@ def sized(
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """`written` for bulky rows: they are kept only until the block ends."""
+def staged(rows: DataFrame, *metrics: Column) -> Iterator[Sized]:
+    """`sized` for bulky rows: they are written as Parquet, and kept only until the block ends."""
     path = files.scratch_path(rows.sparkSession, "rows")
     try:
-        yield written(rows, path)
+        yield sized(rows, *metrics, store=lambda observed: written(observed, path))
     finally:
         files.discard(rows.sparkSession, path)
 

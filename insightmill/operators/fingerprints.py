@@ -10,37 +10,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.functions.text import quoted
+from insightmill.operators.execution import sized
+from insightmill.operators.keyed import split_by_keys
 
 POSITIONS_PER_BLOCK = 256
+MAX_JOINED_BYTES = 16 * 2**20
 
+_BYTES_PER_PART = 64
 _DIGESTS = "key string, part_count bigint, byte_count bigint, csum string"
 _DIGESTS_PER_BATCH = 10_000
 
 
-def fingerprint(parts: DataFrame, key: str, order: str, content: str) -> DataFrame:
+def fingerprint(
+    parts: DataFrame, key: str, order: str, content: str, max_joined_bytes: int = MAX_JOINED_BYTES
+) -> DataFrame:
     """Per key, the hex MD5 of its parts, joined in ascending `order` with no separator.
 
     `order` is an integer that tells a key's parts apart, and `content` is text or bytes. Repeated
     rows count once, and null adds no bytes. Gives the key, `part_count`, `byte_count` and `csum`.
 
-    Dropping repeats, sorting and joining are done in blocks of neighbouring positions, so that work
-    is spread even for one huge key. MD5 itself cannot be split: each key's blocks are then streamed
-    through one running hash, and are never in memory together.
+    The keys are weighed first. One with at most `max_joined_bytes` is joined and hashed by a single
+    ordered aggregate, in one shuffle. Only larger ones, if there are any, are streamed through Python.
     """
     rows = parts.select(
         F.col(quoted(key)).cast("string").alias("key"),
         F.col(quoted(order)).alias("position"),
         F.col(quoted(content)).cast("string").alias("content"),
     )
+    weight = F.sum(F.zeroifnull(F.octet_length("content")) + _BYTES_PER_PART).alias("weight")
+    oversized = sized(rows.groupBy("key").agg(weight).where(F.col("weight") > max_joined_bytes))
+    if oversized.row_count:
+        large, small = split_by_keys(rows, oversized, "key")
+        digests = _joined_digests(small).union(_streamed_digests(large))
+    else:
+        digests = _joined_digests(rows)
+    return digests.select(F.col("key").cast(parts.schema[key].dataType).alias(key), "part_count", "byte_count", "csum")
+
+
+def _joined_digests(rows: DataFrame) -> DataFrame:
+    whole = "coalesce(listagg(binary(content)) WITHIN GROUP (ORDER BY position, content), X'')"
+    measures = "count(*) AS part_count", f"bigint(length({whole})) AS byte_count", f"md5({whole}) AS csum"
+    return rows.repartition("key").distinct().groupBy("key").agg(*map(F.expr, measures))
+
+
+def _streamed_digests(rows: DataFrame) -> DataFrame:
+    """Repeats are dropped and parts joined in blocks of neighbouring positions, which spreads even one huge key.
+
+    MD5 itself cannot be split: each key's blocks then pass through one running hash, one at a time.
+    """
     blocks = (
         rows.groupBy("key", F.expr(f"position DIV {POSITIONS_PER_BLOCK} AS block"))
         .agg(F.expr("sort_array(collect_set(struct(position, content))).content AS parts"))
         .selectExpr("key", "block", "size(parts) AS part_count", "CAST(concat_ws('', parts) AS binary) AS content")
     )
     in_order = blocks.repartition("key").sortWithinPartitions("key", "block").drop("block")
-    return in_order.mapInArrow(_block_hasher(), _DIGESTS).select(
-        F.col("key").cast(parts.schema[key].dataType).alias(key), "part_count", "byte_count", "csum"
-    )
+    return in_order.mapInArrow(_block_hasher(), _DIGESTS)
 
 
 def _block_hasher() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

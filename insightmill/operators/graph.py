@@ -68,6 +68,8 @@ def _run(start: DataFrame | Sized, links: Sized, step: _Step) -> Iterator[Sized]
 
 
 def _settle(start: DataFrame | Sized, links: Sized, step: _Step) -> Sized:
+    if isinstance(start, Sized) and not links.row_count:
+        return start
     return deque(_run(start, links, step), maxlen=1).pop()
 
 
@@ -133,6 +135,16 @@ def evaluate_in_order(nodes: DataFrame, evaluate: Callable[[Column, Column], Col
     return _settle(start, links, step).rows.select("node", "state.own", "state.need_count", "state.value")
 
 
+def waves(nodes: DataFrame) -> DataFrame:
+    """`(node, need_count, wave)` for rows of `(node, needs)`: one more than its needs' latest wave, or 0 without any.
+
+    The wave is null for a node that would wait forever.
+    """
+    numbered = nodes.selectExpr("node", "0 AS own", "needs")
+    ordered = evaluate_in_order(numbered, lambda first, inputs: F.coalesce(F.array_max(inputs) + 1, first))
+    return ordered.selectExpr("node", "need_count", "value AS wave")
+
+
 def _shuffled_labels(nodes: DataFrame, name: str, seed: int | str) -> DataFrame:
     """Start each node with its name, behind a hash, so that no order of names is a worst case."""
     label = f"named_struct('rank', xxhash64({name}, {seed}), 'name', {name}) AS state"

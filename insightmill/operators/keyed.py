@@ -1,6 +1,7 @@
 """Rows by key: look them up, keep the latest, and merge updates in."""
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from typing import Any, NamedTuple
 
@@ -9,10 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from insightmill.functions.text import quoted
-from insightmill.operators.conversions import sort_key
+from insightmill.operators.conversions import as_text, column_named, sort_key
 from insightmill.operators.execution import Sized, sized
 from insightmill.operators.joins import fits_broadcast, join_many_to_one
 
+# Up to this many wanted keys, of this many bytes in all, are put into the scan as literals.
+MAX_LISTED_KEYS, _MAX_LISTED_BYTES = 1_000, 2**20
+# The types in which equal values have one spelling and one stored form, and what that spelling looks like.
+_EXACT_TYPES = (T.StringType, T.IntegralType, T.DecimalType, T.BooleanType, T.DateType, T.TimestampNTZType)
+_PLAIN_SPELLING = re.compile(rb"[-+\d.: ]{1,60}|true|false")
+# ORC keeps earlier dates by the Julian calendar, so its indexes would miss them.
+_FIRST_SAFE_YEAR = b"1583"
+
 Keys = str | Sequence[str]
 Merge = Callable[[Column, Column], dict[str, Column]]
 
@@ -30,8 +39,33 @@ def key_list(key: Keys) -> list[str]:
 
 
 def filter_by_key(rows: DataFrame, key: str, value: Any) -> DataFrame:
-    """The rows whose key equals the value exactly. The value is a literal, never part of SQL text."""
-    return rows.where(F.col(quoted(key)) == F.lit(value))
+    """The rows whose key equals the value exactly. The value is a literal, and can never be read as SQL.
+
+    Text matches a key of any type that `as_text` spells that way, so '7' finds 7, but '07' and 'x' nothing.
+    """
+    column = column_named(rows.schema, key)
+    if not isinstance(value, str) or not column or isinstance(column.dataType, T.StringType):
+        return rows.where(F.col(quoted(key)) == F.lit(value))
+    return rows.where(may_be_spelled(column, [value.encode()]) & (F.expr(as_text(column)) == value))
+
+
+def may_be_spelled(column: T.StructField, spellings: Iterable[bytes]) -> Column:
+    """A test that every value with one of these spellings passes, and that a scan can answer from its indexes.
+
+    The texts are cast to the column's type. Casting the column to text would hide the test from the scan.
+    """
+    kind = column.dataType
+    possible = [text for text in spellings if isinstance(kind, T.StringType) or _PLAIN_SPELLING.fullmatch(text)]
+    if not isinstance(kind, _EXACT_TYPES) or (kind == T.DateType() and min(possible, default=b"2") < _FIRST_SAFE_YEAR):
+        return F.lit(True)
+
+    def value(text: bytes) -> str:
+        return f"TRY_CAST(CAST(X'{text.hex()}' AS string) AS {kind.simpleString()})"
+
+    # The ORC reader fails on a null in the list, so a text that is no such value gives way to one that is.
+    spare = value(b"2000" if isinstance(kind, (T.DateType, T.TimestampNTZType)) else b"0")
+    values = map(value, possible) if kind == T.StringType() else (f"nvl({value(text)}, {spare})" for text in possible)
+    return F.expr(f"{quoted(column.name)} IN ({', '.join(values)})") if possible else F.lit(False)
 
 
 def orderable_columns(rows: DataFrame) -> list[str]:
@@ -46,12 +80,37 @@ def first_match(rows: DataFrame, key: str, value: Any, order: Keys = ()) -> Data
     return filter_by_key(rows, key, value).orderBy(*map(quoted, order)).limit(1)
 
 
-def lookup_keys(table: DataFrame | Sized, requests: DataFrame, key: Keys) -> DataFrame:
+def measure_requests(requests: DataFrame, key: str, *metrics: Column) -> Sized:
+    """Store requests for `lookup_keys`, and estimate in the same pass how many keys they ask for."""
+    return sized(requests, F.approx_count_distinct(F.col(quoted(key)).cast("string"), 0.1).alias("keys"), *metrics)
+
+
+def lookup_keys(table: DataFrame | Sized, requests: DataFrame | Sized, key: Keys) -> DataFrame:
     """Each request with the columns of its item in a table of unique keys; a miss gives nulls.
 
-    Against a large table the requests are measured first, so that a few of them never shuffle it.
+    The cost follows the requests. A few distinct keys become literals of the scan, which then opens only
+    their buckets and skips to their stripes. More are broadcast, if their size allows. Any number are sent
+    to the table's buckets: a table that is bucketed by its one key column is never shuffled.
     """
-    return join_many_to_one(requests if fits_broadcast(table) else sized(requests), table, key_list(key), "left")
+    keys = key_list(key)
+    if not isinstance(requests, Sized):
+        if fits_broadcast(table):
+            return join_many_to_one(requests, table, keys, "left")
+        requests = measure_requests(requests, keys[0])
+    column = column_named((table.rows if isinstance(table, Sized) else table).schema, keys[0])
+    if (spellings := _listed_keys(requests, column)) is not None:
+        table = table.where(may_be_spelled(column, spellings))
+    return join_many_to_one(requests, table, keys, "left")
+
+
+def _listed_keys(requests: Sized, column: T.StructField) -> list[bytes] | None:
+    """The spellings of the wanted keys, if they are few and of the column's own type."""
+    asked = column_named(requests.rows.schema, column.name)
+    if requests.metrics.get("keys", requests.row_count) > MAX_LISTED_KEYS or asked.dataType != column.dataType:
+        return None
+    distinct = requests.rows.selectExpr(f"binary({as_text(column)}) AS key").dropna().distinct()
+    few = f"count(*) <= {MAX_LISTED_KEYS} AND coalesce(sum(length(key)), 0) <= {_MAX_LISTED_BYTES}"
+    return distinct.limit(MAX_LISTED_KEYS + 1).selectExpr(f"IF({few}, collect_list(key), NULL)").collect()[0][0]
 
 
 def latest_per_key(rows: DataFrame, key: Keys, order: Keys) -> DataFrame:

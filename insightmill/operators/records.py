@@ -22,13 +22,10 @@ class Screened(NamedTuple):
 
 
 def check_json(lines: DataFrame, column: str = "line_text") -> DataFrame:
-    """Add `record`, the parsed line, and `reason`: 'short_line', 'bad_json' or null.
-
-    A line that may be JSON, but is nested too deeply or too long for the parser, is 'beyond_limits'.
-    """
-    unparsed = F.when(J.is_beyond_parser(F.col(column)), "beyond_limits").otherwise("bad_json")
-    reason = F.when(F.length(column) < MIN_LINE_LENGTH, "short_line").when(F.isnull("record"), unparsed)
-    return with_column_once(lines, "record", J.parse(F.col(column))).withColumn("reason", reason)
+    """Add `record`, the parsed line, and `reason`: 'short_line', 'bad_json' or null. JSON must be valid UTF-8."""
+    reason = F.when(F.length(column) < MIN_LINE_LENGTH, "short_line").when(F.isnull("record"), "bad_json")
+    record = F.when(F.is_valid_utf8(column), J.parse_record(F.col(column)))
+    return with_column_once(lines, "record", record).withColumn("reason", reason)
 
 
 def check_key(records: DataFrame, key: str | Column, *, numeric_keys: bool = False) -> DataFrame:
@@ -78,8 +75,8 @@ def parse_json_decimal(rows: DataFrame, column: str, schema: str | T.StructType)
     """
     fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     text, found, spelled = F.col(column), F.col("_found"), F.col("_spelled")
-    objects = with_column_once(rows, "_found", J.parse_object(text)).where(F.isnotnull(found))
-    objects = with_column_once(objects, "_spelled", J.parse_object(J.quote_numbers(text))).drop(column)
+    objects = with_column_once(rows, "_found", J.members(J.parse_record(text))).where(F.isnotnull(found))
+    objects = with_column_once(objects, "_spelled", J.members(J.parse_record(J.quote_numbers(text)))).drop(column)
     typed = {
         f.name: J.typed_value(J.member(found, f.name), J.member(spelled, f.name), f.dataType) for f in fields
     }

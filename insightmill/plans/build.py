@@ -8,19 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.functions import status as S
+from insightmill.functions.text import quoted
+from insightmill.operators.conversions import column_named
+from insightmill.operators.execution import sized
 from insightmill.operators.sizing import bucket_count
 from insightmill.plans import control, definitions
 from insightmill.plans.api_entries import derive_entry
-from insightmill.plans.build_log import BUILT, CLEARED, FAILED, BuildLog
+from insightmill.plans.build_log import BUILT, CLEARED, FAILED, RETIRED, BuildLog
+from insightmill.plans.item_store import ITEMS, ItemStore
 from insightmill.plans.keyed_tables import (
     EXPORT_SUFFIX,
     KEYED_SUFFIX,
     REJECTS_SUFFIX,
     VIEW_SUFFIX,
+    drop_keyed_tables,
     export_json_buckets,
-    load_keyed_table,
+    key_column,
+    load_lines,
 )
-from insightmill.sources.layouts import Layout
+from insightmill.sources.json_lines import scan_own_export
+from insightmill.sources.layouts import Layout, bloom_filter_on
 from insightmill.sources.workspace import Change, Workspace, is_valid_name, parse_columns
 
 KEYED, PLAIN = "keyed", "plain"
@@ -78,17 +85,23 @@ def build_insight(
     written last. A failure is logged and raised as `BuildFailed`. The hooks get the insight's name.
     """
     name, log = definition.name, log or BuildLog(workspace)
-    log.record(name, CLEARED)
+    log.record(name, CLEARED, csum=definition.csum)
     try:
         _prepare(workspace, definition)
+        loses_items = not definition.keyed and workspace.has_view(name + KEYED_SUFFIX)
         with Change(workspace, lambda: before_publish(name)) as change:
             selected, ddl = workspace.query(_text(definition.query)), _text(definition.ddl)
-            entry = derive_entry(parse_columns(ddl), definition.key, definition.keyed)
+            declared = parse_columns(ddl)
+            entry = derive_entry(declared, definition.key, definition.keyed)
             properties = {_STORAGE_PROPERTY: KEYED if definition.keyed else PLAIN, **entry.as_properties()}
-            row_count = change.write(name, selected, Layout(properties=properties), ddl=ddl)
+            index = bloom_filter_on(key.name) if (key := column_named(declared, definition.key)) else {}
+            row_count = change.write(name, selected, Layout(options=index, properties=properties), ddl=ddl)
             rows = change.read(name)
             item_count = _export_and_load(change, definition, rows, row_count) if definition.keyed else None
-        workspace.publish_view(name + VIEW_SUFFIX, f"SELECT * FROM {workspace.qualified(name)}")
+        workspace.publish_view(name + VIEW_SUFFIX, f"SELECT * FROM {quoted(name)}")
+        if loses_items:
+            ItemStore(workspace).remove(sized(workspace.spark.sql("SELECT :name AS insight_name", {"name": name})))
+            drop_keyed_tables(workspace, name)
         before_marker(name)
     except Exception as error:
         log.record(name, FAILED, csum=definition.csum, error=error_summary(error))
@@ -110,6 +123,15 @@ def run_workflow(workspace: Workspace, definition: Definition) -> None:
     build_insight(workspace, definition, log, before_marker=mark_processed)
 
 
+def drop_insight(workspace: Workspace, name: str, log: BuildLog) -> None:
+    """Drop a built insight's views and tables, and forget its builds. The table with the API entry goes last."""
+    log.record(name, RETIRED)
+    if workspace.has_view(name + KEYED_SUFFIX):
+        drop_keyed_tables(workspace, name)
+    workspace.drop_view(name + VIEW_SUFFIX)
+    workspace.drop_table(name)
+
+
 def storage_of(workspace: Workspace, name: str) -> str | None:
     """`KEYED` or `PLAIN`, as the insight was last built; None if no insight of that name has a table."""
     version = workspace.version(name) if is_valid_name(name) else None
@@ -130,21 +152,18 @@ def _text(content: str | bytes) -> str:
 def _prepare(workspace: Workspace, definition: Definition) -> None:
     """Refuse a name that would replace another kind of table, and drop what a stopped build left."""
     name = definition.name
-    if name.lower() in control.CONTROL_TABLES or name.lower().endswith((KEYED_SUFFIX, REJECTS_SUFFIX, VIEW_SUFFIX)):
+    is_derived = name.lower().endswith((KEYED_SUFFIX, REJECTS_SUFFIX, VIEW_SUFFIX))
+    if is_derived or name.lower() in control.CONTROL_TABLES or name.lower().partition("__")[0] == ITEMS:
         raise ValueError(f"the name {name!r} is reserved")
     if workspace.version(name) and not storage_of(workspace, name):
         raise ValueError(f"the name {name!r} is taken by a table that is no insight")
     if definition.keyed and storage_of(workspace, name + EXPORT_SUFFIX):
         raise ValueError(f"the export would replace the insight {name + EXPORT_SUFFIX!r}")
-    for suffix in ("", EXPORT_SUFFIX, KEYED_SUFFIX, REJECTS_SUFFIX) if definition.keyed else ("",):
-        workspace.discard_leftovers(name + suffix, grace=True)
+    workspace.discard_unpublished(name)
 
 
 def _export_and_load(change: Change, definition: Definition, rows: DataFrame, row_count: int) -> int:
     name = definition.name
-    key = {column.lower(): column for column in rows.columns}.get((definition.key or "").lower())
-    if key is None:
-        raise ValueError(f"keyed storage needs an insight_key from the column list, not {definition.key!r}")
-    buckets = export_json_buckets(change, rows, name, key, bucket_count(row_count))
-    export = change.folder(name + EXPORT_SUFFIX)
-    return load_keyed_table(change, export, name, key, rows.schema, buckets=buckets, numeric_keys=True).items
+    export_json_buckets(change, rows, name, key_column(rows.schema, definition.key).name, bucket_count(row_count))
+    lines = scan_own_export(rows.sparkSession, change.folder(name + EXPORT_SUFFIX))
+    return load_lines(change, lines, name, definition.key, rows.schema, numeric_keys=True).items

@@ -18,9 +18,12 @@ from insightmill.sources import files
 from insightmill.sources.workspace import Workspace
 
 CLEARED, BUILT, FAILED, BLOCKED, RESTORED = "cleared", "built", "failed", "blocked", "restored"
+# After this event an insight counts as never built.
+RETIRED = "retired"
 # A run reads at most about this many files of the log, however long that is.
 FILES_PER_DIGEST = 24
 
+_SETTLED_AT = f"IF(event IN ('{BUILT}', '{RETIRED}'), logged_at, NULL)"
 _COLUMNS = """insight_name string, event string, run_id string, logged_at bigint, csum string,
     row_count bigint, column_count int, item_count bigint, unservable_columns array<string>, error string"""
 
@@ -62,7 +65,7 @@ class BuildLog:
                 files.discard(self.spark, path)
 
     def clear_markers(self, insights: DataFrame) -> None:
-        """Clear the completion marker of every `insight_name` in a table."""
+        """Clear the completion marker of every `insight_name` in a table, noting the `csum` to build if it has one."""
         self._record_rows(CLEARED, insights)
 
     def restore_markers(self, insights: DataFrame) -> None:
@@ -74,7 +77,7 @@ class BuildLog:
         paths = self._recent_paths()
         if len(paths) <= FILES_PER_DIGEST:
             return
-        last_build = f"max_by(entry, IF(event = '{BUILT}', logged_at, NULL))"
+        last_build = f"max_by(entry, {_SETTLED_AT})"
         needed = F.expr(f"array_compact(array(max_by(entry, logged_at), {last_build})) AS needed")
         by_insight = self._read(paths).selectExpr("*", "struct(*) AS entry").groupBy("insight_name")
         draft = files.fresh_path(self._digests, "_draft")
@@ -98,7 +101,7 @@ class BuildLog:
             .groupBy("insight_name")
             .agg(
                 F.expr("max_by(struct(event, csum), logged_at) AS last"),
-                F.expr(f"max_by({build}, IF(event = '{BUILT}', logged_at, NULL)) AS built"),
+                F.expr(f"max_by(IF(event = '{BUILT}', {build}, NULL), {_SETTLED_AT}) AS built"),
                 F.expr(f"max_by(struct(event, error), IF(run_id = '{self.run_id}', logged_at, NULL)) AS this_run"),
             )
         )
@@ -120,7 +123,8 @@ class BuildLog:
 
     def _record_rows(self, event: str, insights: DataFrame) -> None:
         stamp = self._stamp(event)
-        entries = insights.select("insight_name", *(F.lit(value).alias(name) for name, value in stamp.items()))
+        known = [name for name in ("insight_name", "csum") if name in insights.columns]
+        entries = insights.select(*known, *(F.lit(value).alias(name) for name, value in stamp.items()))
         entries.write.json(f"{self.folder}/{stamp['logged_at']}-{self.run_id}")
 
     def _write(self, moment: int, lines: str) -> str:

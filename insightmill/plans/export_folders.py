@@ -6,94 +6,113 @@
 The time is in microseconds since 1970. Names may be percent-encoded, and a closing `%` is no part of one.
 """
 
-from datetime import UTC, datetime
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from insightmill.functions.times import utc_now
 from insightmill.operators.execution import sized
 from insightmill.operators.joins import join_many_to_one
 from insightmill.plans import definitions
+from insightmill.plans.export_lines import EXPORT
 from insightmill.plans.item_store import ItemStore
-from insightmill.sources import files
-from insightmill.sources.folders import listed_files, relative_path, url_decoded, write_files
-from insightmill.sources.json_lines import scan_json_lines
+from insightmill.sources.folders import list_tree, write_files
+from insightmill.sources.json_lines import holds_lines
 
-LOADED = "loaded"
+LOADED, DAMAGED, EMPTY = "loaded", "damaged", "empty"
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
-_PATH = r"(?s)\A([^/]+)/(?:at=(-?\d{1,18})&key=([^/]+)/)?(.+)"
+_PATH = r"(?s)\A([^/]+)/(?:at=(-?\d{1,18})&key=([^/]+)/)?(.*)"
+
+
+def name_for_path(text: Column) -> Column:
+    """Any text as one name in a path, which is neither empty, nor a pattern, nor hidden from other tools."""
+    # Encoding leaves no slash, so slashes can mark the two ends.
+    name = F.concat(F.lit("/"), F.url_encode(text), F.lit("/"))
+    for part, escape in (("+", "%20"), ("*", "%2A"), ("/_", "%5F"), ("/.", "%2E"), ("//", "%"), ("/", "")):
+        name = F.replace(name, F.lit(part), F.lit(escape))
+    return name
+
+
+def name_from_path(name: Column) -> Column:
+    """What a name in a path stands for. A plus sign stays, as does a whole name with a malformed escape."""
+    bare = F.replace(F.regexp_replace(name, r"%+(\.gz)?\z", ""), F.lit("+"), F.lit("%2B"))
+    return F.coalesce(F.try_url_decode(bare), name)
 
 
 def write_export_folders(lines: DataFrame, root: str, *, labelled: bool = False) -> str:
     """Write each `input_file` of export lines as a gzip file under a new folder, and return `root`.
 
-    Repeated lines are written once. With `labelled`, each export gets a folder that names its time and key.
+    Repeated lines are written once. With `labelled`, a file goes to a folder that names the time of its
+    export and the least `key_name` of its lines.
     """
+    file = [*EXPORT, "input_file"]
     time = F.expr("unix_micros(timestamp(string(exported_at) || 'Z'))")
-    label = [F.format_string("at=%d&key=%s", time, _encoded("key_name"))] if labelled else []
-    name = F.concat(_encoded("input_file"), F.expr("IF(endswith(input_file, '.gz'), '', '%.gz')"))
-    path = F.concat_ws("/", _encoded("insight_name"), *label, name).alias("file_path")
-    pieces = lines.select(path, F.col("line_no").alias("place"), F.concat("line_text", F.lit("\n")).alias("content"))
-    return write_files(pieces, root, "gzip", text=True)
+    label = [F.format_string("at=%d&key=%s", time, name_for_path(F.min("key_name")))] if labelled else []
+    name = F.concat(name_for_path(F.col("input_file")), F.expr("IF(endswith(input_file, '.gz'), '', '%.gz')"))
+    path = F.concat_ws("/", name_for_path(F.col("insight_name")), *label, name).alias("file_path")
+    placed = join_many_to_one(lines, sized(lines.groupBy(file).agg(path)), file)
+    pieces = placed.selectExpr("file_path", "line_no AS place", r"line_text || '\n' AS content")
+    return write_files(pieces, root, "gzip")
 
 
-def load_export_folders(store: ItemStore, root: str, listing: DataFrame | None = None) -> DataFrame:
-    """Load every insight's files under `root`, and report `(insight_name, outcome, file_count)`.
+def configured_keys(listing: DataFrame) -> DataFrame:
+    """`(insight_name, key_name, refusal)` for each config of a definitions folder, parked or not.
 
-    Files without a label replace their insight's items as of now, keyed as its config in `listing`
-    says. The outcome is 'loaded', or else 'no_folder', 'no_config', 'bad_config', 'not_keyed' or 'no_key'.
+    The refusal is null for a keyed insight, or else 'bad_config', 'not_keyed' or 'no_key'.
     """
-    spark = store.workspace.spark
-    root = files.qualified(spark, root)
-    # Spark enters a folder that begins with an underscore or a dot only if it is named.
-    skipped = [f"{root}/{name}" for name, is_file in files.glob(spark, root, "[_.]*") if not is_file]
-    scanned = scan_json_lines(spark, root, *skipped)
-    found = sized(_judged(listed_files(scanned, root), listing))
-
-    taken = found.where(F.col("outcome") == LOADED)
-    lines = scanned.select(relative_path(F.col("input_file"), root).alias("file_path"), "position", "line_text")
-    store.load_scanned(join_many_to_one(lines, taken, ["file_path"]), taken.rows)
-    return found.rows.groupBy("insight_name", "outcome").agg(F.count("*").alias("file_count"))
-
-
-def _judged(paths: DataFrame, listing: DataFrame | None) -> DataFrame:
-    """What each path says about its file, and the `outcome` for it."""
-    folder, time, key, name = (F.nullif(F.regexp_extract("file_path", _PATH, n), F.lit("")) for n in (1, 2, 3, 4))
-    told = paths.select(
-        "file_path",
-        _decoded(folder).alias("insight_name"),
-        _decoded(name).alias("input_file"),
-        time.cast("bigint").alias("time"),
-        _decoded(key).alias("key"),
-    )
-    nothing = paths.where("false").selectExpr("file_path", "X'' AS file_bytes")
-    configs = definitions.config_files(nothing if listing is None else listing).withColumn("has_config", F.lit(True))
-    now = datetime.now(UTC).replace(tzinfo=None)
-    return told.join(definitions.with_settings(configs, "storage", "insight_key"), "insight_name", "left").selectExpr(
-        "file_path",
+    return definitions.with_settings(definitions.config_files(listing), "storage", "insight_key").selectExpr(
         "insight_name",
-        "input_file",
-        f"coalesce(timestampadd(MICROSECOND, time, {_EPOCH}), TIMESTAMP_NTZ '{now}') AS exported_at",
-        "coalesce(key, insight_key) AS key_name",
-        f"""CASE WHEN insight_name IS NULL THEN 'no_folder'
-                 WHEN key IS NOT NULL THEN '{LOADED}'
-                 WHEN has_config IS NULL THEN 'no_config'
-                 WHEN config IS NULL THEN 'bad_config'
+        "insight_key AS key_name",
+        f"""CASE WHEN config IS NULL THEN 'bad_config'
                  WHEN storage <> '{definitions.KEYED_STORAGE}' THEN 'not_keyed'
-                 WHEN insight_key IS NULL THEN 'no_key'
-                 ELSE '{LOADED}' END AS outcome""",
+                 WHEN insight_key IS NULL THEN 'no_key' END AS refusal""",
     )
 
 
-def _encoded(column: str) -> Column:
-    """Any text as one name in a path, which is neither empty, nor a pattern, nor hidden from Spark."""
-    # Encoding leaves no slash, so slashes can mark the two ends.
-    name = f"'/' || url_encode({column}) || '/'"
-    for text, escape in (("+", "%20"), ("*", "%2A"), ("/_", "%5F"), ("/.", "%2E"), ("//", "%"), ("/", "")):
-        name = f"replace({name}, '{text}', '{escape}')"
-    return F.expr(name)
+def load_export_folders(
+    store: ItemStore, root: str, keys: DataFrame | None = None, file_name: Callable[[Column], Column] = name_from_path
+) -> DataFrame:
+    """Load every insight's files under `root`, and report `(insight_name, outcome, file_count, damage)`.
 
+    Files without a label replace their insight's items as of now, under the `key_name` that `keys` has for
+    their `insight_name`; see `configured_keys`. `file_name` turns a path within an export into its `input_file`.
 
-def _decoded(name: Column) -> Column:
-    return F.coalesce(url_decoded(F.regexp_replace(name, r"%+(\.gz)?\z", "")), name)
+    `damage` lists each `(input_file, error)` that could not be read. If one is of the export that was due, the
+    outcome is 'damaged'. A folder without files is 'empty', and one without a key gets its refusal or
+    'no_config'. All these keep their old items and hold up no other insight. Loose files count as 'no_folder'.
+    """
+    tree = list_tree(store.workspace.spark, root)
+    keys = store.workspace.no_rows("insight_name string, key_name string") if keys is None else keys
+    found = sized(_described(tree.entries, keys, file_name))
+    damage = store.load_files(tree, found.where("refusal IS NULL AND (is_export OR error IS NOT NULL)"))
+
+    facts = found.rows.select("insight_name", "is_export", "refusal").unionByName(damage, allowMissingColumns=True)
+    outcome = f"""CASE WHEN bool_or(wanted) THEN '{DAMAGED}'
+                       WHEN bool_or(is_export AND refusal IS NULL) THEN '{LOADED}'
+                       WHEN bool_or(is_export) THEN min(refusal) ELSE '{EMPTY}' END AS outcome"""
+    listed = "sort_array(collect_list(struct(input_file, error)) FILTER (WHERE error IS NOT NULL)) AS damage"
+    return facts.groupBy("insight_name").agg(*map(F.expr, (outcome, "count_if(is_export) AS file_count", listed)))
+
+
+def _described(entries: DataFrame, keys: DataFrame, file_name: Callable[[Column], Column]) -> DataFrame:
+    """What the path of each file and folder says, and the `refusal` if it cannot be loaded."""
+    folder, time, key, name = (F.regexp_extract("file_path", _PATH, group) for group in (1, 2, 3, 4))
+    told = entries.select(
+        "file_path",
+        "error",
+        holds_lines().alias("is_export"),
+        F.when(folder != "", name_from_path(folder)).alias("insight_name"),
+        file_name(name).alias("input_file"),
+        time.try_cast("bigint").alias("time"),
+        F.when(key != "", name_from_path(key)).alias("key"),
+    )
+    refusal = "refusal" if "refusal" in keys.columns else "CAST(NULL AS string) AS refusal"
+    return told.join(keys.selectExpr("insight_name", "key_name", refusal), "insight_name", "left").selectExpr(
+        "* EXCEPT (time, key, key_name, refusal)",
+        f"coalesce(timestampadd(MICROSECOND, time, {_EPOCH}), TIMESTAMP_NTZ '{utc_now()}') AS exported_at",
+        "coalesce(key, key_name) AS key_name",
+        """CASE WHEN insight_name IS NULL THEN 'no_folder'
+                WHEN key IS NULL THEN coalesce(refusal, IF(key_name IS NULL, 'no_config', NULL)) END AS refusal""",
+    )

@@ -13,7 +13,7 @@ from insightmill.operators.execution import Sized, sized
 from insightmill.operators.joins import join_many_to_one
 from insightmill.operators.keyed import latest_per_key
 from insightmill.operators.records import check_json, check_key
-from insightmill.sources.json_lines import number_lines, scan_json_lines
+from insightmill.sources.json_lines import scan_json_lines
 
 EXPORT = ("insight_name", "exported_at")
 ITEM = ("insight_name", "item_key")
@@ -23,7 +23,7 @@ LINE = ("input_file", "line_no")
 
 def scan_export(spark: SparkSession, path: str, insight: str, key: str, exported_at: datetime) -> DataFrame:
     """The lines of one export, from its folder of gzip files."""
-    return number_lines(scan_json_lines(spark, path)).withColumns(
+    return scan_json_lines(spark, path).withColumns(
         {
             "insight_name": F.lit(insight),
             "key_name": F.lit(key),

@@ -1,20 +1,22 @@
-"""Keyed stores for many insights at once. Items are schemaless: each is its line, unchanged."""
+"""The one keyed store that builds, loaders, lookups and retirement share. Each item is its line, unchanged."""
 
 import time
 from contextlib import AbstractContextManager
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.operators.execution import Sized, side_by_side, sized, staged
+from insightmill.functions.text import sql_string
+from insightmill.functions.times import utc_now
+from insightmill.operators.execution import Sized, checkpointed, side_by_side, sized, staged
 from insightmill.operators.joins import join_many_to_one
 from insightmill.operators.keyed import latest_per_key
-from insightmill.plans.export_lines import EXPORT, ITEM, LINE, check_lines, lines_of, newest_exports, valid_lines
+from insightmill.plans.export_lines import EXPORT, ITEM, LINE, check_lines, lines_of, valid_lines
 from insightmill.sources.batches import BatchTable
-from insightmill.sources.groups import MAX_PARTS, PART, GroupedTable, Snapshot, with_parts
-from insightmill.sources.json_lines import number_lines
-from insightmill.sources.workspace import Workspace
+from insightmill.sources.folders import Tree
+from insightmill.sources.groups import ADDRESS, PART, GroupedTable, Reducer, Snapshot, named_parts
+from insightmill.sources.workspace import Change, Workspace
 
 ITEMS = "items"
 
@@ -29,6 +31,19 @@ def _as_items(checked: DataFrame) -> DataFrame:
     return checked.where("item_key IS NOT NULL").withColumnRenamed("line_text", "item").select(*_ITEM_COLUMNS)
 
 
+def _marked(rows: DataFrame | Sized, arriving: Sized) -> DataFrame:
+    """Lines or files, with `wanted` true for those of the arriving exports."""
+    return join_many_to_one(rows, arriving.select(*EXPORT, "true AS wanted"), EXPORT, "left")
+
+
+def _checked_once(marked: DataFrame, needed: str, *metrics: Column) -> AbstractContextManager[Sized]:
+    """Parse the lines a single time. Only bad ones and those `wanted` for the store keep their text."""
+    text = "IF(wanted OR reason IS NOT NULL, line_text, NULL) AS line_text"
+    errors = ["error"] if "error" in marked.columns else []
+    checked = check_lines(marked).where(needed)
+    return staged(checked.selectExpr(*EXPORT, *LINE, text, "item_key", "reason", "wanted", *errors), *metrics)
+
+
 class Quarantine:
     """The table of lines that no store accepts, each with its reason."""
 
@@ -50,12 +65,14 @@ class ItemStore:
 
     The content depends only on which lines were ever loaded, not on their order, their batches or
     their repeats. Any load can therefore be retried, and a late file never revives an old export.
-    A load writes only the insights in its batch, and readers see it all at once.
+    A load writes only the insights in its batch, and readers see it all at once. The first load fixes
+    the `buckets`: choose about one for each gigabyte of the largest load.
     """
 
-    def __init__(self, workspace: Workspace, name: str = ITEMS) -> None:
+    def __init__(self, workspace: Workspace, name: str = ITEMS, buckets: int | None = None) -> None:
         self.workspace, self.name = workspace, name
-        self._table = GroupedTable(workspace, name, _ITEM_DDL, ITEM, facts="exported_at timestamp_ntz")
+        facts = "exported_at timestamp_ntz, key_name string"
+        self._table = GroupedTable(workspace, name, _ITEM_DDL, ITEM, facts, buckets)
 
     @cached_property
     def quarantine(self) -> Quarantine:
@@ -63,28 +80,47 @@ class ItemStore:
         return Quarantine(self.workspace, f"{self.name}__rejects")
 
     def snapshot(self) -> Snapshot:
-        """The stores as they are now. Its groups are the insights, even empty ones, with their `exported_at`."""
+        """The stores as they are now. Each insight, even an empty one, has its `exported_at` and `key_name`."""
         return self._table.snapshot()
 
     def items(self) -> Sized:
         """`insight_name`, `item_key` and `item`, with the `exported_at` and line that it came from."""
         return self.snapshot().rows().select(*_ITEM_COLUMNS)
 
+    def replace(self, change: Change, insight: str, key: str, candidates: DataFrame, reduce: Reducer) -> int:
+        """With a change, make the reduced `(item_key, item, input_file, line_no)` an insight's items as of now."""
+        facts = f"{sql_string(insight)} AS insight_name", f"TIMESTAMP_NTZ '{utc_now()}' AS exported_at"
+        entry = self.workspace.spark.sql(f"SELECT {', '.join(facts)}, {sql_string(key)} AS key_name")
+        return self._table.replace(entry, candidates.selectExpr("*", *facts), reduce, change)
+
     def load(self, lines: DataFrame, load_id: int | None = None) -> None:
         """Take in lines: newer exports replace older ones in full, and bad lines go to quarantine."""
         arriving = self._arriving(lines)
-        with self._checked_once(lines, arriving, "wanted OR reason IS NOT NULL") as checked:
-            self._take(checked, arriving, load_id)
+        with _checked_once(_marked(lines, arriving), "wanted OR reason IS NOT NULL") as checked:
+            self._take(checked.rows, arriving, load_id)
 
-    def load_scanned(self, lines: DataFrame, exports: DataFrame) -> None:
-        """`load` whole files, reading each once. Their lines have a `position`, as `scan_json_lines` gives it.
+    def load_files(self, tree: Tree, files: Sized) -> DataFrame:
+        """`load` entries of a tree, each with its `insight_name`, `exported_at`, `key_name` and `input_file`.
 
-        `exports` names the batch's exports, also those without a line.
+        Returns `(insight_name, input_file, error, wanted)` for those that could not be read. An insight with a
+        `wanted` one, of the export that would have replaced its items, is left out of the load altogether.
         """
-        arriving = self._arriving(exports)
-        with self._checked_once(lines.withColumnRenamed("position", "line_no"), arriving, "true") as checked:
-            numbered = number_lines(checked.withColumnRenamed("line_no", "position"), [*EXPORT, "input_file"])
-            self._take(numbered, arriving)
+        arriving = self._arriving(files.rows)
+        marked = _marked(files, arriving).select("file_path", *EXPORT, "input_file", "key_name", "wanted", "error")
+        lines = tree.read_lines(marked.where("error IS NULL").drop("error"))
+        if tree.error_count:
+            lines = lines.unionByName(marked.where("error IS NOT NULL"), allowMissingColumns=True)
+        with _checked_once(lines, "wanted OR reason IS NOT NULL", F.count("error").alias("errors")) as stored:
+            checked = stored.rows
+            damage = checked.where("error IS NOT NULL").select("insight_name", "input_file", "error", "wanted")
+            if not stored.metrics["errors"]:
+                self._take(checked, arriving)
+                return damage.where("false")
+            damage = checkpointed(damage)
+            spoiled = sized(damage.where("wanted").select("insight_name").distinct())
+            sound = sized(join_many_to_one(arriving, spoiled, ["insight_name"], "left_anti"), named_parts())
+            self._take(join_many_to_one(checked.where("error IS NULL"), spoiled, ["insight_name"], "left_anti"), sound)
+            return damage
 
     def load_items(self, lines: DataFrame) -> None:
         """`load` without the quarantine, for lines that are cheap to scan. Replaced exports are not parsed."""
@@ -101,7 +137,8 @@ class ItemStore:
         if finished.row_count:
             lines = join_many_to_one(lines, finished, ["input_file"], "left_anti")
         run_no, arriving = self.workspace.version(record.name).number, self._arriving(lines)
-        with self._checked_once(lines, arriving, "true") as checked:
+        with _checked_once(_marked(lines, arriving), "true") as stored:
+            checked = stored.rows
             once = checked.selectExpr(*LINE, "reason IS NULL AS valid").distinct()
             counts = F.expr("count(*) AS lines_read"), F.expr("count_if(valid) AS lines_valid")
             per_file = once.groupBy("input_file").agg(*counts, F.lit(run_no).alias("run_no"))
@@ -115,29 +152,24 @@ class ItemStore:
         return record.select("input_file", "run_no", "lines_read", "lines_valid")
 
     def remove(self, insights: Sized) -> None:
-        """Remove the stores of these distinct `insight_name`s. No other insight's items are rewritten."""
+        """Remove the stores of these distinct `insight_name`s. No table holds any of their rows afterwards."""
         self._table.remove(insights)
 
-    def compact(self, max_parts: int = MAX_PARTS) -> None:
-        """Gather the items of many small loads. With 0, rewrite all, which also sheds every replaced item."""
-        self._table.compact(max_parts)
+    def compact(self) -> None:
+        """Write all items anew, which frees the space of those that were replaced since a load of many insights."""
+        self._table.compact()
 
     def _file_record(self) -> BatchTable:
         return BatchTable(self.workspace, f"{self.name}__files", _FILE_DDL, key=["input_file"])
 
     def _arriving(self, lines: DataFrame) -> Sized:
         """The batch's exports that are not outdated. One that is partly stored already has that `part_no`."""
-        stored = self.snapshot().groups.rows.withColumnRenamed("exported_at", "stored_at")
-        current = newest_exports(lines).dropna().join(stored, "insight_name", "left")
+        stored = self.snapshot().groups.rows.selectExpr("insight_name", "exported_at AS stored_at", PART)
+        exports = lines.groupBy(*EXPORT).agg(F.min("key_name").alias("key_name")).dropna(subset=EXPORT)
+        current = latest_per_key(exports, "insight_name", "exported_at").join(stored, "insight_name", "left")
         continued = f"IF(exported_at = stored_at, {PART}, NULL) AS {PART}"
-        return with_parts(current.where("stored_at IS NULL OR exported_at >= stored_at").selectExpr(*EXPORT, continued))
-
-    def _checked_once(self, lines: DataFrame, arriving: Sized, needed: str) -> AbstractContextManager[DataFrame]:
-        """Parse the lines a single time. Only bad ones and those `wanted` for the store keep their text."""
-        marked = join_many_to_one(lines, arriving.select(*EXPORT, "true AS wanted"), EXPORT, "left")
-        text = "IF(wanted OR reason IS NOT NULL, line_text, NULL) AS line_text"
-        checked = check_lines(marked).where(needed).selectExpr(*EXPORT, *LINE, text, "item_key", "reason", "wanted")
-        return staged(checked)
+        due = current.where("stored_at IS NULL OR exported_at >= stored_at")
+        return sized(due.selectExpr(*EXPORT, "key_name", continued), named_parts())
 
     def _take(self, checked: DataFrame, arriving: Sized, load_id: int | None = None) -> None:
         side_by_side(
@@ -150,7 +182,8 @@ class ItemStore:
         candidates = _as_items(checked)
         if arriving.metrics["parts"]:
             candidates = candidates.union(self.snapshot().rows(arriving).rows.select(*_ITEM_COLUMNS))
-        self._table.replace(arriving, latest_per_key(candidates, ITEM, LINE))
+        if arriving.row_count:
+            self._table.replace(arriving.rows, candidates, lambda rows: latest_per_key(rows, ADDRESS, LINE))
 
 
 class MergedStore:
@@ -169,14 +202,16 @@ class MergedStore:
 
     def merge(self, lines: DataFrame) -> None:
         """Upsert the valid lines. For each key, the latest line of the latest export wins whole."""
-        snapshot = self._table.snapshot()
-        touched = with_parts(lines.select("insight_name").distinct().join(snapshot.groups.rows, "insight_name", "left"))
+
+        def merged(rows: DataFrame) -> DataFrame:
+            latest = F.max(F.struct("exported_at", *LINE, "item", *ITEM)).alias("latest")
+            first = F.min("first_exported_at").alias("first_exported_at")
+            return rows.groupBy(ADDRESS).agg(latest, first).select(ADDRESS, "latest.*", "first_exported_at")
+
+        snapshot, insights = self._table.snapshot(), lines.select("insight_name").distinct()
+        touched = sized(insights.join(snapshot.groups.rows, "insight_name", "left"), named_parts())
         candidates = _as_items(valid_lines(lines)).withColumn("first_exported_at", F.col("exported_at"))
         if touched.metrics["parts"]:
-            candidates = candidates.unionByName(snapshot.rows(touched).rows.drop(PART))
-        merged = candidates.groupBy(*ITEM).agg(
-            F.expr("max(struct(exported_at, input_file, line_no, item)) AS latest"),
-            F.expr("min(first_exported_at) AS first_exported_at"),
-        )
-        self._table.replace(touched, merged.select(*ITEM, "latest.*", "first_exported_at"))
-        self._table.compact()
+            candidates = candidates.unionByName(snapshot.rows(touched).rows.drop(ADDRESS, PART))
+        if touched.row_count:
+            self._table.replace(touched.rows, candidates, merged)

@@ -1,23 +1,24 @@
-"""Keyed storage for one insight: export its rows as JSON, and load those into a table with unique keys."""
+"""Keyed storage for one insight: export its rows as JSON, and load those into the workspace's item store."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from insightmill.functions.text import quoted
-from insightmill.operators.conversions import as_text
-from insightmill.operators.execution import side_by_side, staged, with_column_once
+from insightmill.functions.text import quoted, sql_string
+from insightmill.operators.conversions import as_text, column_named, sort_key
+from insightmill.operators.execution import side_by_side, sized, staged, with_column_once
 from insightmill.operators.keyed import latest_per_key, smallest_per_key
 from insightmill.operators.records import check_json, check_key, split_by_reason
 from insightmill.operators.sizing import bucket_count
-from insightmill.sources.json_lines import export_layout, parse_record, scan_json_lines
-from insightmill.sources.layouts import Layout
-from insightmill.sources.workspace import Change
+from insightmill.plans.item_store import ItemStore
+from insightmill.sources.groups import ADDRESS
+from insightmill.sources.json_lines import export_layout, record_sql, scan_json_lines
+from insightmill.sources.workspace import Change, Workspace
 
-# What is added to an insight's name to name the tables and the view that are derived from it.
+# What is added to an insight's name to name the tables and the views that are derived from it.
 EXPORT_SUFFIX, KEYED_SUFFIX, REJECTS_SUFFIX, VIEW_SUFFIX = "_json", "__keyed", "__rejects", "__view"
 
 
@@ -28,6 +29,15 @@ class LoadCounts(NamedTuple):
     rejected: int
 
 
+class DamagedExport(OSError):
+    """Some `files` of an export could not be read: a stored table of `(input_file, error)`. Nothing was loaded."""
+
+    def __init__(self, files: DataFrame, count: int) -> None:
+        first = files.orderBy("input_file").first()
+        super().__init__(f"{count} of the files cannot be read, the first being {first.input_file}: {first.error}")
+        self.files = files
+
+
 def export_json_buckets(
     change: Change, rows: DataFrame, name: str, key: str, buckets: int | None = None, *, split_buckets: bool = True
 ) -> int:
@@ -43,47 +53,77 @@ def export_json_buckets(
 
 
 def load_keyed_table(
+    change: Change, path: str, name: str, key: str, schema: T.StructType, **options: Any
+) -> LoadCounts:
+    """`load_lines` for every gzip file under `path`. If any is damaged, `DamagedExport` is raised instead."""
+    lines = scan_json_lines(change.workspace.spark, path, keep_errors=True)
+    return load_lines(change, lines, name, key, schema, **options)
+
+
+def load_lines(
     change: Change,
-    path: str,
+    lines: DataFrame,
     name: str,
     key: str,
     schema: T.StructType,
     *,
     order: Sequence[str] = (),
-    buckets: int | None = None,
     numeric_keys: bool = False,
 ) -> LoadCounts:
-    """Replace `<name>__keyed` with the records in the gzip files under `path`, one per key.
+    """Replace the insight's items with the records of scanned lines, one per key. Each line is read once.
 
-    The key is stored as text. `numeric_keys` also accepts keys that are no JSON strings, spelled as
-    their column in `schema` spells them. Among records with one key, the greatest in the columns
-    `order` wins whole, and by default the smallest record, so the winner does not depend on how the
-    files were cut. Lines that cannot be loaded replace `<name>__rejects`, each with its reason. The
-    table has a bucket per file, unless `buckets` is given. Each file is read once.
+    The view `<name>__keyed` shows them in the columns of `schema`, with the key as text. `numeric_keys` also
+    accepts keys that are no JSON strings, spelled as their column spells them. Among records with one key,
+    the greatest in the columns `order` wins whole, and by default the smallest record, so the winner does
+    not depend on how the files were cut. Lines that cannot be loaded replace `<name>__rejects`, with reasons.
     """
-    spark = change.workspace.spark
-    lines = scan_json_lines(spark, path).drop("position")
-    checked = check_key(check_json(lines), key, numeric_keys=numeric_keys)
-    checked = with_column_once(checked, "record", parse_record(F.col("line_text"), schema))
-    if numeric_keys and not isinstance(schema[key].dataType, T.StringType):
-        checked = _with_typed_key(checked, schema[key])
-    judged = checked.withColumn("line_text", F.expr("IF(reason IS NULL, NULL, line_text)"))
-
-    layout = Layout(key=(key,), bucket_by=key, buckets=buckets or len(lines.inputFiles()) or 1)
-    with staged(judged) as stored:
-        accepted, rejected = split_by_reason(stored)
-        records = accepted.selectExpr(
-            *(f"item_key AS {quoted(key)}" if column == key else f"record.{quoted(column)}" for column in schema.names)
-        )
-        items = latest_per_key(records, key, order) if order else smallest_per_key(records, key)
+    workspace, column = change.workspace, key_column(schema, key)
+    checked = check_key(check_json(lines), column.name, numeric_keys=numeric_keys)
+    checked = with_column_once(checked, "record", F.expr(record_sql("line_text", schema)))
+    if numeric_keys and not isinstance(column.dataType, T.StringType):
+        checked = _with_typed_key(checked, column)
+
+    def winners(candidates: DataFrame) -> DataFrame:
+        return latest_per_key(candidates, ADDRESS, "place") if order else smallest_per_key(candidates, ADDRESS)
+
+    with staged(checked, F.count("error").alias("damaged")) as stored:
+        if count := stored.metrics["damaged"]:
+            raise DamagedExport(sized(stored.rows.select("input_file", "error").dropna()).rows, count)
+        accepted, rejected = split_by_reason(stored.rows.drop("error"))
+        records = accepted.selectExpr("record.*", "struct(item_key, line_text AS item, input_file, line_no) AS _line")
+        place = sort_key(T.StructType([schema[field] for field in order or schema.names]))
+        candidates, store = records.selectExpr(f"{place} AS place", "_line.*"), ItemStore(workspace)
+        view = f"""SELECT {", ".join(typed_columns(schema, column))} FROM (
+            SELECT item_key, {record_sql("item", schema)} AS record FROM {store.name}
+            WHERE insight_name = {sql_string(name)})"""
+        change.on_publish(lambda: workspace.publish_view(name + KEYED_SUFFIX, view, listed=False))
         counts = side_by_side(
-            spark,
-            lambda: change.write(name + KEYED_SUFFIX, items, layout),
+            workspace.spark,
+            lambda: store.replace(change, name, key, candidates, winners),
             lambda: change.write(name + REJECTS_SUFFIX, rejected),
         )
     return LoadCounts(*counts)
 
 
+def drop_keyed_tables(workspace: Workspace, name: str) -> None:
+    """Drop the rejects, the export and the view of a keyed insight. Its items are the store's to remove."""
+    for suffix in (REJECTS_SUFFIX, EXPORT_SUFFIX):
+        workspace.drop_table(name + suffix)
+    workspace.drop_view(name + KEYED_SUFFIX)
+
+
+def key_column(schema: T.StructType, key: str | None) -> T.StructField:
+    """The column that an `insight_key` names, in any case."""
+    if column := column_named(schema, key):
+        return column
+    raise ValueError(f"keyed storage needs an insight_key from the column list, not {key!r}")
+
+
+def typed_columns(schema: T.StructType, key: T.StructField) -> list[str]:
+    """SQL for an item's columns, from its `item_key` and its parsed `record`."""
+    return [f"item_key AS {quoted(name)}" if name == key.name else f"record.{quoted(name)}" for name in schema.names]
+
+
 def _with_typed_key(checked: DataFrame, key: T.StructField) -> DataFrame:
     """Where the record's key fits its column, that value decides: `true`, or `1.50` with all its places."""
     readable = F.expr("reason IS NULL OR reason = 'non_string_key'")

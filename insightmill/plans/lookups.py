@@ -13,15 +13,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.functions import json_values as J
-from insightmill.functions.text import quoted
-from insightmill.operators.conversions import project_api_types, stringify_rows
+from insightmill.functions.text import quoted, sql_string
+from insightmill.operators.conversions import as_text, column_named, project_api_types, stringify_rows
 from insightmill.operators.execution import Sized, sized, with_column_once
 from insightmill.operators.joins import fits_broadcast, join_many_to_one
-from insightmill.operators.keyed import filter_by_key, first_match, lookup_keys, orderable_columns
-from insightmill.plans.build import PLAIN, storage_of
+from insightmill.operators.keyed import filter_by_key, first_match, lookup_keys, measure_requests, orderable_columns
+from insightmill.plans.api_entries import KEYED_ROUTE, entry_of
 from insightmill.plans.item_store import ItemStore
-from insightmill.plans.keyed_tables import KEYED_SUFFIX
-from insightmill.sources.groups import PART, with_parts
+from insightmill.plans.keyed_tables import key_column, typed_columns
+from insightmill.sources.groups import ADDRESS, PART, address_of, named_parts
+from insightmill.sources.json_lines import record_sql
 from insightmill.sources.workspace import Workspace
 
 METHOD_PREFIX = "get_"
@@ -61,40 +62,58 @@ def find_rows(workspace: Workspace, method: str, key: str, value: Any) -> DataFr
 
 
 def with_items(store: ItemStore, parsed: DataFrame) -> DataFrame:
-    """Add the store's `exported_at` and the `item`, or nulls, to requests from `parse_requests`.
+    """Add the store's `exported_at` and `store_key` and the `item`, or nulls, to requests from `parse_requests`.
 
-    All are answered from one state of the store, and only the parts that hold their insights are read.
+    All are answered from one state of the store. Only the loads that hold their insights are read, and for
+    a few keys only their buckets of those.
     """
     stored = store.snapshot()
-    placed = with_parts(join_many_to_one(parsed, stored.groups, ["insight_name"], "left"))
-    items = stored.parts_of(placed).select("insight_name", "item_key AS lookup_value", PART, "item")
-    return join_many_to_one(placed, items, [*WANTED, PART], "left").drop(PART)
+    stores = stored.groups.select("insight_name", "exported_at", "key_name AS store_key", PART)
+    placed = join_many_to_one(parsed, stores, ["insight_name"], "left").withColumn(ADDRESS, address_of(*WANTED))
+    asked = measure_requests(placed, ADDRESS, named_parts())
+    items = stored.parts(asked.metrics["parts"]).select(ADDRESS, "item")
+    return lookup_keys(items, asked, ADDRESS).drop(ADDRESS, PART)
 
 
-def answer_from_store(store: ItemStore, requests: DataFrame) -> DataFrame:
-    """`(request_id, lookup_value, outcome, item)`: 'bad_request', 'unknown_insight', 'miss' or 'hit'."""
-    return with_items(store, parse_requests(requests).select("request_id", *WANTED).distinct()).selectExpr(
-        "request_id",
-        "lookup_value",
-        """CASE WHEN insight_name IS NULL OR lookup_value IS NULL THEN 'bad_request'
-                WHEN exported_at IS NULL THEN 'unknown_insight'
-                WHEN item IS NULL THEN 'miss'
-                ELSE 'hit' END AS outcome""",
-        "item",
+def with_outcomes(answered: DataFrame, *, check_key: bool = False) -> DataFrame:
+    """Add the `outcome` to rows from `with_items`: 'bad_request', 'unknown_insight', 'miss' or 'hit'.
+
+    With `check_key`, a request under another name than the store's key gets 'wrong_key' and no item.
+    """
+    outcome = (
+        F.when(F.isnull("insight_name") | F.isnull("lookup_value"), "bad_request")
+        .when(F.isnull("exported_at"), "unknown_insight")
+        .when(F.expr("NOT key_name <=> store_key" if check_key else "false"), "wrong_key")
+        .when(F.isnull("item"), "miss")
+        .otherwise("hit")
     )
+    return answered.withColumns({"outcome": outcome, "item": F.when(outcome == "hit", F.col("item"))})
+
+
+def answer_from_store(store: ItemStore, requests: DataFrame) -> DataFrame:
+    """`(request_id, lookup_value, outcome, item)` for each request, whatever it calls the key."""
+    answered = with_items(store, parse_requests(requests).select("request_id", *WANTED).distinct())
+    return with_outcomes(answered).select("request_id", "lookup_value", "outcome", "item")
+
+
+def find_item(store: ItemStore, insight: str, key: str) -> DataFrame | None:
+    """The row of one key, if it has one, from a single bucket of a single load; None if the insight has no store."""
+    stored = store.snapshot()
+    own = filter_by_key(stored.groups.rows, "insight_name", insight).withColumn("lookup_value", F.lit(key))
+    if not (place := own.select(PART, address_of(*WANTED).alias(ADDRESS)).first()):
+        return None
+    return filter_by_key(stored.parts([place[PART]]).rows, ADDRESS, place[ADDRESS])
 
 
 def get_item(store: ItemStore, method: str | None, value: Any) -> Answer:
-    """What `answer_from_store` gives for one request, reading a single part of the store."""
+    """What `answer_from_store` gives for one request."""
     insight = method_target(method)
     if insight is None or not isinstance(value, str):
         return Answer("bad_request")
-    stored = store.snapshot()
-    if not (group := filter_by_key(stored.groups.rows, "insight_name", insight).first()):
+    if (rows := find_item(store, insight, value)) is None:
         return Answer("unknown_insight")
-    own = filter_by_key(filter_by_key(stored.parts.rows, PART, group[PART]), "insight_name", insight)
-    found = filter_by_key(own, "item_key", value).select("item").first()
-    return Answer("miss") if found is None else Answer("hit", found.item)
+    found = rows.select("item").collect()
+    return Answer("hit", found[0].item) if found else Answer("miss")
 
 
 @dataclass(frozen=True)
@@ -142,8 +161,7 @@ class TableResolver:
         if not known or not isinstance(value := arguments.get(key), str):
             return Answer("500")
         rows = self.workspace.scan_table(table)
-        as_text = rows.withColumn("_key", F.col(quoted(key)).cast("string"))
-        first = first_match(as_text, "_key", value, self.order or orderable_columns(rows))
+        first = first_match(rows, key, value, self.order)
         found = stringify_rows(first.select(*map(quoted, self.columns or rows.columns))).first()
         return Answer("miss") if found is None else Answer("hit", found.asDict())
 
@@ -151,7 +169,7 @@ class TableResolver:
         """The first row for each value of each lookup column; of the asked values only, if those are few."""
         rows = self.workspace.scan_table(self.table)
         keys = [
-            F.struct(F.lit(name).alias("key_name"), F.col(quoted(name)).cast("string").alias("lookup_value"))
+            F.expr(f"({sql_string(name)} AS key_name, {as_text(column_named(rows.schema, name))} AS lookup_value)")
             for name in self.lookup_columns
         ]
         candidates = rows.select(
@@ -164,31 +182,36 @@ class TableResolver:
         return sized(candidates.groupBy(*_COLUMN_AND_VALUE).agg(F.expr("min_by(_first, _order) AS _first")))
 
 
-def api_items(workspace: Workspace, insight: str) -> tuple[Sized, str]:
-    """The keyed table of a built insight in the types of the lookup API, and the name of its key."""
-    if storage_of(workspace, insight) == PLAIN:
-        raise LookupError(f"{insight!r} was last built without keyed storage")
-    table = workspace.sized_table(insight + KEYED_SUFFIX)
-    (key,) = workspace.version(insight + KEYED_SUFFIX).layout.key
-    return Sized(project_api_types(table.rows, key), table.row_count, table.byte_count), key
+def as_records(workspace: Workspace, insight: str, items: DataFrame, *keep: str) -> DataFrame:
+    """Rows with an `item_key` and an `item` of a built insight in its declared columns, after those to `keep`."""
+    schema = workspace.scan_table(insight).schema
+    columns = typed_columns(schema, key_column(schema, entry_of(workspace, insight).insight_key))
+    return with_column_once(items, "record", F.expr(record_sql("item", schema))).selectExpr(*keep, *columns)
 
 
 def answer_typed(workspace: Workspace, insight: str, requests: DataFrame) -> DataFrame:
-    """Answer the requests for one keyed insight: `request_id`, `lookup_value`, `found` and its values."""
-    items, key = api_items(workspace, insight)
-    values = ", ".join(quoted(name) for name in items.rows.columns if name != key)
+    """Answer the requests for one keyed insight: `request_id`, `lookup_value`, `found` and its values in API types."""
+    key = _key_of(workspace, insight)
     own = parse_requests(filter_by_key(requests, "method_name", METHOD_PREFIX + insight))
-    wanted = F.when(F.col("key_name") == key, F.col("lookup_value")).alias("_key")
-    answers = lookup_keys(
-        items.select(f"{quoted(key)} AS _key", f"struct({values}) AS _item"),
-        own.select("request_id", "lookup_value", wanted).distinct(),
-        "_key",
-    )
-    return answers.selectExpr("request_id", "lookup_value", "_item IS NOT NULL AS found", "_item.*")
+    answered = with_items(ItemStore(workspace), own.select("request_id", "key_name", *WANTED).distinct())
+    about = "request_id AS _id", "lookup_value AS _value", "outcome = 'hit' AS _found"
+    items = with_outcomes(answered, check_key=True).withColumn("item_key", F.col("lookup_value"))
+    records = as_records(workspace, insight, items, *about).drop(key)
+    return project_api_types(records, "_found").toDF("request_id", "lookup_value", "found", *records.columns[3:])
 
 
 def get_typed(workspace: Workspace, insight: str, value: str) -> Answer:
     """One item of a keyed insight. The value of a hit is a dict in the types of the lookup API."""
-    items, key = api_items(workspace, insight)
-    found = filter_by_key(items.rows, key, value).first()
-    return Answer("miss") if found is None else Answer("hit", found.asDict())
+    key = _key_of(workspace, insight)
+    if (item := find_item(ItemStore(workspace), insight, value)) is None:
+        return Answer("unknown_insight")
+    found = project_api_types(as_records(workspace, insight, item), key).collect()
+    return Answer("hit", found[0].asDict()) if found else Answer("miss")
+
+
+def _key_of(workspace: Workspace, insight: str) -> str:
+    if not (entry := entry_of(workspace, insight)):
+        raise LookupError(f"there is no built insight {insight!r}")
+    if entry.route != KEYED_ROUTE:
+        raise LookupError(f"{insight!r} was last built without keyed storage")
+    return entry.insight_key

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from insightmill.operators.execution import Sized, side_by_side, sized
 from insightmill.operators.joins import join_many_to_one
 from insightmill.plans import control
+from insightmill.plans.api_entries import stored_entries
+from insightmill.plans.build import drop_insight
+from insightmill.plans.build_log import BuildLog
 from insightmill.plans.item_store import ItemStore
 from insightmill.sources.bundles import folder_name
 from insightmill.sources.workspace import Workspace
@@ -16,7 +19,7 @@ HOLDINGS = ("vault_rows", "status_rows", "items")
 
 
 def holdings(workspace: Workspace) -> DataFrame:
-    """The `HOLDINGS` of each `insight_name` with a fingerprint, a status or a keyed store, even an empty one."""
+    """The `HOLDINGS` of each `insight_name` with a fingerprint, a status, a table or a store, even an empty one."""
     control.set_up(workspace, control.VAULT, control.STATUS)
     stores = ItemStore(workspace).snapshot()
     names = {
@@ -24,14 +27,16 @@ def holdings(workspace: Workspace) -> DataFrame:
         "status_rows": workspace.scan_table(control.STATUS).select("insight"),
         "items": stores.rows().rows.select("insight_name"),
         "stores": stores.groups.rows.select("insight_name"),
+        "tables": stored_entries(workspace).select("insight_name"),
     }
     tagged = reduce(DataFrame.union, (rows.withColumn("held", F.lit(held)) for held, rows in names.items()))
     return tagged.dropna().groupBy("insight_name").agg(*(F.count_if(F.col("held") == h).alias(h) for h in HOLDINGS))
 
 
 def retire_deleted(workspace: Workspace, listing: DataFrame) -> DataFrame:
-    """Remove the loaded items, status and fingerprints of every name without a folder; return its former `holdings`.
+    """Remove all that is stored for each name without a folder, and return its former `holdings`.
 
+    That is its items, status and fingerprints and, if it was built, its tables, views and API entry.
     Any file keeps a folder alive, so parked and broken definitions stay, as do vault rows without a
     name. A run that fails midway is finished by the next, and after that there is nothing to remove.
     """
@@ -44,6 +49,10 @@ def retire_deleted(workspace: Workspace, listing: DataFrame) -> DataFrame:
         lambda: control.remove_statuses(workspace, retired.rows.where("status_rows > 0").select("insight_name")),
         lambda: _remove_fingerprints(workspace, retired),
     )
+    log, built = BuildLog(workspace), stored_entries(workspace).join(retired.rows, "insight_name", "left_semi")
+    for insight in built.select("insight_name").toLocalIterator():
+        drop_insight(workspace, insight.insight_name, log)
+    log.merge_files()
     return retired.rows
 
 

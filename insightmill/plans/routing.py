@@ -4,22 +4,22 @@ The outcome is the first that applies of 'bad_request', 'unknown_insight', 'wron
 A hit is the smallest row whose key, as text, is the wanted value, with every cell as text.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import batched
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from insightmill.functions.text import sql_string
-from insightmill.operators.conversions import as_text, sort_key
-from insightmill.operators.execution import Sized, sized
+from insightmill.operators.conversions import as_text, column_named, sort_key, stringify_rows
+from insightmill.operators.execution import Sized, sized, written
 from insightmill.operators.joins import fits_broadcast, join_many_to_one
-from insightmill.operators.keyed import filter_by_key, lookup_keys
+from insightmill.operators.keyed import MAX_LISTED_KEYS, filter_by_key, lookup_keys, may_be_spelled
 from insightmill.plans.api_entries import KEYED_ROUTE, entry_of, stored_entries
-from insightmill.plans.keyed_tables import KEYED_SUFFIX
-from insightmill.plans.lookups import WANTED, Answer, method_target, parse_requests
+from insightmill.plans.item_store import ItemStore
+from insightmill.plans.lookups import WANTED, Answer, as_records, find_item, method_target, parse_requests, with_items
 from insightmill.sources import files
 from insightmill.sources.workspace import Workspace
 
@@ -32,7 +32,7 @@ Aliases = Mapping[str, str] | None
 def answer_routed(workspace: Workspace, requests: DataFrame, aliases: Aliases = None) -> DataFrame:
     """`(request_id, outcome, route, cells)` for each request. `aliases` give insights further names.
 
-    Each insight that is asked for is scanned once, for all its requests.
+    Each insight that is asked for is read once for all its requests, and with few keys only where they can be.
     """
     parsed = parse_requests(requests).select("request_id", "key_name", *WANTED).distinct()
     if aliases:
@@ -46,10 +46,8 @@ def answer_routed(workspace: Workspace, requests: DataFrame, aliases: Aliases =
 
     folder = files.scratch_path(workspace.spark, "found")
     files.make_folder(workspace.spark, folder)
-    targets = asked.rows.select("insight_name", "route", "insight_key").distinct().toLocalIterator()
-    for group in batched(targets, _TABLES_PER_JOB):
-        rows = reduce(DataFrame.union, (_smallest_rows(workspace, asked, *target) for target in group))
-        rows.write.parquet(folder, mode="append")
+    for targets in batched(_targets(asked), _TABLES_PER_JOB):
+        reduce(DataFrame.union, _found(workspace, asked, targets)).write.parquet(folder, mode="append")
     found = workspace.spark.read.schema(_FOUND).parquet(folder)
     return join_many_to_one(routed, found, WANTED, "left").selectExpr(
         "request_id",
@@ -64,34 +62,63 @@ def get_routed(workspace: Workspace, method: str | None, value: Any, aliases: Al
     insight = method_target(method)
     if insight is None or not isinstance(value, str):
         return Answer("bad_request")
-    insight = (aliases or {}).get(insight, insight)
-    if not (entry := entry_of(workspace, insight)):
+    if (rows := routed_rows(workspace, (aliases or {}).get(insight, insight), value)) is None:
         return Answer("unknown_insight")
-    table = _table(workspace, insight, entry.route)
-    found = filter_by_key(_spelled(table, insight, entry.insight_key), "lookup_value", value).orderBy("place").first()
-    return Answer("miss") if found is None else Answer("hit", dict(zip(table.columns, found.cells, strict=True)))
+    found = stringify_rows(rows.orderBy(F.expr(sort_key(rows.schema))).limit(1)).first()
+    return Answer("miss") if found is None else Answer("hit", found.asDict())
 
 
-def _table(workspace: Workspace, insight: str, route: str) -> DataFrame:
-    return workspace.scan_table(insight + KEYED_SUFFIX if route == KEYED_ROUTE else insight)
+def routed_rows(workspace: Workspace, insight: str, value: str) -> DataFrame | None:
+    """The rows of a built insight whose key is spelled as `value`, or None if there is no such insight."""
+    if not (entry := entry_of(workspace, insight)):
+        return None
+    if entry.route == KEYED_ROUTE:
+        item = find_item(ItemStore(workspace), insight, value)
+        return None if item is None else as_records(workspace, insight, item)
+    table = workspace.scan_table(insight)
+    key = column_named(table.schema, entry.insight_key)
+    return filter_by_key(table, key.name, value) if key else table.where("false")
+
+
+def _targets(asked: Sized) -> Iterator[Row]:
+    """Each insight that is asked for, with its route, its key and, if they are few, the wanted `spellings`."""
+    target = ["insight_name", "route", "insight_key"]
+    number = F.row_number().over(Window.partitionBy(target).orderBy("lookup_value"))
+    values = asked.rows.select(*target, "lookup_value").distinct().withColumn("number", number)
+    listed = f"IF(count(*) <= {MAX_LISTED_KEYS}, collect_list(binary(lookup_value)), NULL) AS spellings"
+    return values.where(F.col("number") <= MAX_LISTED_KEYS + 1).groupBy(target).agg(F.expr(listed)).toLocalIterator()
+
+
+def _found(workspace: Workspace, asked: Sized, targets: Sequence[Row]) -> Iterator[DataFrame]:
+    """The cells for the wanted keys of each target. All the keyed ones share one lookup in the store."""
+    if keyed := [target.insight_name for target in targets if target.route == KEYED_ROUTE]:
+        wanted = asked.rows.where(F.col("insight_name").isin(keyed)).select(*WANTED).distinct()
+        hits = with_items(ItemStore(workspace), wanted).selectExpr("insight_name", "lookup_value AS item_key", "item")
+        items = written(hits.dropna().sortWithinPartitions("insight_name"))
+    for insight, route, key, spellings in targets:
+        if route == KEYED_ROUTE:
+            records = as_records(workspace, insight, filter_by_key(items, "insight_name", insight))
+            yield _spelled(records, insight, key).drop("place")
+        else:
+            yield _smallest_rows(workspace.scan_table(insight), asked, insight, key, spellings)
 
 
 def _spelled(table: DataFrame, insight: str, key: str | None) -> DataFrame:
     """Each row's key as `lookup_value`, null if no column is the key, its `cells`, and its `place` in order."""
-    keys = (as_text(column) for column in table.schema if key is not None and column.name.lower() == key.lower())
+    column = column_named(table.schema, key)
     return table.selectExpr(
         f"{sql_string(insight)} AS insight_name",
-        f"{next(keys, 'CAST(NULL AS string)')} AS lookup_value",
+        f"{as_text(column) if column else 'CAST(NULL AS string)'} AS lookup_value",
         f"array({', '.join(map(as_text, table.schema))}) AS cells",
         f"{sort_key(table.schema)} AS place",
     )
 
 
-def _smallest_rows(workspace: Workspace, asked: Sized, insight: str, route: str, key: str) -> DataFrame:
-    """The cells for each key of an insight; only for the asked ones, if those are few."""
-    rows = _spelled(_table(workspace, insight, route), insight, key)
+def _smallest_rows(table: DataFrame, asked: Sized, insight: str, key: str, spellings: list[bytes] | None) -> DataFrame:
+    """The cells for each key of a table; only for the asked ones, if those can be listed or broadcast."""
+    if spellings and (column := column_named(table.schema, key)):
+        table = table.where(may_be_spelled(column, spellings))
+    rows = _spelled(table, insight, key)
     if fits_broadcast(asked):
         rows = rows.join(F.broadcast(asked.rows), list(WANTED), "left_semi")
-    if route == KEYED_ROUTE:
-        return rows.select(*WANTED, "cells")
     return rows.groupBy(*WANTED).agg(F.min_by("cells", "place").alias("cells"))

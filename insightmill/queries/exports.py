@@ -16,7 +16,7 @@ from insightmill.plans.export_lines import ITEM, LINE, check_lines, newest_lines
 from insightmill.plans.item_store import ItemStore, MergedStore, Quarantine
 from insightmill.sources import files
 from insightmill.sources.datasets import read_for_parsing, read_table, workspace_over
-from insightmill.sources.json_lines import bucket_of_file, parse_record, scan_json_lines, write_json_lines
+from insightmill.sources.json_lines import bucket_of_file, record_sql, scan_json_lines, write_json_lines
 from insightmill.sources.results import export_results, read_results
 from insightmill.sources.workspace import Change, Workspace
 
@@ -61,13 +61,13 @@ def exported_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run notices, whose bodies are JSON themselves, as parsed back from the lines of gzip files."""
     notices = read_table(spark, data_dir, "run_notices")
     lines = scan_json_lines(spark, write_json_lines(notices, files.scratch_path(spark, "notices")))
-    return lines.select(F.inline(F.array(parse_record(F.col("line_text"), notices.schema))))
+    return lines.selectExpr(f"inline(array({record_sql('line_text', notices.schema)}))")
 
 
 def load_keyed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed stores after every export was written as gzip files of its lines, and loaded from those."""
     store = ItemStore(Workspace.scratch(spark))
-    lines, root = read_for_parsing(spark, data_dir, "export_lines"), f"{store.workspace.root}/exports"
+    lines, root = read_table(spark, data_dir, "export_lines"), f"{store.workspace.root}/exports"
     export_folders.load_export_folders(store, export_folders.write_export_folders(lines, root, labelled=True))
     return store.items().rows.select(*ITEM, "item")
 
@@ -77,7 +77,8 @@ def load_export_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     store = ItemStore(Workspace.scratch(spark))
     lines, root = newest_lines(read_table(spark, data_dir, "export_lines")), f"{store.workspace.root}/exports"
     export_folders.write_export_folders(lines, root)
-    export_folders.load_export_folders(store, root, read_table(spark, data_dir, "definition_files"))
+    keys = export_folders.configured_keys(read_table(spark, data_dir, "definition_files"))
+    export_folders.load_export_folders(store, root, keys)
     return store.items().rows.selectExpr(*ITEM, "item", "input_file", "line_no AS line_position")
 
 

@@ -1,6 +1,6 @@
 """The results of `queries.exports`, stated in DuckDB's SQL."""
 
-from insightmill.queries.shared_sql import DEFINITIONS, LINES, not_blank, pointer, strict_json, string_member
+from insightmill.queries.shared_sql import DEFINITIONS, LINES, loaded_from_files, pointer, strict_json, string_member
 
 PLAN_EXPORT_BUCKETS = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count, count(*) // 50000 + 1 AS bucket_count FROM {name}"
@@ -14,18 +14,16 @@ FROM site_visits WHERE amount IS NOT NULL"""
 
 EXPORTED_NOTICES = "SELECT * FROM run_notices"
 
-LOAD_KEYED_TABLES = f"WITH {LINES} SELECT insight_name, item_key, item FROM store"
+_NEWEST_ROWS = """
+SELECT DISTINCT * FROM export_lines QUALIFY exported_at = max(exported_at) OVER (PARTITION BY insight_name)"""
 
-LOAD_EXPORT_FOLDERS = f"""WITH {DEFINITIONS}, {LINES}, keyed AS (
-    SELECT insight_name, {string_member("config", "'insight_key'")} AS insight_key FROM configs
-    WHERE {string_member("config", "'storage'")} = 'dynamo'
-), placed AS (
-    SELECT insight_name, {string_member("record", "insight_key")} AS found_key, line_text AS item, input_file,
-        row_number() OVER (PARTITION BY insight_name, input_file ORDER BY line_no) AS line_position
-    FROM lines JOIN exports USING (insight_name, exported_at) JOIN keyed USING (insight_name) WHERE age = 1
-)
-SELECT insight_name, found_key AS item_key, item, input_file, line_position FROM placed WHERE {not_blank("found_key")}
-QUALIFY row_number() OVER (PARTITION BY insight_name, found_key ORDER BY input_file DESC, line_position DESC) = 1"""
+LOAD_KEYED_TABLES = f"WITH {loaded_from_files('loaded', _NEWEST_ROWS)} SELECT insight_name, item_key, item FROM loaded"
+
+LOAD_EXPORT_FOLDERS = f"""WITH {DEFINITIONS}, newest AS ({_NEWEST_ROWS}), keyed AS (
+    SELECT newest.* REPLACE ({string_member("config", "'insight_key'")} AS key_name)
+    FROM newest JOIN configs USING (insight_name) WHERE {string_member("config", "'storage'")} = 'dynamo'
+), {loaded_from_files("loaded", "FROM keyed")}
+SELECT insight_name, item_key, item, input_file, line_position FROM loaded"""
 
 RESUME_KEYED_LOAD = f"""WITH {LINES}
 SELECT input_file, if(min(landed_at) < TIMESTAMP '2025-03-17', 1, 2) AS run_no, count(DISTINCT line_no) AS lines_read,

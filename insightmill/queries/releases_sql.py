@@ -3,7 +3,8 @@
 from insightmill.queries.shared_sql import REQUESTS, not_blank
 
 
-def _insights(prefix: str, condition: str) -> str:
+def released_insights(prefix: str, condition: str) -> str:
+    """The rows behind the released insights over the visits that meet a condition, under names with a prefix."""
     return f"""
 {prefix}source AS (SELECT DISTINCT ON (visit_id) * FROM site_visits WHERE {condition}),
 {prefix}clean AS (SELECT *, CAST(visited_at AS date) AS visit_day FROM {prefix}source WHERE visited_at IS NOT NULL),
@@ -13,7 +14,7 @@ def _insights(prefix: str, condition: str) -> str:
 ), {prefix}sites AS (SELECT site_code, count(*) AS visits, sum(amount) AS revenue FROM {prefix}clean GROUP BY ALL),
 {prefix}ranked AS (
     SELECT site_code, product, sum(amount) AS revenue,
-        rank() OVER (PARTITION BY site_code ORDER BY sum(amount) DESC) AS place
+        rank() OVER (PARTITION BY site_code ORDER BY sum(amount) DESC) AS place, count(*) AS purchases
     FROM {prefix}clean WHERE amount IS NOT NULL GROUP BY site_code, product
 ), {prefix}gaps AS (
     SELECT site_code, product, CAST(s.revenue - r.revenue AS decimal(30,2)) AS other_revenue
@@ -26,8 +27,8 @@ def _insights(prefix: str, condition: str) -> str:
 {prefix}margins AS (SELECT product, sum(amount - 1.25) AS margin FROM {prefix}clean GROUP BY ALL)"""
 
 
-_ALL_VISITS = _insights("", "true")
-_EARLY_VISITS = _insights("early_", "received_at < TIMESTAMP '2025-03-24'")
+_ALL_VISITS = released_insights("", "true")
+_EARLY_VISITS = released_insights("early_", "received_at < TIMESTAMP '2025-03-24'")
 
 REFRESH_ALL_DEFINITIONS = f"""WITH {_ALL_VISITS}
 SELECT 'account_profile' AS insight_name, 'built' AS outcome, count(*) AS row_count,
@@ -129,3 +130,24 @@ SELECT request_id,
          WHEN cells IS NULL THEN 'miss' ELSE 'hit' END AS outcome,
     if(outcome IN ('miss', 'hit'), route, NULL) AS route, if(outcome = 'hit', cells, NULL) AS cells
 FROM asked LEFT JOIN routes USING (target) LEFT JOIN smallest USING (target, lookup_value)"""
+
+# What each insight holds once both editions were built: its declared columns, and the rows in that order.
+_SAVED = {
+    "account_profile": ("account_ref, visits, active_days, revenue", "FROM accounts"),
+    "best_seller_gap": ("site_code, product, other_revenue", "FROM gaps"),
+    "channel_rollup": ("channel, site_code, visits", "FROM channels"),
+    "clean_visits": (_VISIT_COLUMNS, f"SELECT {_VISIT_COLUMNS} FROM clean"),
+    "loyal_accounts": ("account_ref, revenue", "SELECT account_ref, revenue FROM accounts WHERE active_days >= 7"),
+    "margin_alerts": ("product, margin", "FROM margins WHERE margin * 20 < (SELECT max(margin) FROM margins)"),
+    "mobile_mix": ("site_code, is_mobile, visits", "SELECT site_code, is_mobile, count(*) FROM source GROUP BY ALL"),
+    "product_margin": ("product, margin", "FROM margins"),
+    "refund_days": ("visit_day, refunds", "SELECT visit_day, count(*) FROM clean WHERE amount < 0 GROUP BY ALL"),
+    "site_summary": ("site_code, visits, revenue", "FROM sites"),
+    "top_products": ("site_code, product, revenue, place, purchases", "FROM ranked WHERE place <= 5"),
+}
+
+REOPEN_SAVED_QUERIES = f"WITH {_ALL_VISITS} " + " UNION ALL ".join(
+    f"""SELECT '{name}' AS insight_name, string_split('{columns}', ', ') AS column_names,
+        [{columns.replace(",", "::varchar,")}::varchar] AS cells FROM ({rows}) AS stored({columns})"""
+    for name, (columns, rows) in _SAVED.items()
+)

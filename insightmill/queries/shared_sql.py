@@ -82,6 +82,21 @@ def column_entries(name: str, lists: str) -> str:
 )"""
 
 
+def loaded_from_files(name: str, rows: str) -> str:
+    """The items of each export in a query of distinct export rows, once those are written as files and read back."""
+    return f"""
+{name}_lines AS (
+    SELECT insight_name, exported_at, input_file, item, min(key_name) OVER file AS file_key,
+        row_number() OVER (file ORDER BY line_no, piece) AS line_position, {json_object("item")} AS record
+    FROM ({rows}), unnest(string_split(line_text, chr(10))) WITH ORDINALITY AS pieces(item, piece)
+    WINDOW file AS (PARTITION BY insight_name, exported_at, input_file)
+), {name} AS (
+    SELECT *, {string_member("record", "file_key")} AS item_key FROM {name}_lines WHERE {not_blank("item_key")}
+    QUALIFY row_number() OVER (
+        PARTITION BY insight_name, exported_at, item_key ORDER BY input_file DESC, line_position DESC) = 1
+)"""
+
+
 DEFINITIONS = f"""{folders("folders", "definition_files")},
 configs AS (SELECT * FROM folders WHERE config IS NOT NULL),
 active AS (SELECT * FROM folders WHERE verdict = 'active'),

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from insightmill.plans import control
 from insightmill.plans.item_store import ItemStore
-from insightmill.sources.datasets import read_for_parsing, read_table
+from insightmill.plans.refresh import Refresh, run_cycle
+from insightmill.plans.retirement import retire_deleted
+from insightmill.sources.bundles import folder_name
+from insightmill.sources.datasets import COLUMNS, read_for_parsing, read_table, table_path
 from insightmill.sources.workspace import Workspace
 from insightmill.streaming import definitions, runs, serving
 from insightmill.streaming.insights import maintain_hourly_insight
@@ -70,6 +73,34 @@ def serve_during_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.select("request_id", _week("received_at").alias("round_no"), "exported_at", "item")
 
 
+def serve_insight_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers of a reader that stays open while two keyed insights are built and rebuilt, and one is retired."""
+    builder, server = Workspace.scratch(spark), Workspace.scratch(spark)
+    store, round_no = ItemStore(builder.separate_reader()), F.greatest(_week("received_at") - 1, F.lit(1))
+    requests = Inbox(read_table(spark, data_dir, "lookup_requests"), round_no)
+    keyed = "site_summary", "account_profile"
+    first_edition = read_table(spark, data_dir, "release_files").where("edition = 1")
+    folder = first_edition.where(folder_name().isin("clean_visits", *keyed))
+
+    def answer(number: int) -> None:
+        requests.deliver(number)
+        serving.answer_lookups(requests.stream, server, store=store, check_key=True).awaitTermination()
+
+    builder.attach("visit_log", table_path(data_dir, "site_visits"), columns=COLUMNS["site_visits"])
+    builder.publish_view("site_visits", "SELECT * FROM visit_log WHERE received_at < TIMESTAMP_NTZ '2025-03-17'")
+    run_cycle(builder, folder)
+    answer(1)
+    builder.publish_view("site_visits", "SELECT * FROM visit_log")
+    Refresh(builder, folder).with_dependencies(*keyed)
+    answer(2)
+    retire_deleted(builder, folder.where(folder_name() != "account_profile"))
+    answer(3)
+
+    values = F.from_json("item", "visits bigint, revenue decimal(28,2)")
+    answers = server.scan_table(serving.ANSWERS).withColumns({"round_no": round_no, "values": values})
+    return answers.select("request_id", "round_no", "outcome", "values.*")
+
+
 def stream_lookup_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests per hour and method after following them all."""
     requests = read_table(spark, data_dir, "lookup_requests")

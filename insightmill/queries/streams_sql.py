@@ -1,6 +1,7 @@
 """The final results of `queries.streams`, stated as batch queries in DuckDB's SQL."""
 
-from insightmill.queries.shared_sql import CURRENT_FILES, DEFINITIONS, LINES, REQUESTS, VISITS, folders
+from insightmill.queries.releases_sql import released_insights
+from insightmill.queries.shared_sql import CURRENT_FILES, DEFINITIONS, LINES, REQUESTS, VISITS, folders, not_blank
 
 STREAM_KEYED_LOAD = f"WITH {LINES} SELECT insight_name, item_key, exported_at, item FROM store"
 
@@ -56,6 +57,29 @@ SERVE_DURING_LOADS = f"""WITH {LINES}, {REQUESTS}, weeks(round_no, ends) AS (
 SELECT request_id, round_no, exported_at, item
 FROM asked LEFT JOIN stores USING (round_no, target) LEFT JOIN served USING (round_no, target, lookup_value)"""
 
+SERVE_INSIGHT_LIFECYCLE = f"""WITH {released_insights("", "true")},
+{released_insights("early_", "received_at < TIMESTAMP '2025-03-17'")}, {REQUESTS},
+stores(target, insight_key, round_no) AS (
+    SELECT 'site_summary', 'site_code', unnest([1, 2, 3])
+    UNION ALL SELECT 'account_profile', 'account_ref', unnest([1, 2])
+), items(target, round_no, lookup_value, visits, revenue) AS (
+    SELECT 'site_summary', 1, site_code, visits, revenue FROM early_sites
+    UNION ALL SELECT 'site_summary', unnest([2, 3]), site_code, visits, revenue FROM sites
+    UNION ALL SELECT 'account_profile', 1, account_ref, visits, revenue FROM early_accounts
+    UNION ALL SELECT 'account_profile', 2, account_ref, visits, revenue FROM accounts
+), asked AS (
+    SELECT *, 1 + (received_at >= '2025-03-17')::int + (received_at >= '2025-03-24')::int AS round_no FROM requests
+)
+SELECT request_id, round_no,
+    CASE WHEN target IS NULL OR lookup_value IS NULL THEN 'bad_request'
+         WHEN insight_key IS NULL THEN 'unknown_insight'
+         WHEN key_name <> insight_key THEN 'wrong_key'
+         WHEN found.visits IS NULL THEN 'miss' ELSE 'hit' END AS outcome,
+    if(outcome = 'hit', found.visits, NULL) AS visits,
+    if(outcome = 'hit', found.revenue, NULL)::decimal(28,2) AS revenue
+FROM asked LEFT JOIN stores USING (target, round_no)
+LEFT JOIN (FROM items WHERE {not_blank("lookup_value")}) AS found USING (target, round_no, lookup_value)"""
+
 STREAM_LOOKUP_TRAFFIC = f"""WITH {REQUESTS}
 SELECT date_trunc('hour', requested_at) AS hour_start, method_name, count(*) AS requests,
     count(*) FILTER (target IS NULL OR lookup_value IS NULL) AS malformed

@@ -41,9 +41,8 @@ def waves(listing: DataFrame) -> DataFrame:
     The wave is null for an insight that would wait forever, behind a cycle or an unknown name.
     """
     insights = definitions.settings(listing, "depends_on")
-    nodes = insights.selectExpr("insight_name AS node", "0 AS own", "depends_on AS needs")
-    ordered = graph.evaluate_in_order(nodes, lambda first, inputs: F.coalesce(F.array_max(inputs) + 1, first))
-    return ordered.drop("own").toDF("insight_name", "dependency_count", "wave")
+    nodes = insights.selectExpr("insight_name AS node", "depends_on AS needs")
+    return graph.waves(nodes).toDF("insight_name", "dependency_count", "wave")
 
 
 def cycles(listing: DataFrame) -> DataFrame:

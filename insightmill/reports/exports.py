@@ -102,7 +102,7 @@ def conflicts(lines: DataFrame) -> DataFrame:
 def _objects(lines: DataFrame) -> DataFrame:
     """`(insight_name, exported_at, members)`, once for each line that is a JSON object."""
     once = lines.select(*EXPORT, *LINE, "line_text").distinct()
-    parsed = with_column_once(once, "members", J.parse_object(F.col("line_text")))
+    parsed = with_column_once(once, "members", J.members(J.parse_record(F.col("line_text"))))
     return parsed.where("members IS NOT NULL").select(*EXPORT, "members")
 
 

@@ -21,7 +21,7 @@ class BatchTable:
         self, workspace: Workspace, name: str, ddl: str, *, key: Sequence[str] = (), max_batches: int = 32
     ) -> None:
         self.workspace, self.name = workspace, name
-        self._layout = Layout(key=key, partition_by="batch_id", gather_partitions=False)
+        self._layout = Layout(key=key, partition_by="batch_id", gather=False)
         self._max_batches = max_batches
         workspace.create_table(name, f"{ddl}, batch_id bigint", self._layout)
 

@@ -3,41 +3,22 @@
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from insightmill.operators.execution import spooled
 from insightmill.sources import files
-from insightmill.sources.folders import listed_files
+from insightmill.sources.folders import list_tree
+from insightmill.sources.task_files import FILE
 
-_LISTING = pa.schema({"file_path": pa.string(), "file_bytes": pa.binary()})
 
+def scan_files(spark: SparkSession, root: str, wanted: Column | None = None) -> DataFrame:
+    """Every file under `root` by its relative path, hidden and empty ones too, or those whose `file_path` is `wanted`.
 
-def scan_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under `root`, once each, by relative path. No content is shuffled.
-
-    Spark's readers skip names that begin with `_` or `.`. In and at the first-level folders, where
-    they can be part of a definition, such files are fetched one by one, and a subfolder among them is
-    an empty entry whose path ends in a slash.
+    Tasks list the folders and then read the files, and no content is shuffled.
     """
-    root = files.qualified(spark, root)
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    read = scan.selectExpr(f"substring(path, {len(root) + 2}) AS file_path", "content AS file_bytes")
-    # The scan gives no row for an empty file, but the listing that it was planned from has them all.
-    empty = listed_files(scan, root).join(read, "file_path", "left_anti").selectExpr("*", "X'' AS file_bytes")
-    hidden = (
-        (path, files.read_bytes(spark, f"{root}/{path}")) if is_file else (f"{path}/", b"")
-        for path, is_file in files.glob(spark, root, "{[_.]*/*,[^_.]*/[_.]*}")
-        if any(map(_is_skipped, path.split("/")))
-    )
-    return read.union(empty).union(spooled(spark, hidden, _LISTING))
-
-
-def _is_skipped(name: str) -> bool:
-    """Spark's rule, which makes exceptions for partition folders and Parquet's summary files."""
-    looks_hidden = name.startswith(".") or (name.startswith("_") and "=" not in name)
-    return looks_hidden and not name.startswith(("_metadata", "_common_metadata"))
+    tree = list_tree(spark, root)
+    paths = tree.complete_entries().where(F.col("kind") == FILE).select("file_path")
+    return tree.read_files(paths if wanted is None else paths.where(wanted))
 
 
 def folder_name() -> Column:
@@ -61,8 +42,9 @@ def gather_bundles(listing: DataFrame, parts: Mapping[str, str], name: str = "na
 
 
 def scan_bundles(spark: SparkSession, root: str, parts: Mapping[str, str], name: str = "name") -> DataFrame:
-    """One row per folder under `root` that has all the parts. An empty file is present."""
-    return gather_bundles(scan_files(spark, root), parts, name).dropna()
+    """One row per folder under `root` that has all the parts. An empty file is present; others are not opened."""
+    wanted = F.array_contains(F.array(*map(is_part, parts.values())), True)
+    return gather_bundles(scan_files(spark, root, wanted), parts, name).dropna()
 
 
 def check_out(listing: DataFrame, root: str) -> str:

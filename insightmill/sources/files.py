@@ -6,7 +6,7 @@ Nothing here replaces a file, and only what this process made is ever removed.
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -33,11 +33,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def glob(spark: SparkSession, folder: str, pattern: str) -> Iterator[tuple[str, bool]]:
-    """What matches a pattern below a qualified folder: its relative path, and whether it is a file."""
-    system, location = _open(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/" + pattern)
-    for status in system.globStatus(location) or ():
-        yield status.getPath().toString()[len(folder) + 1 :], status.isFile()
+def any_of(folder: str, paths: Iterable[str]) -> str:
+    """One pattern that matches just these plain relative paths below a folder."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/{" + ",".join(paths) + "}"
 
 
 def size_of(spark: SparkSession, path: str) -> int:

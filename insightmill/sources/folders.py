@@ -1,77 +1,123 @@
-"""Trees of files whose names matter: listing them as rows, and writing them from rows."""
-
-import posixpath
-import uuid
-from codecs import BOM_UTF8
-from collections.abc import Iterator
-from itertools import groupby
-from urllib.parse import quote, urlsplit
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+"""Trees of files whose names matter, listed into a table and read or written by tasks.
 
-from insightmill.sources import files
+No file's name or content leaves the executors, so a tree may have any number of files.
+"""
 
+import re
+from dataclasses import dataclass
+from functools import partial, reduce
+from urllib.parse import quote
 
-def is_plain_path(path: Column) -> Column:
-    """Whether a path names a file below a folder: no part of it is empty, `.` or `..`."""
-    return ~path.rlike(r"(\A|/)\.{0,2}(/|\z)")
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from insightmill.operators.execution import sized
+from insightmill.sources import files, task_files
+from insightmill.sources.task_files import FILE, UNLISTED
 
-def url_decoded(text: Column) -> Column:
-    """Text with its percent escapes resolved; null if one is malformed. A plus sign stays."""
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+# Opening a file or listing a folder costs about as much as reading this many bytes.
+_OPENING_BYTES = 2**15
+_LEAST_BYTES_PER_TASK, _MOST_BYTES_PER_TASK = 2**20, 2**25
 
 
-def relative_path(uri: Column, root: str) -> Column:
-    """The path of a file below the qualified folder `root`."""
-    path = url_decoded(F.regexp_replace(uri, r"\A[\w+.-]+:(//[^/]*)?", ""))
-    return F.substr(path, F.lit(len(urlsplit(root, allow_fragments=False).path) + 2))
+@dataclass(frozen=True)
+class Tree:
+    """The stored `entries` below a folder: `(file_path, kind, size, error)` for each 'file' and 'folder'.
 
+    Paths are relative, and those of folders end in a slash. Only a folder that could not be listed has an `error`.
+    """
 
-def listed_files(scan: DataFrame, root: str) -> DataFrame:
-    """The `file_path` of each file that a scan of `root` was planned from, even if it gives no row."""
-    spark = scan.sparkSession
-    # `DataFrame.inputFiles` would fetch every name into Python.
-    names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
-    uris = spark._jsparkSession.createDataset(names, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    return DataFrame(uris.toDF(), spark).select(relative_path(F.col("value"), root).alias("file_path"))
+    uri: str
+    entries: DataFrame
+    file_count: int
+    byte_count: int
+    error_count: int
+
+    def complete_entries(self) -> DataFrame:
+        """The entries, for jobs that must fail rather than overlook what is in an unreadable folder."""
+        if self.error_count:
+            first = self.entries.where("error IS NOT NULL").first()
+            raise OSError(f"cannot list {first.file_path}: {first.error}")
+        return self.entries
+
+    def read_files(self, chosen: DataFrame) -> DataFrame:
+        """Add `file_bytes` to rows with the `file_path` of a file."""
+        columns = chosen.selectExpr("*", "CAST(NULL AS binary) AS file_bytes").schema
+        return self._dealt(chosen).mapInArrow(partial(task_files.read_files, self.uri), columns)
+
+    def read_lines(self, chosen: DataFrame) -> DataFrame:
+        """Repeat rows with a `file_path` for each line of that file, adding `line_no`, `line_text` and a null `error`.
+
+        A file is streamed by one task, which numbers its lines from 1 as it goes. Only a line feed ends a
+        line. Gzip is known by its content, and only names such as `.json` may be plain text instead. Where
+        reading fails, the lines so far are followed by a row that has the `error` and no text.
+        """
+        added = "array(CAST(NULL AS binary)) AS lines", "0L AS first_line", "'' AS error"
+        columns = chosen.selectExpr("*", *added).schema.toNullable()
+        blocks = self._dealt(chosen).mapInArrow(partial(task_files.read_lines, self.uri), columns)
+        lines = blocks.selectExpr("*", "posexplode_outer(lines) AS (_at, _line)")
+        return lines.selectExpr(*chosen.columns, "first_line + _at AS line_no", "string(_line) AS line_text", "error")
+
+    def _dealt(self, chosen: DataFrame) -> DataFrame:
+        return _dealt(chosen, self.file_count, self.byte_count)
+
+
+def list_tree(spark: SparkSession, root: str) -> Tree:
+    """List everything under `root`, whatever its name. A root that is no folder is an error, not an empty tree.
+
+    Tasks list in rounds. The folders that one round has found but not entered are dealt out for the next.
+    """
+    uri, rounds = _arrow_uri(spark, root), []
+    counts = [F.count_if(F.col("kind") == kind).alias(kind) for kind in (FILE, UNLISTED)]
+    counts += F.expr("coalesce(sum(size), 0) AS size"), F.expr("count(error) AS errors")
+    waiting = spark.range(0, 1, 1, 1).selectExpr("'' AS file_path")
+    while not rounds or rounds[-1].metrics[UNLISTED]:
+        columns = "file_path string, kind string, size bigint, error string"
+        listed = waiting.mapInArrow(partial(task_files.list_folders, uri), columns)
+        rounds.append(found := sized(listed, *counts))
+        waiting = _dealt(found.rows.where(F.col("kind") == UNLISTED), found.metrics[UNLISTED], 0)
+    entries = reduce(DataFrame.union, (found.rows for found in rounds)).where(F.col("kind") != UNLISTED)
+    return Tree(uri, entries, *(sum(found.metrics[name] for found in rounds) for name in (FILE, "size", "errors")))
 
 
-def write_files(pieces: DataFrame, root: str, compression: str | None = None, *, text: bool = False) -> str:
+def is_plain_path(path: Column) -> Column:
+    """Whether a path names a file below a folder: no part of it is empty, `.` or `..`."""
+    return ~path.rlike(r"(\A|/)\.{0,2}(/|\z)")
+
+
+def write_files(pieces: DataFrame, root: str, compression: str | None = None) -> str:
     """Write the distinct `(file_path, place, content)` to a new folder, each file's in order; return `root`.
 
-    Spark's own writers choose the file names, so the tasks write through Arrow. They stream each file
-    under a hidden name and then rename it, which makes a repeated task harmless. Readers of `text` drop
-    a file's byte order mark, so content that itself begins with one gets another in front.
+    A path that ends in a slash makes just that folder.
     """
     spark = pieces.sparkSession
     if files.list_names(spark, root):
         raise FileExistsError(f"{root} is not empty")
-    files.make_folder(spark, root)
-    uri = quote(files.qualified(spark, root), safe=":/@")
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-        for path, own in groupby(rows, key=lambda row: row[0]):
-            folder = posixpath.dirname(f"{base}/{path}")
-            draft = f"{folder}/.{uuid.uuid4().hex}"
-            system.create_dir(folder)
-            with system.open_output_stream(draft, compression, buffer_size=2**16) as stream:
-                for number, (_, content) in enumerate(own):
-                    if text and not number and content.startswith(BOM_UTF8):
-                        stream.write(BOM_UTF8)
-                    stream.write(content)
-            system.move(draft, f"{base}/{path}")
-        yield from ()
-
-    path = F.col("file_path")
-    checked = F.when(~is_plain_path(path), F.raise_error(F.concat(F.lit("not a plain relative path: "), path)))
+    drafts = files.fresh_path(files.qualified(spark, root).rpartition("/")[0], "_drafts")
+    for folder in (root, drafts):
+        files.make_folder(spark, folder)
+
+    path, is_plain = F.col("file_path"), is_plain_path(F.regexp_replace("file_path", r"/\z", ""))
+    checked = F.when(is_plain, path).otherwise(F.raise_error(F.concat(F.lit("not a plain relative path: "), path)))
     width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     in_order = pieces.repartition(width, "file_path").distinct().sortWithinPartitions("file_path", "place")
-    contents = in_order.select(checked.otherwise(path).alias("path"), F.col("content").cast("binary"))
-    contents.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()
+    contents = in_order.select(checked.alias("path"), F.col("content").cast("binary"))
+    write = partial(task_files.write_files, _arrow_uri(spark, root), _arrow_uri(spark, drafts), compression)
+    try:
+        contents.mapInArrow(write, "nothing int").write.format("noop").mode("append").save()
+    finally:
+        files.discard(spark, drafts)
     return root
+
+
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    """Arrow knows S3 only under its plain scheme."""
+    return quote(re.sub(r"\As3[an]:", "s3:", files.qualified(spark, path)), safe=":/@")
+
+
+def _dealt(paths: DataFrame, count: int, byte_count: int) -> DataFrame:
+    """Paths are few bytes but much work, so their tasks are sized by what they name."""
+    work = byte_count + count * _OPENING_BYTES
+    per_core = min(paths.sparkSession.sparkContext.defaultParallelism, work // _LEAST_BYTES_PER_TASK)
+    tasks = min(count, max(per_core, work // _MOST_BYTES_PER_TASK))
+    return paths.repartition(tasks) if tasks > 1 else paths

@@ -1,101 +1,142 @@
-"""A keyed table of large groups of rows, each of which is replaced whole without touching the others."""
+"""A keyed table of large groups of rows, each of which is replaced whole without touching the others.
 
-from collections.abc import Sequence
+Each write appends a partition to the bucketed table `<name>__parts`, and the small table `<name>__groups`
+says which is current for each group. The view `<name>` joins the two.
+"""
+
+import secrets
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.operators.execution import Sized, sized
 from insightmill.operators.joins import join_many_to_one
-from insightmill.sources.layouts import Layout
-from insightmill.sources.workspace import Workspace, parse_columns
+from insightmill.sources.layouts import Layout, bloom_filter_on
+from insightmill.sources.workspace import Change, Workspace, parse_columns
+
+PART, ADDRESS = "part_no", "address"
+
+# Turns rows with an `address` into one row for each.
+Reducer = Callable[[DataFrame], DataFrame]
+
+
+def address_of(group: str, key: str) -> Column:
+    """One text for the key, the group and the `part_no` of a row. Spark prunes buckets only by a single column."""
+    return F.expr(f"concat({key}, '/', {group}, '/', length({group}), '/', {PART})")
 
-PART = "part_no"
-MAX_PARTS = 32
+
+def named_parts() -> Column:
+    """The metric `parts`, for measuring rows that have a `part_no`."""
+    return F.collect_set(PART).alias("parts")
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One state of the table: its `groups`, each with its `part_no`, and all the rows of the `parts`."""
+    """One state of the table: its `groups`, each with its `part_no`, and a way to read some `parts`, or all."""
 
     groups: Sized
-    parts: Sized
+    parts: Callable[[Iterable[int] | None], Sized]
     group: str
 
     def rows(self, groups: Sized | None = None) -> Sized:
-        """The current rows of all groups, or of some that were measured by `with_parts`."""
-        parts = self.parts if groups is None else self.parts_of(groups)
+        """The current rows of all groups, or of some that were measured with `named_parts`."""
+        parts = self.parts(groups.metrics["parts"] if groups else None)
         return replace(parts, rows=join_many_to_one(parts, groups or self.groups, [self.group, PART], "left_semi"))
 
-    def parts_of(self, named: Sized) -> Sized:
-        """The parts that rows from `with_parts` name. They may still hold rows of groups that have moved on."""
-        return self.parts.where(F.col(PART).isin(named.metrics["parts"]))
-
-
-def with_parts(rows: DataFrame) -> Sized:
-    """Store rows that have a `part_no`, and note which parts they name."""
-    return sized(rows, F.collect_set(PART).alias("parts"))
-
 
 class GroupedTable:
-    """A table whose groups are the values of the first column of its key, created by its first write.
+    """A table whose `key` is a group and a text, created by its first write. It keeps `facts` about each group.
 
-    Each write adds one partition, and the small table `<name>__groups` says which is current for each
-    group. It can hold further `facts` about the groups. Switching it is what makes a write visible.
+    That write fixes the number of `buckets`, by default to the session's shuffle partitions. The threads of
+    one application may write different groups at once.
     """
 
-    def __init__(self, workspace: Workspace, name: str, ddl: str, key: Sequence[str], facts: str = "") -> None:
-        self.workspace, self.name, self._directory, self._group = workspace, name, f"{name}__groups", key[0]
-        self._layout = Layout(key=key, partition_by=PART, gather_partitions=False)
-        group_columns = ", ".join(filter(None, [f"{key[0]} string", facts, f"{PART} bigint"]))
-        self._columns = {name: f"{ddl}, {PART} bigint", self._directory: group_columns}
+    def __init__(
+        self, workspace: Workspace, name: str, ddl: str, key: Sequence[str], facts: str = "", buckets: int | None = None
+    ) -> None:
+        self.workspace, self.name, self.parts, self._groups = workspace, name, f"{name}__parts", f"{name}__groups"
+        self._key, self._group, self._ddl, self._buckets = key, key[0], ddl, buckets
+        self._part_ddl = f"{ddl}, {ADDRESS} string, {PART} bigint"
+        self._group_ddl = ", ".join(filter(None, [f"{key[0]} string", facts, f"{PART} bigint"]))
 
     def snapshot(self) -> Snapshot:
         """The latest published state, which stays whole while others write."""
+        workspace = self.workspace
         while True:
-            before = self.workspace.version(self._directory)
-            snapshot = Snapshot(self._read(self._directory), self._read(self.name), self._group)
-            if self.workspace.version(self._directory) == before:
-                return snapshot
-
-    def replace(self, groups: Sized, rows: DataFrame) -> None:
-        """Make `rows` the whole content of the groups, which are given once each with their facts."""
-        if not groups.row_count:
-            return
-        part = F.lit(self.workspace.next_number(self.name)).cast("bigint")
-        self.workspace.replace_partitions(self.name, self._shaped(self.name, rows.withColumn(PART, part)), self._layout)
-        self._point(groups, self._shaped(self._directory, groups.rows.withColumn(PART, part)))
+            groups, parts = workspace.version(self._groups), workspace.version(self.parts)
+            if workspace.version(self._groups) == groups:
+                break
+        if groups:
+            return Snapshot(workspace.sized_version(groups), partial(workspace.sized_version, parts), self._group)
+        no_groups, no_rows = (Sized(workspace.no_rows(ddl), 0, 0) for ddl in (self._group_ddl, self._part_ddl))
+        return Snapshot(no_groups, lambda _: no_rows, self._group)
+
+    def replace(self, groups: DataFrame, rows: DataFrame, reduce: Reducer | None, change: Change | None = None) -> int:
+        """Make the reduced `rows` the whole content of the groups, given once each with their facts; count them.
+
+        Within a `change`, they become visible only when that is published.
+        """
+        part = F.lit(secrets.randbits(62)).cast("bigint")
+        placed = rows.withColumn(PART, part).withColumn(ADDRESS, address_of(*self._key))
+        unique = (reduce(placed) if reduce else placed).withColumn(PART, part)
+        with nullcontext(change) if change else Change(self.workspace) as change:
+            change.on_publish(lambda: self._point(groups.withColumn(PART, part)), guard=self.name)
+            shaped = unique.select(*parse_columns(self._part_ddl).names)
+            return change.write(self.parts, shaped, self._layout(reduced=bool(reduce)), partitions=())
 
     def remove(self, groups: Sized) -> None:
-        """Remove the groups, which are given once each, with all their rows."""
-        if groups.row_count and self.workspace.version(self._directory):
-            self._point(groups, None)
-
-    def compact(self, max_parts: int = MAX_PARTS) -> None:
-        """If there are more than `max_parts`, move the groups of the smallest to one, leaving half as many."""
-        version = self.workspace.version(self.name)
-        if version and len(version.folders) > max_parts:
-            smallest = sorted(version.folders, key=lambda folder: -folder.row_count)[max_parts // 2 :]
-            snapshot = self.snapshot()
-            moved = with_parts(snapshot.groups.rows.where(F.col(PART).isin([int(f.partitions[0]) for f in smallest])))
-            self.replace(moved, snapshot.rows(moved).rows)
-
-    def _point(self, outdated: Sized, entries: DataFrame | None) -> None:
-        """Replace these groups' entries, and then drop the parts that no group is in any more."""
-        if replaces_some := self.workspace.version(self._directory):
-            others = join_many_to_one(self._read(self._directory), outdated, [self._group], "left_anti")
-            entries = others if entries is None else others.union(entries)
-        self.workspace.replace_table(self._directory, entries.hint("rebalance"), Layout(key=[self._group]))
-        if replaces_some:
-            parts = set(self.workspace.version(self.name).partitions)
-            in_use = self.workspace.scan_table(self._directory).select(F.collect_set(PART)).first()[0]
-            self.workspace.drop_partitions(self.name, parts - set(map(str, in_use)))
-
-    def _read(self, table: str) -> Sized:
-        if self.workspace.version(table):
-            return self.workspace.sized_table(table)
-        return Sized(self.workspace.no_rows(self._columns[table]), 0, 0)
-
-    def _shaped(self, table: str, rows: DataFrame) -> DataFrame:
-        return rows.select(*parse_columns(self._columns[table]).names)
+        """Remove the groups, which are given once each. Parts that they share with others are written anew."""
+        with self.workspace.lock(self.name):
+            if groups.row_count and self.workspace.version(self._groups):
+                members = self.snapshot().parts(None).rows.select(self._group, PART).distinct()
+                holding = join_many_to_one(members, groups, [self._group], "left_semi")
+                self._rewrite(holding.select(named_parts()).first().parts, groups)
+
+    def compact(self) -> None:
+        """Write all current rows as one part, which sheds the replaced ones that share a part with them."""
+        with self.workspace.lock(self.name):
+            if parts := self.workspace.version(self.parts):
+                self._rewrite(list(map(int, parts.partitions)), self.snapshot().groups.where("false"))
+
+    def _rewrite(self, parts: list[int], left_out: Sized) -> None:
+        snapshot = self.snapshot()
+        staying = join_many_to_one(snapshot.groups.where(F.col(PART).isin(parts)), left_out, [self._group], "left_anti")
+        if (moved := sized(staying, named_parts())).row_count:
+            self.replace(moved.rows, snapshot.rows(moved).rows, None)
+        self._point(left_out.rows.select(self._group))
+        self.workspace.drop_partitions(self.parts, parts)
+
+    def _point(self, entries: DataFrame) -> None:
+        """Switch to these entries; one without a `part_no` removes its group. Parts that nothing needs any more go."""
+        workspace = self.workspace
+        stored = self.snapshot().groups
+        entries = stored.rows.where("false").unionByName(entries, allowMissingColumns=True)
+        old, new = (side.selectExpr(self._group, "struct(*) AS entry") for side in (stored.rows, entries))
+        both = old.selectExpr("*", "false AS is_new").union(new.selectExpr("*", "true"))
+        merged = both.groupBy(self._group).agg(
+            F.expr("max_by(entry, is_new) AS entry"), F.expr(f"max(IF(is_new, NULL, entry.{PART})) AS before")
+        )
+        unused = F.expr(f"array_except(collect_set(before), collect_set(entry.{PART})) AS unused")
+        outcome = sized(merged, unused, store=self._store_entries)
+        workspace.drop_partitions(self.parts, outcome.metrics["unused"])
+        if not workspace.has_view(self.name):
+            columns = ", ".join(parse_columns(self._ddl).names)
+            current = f"{self.parts} SEMI JOIN {self._groups} USING ({self._group}, {PART})"
+            workspace.publish_view(self.name, f"SELECT {columns} FROM {current}", listed=False)
+
+    def _store_entries(self, merged: DataFrame) -> DataFrame:
+        entries = merged.select("entry.*").where(F.isnotnull(PART))
+        self.workspace.replace_table(self._groups, entries, Layout(key=[self._group]))
+        return entries
+
+    def _layout(self, reduced: bool) -> Layout:
+        width = int(self.workspace.spark.conf.get("spark.sql.shuffle.partitions"))
+        stored = self.workspace.version(self.parts)
+        buckets = stored.layout.buckets if stored else self._buckets or width
+        # An aggregate by address has dealt the rows out by the same hash, so they need not move again.
+        dealing = {"split_buckets": True, "gather": not (reduced and buckets % width == 0)}
+        return Layout("orc", bloom_filter_on(ADDRESS), [ADDRESS], ADDRESS, buckets, partition_by=PART, **dealing)

@@ -1,15 +1,15 @@
 """Gzip files with one JSON record per line: the format of exports."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from insightmill.functions.text import sql_string
 from insightmill.operators.conversions import JSON_TIME_FORMATS
-from insightmill.operators.execution import sized
-from insightmill.operators.joins import join_many_to_one
+from insightmill.sources import files
+from insightmill.sources.folders import list_tree
 from insightmill.sources.layouts import Layout
+from insightmill.sources.task_files import FILE
 
 JSON_OPTIONS = {**JSON_TIME_FORMATS, "compression": "gzip", "lineSep": "\n"}
 
@@ -30,25 +30,33 @@ def write_json_lines(rows: DataFrame, path: str) -> str:
     return path
 
 
-def parse_record(text: Column, schema: T.StructType) -> Column:
-    """An exported line as the row that it was written from."""
-    return F.from_json(text, schema, JSON_TIME_FORMATS)
+def record_sql(column: str, schema: T.StructType) -> str:
+    """SQL for an exported line as the row that it was written from."""
+    options = ", ".join(sql_string(text) for pair in JSON_TIME_FORMATS.items() for text in pair)
+    return f"from_json({column}, {sql_string(schema.toNullable().toDDL())}, map({options}))"
 
 
-def scan_json_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """The unparsed lines of all files under some folders: `input_file`, `position` and `line_text`.
+def holds_lines() -> Column:
+    """Whether an entry of a tree is part of an export: any file but the marker of a finished Hadoop job."""
+    return F.expr(f"kind = '{FILE}' AND substring_index(file_path, '/', -1) <> '_SUCCESS'")
 
-    Only a line feed ends a line. A gzip file is always read whole, by one task, so `position` goes
-    up by one from each of its lines to the next.
-    """
-    lines = spark.read.text(list(paths), lineSep="\n", recursiveFileLookup=True)
-    return lines.selectExpr(
-        "_metadata.file_path AS input_file", "monotonically_increasing_id() AS position", "value AS line_text"
-    )
 
+def scan_json_lines(spark: SparkSession, path: str, *, keep_errors: bool = False) -> DataFrame:
+    """The unparsed lines of every file under a folder, whatever its name: `input_file`, `line_no` and `line_text`.
 
-def number_lines(lines: DataFrame, file: Sequence[str] = ("input_file",)) -> DataFrame:
-    """Turn `position` into `line_no`, counted from 1 in each `file`, at the cost of a second pass."""
-    starts = sized(lines.groupBy(*file).agg(F.min("position").alias("_start")))
-    numbered = join_many_to_one(lines, starts, file, "left")
-    return numbered.withColumn("line_no", F.expr("position - _start + 1")).drop("position", "_start")
+    Only a line feed ends a line. A file that cannot be read fails the job. With `keep_errors`, it gives a
+    last row that has an `error` instead, and it is for the caller to distrust the lines before that.
+    """
+    tree = list_tree(spark, path)
+    lines = tree.read_lines(tree.complete_entries().where(holds_lines()).select("file_path"))
+    input_file = F.concat(F.lit(f"{files.qualified(spark, path)}/"), "file_path").alias("input_file")
+    named = lines.select(input_file, "line_no", "line_text", "error")
+    refusal = "raise_error('cannot read ' || input_file || ': ' || error)"
+    return named if keep_errors else named.where(f"IF(error IS NULL, true, {refusal})").drop("error")
+
+
+def scan_own_export(spark: SparkSession, path: str) -> DataFrame:
+    """The same columns for files that Spark has just written, and so can read itself. Their lines have no numbers."""
+    unknown = "CAST(NULL AS bigint) AS line_no", "CAST(NULL AS string) AS error"
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.selectExpr("_metadata.file_path AS input_file", unknown[0], "value AS line_text", unknown[1])

@@ -20,8 +20,8 @@ class Layout:
     bucket_by, buckets: hash buckets. Each is one file, unless `split_buckets` lets adaptive
         execution share an oversized bucket between tasks.
     partition_by: a date or integer column, never null, whose partitions can be replaced one by one.
-    gather_partitions: whether a write brings each partition's rows together first. Writes that fill
-        a single partition have no need to.
+    gather: whether a write brings each bucket's or partition's rows together first. Rows that lie
+        that way already, or fill a single partition, have no need to.
     properties: facts that the table's owner wants kept with it.
     """
 
@@ -32,17 +32,19 @@ class Layout:
     buckets: int = 0
     split_buckets: bool = False
     partition_by: str | None = None
-    gather_partitions: bool = True
+    gather: bool = True
     properties: Mapping[str, str] = field(default_factory=dict)
 
     def distribute(self, rows: DataFrame) -> DataFrame:
         """Move rows to the tasks that will write them, so that no task writes a file for every bucket."""
+        if not self.gather:
+            return rows
         if self.bucket_by and self.split_buckets:
             bucket = F.pmod(F.hash(quoted(self.bucket_by)), F.lit(self.buckets))
             return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
         if self.bucket_by:
             return rows.repartition(self.buckets, quoted(self.bucket_by))
-        if self.partition_by and self.gather_partitions:
+        if self.partition_by:
             return rows.hint("rebalance", self.partition_by)
         return rows
 
@@ -69,6 +71,12 @@ class Layout:
         return " ".join([*clauses, f"LOCATION {sql_string(location)}"])
 
 
+def bloom_filter_on(column: str) -> dict[str, str]:
+    """The ORC options for a Bloom filter on every 10,000 rows, so that a lookup skips unsorted rows too."""
+    plain = column.isascii() and column.isidentifier()
+    return {"orc.bloom.filter.columns": column, "orc.bloom.filter.fpp": "0.01"} if plain else {}
+
+
 def _pairs(values: Mapping[str, str]) -> str:
     return ", ".join(f"{sql_string(name)} = {sql_string(value)}" for name, value in values.items())
 

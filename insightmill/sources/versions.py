@@ -30,7 +30,7 @@ class DataFolder:
 
 @dataclass(frozen=True)
 class TableVersion:
-    """One state of a table. Only a partitioned table has more or fewer folders than one."""
+    """One state of a table. Only a partitioned table has several folders, and a dropped one has no columns."""
 
     name: str
     number: int
@@ -73,6 +73,8 @@ class TableVersion:
 
         Readers always find the table, unless its columns or layout change: it is then re-created.
         """
+        if not self.columns:
+            return [f"DROP TABLE IF EXISTS {table}"]
         location = home if self.layout.partition_by else f"{home}/{self.folders[0].name}"
         create = self.layout.create_statement(table, self.columns, location)
         if before and before.layout.create_statement(table, before.columns, location) == create:
@@ -107,15 +109,17 @@ def read_version(spark: SparkSession, home: str, known: TableVersion | None = No
     if known and known.file_name() == committed[-1]:
         return known, last_number
     stored = json.loads(files.read_bytes(spark, f"{home}/{committed[-1]}"))
+    # Earlier releases stored this choice of the writer under another name.
+    stored["layout"].pop("gather_partitions", None)
     stored |= {"layout": Layout(**stored["layout"]), "folders": [DataFolder(**f) for f in stored["folders"]]}
     return TableVersion(**stored), last_number
 
 
 def scan_versions(spark: SparkSession, homes: str) -> DataFrame:
     """`(name, row_count, properties)` from the last committed version of every table under a folder."""
-    fields = """name string, number bigint, layout struct<properties map<string,string>>,
+    fields = """name string, number bigint, columns string, layout struct<properties map<string,string>>,
         folders array<struct<row_count bigint>>"""
     records = spark.read.schema(fields).json(homes, recursiveFileLookup=True, pathGlobFilter=f"{_PREFIX}*{_COMMITTED}")
     row_count = "aggregate(folders.row_count, 0L, (sum, rows) -> sum + rows)"
-    latest = F.expr(f"max_by(struct({row_count} AS row_count, layout.properties), number) AS latest")
-    return records.groupBy("name").agg(latest).select("name", "latest.*")
+    latest = F.expr(f"max_by(struct({row_count} AS row_count, layout.properties, columns), number) AS latest")
+    return records.groupBy("name").agg(latest).select("name", "latest.*").where("columns <> ''").drop("columns")

@@ -11,17 +11,18 @@ import time
 import uuid
 from collections import defaultdict, deque
 from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 from typing import Any
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 from insightmill.functions.text import quoted, sql_string
 from insightmill.operators.execution import Sized, size_metrics
-from insightmill.sources import files
+from insightmill.sources import files, views
 from insightmill.sources.layouts import PLAIN_ORC, SHARD, Layout
 from insightmill.sources.versions import DataFolder, TableVersion, read_version, scan_versions
 
@@ -32,6 +33,11 @@ _SOURCE_COMMENT = "attached source"
 _MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
 # The current database belongs to the session, which threads share.
 _current_database_lock = threading.RLock()
+# What all handles of this application share, by each table's folder: its lock, the files of unfinished
+# changes that began with it, and when which of its paths were replaced.
+_locks: dict[str, threading.RLock] = {}
+_unpublished: dict[str, set[str]] = defaultdict(set)
+_replaced: dict[str, deque[tuple[float, str]]] = defaultdict(deque)
 
 
 def is_valid_name(name: str) -> bool:
@@ -67,7 +73,7 @@ def _drop_scratch_database(spark: SparkSession, database: str) -> None:
 
 
 class Workspace:
-    """The database `database`, with its files under `root`. Opening it again finds the same tables.
+    """The database `database`, with its files under `root`. Opening it again finds the same tables and views.
 
     Threads may work on different tables at once, but each table must have one writer at a time.
     Any handle, in any application, may read meanwhile: a scan takes the version that is committed at
@@ -80,22 +86,27 @@ class Workspace:
         self.root = files.qualified(spark, root)
         self.database = checked_name(database)
         self._versions: dict[str, TableVersion | None] = {}
-        self._locks: dict[str, threading.RLock] = defaultdict(threading.RLock)
         self._registered: dict[str, TableVersion] = {}
-        self._replaced: dict[str, deque[tuple[float, str]]] = defaultdict(deque)
+        self._view_folder = f"{self.root}/views"
+        self._views: dict[str, views.View] = {}
+        self._unresolved_views: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {sql_string(self.root)}")
         if (location := unquote(spark.catalog.getDatabase(database).locationUri)) != self.root:
             raise ValueError(f"the database {database!r} already belongs to {location}")
-        self._follow_tables()
+        self._follow_names()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Workspace":
         """An empty workspace in the shared folder, for work that need not outlast the application."""
         return cls(spark, files.scratch_path(spark, "workspace"), _scratch_database(spark))
 
+    def separate(self, *, read_only: bool = False) -> "Workspace":
+        """The workspace as another application sees it: with a catalog of its own, sharing nothing but the files."""
+        return Workspace(self.spark, self.root, _scratch_database(self.spark), read_only=read_only)
+
     def separate_reader(self) -> "Workspace":
-        """The workspace as another application sees it: read-only, and sharing nothing but the files."""
-        return Workspace(self.spark, self.root, _scratch_database(self.spark), read_only=True)
+        """A `separate` handle that cannot write."""
+        return self.separate(read_only=True)
 
     def reopened(self) -> "Workspace":
         """The same workspace, knowing only what is stored."""
@@ -109,6 +120,10 @@ class Workspace:
         """The folder that holds a table's data folders and version records."""
         return f"{self.root}/tables/{checked_name(name)}"
 
+    def lock(self, name: str) -> threading.RLock:
+        """What this application's threads hold while they switch a table or view."""
+        return _locks.setdefault(self.home(name), threading.RLock())
+
     def table_names(self) -> list[str]:
         """The names under which something was ever written here."""
         return files.list_names(self.spark, f"{self.root}/tables")
@@ -124,7 +139,8 @@ class Workspace:
 
     def version(self, name: str) -> TableVersion | None:
         """The state of a stored table that is committed now, or None if there is none."""
-        return self._read_again(name)[0]
+        recorded, _ = self._read_again(name)
+        return recorded if recorded and recorded.columns else None
 
     def stored_tables(self) -> DataFrame:
         """`(name, row_count, properties)` of every stored table."""
@@ -134,14 +150,23 @@ class Workspace:
 
     def scan_table(self, name: str, partitions: Iterable[object] | None = None) -> DataFrame:
         """Every column of a table or view, and every row, or those of some `partitions` of a stored table."""
-        version = self.version(name)
-        return self._scan(version, partitions) if version else self.spark.table(self.qualified(name))
+        if version := self.version(name):
+            return self._scan(version, partitions)
+        self._follow_names(name)
+        return self.spark.table(self.qualified(name))
 
     def sized_table(self, name: str) -> Sized:
         """A keyed table with the size measured when it was written, ready to be joined."""
         version = self.version(name)
         if not version or not version.layout.key:
             raise LookupError(f"there is no keyed table {name!r}")
+        return self.sized_version(version)
+
+    def sized_version(self, version: TableVersion, partitions: Iterable[object] | None = None) -> Sized:
+        """One version of a keyed table, or some of its `partitions`, with a bound on their size."""
+        if partitions is not None:
+            others = version.partitions.keys() - set(map(str, partitions))
+            version = replace(version, folders=version.folders_without(others))
         return Sized(self._scan(version), version.row_count, sum(f.byte_count for f in version.folders))
 
     def no_rows(self, ddl: str) -> DataFrame:
@@ -154,15 +179,8 @@ class Workspace:
         Bare table names are those of this database, unless, as always in Spark, a temporary view has them.
         """
         if self.read_only:
-            self._follow_tables()
-        catalog = self.spark.catalog
-        with _current_database_lock:
-            previous = catalog.currentDatabase()
-            catalog.setCurrentDatabase(self.database)
-            try:
-                return self.spark.sql(statement, dict(args) if args else None)
-            finally:
-                catalog.setCurrentDatabase(previous)
+            self._follow_names(statement)
+        return self._run(statement, args)
 
     def query(self, text: str) -> DataFrame:
         """The rows of a query. Any other statement, such as DROP TABLE, is refused before it runs."""
@@ -202,6 +220,8 @@ class Workspace:
             f"CREATE TABLE {table} {declared} USING {checked_name(format)} "
             f"COMMENT '{_SOURCE_COMMENT}' LOCATION {location}"
         )
+        if self._unresolved_views:
+            self._follow_names(" ".join(self._unresolved_views))
 
     def create_table(self, name: str, ddl: str, layout: Layout = PLAIN_ORC) -> bool:
         """Create an empty table from a column list, unless it exists. Says whether it was created."""
@@ -212,7 +232,7 @@ class Workspace:
             folder = files.fresh_path(self.home(name), "data")
             files.make_folder(self.spark, folder)
             folders.append(DataFolder(folder.rpartition("/")[2]))
-        self.publish([TableVersion(name, number, columns, layout, folders)])
+        self.publish(TableVersion(name, number, columns, layout, folders))
         return True
 
     def insert_select(self, name: str, query: str) -> int:
@@ -228,7 +248,7 @@ class Workspace:
         rows.observe(observation, size_metrics(rows.schema)[0]).write.insertInto(self.qualified(name))
         added = observation.get["row_count"]
         folder = replace(version.folders[0], row_count=version.row_count + added)
-        self.publish([replace(version, number=number, folders=[folder])])
+        self.publish(replace(version, number=number, folders=[folder]))
         return added
 
     def refresh_table(self, name: str, ddl: str, query: str) -> int:
@@ -255,18 +275,50 @@ class Workspace:
             return change.write(name, rows, layout, partitions=emptied)
 
     def drop_partitions(self, name: str, partitions: Collection[object]) -> None:
-        """Remove these partitions, if any, from a table."""
-        if partitions:
-            number, version = self.next_number(name), self._existing(name)
-            self.publish([replace(version, number=number, folders=version.folders_without(map(str, partitions)))])
+        """Remove those of these partitions that a table has."""
+        with self.lock(name):
+            if partitions and (gone := self._existing(name).partitions.keys() & set(map(str, partitions))):
+                number, version = self.next_number(name), self._existing(name)
+                self.publish(replace(version, number=number, folders=version.folders_without(gone)))
+
+    def drop_table(self, name: str) -> None:
+        """Make a stored table, if there is one, unknown to every application. Its files become `leftovers`."""
+        if self.version(name):
+            self.publish(TableVersion(name, self.next_number(name), "", PLAIN_ORC, []))
 
-    def publish_view(self, name: str, query: str) -> None:
-        """Save a named query, replacing one of the same name. It follows its tables' refreshes."""
-        self.run_sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} AS {query}")
+    def publish_view(self, name: str, query: str, *, listed: bool = True) -> None:
+        """Save a named query, replacing one of the same name. It follows its tables' refreshes.
+
+        The text is stored with the workspace, so every application that opens it has the view. Name tables
+        without their database, which another application may call differently.
+        """
+        self._check_writable(name)
+        view = views.View(name, query, listed)
+        with self.lock(name):
+            self._register_view(view)
+            views.save_view(self.spark, self._view_folder, view)
+
+    def drop_view(self, name: str) -> None:
+        """Remove a saved view, if there is one."""
+        self._check_writable(name)
+        if self.has_view(name):
+            self._register_view(views.View(name, None))
+            views.save_view(self.spark, self._view_folder, views.View(name, None))
+
+    def has_view(self, name: str) -> bool:
+        """Whether a view is saved under the name."""
+        view = views.read_view(self.spark, self._view_folder, checked_name(name))
+        return bool(view and view.query)
+
+    def saved_queries(self) -> DataFrame:
+        """`(name, query)` of every listed view, whichever application saved it."""
+        if "views" not in files.list_names(self.spark, self.root):
+            return self.no_rows(views.COLUMNS)
+        return views.scan_views(self.spark, self._view_folder)
 
     def leftovers(self, name: str) -> list[str]:
         """What lies in a table's folder but is no part of it: replaced or never published files."""
-        version, home = self.version(name), self.home(name)
+        version, home = self._read_again(name)[0], self.home(name)
         found = files.list_names(self.spark, home)
         for folder in version.folders if version and version.layout.partition_by else ():
             inside = files.list_names(self.spark, f"{home}/{folder.name}")
@@ -274,76 +326,123 @@ class Workspace:
         in_use = version.paths if version else set()
         return [f"{home}/{path}" for path in found if path not in in_use]
 
-    def discard_leftovers(self, name: str, *, grace: bool = False) -> list[str]:
-        """Remove the leftovers that this application wrote, and return those that stay.
+    def discard_leftovers(self, name: str) -> list[str]:
+        """Remove the leftovers that this application wrote, without any grace, and return those that stay."""
+        return [path for path in self.leftovers(name) if not files.discard(self.spark, path)]
 
-        With `grace`, what this handle has replaced is left for the readers that may still use it.
-        """
-        spared = {path for _, path in self._replaced[name]} if grace else set()
-        return [path for path in self.leftovers(name) if path in spared or not files.discard(self.spark, path)]
+    def discard_unpublished(self, name: str) -> None:
+        """Remove the files of this application's stopped changes that began with a table. No reader ever saw them."""
+        while folders := _unpublished[self.home(name)]:
+            files.discard(self.spark, folders.pop())
 
     def next_number(self, name: str) -> int:
         """The number of a table's next version. The name must not belong to anything else."""
-        if self.read_only:
-            raise PermissionError(f"cannot write {name!r}: the workspace was opened read-only")
-        version, last_number = self._read_again(name)
-        if last_number > (version.number if version else 0):
-            # The last writer died while switching, and may have left the catalog ahead of the record.
-            self._undo_unfinished_switch(name, version)
-        elif version:
-            self._follow(name, version)
-        if not version and self.in_catalog(name):
-            raise ValueError(f"the name {name!r} is taken by a source, a view or another table")
+        self._check_writable(name)
+        with self.lock(name):
+            recorded, last_number = self._read_again(name)
+            if last_number > (recorded.number if recorded else 0):
+                # The last writer died while switching, and may have left the catalog ahead of the record.
+                self._undo_unfinished_switch(name, recorded)
+            elif recorded:
+                self._follow(name, recorded)
+            if not (recorded and recorded.columns) and self.in_catalog(name):
+                raise ValueError(f"the name {name!r} is taken by a source, a view or another table")
         return last_number + 1
 
-    def publish(self, versions: Iterable[TableVersion]) -> None:
-        """Commit finished versions, and drop the files of these tables whose grace has run out."""
-        for version in versions:
-            home, before, replaced = self.home(version.name), self.version(version.name), self._replaced[version.name]
+    def publish(self, version: TableVersion) -> None:
+        """Commit a finished version, and drop the files of its table whose grace has run out."""
+        home = self.home(version.name)
+        with self.lock(version.name):
+            before, replaced = self._read_again(version.name)[0], _replaced[home]
             self._switch(version, before)
             while replaced and replaced[0][0] + GRACE_SECONDS <= time.monotonic():
                 files.discard(self.spark, replaced.popleft()[1])
             gone = sorted(before.paths - version.paths) if before else ()
             replaced.extend((time.monotonic(), f"{home}/{path}") for path in gone)
 
+    def _check_writable(self, name: str) -> None:
+        if self.read_only:
+            raise PermissionError(f"cannot write {name!r}: the workspace was opened read-only")
+
+    def _run(self, statement: str, args: Mapping[str, Any] | None = None) -> DataFrame:
+        catalog = self.spark.catalog
+        with _current_database_lock:
+            previous = catalog.currentDatabase()
+            catalog.setCurrentDatabase(self.database)
+            try:
+                return self.spark.sql(statement, dict(args) if args else None)
+            finally:
+                catalog.setCurrentDatabase(previous)
+
     def _read_again(self, name: str) -> tuple[TableVersion | None, int]:
-        """A table's committed version, and the last number that was used for it."""
-        with self._locks[name]:
+        """A table's committed version, even if that drops it, and the last number that was used for it."""
+        with self.lock(name):
             self._versions[name], last_number = read_version(self.spark, self.home(name), self._versions.get(name))
             return self._versions[name], last_number
 
     def _scan(self, version: TableVersion, partitions: Iterable[object] | None = None) -> DataFrame:
         """Read the files that a version names. The table's catalog entry may be in the middle of a switch."""
         home, layout = self.home(version.name), version.layout
+        columns = re.sub(r"\b(VAR)?CHAR\(\d+\)", "STRING", version.columns)
+        paths, options = [folder.name for folder in version.folders], layout.options
+        if layout.partition_by:
+            places = version.partitions
+            chosen = places.keys() if partitions is None else places.keys() & set(map(str, partitions))
+            # The partitions lie in the folders of several writes, which Spark accepts only when told to.
+            options = {**options, "basePath": home, "ignoreInvalidPartitionPaths": "true"}
+            paths = [places[value] for value in sorted(chosen)]
+        if not paths:
+            return self.no_rows(columns).drop(SHARD)
         if layout.bucket_by:
             # Spark knows buckets only from a catalog.
-            folder = f"{home}/{version.folders[0].name}"
-            with self.temporary_table(version.name, version.columns, layout, folder) as table:
+            pinned = replace(layout, options=options, partition_by=None)
+            with self.temporary_table(version.name, columns, pinned, files.any_of(home, paths)) as table:
                 return self.spark.table(table)
-        columns = re.sub(r"\b(VAR)?CHAR\(\d+\)", "STRING", version.columns)
-        reader = self.spark.read.format(layout.format).schema(columns).options(**layout.options)
-        if not layout.partition_by:
-            return reader.load(f"{home}/{version.folders[0].name}")
-        places = version.partitions
-        chosen = places.keys() if partitions is None else places.keys() & set(map(str, partitions))
-        if not chosen:
-            return self.no_rows(columns).drop(SHARD)
-        # The partitions lie in the folders of several writes, which Spark accepts only when told to.
-        paths = [f"{home}/{places[value]}" for value in sorted(chosen)]
-        return reader.load(paths, basePath=home, ignoreInvalidPartitionPaths=True).drop(SHARD)
-
-    def _follow_tables(self) -> None:
-        for name in self.table_names():
-            if (name in self._registered or not self.in_catalog(name)) and (version := self.version(name)):
-                self._follow(name, version)
+        reader = self.spark.read.format(layout.format).schema(columns).options(**options)
+        return reader.load([f"{home}/{path}" for path in paths]).drop(SHARD)
+
+    def _follow_names(self, statement: str | None = None) -> None:
+        """Without a shared metastore, tell this catalog what others have published: all, or what a statement names."""
+        tables = {name.lower(): name for name in self.table_names()}
+        saved = set(files.list_names(self.spark, self._view_folder))
+
+        def follow(text: str) -> None:
+            for word in re.findall(r"\w+", text.lower()):
+                if (name := tables.pop(word, None)) and (name in self._registered or not self.in_catalog(name)):
+                    if recorded := self._read_again(name)[0]:
+                        self._follow(name, recorded)
+                if word in saved:
+                    saved.remove(word)
+                    if view := views.read_view(self.spark, self._view_folder, word):
+                        follow(view.query or "")
+                        self._follow_view(view)
+
+        follow(" ".join([*tables, *saved]) if statement is None else statement)
 
     def _follow(self, name: str, committed: TableVersion) -> None:
-        """Without a shared metastore, tell this application's catalog what others have published."""
-        with self._locks[name]:
+        with self.lock(name):
             known = self._registered.get(name)
             if known.number != committed.number if known else not self.in_catalog(name):
                 self._register(committed, None)
 
+    def _follow_view(self, view: views.View) -> None:
+        """A view over a source that this application has not attached yet is tried again later."""
+        known = self._views.get(view.name.lower())
+        try:
+            if known != view if known else not self.in_catalog(view.name):
+                self._register_view(view)
+            self._unresolved_views.discard(view.name)
+        except AnalysisException:
+            self._unresolved_views.add(view.name)
+
+    def _register_view(self, view: views.View) -> None:
+        name = self.qualified(view.name)
+        if view.query is None:
+            self._run(f"DROP VIEW IF EXISTS {name}")
+        else:
+            self._run(f"CREATE OR REPLACE VIEW {name} WITH SCHEMA EVOLUTION AS {view.query}")
+        self._views[view.name.lower()] = view
+
     def _allow_buckets(self, layout: Layout) -> None:
         """Exports take a bucket per 50,000 rows, so Spark's own limit would end at five billion rows."""
         if layout.buckets and layout.buckets > int(self.spark.conf.get(_MAX_BUCKETS_SETTING)):
@@ -352,7 +451,7 @@ class Workspace:
     def _switch(self, version: TableVersion, before: TableVersion | None) -> None:
         home = self.home(version.name)
         pending = f"{home}/{version.file_name(pending=True)}"
-        with self._locks[version.name]:
+        with self.lock(version.name):
             files.write_new(self.spark, pending, version.to_bytes())
             try:
                 self._register(version, before)
@@ -384,15 +483,17 @@ class Change:
     """New contents for one or more tables, published only when the `with` block has written them all.
 
     An error in the block discards the new files. `before_publish` is called between the last write
-    and the first switch. The table written first is switched last, so whoever sees it finds the others.
+    and the first switch. What was written first is switched last, so whoever sees it finds the rest.
     """
 
     def __init__(self, workspace: Workspace, before_publish: Callable[[], None] = lambda: None) -> None:
         self.workspace = workspace
         self._before_publish = before_publish
-        self._folders: dict[str, str] = {}
-        self._schemas: dict[str, T.StructType] = {}
-        self._versions: dict[str, TableVersion] = {}
+        self._owner: str | None = None
+        self._folders: list[str] = []
+        self._written: dict[str, tuple[str, T.StructType, Layout]] = {}
+        self._steps: list[Callable[[], None]] = []
+        self._guarded: set[str] = set()
 
     def __enter__(self) -> "Change":
         return self
@@ -400,10 +501,21 @@ class Change:
     def __exit__(self, kind, error, traceback) -> None:
         if error is None:
             self._before_publish()
-            self.workspace.publish(reversed(self._versions.values()))
-        else:
-            for folder in self._folders.values():
+        _unpublished[self._owner].difference_update(self._folders)
+        if error is not None:
+            for folder in self._folders:
                 files.discard(self.workspace.spark, folder)
+            return
+        with ExitStack() as held:
+            for name in sorted(self._guarded):
+                held.enter_context(self.workspace.lock(name))
+            for step in reversed(self._steps):
+                step()
+
+    def on_publish(self, step: Callable[[], None], guard: str | None = None) -> None:
+        """Take a step once all later writes are switched. The lock of `guard` is held throughout the switches."""
+        self._steps.append(step)
+        self._guarded.update([guard] if guard else [])
 
     def write(
         self,
@@ -417,13 +529,17 @@ class Change:
         """Write a table's next rows and return their number.
 
         With `ddl`, the rows bind to that column list by position, under the type checks of INSERT.
-        With `partitions`, only those and the ones that occur in `rows` are replaced.
+        With `partitions`, only those and the ones that occur in `rows` are replaced, in whatever
+        version the table has when the change is published.
         """
         workspace = self.workspace
         number = workspace.next_number(name)
         schema = parse_columns(ddl) if ddl is not None else rows.schema.toNullable()
         columns = schema.toDDL()
-        folder = self._folders[name] = files.fresh_path(workspace.home(name), "data")
+        folder = files.fresh_path(workspace.home(name), "data")
+        self._folders.append(folder)
+        self._owner = self._owner or workspace.home(name)
+        _unpublished[self._owner].add(folder)
 
         observation = Observation()
         metrics = size_metrics(rows.schema if layout.key else T.StructType())
@@ -435,31 +551,33 @@ class Change:
                 schema = workspace.spark.table(table).schema
         else:
             layout.write(observed, folder)
-        self._schemas[name] = schema
+        self._written[name] = folder, schema, layout
 
         data = DataFolder(folder.rpartition("/")[2], **observation.get)
-        folders = self._partition_folders(name, data, partitions) if layout.partition_by else [data]
-        self._versions[name] = TableVersion(name, number, columns, layout, folders)
+        folders = self._filled_partitions(folder, data) if layout.partition_by else [data]
+        version = TableVersion(name, number, columns, layout, folders)
+        self.on_publish(lambda: workspace.publish(version) if partitions is None else self._merge(version, partitions))
         return data.row_count
 
     def folder(self, name: str) -> str:
         """Where the unpublished files of a table are."""
-        return self._folders[name]
+        return self._written[name][0]
 
     def read(self, name: str) -> DataFrame:
         """The unpublished rows of a table, from which a later write of this change can be made."""
-        layout = self._versions[name].layout
-        reader = self.workspace.spark.read.schema(self._schemas[name]).options(**layout.options)
-        return reader.load(self.folder(name), layout.format)
+        folder, schema, layout = self._written[name]
+        return self.workspace.spark.read.schema(schema).options(**layout.options).load(folder, layout.format)
 
-    def _partition_folders(
-        self, name: str, data: DataFolder, replaced: Iterable[object] | None
-    ) -> list[DataFolder]:
+    def _filled_partitions(self, folder: str, data: DataFolder) -> list[DataFolder]:
         spark = self.workspace.spark
-        values = [entry.partition("=")[2] for entry in files.list_names(spark, self.folder(name)) if "=" in entry]
-        before = self.workspace.version(name)
-        kept = before.folders_without([*map(str, replaced), *values]) if before and replaced is not None else []
-        if values:
-            return [*kept, replace(data, partitions=values)]
-        files.discard(spark, self.folder(name))
-        return kept
+        if values := [entry.partition("=")[2] for entry in files.list_names(spark, folder) if "=" in entry]:
+            return [replace(data, partitions=values)]
+        files.discard(spark, folder)
+        return []
+
+    def _merge(self, new: TableVersion, emptied: Iterable[object]) -> None:
+        workspace = self.workspace
+        with workspace.lock(new.name):
+            number, before = workspace.next_number(new.name), workspace.version(new.name)
+            kept = before.folders_without([*map(str, emptied), *new.partitions]) if before else []
+            workspace.publish(replace(new, number=number, folders=[*kept, *new.folders]))

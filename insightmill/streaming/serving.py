@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from insightmill.functions.times import hour_start, hours
 from insightmill.operators.execution import side_by_side
 from insightmill.plans.item_store import ItemStore
-from insightmill.plans.lookups import parse_requests, with_items
+from insightmill.plans.lookups import parse_requests, with_items, with_outcomes
 from insightmill.sources.batches import BatchTable
 from insightmill.sources.workspace import Workspace, parse_columns
 from insightmill.streaming.daily_tables import add_to_totals
@@ -16,27 +16,28 @@ from insightmill.streaming.runner import start
 
 ANSWERS, TRAFFIC, LATE_REQUESTS = "lookup_answers", "lookup_traffic", "late_requests"
 
-_ANSWER_DDL = """request_id bigint, method_name string, lookup_value string, item string,
+_ANSWER_DDL = """request_id bigint, method_name string, lookup_value string, outcome string, item string,
     received_at timestamp_ntz, exported_at timestamp_ntz"""
 
 
 def load_exports(lines: DataFrame, workspace: Workspace, *, every: str | None = None) -> StreamingQuery:
     """Load export lines as they land. An export may span batches, and may come after a newer one."""
     store = ItemStore(workspace)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        store.load(batch, batch_id)
-        store.compact()
-
-    return start(lines, workspace, store.name, apply_batch, every=every)
+    return start(lines, workspace, store.name, store.load, every=every)
 
 
 def answer_lookups(
-    requests: DataFrame, workspace: Workspace, *, store: ItemStore | None = None, every: str | None = None
+    requests: DataFrame,
+    workspace: Workspace,
+    *,
+    store: ItemStore | None = None,
+    check_key: bool = False,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Append each request's `item`, and the `exported_at` that it was looked up in, to the answers, once.
+    """Append each request's `outcome`, `item` and the `exported_at` that it was looked up in to the answers, once.
 
-    Every batch sees the latest loads into `store`, by default the workspace's own, whoever made them.
+    Every batch sees the latest builds, loads and retirements in `store`, by default the workspace's own,
+    whoever made them. `check_key` refuses requests under another name than the store's key.
     """
     store, seen = store or ItemStore(workspace), SeenRows(workspace, ANSWERS)
     table = BatchTable(workspace, ANSWERS, _ANSWER_DDL)
@@ -45,6 +46,7 @@ def answer_lookups(
         # Answering a repeated batch again could give other items than its clients have seen.
         if not table.has(batch_id):
             answers = with_items(store, parse_requests(seen.first_deliveries(batch, batch_id)))
+            answers = with_outcomes(answers, check_key=check_key)
             table.append(answers.select(*parse_columns(_ANSWER_DDL).names), batch_id)
 
     return start(requests, workspace, ANSWERS, apply_batch, every=every)

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import os
 from datetime import datetime
 from decimal import Decimal
 
@@ -11,12 +12,13 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
-from insightmill.operators.keyed import filter_by_key
-from insightmill.plans.keyed_tables import export_json_buckets, load_keyed_table
-from insightmill.sources import files
+from insightmill.plans.item_store import ItemStore
+from insightmill.plans.keyed_tables import DamagedExport, export_json_buckets, load_keyed_table
+from insightmill.plans.lookups import find_item
+from insightmill.sources import files, task_files
 from insightmill.sources.bundles import scan_bundles, scan_files
-from insightmill.sources.folders import write_files
-from insightmill.sources.json_lines import bucket_of_file, number_lines, scan_json_lines
+from insightmill.sources.folders import list_tree, write_files
+from insightmill.sources.json_lines import bucket_of_file, scan_json_lines
 from insightmill.sources.results import export_results, read_results
 from insightmill.sources.workspace import Change, Workspace, parse_columns
 from tests.support import assert_rows, data_files, frame, plan_of, settings, write_tree
@@ -107,26 +109,89 @@ def test_load_keeps_one_record_per_key_and_every_reject(spark, workspace, tmp_pa
     def load(**options):
         with Change(workspace) as change:
             schema = parse_columns("k string, v decimal(38,20), w int")
-            return load_keyed_table(change, str(tmp_path), "t", "k", schema, order=["v"], buckets=4, **options)
+            return load_keyed_table(change, str(tmp_path), "t", "k", schema, order=["v"], **options)
 
     assert load(numeric_keys=True) == (3, 2)
     assert load() == (2, 3)
     assert_rows(workspace.scan_table("t__keyed"), [("ca", Decimal("0.2"), None), (" ca ", 1, None)])
     reasons = [row.reason for row in workspace.scan_table("t__rejects").collect()]
     assert sorted(reasons) == ["bad_json", "non_string_key", "short_line"]
-    plan = plan_of(filter_by_key(workspace.scan_table("t__keyed"), "k", "ca"), "formatted")
-    assert "EqualTo(k,ca)" in plan and "SelectedBucketsCount: 1 out of 4" in plan
+    plan = plan_of(find_item(ItemStore(workspace), "t", "ca"), "formatted")
+    assert "EqualTo(address,ca/t/" in plan and "SelectedBucketsCount: 1 out of 8" in plan
 
+    (tmp_path / "_b.gz").write_bytes(gzip.compress(b'{"k":"new"}\n' * 9)[:-5])
+    with pytest.raises(DamagedExport, match="_b.gz: EOFError") as refusal:
+        load()
+    assert refusal.value.files.count() == 1
+    assert_rows(workspace.scan_table("t__keyed").select("k"), [("ca",), (" ca ",)])
 
-def test_lines_end_only_at_line_feeds_and_are_numbered_per_file(spark, tmp_path, either_join):
+
+def test_lines_end_only_at_line_feeds_and_are_numbered_per_file(spark, tmp_path):
     (tmp_path / "deep").mkdir()
     for name, text in {"a.gz": "one\r\n\nt\rwo\n", "deep/b.gz": "é"}.items():
         (tmp_path / name).write_bytes(gzip.compress(text.encode()))
-    numbered = number_lines(scan_json_lines(spark, str(tmp_path)))
-    lines = numbered.selectExpr("right(input_file, 4)", "line_no", "line_text")
+    lines = scan_json_lines(spark, str(tmp_path)).selectExpr("right(input_file, 4)", "line_no", "line_text")
+    assert "Exchange" not in plan_of(lines)
     assert_rows(lines, [("a.gz", 1, "one\r"), ("a.gz", 2, ""), ("a.gz", 3, "t\rwo"), ("b.gz", 1, "é")])
 
 
+def test_every_file_is_read_whatever_its_name(spark, tmp_path):
+    names = "_p.gz", ".p.gz", "_dir/.deep/p", "a b%20#é*[x].gz", "p._COPYING_", ".lone.crc", "zipped.json"
+    others = {"_SUCCESS": b"", "._p.gz.crc": b"crc", "none.gz": gzip.compress(b"")}
+    others["plain.json"] = "\ufeffplain.json".encode()
+    root = write_tree(tmp_path, {name: gzip.compress(f"\ufeff{name}".encode()) for name in names} | others)
+    expected = [(f"file:{root}/{name}", 1, f"\ufeff{name}") for name in (*names, "plain.json")]
+    assert_rows(scan_json_lines(spark, root), expected)
+
+
+def test_numbers_run_on_across_blocks_and_gzip_members(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_files, "BLOCK_BYTES", 16)
+    texts = ["é" * (number % 40) for number in range(300)]
+    members = ("".join(f"{text}\n" for text in part).encode() for part in (texts[:100], texts[100:]))
+    lines = scan_json_lines(spark, write_tree(tmp_path, {"a.gz": b"".join(map(gzip.compress, members))}))
+    assert_rows(lines.drop("input_file"), enumerate(texts, 1))
+
+
+def test_a_damaged_file_is_a_row_or_else_an_error(spark, tmp_path):
+    # The damage is made up for this test.
+    whole = gzip.compress(b"".join(b"%d\n" % number for number in range(500)))
+    damaged = {
+        "cut": whole[: len(whole) // 2],
+        "empty": b"",
+        "one_byte": whole[:1],
+        "checksum": whole[:-8] + bytes(8),
+        "garbled": whole[:20] + b"\xff" * 30 + whole[50:],
+        "trailing": whole + b"junk",
+        "text.gz": b"{}\n",
+    }
+    root = write_tree(tmp_path, damaged | {"sound": whole})
+    lines = scan_json_lines(spark, root, keep_errors=True)
+    lines = lines.selectExpr("substring_index(input_file, '/', -1) AS name", "error")
+    assert_rows(lines.dropna().select("name"), zip(damaged))
+    assert lines.where("name = 'sound'").count() == 500
+    with pytest.raises(PySparkException, match="cannot read file:"):
+        scan_json_lines(spark, root).count()
+
+
+def test_a_wide_and_deep_tree_is_listed_in_rounds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_files, "FURTHER_FOLDERS", 1)
+    contents = {f"_{n}/.{n % 3}/file": bytes(n) for n in range(70)} | {"a/b/c/d/e/f": b"deep", "top": b""}
+    (tmp_path / "hollow").mkdir()
+    tree = list_tree(spark, write_tree(tmp_path, contents))
+    folders = [(f"{path.relative_to(tmp_path)}/", "folder", 0, None) for path in tmp_path.rglob("*/")]
+    assert_rows(tree.entries, folders + [(path, "file", len(content), None) for path, content in contents.items()])
+    assert (tree.file_count, tree.byte_count) == (72, sum(map(len, contents.values())))
+    assert_rows(scan_files(spark, str(tmp_path)), contents.items())
+
+
+def test_a_folder_that_cannot_be_listed_is_never_taken_for_empty(spark, tmp_path):
+    with pytest.raises(PySparkException, match="absent"):
+        scan_files(spark, str(tmp_path / "absent"))
+    write_tree(tmp_path, {os.fsdecode(b"odd/\xff"): b""})
+    with pytest.raises(OSError, match="cannot list odd/"):
+        scan_files(spark, str(tmp_path))
+
+
 def test_bundles_keep_empty_files_and_ignore_other_ones(spark, tmp_path):
     root = tmp_path / "a b%20#é"
     contents = {
@@ -142,8 +207,7 @@ def test_bundles_keep_empty_files_and_ignore_other_ones(spark, tmp_path):
         contents |= {f"{name}/config.json": config, f"{name}/{name}.hql": query, f"{name}/deep/_x": b"x"}
     found = scan_bundles(spark, write_tree(root, contents), {"config": "config.json", "query": "{name}.hql"})
     assert_rows(found, [("x y", b"\xff", b""), *hidden])
-    paths = [row.file_path for row in scan_files(spark, str(root)).collect()]
-    assert len(paths) == len(set(paths))
+    assert_rows(scan_files(spark, str(root)), contents.items())
 
 
 def test_files_are_written_only_inside_a_new_folder(spark, tmp_path):

@@ -15,7 +15,7 @@ from insightmill.operators.keyed import filter_by_key, first_match, latest_per_k
 from insightmill.operators.sizing import bucket_count, bucket_plan
 from insightmill.operators.snapshots import changed_keys, expand_references, unchanged_keys, union_keys
 from insightmill.operators.token_lists import extract_tokens, filter_by_status
-from tests.support import assert_rows, frame, settings
+from tests.support import assert_rows, frame, plan_of, settings
 
 
 @pytest.fixture
@@ -118,14 +118,18 @@ def test_token_lists(spark):
     assert_rows(extract_tokens(rows, "status", S.STATE_WORDS), [(1, 5, "a_Wxyz"), (2, 1, "pending")])
 
 
-def test_fingerprint_joins_parts_in_order_across_blocks_and_batches(spark):
+@pytest.mark.parametrize("max_joined_bytes", [0, 1_000, 10**6], ids=["streamed", "both", "joined"])
+def test_fingerprint_joins_parts_in_order_across_blocks_and_batches(spark, max_joined_bytes):
     long_parts = [(3, position, f"{position}é") for position in range(-700, 1500, 3)]
     parts = [(1, 2, "é"), (1, 1, "a"), (1, 1, "a"), (1, 3, "c"), (2, 5, "aé"), (2, 900, "c"), (None, 1, None)]
     parts += long_parts
     whole = "".join(text for _, _, text in long_parts).encode()
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        rows = frame(spark, "k int, n bigint, text string", parts[::-1])
+        digests = fingerprint(rows, "k", "n", "text", max_joined_bytes)
+        assert ("MapInArrow" in plan_of(digests)) == (max_joined_bytes < len(whole))
         assert_rows(
-            fingerprint(frame(spark, "k int, n bigint, text string", parts[::-1]), "k", "n", "text"),
+            digests,
             [
                 (1, 3, 4, "bde5f5cae7cf353043b1656425156683"),
                 (2, 2, 4, "bde5f5cae7cf353043b1656425156683"),
@@ -135,6 +139,12 @@ def test_fingerprint_joins_parts_in_order_across_blocks_and_batches(spark):
         )
 
 
+def test_fingerprint_hashes_raw_bytes_in_one_shuffle(spark):
+    digests = fingerprint(frame(spark, "k int, n int, raw binary", [(1, 2, b"\xff"), (1, 1, b"\xc3")]), "k", "n", "raw")
+    assert plan_of(digests).count("Exchange") == 1
+    assert_rows(digests, [(1, 2, 2, hashlib.md5(b"\xc3\xff").hexdigest())])
+
+
 def test_set_fingerprint_ignores_repeats_but_not_the_place_of_a_null(spark):
     def csum(rows) -> str:
         return set_fingerprint(frame(spark, "k int, a int, b int", rows), "k").first().csum

@@ -1,5 +1,7 @@
 """JSON validation and parsing. The broken lines are made up for these tests."""
 
+import json
+import random
 from datetime import date
 from decimal import Decimal
 
@@ -33,7 +35,7 @@ KEYS_OR_REASONS = {
     f'{{"k":"{"7" * 1200}","n":-{"1" * 1200}.{"2" * 1200}}}': ("7" * 1200, None),
     f'{{"k":"a","n":0{"1" * 1200}}}': (None, "bad_json"),
     f'{{"k":"a","n":{"[" * 900}{"]" * 900}}}': ("a", None),
-    f'{{"k":"a","n":{"[" * 1100}{"]" * 1100}}}': (None, "beyond_limits"),
+    f'{{"k":"a","n":{"[" * 1100}{"]" * 1100}}}': ("a", None),
     f'{{"k":"{"[" * 1100}"': (None, "bad_json"),
     '{"k":""}': (None, "blank_key"),
     '{"k":" \\t\\n\\u00a0\\u001c\\u0085\\u3000"}': (None, "blank_key"),
@@ -53,7 +55,31 @@ def test_accepted_and_rejected_lines_make_up_the_input(spark):
     records, unparsed = filter_valid_json(lines_of(spark, KEYS_OR_REASONS))
     keyed, unkeyed = filter_valid_key(records, "k")
     assert_rows([row.line_text for part in (keyed, unkeyed, unparsed) for row in part.collect()], KEYS_OR_REASONS)
-    assert {row.reason for row in unparsed.collect()} == {"short_line", "bad_json", "beyond_limits"}
+    assert {row.reason for row in unparsed.collect()} == {"short_line", "bad_json"}
+
+
+def test_lines_beyond_the_parsers_limits_are_judged_as_python_judges_them(spark):
+    generator, long_text = random.Random(1), "é\\n😀\\u0041" * 20_000
+    sound = [
+        '{"n":' + '[{"a]":"}\\"",\t"b":' * 800 + "1e5" + "},2]" * 800 + ',"k":"a"}',
+        '{"k":"a","n":[' + ",".join(["[" * 1001 + "]" * 1001] * 3) + "]}",
+        f'{{"v":"{long_text}","{long_text}" : {{"{long_text}x":1}},"k":"a"}}',
+    ]
+    texts = [*sound, f'{{"v":"{"x" * 21_000_000}","k":"a"}}']
+    for text in sound * 25:
+        place = generator.randrange(9, len(text) - 9)
+        texts.append(text[:place] + generator.choice(["", "]", "{", ",", "\\", "\x01", "0"]) + text[place + 1 :])
+
+    def verdict(text: str) -> tuple:
+        try:
+            return json.JSONDecoder().raw_decode(text)[0]["k"], None
+        except ValueError:
+            return None, "bad_json"
+
+    checked = check_key(check_json(frame(spark, "n int, line_text string", enumerate(texts))), "k")
+    assert_rows(checked.select("n", "item_key", "reason"), [(n, *verdict(text)) for n, text in enumerate(texts)])
+    priced = lines_of(spark, [text[:-1] + ',"d":0.1}' for text in sound])
+    assert_rows(parse_json_decimal(priced, "line_text", "d decimal(2,1)"), [(Decimal("0.1"),)] * 3)
 
 
 def test_numeric_keys_become_text_on_request(spark):

@@ -12,6 +12,7 @@ from insightmill.plans import build_log, control, detection
 from insightmill.plans import refresh as refreshes
 from insightmill.plans.build import BuildFailed, Definition, build_insight, run_workflow
 from insightmill.plans.build_log import BuildLog
+from insightmill.plans.item_store import ItemStore
 from insightmill.plans.refresh import Refresh, RefreshStopped, run_cycle
 from tests.support import assert_rows, data_files, definition, frame, listing, write_tree
 
@@ -169,6 +170,17 @@ def test_a_failed_load_leaves_the_insights_table_as_it_was(workspace):
     assert data_files(workspace.root) == before and completed(workspace) == {}
 
 
+def test_a_reader_survives_rebuilds_by_handles_that_never_saw_it(workspace):
+    def build(handle, value: int) -> None:
+        build_insight(handle, Definition("t", f"SELECT {value}", "n int", keyed=True, key="n"))
+
+    build(workspace, 1)
+    begun = workspace.scan_table("t"), ItemStore(workspace).items().rows.selectExpr("int(item_key)")
+    for value in (2, 3):
+        build(workspace.reopened(), value)
+    assert [rows.collect() for rows in begun] == [[(1,)], [(1,)]]
+
+
 def test_an_export_never_replaces_an_insight(workspace):
     build_insight(workspace, Definition("t_json", "SELECT 1", "n int"))
     with pytest.raises(BuildFailed, match="would replace the insight"):

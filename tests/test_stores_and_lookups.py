@@ -1,21 +1,26 @@
 import gzip
 import json
-import re
+import os
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from insightmill.plans import control, lookups
-from insightmill.plans.api_entries import ApiEntry, derive_entry
+from insightmill.plans.api_entries import ApiEntry, derive_entry, stored_entries
 from insightmill.plans.build import Definition, build_insight
-from insightmill.plans.export_folders import load_export_folders, write_export_folders
+from insightmill.plans.export_folders import configured_keys, load_export_folders, write_export_folders
 from insightmill.plans.item_store import ItemStore, MergedStore
+from insightmill.plans.refresh import Refresh, run_cycle
 from insightmill.plans.retirement import retire_deleted
 from insightmill.plans.routing import answer_routed, get_routed
 from insightmill.sources.datasets import COLUMNS, read_table, workspace_over
 from insightmill.sources.groups import GroupedTable
 from insightmill.sources.workspace import parse_columns
-from tests.support import assert_rows, data_files, definition, frame, listing, plan_of, write_tree
+from tests.support import assert_rows, data_files, definition, frame, listing, local, write_tree
 
 
 def export(spark, insight: str, day: int, file: str, *texts: str):
@@ -49,16 +54,16 @@ def test_an_export_without_items_still_replaces_and_stays_known(spark, workspace
 def test_a_load_writes_only_its_own_insights_and_answers_read_only_theirs(spark, workspace):
     store, many = ItemStore(workspace), [f'{{"k":"{number}"}}' for number in range(50)]
     store.load(export(spark, "a", 1, "x", *many).union(export(spark, "b", 1, "x", *many)))
-    before = data_files(workspace.home("items"))
+    before = data_files(workspace.home("items__parts"))
     ItemStore(workspace.reopened()).load(export(spark, "b", 2, "x", '{"k":"new"}'))
-    workspace.discard_leftovers("items")
-    assert before < data_files(workspace.home("items"))
-    assert [folder.row_count for folder in workspace.version("items").folders] == [100, 1]
+    workspace.discard_leftovers("items__parts")
+    assert before < data_files(workspace.home("items__parts"))
+    assert [folder.row_count for folder in workspace.version("items__parts").folders] == [100, 1]
     assert len(items(store)) == 51
 
     asked = [(number, "get_b", "k", f'{{"k":"{key}"}}', None, None) for number, key in enumerate(["new", "7"])]
     answers = lookups.answer_from_store(store, frame(spark, COLUMNS["lookup_requests"], asked))
-    assert re.search(r"PartitionFilters: \[.*\(part_no#\d+L = 2\)", plan_of(answers, "formatted"))
+    assert set(map(local, answers.inputFiles())) == data_files(workspace.home("items__parts")) - before
     assert_rows(answers.select("request_id", "outcome"), [(0, "hit"), (1, "miss")])
 
 
@@ -84,8 +89,8 @@ def test_compaction_changes_no_item(spark, workspace):
     for insight, texts in {"a": [one, other], "b": [one], "c": ["{}"], "d": [one]}.items():
         store.load_items(export(spark, insight, 1, "x", *texts))
     before = items(store)
-    store.compact(2)
-    assert items(store) == before and len(workspace.version("items").folders) == 2
+    store.compact()
+    assert items(store) == before and len(workspace.version("items__parts").folders) == 1
     assert lookups.get_item(store, "get_c", "x").outcome == "miss"
 
 
@@ -100,10 +105,55 @@ def test_retiring_removes_the_deleted_insights_and_nothing_more(spark, workspace
     assert retire_deleted(workspace, folder).isEmpty()
     assert lookups.get_item(store, "get_gone", "x").outcome == "unknown_insight"
     assert lookups.get_item(store, "get_parked", "x").outcome == "hit"
+    for table in ("items", "items__parts", "items__groups"):
+        assert_rows(spark.table(workspace.qualified(table)).select("insight_name"), [("parked",)])
     assert_rows(workspace.scan_table(control.VAULT), vault[2:])
     assert_rows(workspace.scan_table(control.STATUS), [("parked", "PENDING,")])
 
 
+def test_retiring_also_removes_items_that_were_replaced_but_still_stored(spark, workspace):
+    store = ItemStore(workspace)
+    store.load_items(export(spark, "stays", 1, "x", '{"k":"x"}').union(export(spark, "gone", 1, "x", '{"k":"old"}')))
+    store.load_items(export(spark, "gone", 2, "x", '{"k":"new"}'))
+    store.load_items(export(spark, "apart", 1, "x", '{"k":"y"}'))
+    untouched = workspace.version("items__parts").folders[-1]
+    assert_rows(workspace.scan_table("items").select("item_key"), zip(["x", "new", "y"]))
+    retire_deleted(workspace, listing(spark, definition("stays"), definition("apart")))
+    assert_rows(workspace.scan_table("items__parts").select("item_key"), zip("xy"))
+    assert untouched in workspace.version("items__parts").folders
+
+
+def test_a_built_insight_is_served_from_the_store_until_it_is_retired(spark, workspace):
+    keyed = {n: definition(n, "SELECT 'x', 7", "k string, n int", storage="dynamo", insight_key="k") for n in "ab"}
+    reader = workspace.separate_reader()
+    run_cycle(workspace, listing(spark, *keyed.values()))
+    assert lookups.get_item(ItemStore(reader), "get_b", "x") == ("hit", '{"k":"x","n":7}')
+    assert_rows(reader.scan_table("b__keyed"), [("x", 7)])
+
+    assert_rows(retire_deleted(workspace, listing(spark, keyed["a"])), [("b", 1, 1, 1)])
+    assert retire_deleted(workspace, listing(spark, keyed["a"])).isEmpty()
+    assert lookups.get_item(ItemStore(reader), "get_b", "x").outcome == "unknown_insight"
+    assert [get_routed(reader, f"get_{name}", "x").outcome for name in keyed] == ["hit", "unknown_insight"]
+    for rows in (stored_entries(reader), *map(reader.scan_table, ("items", control.STATUS, control.VAULT))):
+        assert_rows(rows.select(rows.columns[0]), [("a",)])
+    assert_rows(reader.saved_queries(), [("a__view", "SELECT * FROM `a`")])
+    for handle in (workspace, workspace.separate()):
+        assert not any(table.name.startswith("b") for table in spark.catalog.listTables(handle.database))
+
+    report = Refresh(workspace, listing(spark, *keyed.values())).changed()
+    assert_rows(report.select("insight_name", "outcome"), [("a", "unchanged"), ("b", "built")])
+    assert lookups.get_typed(reader, "b", "x") == ("hit", {"k": "x", "n": 7})
+
+
+def test_loads_of_different_insights_at_once_lose_nothing(spark, workspace):
+    def load(name: str) -> None:
+        ItemStore(workspace.reopened()).load_items(export(spark, name, 1, "x", '{"k":"x"}'))
+
+    with ThreadPoolExecutor(5) as pool:
+        list(pool.map(load, "abcde"))
+    assert items(ItemStore(workspace)).keys() == {(name, "x") for name in "abcde"}
+
+
 def test_files_are_recorded_only_once_they_are_loaded(spark, workspace, monkeypatch):
     def refuse(*_):
         raise OSError("storage is down")
@@ -142,10 +192,10 @@ def test_a_tree_of_raw_files_is_loaded_as_the_configs_say(spark, workspace, tmp_
     store = ItemStore(workspace)
     for name in ("emptied", "plain"):
         store.load_items(export(spark, name, 1, "x", '{"k":"old"}'))
-    report = load_export_folders(store, root, listing(spark, *configs))
+    report = load_export_folders(store, root, configured_keys(listing(spark, *configs)))
     outcomes = {"plain": "not_keyed", "keyless": "no_key", "cut": "bad_config", "unknown": "no_config"}
-    expected = [(name, outcomes.get(name, "loaded"), 1) for name in (*names, "emptied")]
-    assert_rows(report, [*expected, (None, "no_folder", 1)])
+    expected = [(name, outcomes.get(name, "loaded"), 1, []) for name in (*names, "emptied")]
+    assert_rows(report, [*expected, (None, "no_folder", 1, [])])
     assert_rows(
         store.items().rows.select("insight_name", "item_key", "input_file", "line_no"),
         [("a", "x", "1+1.gz", 3), ("_b", "x", "1+1.gz", 3), ("plain", "old", "plain/1/x", 1)],
@@ -153,6 +203,41 @@ def test_a_tree_of_raw_files_is_loaded_as_the_configs_say(spark, workspace, tmp_
     assert_rows(store.quarantine.lines(), [("1+1.gz", 2, name, "made-up junk", "bad_json") for name in ("a", "_b")])
 
 
+def test_a_damaged_or_empty_folder_keeps_its_items_while_the_others_load(spark, workspace, tmp_path):
+    # The damage is made up for this test.
+    sound = gzip.compress(b'{"k":"new"}\n{"k":"\xff"}\n')
+    contents = {"hidden/_1.gz": sound, "hidden/.2.gz": gzip.compress(b'{"k":"more"}')}
+    contents |= {"cut/1.gz": sound, "cut/2.gz": sound[:-9], os.fsdecode(b"unlisted/\xff"): sound}
+    contents |= {"labelled/at=1&key=k/1.gz": b"", "labelled/at=2&key=k/2.gz": sound}
+    (tmp_path / "empty").mkdir()
+    store, names = ItemStore(workspace), ["hidden", "cut", "empty", "unlisted"]
+    store.load_items(reduce(DataFrame.union, (export(spark, name, 1, "x", '{"k":"old"}') for name in names)))
+
+    keys = frame(spark, "insight_name string, key_name string", [(name, "k") for name in names])
+    report = load_export_folders(store, write_tree(tmp_path, contents), keys)
+    assert_rows(
+        report.withColumn("damage", F.expr("transform(damage, d -> d.input_file || ' ' || split(d.error, ':')[0])")),
+        [
+            ("hidden", "loaded", 2, []),
+            ("cut", "damaged", 2, ["2.gz EOFError"]),
+            ("empty", "empty", 0, []),
+            ("unlisted", "damaged", 0, [" UnicodeDecodeError"]),
+            ("labelled", "loaded", 2, ["1.gz BadGzipFile"]),
+        ],
+    )
+    loaded = {("hidden", "new"), ("hidden", "more"), ("labelled", "new")}
+    assert items(store).keys() == loaded | {(name, "old") for name in names[1:]}
+    rejected = store.quarantine.lines().select("insight_name", "line_no", "reason")
+    assert_rows(rejected, [("hidden", 2, "bad_json"), ("labelled", 2, "bad_json")])
+
+
+def test_a_file_has_its_least_key_name_and_a_line_for_each_line_feed(spark, workspace, tmp_path):
+    lines = export(spark, "a", 1, "x", '{"j":"1"}\n{"j":"2"}', '{"j":"3","k":"4"}')
+    store, mixed = ItemStore(workspace), lines.withColumn("key_name", F.expr("IF(line_no = 1, 'j', 'k')"))
+    load_export_folders(store, write_export_folders(mixed, str(tmp_path), labelled=True))
+    assert_rows(store.items().rows.select("item_key", "line_no"), [("1", 1), ("2", 2), ("3", 3)])
+
+
 def test_merging_late_or_again_changes_no_newer_item(spark, workspace):
     store = MergedStore(workspace)
     newer, older = export(spark, "a", 2, "x", '{"k":"x","v":2}'), export(spark, "a", 1, "z", '{"k":"x"}', '{"k":"y"}')
@@ -212,6 +297,7 @@ def test_items_are_not_served_once_their_insight_is_no_longer_keyed(workspace):
         build_insight(workspace, Definition("t", "SELECT 'x'", "k string", keyed, "k"))
     with pytest.raises(LookupError, match="without keyed storage"):
         lookups.get_typed(workspace, "t", "x")
+    assert lookups.get_item(ItemStore(workspace), "get_t", "x").outcome == "unknown_insight"
 
 
 @pytest.mark.parametrize(
@@ -226,7 +312,7 @@ def test_keys_are_spelled_as_their_column_spells_them(workspace, kind, values, s
     for name, keyed in (("items_of", True), ("rows_of", False)):
         build_insight(workspace, Definition(name, f"SELECT explode(array({values}, NULL))", f"k {kind}", keyed, "k"))
         assert all(get_routed(workspace, f"get_{name}", text) == ("hit", {"k": text}) for text in spellings)
-    assert workspace.version("items_of__keyed").row_count == len(spellings)
+    assert workspace.scan_table("items_of__keyed").count() == len(spellings)
 
 
 def test_requests_are_routed_by_what_was_stored_with_each_build(spark, workspace):
