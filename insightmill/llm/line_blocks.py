@@ -1,20 +1,22 @@
 """The main text of web pages, found by the distribution of text over line blocks.
 
 Stripping the markup leaves a line for each block of text, and blank lines where the page moves on to
-another of its parts. Summed over a sliding window, line lengths surge where the article begins and dive
-to zero where it ends. The job is one pass without a shuffle, and linear in each page.
+another of its parts. Summed over a sliding window, line lengths surge where prose begins and dive to zero
+where it ends. The main text is everything from the first surge to the last dive of the page's strongest
+part, links and short lines included. The job is one pass without a shuffle, and linear in each page.
 
-Tags and roles that declare page furniture, and hidden elements, are stripped with the markup. A word in a
-class or id only makes an element suspect: its text stays if it surges, and then competes as any other does,
-though with less weight.
+What declares itself to be page furniture is stripped with the markup, however long it is: by its tag or role,
+by being hidden, or by a class or id that says nothing else. Headings, inline elements and code are never
+judged by their names.
 """
 
 import html
 import math
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -49,21 +51,35 @@ _CONTAINERS = frozenset(
 _FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
 _FURNITURE_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation toolbar".split())
 _CLOSED_BY_NEXT = frozenset("a dd dt li p td th tr".split())
+_PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
+_JUDGED_BY_NAME = _CONTAINERS | {"dl", "figure", "li", "ol", "p", "tr", "ul"}
 
-# Words in a class, id or role that hint at page furniture, and whole names that say the opposite.
+# A class or id names furniture if it has one of the first words, and all its other words only say where or what kind.
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead menu modal nav
-    navbar navigation newsletter notice pagination popup promo rail recommended related replies reply share
-    sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget""".split()
+    """ad ads adsbygoogle adsense advert adverts advertisement advertisements advertising alert banner breadcrumb
+    breadcrumbs comment commentlist comments consent cookie cookies copyright dialog disqus footer gdpr masthead
+    menu modal nav navbar navigation newsletter notice notices pagination popup promo rail recommended related
+    replies reply share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget
+    widgets""".split()
 )
+_PLACE_WORDS = frozenset(
+    """and area article articles bar block body bottom box button buttons col column container entry form global
+    google icons inline inner item items left legal link links list main message mobile outer overlay page panel post
+    posts primary privacy reader readers right secondary section site slot sticky stories story text thread top unit
+    user wrap wrapper""".split()
+)
+# On a single paragraph, these words mark a remark of the author's.
+_REMARK_WORDS = frozenset(["alert", "notice"])
+# Whole names that say the opposite.
 _CONTENT_NAMES = frozenset(
     "article article-body content entry entry-content layout main page post post-content story wrapper".split()
 )
-_MODIFIER_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 
-# How much more a character counts inside <main>, inside <article>, and in a stretch with a headline,
-# and how much less in the choice of the strongest stretch for each suspect element around it.
+# The blank lines that stand for the markup between two parts of a page.
+GAP_LINES = 3
+# The characters that a headline, and each line of an <article>, are credited with beyond their own.
+CREDIT = 80
+# In the choice between a page's parts, text counts this much more for each of <main>, <article> and a headline.
 _EMPHASIS = 6
 
 
@@ -78,39 +94,35 @@ class Box:
 
 
 @dataclass(eq=False)
-class _Suspect:
-    """An element that has nothing but its name against it, and whether the text within it surges."""
+class _Named:
+    """An element that is named as furniture. If the page's main content turns out to be inside, it is a wrapper."""
 
-    parent: "_Suspect | None"
-    is_prose: bool = False
+    parent: "_Named | None"
+    is_wrapper: bool = False
 
 
 class _Element(NamedTuple):
-    """An open element, with what it hands down. `furniture` is the tag of the element that hides its text."""
+    """An open element, with what it hands down. `furniture` is the tag that hides its text; `link` numbers its link."""
 
     box: Box
     tag: str = ""
     paragraph: str = ""
     furniture: str = ""
-    link: bool = False
+    named: _Named | None = None
+    link: int = 0
     in_main: bool = False
     in_article: bool = False
-    suspect: _Suspect | None = None
-    doubts: int = 0
+    in_code: bool = False
 
 
 class Line(NamedTuple):
-    """A block of text, the weight of its characters outside links, its container, and its own tag if it has one.
-
-    `doubts` counts the suspect elements around it.
-    """
+    """A block of text, the `length` that it counts with, its container, and its own tag if it has one."""
 
     text: str = ""
-    weight: int = 0
+    length: int = 0
     box: Box | None = None
     paragraph: str = ""
-    in_article: bool = False
-    doubts: int = 0
+    emphasis: int = 1
 
     def is_beside(self, other: "Line") -> bool:
         """Whether both are in one container, or in two of a row of like ones, such as an article's sections."""
@@ -118,13 +130,22 @@ class Line(NamedTuple):
         telling = not self.paragraph or self.box.kind not in ("div", "td")
         return self.box is other.box or (self.box.parent is other.box.parent and alike and telling)
 
+    def is_around(self, other: "Line") -> bool:
+        """Whether this is a paragraph of a container, other than the whole page, that the other lies within."""
+        return bool(self.paragraph and self.box.parent) and self.box.start <= other.box.start < self.box.stop
+
+    def shares_part(self, other: "Line") -> bool:
+        """Whether both belong to the same part of the page."""
+        return self.is_beside(other) or self.is_around(other) or other.is_around(self)
+
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:
     """`(page_id, url, text)` for each row of `(page_id, url, html)`, whatever its id.
 
     `window` is the number of lines that are summed, and `surge` the characters in them from which text
-    counts as prose. Blocks are joined by an empty line. A null page, or one without main text, gives
-    an empty text, and broken markup is read as far as it goes. Other columns are ignored.
+    counts as prose; on a page that never reaches it, the peak does. Blocks are joined by an empty line. A
+    null page, or one without main text, gives an empty text. Broken markup is read as far as it goes, a
+    page of any length is read whole, and of equally strong parts the first wins. Other columns are ignored.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,91 +158,56 @@ def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> Dat
 
 
 def main_text(page: str, window: int = 3, surge: int = 80) -> str:
-    """The strongest stretch of one page that surges, and the others that continue it after an interruption."""
-    stretches = list(surges(strip_markup(page, window, surge), window))
+    """All that lies between the first surge and the last dive in the part of one page with the strongest stretch."""
+    lines = strip_markup(page)
+    stretches = list(surges_and_dives([line.length for line in lines], window, surge))
     if not stretches:
         return ""
-    leads = [(peak, _strongest_line(lines)) for peak, lines in stretches]
-    # Where a page marks its article, lying outside it is further evidence against a suspect.
-    article_doubts = min((line.doubts for _, line in leads if line.in_article), default=math.inf)
-    leads = [(peak, line) for peak, line in leads if line.in_article or line.doubts < max(article_doubts, 1)]
-    fewest_doubts = min(line.doubts for _, line in leads)
-    level = min(surge, max(peak for peak, line in leads if line.doubts == fewest_doubts))
-    core = max((line for peak, line in leads if peak >= level), key=lambda line: line.weight * _EMPHASIS**-line.doubts)
-    box = core.box
-
-    def continues(peak: int, line: Line) -> bool:
-        inside = box.parent and box.start <= line.box.start < box.stop
-        around = line.box is box.parent and line.box.parent and line.paragraph
-        return bool(inside or line.box is box or (peak >= level and (around or line.is_beside(core))))
-
-    kept = [lines for peak, lines in stretches if any(line.weight and continues(peak, line) for line in lines)]
-    return "\n\n".join(line.text for lines in kept for line in lines if line.text)
-
-
-def surges(lines: list[Line], window: int) -> Iterator[tuple[int, list[Line]]]:
-    """Each stretch from where the window sum rises until it dives to zero: its peak, and its lines."""
-    weights = [line.weight for line in lines]
-    start, peak = None, 0
-    for number in range(len(lines) + 1):
-        total = sum(weights[number : number + window])
-        if start is None and total and weights[number]:
-            start, peak = number, total
+    core = max((_strongest_line(lines[stretch]) for stretch in stretches), key=lambda line: line.length)
+    own = [stretch for stretch in stretches if any(line.length and line.shares_part(core) for line in lines[stretch])]
+    return "\n\n".join(line.text for line in lines[own[0].start : own[-1].stop] if line.text)
+
+
+def surges_and_dives(lengths: list[int], window: int, surge: int) -> Iterator[slice]:
+    """Each stretch from a line whose window reaches `surge`, or else the peak, to the next whose window is empty."""
+    totals = list(accumulate([*lengths, *[0] * window], initial=0))
+    sums = [end - start for start, end in zip(totals, totals[window:], strict=False)]
+    level, start = min(surge, max(sums)), None
+    for number, total in enumerate(sums):
+        if start is None and total and total >= level and lengths[number]:
+            start = number
         elif start is not None and not total:
-            yield peak, lines[start:number]
+            yield slice(start, number)
             start = None
-        peak = max(peak, total)
-
 
-def strip_markup(page: str, window: int, surge: int) -> list[Line]:
-    """A line for each block of text outside the page's furniture, which includes the suspects that never surge.
 
-    Between lines that are not beside each other come `window` blank ones, unless the first is a headline.
-    """
+def strip_markup(page: str) -> list[Line]:
+    """A line for each block of text outside the furniture, and a gap between parts, except after a headline."""
     lines: list[Line] = []
-    for line in filter(None, map(_line, _without_slight_suspects(list(_blocks(page)), window, surge))):
-        if lines and not line.is_beside(lines[-1]) and (lines[-1].paragraph != "h1" or line.paragraph == "h1"):
-            lines += [Line()] * window
-        lines.append(line)
+    # Whether a named element is a wrapper is known only once the whole page is read.
+    for block in list(_blocks(page)):
+        if line := _line([piece for piece in block if not piece[1].named or piece[1].named.is_wrapper]):
+            if lines and not line.shares_part(lines[-1]) and (lines[-1].paragraph != "h1" or line.paragraph == "h1"):
+                lines += [Line()] * GAP_LINES
+            lines.append(line)
     return lines
 
 
-def _without_slight_suspects(
-    blocks: list[list[tuple[str, _Element]]], window: int, surge: int
-) -> Iterator[list[tuple[str, _Element]]]:
-    """The blocks without the text of suspects in which no window reaches `surge` characters, each counted once."""
-    own_lines = defaultdict(list)
-    for block in blocks:
-        own_pieces = defaultdict(list)
-        for text, element in block:
-            if element.suspect:
-                own_pieces[element.suspect].append((text, element))
-        for suspect, pieces in own_pieces.items():
-            if line := _line(pieces, emphasis=1):
-                own_lines[suspect].append(line)
-    for suspect, lines in own_lines.items():
-        if any(peak >= surge for peak, _ in surges(lines, window)):
-            while suspect and not suspect.is_prose:
-                suspect.is_prose = True
-                suspect = suspect.parent
-    for block in blocks:
-        yield [(text, element) for text, element in block if not element.suspect or element.suspect.is_prose]
-
-
 def _strongest_line(stretch: list[Line]) -> Line:
-    """A line of the stretch's fullest container, with all that container's weight. A row of comments stays light."""
+    """A line of the stretch's fullest container, with the weight of all that holds. A row of comments stays light."""
     weights, examples = Counter(), {}
-    for line in filter(lambda line: line.weight, stretch):
+    for line in filter(lambda line: line.length, stretch):
         holder = line.box if line.paragraph else (line.box.parent, line.box.kind)
-        weights[holder] += line.weight
+        weights[holder] += line.length * line.emphasis
         examples[holder] = line
     ((holder, weight),) = weights.most_common(1)
-    return examples[holder]._replace(weight=weight * _EMPHASIS ** any(line.paragraph == "h1" for line in stretch))
+    return examples[holder]._replace(length=weight * _EMPHASIS ** any(line.paragraph == "h1" for line in stretch))
 
 
 def _blocks(page: str) -> Iterator[list[tuple[str, _Element]]]:
     """The visible pieces of text between each two block boundaries. Two line breaks in a row are one too."""
     stack, open_tags, pieces, after_break = [_Element(Box())], Counter(), [], False
+    has_headline = False
 
     def close(tag: str, number: int) -> None:
         while open_tags[tag]:
@@ -246,65 +232,81 @@ def _blocks(page: str) -> Iterator[list[tuple[str, _Element]]]:
         if tag and not found["end"] and tag not in _VOID and found["attributes"][-2:] not in ("/", " /", '"/', "'/"):
             if is_block:
                 close("p", number)
-            stack.append(_open(tag, found["attributes"], stack[-1], number))
+            stack.append(opened := _open(tag, found["attributes"], stack[-1], number))
             open_tags[tag] += 1
+            is_headline = tag == "h1" and opened.in_article and not has_headline
+            has_headline |= is_headline
+            if opened.in_main and not stack[-2].in_main:
+                _mark_wrappers(opened)
+            elif is_headline:
+                _mark_wrappers(next(element for element in stack if element.in_article))
     yield pieces
 
 
+def _mark_wrappers(content: _Element) -> None:
+    around = content.named
+    while around and not around.is_wrapper:
+        around.is_wrapper = True
+        around = around.parent
+
+
 def _open(tag: str, attribute_text: str, parent: _Element, number: int) -> _Element:
     lowered = _CAMEL_HUMP.sub("-", attribute_text).lower()
     attributes = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(lowered)}
     is_main = tag == "main" or attributes.get("role") == "main"
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     holds = tag in _CONTAINERS and not parent.in_article
     # Some sites put one form around the whole page, content and all.
     resurfaces = is_main or (parent.furniture == "form" and (tag == "article" or not _CONTENT_NAMES.isdisjoint(names)))
     inherited = "" if resurfaces else parent.furniture
-    named = not is_main and _is_named_as_furniture(tag, names, parent)
-    hides = not is_main and inherited in ("", "form") and _is_furniture(tag, attributes, named, parent)
-    # A page's own article needs no surge to stay, whatever it or its wrappers are called.
-    is_content = is_main or (tag == "article" and not parent.in_article)
-    # The id of a section is its title, whereas that of a suspect division sets it apart from its neighbours.
-    label = " ".join(names) if named and tag != "section" else attributes.get("class", "")
+    hides = not is_main and inherited in ("", "form") and _is_furniture(tag, attributes, parent)
     return _Element(
-        Box(f"{tag} {label}".strip(), parent.box, number) if holds else parent.box,
+        Box(f"{tag} {attributes.get('class', '')}".strip(), parent.box, number) if holds else parent.box,
         tag,
         paragraph=tag if tag in _PARAGRAPHS else "" if holds else parent.paragraph,
         furniture=tag if hides else inherited,
-        link=parent.link or (tag == "a" and "href" in attributes and parent.tag != "h1"),
+        named=_Named(parent.named) if not is_main and _is_named_as_furniture(tag, names, parent) else parent.named,
+        link=number if tag == "a" and "href" in attributes else parent.link,
         in_main=parent.in_main or is_main,
         in_article=parent.in_article or tag == "article",
-        suspect=None if is_content else _Suspect(parent.suspect) if named else parent.suspect,
-        doubts=0 if is_main else parent.doubts + named,
+        in_code=parent.in_code or tag in ("code", "pre"),
     )
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], named: bool, parent: _Element) -> bool:
+def _is_furniture(tag: str, attributes: dict[str, str], parent: _Element) -> bool:
     if tag in ("html", "body"):
         return False
     if tag in _FURNITURE or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         return True
     page_header = tag == "header" and not (parent.in_article or parent.in_main)
-    # An article within an article is how HTML marks a comment or a teaser, which bears out the name.
-    remark = tag == "article" and parent.in_article and bool(named or parent.suspect)
-    return page_header or remark or not _FURNITURE_ROLES.isdisjoint(attributes.get("role", "").split())
+    return page_header or not _FURNITURE_ROLES.isdisjoint(attributes.get("role", "").split())
 
 
 def _is_named_as_furniture(tag: str, names: list[str], parent: _Element) -> bool:
-    if not names or tag in ("html", "body"):
+    is_own_article = tag == "article" and not parent.in_article
+    if not names or tag not in _JUDGED_BY_NAME or parent.in_code or is_own_article or _CONTENT_NAMES & {*names}:
         return False
-    words = {word for name in names if not name.startswith(_MODIFIER_PREFIXES) for word in re.findall("[a-z]+", name)}
-    page_header = "header" in words and not (parent.in_article or parent.in_main)
-    return page_header or (_CONTENT_NAMES.isdisjoint(names) and not _FURNITURE_WORDS.isdisjoint(words))
+    telling = _FURNITURE_WORDS - _REMARK_WORDS if tag == "p" else _FURNITURE_WORDS
+    for name in names:
+        words = set(re.findall("[a-z]+", name))
+        if words & telling and words <= _FURNITURE_WORDS | _PLACE_WORDS:
+            return True
+        if "header" in words and words <= {"header", "site", "top"} and not (parent.in_article or parent.in_main):
+            return True
+    return False
+
 
+def _line(pieces: list[tuple[str, _Element]]) -> Line | None:
+    """The line that these pieces of text make, unless it is blank.
 
-def _line(pieces: list[tuple[str, _Element]], emphasis: int = _EMPHASIS) -> Line | None:
-    """The line that these pieces of text make, unless it is blank. One that is nearly all links weighs nothing."""
+    Outside an article, one that is nearly all links has no length, unless it is a heading or paragraph with just one.
+    """
     decoded = [(html.unescape(_HUGE_REFERENCE.sub("\ufffd", text)), element) for text, element in pieces]
     text = " ".join("".join(text for text, _ in decoded).split())
     if not text:
         return None
+    first, links = pieces[0][1], {element.link for _, element in pieces} - {0}
     plain = sum(len(text.strip(" \t\r\n|")) for text, element in decoded if not element.link)
-    element = pieces[0][1]
-    weight = plain * emphasis ** (element.in_main + element.in_article) if 5 * plain >= len(text) else 0
-    return Line(text, weight, element.box, element.paragraph, element.in_article, element.doubts)
+    is_prose = first.in_article or 5 * plain >= len(text) or (first.paragraph in _PROSE and len(links) == 1)
+    length = len(text) * is_prose + CREDIT * (first.in_article or first.paragraph == "h1")
+    return Line(text, length, first.box, first.paragraph, _EMPHASIS ** (first.in_main + first.in_article))

@@ -9,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from insightmill.llm import queries
-from insightmill.llm.line_blocks import Line, extract_main_text, main_text, surges
+from insightmill.llm.line_blocks import extract_main_text, main_text, surges_and_dives
+from insightmill.sources.datasets import read_table
 from tests.llm.corpus import table_rows
 from tests.support import assert_rows, frame, plan_of
 
@@ -53,7 +54,7 @@ def test_only_the_article_remains(layout):
 
 
 MISLEADING_NAMES = {
-    "a section of an article": f"""<article><h1>Flood</h1><p>{FIRST}<span class="share">Share</span></p>
+    "a section of an article": f"""<article><h1>Flood</h1><p>{FIRST}</p><div class="share">Share</div>
         <section id="related-work"><h2>Yes.</h2><div class="ad">Buy now</div><p>{SECOND}</p></section></article>""",
     "one of a row of sections": f"""<div><h1>Flood</h1><section><p>{FIRST}</p></section>
         <section id="social-effects"><p>Yes.</p><p>{SECOND}</p></section></div>""",
@@ -62,6 +63,10 @@ MISLEADING_NAMES = {
     "a wrapper around a division": f"""<div id="cookie-bar">{CHATTER}</div><div class="content-sidebar-wrap">
         <div>{BODY}</div><div class="sidebar"><p>{CHATTER}</p></div></div><div>Imprint</div>""",
     "the article itself": f'<article class="sponsored">{BODY}</article><div id="comments">{CHATTER}</div>',
+    "a heading": f'<article><h1>Flood</h1><p>{FIRST}</p><h2 id="social">Yes.</h2><p>{SECOND}</p></article>',
+    "code": f"""<article><h1>Flood</h1><p>{FIRST}</p><pre><span class="hljs-comment">Yes</span><i class="comment">.</i>
+        <div class="comment">{SECOND}</div></pre></article>""",
+    "a wrapper named for its layout": f'<div class="sidebar-right"><article>{BODY}</article></div>',
     "a paragraph": f'<div><h1>Flood</h1><p class="notice">{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div>',
 }
 
@@ -71,10 +76,37 @@ def test_a_name_alone_removes_no_prose(layout):
     assert main_text(f"<html><body>{MISLEADING_NAMES[layout]}</body></html>") == ARTICLE
 
 
-def test_the_surge_decides_on_a_named_part_of_an_article():
-    page = f'<article><p>{FIRST}</p><section id="related-work">{"<p>Twenty letters long.</p>" * 3}</section></article>'
-    assert main_text(page, surge=60) == FIRST + "\n\nTwenty letters long." * 3
-    assert main_text(page, surge=61) == main_text(page, window=2, surge=60) == FIRST
+@pytest.mark.parametrize("container", ["article", "div"])
+@pytest.mark.parametrize("text", ["Short.", FIRST, CHATTER * 9, f"<h1>Title</h1>{CHATTER}"], ids=len)
+@pytest.mark.parametrize("name", ['id="comments"', 'class="advertisement"', 'class="cookie-notice"', "class=sidebar"])
+def test_what_is_plainly_named_as_furniture_goes_at_any_length(container, name, text):
+    assert main_text(f"<{container}>{BODY}<div {name}><p>{text}</p></div></{container}>") == ARTICLE
+
+
+@pytest.mark.parametrize("container", ["article", "div"])
+def test_links_between_the_bounds_stay(container):
+    title, last = '<h2><a href="/t">Flood</a></h2>', '<p><a href="/m">See the map of the meadows</a></p>'
+    links = "".join(f'<li><a href="/{name}">{name}</a></li>' for name in "abc")
+    page = f"<{container}>{title}<p>{FIRST}</p><ul>{links}</ul><p>{SECOND}</p>{last}</{container}><ul>{MENU}</ul>"
+    assert main_text(page).split("\n\n") == ["Flood", FIRST, *"abc", SECOND, "See the map of the meadows"]
+
+
+def test_the_threshold_and_the_window_move_the_bounds_on_a_page_without_any_hints():
+    lines = ["Menu", "Log in", "Monday", "By a walker of the banks", FIRST, SECOND, "a", "b", "Imprint"]
+    page = "<br><br>".join(f'<a href="/">{line}</a>' if len(line) == 1 else line for line in lines)
+    bounds = {(3, 1): (0, 9), (3, 80): (2, 9), (3, 200): (3, 9), (2, 80): (3, 6), (1, 80): (4, 6), (1, 20): (3, 6)}
+    for (window, surge), (start, stop) in bounds.items():
+        assert main_text(page, window, surge).split("\n\n") == lines[start:stop]
+
+
+def test_of_equally_strong_parts_the_first_wins():
+    for one, other in ((FIRST, FIRST.upper()), (FIRST.upper(), FIRST)):
+        assert main_text(f'<div class="a"><p>{one}</p></div><div class="b"><p>{other}</p></div>') == one
+
+
+def test_a_very_long_page_is_kept_whole():
+    blocks = [f"{number} {FIRST}" for number in range(20_000)]
+    assert main_text(f"<ul>{MENU}</ul><div><p>{'<p>'.join(blocks)}</div><ul>{MENU}</ul>") == "\n\n".join(blocks)
 
 
 @pytest.mark.parametrize("wrapper", ["page", "content-sidebar-wrap"])
@@ -83,10 +115,12 @@ def test_a_short_article_is_not_lost_to_long_furniture(wrapper):
     assert main_text(page) == "Yes."
 
 
-def test_stretches_run_from_a_rise_to_a_dive():
-    lines = [Line(str(number), weight) for number, weight in enumerate([0, 5, 0, 0, 0, 9, 90, 0, 0, 70, 0, 0, 0, 0, 1])]
-    found = [(peak, [int(line.text) for line in stretch]) for peak, stretch in surges(lines, 3)]
-    assert found == [(5, [1]), (99, [5, 6, 7, 8, 9]), (1, [14])]
+@pytest.mark.parametrize(
+    ("surge", "stretches"), [(1, [(1, 2), (5, 10), (14, 15)]), (80, [(5, 10)]), (1_000, [(5, 10)])]
+)
+def test_stretches_run_from_a_surge_to_a_dive(surge, stretches):
+    found = surges_and_dives([0, 5, 0, 0, 0, 9, 90, 0, 0, 70, 0, 0, 0, 0, 1], 3, surge)
+    assert [(stretch.start, stretch.stop) for stretch in found] == stretches
 
 
 @pytest.mark.parametrize(
@@ -138,3 +172,19 @@ def test_the_job_finds_every_sample_article(spark, data_dir):
         text = "\n\n".join(filter(None, blocks))
         expected.append((page_id, url, text, len(text)))
     assert_rows(queries.page_texts(spark, data_dir), expected)
+
+
+def plain_line_blocks(page: str, window: int, surge: int) -> str:
+    """The method in a few lines, for pages whose furniture is flat and whose other text is all in the article."""
+    page = re.sub(r'(?s)<(head|nav|aside|footer|form|script)\b.*?</\1>|<!--.*?-->|<div class=".*?</div>', "", page)
+    lines = list(filter(None, (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", page))))
+    sums = [sum(len(line) + 80 for line in lines[start : start + window]) for start in range(len(lines) + 1)]
+    start = next(number for number, total in enumerate(sums) if total >= min(surge, max(sums)))
+    return "\n\n".join(lines[start : sums.index(0, start)])
+
+
+@pytest.mark.parametrize(("window", "surge"), [(3, 80), (1, 400), (2, 1_000_000)])
+def test_the_sample_pages_equal_a_plain_line_block_version(spark, data_dir, window, surge):
+    pages = table_rows(data_dir, "pages", "page_id", "url", "html")
+    expected = [(page_id, url, plain_line_blocks(page, window, surge)) for page_id, url, page in pages]
+    assert_rows(extract_main_text(read_table(spark, data_dir, "pages"), window, surge), expected)
