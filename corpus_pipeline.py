@@ -1,7 +1,8 @@
 """From raw documents to token ids: filter by quality, drop exact and near copies, mix, and encode.
 
 Each stage takes the documents that the one before it kept. All but the last return whole rows of
-`documents`; mixing repeats some of them. The folder `sf_dir` supplies the labelled examples.
+`documents`; mixing repeats some of them. The folder `sf_dir` supplies the labelled examples. Every stage
+reads texts whole, however long, is not disturbed by other columns, and turns an empty table into an empty one.
 
     python corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
 """
@@ -21,27 +22,44 @@ from insightmill.sources.datasets import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass the base rules and the learned ones."""
+    """The documents that pass the base rules and the learned ones.
+
+    Null and empty texts fail, as they have under 50 words. Each row is judged alone, whatever its id, so
+    repeated rows stay or go together.
+    """
     return drop_rejected(docs, learned_rules(spark, sf_dir))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document for each text."""
+    """One document for each text: the one with the smallest id, a null id coming last.
+
+    Null and empty texts are the same text, and a repeated row stays once.
+    """
     return DigestIndex(spark, files.scratch_path(spark, "digest-index")).drop_copies(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document for each group of near copies."""
+    """One document for each group of near copies: the one with the smallest id.
+
+    Null texts and others without words are near nothing, so they stay. A repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """As many tokens as before, with large sources and languages thinned out and small ones repeated."""
+    """As many tokens as before, with large sources and languages thinned out and small ones repeated.
+
+    A null source is a source of its own. A null or empty text weighs nothing, and is sampled like the others
+    of its source. Repeated rows all count, and each gets the same number of copies.
+    """
     return balanced_mixture(docs, sf_dir).resample(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of each document, with digests of them and of the text that they decode to."""
+    """The token ids of each document, with digests of them and of the text that they decode to.
+
+    Every row gives one row, repeats and null ids included. A null or empty text has no ids.
+    """
     return encoded_and_checked(docs)
 
 

@@ -1,19 +1,29 @@
 """Soft membership of documents in domains: naive Bayes over hashed words, with built-in functions alone."""
 
+import json
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.llm.documents import whole_text, words_of
-from insightmill.operators.execution import written
+from insightmill.operators.execution import with_column_once, written
 
-# Together these bound the model, which is broadcast, to 16 MiB.
+# Together these bound the part of the model that is broadcast for one pass over the texts to 16 MiB.
 HASHED_WORDS = 2**15
-MAX_DOMAINS = 64
+DOMAINS_PER_PASS = 64
+SMOOTHING = 0.5
 
-_SMOOTHING = 0.5
+_KEY = ["doc_id", "source", "text_hash"]
+
+
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """A list of any length as a single constant of a plan."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def _feature() -> Column:
@@ -22,11 +32,10 @@ def _feature() -> Column:
 
 @dataclass(frozen=True)
 class DomainClassifier:
-    """The `domains`, their log priors, and for each hashed word its log likelihood in each of them."""
+    """The words that the examples have in each domain, and their stored `(label, feature, count)`."""
 
-    domains: tuple[str, ...]
-    log_priors: tuple[float, ...]
-    likelihoods: DataFrame
+    sizes: dict[str, int]
+    counts: DataFrame
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> "DomainClassifier":
@@ -34,17 +43,12 @@ class DomainClassifier:
         examples = labelled.where("label IS NOT NULL").select(F.col("label").cast("string"), whole_text().alias("text"))
         words = examples.select("label", F.explode(words_of(F.col("text"))).alias("word"))
         counts = written(words.groupBy("label", _feature()).count())
-        sizes = dict(sorted(counts.groupBy("label").sum("count").limit(MAX_DOMAINS + 1).collect()))
-        if len(sizes) > MAX_DOMAINS:
-            raise ValueError(f"the labels name more than {MAX_DOMAINS} domains")
-
-        def likelihood(domain: str) -> Column:
-            seen = F.sum(F.when(F.col("label") == domain, F.col("count")).otherwise(0))
-            return F.log((seen + _SMOOTHING) / (sizes[domain] + _SMOOTHING * HASHED_WORDS))
+        return cls(dict(sorted(counts.groupBy("label").sum("count").collect())), counts)
 
-        likelihoods = F.array(*map(likelihood, sizes)).cast("array<double>").alias("likelihoods")
-        log_priors = tuple(math.log(size / sum(sizes.values())) for size in sizes.values())
-        return cls(tuple(sizes), log_priors, counts.groupBy("feature").agg(likelihoods))
+    @property
+    def domains(self) -> tuple[str, ...]:
+        """The labels, in the order of the posteriors."""
+        return tuple(self.sizes)
 
     def profile(self, docs: DataFrame) -> DataFrame:
         """`(doc_id, source, text_hash, n_rows, n_tokens, posteriors)` for each distinct row of `docs`.
@@ -52,23 +56,40 @@ class DomainClassifier:
         Tokens are words, and `n_rows` counts the row's repeats. `posteriors` follow `domains`; a text
         without words gets the priors. Words are far from independent, so their evidence is divided by
         the root of their number, which keeps a mixed text from being given wholly to one domain.
+        There may be any number of domains: the texts are read once for each `DOMAINS_PER_PASS`, and never shuffled.
         """
-        key = ["doc_id", "source", "text_hash"]
+        passes = [self._logits(docs, some) for some in list(batched(self.sizes, DOMAINS_PER_PASS)) or [()]]
+        scored = passes[0]
+        if len(passes) > 1:
+            parts = (written(rows).withColumn("turn", F.lit(turn)) for turn, rows in enumerate(passes))
+            in_turn = F.expr("flatten(sort_array(collect_list(struct(turn, logits))).logits) AS logits")
+            scored = reduce(DataFrame.union, parts).groupBy(*_KEY, "n_rows", "n_tokens").agg(in_turn)
+        for name, value in (
+            ("top", "array_max(logits)"),
+            ("odds", "transform(logits, logit -> exp(logit - top))"),
+            ("total", "aggregate(odds, 0D, (so_far, own) -> so_far + own)"),
+        ):
+            scored = with_column_once(scored, name, F.expr(value))
+        return scored.selectExpr(*_KEY, "n_rows", "n_tokens", "transform(odds, own -> own / total) AS posteriors")
+
+    def _logits(self, docs: DataFrame, domains: Sequence[str]) -> DataFrame:
+        def likelihood(domain: str) -> Column:
+            seen = F.sum(F.when(F.col("label") == domain, F.col("count")).otherwise(0))
+            return F.log((seen + SMOOTHING) / (self.sizes[domain] + SMOOTHING * HASHED_WORDS))
+
+        likelihoods = F.array(*map(likelihood, domains)).cast("array<double>").alias("likelihoods")
+        model = self.counts.groupBy("feature").agg(likelihoods)
         texts = docs.select("doc_id", F.col("source").cast("string"), whole_text().alias("text"))
         words = texts.withColumn("text_hash", F.xxhash64("text")).select(
-            *key, F.posexplode_outer(words_of(F.col("text"))).alias("place", "word")
+            *_KEY, F.posexplode_outer(words_of(F.col("text"))).alias("place", "word")
         )
-        known = words.select(*key, "place", _feature()).join(F.broadcast(self.likelihoods), "feature", "left")
-        summed = known.groupBy(*key).agg(
+        known = words.select(*_KEY, "place", _feature()).join(F.broadcast(model), "feature", "left")
+        summed = known.groupBy(*_KEY).agg(
             F.expr("count_if(coalesce(place, 0) = 0) AS n_rows"),
             F.count("place").alias("all_tokens"),
-            F.array(*(F.sum(F.col("likelihoods")[number]) for number in range(len(self.domains)))).alias("evidence"),
-        )
-        damping = F.sqrt(F.expr("n_rows * greatest(all_tokens, 1)"))
-        logits = [F.zeroifnull(F.col("evidence")[n]) / damping + prior for n, prior in enumerate(self.log_priors)]
-        return (
-            summed.withColumn("logits", F.array(*logits).cast("array<double>"))
-            .withColumn("odds", F.expr("transform(logits, logit -> exp(logit - array_max(logits)))"))
-            .withColumn("posteriors", F.expr("transform(odds, own -> own / aggregate(odds, 0D, (a, b) -> a + b))"))
-            .selectExpr(*key, "n_rows", "all_tokens div n_rows AS n_tokens", "posteriors")
+            F.expr(f"array({', '.join(f'sum(likelihoods[{n}])' for n in range(len(domains)))}) AS evidence"),
         )
+        all_words, damping = sum(self.sizes.values()), F.expr("sqrt(n_rows * greatest(all_tokens, 1))")
+        priors = constant_array([math.log(self.sizes[domain] / all_words) for domain in domains], "double")
+        logits = F.zip_with("evidence", priors, lambda found, prior: F.coalesce(found / damping + prior, prior))
+        return summed.select(*_KEY, "n_rows", F.expr("all_tokens div n_rows AS n_tokens"), logits.alias("logits"))

@@ -3,60 +3,42 @@
 Each document gets a rate: the expected number of its copies. A domain then expects the sum of
 rate * tokens * posterior, and a source the sum of rate * tokens over its own documents. Projected
 gradient descent finds nonnegative rates that bring those sums nearest to their targets in squared
-error, each error weighed against the tokens that its group has. A step is a column expression and an
-aggregation; only one total per domain and source is fetched. No Python runs on the executors.
+error, each error weighed against the tokens that its group has. The errors are a table with a row for each
+domain and source, so there may be any number of sources: a step joins each document with its source's row
+and aggregates again. No Python runs on the executors.
 """
 
-import json
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.llm.documents import broadcast_if_small, whole_text
-from insightmill.operators.execution import sized, written
+from insightmill.llm.domains import constant_array
+from insightmill.operators.execution import Sized, sized, written
+from insightmill.operators.joins import join_many_to_one
+from insightmill.sources import files
 
 logger = logging.getLogger(__name__)
 
-MAX_SOURCES = 10_000
-_STEPS_PER_WRITE = 5
+DOMAIN, SOURCE = "domain", "source"
 
-Weights = Mapping[str | None, float]
-
-
-@dataclass(frozen=True)
-class TokenTotals:
-    """Tokens by domain and by source. Documents without a source count under None."""
-
-    domains: Weights
-    sources: Weights
-
-
-class Miss(NamedTuple):
-    """A 'domain' or 'source' whose expected tokens are further from its target than the fit tolerates."""
-
-    kind: str
-    name: str | None
-    expected: float
-    target: float
-
-    def __str__(self) -> str:
-        return f"{self.kind} {self.name!r} gets {self.expected:.6g} of {self.target:.6g} tokens"
+_GROUP = ("kind", "name")
+_GROUPS_PER_TASK = 200_000
+_MISSES_NAMED = 10
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """The profiles with their `rate`, the totals that were wanted and that the rates give, and where those differ."""
+    """The profiles with their `rate`, and the `groups`: `(kind, name, available, target, expected, missed)`."""
 
     rates: DataFrame
-    targets: TokenTotals
-    expected: TokenTotals
+    groups: DataFrame
+    domains: tuple[str, ...]
     steps: int
-    misses: tuple[Miss, ...]
 
     def with_copies(self, seed: int = 0) -> DataFrame:
         """Add `n_copies`: the rate, rounded up or down at random by a hash, so that it is right on average."""
@@ -64,7 +46,10 @@ class Mixture:
         return self.rates.withColumn("n_copies", F.floor(F.col("rate") + chance).cast("int"))
 
     def resample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
-        """Each whole row of the profiled `docs` as often as `with_copies` says."""
+        """Each whole row of the profiled `docs` as often as `with_copies` says.
+
+        A null id or source is a value like any other. Rows that agree in id, source and text each get the same copies.
+        """
         changes = self.with_copies(seed).where("n_copies <> 1")
         changes = sized(changes.selectExpr("struct(doc_id, source, text_hash) AS key", "n_copies"), store=written)
         key = F.struct("doc_id", F.col("source").cast("string"), F.xxhash64(whole_text()).alias("text_hash"))
@@ -73,101 +58,128 @@ class Mixture:
         return planned.select(F.inline(F.array_repeat("row", F.coalesce("n_copies", F.lit(1)))))
 
 
-def token_totals(profiles: DataFrame, domains: Sequence[str], rate: Column | float = 1.0) -> TokenTotals:
-    """The tokens that profiles from `DomainClassifier.profile` give each domain and source at a rate."""
-    tokens = F.col("n_rows") * F.col("n_tokens") * rate
-    shares = (F.sum(tokens * F.col("posteriors")[number]) for number in range(len(domains)))
-    rows = profiles.groupBy("source").agg(F.sum(tokens), *shares).orderBy("source").limit(MAX_SOURCES + 1).collect()
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"there are more than {MAX_SOURCES} sources; group them before mixing")
-    by_domain = {domain: sum(row[2 + number] for row in rows) for number, domain in enumerate(domains)}
-    return TokenTotals(by_domain, {row[0]: row[1] for row in rows})
+def token_totals(profiles: DataFrame, domains: Sequence[str]) -> DataFrame:
+    """`(kind, name, tokens)` for each 'domain' and 'source' of profiles from `DomainClassifier.profile`."""
+    return _memberships(profiles, domains, F.lit(1.0)).groupBy(*_GROUP).agg(F.sum("tokens").alias("tokens"))
 
 
-def tempered(tokens: Weights, power: float = 0.5) -> Weights:
-    """Weights between the natural shares, at power 1, and equal ones, at power 0."""
-    return {name: count**power for name, count in tokens.items()}
+def tempered(totals: DataFrame, power: float = 0.5) -> DataFrame:
+    """`(kind, name, weight)` between the natural shares, at power 1, and equal ones, at power 0."""
+    return totals.select(*_GROUP, F.pow("tokens", power).alias("weight"))
 
 
 def fit_mixture(
     profiles: DataFrame,
-    available: TokenTotals,
-    domain_weights: Weights,
-    source_weights: Weights | None = None,
+    domains: Sequence[str],
+    weights: DataFrame,
     *,
     total_tokens: float | None = None,
     max_rate: float = math.inf,
     tolerance: float = 1e-3,
     max_steps: int = 100,
 ) -> Mixture:
-    """Fit the rates of stored `profiles`, whose `token_totals` are `available`.
+    """Fit the rates of stored `profiles` to `weights`, which are rows of `(kind, name, weight)`.
 
-    The weights share out `total_tokens`, by default as many as there are. Weights of groups without
-    tokens are ignored, and a group without a weight is to get none; without any weights, domains or
-    sources are left free. A document without tokens gets the rate of its kind.
+    The weights of each kind share out `total_tokens`, by default as many as there are. Weights of groups
+    without tokens are ignored, and a group without a weight is to get none; a kind without any weights is
+    left free. Documents without a source are a source of their own, and one without tokens gets the rate of
+    its like. A negative weight or total raises `ValueError`.
 
     Rates have no upper bound unless `max_rate` sets one. The fit can end away from its targets: they may
     contradict each other or that bound, or need more than `max_steps`. Each group that is then off by more
-    than `tolerance` times the tokens it has is listed in `Mixture.misses` and logged as a warning.
+    than `tolerance` times the tokens it has is `missed` in `Mixture.groups`, and a warning names the worst.
     """
-    supply, domains = sum(available.sources.values()), list(available.domains)
-    budget = supply if total_tokens is None else total_tokens
-    targets = TokenTotals(
-        _shared_out(budget, domain_weights, available.domains), _shared_out(budget, source_weights, available.sources)
-    )
-    # Measured against what a group has, the curvature is at most one for the domains and one for the sources.
-    step_size = 1 / max(1, bool(targets.domains) + bool(targets.sources))
-
-    def listed(totals: TokenTotals) -> list[float]:
-        return [*map(totals.domains.get, targets.domains), *map(totals.sources.get, targets.sources)]
-
-    start = min(budget / supply, max_rate) if supply else 1.0
-    state = profiles.withColumns({"rate": F.lit(float(start)), "last_rate": F.lit(float(start))})
-    last_errors, last_loss, run_up = [], 0.0, 0
+    groups, start = _with_targets(_memberships(profiles, domains, F.lit(1.0)), weights, total_tokens)
+    state = profiles.withColumns(dict.fromkeys(("rate", "last_rate"), F.lit(float(min(start, max_rate)))))
+    latest_state, latest_groups, last_loss, run_up = _Latest(), _Latest(), 0.0, 0
     for step in range(max_steps + 1):
-        expected = token_totals(state, domains, F.col("rate"))
-        groups = zip(listed(expected), listed(targets), listed(available), strict=True)
-        errors = [(gets - wants) / has for gets, wants, has in groups]
-        moves = [now - before for now, before in zip(errors, last_errors or errors, strict=True)]
-        stalled = step and max(map(abs, moves)) < tolerance / 100
-        if max(map(abs, errors), default=0) <= tolerance or stalled or step == max_steps:
+        groups = _with_errors(groups, _memberships(state, domains, F.col("rate")), latest_groups)
+        stalled = step and groups.metrics["largest_move"] < tolerance / 100
+        if groups.metrics["largest_error"] <= tolerance or stalled or step == max_steps:
             break
 
         # Nesterov's momentum, which starts afresh whenever it overshoots.
-        loss = sum(error**2 * has for error, has in zip(errors, listed(available), strict=True))
-        run_up = run_up + 1 if loss < last_loss else 0
-        momentum = max(run_up - 1, 0) / (run_up + 2)
-        pulls = [step_size * (error + momentum * move) for error, move in zip(errors, moves, strict=True)]
-        ahead = F.col("rate") + momentum * (F.col("rate") - F.col("last_rate"))
-        projected = F.least(F.greatest(ahead - _gradient(pulls, domains, targets), F.lit(0.0)), F.lit(float(max_rate)))
-        state = state.withColumns({"rate": projected, "last_rate": F.col("rate")})
-        if (step + 1) % _STEPS_PER_WRITE == 0:
-            state = written(state)
-        last_errors, last_loss = errors, loss
-
-    names = [*(("domain", name) for name in targets.domains), *(("source", name) for name in targets.sources)]
-    outcomes = zip(names, listed(expected), listed(targets), errors, strict=True)
-    misses = tuple(Miss(*name, gets, wants) for name, gets, wants, error in outcomes if abs(error) > tolerance)
-    if misses:
-        ending = "stalled" if stalled else "ran out of steps"
+        run_up, last_loss = (run_up + 1 if groups.metrics["loss"] < last_loss else 0), groups.metrics["loss"]
+        state = latest_state(_descend(state, groups, domains, max(run_up - 1, 0) / (run_up + 2), max_rate))
+
+    missed = F.coalesce(F.abs("error") > tolerance, F.lit(False)).alias("missed")
+    outcomes = groups.rows.select(*_GROUP, "available", "target", "expected", missed)
+    if groups.metrics["largest_error"] > tolerance:
         bound = f" with rates of at most {max_rate:g}" if max_rate < math.inf else ""
-        logger.warning("the mixture misses its targets, as the fit %s: %s", ending + bound, "; ".join(map(str, misses)))
-    return Mixture(state.drop("last_rate"), targets, expected, step, misses)
+        _warn(outcomes.where("missed"), ("stalled" if stalled else "ran out of steps") + bound)
+    return Mixture(state.drop("last_rate"), outcomes, tuple(domains), step)
+
+
+class _Latest:
+    """Stores one table after another, and removes each once its successor is written."""
+
+    _path: str | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        outdated, self._path = self._path, files.scratch_path(rows.sparkSession, "mixing")
+        stored = written(rows, self._path)
+        if outdated:
+            files.discard(rows.sparkSession, outdated)
+        return stored
+
+
+def _memberships(profiles: DataFrame, domains: Sequence[str], rate: Column) -> DataFrame:
+    """`(kind, name, tokens)` that each document gives its source and each domain at a rate."""
+    shares = profiles.selectExpr("*", "posexplode(array_prepend(posteriors, 1D)) AS (place, share)")
+    name = F.when(F.col("place") == 0, F.col("source")).otherwise(constant_array(domains, "string")[F.col("place") - 1])
+    tokens = F.expr("n_rows * n_tokens * share") * rate
+    return shares.select(F.expr(f"IF(place = 0, '{SOURCE}', '{DOMAIN}')"), name, tokens).toDF(*_GROUP, "tokens")
 
 
-def _shared_out(budget: float, weights: Weights | None, available: Weights) -> Weights:
-    if any(weight < 0 for weight in (weights or {}).values()) or budget < 0:
+def _with_targets(memberships: DataFrame, weights: DataFrame, total_tokens: float | None) -> tuple[Sized, float]:
+    """Each group's `available` tokens and `target`, null if it is free; and the rate that meets the total."""
+    both = memberships.unionByName(weights.select(*_GROUP, "weight"), allowMissingColumns=True)
+    summed = both.groupBy(*_GROUP).agg(F.sum("tokens").alias("available"), F.expr("nvl(sum(weight), 0D) AS weight"))
+    measures = [f"nullif(sum(IF(kind = '{k}' AND available >= 1, weight, 0)), 0) AS {k}" for k in (DOMAIN, SOURCE)]
+    measures += f"nvl(sum(IF(kind = '{SOURCE}', available, 0)), 0) AS supply", "count_if(weight < 0) AS negative"
+    groups = sized(summed, *map(F.expr, measures), store=written)
+    supply = groups.metrics["supply"]
+    budget = supply if total_tokens is None else total_tokens
+    if groups.metrics["negative"] or budget < 0:
         raise ValueError("weights and the number of tokens must not be negative")
-    usable = {name: (weights or {}).get(name, 0) for name, tokens in available.items() if tokens >= 1}
-    total = sum(usable.values())
-    return {name: budget * weight / total for name, weight in usable.items()} if total else {}
-
-
-def _gradient(pulls: list[float], domains: list[str], targets: TokenTotals) -> Column:
-    """A document is pulled by each target domain as far as it belongs to it, and fully by its source."""
-    by_domain = zip(targets.domains, pulls, strict=False)
-    gradient = sum((F.col("posteriors")[domains.index(name)] * pull for name, pull in by_domain), F.lit(0.0))
-    by_source = dict(zip(targets.sources, pulls[len(targets.domains) :], strict=True))
-    of_nameless = by_source.pop(None, 0.0)
-    named = F.from_json(F.lit(json.dumps(by_source)), "map<string, double>")
-    return gradient + F.when(F.isnull("source"), of_nameless).otherwise(F.coalesce(named[F.col("source")], F.lit(0.0)))
+    all_weights = F.when(F.col("kind") == DOMAIN, groups.metrics[DOMAIN]).otherwise(groups.metrics[SOURCE])
+    target = F.when(F.col("available") >= 1, budget * F.col("weight") / all_weights).alias("target")
+    rows = groups.rows.where("available IS NOT NULL").select(*_GROUP, "available", target, F.expr("double(NULL) error"))
+    return Sized(rows, groups.row_count, groups.byte_count), budget / supply if supply else 1.0
+
+
+def _with_errors(groups: Sized, memberships: DataFrame, store: _Latest) -> Sized:
+    """The groups with what they now expect, their `error`, and its `move` since the last step, in one shuffle."""
+    both = memberships.unionByName(groups.rows, allowMissingColumns=True)
+    kept = "max(available) AS available", "max(target) AS target", "max(error) AS last_error", "sum(tokens) AS expected"
+    summed = both.groupBy(*_GROUP).agg(*map(F.expr, kept)).coalesce(groups.row_count // _GROUPS_PER_TASK + 1)
+    errors = summed.withColumn("error", F.expr("try_divide(expected - target, available)"))
+    measures = (
+        "nvl(max(abs(error)), 0) AS largest_error",
+        "max(abs(move)) AS largest_move",
+        "sum(error * error * available) AS loss",
+        "size(collect_set(IF(target IS NULL, NULL, kind))) AS kinds",
+        f"collect_list(IF(kind = '{DOMAIN}' AND target IS NOT NULL, struct(name, error, move), NULL)) AS domains",
+    )
+    return sized(errors.withColumn("move", F.expr("nvl(error - last_error, 0)")), *map(F.expr, measures), store=store)
+
+
+def _descend(state: DataFrame, groups: Sized, domains: Sequence[str], momentum: float, max_rate: float) -> DataFrame:
+    """One projected step. A document is pulled fully by its source, and by each domain as far as it belongs to it."""
+    pulls = {name: error + momentum * move for name, error, move in groups.metrics["domains"]}
+    by_domain = constant_array([pulls.get(name, 0.0) for name in domains], "double")
+    shares = F.zip_with("posteriors", by_domain, lambda share, pull: share * pull)
+    sources = groups.where(F.col("kind") == SOURCE)
+    by_source = sources.select("struct(name AS source) AS key", f"nvl(error + {momentum}D * move, 0) AS pull")
+    pulled = join_many_to_one(state.withColumn("key", F.struct("source")), by_source, ["key"])
+    # Measured against what a group has, the curvature is at most one for the domains and one for the sources.
+    gradient = F.aggregate(shares, "pull", lambda so_far, pull: so_far + pull) / groups.metrics["kinds"]
+    ahead = F.col("rate") + momentum * (F.col("rate") - F.col("last_rate"))
+    projected = F.least(F.greatest(ahead - gradient, F.lit(0.0)), F.lit(float(max_rate)))
+    return pulled.withColumns({"rate": projected, "last_rate": F.col("rate")}).drop("key", "pull")
+
+
+def _warn(misses: DataFrame, ending: str) -> None:
+    worst = misses.orderBy(F.expr("-abs(expected - target) / available"), *_GROUP).limit(_MISSES_NAMED).collect()
+    named = "; ".join(f"{row.kind} {row.name!r} gets {row.expected:.6g} of {row.target:.6g} tokens" for row in worst)
+    logger.warning("the mixture misses %d targets, as the fit %s: %s", misses.count(), ending, named)

@@ -1,18 +1,20 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from insightmill.llm import queries
+from insightmill.llm import domains, queries
 from insightmill.llm.domains import DomainClassifier
-from insightmill.llm.mixing import fit_mixture, token_totals
+from insightmill.llm.mixing import fit_mixture
 from insightmill.operators.execution import written
 from tests.llm.corpus import CLASHING, ODD_TEXTS, assert_no_python, documents, prose, table_rows, words
 from tests.support import assert_rows, frame
 
 LETTERS = {"early": "abc", "late": "xyz"}
+EVEN = {"common": 1, "rare": 1}
 PROFILE = "doc_id bigint, source string, text_hash bigint, n_rows bigint, n_tokens bigint, posteriors array<double>"
 
 
@@ -30,7 +32,17 @@ def soft_profiles(spark):
     sources = ["hot", "hot", "hot", "it's", None] * 600
     rows = zip(range(3_000), sources, range(3_000), [1] * 3_000, tokens.tolist(), posteriors.tolist(), strict=True)
     profiles = written(frame(spark, PROFILE, rows))
-    return profiles, token_totals(profiles, ["a", "b", "c"])
+    return profiles, ["a", "b", "c"]
+
+
+def weights(spark, by_domain: dict, by_source: dict | None = None):
+    kinds = {"domain": by_domain, "source": by_source or {}}
+    rows = [(kind, *entry) for kind, given in kinds.items() for entry in given.items()]
+    return frame(spark, "kind string, name string, weight double", rows)
+
+
+def expected(mixture, kind: str) -> dict:
+    return {row.name: row.expected for row in mixture.groups.collect() if row.kind == kind}
 
 
 def test_pure_texts_belong_to_one_domain_and_mixed_ones_to_both(spark, classifier):
@@ -44,25 +56,55 @@ def test_pure_texts_belong_to_one_domain_and_mixed_ones_to_both(spark, classifie
     assert_no_python(profiles)
 
 
-def test_rates_meet_domain_and_source_targets_together(soft_profiles):
-    mixture = fit_mixture(
-        *soft_profiles, {"a": 1, "b": 1, "c": 2, "absent": 9}, {"hot": 2, "it's": 1, None: 1}, total_tokens=400_000
-    )
+def test_posteriors_over_several_passes_equal_a_dense_classifier(spark, monkeypatch):
+    monkeypatch.setattr(domains, "DOMAINS_PER_PASS", 2)
+    generator = random.Random(2)
+    examples = [(prose(generator, 50 * n, letters), letters) for n, letters in enumerate(["ab", "abc", "bc"], 1)]
+    texts = [*(prose(generator, 9, "abc") for _ in range(20)), "", "unseen"]
+    spellings = sorted({word for text in (*texts, *dict(examples)) for word in words(text)})
+    feature = dict(frame(spark, "w string", zip(spellings)).selectExpr("w", "pmod(hash(w), 32768)").collect())
+
+    def counts(text: str) -> np.ndarray:
+        return np.bincount([feature[word] for word in words(text)], minlength=2**15)
+
+    seen, asked = np.array([counts(text) for text, _ in examples]), np.array(list(map(counts, texts)))
+    likelihoods = np.log((seen + 0.5) / (seen + 0.5).sum(axis=1, keepdims=True)) * seen.any(axis=0)
+    odds = seen.sum(axis=1) * np.exp(asked @ likelihoods.T / np.sqrt(asked.sum(axis=1, keepdims=True).clip(1)))
+    fitted = DomainClassifier.fit(frame(spark, "text string, label string", examples))
+    found = fitted.profile(documents(spark, enumerate(texts)).withColumn("source", F.lit("s"))).orderBy("doc_id")
+    assert np.allclose([row.posteriors for row in found.collect()], odds / odds.sum(axis=1, keepdims=True))
+
+
+def test_contradicting_targets_end_at_the_totals_of_a_dense_solver(spark):
+    posteriors, tokens, sources = [[0.9, 0.1], [0.6, 0.4], [0.7, 0.3], [0.1, 0.9]], [400, 100, 300, 200], "sstt"
+    matrix = np.vstack([np.transpose(posteriors), [[source == name for source in sources] for name in "st"]]) * tokens
+    targets, scale = np.array([100, 900, 800, 200]), matrix.sum(axis=1) ** -0.5
+    subsets = (matrix[:, chosen] for size in range(1, 5) for chosen in combinations(range(4), size))
+    totals = (used @ np.linalg.lstsq(used * scale[:, None], targets * scale)[0].clip(0) for used in subsets)
+    best = min(totals, key=lambda found: np.linalg.norm((found - targets) * scale))
+
+    profiles = frame(spark, PROFILE, [(n, sources[n], n, 1, tokens[n], posteriors[n]) for n in range(4)])
+    mixture = fit_mixture(profiles, "ab", weights(spark, {"a": 1, "b": 9}, {"s": 8, "t": 2}))
+    assert [row.expected for row in mixture.groups.orderBy("kind", "name").collect()] == pytest.approx(best, rel=1e-3)
+
+
+def test_rates_meet_domain_and_source_targets_together(spark, soft_profiles):
+    wanted = weights(spark, {"a": 1, "b": 1, "c": 2, "absent": 9}, {"hot": 2, "it's": 1, None: 1})
+    mixture = fit_mixture(*soft_profiles, wanted, total_tokens=400_000)
     rows = mixture.with_copies().collect()
     assert all(0 <= row.rate <= 4 and abs(row.n_copies - row.rate) < 1 for row in rows)
     by_domain = sum(row.rate * row.n_tokens * np.array(row.posteriors) for row in rows)
     assert by_domain == pytest.approx([100_000, 100_000, 200_000], rel=0.01)
-    assert mixture.expected.sources == pytest.approx({"hot": 200_000, "it's": 100_000, None: 100_000}, rel=0.01)
+    assert expected(mixture, "source") == pytest.approx({"hot": 200_000, "it's": 100_000, None: 100_000}, rel=0.01)
     assert sum(row.n_copies * row.n_tokens for row in rows) == pytest.approx(400_000, rel=0.05)
 
 
 def test_a_target_out_of_reach_is_approached(spark):
     profiles = frame(spark, PROFILE, [(1, "s", 1, 1, 900, [1.0, 0.0]), (2, "s", 2, 1, 100, [0.0, 1.0])])
-    available = token_totals(profiles, ["common", "rare"])
-    mixture = fit_mixture(profiles, available, {"common": 1, "rare": 1}, max_rate=2)
-    assert mixture.expected.domains == pytest.approx({"common": 500, "rare": 200}) and mixture.steps < 5
+    mixture = fit_mixture(profiles, list(EVEN), weights(spark, EVEN), max_rate=2)
+    assert expected(mixture, "domain") == pytest.approx({"common": 500, "rare": 200}) and mixture.steps < 5
     with pytest.raises(ValueError, match="negative"):
-        fit_mixture(profiles, available, {"common": -1})
+        fit_mixture(profiles, list(EVEN), weights(spark, {"common": -1}))
 
 
 def test_a_source_with_a_thousandth_of_the_tokens_gets_its_whole_share(spark, data_dir, caplog):
@@ -77,25 +119,26 @@ def test_a_source_with_a_thousandth_of_the_tokens_gets_its_whole_share(spark, da
     assert "domain 'en' gets" in caplog.text and "source '" not in caplog.text
 
 
-def test_a_rare_domain_is_repeated_as_often_as_its_target_needs(spark):
+def test_a_rare_domain_is_repeated_as_often_as_its_target_needs(spark, either_join):
     profiles = frame(spark, PROFILE, [(1, "s", 1, 1, 999, [1.0, 0.0]), (2, "s", 2, 1, 1, [0.0, 1.0])])
-    mixture = fit_mixture(profiles, token_totals(profiles, ["common", "rare"]), {"common": 1, "rare": 1})
-    assert mixture.expected.domains == pytest.approx({"common": 500, "rare": 500}) and not mixture.misses
+    mixture = fit_mixture(profiles, list(EVEN), weights(spark, EVEN))
+    assert expected(mixture, "domain") == pytest.approx({"common": 500, "rare": 500})
+    assert mixture.groups.where("missed").isEmpty()
 
 
 @pytest.mark.parametrize(
-    "options, ending, gets",
+    "options, by_source, ending, gets",
     [
-        ({"max_rate": 2}, "stalled with rates of at most 2", 200),
-        ({"max_steps": 0}, "ran out of steps", 100),
-        ({"source_weights": {"s": 9, "t": 1}}, "stalled", 300),
+        ({"max_rate": 2}, {}, "stalled with rates of at most 2", 200),
+        ({"max_steps": 0}, {}, "ran out of steps", 100),
+        ({}, {"s": 9, "t": 1}, "stalled", 300),
     ],
 )
-def test_a_fit_that_ends_away_from_its_targets_says_so(spark, caplog, options, ending, gets):
+def test_a_fit_that_ends_away_from_its_targets_says_so(spark, caplog, options, by_source, ending, gets):
     profiles = frame(spark, PROFILE, [(1, "s", 1, 1, 900, [1.0, 0.0]), (2, "t", 2, 1, 100, [0.0, 1.0])])
-    mixture = fit_mixture(profiles, token_totals(profiles, ["common", "rare"]), {"common": 1, "rare": 1}, **options)
+    mixture = fit_mixture(profiles, list(EVEN), weights(spark, EVEN, by_source), **options)
     assert ending in caplog.text and f"domain 'rare' gets {gets} of 500 tokens" in caplog.text
-    assert ("domain", "rare", pytest.approx(gets), 500) in mixture.misses
+    assert ("domain", "rare", 100, 500, pytest.approx(gets), True) in mixture.groups.collect()
 
 
 def test_resampling_repeats_and_drops_whole_rows(spark, classifier):
@@ -103,7 +146,7 @@ def test_resampling_repeats_and_drops_whole_rows(spark, classifier):
     wanted = documents(spark, rows).withColumn("source", F.lit(None).cast("string"))
     docs = wanted.union(wanted.withColumn("source", F.lit("unwanted")))
     profiles = written(classifier.profile(docs))
-    mixture = fit_mixture(profiles, token_totals(profiles, classifier.domains), {}, {None: 1})
+    mixture = fit_mixture(profiles, classifier.domains, weights(spark, {}, {None: 1}))
     assert_rows(mixture.resample(docs), [(*row, *CLASHING, None) for row in rows * 2])
 
 
@@ -111,7 +154,7 @@ def test_resampling_repeats_and_drops_whole_rows(spark, classifier):
 def test_without_labels_or_tokens_nothing_changes(spark, rows):
     docs = documents(spark, rows).withColumn("source", F.lit("s"))
     profiles = written(DomainClassifier.fit(frame(spark, "text string, label string", [])).profile(docs))
-    mixture = fit_mixture(profiles, token_totals(profiles, []), {"early": 1}, {"s": 1})
+    mixture = fit_mixture(profiles, [], weights(spark, {"early": 1}, {"s": 1}))
     assert_rows(mixture.resample(docs), docs)
 
 
@@ -124,3 +167,14 @@ def test_the_job_finds_the_languages_and_tempers_their_shares(spark, data_dir):
     tokens = np.array([[row.n_tokens * share for _, share in sorted(row.posteriors.items())] for row in rows])
     roots = np.sqrt(tokens.sum(axis=0))
     assert np.array([row.rate for row in rows]) @ tokens == pytest.approx(tokens.sum() * roots / roots.sum(), rel=0.005)
+
+
+@pytest.mark.parametrize(("languages", "sources"), [(200, 400), (2, 50_000)])
+def test_the_job_takes_any_number_of_languages_and_sources(spark, tmp_path, languages, sources):
+    lang = f"'l' || id DIV 2 % {languages}"
+    text = f"repeat({lang} || ' ', IF(id % 2 = 0, 4, 16)) AS text"
+    docs = spark.range(sources).selectExpr("id AS doc_id", text, f"{lang} AS lang", "'s' || id AS source")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.where("doc_id < 400").select("doc_id").write.parquet(str(tmp_path / "labels.parquet"))
+    rates = queries.mixing_rates(spark, str(tmp_path)).groupBy("n_tokens", F.size("posteriors"), F.round("rate", 1))
+    assert_rows(rates.count(), [(4, languages, 1.7, sources // 2), (16, languages, 0.8, sources // 2)])

@@ -2,11 +2,12 @@ import hashlib
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from insightmill.operators.execution import written
-from tests.llm.corpus import ODD_TEXTS, documents, table_rows, words
+from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows, words
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
@@ -32,6 +33,26 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     assert results["encode"] == results["mix_sources"]
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.exact_dedup, [0, *range(2, 10), 20, None]),
+        (corpus_pipeline.near_dedup, [*range(10), 20, None]),
+        (corpus_pipeline.mix_sources, [*range(10), 3, 20, 21, None]),
+        (corpus_pipeline.encode, [*range(10), 3, 20, 21, None]),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_each_later_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, kept):
+    long_text = prose(random.Random(1), 30_000)
+    rows = [*enumerate(ODD_TEXTS), (3, ODD_TEXTS[3]), (20, long_text), (21, long_text), (None, "without an id")]
+    docs = documents(spark, rows).withColumns({"source": F.lit(None).cast("string"), "lang": F.lit("en")})
+    # With one language and one source, the mixture is balanced as it is.
+    for table in ("documents", "labels"):
+        docs.write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert Counter(row.doc_id for row in stage(spark, docs, str(tmp_path)).collect()) == Counter(kept)
+
+
 def test_every_stage_takes_an_empty_table(spark, data_dir):
     nothing = documents(spark, []).withColumn("source", F.lit("web"))
     assert [stage(spark, nothing, data_dir).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5

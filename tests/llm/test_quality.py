@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from insightmill.llm import queries, queries_sql
-from insightmill.llm.decision_list import DecisionList, cover, drop_rejected, judge, learn_rules
+from insightmill.llm.decision_list import DecisionList, _best_condition, cover, drop_rejected, judge, learn_rules
 from insightmill.llm.discriminant import describe, fit_discriminant
 from insightmill.llm.statistics import FEATURES, with_statistics
+from insightmill.sources.datasets import read_table
 from tests.llm.corpus import CLASHING, ODD_TEXTS, assert_no_python, documents, prose, table_rows, words
 from tests.support import assert_matches_sql, assert_rows, frame, plan_of
 
@@ -57,6 +58,25 @@ def test_covering_finds_a_conjunction_and_ignores_label_noise():
     assert cover(np.ones_like(examples), truth) == DecisionList(())
 
 
+@pytest.mark.parametrize("seed", range(5))
+def test_the_best_condition_equals_that_of_trying_every_threshold(seed):
+    generator = np.random.default_rng(seed)
+    examples, bad = generator.integers(0, 9, (60, len(FEATURES))).astype(float), generator.random(60) < 0.3
+
+    def gain(covered: np.ndarray) -> float:
+        return bad[covered].sum() * np.log2(bad[covered].mean() / bad.mean()) if bad[covered].any() else 0.0
+
+    sides = (side for column in examples.T for cut in range(9) for side in (column <= cut, column > cut))
+    assert gain(_best_condition(examples, bad).holds(examples)) == pytest.approx(max(map(gain, sides)))
+
+
+def test_rules_are_accurate_on_labels_that_they_never_saw(spark, data_dir):
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    judged = judge(docs, learn_rules(docs, labels.where("doc_id % 3 > 0"))).where("NOT base_failed")
+    unseen = judged.select("document.doc_id", "kept").join(labels.where("doc_id % 3 = 0"), "doc_id").collect()
+    assert len({row.quality for row in unseen}) == 2 and np.mean([row.kept == row.quality for row in unseen]) > 0.95
+
+
 def test_learned_rules_reject_unseen_junk_and_keep_whole_rows(spark):
     taught, unseen = labelled_corpus(120, 1), labelled_corpus(60, 2)
     labels = frame(spark, LABELS, [*((number, label) for number, _, label in taught), (None, 0), (3, None), (999, 0)])

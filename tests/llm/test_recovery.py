@@ -6,7 +6,16 @@ from insightmill.llm import queries
 from tests.outages import losing_shuffle_output
 from tests.support import assert_rows
 
-JOBS = [queries.exact_duplicates, queries.near_duplicates, queries.repeated_passages, queries.language_model_scores]
+JOBS = [
+    queries.exact_duplicates,
+    queries.near_duplicates,
+    queries.repeated_passages,
+    queries.language_model_scores,
+    queries.tokenizer_alignment,
+    queries.packed_sequences,
+    queries.source_divergence,
+    queries.quality_verdicts,
+]
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -15,3 +24,11 @@ def test_lost_shuffle_output_changes_no_row(spark, data_root, job):
     undisturbed = job(spark, folder).collect()
     with losing_shuffle_output(spark):
         assert_rows(job(spark, folder), undisturbed)
+
+
+@pytest.mark.parametrize(("job", "column"), [(queries.mixing_rates, "rate"), (queries.quality_scores, "score")])
+def test_lost_shuffle_output_changes_no_fitted_value(spark, data_root, job, column):
+    folder = str(data_root / "sf0.001")
+    undisturbed = dict(job(spark, folder).select("doc_id", column).collect())
+    with losing_shuffle_output(spark):
+        assert dict(job(spark, folder).select("doc_id", column).collect()) == pytest.approx(undisturbed)
