@@ -11,14 +11,17 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from insightmill.llm.buckets import BucketedFolder
 from insightmill.llm.decision_list import drop_rejected
 from insightmill.llm.digest_index import DigestIndex
+from insightmill.llm.documents import shuffle_width
 from insightmill.llm.near_duplicates import drop_near_duplicates
 from insightmill.llm.queries import balanced_mixture, encoded_and_checked, learned_rules
 from insightmill.operators.execution import written
 from insightmill.session import build_session
 from insightmill.sources import files
 from insightmill.sources.datasets import read_table
+from insightmill.sources.layouts import Layout
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,12 +75,24 @@ STAGES = [
 ]
 
 
+def stored_by_id(docs: DataFrame, path: str, *, gather: bool) -> DataFrame:
+    """The rows as Parquet in buckets of `doc_id`. Only rows that were not read from such buckets need to `gather`."""
+    buckets = shuffle_width(docs.sparkSession)
+    folder = BucketedFolder(docs.sparkSession, path, docs.schema.toNullable().toDDL(), "doc_id", buckets)
+    folder.append(Layout(bucket_by="doc_id", buckets=buckets, split_buckets=True, gather=gather).distribute(docs))
+    return folder.read()
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to the shared folder, and kept until the next is."""
+    """Apply the stages to `documents`. Each result is written to the shared folder, and kept until the next is.
+
+    The first stage's result is dealt into buckets of `doc_id`. From then on the decisions of deduplication
+    and mixing go to the texts, however many they are, unless ids are null or repeated.
+    """
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        path = files.scratch_path(spark, name)
-        docs = written(stage(spark, docs, sf_dir), path)
+        path, result = files.scratch_path(spark, name), stage(spark, docs, sf_dir)
+        docs = written(result, path) if stage is encode else stored_by_id(result, path, gather=previous is None)
         if previous:
             files.discard(spark, previous)
         previous = path

@@ -45,16 +45,24 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     return id_and_text(docs).join(F.broadcast(chosen), "doc_id")
 
 
+def ids_are_keys(rows: DataFrame) -> bool:
+    """Whether no `doc_id` is null or repeated. Joins then need only the id, and move no text that is bucketed by it."""
+    return rows.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").count() == 0
+
+
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The whole rows of `docs` that stay, each once, given `(doc_id, text_hash, kept)` for every row.
 
     `text_hash` is the `xxhash64` of `whole_text`. It matters only where an id is repeated, null included.
     """
     by_id = decisions.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("any_kept"))
-    special = sized(by_id.where("rows > 1 OR NOT any_kept"), F.expr("count_if(any_kept) AS repeated"), store=written)
+    kinds = F.expr("count_if(any_kept) AS repeated"), F.expr("count_if(doc_id IS NULL) AS nameless")
+    special = sized(by_id.where("rows > 1 OR NOT any_kept"), *kinds, store=written)
 
     def matching(ids: DataFrame, how: str) -> DataFrame:
-        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+        # Only a plain equality can use buckets.
+        own, other = docs["doc_id"], ids["doc_id"]
+        return docs.join(ids, own.eqNullSafe(other) if special.metrics["nameless"] else own == other, how)
 
     plain = matching(broadcast_if_small(special), "left_anti")
     if not special.metrics["repeated"]:

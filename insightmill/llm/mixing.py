@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from insightmill.llm.documents import broadcast_if_small, whole_text
+from insightmill.llm.documents import broadcast_if_small, ids_are_keys, whole_text
 from insightmill.llm.domains import constant_array
 from insightmill.operators.execution import Sized, sized, written
 from insightmill.operators.joins import join_many_to_one
@@ -50,9 +50,12 @@ class Mixture:
 
         A null id or source is a value like any other. Rows that agree in id, source and text each get the same copies.
         """
-        changes = self.with_copies(seed).where("n_copies <> 1")
-        changes = sized(changes.selectExpr("struct(doc_id, source, text_hash) AS key", "n_copies"), store=written)
-        key = F.struct("doc_id", F.col("source").cast("string"), F.xxhash64(whole_text()).alias("text_hash"))
+        planned_key = key = F.col("doc_id")
+        if not ids_are_keys(self.rates):
+            planned_key = F.struct("doc_id", "source", "text_hash")
+            key = F.struct("doc_id", F.col("source").cast("string"), F.xxhash64(whole_text()).alias("text_hash"))
+        changed = self.with_copies(seed).where("n_copies <> 1")
+        changes = sized(changed.select(planned_key.alias("key"), "n_copies"), store=written)
         keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
         planned = keyed.join(broadcast_if_small(changes), "key", "left")
         return planned.select(F.inline(F.array_repeat("row", F.coalesce("n_copies", F.lit(1)))))

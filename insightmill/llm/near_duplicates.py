@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from insightmill.llm.arrow_batches import bounded_slices, prefer_small_batches
 from insightmill.llm.blocks import measured, stored, work_folder
-from insightmill.llm.documents import broadcast_if_small, id_and_text, keep_rows
+from insightmill.llm.documents import broadcast_if_small, id_and_text, ids_are_keys, keep_rows
 from insightmill.llm.min_max_hash import MinMaxHasher
 from insightmill.llm.prefix_filter import possible_links
 from insightmill.operators.execution import Sized, written
@@ -48,7 +48,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, hasher: MinMaxHash
         nodes = nodes.withColumn("component", F.col("node"))
 
         members = nodes.select("digest", "first_id", "component")
-        for merges in _find_merges(texts, nodes, percent, hasher, work):
+        is_example = "doc_id = example.doc_id" if ids_are_keys(signed) else f"{_ROW_KEY} = example"
+        for merges in _find_merges(texts, is_example, nodes, percent, hasher, work):
             members = _merged(members, merges)
         firsts = measured(members.groupBy("component").agg(F.min("first_id").alias("group_id")), work)
         named = measured(join_many_to_one(members, firsts, ["component"]).select("digest", "group_id"), work)
@@ -67,13 +68,15 @@ def drop_near_duplicates(docs: DataFrame, percent: int = 75, hasher: MinMaxHashe
     return keep_rows(docs, near_duplicate_groups(docs, percent, hasher))
 
 
-def _find_merges(texts: DataFrame, nodes: DataFrame, percent: int, hasher: MinMaxHasher, work: str) -> Iterator[Sized]:
+def _find_merges(
+    texts: DataFrame, is_example: str, nodes: DataFrame, percent: int, hasher: MinMaxHasher, work: str
+) -> Iterator[Sized]:
     """The components that the hubs merge, and then those that the exact search merges further."""
     members = _in_mixed_buckets(nodes.selectExpr("explode(buckets) AS bucket", "node", "component"), work)
     if not members.row_count:
         return
     sharing = measured(nodes.join(members.rows, "node", "left_semi").select("node", "example"), work)
-    chosen = texts.join(broadcast_if_small(sharing), F.expr(f"{_ROW_KEY} = example")).select("node", "text")
+    chosen = texts.join(broadcast_if_small(sharing), F.expr(is_example)).select("node", "text")
     sets = stored(hasher.shingle(chosen).dropDuplicates(["node"]), f"{work}/sets", "node")
 
     merges = _merges(_confirmed(_hub_pairs(members.rows, work), sets, percent), work)

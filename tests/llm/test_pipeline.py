@@ -1,13 +1,16 @@
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from insightmill.llm import near_duplicates
 from insightmill.operators.execution import written
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table_rows, words
+from tests.support import plan_of
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
@@ -53,6 +56,23 @@ def test_each_later_stage_takes_odd_rows_by_itself(spark, tmp_path, stage, kept)
     assert Counter(row.doc_id for row in stage(spark, docs, str(tmp_path)).collect()) == Counter(kept)
 
 
+def test_bucketed_texts_are_never_shuffled_even_without_broadcasts(spark, tmp_path, no_broadcasts, monkeypatch):
+    generator, plans, store_sets = random.Random(1), [], near_duplicates.stored
+    monkeypatch.setattr(near_duplicates, "stored", lambda rows, *place: plans.append(rows) or store_sets(rows, *place))
+    texts = [prose(generator, 60) for _ in range(8)]
+    given = documents(spark, enumerate([*texts, texts[0], f"{texts[1]} more"]))
+    docs = given.withColumns({"source": F.lit("web"), "lang": F.lit("en")})
+    for table in ("documents", "labels"):
+        docs.write.parquet(str(tmp_path / f"{table}.parquet"))
+    docs = corpus_pipeline.stored_by_id(docs, str(tmp_path / "first"), gather=True)
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        plans.append(stage(spark, docs, str(tmp_path)))
+        docs = corpus_pipeline.stored_by_id(plans[-1], str(tmp_path / name), gather=False)
+    shuffled = re.findall(r"\) Exchange\nInput.*", "".join(plan_of(rows, "formatted") for rows in plans))
+    assert len(plans) == 4 and shuffled and not re.search(r"\b(text|row)#", "".join(shuffled))
+    assert sorted(row.doc_id for row in docs.collect()) == list(range(8))
+
+
 def test_every_stage_takes_an_empty_table(spark, data_dir):
     nothing = documents(spark, []).withColumn("source", F.lit("web"))
     assert [stage(spark, nothing, data_dir).count() for _, stage in corpus_pipeline.STAGES] == [0] * 5
