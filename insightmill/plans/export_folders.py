@@ -52,7 +52,8 @@ def write_export_folders(lines: DataFrame, root: str, *, labelled: bool = False)
     label = [F.format_string("at=%d&key=%s", time, name_for_path(F.min("key_name")))] if labelled else []
     name = F.concat(name_for_path(F.col("input_file")), F.expr("IF(endswith(input_file, '.gz'), '', '%.gz')"))
     path = F.concat_ws("/", name_for_path(F.col("insight_name")), *label, name).alias("file_path")
-    placed = join_many_to_one(lines, sized(lines.groupBy(file).agg(path)), file)
+    paths = lines.select(*file, "key_name").distinct().groupBy(file).agg(path)
+    placed = join_many_to_one(lines, sized(paths), file)
     pieces = placed.selectExpr("file_path", "line_no AS place", r"line_text || '\n' AS content")
     return write_files(pieces, root, "gzip")
 

@@ -165,8 +165,10 @@ class ItemStore:
     def _arriving(self, lines: DataFrame) -> Sized:
         """The batch's exports that are not outdated. One that is partly stored already has that `part_no`."""
         stored = self.snapshot().groups.rows.selectExpr("insight_name", "exported_at AS stored_at", PART)
-        exports = lines.groupBy(*EXPORT).agg(F.min("key_name").alias("key_name")).dropna(subset=EXPORT)
-        current = latest_per_key(exports, "insight_name", "exported_at").join(stored, "insight_name", "left")
+        keys = lines.select(*EXPORT, "key_name").dropna(subset=EXPORT).distinct()
+        newest_key = F.expr("min(struct(TIMESTAMP_NTZ '1970-01-01' - exported_at, key_name)).key_name AS key_name")
+        newest = keys.groupBy("insight_name").agg(F.max("exported_at").alias("exported_at"), newest_key)
+        current = newest.join(stored, "insight_name", "left")
         continued = f"IF(exported_at = stored_at, {PART}, NULL) AS {PART}"
         due = current.where("stored_at IS NULL OR exported_at >= stored_at")
         return sized(due.selectExpr(*EXPORT, "key_name", continued), named_parts())
