@@ -118,7 +118,7 @@ def _load_all(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rewrite the keyed store as one part, without the items that were replaced."""
-    ItemStore(_workspace(spark, options)).compact(0)
+    ItemStore(_workspace(spark, options)).compact()
     return 0
 
 

@@ -119,7 +119,9 @@ def scan_versions(spark: SparkSession, homes: str) -> DataFrame:
     """`(name, row_count, properties)` from the last committed version of every table under a folder."""
     fields = """name string, number bigint, columns string, layout struct<properties map<string,string>>,
         folders array<struct<row_count bigint>>"""
-    records = spark.read.schema(fields).json(homes, recursiveFileLookup=True, pathGlobFilter=f"{_PREFIX}*{_COMMITTED}")
+    # A build that fails meanwhile takes its folder away.
+    reader = spark.read.schema(fields).option("ignoreMissingFiles", True)
+    records = reader.json(homes, recursiveFileLookup=True, pathGlobFilter=f"{_PREFIX}*{_COMMITTED}")
     row_count = "aggregate(folders.row_count, 0L, (sum, rows) -> sum + rows)"
     latest = F.expr(f"max_by(struct({row_count} AS row_count, layout.properties, columns), number) AS latest")
     return records.groupBy("name").agg(latest).select("name", "latest.*").where("columns <> ''").drop("columns")
