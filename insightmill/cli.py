@@ -22,6 +22,7 @@ from insightmill.plans.refresh import Refresh, run_cycle
 from insightmill.plans.retirement import retire_deleted
 from insightmill.plans.routing import get_routed
 from insightmill.queries.index import all_queries
+from insightmill.reports.lineage import trace_columns
 from insightmill.reports.runs import freshness, notices_from_log
 from insightmill.session import build_session
 from insightmill.sources.bundles import scan_files
@@ -87,6 +88,12 @@ def _dry_run(spark: SparkSession, options: argparse.Namespace) -> int:
     return _emit_outcomes(dry_run(workspace, scan_files(spark, options.definitions), sources), options)
 
 
+def _lineage(spark: SparkSession, options: argparse.Namespace) -> int:
+    """List the source columns that each column of each insight is computed from."""
+    workspace, sources = _workspace(spark, options, read_only=True), [name for name, _ in options.source]
+    return _emit(trace_columns(workspace, scan_files(spark, options.definitions), sources), options)
+
+
 def _health(spark: SparkSession, options: argparse.Namespace) -> int:
     """Report whether each scheduled insight is as fresh as its config asks."""
     notices = notices_from_log(BuildLog(_workspace(spark, options, read_only=True)))
@@ -239,6 +246,7 @@ def _parser() -> argparse.ArgumentParser:
     add("plan", _plan, defined)
     add("cycle", _cycle, defined)
     add("dry-run", _dry_run, defined)
+    add("lineage", _lineage, defined)
     add("health", _health, defined)
     add("retire", _retire, defined)
     add("api", _api, stored)

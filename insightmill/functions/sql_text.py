@@ -7,6 +7,9 @@ _STRING = r"'(?:[^'\\]++|\\.)*+'"
 _OTHER_QUOTES = r'"(?:[^"\\]++|\\.)*+"|`[^`]*+`'
 _COMMENT = r"--[^\n]*+|/\*.*?\*/"
 _TABLE_AFTER_KEYWORD = r"(?i)\b(?:from|join)\s+(?=([\w.]+))"
+_QUOTED = f"{_STRING}|{_OTHER_QUOTES}"
+# A pattern cannot count brackets. Text that nests them deeper does not match, and callers then take it whole.
+_NESTING = 12
 
 
 def code_only(query: Column) -> Column:
@@ -20,7 +23,59 @@ def without_comments(query: Column) -> Column:
     return F.regexp_replace(spaced, r";[;\s]*+\z", "")
 
 
+def table_paths(query: Column) -> Column:
+    """The names after FROM and JOIN, as they are written."""
+    return F.regexp_extract_all(code_only(query), F.lit(_TABLE_AFTER_KEYWORD), 1)
+
+
 def table_names(query: Column) -> Column:
     """The distinct names after FROM and JOIN, in lower case and without their database."""
-    mentions = F.regexp_extract_all(code_only(query), F.lit(_TABLE_AFTER_KEYWORD), 1)
-    return F.array_distinct(F.transform(mentions, lambda name: F.lower(F.substring_index(name, ".", -1))))
+    return F.array_distinct(F.transform(table_paths(query), lambda name: F.lower(F.substring_index(name, ".", -1))))
+
+
+def _bracketed(opening: str, closing: str) -> str:
+    pattern = "(?!)"
+    for _ in range(_NESTING):
+        pattern = rf"""[{opening}](?:[^{opening}{closing}'"`]++|{_QUOTED}|{pattern})*+[{closing}]"""
+    return pattern
+
+
+BRACKETED = _bracketed("(", ")")
+
+
+def text_until(words: str) -> str:
+    """A pattern for the text before the first of the `words`, given as `a|b`, outside brackets and quotes."""
+    return rf"""(?:(?!(?:{words})\b)\w++|\.\w++|{_QUOTED}|{BRACKETED}|[^\w()'"`])++"""
+
+
+def list_items(text: Column, opening: str = "(", closing: str = ")") -> Column:
+    """What stands between the commas outside brackets and quotes. Null if that would leave out any of the text."""
+    item = rf"""(?s)(?:[^,{opening}{closing}'"`]++|{_QUOTED}|{_bracketed(opening, closing)})++"""
+    items = F.regexp_extract_all(text, F.lit(item), 0)
+    return F.when(F.array_join(items, ",") == text, items)
+
+
+def expands_star(code: Column) -> Column:
+    """Whether lower-case text may have a `*` that stands for columns, as neither a product nor `count(*)` does."""
+    return F.regexp_replace(code, r"\bcount\s*\(\s*\*\s*\)", "").rlike(r"(?:[(,.]|\b(?:select|distinct|all))\s*\*")
+
+
+def normalised(query: Column) -> Column:
+    """A query that has no comments, in lower case and with single spaces except between quotes."""
+    runs = F.regexp_extract_all(query, F.lit(rf"""(?s){_QUOTED}|[^'"`]++|."""), 0)
+
+    def tidy(run: Column) -> Column:
+        return F.when(run.rlike(r"""\A['"`]"""), run).otherwise(F.regexp_replace(F.lower(run), r"\s+", " "))
+
+    return F.trim(F.array_join(F.transform(runs, tidy), ""))
+
+
+def without_compared_values(condition: Column) -> Column:
+    """A normalised condition that compares with 0 instead of any small integer, and with '' instead of any string."""
+    compared = rf"(?:[<=]|(?<!=)>) ?(?:{_STRING}|\d{{1,9}}+(?![\w.]))"
+    runs = F.regexp_extract_all(condition, F.lit(rf"""(?s){compared}|{_QUOTED}|[^<=>'"`]++|."""), 0)
+
+    def mask(run: Column) -> Column:
+        return F.regexp_replace(F.regexp_replace(run, r"\A([<=>]) ?\d+", "$1 0"), r"(?s)\A([<=>]) ?'.*", "$1 ''")
+
+    return F.array_join(F.transform(runs, mask), "")

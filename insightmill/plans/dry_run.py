@@ -1,20 +1,20 @@
 """Find the definitions whose build would fail, without building anything or reading a source row.
 
-Joins match each query with the tables that it may read, and its columns with the declared ones and the
-key. What a query means only Spark's analyser can say, and that cannot run inside tasks: the distinct
-queries and column lists are streamed to it in batches, and its answers are written out and joined
+Joins match each query with the tables that it reads, and its columns with the declared ones and the key.
+What an expression means only Spark's analyser can say, and that cannot run inside tasks. So tasks reduce
+the definitions to their shapes, the analyser sees each distinct shape once, and its answers are joined
 back. An insight that a query reads stands in as an empty row of its declared columns.
 """
 
 import re
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 from itertools import batched
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from insightmill.functions.sql_text import without_comments
 from insightmill.functions.text import utf8_text
 from insightmill.operators.execution import Sized, checkpointed, sized, spooled, with_column_once
 from insightmill.operators.joins import join_many_to_one
-from insightmill.plans import definitions
+from insightmill.plans import definitions, shapes
 from insightmill.plans.build import error_summary
 from insightmill.sources.workspace import Workspace, parse_columns
 
@@ -32,12 +32,18 @@ _QUESTIONS_PER_BATCH = 1_000
 _ANALYSER_THREADS = 8
 
 # In the order in which a build would meet them: the problem, when it applies, and its detail.
-_PROBLEMS = (
+_BINDING_PROBLEMS = (
     ("unreadable_text", "query IS NULL OR ddl IS NULL", "'the query or the column list is not UTF-8'"),
-    ("unknown_table", "startswith(query_error, '[TABLE_OR_VIEW_NOT_FOUND]')", r"regexp_substr(query_error, r'`\S*`')"),
+    ("unknown_table", "unknown_table IS NOT NULL", "'there is no table ' || unknown_table"),
     ("bad_query", "query_error IS NOT NULL", "query_error"),
     ("bad_column_list", "list_error IS NOT NULL", "list_error"),
-    ("column_count", "size(types) <> size(declared)", "size(types) || ' selected, ' || size(declared) || ' declared'"),
+    (
+        "column_count",
+        "size(selected) <> size(declared)",
+        "size(selected) || ' columns are selected, but ' || size(declared) || ' declared'",
+    ),
+)
+_STORING_PROBLEMS = (
     ("column_type", "type_error IS NOT NULL", "type_error"),
     (
         "missing_key",
@@ -47,6 +53,18 @@ _PROBLEMS = (
 )
 
 
+class Examined(NamedTuple):
+    """What is known of a definitions folder without building it.
+
+    `folders` has each `insight_name` with its `verdict`, its `query` without comments, the `selected` and the
+    `declared` columns as `(name, type)`, and the first `fault`, a `(problem, detail)`, that keeps the two from
+    being paired. `catalog` has the `name`, `columns` and `is_source` of all that a query may read.
+    """
+
+    folders: DataFrame
+    catalog: Sized
+
+
 def dry_run(
     workspace: Workspace, listing: DataFrame, sources: Sequence[str], *, database: str | None = None
 ) -> DataFrame:
@@ -55,6 +73,20 @@ def dry_run(
     Queries may read the workspace's tables `sources` and all active insights, by their bare names or
     within `database`. Each is judged as if those had been built.
     """
+    folders = checkpointed(examine(workspace, listing, sources, database=database).folders)
+    skipped = F.expr("IF(verdict <> 'active', struct(verdict AS problem, string(NULL) AS detail), NULL)")
+    outcome = "IF(verdict <> 'active', 'skipped', IF(fault IS NULL, 'ok', 'would_fail')) AS outcome"
+    return (
+        folders.join(_type_errors(workspace, folders), "insight_name", "left")
+        .withColumn("fault", F.coalesce(skipped, "fault", _first_of(_STORING_PROBLEMS)))
+        .selectExpr("insight_name", outcome, "fault.*")
+    )
+
+
+def examine(
+    workspace: Workspace, listing: DataFrame, sources: Sequence[str], *, database: str | None = None
+) -> Examined:
+    """Work out the columns that each active definition selects and declares. The arguments are `dry_run`'s."""
     judged = definitions.judge(_spread(definitions.bundles(listing)))
     judged = definitions.with_settings(judged, "storage", "insight_key")
     own_prefix = rf"(?i)(?<![\w.]){re.escape(database or workspace.database)}\."
@@ -71,19 +103,15 @@ def dry_run(
     active = folders.where("verdict = 'active'")
 
     declared = checkpointed(_declared_columns(active))
-    selected = checkpointed(_selected_types(active, _catalog(workspace, sources, declared)))
-    facts = [declared, selected, _type_errors(workspace, declared.join(selected, "insight_name"))]
-    first = " ".join(f"WHEN {applies} THEN array('{name}', {detail})" for name, applies, detail in _PROBLEMS)
-    return (
-        reduce(lambda rows, more: rows.join(more, "insight_name", "left"), facts, folders)
-        .selectExpr("*", f"CASE WHEN verdict <> 'active' THEN array(verdict, NULL) {first} END AS found")
-        .selectExpr(
-            "insight_name",
-            "IF(verdict <> 'active', 'skipped', IF(found IS NULL, 'ok', 'would_fail')) AS outcome",
-            "found[0] AS problem",
-            "found[1] AS detail",
-        )
-    )
+    catalog = _catalog(workspace, sources, declared)
+    selected = _selected_columns(active, catalog)
+    facts = folders.join(declared, "insight_name", "left").join(selected, "insight_name", "left")
+    return Examined(facts.withColumn("fault", _first_of(_BINDING_PROBLEMS)), catalog)
+
+
+def _first_of(problems: Sequence[tuple[str, str, str]]) -> Column:
+    cases = (f"WHEN {applies} THEN ('{name}' AS problem, {detail} AS detail)" for name, applies, detail in problems)
+    return F.expr(f"CASE {' '.join(cases)} END")
 
 
 def _spread(rows: DataFrame) -> DataFrame:
@@ -93,53 +121,78 @@ def _spread(rows: DataFrame) -> DataFrame:
 
 def _declared_columns(active: DataFrame) -> DataFrame:
     """`(insight_name, declared, list_error)`."""
-    questions = active.selectExpr("insight_name", "lower(ddl) AS question")
-    lists = _ask(questions, parse_columns).withColumnRenamed("columns", "declared")
+    entries = ask_analyser(shapes.column_list_shapes(active), parse_columns).selectExpr(
+        "insight_name",
+        "place",
+        "transform(columns, c -> struct(coalesce(name, c.name) AS name, c.type AS type)) AS columns",
+        "coalesce(name || ': ', '') || error AS error",
+    )
+    lists = _put_together(entries).withColumnRenamed("columns", "declared")
     repeated = "IF(size(array_distinct(declared.name)) < size(declared), 'a column is declared twice', NULL)"
     return lists.selectExpr("insight_name", "declared", f"coalesce(error, {repeated}) AS list_error")
 
 
 def _catalog(workspace: Workspace, sources: Sequence[str], declared: DataFrame) -> Sized:
-    """`(name, columns)` of all that a query may read. A source hides an insight of its name."""
+    """`(name, columns, is_source)` of all that a query may read. A source hides an insight of its name."""
     described = [(name, _describe(workspace.scan_table(name).schema), None) for name in sources]
     known = spooled(workspace.spark, described, _ANSWER_SCHEMA)
-    tables = known.selectExpr("question AS name", "columns", "1 AS priority").union(
-        declared.where("list_error IS NULL").selectExpr("insight_name", "declared", "0")
+    tables = known.selectExpr("question AS name", "columns", "true AS is_source").union(
+        declared.where("list_error IS NULL").selectExpr("insight_name", "declared", "false")
     )
-    return sized(tables.groupBy(F.expr("lower(name) AS name")).agg(F.expr("max_by(columns, priority) AS columns")))
+    chosen = F.expr("max_by(columns, is_source) AS columns"), F.expr("max(is_source) AS is_source")
+    return sized(tables.groupBy(F.expr("lower(name) AS name")).agg(*chosen))
+
+
+def _selected_columns(active: DataFrame, catalog: Sized) -> DataFrame:
+    """`(insight_name, unknown_table, query_error, selected)`. What its shapes do not settle is analysed whole."""
+    parts = ask_analyser(shapes.query_shapes(active, catalog), lambda text: active.sparkSession.sql(text).schema)
+    parts = parts.withColumn("columns", F.expr("slice(columns, 1, size(columns) - spare)"))
+    unknown = F.expr("'`' || min(unknown_table) || '`' AS unknown_table")
+    in_doubt = F.expr("bool_or(error IS NOT NULL AND NOT conclusive) AS in_doubt")
+    settled = _put_together(parts, unknown, in_doubt).where("NOT in_doubt")
+    settled = checkpointed(settled.select("insight_name", "unknown_table", "error", "columns"))
+    rest = _analysed_whole(active.join(settled, "insight_name", "left_anti"), catalog)
+    return settled.union(rest).withColumnsRenamed({"error": "query_error", "columns": "selected"})
+
+
+def _put_together(parts: DataFrame, *more: Column) -> DataFrame:
+    """For each insight, the first `error` of its parts and all their `columns`, which are null after an error."""
+    error = F.expr("min_by(error, place) FILTER (WHERE error IS NOT NULL) AS error")
+    columns = F.expr("flatten(sort_array(collect_list(struct(place, columns))).columns) AS columns")
+    return parts.groupBy("insight_name").agg(error, columns, *more)
 
 
-def _selected_types(active: DataFrame, catalog: Sized) -> DataFrame:
-    """`(insight_name, query_error, types)`: the types of what each query selects."""
+def _analysed_whole(active: DataFrame, catalog: Sized) -> DataFrame:
+    """`(insight_name, unknown_table, error, columns)`."""
     words = active.selectExpr("insight_name", r"explode(array_distinct(split(lower(query), r'\W+'))) AS name")
-    cells = "transform(columns, c -> 'CAST(NULL AS ' || c.type || ') AS `' || replace(c.name, '`', '``') || '`')"
-    stand_in = f"'`' || name || '` AS (SELECT ' || array_join({cells}, ', ') || ')'"
+    stand_in = f"'`' || name || '` AS ' || {shapes.stand_in_sql('columns')}"
     preamble = F.expr(f"'WITH ' || array_join(sort_array(collect_list({stand_in})), ', ') AS preamble")
     preambles = join_many_to_one(words.where("name <> ''"), catalog, ["name"]).groupBy("insight_name").agg(preamble)
     # Inside a subquery, no text can be a command that Spark would run.
     question = "coalesce(preamble, '') || ' SELECT * FROM (' || query || ')' AS question"
     questions = active.join(preambles, "insight_name", "left").selectExpr("insight_name", question)
-    answered = _ask(questions, lambda text: active.sparkSession.sql(text).schema)
-    return answered.selectExpr("insight_name", "error AS query_error", "columns.type AS types")
+    answered = ask_analyser(questions, lambda text: active.sparkSession.sql(text).schema)
+    unknown = r"IF(startswith(error, '[TABLE_OR_VIEW_NOT_FOUND]'), regexp_substr(error, r'`\S*`'), NULL)"
+    return answered.selectExpr("insight_name", f"{unknown} AS unknown_table", "error", "columns")
 
 
-def _type_errors(workspace: Workspace, definitions_so_far: DataFrame) -> DataFrame:
+def _type_errors(workspace: Workspace, folders: DataFrame) -> DataFrame:
     """`(insight_name, type_error)` for the first selected column that its declared one cannot hold."""
 
     def check(question: str) -> T.StructType:
         workspace.check_assignment(*question.split("\n"))
         return T.StructType()
 
-    pairs = definitions_so_far.where("size(types) = size(declared)").selectExpr(
-        "insight_name", "types", "posexplode(declared) AS (place, target)"
+    pairs = folders.where("fault IS NULL").selectExpr(
+        "insight_name", "selected.type AS types", "posexplode(declared) AS (place, target)"
     )
     both_types = r"types[place] || '\n' || target.type AS question"
     questions = pairs.selectExpr("insight_name", "place", "target.name", both_types)
-    unfit = _ask(questions, check).where("error IS NOT NULL")
+    unfit = ask_analyser(questions, check).where("error IS NOT NULL")
     return unfit.groupBy("insight_name").agg(F.expr("min_by(name || ': ' || error, place) AS type_error"))
 
 
-def _ask(rows: DataFrame, analyse: Callable[[str], T.StructType]) -> DataFrame:
+def ask_analyser(rows: DataFrame, analyse: Callable[[str], T.StructType]) -> DataFrame:
     """Add the `columns` or the `error` that `analyse` gives for each row's `question`, asking each once."""
     spark, rows = rows.sparkSession, checkpointed(rows)
 

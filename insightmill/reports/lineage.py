@@ -1,47 +1,70 @@
 """Column lineage: the source columns that each column of each insight is computed from.
 
-One step of lineage is read off the plan that Spark's analyser makes of a query. Columns that only
-filter, join or group its rows do not count.
+The names in each selected expression are joined with the columns of the tables that the query reads, and
+those steps are followed through the insights to the sources. Columns that only filter, join or group rows
+do not count. Names are matched without their scopes, so where a query leaves doubt, a column gets more
+sources than it has: a name that stands for several things counts for all of them.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
-from contextlib import suppress
+from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from insightmill.functions import sql_text
 from insightmill.functions.text import quoted, sql_string
 from insightmill.operators import graph
-from insightmill.operators.execution import checkpointed, sized, spooled
+from insightmill.operators.execution import Sized, checkpointed, sized, with_column_once
 from insightmill.operators.joins import join_many_to_one
-from insightmill.plans import definitions
-from insightmill.plans.build import Definition, error_summary, fetch_definitions
-from insightmill.sources.workspace import Workspace, parse_columns
-
-_ORIGIN = pa.struct({"table": pa.string(), "column": pa.string(), "problem": pa.string()})
-_STEP_SCHEMA = pa.schema({"node": pa.string(), "own": pa.list_(_ORIGIN), "needs": pa.list_(pa.string())})
-
-
-def trace_columns(workspace: Workspace, listing: DataFrame) -> DataFrame:
+from insightmill.plans.dry_run import ask_analyser, examine
+from insightmill.sources.workspace import Workspace
+
+_SET_OPERATORS = "union|intersect|except|minus"
+_LATER_CLAUSES = f"where|group|having|window|order|sort|cluster|distribute|limit|{_SET_OPERATORS}"
+_SELECT = r"\bselect\b(?:\s+(?:distinct|all)\b)?"
+_LIST = sql_text.text_until(f"from|{_LATER_CLAUSES}")
+_NAME = r"(?:[\p{L}\w]++|`[^`]*+`)"
+_NAMES = rf"\(\s*{_NAME}\s*(?:,\s*{_NAME}\s*)*+\)"
+# The name that an expression gives its column: an alias, or the last field of a path.
+_ALIAS = rf"(?:[\p{{L}}\w](?<!\band|\bor|\bnot)\s|[)\]`.])\s*({_NAME})\s*\z"
+# What names a column elsewhere than after its expression: lists of aliases, generated columns, named windows.
+_RENAMING = (
+    rf"\bas\s*{_NAMES}|{_NAMES}\s*as\s*\(|(?:\)|\b(?:from|join)\s+{_NAME})\s*(?:as\s+)?{_NAME}\s*{_NAMES}"
+    r"|\b(?:lateral|pivot|unpivot)\b|\bwindow\s+\w+\s+as\b|\|>"
+)
+_ORIGINS = "array<struct<table: string, column: string, problem: string>>"
+
+
+def trace_columns(workspace: Workspace, listing: DataFrame, sources: Sequence[str]) -> DataFrame:
     """`(insight_name, column_name, source_table, source_column, problem)` for the active definitions of a release.
 
-    Give it a workspace that holds only the sources: each insight is created there as an empty table.
+    Queries may read the workspace's tables `sources`, each other, and tables of other databases, which are
+    reported by their qualified names. Nothing is built, and no source row is read. If a query renames columns
+    by position, as a union in a subquery does, each of its columns gets all that the query mentions.
+
     A column without a source, because it is a count or a constant, has one row with nulls. One that
     cannot be traced, here or further down, has a row whose `problem` says where and why. If even the
     column list is unreadable, that row has no `column_name`.
     """
-    active = checkpointed(definitions.with_settings(definitions.active_definitions(listing)).drop("config"))
-    for definition in fetch_definitions(active):
-        # `_steps` meets the same error, and reports it.
-        with suppress(PySparkException, ValueError):
-            workspace.create_table(definition.name, definition.ddl.decode())
-    steps = (step for definition in fetch_definitions(active) for step in _steps(workspace, definition))
-
-    nodes = spooled(workspace.spark, steps, _STEP_SCHEMA)
+    folders, catalog = examine(workspace, listing, sources)
+    code = F.lower(sql_text.code_only(F.col("query"))).alias("code")
+    active = folders.where("verdict = 'active'").select("insight_name", "declared", "selected", "fault", code)
+    active = checkpointed(active)
+    sound = active.where("fault IS NULL")
+
+    read = _mentions(sound).join(_readable_columns(sound, catalog), ["insight_name", "mention"])
+    steps = read.groupBy("insight_name", "place").agg(
+        F.expr("collect_set(struct(table, column, string(NULL) AS problem)) FILTER (WHERE is_source) AS own"),
+        F.expr("collect_set(table || '.' || column) FILTER (WHERE NOT is_source) AS needs"),
+    )
+    columns = active.selectExpr("insight_name", "fault", "posexplode_outer(declared.name) AS (place, column)")
+    untraced = f"CAST(array((NULL, NULL, insight_name || ': ' || fault.detail)) AS {_ORIGINS})"
+    nodes = columns.join(steps, ["insight_name", "place"], "left").selectExpr(
+        "concat_ws('.', lower(insight_name), column) AS node",
+        f"IF(fault IS NULL, coalesce(own, array()), {untraced}) AS own",
+        "coalesce(needs, array()) AS needs",
+    )
     traced = graph.evaluate_in_order(nodes, lambda own, inputs: F.array_union(own, F.flatten(inputs)))
     return traced.selectExpr("split(node, '[.]', 2) AS target", "value", "explode_outer(value) AS origin").selectExpr(
         "target[0] AS insight_name",
@@ -69,82 +92,80 @@ def with_source_gaps(workspace: Workspace, lineage: DataFrame) -> DataFrame:
     return joined.select(*lineage.columns, "source_rows", "source_nulls")
 
 
-def _steps(workspace: Workspace, definition: Definition) -> list[tuple]:
-    """For each declared column: its name, the source columns that it reads, and the insight columns that it needs."""
-    nodes = [definition.name.lower()]
-    try:
-        nodes = [f"{definition.name}.{column}".lower() for column in parse_columns(definition.ddl.decode()).names]
-        workspace.create_table(definition.name, definition.ddl.decode())
-        inputs = _table_columns_behind(workspace.query(definition.query.decode()))
-        if len(inputs) != len(nodes):
-            raise ValueError(f"{len(inputs)} columns are selected, but {len(nodes)} declared")
-    except (PySparkException, ValueError) as error:
-        return [(node, [(None, None, f"{definition.name}: {error_summary(error)}")], []) for node in nodes]
-    insights = set(filter(workspace.is_own, {name.partition(".")[0] for read in inputs for name in read}))
-    steps = []
-    for node, read in zip(nodes, inputs, strict=True):
-        needs = {name for name in read if name.partition(".")[0] in insights}
-        steps.append((node, [(*name.split(".", 1), None) for name in sorted(read - needs)], sorted(needs)))
-    return steps
-
-
-def _table_columns_behind(query: DataFrame) -> list[set[str]]:
-    plan = query._jdf.queryExecution().analyzed()
-    made_from: dict[int, set[int | str]] = defaultdict(set)
-    for target, inputs in _derivations(plan, {}):
-        made_from[target] |= inputs
-
-    def origins(attribute: int) -> set[str]:
-        seen, frontier = set(), {attribute}
-        while frontier:
-            seen |= frontier
-            frontier = {found for current in frontier for found in made_from.get(current, ())} - seen
-        return {name for name in seen if isinstance(name, str)}
-
-    return [origins(attribute) for attribute in _ids(plan.output())]
-
-
-def _derivations(node, common_tables: dict[int, list[int]]) -> Iterator[tuple[int, set[int | str]]]:
-    """Each attribute that a plan defines, with the attributes or the table column that it comes from."""
-    children = _items(node.children())
-    for below in (*children, *_items(node.subqueries())):
-        yield from _derivations(below, common_tables)
-
-    kind, output = node.nodeName(), _ids(node.output())
-    if kind in ("LogicalRelation", "HiveTableRelation"):
-        table = node.tableMeta() if kind == "HiveTableRelation" else next(iter(_items(node.catalogTable())), None)
-        for attribute in _items(node.output()) if table else ():
-            yield attribute.exprId().id(), {f"{table.identifier().table()}.{attribute.name()}".lower()}
-    elif kind == "CTERelationDef":
-        common_tables[node.id()] = output
-    elif kind == "CTERelationRef":
-        yield from ((own, {other}) for own, other in zip(output, common_tables.get(node.cteId(), ())))
-    elif kind == "Union":
-        for branch in children:
-            yield from ((own, {other}) for own, other in zip(output, _ids(branch.output())))
-    elif kind == "Expand":
-        for projection in _items(node.projections()):
-            yield from zip(output, map(_inputs, _items(projection)))
-    elif kind == "Generate":
-        yield from ((made, _inputs(node.generator())) for made in _ids(node.generatorOutput()))
-    else:
-        named = (expression for expression in _items(node.expressions()) if expression.nodeName() == "Alias")
-        yield from ((alias.exprId().id(), _inputs(alias)) for alias in named)
-
-
-def _inputs(expression) -> set[int | str]:
-    kind = expression.nodeName()
-    if kind in ("AttributeReference", "OuterReference"):
-        return {expression.exprId().id()}
-    if kind == "ScalarSubquery":
-        return set(_ids(expression.plan().output()))
-    return set().union(*map(_inputs, _items(expression.children())))
-
-
-def _ids(attributes) -> list[int]:
-    return [attribute.exprId().id() for attribute in _items(attributes)]
-
-
-def _items(sequence) -> list:
-    iterator = sequence.iterator()
-    return [iterator.next() for _ in iter(iterator.hasNext, False)]
+def _readable_columns(queries: DataFrame, catalog: Sized) -> DataFrame:
+    """`(insight_name, table, column, is_source, mention)`: each way to mention a column of a table that is read."""
+    clauses = _matches(F.col("code"), rf"\bfrom\b(?=({sql_text.text_until(_LATER_CLAUSES)}))")
+    listed = F.flatten(F.transform(clauses, lambda text: F.coalesce(sql_text.list_items(text), F.split(text, ","))))
+    as_joins = F.translate(F.concat_ws(" join ", "code", listed), "(`", " ")
+    paths = F.array_distinct(sql_text.table_paths(as_joins))
+    names = queries.select("insight_name", "code", F.explode(paths).alias("name"))
+    qualified = names.where("contains(name, '.')").selectExpr("*", "name AS question", "true AS is_source")
+    elsewhere = ask_analyser(qualified, lambda name: queries.sparkSession.table(name).schema)
+    tables = join_many_to_one(names, catalog, ["name"]).unionByName(elsewhere, allowMissingColumns=True)
+
+    aliases = r"regexp_extract_all(code, r'\b' || bare || r'`?(?=\s+(?:as\s+)?`?([\p{L}\w]+))')"
+    columns = tables.withColumn("bare", F.substring_index("name", ".", -1)).selectExpr(
+        "*", "name AS table", f"array_append({aliases}, bare) AS labels", "explode(columns.name) AS column"
+    )
+    mentions = "explode(concat(array('*', column), transform(labels, label -> label || '.' || column))) AS mention"
+    return columns.selectExpr("insight_name", "table", "column", "is_source", mentions)
+
+
+def _mentions(queries: DataFrame) -> DataFrame:
+    """`(insight_name, place, mention)`: the names that each selected column reads, directly or through aliases."""
+    code, items = F.col("code"), F.col("items")
+    outer = F.filter(_matches(code, f"{_SELECT}({_LIST})|{sql_text.BRACKETED}"), lambda text: text != "")
+    every = _matches(code, f"{_SELECT}(?=({_LIST}))")
+    operator = F.lit(rf"\b(?:{_SET_OPERATORS})\b")
+    top_level = F.regexp_replace(code, f"(?s){sql_text.BRACKETED}", " ")
+    facts = F.struct(
+        F.transform(outer, lambda text: sql_text.list_items(text)).alias("branches"),
+        F.flatten(F.transform(every, lambda text: sql_text.list_items(text))).alias("items"),
+        F.regexp_count(code, operator).alias("operators"),
+        (code.rlike(_RENAMING) | top_level.contains("(")).alias("renames"),
+        code.rlike(r"\(\s*(?:select|with|from)\b").alias("nested"),
+    )
+    split = queries.select("insight_name", "code", "selected", F.inline(F.array(facts)))
+
+    def alias(item: Column) -> Column:
+        name = F.translate(F.regexp_extract(item, _ALIAS, 1), "`", "")
+        return F.struct(name.alias("name"), _names_in(item).alias("reads"))
+
+    is_star = r"item RLIKE r'\*\s*\z'"
+    in_line = f"forall(branches, list -> size(list) = size(selected) AND NOT exists(list, item -> {is_star}))"
+    by_place = F.expr(f"size(branches) = operators + 1 AND {in_line}")
+    # Behind a star, only the analyser knows the places. It names each column after its source or its alias.
+    named = F.forall(items, lambda item: item.rlike(rf"\A\s*(?:{_NAME}\.)?(?:\*|{_NAME})\s*\z|\bas\s+{_NAME}\s*\z"))
+    direct = (
+        F.when(F.col("renames") | items.isNull(), _names_in(code))
+        .when(by_place, _names_in(F.expr("array_join(transform(branches, list -> list[place]), ',')")))
+        .when((F.col("operators") == 0) & named, F.array("output"))
+        .otherwise(_names_in(code))
+    )
+    unpacked_structs = F.transform(_matches(code, rf"({_NAME})\.\*"), lambda name: F.translate(name, "`", ""))
+    first = F.array_union(direct, unpacked_structs)
+    aliased = with_column_once(split, "aliases", F.coalesce(F.transform(items, alias), F.array()))
+    columns = aliased.select("*", F.posexplode("selected.name").alias("place", "output")).withColumn("first", first)
+    one_more = "array_union(seen, flatten(filter(aliases, a -> array_contains(seen, a.name)).reads))"
+    reached = f"aggregate(aliases, CAST(first AS array<string>), (seen, turn) -> {one_more})"
+    return columns.selectExpr("insight_name", "place", f"explode({reached}) AS mention")
+
+
+def _names_in(text: Column) -> Column:
+    """The names that are no function, alias or type. `a.b` is a field of `a`, or a column of the table `a`.
+
+    In a query that is `nested`, `a` may also be a subquery, and so `b` any column. `*` is every column.
+    """
+    paths = F.array_remove(_matches(text, rf"\bas\s+{_NAME}|{_NAME}\(|({_NAME}(?:\.{_NAME})?)"), "")
+
+    def readings(path: Column) -> Column:
+        bare = F.translate(path, "`", "")
+        last = F.when(F.col("nested"), F.substring_index(bare, ".", -1)).otherwise(bare)
+        return F.array(bare, F.substring_index(bare, ".", 1), last)
+
+    star = F.when(sql_text.expands_star(text), F.lit(["*"])).otherwise(F.array())
+    return F.array_union(F.flatten(F.transform(paths, readings)), star)
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    return F.regexp_extract_all(text, F.lit(f"(?s){pattern}"), 1)

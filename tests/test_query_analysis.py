@@ -1,12 +1,18 @@
 """Dry runs, column lineage and the functions for other dialects."""
 
+import random
+
+from pyspark.errors import PySparkException
+
 from insightmill.functions.dialect import register_presto_functions
-from insightmill.plans.dry_run import dry_run
+from insightmill.plans import shapes
+from insightmill.plans.dry_run import dry_run, examine
 from insightmill.plans.refresh import Refresh
 from insightmill.queries.definitions import dry_run_definitions
 from insightmill.queries.releases import column_lineage
 from insightmill.reports.lineage import trace_columns
 from insightmill.sources.datasets import read_table, workspace_over
+from insightmill.sources.workspace import Workspace, parse_columns
 from tests.support import assert_rows, data_files, definition, listing
 
 # Each query with its column list, and the problem that it has.
@@ -58,6 +64,87 @@ def test_a_dry_run_foresees_what_a_real_run_does(spark, data_dir):
     assert_rows(report, [(row.insight_name, real[row.outcome]) for row in foreseen])
 
 
+def _columns_or_none(analyse, text: str) -> list[str] | None:
+    try:
+        return [column.dataType.simpleString().lower() for column in analyse(text)]
+    except (PySparkException, ValueError):
+        return None
+
+
+def test_shapes_give_what_analysing_each_whole_text_gives(spark, workspace, either_join):
+    workspace.create_table("t", "k string, n int, d date, s struct<a: int>, `año` int")
+    workspace.create_table("u", "k string, m bigint")
+    generator = random.Random(1)
+
+    def pick(sound: list[str], doubtful: list[str]) -> str:
+        return generator.choice(doubtful if generator.random() < 0.15 else sound)
+
+    items = (
+        ["t.k", "MAX(n)", "count(*)", "sum(t.n) * 2.50 AS x", "'a, FROM b'", "min(s.a) y", "max(año)", "max(`d`)"],
+        ["k", "n", "x + 1", "sum(m)", "t.*", "explode(collect_set(n))", "", "max(", "rank() OVER (ORDER BY max(n))"],
+    )
+    joins = (
+        ["", " JOIN u a ON a.k = t.k", "\r\nLEFT OUTER JOIN U AS a ON m > 5 FULL JOIN u b ON b.k = a.k"],
+        [
+            " JOIN u ON rand() > 0",
+            " LEFT SEMI JOIN u ON m = n",
+            " JOIN u a ON b.m = 1 JOIN u b ON true",
+            " JOIN u ON n",
+        ],
+    )
+    filters = (
+        ["", " WHERE n > 3200", " where d >= '2025-03-09' AND t.k <> ' group by 9'", " WHERE n IN (SELECT m FROM u)"],
+        [" WHERE", " WHERE s = 1", " WHERE count(*) > 1", " WHERE " + "(" * 30 + "n > 1" + ")" * 30, " WHERE d = 5"],
+    )
+    groups = (
+        [" GROUP BY t.k", " GROUP BY t.k, n", " GROUP BY t.k HAVING count(*) > 1", " GROUP BY 1", ""],
+        [" GROUP BY 0", " GROUP BY 9", " GROUP BY 2, t.k", " GROUP BY ALL", " GROUP BY ROLLUP (t.k)", " GROUP BY n,"],
+    )
+    kinds = (
+        [" INT", " decimal(18, 4)", "\tstruct<a:int,b:map<string,int>>", " string COMMENT 'a, b > c'"],
+        [" text", ": int", " int,", " array<int", "", " int -- a, b\n"],
+    )
+    texts = {}
+    for number in range(250):
+        width = range(generator.randint(1, 3))
+        query = f"SELECT {', '.join(pick(*items) for _ in width)} FROM t{pick(*joins)}{pick(*filters)}{pick(*groups)}"
+        texts[f"case{number}"] = query, ",\n".join(f"c{place}{pick(*kinds)}" for place in width)
+
+    def types(columns, error) -> list[str] | None:
+        return None if error else _columns_or_none(parse_columns, ", ".join(f"c {column.type}" for column in columns))
+
+    folder = listing(spark, *(definition(name, *both) for name, both in texts.items()))
+    found = examine(workspace, folder, ["t", "u"]).folders.collect()
+    for row in found:
+        query, ddl = texts[row.insight_name]
+        whole = _columns_or_none(lambda text: workspace.run_sql(text).schema, query)
+        assert types(row.selected, row.query_error or row.unknown_table) == whole, query
+        assert types(row.declared, row.list_error) == _columns_or_none(parse_columns, ddl), ddl
+    assert len(found) == len(texts) and 50 < sum(row.query_error is None for row in found) < 200
+
+
+def test_more_definitions_of_the_same_parts_bring_no_more_questions(spark, workspace):
+    workspace.create_table("t0", "k string, n int")
+    generator, measures = random.Random(1), ["min(v.n)", "max(v.n)", "sum(v.n)", "avg(v.n)", "count(*)"]
+    defined = [
+        definition(
+            f"t{number}",
+            f"""SELECT v.k, {", ".join(generator.sample(measures, 2))}
+            FROM t0 v LEFT JOIN t{number - 1} p ON p.k = v.k WHERE v.n > {number} AND v.k <> 'x{number}' GROUP BY 1""",
+            f"k string, first{number} double, second{number} double",
+        )
+        for number in range(1, 1_001)
+    ]
+    folders, catalog = examine(workspace, listing(spark, *defined), ["t0"])
+    assert folders.where("fault IS NULL").count() == len(defined)
+    parts = shapes.query_shapes(folders.select("insight_name", "query"), catalog).collect()
+    assert len({part.insight_name for part in parts}) == len(defined)
+    # The measures, the key, the join and the filter.
+    assert len({part.question for part in parts}) == len(measures) + 3
+    entries = shapes.column_list_shapes(folders).select("question").distinct()
+    assert_rows(entries, [("value string",), ("value double",)])
+
+
 def test_a_dry_run_judges_every_folder_however_odd(spark, odd_dir, empty_dir):
     folders = read_table(spark, odd_dir, "definition_files").where("contains(file_path, '/')")
     names = folders.selectExpr("substring_index(file_path, '/', 1)").distinct()
@@ -89,7 +176,7 @@ def test_lineage_follows_positions_through_every_kind_of_query(spark, data_dir):
         ("behind", "b"): ["nation.n_nationkey"],
     }
     expected = [(*column, *name.split(".")) for column, names in sources.items() for name in names]
-    found = trace_columns(workspace_over(spark, data_dir, "nation", "region"), folder)
+    found = trace_columns(workspace_over(spark, data_dir, "nation", "region"), folder, ["nation", "region"])
     sourceless = [("united", "b", None, None), ("ring", "b", None, None)]
     assert_rows(found.where("problem IS NULL").drop("problem"), expected + sourceless)
     untraced = {row[:2]: row.problem for row in found.where("problem IS NOT NULL").collect()}
@@ -99,6 +186,43 @@ def test_lineage_follows_positions_through_every_kind_of_query(spark, data_dir):
     assert untraced.keys() == causes.keys() and all(cause in untraced[column] for column, cause in causes.items())
 
 
+def test_lineage_resolves_names_and_loses_no_source_where_it_cannot(spark, workspace, either_join):
+    workspace.create_table("t", "x int, y int")
+    workspace.create_table("u", "x int, `odd, name` int")
+    workspace.create_table("w", "s struct<p: int, q: int>")
+    other = Workspace.scratch(spark)
+    other.create_table("t", "x int, z int")
+    both, far = "t.x|t.y", f"{other.database}.t"
+    # Each query with the sources of its first and of its second column.
+    exact = {
+        "SELECT * FROM t": ("t.x", "t.y"),
+        "SELECT r.x, l.x FROM t AS l JOIN u r ON l.y = r.x": ("u.x", "t.x"),
+        "SELECT y, `odd, name` FROM t, u": ("t.y", "u.odd, name"),
+        "SELECT z, n FROM (SELECT v + 1 z, n FROM (SELECT x * y AS v, count(*) AS n FROM t GROUP BY 1))": (both, ""),
+        "SELECT q.* FROM (SELECT y AS p, 1 AS one FROM t) q": ("t.y", ""),
+        "SELECT 'y, x', x -- , y\nFROM t": ("", "t.x"),
+        "SELECT hash(*), x AS case6 FROM t": (both, "t.x"),
+        "SELECT s.* FROM w": ("w.s", "w.s"),
+        "SELECT w.s.p, 1 FROM w": ("w.s", ""),
+        f"SELECT z, o.x FROM {far} o JOIN u": (f"{far}.z", f"{far}.x"),
+    }
+    widened = {
+        "SELECT x, 1 FROM (SELECT x FROM t UNION SELECT y FROM t)": (both, both),
+        "SELECT p, q FROM (SELECT x, y FROM t) renamed(p, q)": (both, both),
+        "SELECT e, x FROM t LATERAL VIEW explode(array(y)) v AS e": (both, both),
+        "SELECT " + "(" * 30 + "x" + ")" * 30 + ", y FROM t": (both, both),
+    }
+    cases = exact | widened
+    folder = listing(spark, *(definition(f"case{n}", query, "a string, b string") for n, query in enumerate(cases)))
+    expected = [
+        (f"case{number}", column, *(source.rsplit(".", 1) if source else (None, None)), None)
+        for number, sources in enumerate(cases.values())
+        for column, names in zip("ab", sources)
+        for source in names.split("|")
+    ]
+    assert_rows(trace_columns(workspace, folder, ["t", "u", "w"]), expected)
+
+
 def test_lineage_of_the_release_reaches_the_visits(spark, data_dir):
     visits = read_table(spark, data_dir, "site_visits")
     traced = column_lineage(spark, data_dir)
