@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 import pyarrow.parquet as pq
@@ -61,5 +62,19 @@ def test_an_empty_batch(spark, index):
     assert index.drop_copies(documents(spark, [])).count() == index.entries().count() == 0
 
 
+def test_groups_that_span_both_batches_equal_those_of_comparing_all_texts(spark, tmp_path, either_join):
+    generator = random.Random(1)
+    texts = [None, "", " ", "a b", "a\n\tb", "a b ", *["hot"] * 12, *(f"text {number}" for number in range(20))]
+    rows = [(number, generator.choice(texts)) for number in generator.sample(range(1_000), 80)]
+    rows += rows[:5]
+    documents(spark, rows).select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    normalised, expected = [(number, re.sub(r"[\x20\x09-\x0D]+", " ", text or "")) for number, text in rows], []
+    for number, text in normalised:
+        equal = [other for other, other_text in normalised if other_text == text]
+        digest = hashlib.sha256(text.encode()).hexdigest()
+        expected.append((number, min(equal), len(equal), number == min(equal), digest))
+    assert_rows(queries.exact_duplicates(spark, str(tmp_path)), expected)
+
+
 def test_the_job_matches_its_sql(spark, data_dir):
     assert_matches_sql(queries.exact_duplicates(spark, data_dir), data_dir, queries_sql.EXACT_DUPLICATES)

@@ -1,6 +1,7 @@
 """Statistics, the decision list and the discriminant. The junk texts are made up for these tests."""
 
 import random
+import unicodedata
 import zlib
 from collections import Counter
 
@@ -46,6 +47,31 @@ def test_statistics_equal_a_count_by_hand(spark):
     assert_rows(result, [(number, *counted_by_hand(text)) for number, text in enumerate(texts)])
 
 
+def features_by_hand(text: str | None) -> dict[str, float]:
+    n_words, word_chars, symbols, duplicate_lines, repeated_words = counted_by_hand(text)
+    kinds = [unicodedata.category(character) for word in words(text) for character in word]
+    lines = max(sum(bool(words(line)) for line in (text or "").split("\n")), 1)
+    return {
+        "n_words": n_words,
+        "mean_word_length": word_chars / max(n_words, 1),
+        "words_per_line": n_words / lines,
+        "symbol_share": symbols / max(word_chars, 1),
+        "upper_case_share": kinds.count("Lu") / max(word_chars, 1),
+        "punctuation_share": sum(kind[0] not in "LMN" for kind in kinds) / max(word_chars, 1),
+        "duplicate_line_share": duplicate_lines / lines,
+        "repeated_word_share": repeated_words / max(n_words, 1),
+        "distinct_word_share": len(set(words(text))) / max(n_words, 1),
+    }
+
+
+def test_every_feature_equals_its_value_by_hand(spark):
+    generator, signs = random.Random(1), "aAbÉßΩǅ𝐀中7٣½́ .¿#😀   \t\n\n"
+    texts = [*ODD_TEXTS, *("".join(generator.choices(signs, k=size)) for size in range(120))]
+    rows = with_statistics(documents(spark, enumerate(texts))).select("document.doc_id", *FEATURES).collect()
+    found = {row.doc_id: {name: row[name] for name in FEATURES} for row in rows}
+    assert found == {number: pytest.approx(features_by_hand(text)) for number, text in enumerate(texts)}
+
+
 def test_covering_finds_a_conjunction_and_ignores_label_noise():
     generator = np.random.default_rng(1)
     examples = generator.random((6_000, len(FEATURES)))

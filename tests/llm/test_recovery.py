@@ -3,6 +3,9 @@
 import pytest
 
 from insightmill.llm import queries
+from insightmill.llm.byte_bpe import ByteBpe
+from insightmill.llm.token_ledger import TokenLedger, count_tokens, deleted, word_count
+from insightmill.sources.datasets import read_table
 from tests.outages import losing_shuffle_output
 from tests.support import assert_rows
 
@@ -32,3 +35,20 @@ def test_lost_shuffle_output_changes_no_fitted_value(spark, data_root, job, colu
     undisturbed = dict(job(spark, folder).select("doc_id", column).collect())
     with losing_shuffle_output(spark):
         assert dict(job(spark, folder).select("doc_id", column).collect()) == pytest.approx(undisturbed)
+
+
+def test_lost_shuffle_output_changes_no_token_total(spark, data_root, tmp_path):
+    counts = count_tokens(read_table(spark, str(data_root / "sf0.001"), "documents"), {"words": word_count})
+    undisturbed, disturbed = (TokenLedger(spark, str(tmp_path / name), 2) for name in ("undisturbed", "disturbed"))
+    undisturbed.commit("all", counts)
+    with losing_shuffle_output(spark):
+        for number, changes in enumerate([counts, counts, deleted(counts)]):
+            disturbed.commit(f"batch {number}", changes)
+    assert_rows(disturbed.totals(), undisturbed.totals())
+
+
+def test_lost_shuffle_output_changes_no_stitched_token(spark, data_root):
+    docs, tokenizer = read_table(spark, str(data_root / "sf0.001"), "documents"), ByteBpe(spark)
+    undisturbed = tokenizer.encode(docs).collect()
+    with losing_shuffle_output(spark):
+        assert_rows(tokenizer.encode(docs, chunk_chars=1_024), undisturbed)
