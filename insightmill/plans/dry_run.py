@@ -87,7 +87,7 @@ def examine(
     workspace: Workspace, listing: DataFrame, sources: Sequence[str], *, database: str | None = None
 ) -> Examined:
     """Work out the columns that each active definition selects and declares. The arguments are `dry_run`'s."""
-    judged = definitions.judge(_spread(definitions.bundles(listing)))
+    judged = definitions.judge(shapes.spread(definitions.bundles(listing)))
     judged = definitions.with_settings(judged, "storage", "insight_key")
     own_prefix = rf"(?i)(?<![\w.]){re.escape(database or workspace.database)}\."
     query = F.regexp_replace(without_comments(utf8_text(F.col("query_bytes"))), own_prefix, "")
@@ -114,11 +114,6 @@ def _first_of(problems: Sequence[tuple[str, str, str]]) -> Column:
     return F.expr(f"CASE {' '.join(cases)} END")
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """Definitions are few bytes but much work, and Spark would size their tasks by the bytes."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "insight_name")
-
-
 def _declared_columns(active: DataFrame) -> DataFrame:
     """`(insight_name, declared, list_error)`."""
     entries = ask_analyser(shapes.column_list_shapes(active), parse_columns).selectExpr(

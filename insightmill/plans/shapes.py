@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.functions import sql_text
-from insightmill.operators.execution import Sized, with_column_once
+from insightmill.operators.execution import Sized, checkpointed, with_column_once
 from insightmill.operators.joins import join_many_to_one
 
 # The words that begin another part of a query.
@@ -59,8 +59,8 @@ def query_shapes(definitions: DataFrame, catalog: Sized) -> DataFrame:
     sound, so is the query, and its columns are theirs without the last `spare` of each. An error in a part
     is one in the query if it is `conclusive`; otherwise the part may only miss another's alias.
     """
-    plain = _plain_queries(definitions)
-    parts = plain.join(_tables_read(plain, catalog), "insight_name").select(
+    plain = checkpointed(_plain_queries(definitions))
+    parts = spread(plain).join(_tables_read(plain, catalog), "insight_name").select(
         "insight_name",
         "tables",
         F.expr("get(filter(tables, t -> t.columns IS NULL), 0).name AS unknown_table"),
@@ -80,6 +80,11 @@ def query_shapes(definitions: DataFrame, catalog: Sized) -> DataFrame:
     return worded.selectExpr("insight_name", "unknown_table", "place", question, "part.spare", "part.conclusive")
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Definitions are few bytes but much work, and Spark would size their tasks by the bytes."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "insight_name")
+
+
 def stand_in_sql(columns: str) -> str:
     """SQL that turns an array of `(name, type)` into the text of a subquery with those columns."""
     cells = f"transform({columns}, c -> 'CAST(NULL AS ' || c.type || ') AS `' || replace(c.name, '`', '``') || '`')"
@@ -111,7 +116,7 @@ def _tables_read(plain: DataFrame, catalog: Sized) -> DataFrame:
     mentions = plain.select("insight_name", F.posexplode(reads)).select("insight_name", "pos", "col.*")
     found = join_many_to_one(mentions, catalog.select("name", "columns"), ["name"], "left")
     table = "struct(pos, name, IF(label = '', name, label) AS label, condition, columns)"
-    return found.groupBy("insight_name").agg(F.expr(f"sort_array(collect_list({table})) AS tables"))
+    return spread(found).groupBy("insight_name").agg(F.expr(f"sort_array(collect_list({table})) AS tables"))
 
 
 def _part(head: Column, tail: Column, visible: Column, spare: Column, conclusive: Column) -> Column:
