@@ -23,7 +23,7 @@ from insightmill.sources.workspace import Workspace
 _SET_OPERATORS = "union|intersect|except|minus"
 _LATER_CLAUSES = f"where|group|having|window|order|sort|cluster|distribute|limit|{_SET_OPERATORS}"
 _SELECT = r"\bselect\b(?:\s+(?:distinct|all)\b)?"
-_LIST = sql_text.text_until(f"from|{_LATER_CLAUSES}")
+_LIST = sql_text.text_until(f"from|{_SET_OPERATORS}")
 _NAME = r"(?:[\p{L}\w]++|`[^`]*+`)"
 _NAMES = rf"\(\s*{_NAME}\s*(?:,\s*{_NAME}\s*)*+\)"
 # The name that an expression gives its column: an alias, or the last field of a path.
@@ -48,7 +48,8 @@ def trace_columns(workspace: Workspace, listing: DataFrame, sources: Sequence[st
     column list is unreadable, that row has no `column_name`.
     """
     folders, catalog = examine(workspace, listing, sources)
-    code = F.lower(sql_text.code_only(F.col("query"))).alias("code")
+    lowered = F.lower(sql_text.code_only(F.col("query")))
+    code = F.regexp_replace(lowered, r"\bis\s+(?:not\s+)?distinct\s+from\b", "=").alias("code")
     active = folders.where("verdict = 'active'").select("insight_name", "declared", "selected", "fault", code)
     active = checkpointed(active)
     sound = active.where("fault IS NULL")

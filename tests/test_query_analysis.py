@@ -202,6 +202,8 @@ def test_lineage_resolves_names_and_loses_no_source_where_it_cannot(spark, works
         "SELECT q.* FROM (SELECT y AS p, 1 AS one FROM t) q": ("t.y", ""),
         "SELECT 'y, x', x -- , y\nFROM t": ("", "t.x"),
         "SELECT hash(*), x AS case6 FROM t": (both, "t.x"),
+        "SELECT 1, x IS DISTINCT FROM y FROM t": ("", both),
+        "SELECT x, cluster FROM (SELECT x, y AS cluster FROM t)": ("t.x", "t.y"),
         "SELECT s.* FROM w": ("w.s", "w.s"),
         "SELECT w.s.p, 1 FROM w": ("w.s", ""),
         f"SELECT z, o.x FROM {far} o JOIN u": (f"{far}.z", f"{far}.x"),
