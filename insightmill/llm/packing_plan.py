@@ -15,6 +15,8 @@ import numpy as np
 _ROUNDS, _STEPS_PER_ROUND = 60, 120
 # The fit ends when a round lowers the squared error by less than this share.
 _LEAST_GAIN = 0.01
+# The shares of the triples' repeats that are tried, until a plan is this near to having no padding at all.
+_TRIPLE_SHARES, _TOLERATED_EXCESS = np.linspace(1, 0, 9), 0.001
 
 
 class Packs(NamedTuple):
@@ -37,10 +39,23 @@ class Plan(NamedTuple):
 
 
 def plan_packing(histogram: np.ndarray) -> Plan:
-    """A place for every piece. `histogram[n]` counts those of length n, from 1 up to the capacity."""
-    patterns = enumerate_patterns(histogram)
-    fitted, left = round_repeats(patterns, fit_repeats(patterns, histogram), histogram)
-    return Plan(fitted, best_fit(left))
+    """A place for every piece. `histogram[n]` counts those of length n, from 1 up to the capacity.
+
+    Two pieces that fill a sequence always belong together. Three may not: they can use up the only partners
+    of long pieces that fit no pattern. So the repeats of triples are rounded further down where that saves sequences.
+    """
+    patterns, capacity = enumerate_patterns(histogram), len(histogram) - 1
+    repeats, is_triple = fit_repeats(patterns, histogram), patterns[2] > 0
+    least = -(-sum(length * count for length, count in enumerate(histogram.tolist())) // capacity)
+    best = None
+    for share in _TRIPLE_SHARES:
+        fitted, left = round_repeats(patterns, np.where(is_triple, share * repeats, repeats), histogram)
+        plan = Plan(fitted, best_fit(left))
+        if best is None or plan.sequences < best.sequences:
+            best = plan
+        if best.sequences <= least * (1 + _TOLERATED_EXCESS) + 1:
+            break
+    return best
 
 
 def enumerate_patterns(histogram: np.ndarray) -> np.ndarray:
