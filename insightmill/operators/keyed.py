@@ -13,9 +13,12 @@ from insightmill.functions.text import quoted
 from insightmill.operators.conversions import as_text, column_named, sort_key
 from insightmill.operators.execution import Sized, sized
 from insightmill.operators.joins import fits_broadcast, join_many_to_one
+from insightmill.sources.layouts import bucket_of_key, read_from_buckets
 
 # Up to this many wanted keys, of this many bytes in all, are put into the scan as literals.
 MAX_LISTED_KEYS, _MAX_LISTED_BYTES = 1_000, 2**20
+# With more wanted keys than this for each bucket, 98 buckets in 100 are needed anyway.
+_MAX_KEYS_PER_BUCKET = 4
 # The types in which equal values have one spelling and one stored form, and what that spelling looks like.
 _EXACT_TYPES = (T.StringType, T.IntegralType, T.DecimalType, T.BooleanType, T.DateType, T.TimestampNTZType)
 _PLAIN_SPELLING = re.compile(rb"[-+\d.: ]{1,60}|true|false")
@@ -80,17 +83,20 @@ def first_match(rows: DataFrame, key: str, value: Any, order: Keys = ()) -> Data
     return filter_by_key(rows, key, value).orderBy(*map(quoted, order)).limit(1)
 
 
-def measure_requests(requests: DataFrame, key: str, *metrics: Column) -> Sized:
+def measure_requests(requests: DataFrame, key: str | Column, *metrics: Column) -> Sized:
     """Store requests for `lookup_keys`, and estimate in the same pass how many keys they ask for."""
-    return sized(requests, F.approx_count_distinct(F.col(quoted(key)).cast("string"), 0.1).alias("keys"), *metrics)
+    wanted = F.col(quoted(key)) if isinstance(key, str) else key
+    return sized(requests, F.approx_count_distinct(wanted.cast("string"), 0.1).alias("keys"), *metrics)
 
 
-def lookup_keys(table: DataFrame | Sized, requests: DataFrame | Sized, key: Keys) -> DataFrame:
+def lookup_keys(table: DataFrame | Sized, requests: DataFrame | Sized, key: Keys, buckets: int = 0) -> DataFrame:
     """Each request with the columns of its item in a table of unique keys; a miss gives nulls.
 
     The cost follows the requests. A few distinct keys become literals of the scan, which then opens only
-    their buckets and skips to their stripes. More are broadcast, if their size allows. Any number are sent
-    to the table's buckets: a table that is bucketed by its one key column is never shuffled.
+    their buckets and skips to their stripes. Keys that are too many or too long for that still open only
+    their own files, if the table is a scan of so many `buckets` of the first key column. The requests are
+    broadcast if their size allows, or else sent to the buckets: a table that is bucketed by its one key column
+    is never shuffled, unless that is a float, which Spark normalises before any join.
     """
     keys = key_list(key)
     if not isinstance(requests, Sized):
@@ -98,21 +104,34 @@ def lookup_keys(table: DataFrame | Sized, requests: DataFrame | Sized, key: Keys
             return join_many_to_one(requests, table, keys, "left")
         requests = measure_requests(requests, keys[0])
     column = column_named((table.rows if isinstance(table, Sized) else table).schema, keys[0])
-    if (spellings := _listed_keys(requests, column)) is not None:
-        table = table.where(may_be_spelled(column, spellings))
-    return join_many_to_one(requests, table, keys, "left")
+    return join_many_to_one(requests, table.where(_may_be_wanted(column, requests, buckets)), keys, "left")
 
 
-def _listed_keys(requests: Sized, column: T.StructField) -> list[bytes] | None:
-    """The spellings of the wanted keys, if they are few and of the column's own type."""
-    asked = column_named(requests.rows.schema, column.name)
-    if requests.metrics.get("keys", requests.row_count) > MAX_LISTED_KEYS or asked.dataType != column.dataType:
+def listed_keys(requests: Sized, key: str) -> list[bytes] | None:
+    """The spellings of the distinct keys of measured requests, if they are few and short enough to be literals."""
+    if _key_count(requests) > MAX_LISTED_KEYS:
         return None
-    distinct = requests.rows.selectExpr(f"binary({as_text(column)}) AS key").dropna().distinct()
+    spelled = as_text(column_named(requests.rows.schema, key))
+    distinct = requests.rows.selectExpr(f"binary({spelled}) AS key").dropna().distinct()
     few = f"count(*) <= {MAX_LISTED_KEYS} AND coalesce(sum(length(key)), 0) <= {_MAX_LISTED_BYTES}"
     return distinct.limit(MAX_LISTED_KEYS + 1).selectExpr(f"IF({few}, collect_list(key), NULL)").collect()[0][0]
 
 
+def _may_be_wanted(column: T.StructField, requests: Sized, buckets: int) -> Column:
+    """A test for the scan that every wanted row passes. Keys of another type are spelled and hashed differently."""
+    if column_named(requests.rows.schema, column.name).dataType != column.dataType:
+        return F.lit(True)
+    if isinstance(column.dataType, _EXACT_TYPES) and (spellings := listed_keys(requests, column.name)) is not None:
+        return may_be_spelled(column, spellings)
+    if _key_count(requests) >= _MAX_KEYS_PER_BUCKET * buckets:
+        return F.lit(True)
+    return read_from_buckets(requests.rows.select(F.collect_set(bucket_of_key(column.name, buckets))).first()[0])
+
+
+def _key_count(requests: Sized) -> int:
+    return requests.metrics.get("keys", requests.row_count)
+
+
 def latest_per_key(rows: DataFrame, key: Keys, order: Keys) -> DataFrame:
     """The whole row with the greatest `order` for each key; nulls count as smallest.
 

@@ -163,7 +163,7 @@ def _prepare(workspace: Workspace, definition: Definition) -> None:
 
 
 def _export_and_load(change: Change, definition: Definition, rows: DataFrame, row_count: int) -> int:
-    name = definition.name
-    export_json_buckets(change, rows, name, key_column(rows.schema, definition.key).name, bucket_count(row_count))
-    lines = scan_own_export(rows.sparkSession, change.folder(name + EXPORT_SUFFIX))
+    name, buckets = definition.name, bucket_count(row_count)
+    export_json_buckets(change, rows, name, key_column(rows.schema, definition.key).name, buckets)
+    lines = scan_own_export(rows.sparkSession, change.folder(name + EXPORT_SUFFIX), row_count, buckets)
     return load_lines(change, lines, name, definition.key, rows.schema, numeric_keys=True).items

@@ -7,6 +7,8 @@ repeatedly; each gets one answer.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,7 +19,15 @@ from insightmill.functions.text import quoted, sql_string
 from insightmill.operators.conversions import as_text, column_named, project_api_types, stringify_rows
 from insightmill.operators.execution import Sized, sized, with_column_once
 from insightmill.operators.joins import fits_broadcast, join_many_to_one
-from insightmill.operators.keyed import filter_by_key, first_match, lookup_keys, measure_requests, orderable_columns
+from insightmill.operators.keyed import (
+    filter_by_key,
+    first_match,
+    listed_keys,
+    lookup_keys,
+    may_be_spelled,
+    measure_requests,
+    orderable_columns,
+)
 from insightmill.plans.api_entries import KEYED_ROUTE, entry_of
 from insightmill.plans.item_store import ItemStore
 from insightmill.plans.keyed_tables import key_column, typed_columns
@@ -61,18 +71,27 @@ def find_rows(workspace: Workspace, method: str, key: str, value: Any) -> DataFr
     return filter_by_key(workspace.scan_table(table), key, value)
 
 
+def with_rows(workspace: Workspace, table: str, requests: DataFrame) -> DataFrame:
+    """Add the other columns of a stored keyed table, or nulls, to requests that have its key columns."""
+    version = workspace.version(table)
+    if not version or not (layout := version.layout).key:
+        raise LookupError(f"there is no keyed table {table!r}")
+    buckets = layout.buckets if version.row_count and layout.bucket_by == layout.key[0] else 0
+    return lookup_keys(workspace.sized_version(version), requests, layout.key, buckets)
+
+
 def with_items(store: ItemStore, parsed: DataFrame) -> DataFrame:
     """Add the store's `exported_at` and `store_key` and the `item`, or nulls, to requests from `parse_requests`.
 
-    All are answered from one state of the store. Only the loads that hold their insights are read, and for
-    a few keys only their buckets of those.
+    All are answered from one state of the store. Only the loads that hold their insights are read, and of
+    those only the buckets of their keys.
     """
     stored = store.snapshot()
     stores = stored.groups.select("insight_name", "exported_at", "key_name AS store_key", PART)
     placed = join_many_to_one(parsed, stores, ["insight_name"], "left").withColumn(ADDRESS, address_of(*WANTED))
     asked = measure_requests(placed, ADDRESS, named_parts())
     items = stored.parts(asked.metrics["parts"]).select(ADDRESS, "item")
-    return lookup_keys(items, asked, ADDRESS).drop(ADDRESS, PART)
+    return lookup_keys(items, asked, ADDRESS, stored.buckets if items.row_count else 0).drop(ADDRESS, PART)
 
 
 def with_outcomes(answered: DataFrame, *, check_key: bool = False) -> DataFrame:
@@ -133,7 +152,10 @@ class TableResolver:
     columns: Sequence[str] = ()
 
     def answer_all(self, requests: DataFrame) -> DataFrame:
-        """`request_id`, `outcome` and the answer's columns. The table is scanned once for all requests."""
+        """`request_id`, `outcome` and the answer's columns.
+
+        The table is scanned once for all requests, and if they want few values, only where those can be.
+        """
         parsed = parse_requests(requests).select("request_id", "key_name", *WANTED).distinct()
         refused = F.when(F.isnull("insight_name"), "400")
         if not self.workspace.in_catalog(self.table):
@@ -146,8 +168,9 @@ class TableResolver:
             & F.isnotnull("lookup_value")
         ).eqNullSafe(True)
         outcome = refused.when(~servable, "500").when(F.isnull("_first"), "miss").otherwise("hit")
-        asked = sized(parsed)
-        answers = join_many_to_one(asked, self._first_rows(asked), _COLUMN_AND_VALUE, "left").select(
+        used_columns = F.collect_set(F.when(servable, F.col("key_name"))).alias("columns")
+        asked = measure_requests(parsed, F.when(servable, F.col("lookup_value")), used_columns)
+        answers = join_many_to_one(asked, self._first_rows(asked.where(servable)), _COLUMN_AND_VALUE, "left").select(
             "request_id", outcome.alias("outcome"), F.when(servable, F.col("_first")).alias("_first")
         )
         return stringify_rows(answers.select("request_id", "outcome", "_first.*"), keep=["request_id"])
@@ -168,6 +191,9 @@ class TableResolver:
     def _first_rows(self, asked: Sized) -> Sized:
         """The first row for each value of each lookup column; of the asked values only, if those are few."""
         rows = self.workspace.scan_table(self.table)
+        if (spellings := listed_keys(asked, "lookup_value")) is not None:
+            tests = (may_be_spelled(column_named(rows.schema, name), spellings) for name in asked.metrics["columns"])
+            rows = rows.where(reduce(or_, tests, F.lit(False)))
         keys = [
             F.expr(f"({sql_string(name)} AS key_name, {as_text(column_named(rows.schema, name))} AS lookup_value)")
             for name in self.lookup_columns

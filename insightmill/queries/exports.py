@@ -16,7 +16,8 @@ from insightmill.plans.export_lines import ITEM, LINE, check_lines, newest_lines
 from insightmill.plans.item_store import ItemStore, MergedStore, Quarantine
 from insightmill.sources import files
 from insightmill.sources.datasets import read_for_parsing, read_table, workspace_over
-from insightmill.sources.json_lines import bucket_of_file, record_sql, scan_json_lines, write_json_lines
+from insightmill.sources.json_lines import record_sql, scan_json_lines, write_json_lines
+from insightmill.sources.layouts import bucket_of_file
 from insightmill.sources.results import export_results, read_results
 from insightmill.sources.workspace import Change, Workspace
 

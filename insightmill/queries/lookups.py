@@ -10,6 +10,7 @@ from insightmill.plans import lookups
 from insightmill.plans.item_store import ItemStore
 from insightmill.reports import forecast, traffic
 from insightmill.sources.datasets import read_for_parsing, read_table, workspace_over
+from insightmill.sources.layouts import Layout, bloom_filter_on
 from insightmill.sources.workspace import Workspace
 
 
@@ -56,6 +57,16 @@ def serve_table_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     return resolver.answer_all(read_table(spark, data_dir, "lookup_requests"))
 
 
+def look_up_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line item with the customer and status of its order, from a table that is bucketed by an integer key."""
+    workspace, buckets = Workspace.scratch(spark), int(spark.conf.get("spark.sql.shuffle.partitions"))
+    facts = "o_orderkey AS order_key", "o_custkey AS customer_key", "o_orderstatus AS order_status"
+    layout = Layout(options=bloom_filter_on("order_key"), key=["order_key"], bucket_by="order_key", buckets=buckets)
+    workspace.replace_table("orders_by_key", read_table(spark, data_dir, "orders").selectExpr(*facts), layout)
+    lines = read_table(spark, data_dir, "lineitem").selectExpr("l_orderkey AS order_key", "l_partkey AS part_key")
+    return lookups.with_rows(workspace, "orders_by_key", lines)
+
+
 def lookups_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each request would have got from the export that was current at its time."""
     return traffic.answers_as_of(*_requests_and_lines(spark, data_dir))

@@ -38,6 +38,10 @@ SELECT request_id,
     CAST(amount AS varchar) AS amount, CAST(is_mobile AS varchar) AS is_mobile
 FROM requests LEFT JOIN firsts USING (target, key_name, lookup_value) LEFT JOIN visits USING (visit_id)"""
 
+LOOK_UP_ORDERS = """
+SELECT l_orderkey AS order_key, l_partkey AS part_key, o_custkey AS customer_key, o_orderstatus AS order_status
+FROM lineitem LEFT JOIN orders ON o_orderkey = l_orderkey"""
+
 LOOKUPS_AS_OF = f"""WITH {LINES}, {REQUESTS}, dated AS (
     SELECT request_id, target AS insight_name, lookup_value AS item_key,
         (SELECT max(exported_at) FROM exports WHERE exports.insight_name = target AND exported_at <= requested_at)

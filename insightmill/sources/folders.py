@@ -10,6 +10,7 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from insightmill.operators.execution import sized
 from insightmill.sources import files, task_files
@@ -18,6 +19,8 @@ from insightmill.sources.task_files import FILE, UNLISTED
 # Opening a file or listing a folder costs about as much as reading this many bytes.
 _OPENING_BYTES = 2**15
 _LEAST_BYTES_PER_TASK, _MOST_BYTES_PER_TASK = 2**20, 2**25
+# A smaller file is never worth a shuffle, whatever its share of the tree.
+LEAST_SHARED_BYTES = 2**21
 
 
 @dataclass(frozen=True)
@@ -32,6 +35,7 @@ class Tree:
     file_count: int
     byte_count: int
     error_count: int
+    largest_size: int
 
     def complete_entries(self) -> DataFrame:
         """The entries, for jobs that must fail rather than overlook what is in an unreadable folder."""
@@ -51,13 +55,26 @@ class Tree:
         A file is streamed by one task, which numbers its lines from 1 as it goes. Only a line feed ends a
         line. Gzip is known by its content, and only names such as `.json` may be plain text instead. Where
         reading fails, the lines so far are followed by a row that has the `error` and no text.
+
+        The task of an outsized file only unpacks it. Its lines go to all tasks, which share what is done to them.
         """
         added = "array(CAST(NULL AS binary)) AS lines", "0L AS first_line", "'' AS error"
         columns = chosen.selectExpr("*", *added).schema.toNullable()
-        blocks = self._dealt(chosen).mapInArrow(partial(task_files.read_lines, self.uri), columns)
-        lines = blocks.selectExpr("*", "posexplode_outer(lines) AS (_at, _line)")
+        lines = self._blocks(chosen, columns).selectExpr("*", "posexplode_outer(lines) AS (_at, _line)")
         return lines.selectExpr(*chosen.columns, "first_line + _at AS line_no", "string(_line) AS line_text", "error")
 
+    def _blocks(self, chosen: DataFrame, columns: T.StructType) -> DataFrame:
+        """A file is outsized if it holds two cores' shares of the tree, so those are fewer than the cores."""
+        read, width = partial(task_files.read_lines, self.uri), _width(chosen.sparkSession)
+        limit = max(LEAST_SHARED_BYTES, 2 * self.byte_count // width)
+        if self.largest_size <= limit:
+            return self._dealt(chosen).mapInArrow(read, columns)
+        names = F.broadcast(self.entries.where(F.col("size") > limit).selectExpr("file_path AS _outsized"))
+        outsized, others = (chosen.join(names, F.expr("file_path = _outsized"), how) for how in ("semi", "anti"))
+        unpacked = outsized.repartition(width, "file_path").mapInArrow(read, columns)
+        shared = unpacked.repartition(max(width, self.byte_count // _MOST_BYTES_PER_TASK), "file_path", "first_line")
+        return self._dealt(others).mapInArrow(read, columns).union(shared)
+
     def _dealt(self, chosen: DataFrame) -> DataFrame:
         return _dealt(chosen, self.file_count, self.byte_count)
 
@@ -74,10 +91,11 @@ def list_tree(spark: SparkSession, root: str) -> Tree:
     while not rounds or rounds[-1].metrics[UNLISTED]:
         columns = "file_path string, kind string, size bigint, error string"
         listed = waiting.mapInArrow(partial(task_files.list_folders, uri), columns)
-        rounds.append(found := sized(listed, *counts))
+        rounds.append(found := sized(listed, *counts, F.expr("coalesce(max(size), 0) AS largest")))
         waiting = _dealt(found.rows.where(F.col("kind") == UNLISTED), found.metrics[UNLISTED], 0)
     entries = reduce(DataFrame.union, (found.rows for found in rounds)).where(F.col("kind") != UNLISTED)
-    return Tree(uri, entries, *(sum(found.metrics[name] for found in rounds) for name in (FILE, "size", "errors")))
+    totals = (sum(found.metrics[name] for found in rounds) for name in (FILE, "size", "errors"))
+    return Tree(uri, entries, *totals, max(found.metrics["largest"] for found in rounds))
 
 
 def is_plain_path(path: Column) -> Column:
@@ -99,8 +117,7 @@ def write_files(pieces: DataFrame, root: str, compression: str | None = None) ->
 
     path, is_plain = F.col("file_path"), is_plain_path(F.regexp_replace("file_path", r"/\z", ""))
     checked = F.when(is_plain, path).otherwise(F.raise_error(F.concat(F.lit("not a plain relative path: "), path)))
-    width = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    in_order = pieces.repartition(width, "file_path").distinct().sortWithinPartitions("file_path", "place")
+    in_order = pieces.repartition(_width(spark), "file_path").distinct().sortWithinPartitions("file_path", "place")
     contents = in_order.select(checked.alias("path"), F.col("content").cast("binary"))
     write = partial(task_files.write_files, _arrow_uri(spark, root), _arrow_uri(spark, drafts), compression)
     try:
@@ -110,6 +127,10 @@ def write_files(pieces: DataFrame, root: str, compression: str | None = None) ->
     return root
 
 
+def _width(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def _arrow_uri(spark: SparkSession, path: str) -> str:
     """Arrow knows S3 only under its plain scheme."""
     return quote(re.sub(r"\As3[an]:", "s3:", files.qualified(spark, path)), safe=":/@")

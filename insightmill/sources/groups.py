@@ -41,6 +41,7 @@ class Snapshot:
     groups: Sized
     parts: Callable[[Iterable[int] | None], Sized]
     group: str
+    buckets: int = 0
 
     def rows(self, groups: Sized | None = None) -> Sized:
         """The current rows of all groups, or of some that were measured with `named_parts`."""
@@ -71,7 +72,8 @@ class GroupedTable:
             if workspace.version(self._groups) == groups:
                 break
         if groups:
-            return Snapshot(workspace.sized_version(groups), partial(workspace.sized_version, parts), self._group)
+            read, buckets = partial(workspace.sized_version, parts), parts.layout.buckets
+            return Snapshot(workspace.sized_version(groups), read, self._group, buckets)
         no_groups, no_rows = (Sized(workspace.no_rows(ddl), 0, 0) for ddl in (self._group_ddl, self._part_ddl))
         return Snapshot(no_groups, lambda _: no_rows, self._group)
 

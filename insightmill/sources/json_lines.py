@@ -13,17 +13,14 @@ from insightmill.sources.task_files import FILE
 
 JSON_OPTIONS = {**JSON_TIME_FORMATS, "compression": "gzip", "lineSep": "\n"}
 
+_LINES_WORTH_A_TASK = 4_000
+
 
 def export_layout(key: str, buckets: int, split_buckets: bool) -> Layout:
     """The layout of an export table."""
     return Layout("json", JSON_OPTIONS, bucket_by=key, buckets=buckets, split_buckets=split_buckets)
 
 
-def bucket_of_file() -> Column:
-    """The bucket that a row of a bucketed table was read from, by the name of its file."""
-    return F.substring_index(F.substring_index("_metadata.file_name", "_", -1), ".", 1).cast("int")
-
-
 def write_json_lines(rows: DataFrame, path: str) -> str:
     """Write rows to a new folder without bucketing them, and return `path`."""
     rows.write.options(**JSON_OPTIONS).json(path)
@@ -55,8 +52,13 @@ def scan_json_lines(spark: SparkSession, path: str, *, keep_errors: bool = False
     return named if keep_errors else named.where(f"IF(error IS NULL, true, {refusal})").drop("error")
 
 
-def scan_own_export(spark: SparkSession, path: str) -> DataFrame:
-    """The same columns for files that Spark has just written, and so can read itself. Their lines have no numbers."""
+def scan_own_export(spark: SparkSession, path: str, line_count: int, buckets: int) -> DataFrame:
+    """The same columns for files that Spark has just written, and so can read itself. Their lines have no numbers.
+
+    Gzip cannot be split, so the lines of an export with few `buckets` are dealt out to the idle cores.
+    """
     unknown = "CAST(NULL AS bigint) AS line_no", "CAST(NULL AS string) AS error"
     lines = spark.read.text(path, lineSep="\n")
-    return lines.selectExpr("_metadata.file_path AS input_file", unknown[0], "value AS line_text", unknown[1])
+    named = lines.selectExpr("_metadata.file_path AS input_file", unknown[0], "value AS line_text", unknown[1])
+    tasks = min(spark.sparkContext.defaultParallelism, line_count // _LINES_WORTH_A_TASK)
+    return named.repartition(tasks) if tasks >= 2 * buckets else named

@@ -1,9 +1,9 @@
 """How a table's rows are laid out in files, and the statement that tells the catalog so."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from insightmill.functions.text import quoted, sql_string
@@ -11,6 +11,8 @@ from insightmill.functions.text import quoted, sql_string
 # A partition column of this name is part of the layout only, and scans leave it out.
 SHARD = "_shard"
 
+_BUCKET_OF_FILE = "int(substring_index(substring_index(_metadata.file_name, '_', -1), '.', 1))"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -40,7 +42,7 @@ class Layout:
         if not self.gather:
             return rows
         if self.bucket_by and self.split_buckets:
-            bucket = F.pmod(F.hash(quoted(self.bucket_by)), F.lit(self.buckets))
+            bucket = bucket_of_key(self.bucket_by, self.buckets)
             return rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket")
         if self.bucket_by:
             return rows.repartition(self.buckets, quoted(self.bucket_by))
@@ -71,6 +73,21 @@ class Layout:
         return " ".join([*clauses, f"LOCATION {sql_string(location)}"])
 
 
+def bucket_of_key(column: str, buckets: int) -> Column:
+    """The bucket in which Spark stores a row with this key."""
+    return F.pmod(F.hash(quoted(column)), F.lit(buckets))
+
+
+def bucket_of_file() -> Column:
+    """The bucket that a row of a bucketed table was read from, by the name of its file."""
+    return F.expr(_BUCKET_OF_FILE)
+
+
+def read_from_buckets(buckets: Collection[int]) -> Column:
+    """Whether a row is from one of these buckets. Spark tests that on the listing, and opens no other file."""
+    return F.expr(f"{_BUCKET_OF_FILE} IN ({', '.join(map(str, buckets))})" if buckets else "false")
+
+
 def bloom_filter_on(column: str) -> dict[str, str]:
     """The ORC options for a Bloom filter on every 10,000 rows, so that a lookup skips unsorted rows too."""
     plain = column.isascii() and column.isidentifier()

@@ -3,6 +3,7 @@
 import csv
 import gzip
 import os
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 
@@ -15,10 +16,11 @@ from pyspark.errors import PySparkException
 from insightmill.plans.item_store import ItemStore
 from insightmill.plans.keyed_tables import DamagedExport, export_json_buckets, load_keyed_table
 from insightmill.plans.lookups import find_item
-from insightmill.sources import files, task_files
+from insightmill.sources import files, folders, task_files
 from insightmill.sources.bundles import scan_bundles, scan_files
 from insightmill.sources.folders import list_tree, write_files
-from insightmill.sources.json_lines import bucket_of_file, scan_json_lines
+from insightmill.sources.json_lines import scan_json_lines
+from insightmill.sources.layouts import bucket_of_file
 from insightmill.sources.results import export_results, read_results
 from insightmill.sources.workspace import Change, Workspace, parse_columns
 from tests.support import assert_rows, data_files, frame, plan_of, settings, write_tree
@@ -152,6 +154,22 @@ def test_numbers_run_on_across_blocks_and_gzip_members(spark, tmp_path, monkeypa
     assert_rows(lines.drop("input_file"), enumerate(texts, 1))
 
 
+def test_the_lines_of_an_outsized_file_are_shared_between_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_files, "BLOCK_BYTES", 256)
+    monkeypatch.setattr(folders, "LEAST_SHARED_BYTES", 1_000)
+    texts = [str(number**5) for number in range(3_000)]
+    large = gzip.compress("\n".join(texts).encode())
+    # The second large file is cut short for this test.
+    contents = {"large": large, "cut": large[:-9]} | {f"small{n}": gzip.compress(b"one\ntwo") for n in range(20)}
+    lines = scan_json_lines(spark, write_tree(tmp_path, contents), keep_errors=True)
+    places = "substring_index(input_file, '/', -1) AS name", "spark_partition_id() AS task"
+    rows = lines.selectExpr("*", *places).collect()
+    assert_rows([(row.line_no, row.line_text) for row in rows if row.name == "large"], enumerate(texts, 1))
+    assert sum(row.name.startswith("small") for row in rows) == 40
+    assert [row.name for row in rows if row.error] == ["cut"]
+    assert max(Counter(row.task for row in rows if row.name == "large").values()) < len(texts) / 4
+
+
 def test_a_damaged_file_is_a_row_or_else_an_error(spark, tmp_path):
     # The damage is made up for this test.
     whole = gzip.compress(b"".join(b"%d\n" % number for number in range(500)))

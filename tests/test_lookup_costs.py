@@ -8,16 +8,19 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from insightmill.operators import keyed
+from insightmill.operators.execution import sized
 from insightmill.operators.keyed import filter_by_key, lookup_keys
+from insightmill.plans import lookups
 from insightmill.plans.build import Definition, build_insight
 from insightmill.plans.item_store import ItemStore
-from insightmill.plans.lookups import answer_from_store
+from insightmill.plans.lookups import TableResolver, answer_from_store, with_rows
 from insightmill.plans.routing import answer_routed, routed_rows
 from insightmill.sources.datasets import COLUMNS
 from insightmill.sources.layouts import Layout
 from insightmill.sources.workspace import Workspace
 from insightmill.streaming import serving
-from tests.support import assert_rows, data_files, frame, local, plan_of, settings
+from tests.support import NO_BROADCASTS, assert_rows, data_files, frame, local, plan_of, settings
 
 BUCKETS, MOMENT = 48, "TIMESTAMP_NTZ '2025-03-01'"
 
@@ -58,6 +61,13 @@ def rows_decoded(rows: DataFrame) -> int:
     return scan.metrics().apply("numOutputRows").value()
 
 
+def spoil_other_files(workspace: Workspace, table: str, wanted: str) -> int:
+    needed = {local(row[0]) for row in workspace.scan_table(table).where(wanted).select(F.input_file_name()).collect()}
+    for path in (others := data_files(workspace.home(table)) - needed):
+        path.write_bytes(b"made unreadable for this test")
+    return len(others)
+
+
 def test_ten_keys_open_only_their_buckets(spark, store, either_join):
     answers = answer_from_store(store, requests_for(spark.range(5_000).selectExpr("id", "id % 10 - 1 AS key")))
     assert int(re.search(rf"SelectedBucketsCount: (\d+) out of {BUCKETS}", plan_of(answers, "formatted"))[1]) <= 10
@@ -77,6 +87,47 @@ def test_a_micro_batch_is_answered_while_all_other_buckets_are_unreadable(spark,
     assert_rows(store.workspace.scan_table(serving.ANSWERS).select("outcome"), [("hit",)] * 3)
 
 
+def test_more_keys_than_can_be_listed_still_open_only_their_buckets(spark, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_LISTED_KEYS", 5)
+    store, keys = filled_store(spark), spark.range(60).selectExpr("id", "IF(id < 20, id, 7) AS key")
+    assert spoil_other_files(store.workspace, "items__parts", "line_no < 20") >= BUCKETS - 20
+    for session_settings in ({}, NO_BROADCASTS):
+        with settings(spark, session_settings):
+            answers = answer_from_store(store, requests_for(keys))
+            assert "Exchange hashpartitioning" not in between_join_and_scan(answers)
+            assert_rows(answers.select("outcome"), [("hit",)] * 60)
+
+
+@pytest.mark.parametrize("key", ["repeat('k', 400000) || id", "double(id) * -1", "timestamp_seconds(id)"])
+def test_keys_that_cannot_be_literals_open_only_their_buckets(spark, workspace, no_broadcasts, key):
+    rows = spark.range(0, 24, 1, 1).selectExpr(f"{key} AS k", "id AS v")
+    workspace.replace_table("t", rows, Layout(key=["k"], bucket_by="k", buckets=8))
+    assert spoil_other_files(workspace, "t", "v < 3") >= 3
+    answers = with_rows(workspace, "t", rows.where("v < 3").select("k"))
+    assert ("Exchange" in between_join_and_scan(answers)) == key.startswith("double")
+    assert_rows(answers.select("v"), [(0,), (1,), (2,)])
+
+
+def test_empty_tables_and_requests_need_no_bucket(spark, workspace, no_broadcasts):
+    rows, layout = frame(spark, "k double, v int", [(0.5, 1)]), Layout(key=["k"], bucket_by="k", buckets=4)
+    workspace.replace_table("filled", rows, layout)
+    workspace.replace_table("empty", rows.where("false"), layout)
+    assert with_rows(workspace, "filled", rows.where("false").select("k")).isEmpty()
+    assert_rows(with_rows(workspace, "empty", rows.select("k")), [(0.5, None)])
+    with pytest.raises(LookupError):
+        with_rows(workspace, "absent", rows)
+
+
+def test_the_values_of_a_few_requests_are_pushed_into_the_scan_of_a_plain_table(spark, workspace, monkeypatch):
+    plans = []
+    monkeypatch.setattr(lookups, "sized", lambda rows: plans.append(plan_of(rows, "formatted")) or sized(rows))
+    workspace.refresh_table("a", "k bigint, note string", "SELECT id, 'x' FROM range(0, 100, 1, 1)")
+    asked = requests_for(frame(spark, "id bigint, key string", enumerate(["7", "07", "x", "99"])))
+    answers = TableResolver(workspace, "a", ["k", "note"], columns=["k"]).answer_all(asked)
+    assert_rows(answers, [(0, "hit", "7"), (1, "miss", None), (2, "miss", None), (3, "hit", "99")])
+    assert "PushedFilters: [In(k, [7,99])]" in plans[0]
+
+
 def test_many_requests_go_to_the_buckets_and_the_store_stays_put(spark, store, no_broadcasts):
     keys = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, 7, id) AS key")
     answers = answer_from_store(store, requests_for(keys))
