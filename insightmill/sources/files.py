@@ -7,6 +7,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterable
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -14,8 +15,13 @@ _made_here: set[str] = set()
 _scratch_roots: dict[str, str] = {}
 
 
+@cache
+def _java(jvm, name: str, method: str | None = None):
+    return getattr(getattr(jvm, name), method) if method else getattr(jvm, name)
+
+
 def _open(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -30,7 +36,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _open(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # The paths are fetched as one text, since each would otherwise take several calls to the JVM.
+    paths = _java(spark._jvm, "org.apache.hadoop.fs.FileUtil", "stat2Paths")(system.listStatus(location))
+    joined = _java(spark._jvm, "scala.Predef", "genericWrapArray")(paths).mkString("\0/")
+    return sorted(path.rpartition("/")[2] for path in joined.split("\0/") if path)
 
 
 def any_of(folder: str, paths: Iterable[str]) -> str:

@@ -26,8 +26,8 @@ from insightmill.sources import files, views
 from insightmill.sources.layouts import PLAIN_ORC, SHARD, Layout
 from insightmill.sources.versions import DataFolder, TableVersion, read_version, scan_versions
 
-# How long the files of a replaced version stay, for the readers that began with it.
-GRACE_SECONDS = 15 * 60
+# How long the files of a replaced version stay, for the readers that began with it, unless that is set.
+GRACE_SECONDS, GRACE_SETTING = 15 * 60, "spark.insightmill.graceSeconds"
 
 _SOURCE_COMMENT = "attached source"
 _MAX_BUCKETS_SETTING = "spark.sql.sources.bucketing.maxBuckets"
@@ -77,7 +77,7 @@ class Workspace:
 
     Threads may work on different tables at once, but each table must have one writer at a time.
     Any handle, in any application, may read meanwhile: a scan takes the version that is committed at
-    that moment, and its files outlast their replacement by `GRACE_SECONDS`.
+    that moment, and its files outlast their replacement by the writer's `GRACE_SETTING`.
     """
 
     def __init__(self, spark: SparkSession, root: str, database: str = "insights", *, read_only: bool = False) -> None:
@@ -351,11 +351,11 @@ class Workspace:
 
     def publish(self, version: TableVersion) -> None:
         """Commit a finished version, and drop the files of its table whose grace has run out."""
-        home = self.home(version.name)
+        home, grace = self.home(version.name), float(self.spark.conf.get(GRACE_SETTING, str(GRACE_SECONDS)))
         with self.lock(version.name):
             before, replaced = self._read_again(version.name)[0], _replaced[home]
             self._switch(version, before)
-            while replaced and replaced[0][0] + GRACE_SECONDS <= time.monotonic():
+            while replaced and replaced[0][0] + grace <= time.monotonic():
                 files.discard(self.spark, replaced.popleft()[1])
             gone = sorted(before.paths - version.paths) if before else ()
             replaced.extend((time.monotonic(), f"{home}/{path}") for path in gone)

@@ -83,7 +83,10 @@ def test_a_reader_beside_a_writer_gets_the_old_rows_or_the_new(spark, workspace,
     assert_rows(reader.run_sql("TABLE t"), [(3, 1)])
 
     monkeypatch.setattr(workspaces, "GRACE_SECONDS", 0)
-    publish(4)
+    with settings(spark, {workspaces.GRACE_SETTING: "inf"}):
+        publish(4)
+    assert_rows(begun, [(1, 1)])
+    publish(5)
     assert first_files.isdisjoint(data_files(workspace.home("t")))
 
 
@@ -237,6 +240,14 @@ def test_a_given_path_is_never_removed_or_replaced(spark, tmp_path):
     assert precious.read_text() == "keep"
 
 
+def test_names_are_listed_as_they_are_spelled(spark, tmp_path):
+    assert files.list_names(spark, str(tmp_path)) == files.list_names(spark, str(tmp_path / "absent")) == []
+    names = sorted(["a b%20#é😀", "two\nlines", "_hidden", "c, d", "e\\f?", "p=1"])
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert files.list_names(spark, str(tmp_path)) == names
+
+
 def test_scratch_space_is_in_the_shared_folder(spark, workspace):
     assert local(workspace.root).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
 
