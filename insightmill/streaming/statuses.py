@@ -4,6 +4,8 @@ Writes do not commute, so a late one means replaying its insight's history. Litt
 for that: nothing before a 'regenerate' or 'deleted' write can matter, whenever it arrives.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +23,8 @@ HISTORY = "status__history"
 WRITE_KINDS = (*control.STATUS_RULES, "triggered", "deleted")
 # The greatest limit on a rank that Spark still applies before the shuffle.
 WRITES_PER_FOLD = 1000
+# An insight with more writes than this is never brought into one task.
+MAX_GATHERED_WRITES = 100_000
 
 # In the history, a write of the kind 'set' stands for all that came before it: `value` is the status.
 _HISTORY_DDL = "insight string, written_at timestamp_ntz, write_id bigint, write_kind string, value string"
@@ -49,9 +53,9 @@ def maintain_statuses(writes: DataFrame, workspace: Workspace, *, every: str | N
             "insight", "written_at", "write_id", "write_kind", "workflow_id AS value"
         )
         touched = history.update(arrived, _extended)
-        relevant = split_by_keys(history.read(touched.metrics["shards"]), touched, "insight").matched
 
         def refolded(stored: DataFrame, names: Sized) -> DataFrame:
+            relevant = split_by_keys(history.read(touched.metrics["shards"]), names, "insight").matched
             return split_by_keys(stored, names, "insight").others.union(fold_writes(relevant))
 
         statuses.update(touched.rows.select("insight").distinct(), refolded)
@@ -60,26 +64,41 @@ def maintain_statuses(writes: DataFrame, workspace: Workspace, *, every: str | N
 
 
 def _extended(history: DataFrame, arrived: Sized) -> DataFrame:
-    own, others = split_by_keys(history, arrived, "insight")
-    return others.unionByName(_since_last_reset(own.union(arrived.rows)))
+    return _since_last_reset(history.union(arrived.rows))
 
 
 def _since_last_reset(history: DataFrame) -> DataFrame:
-    """The distinct writes that can still matter."""
-    resets = history.where(F.col("write_kind").isin(*_RESETS)).groupBy("insight")
-    marked = join_many_to_one(history, sized(resets.agg(F.expr(f"max({_POSITION}) AS reset"))), ["insight"], "left")
-    return marked.where(f"reset IS NULL OR {_POSITION} >= reset").drop("reset").distinct()
+    """The distinct writes that can still matter.
+
+    A window finds the last resets in one shuffle. Only busy insights, if there are any, are joined to theirs.
+    """
+    reset = F.max(F.when(F.col("write_kind").isin(*_RESETS), F.expr(_POSITION)))
+
+    def trimmed(marked: DataFrame) -> DataFrame:
+        return marked.where(f"reset IS NULL OR {_POSITION} >= reset").drop("reset").distinct()
+
+    def gathered(writes: DataFrame) -> DataFrame:
+        return trimmed(writes.withColumn("reset", reset.over(Window.partitionBy("insight"))))
+
+    busy = sized(history.groupBy("insight").count().where(F.col("count") > MAX_GATHERED_WRITES))
+    if not busy.row_count:
+        return gathered(history)
+    long, short = split_by_keys(history, busy, "insight")
+    resets = sized(long.groupBy("insight").agg(reset.alias("reset")))
+    return gathered(short).unionByName(trimmed(join_many_to_one(long, resets, ["insight"], "left")))
 
 
 def fold_writes(history: DataFrame, writes_per_fold: int = WRITES_PER_FOLD) -> DataFrame:
     """The `(insight, status)` rows that are left after applying distinct writes in order.
 
     Each pass folds the oldest `writes_per_fold` writes of every insight into a single one, until
-    none are left, so no list in memory grows with the length of a history.
+    none are left, so no list in memory grows with the length of a history. An insight that is
+    finished takes no part in later passes, so one long history does not make all others cost more.
     """
     place = F.row_number().over(Window.partitionBy("insight").orderBy("written_at", "write_id"))
     no_row = F.expr("named_struct('write_kind', 'deleted', 'value', CAST(NULL AS string))")
     in_order = F.expr("sort_array(collect_list(struct(written_at, write_id, write_kind, value)))")
+    finished = []
     while True:
         oldest = history.withColumn("place", place).where(F.col("place") <= writes_per_fold)
         folded = sized(
@@ -90,10 +109,13 @@ def fold_writes(history: DataFrame, writes_per_fold: int = WRITES_PER_FOLD) -> D
             ),
             F.expr("coalesce(max(writes), 0) AS longest"),
         )
-        states = folded.rows.select("insight", "reached.*", "state.*")
+        finished.append(folded.rows.where(F.col("writes") < writes_per_fold).select("insight", "state.*"))
         if folded.metrics["longest"] < writes_per_fold:
-            return states.where("write_kind = 'set'").selectExpr("insight", "value AS status")
-        later = join_many_to_one(history, folded, ["insight"]).where(f"{_POSITION} > reached")
+            remaining = reduce(DataFrame.union, finished).where("write_kind = 'set'")
+            return remaining.selectExpr("insight", "value AS status")
+        unfinished = sized(folded.rows.where(F.col("writes") == writes_per_fold))
+        states = unfinished.rows.select("insight", "reached.*", "state.*")
+        later = join_many_to_one(history, unfinished, ["insight"]).where(f"{_POSITION} > reached")
         history = written(states.unionByName(later.select(*states.columns)))
 
 

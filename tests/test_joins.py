@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from insightmill.operators.execution import sized
+from insightmill.operators.execution import sized, written
 from insightmill.operators.joins import BROADCAST_LIMIT_SETTING, aggregate_as_of, join_many_to_one
 from insightmill.operators.keyed import lookup_keys
 from tests.support import NO_BROADCASTS, assert_rows, frame, plan_of, settings
@@ -43,6 +43,16 @@ def test_broadcast_needs_a_measured_size_within_the_limit(spark):
         assert not broadcasts(one, 10**12)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "right", "left_semi", "left_anti"])
+def test_rows_over_the_limit_are_not_broadcast_however_small_their_files(spark, how):
+    keys = written(spark.range(200).selectExpr("concat(repeat('x', 1000), id) AS k"))
+    many, one = keys.union(keys), sized(keys)
+    with settings(spark, {BROADCAST_LIMIT_SETTING: str(one.byte_count - 1)}):
+        joined = join_many_to_one(many, one, ["k"], how)
+        assert len(joined.collect()) == (0 if how == "left_anti" else 400)
+        assert "Broadcast" not in plan_of(joined)
+
+
 def test_a_few_requests_do_not_shuffle_a_large_table(spark):
     table = spark.range(10**10).selectExpr("id AS k", "id AS v")
     plan = plan_of(lookup_keys(table, spark.range(3).toDF("k"), "k")).splitlines()

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from insightmill.operators.execution import sized, written
 from insightmill.plans.item_store import ItemStore
 from insightmill.queries import streams
 from insightmill.queries.index import all_queries, duckdb_sql
@@ -17,7 +18,7 @@ from insightmill.sources.workspace import Workspace
 from insightmill.streaming import definitions, insights, runner, runs, serving, statuses
 from insightmill.streaming.deliveries import SeenRows
 from insightmill.streaming.runner import replay
-from tests.support import assert_matches_sql, assert_rows, data_files, frame
+from tests.support import assert_matches_sql, assert_rows, data_files, frame, plan_of
 
 
 def test_a_batch_that_is_applied_again_after_a_crash_and_a_merge_does_no_harm(spark, odd_dir, monkeypatch):
@@ -104,3 +105,33 @@ def test_a_history_longer_than_one_fold_is_applied_in_full(spark, either_join, w
     ddl = "insight string, written_at timestamp_ntz, write_id bigint, write_kind string, value string"
     folded = statuses.fold_writes(frame(spark, ddl, rows[::-1]), writes_per_fold)
     assert_rows(folded, [("long", "PENDING,PROCESSING,old,id1,id2,id5")])
+
+
+def test_later_folds_carry_only_the_unfinished_histories(spark, either_join, monkeypatch):
+    lengths, carried = {"short": 1, "almost": 2, "exact": 3, "long": 6}, []
+
+    def written_and_noted(history):
+        stored = written(history)
+        carried.append({row.insight for row in stored.collect()})
+        return stored
+
+    monkeypatch.setattr(statuses, "written", written_and_noted)
+    rows = [(name, datetime(2025, 3, 9), n, "changed", None) for name, length in lengths.items() for n in range(length)]
+    ddl = "insight string, written_at timestamp_ntz, write_id bigint, write_kind string, value string"
+    folded = statuses.fold_writes(frame(spark, ddl, rows), writes_per_fold=3)
+    assert_rows(folded, [(name, "PENDING," * length + " ") for name, length in lengths.items()])
+    assert carried == [{"exact", "long"}, {"long"}]
+
+
+@pytest.mark.parametrize("max_gathered", [0, 4, 100], ids=["joined", "both", "gathered"])
+def test_only_busy_histories_need_a_join_to_be_extended(spark, either_join, monkeypatch, max_gathered):
+    monkeypatch.setattr(statuses, "MAX_GATHERED_WRITES", max_gathered, raising=False)
+    day, kinds = datetime(2025, 3, 9), ["changed", "deleted", "changed", "regenerate", "processed"]
+    busy = [("busy", day, number, kind, None) for number, kind in enumerate(kinds)]
+    others = [("gone", day, 7, "deleted", None), ("new", day, 8, "changed", None), (None, day, 9, "changed", None)]
+    untouched, *replaced = [(name, None, None, "set", "old") for name in ("untouched", "busy", "gone")]
+    ddl = "insight string, written_at timestamp_ntz, write_id bigint, write_kind string, value string"
+    stored, arrived = frame(spark, ddl, [untouched, *replaced]), frame(spark, ddl, 2 * (busy + others))
+    extended = statuses._extended(stored, sized(arrived))
+    assert_rows(extended, [untouched, *busy[3:], *others])
+    assert ("Join" in plan_of(extended)) == (max_gathered < 2 * len(busy))
