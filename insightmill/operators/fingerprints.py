@@ -15,6 +15,7 @@ from insightmill.operators.keyed import split_by_keys
 
 POSITIONS_PER_BLOCK = 256
 MAX_JOINED_BYTES = 16 * 2**20
+BYTES_PER_TASK = 32 * 2**20
 
 _BYTES_PER_PART = 64
 _DIGESTS = "key string, part_count bigint, byte_count bigint, csum string"
@@ -31,6 +32,7 @@ def fingerprint(
 
     The keys are weighed first. One with at most `max_joined_bytes` is joined and hashed by a single
     ordered aggregate, in one shuffle. Only larger ones, if there are any, are streamed through Python.
+    The weights also set the number of tasks, so that a task's share does not grow with the table.
     """
     rows = parts.select(
         F.col(quoted(key)).cast("string").alias("key"),
@@ -38,32 +40,47 @@ def fingerprint(
         F.col(quoted(content)).cast("string").alias("content"),
     )
     weight = F.sum(F.zeroifnull(F.octet_length("content")) + _BYTES_PER_PART).alias("weight")
-    oversized = sized(rows.groupBy("key").agg(weight).where(F.col("weight") > max_joined_bytes))
-    if oversized.row_count:
-        large, small = split_by_keys(rows, oversized, "key")
-        digests = _joined_digests(small).union(_streamed_digests(large))
+    key_bytes = (F.count("*") * F.zeroifnull(F.octet_length("key"))).alias("key_bytes")
+    oversized, load = F.col("weight") > max_joined_bytes, F.col("weight") + F.col("key_bytes")
+    keys = sized(
+        rows.groupBy("key").agg(weight, key_bytes),
+        F.zeroifnull(F.sum(F.when(~oversized, load))).alias("joined"),
+        F.zeroifnull(F.sum(F.when(oversized, load))).alias("streamed"),
+    )
+    joined_bytes, streamed_bytes = keys.metrics["joined"], keys.metrics["streamed"]
+    if streamed_bytes:
+        large, small = split_by_keys(rows, sized(keys.rows.where(oversized)), "key")
+        digests = _joined_digests(small, joined_bytes).union(_streamed_digests(large, streamed_bytes))
     else:
-        digests = _joined_digests(rows)
+        digests = _joined_digests(rows, joined_bytes)
     return digests.select(F.col("key").cast(parts.schema[key].dataType).alias(key), "part_count", "byte_count", "csum")
 
 
-def _joined_digests(rows: DataFrame) -> DataFrame:
+def _dealt(rows: DataFrame, byte_count: int, *keys: str) -> DataFrame:
+    """Shuffle into a task for every `BYTES_PER_TASK`. Spark merges an aggregate's partitions, but never splits them."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, byte_count // BYTES_PER_TASK + 1)
+    return rows.repartition(tasks, *keys)
+
+
+def _joined_digests(rows: DataFrame, byte_count: int) -> DataFrame:
     whole = "coalesce(listagg(binary(content)) WITHIN GROUP (ORDER BY position, content), X'')"
     measures = "count(*) AS part_count", f"bigint(length({whole})) AS byte_count", f"md5({whole}) AS csum"
-    return rows.repartition("key").distinct().groupBy("key").agg(*map(F.expr, measures))
+    return _dealt(rows, byte_count, "key").distinct().groupBy("key").agg(*map(F.expr, measures))
 
 
-def _streamed_digests(rows: DataFrame) -> DataFrame:
+def _streamed_digests(rows: DataFrame, byte_count: int) -> DataFrame:
     """Repeats are dropped and parts joined in blocks of neighbouring positions, which spreads even one huge key.
 
     MD5 itself cannot be split: each key's blocks then pass through one running hash, one at a time.
     """
+    placed = rows.withColumn("block", F.expr(f"position DIV {POSITIONS_PER_BLOCK}"))
     blocks = (
-        rows.groupBy("key", F.expr(f"position DIV {POSITIONS_PER_BLOCK} AS block"))
+        _dealt(placed, byte_count, "key", "block")
+        .groupBy("key", "block")
         .agg(F.expr("sort_array(collect_set(struct(position, content))).content AS parts"))
         .selectExpr("key", "block", "size(parts) AS part_count", "CAST(concat_ws('', parts) AS binary) AS content")
     )
-    in_order = blocks.repartition("key").sortWithinPartitions("key", "block").drop("block")
+    in_order = _dealt(blocks, byte_count, "key").sortWithinPartitions("key", "block").drop("block")
     return in_order.mapInArrow(_block_hasher(), _DIGESTS)
 
 

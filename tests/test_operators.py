@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from insightmill.functions import status as S
-from insightmill.operators import execution
+from insightmill.operators import execution, fingerprints
 from insightmill.operators import presence
 from insightmill.operators.conversions import UnsupportedColumn, project_api_types, stringify_rows
 from insightmill.operators.fingerprints import fingerprint, set_fingerprint
@@ -145,6 +145,20 @@ def test_fingerprint_hashes_raw_bytes_in_one_shuffle(spark):
     assert_rows(digests, [(1, 2, 2, hashlib.md5(b"\xc3\xff").hexdigest())])
 
 
+@pytest.mark.parametrize("max_joined_bytes", [0, 10**6], ids=["streamed", "joined"])
+@pytest.mark.parametrize("keys", [300, 1_500])
+def test_fingerprint_gives_a_task_no_more_as_the_table_grows(spark, monkeypatch, keys, max_joined_bytes):
+    share, text = 100_000, "x" * 1_000
+    monkeypatch.setattr(fingerprints, "BYTES_PER_TASK", share, raising=False)
+    rows = spark.range(2 * keys).select((F.col("id") % keys).alias("k"), "id", F.lit(text).alias("text"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        digests = fingerprint(rows, "k", "id", "text", max_joined_bytes)
+        placed = execution.checkpointed(digests.withColumn("task", F.spark_partition_id()))
+    csum = hashlib.md5(2 * text.encode()).hexdigest()
+    assert_rows(placed.drop("task"), [(key, 2, 2 * len(text), csum) for key in range(keys)])
+    assert max(total for _, total in placed.groupBy("task").sum("byte_count").collect()) < 2 * share
+
+
 def test_set_fingerprint_ignores_repeats_but_not_the_place_of_a_null(spark):
     def csum(rows) -> str:
         return set_fingerprint(frame(spark, "k int, a int, b int", rows), "k").first().csum
